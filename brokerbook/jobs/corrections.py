@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,8 @@ from brokerbook.operators.receipts.history import new_movements
 from brokerbook.sources.tables import Tables
 from brokerbook.sources.warehouse import Snapshot, Table, Transaction, Warehouse
 
+log = logging.getLogger(__name__)
+
 REQUESTS = Table("reprocess_requests")
 REPLAYS = Table("movements_to_replay", slice_by="requested_in")
 UNBOOKED = Table("unbooked_requests", slice_by="batch")
@@ -44,6 +47,7 @@ def book_requests(warehouse: Warehouse, inputs: Tables, run_day: date) -> str:
         run.overwrite(REQUESTS, requests.withColumn("booked_in", booked_in).replace(PENDING, SENT, ["status"]))
         unbooked = unbooked_outcomes(requests, bookings, run.read(REPLAYS, [batch]))
         run.append(UNBOOKED, unbooked.withColumn("batch", F.lit(batch)), [batch])
+    report_replays(warehouse.snapshot(), batch)
     return batch
 
 
@@ -53,9 +57,11 @@ def queue_replays(run: Transaction, inputs: Tables, requests: DataFrame, batch:
     run.append(REPLAYS, movements_to_replay(requests, history).withColumn("requested_in", F.lit(batch)), [batch])
 
 
-def count_replays(stored: Snapshot, batch: str) -> int:
-    """How many movements a batch queued for replay."""
-    return stored.read(REPLAYS, [batch]).count()
+def report_replays(stored: Snapshot, batch: str) -> int:
+    """Log and return how many movements a batch queued for replay."""
+    count = stored.read(REPLAYS, [batch]).count()
+    log.info("%s queued %d receipt movements for replay", batch, count)
+    return count
 
 
 def stored_actions(stored: Snapshot) -> DataFrame:

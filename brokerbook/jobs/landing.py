@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from brokerbook.functions.logic import any_of
 from brokerbook.jobs.loader import DELIVERY_SCHEMA, Delivery, list_deliveries
 from brokerbook.operators.deliveries import CREDIT_MOVEMENTS, SURETY_MOVEMENTS, latest_deliveries, split_lines
-from brokerbook.operators.keyed import lookup, stack, without
+from brokerbook.operators.keyed import computed_once, lookup, stack, without
 from brokerbook.operators.numbering import number_runs
 from brokerbook.sources.filesystem import FileSystem
 from brokerbook.sources.literals import literal_table
@@ -72,6 +72,6 @@ def with_landed_feeds(stored: Snapshot, inputs: Tables, delimiter: str = ";") ->
 def _fields(lines: DataFrame, fields: tuple[str, ...], delimiter: str) -> DataFrame:
     """Each file's latest delivery in fields. A line of another shape goes whole into the first, to be rejected."""
     split = split_lines(latest_deliveries(lines), fields, delimiter)
-    first, *others = fields
-    values = [f"if(well_formed, {first}, raw_line) AS {first}", *(f"if(well_formed, {n}, NULL) AS {n}" for n in others)]
-    return split.selectExpr("row_id", "batch", *values, "loaded_at")
+    values = {name: F.when(F.col("well_formed"), F.col(name)) for name in fields}
+    values[fields[0]] = values[fields[0]].otherwise(F.col("raw_line"))
+    return computed_once(split, values).drop("raw_line", "well_formed")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brokerbook.jobs.loader import Delivery, Load, Loader
+from brokerbook.jobs.portfolio import with_current_portfolio
 from brokerbook.jobs.stage import Stage
 from brokerbook.operators.deliveries import RECEIPTS
 from brokerbook.operators.keyed import stack, without
@@ -82,7 +83,8 @@ def load_receipt_files(warehouse: Warehouse, inputs: Tables, file_name: str | No
 def stage_transactions(warehouse: Warehouse, inputs: Tables) -> None:
     """Stage every stored event as a transaction, assigned to the brokers that the portfolio names for it."""
     with warehouse.transaction() as run:
-        rows = attribution.event_transactions(run.read(EVENTS), inputs.portfolio, inputs.brokers, inputs.classifiers)
+        portfolio = with_current_portfolio(run, inputs).portfolio
+        rows = attribution.event_transactions(run.read(EVENTS), portfolio, inputs.brokers, inputs.classifiers)
         rows, batches = checkpoint(rows), run.slices(EVENTS)
         run.overwrite(STAGE.transactions, rows.drop(*STAGE.assignment_columns).distinct(), batches)
         run.overwrite(STAGE.assignments, STAGE.assignments_in(rows.where("position_name IS NOT NULL")), batches)

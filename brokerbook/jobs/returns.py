@@ -46,9 +46,7 @@ def write_returns(
         store_return_rows(run, inputs, periods)
         records = format_records(run.read(RETURN_ROWS, periods))
         run.replace(RETURN_RECORDS, records, periods)
-        lines = records.where("record_no IS NOT NULL").withColumn("output", F.concat(F.lit(OUTPUT_PREFIX), "period_code"))
-        in_order = lines.sortWithinPartitions("output", "record_no").select("record", "output")
-        run.replace(RETURN_FILES, in_order, [OUTPUT_PREFIX + code for code in periods])
+        run.replace(RETURN_FILES, _file_lines(records), [OUTPUT_PREFIX + code for code in periods])
 
         if left_out := oversized_records(run, periods).count():
             log.warning("%d return records have a value that is too wide and were left out", left_out)
@@ -64,3 +62,10 @@ def store_return_rows(run: Transaction, inputs: Tables, periods: list[str]) -> N
 def oversized_records(stored: Snapshot, periods: list[str] | None = None) -> DataFrame:
     """The rows that were left out of their return, with the fields that are ``too_wide``."""
     return stored.read(RETURN_RECORDS, periods).where("too_wide IS NOT NULL").drop("record_no", "record")
+
+
+def _file_lines(records: DataFrame) -> DataFrame:
+    lines = records.where("too_wide IS NULL").withColumn("output", F.concat(F.lit(OUTPUT_PREFIX), "period_code"))
+    # A line break inside a value would split its record in two, so the file shows it as a space.
+    one_line = F.replace(F.replace("record", F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" "))
+    return lines.sortWithinPartitions("output", "record_no").select(one_line.alias("record"), "output")

@@ -32,6 +32,12 @@ class Retention:
         if self.amount < 0:
             raise ValueError("a retention cannot be negative")
 
+    @classmethod
+    def parse(cls, text: str) -> Retention:
+        """A retention written like ``3 months``."""
+        amount, unit = text.split()
+        return cls(int(amount), unit)
+
     def oldest_kept(self, run_day: date) -> date:
         """The earliest day whose copy has not expired on the run day."""
         if self.unit == "days":

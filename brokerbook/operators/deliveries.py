@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brokerbook.functions.logic import first_match, is_true
-from brokerbook.operators.keyed import lookup
+from brokerbook.operators.keyed import computed_once, lookup
 
 DELIVERY = ("batch", "loaded_at")
 
@@ -73,9 +73,8 @@ def split_lines(lines: DataFrame, fields: Sequence[str], delimiter: str = ";") -
     The added column ``well_formed`` tells whether the line has exactly that many fields.
     """
     split = lines.withColumn("_fields", F.split("raw_line", re.escape(delimiter)))
-    named = [f"nullif(get(_fields, {place}), '') AS {name}" for place, name in enumerate(fields)]
-    complete = is_true(F.size("_fields") == len(fields))
-    return split.selectExpr("*", *named).withColumn("well_formed", complete).drop("_fields")
+    named = {name: F.expr(f"nullif(get(_fields, {place}), '')") for place, name in enumerate(fields)}
+    return computed_once(split, named | {"well_formed": is_true(F.size("_fields") == len(fields))}).drop("_fields")
 
 
 def with_delivery_time(lines: DataFrame) -> DataFrame:

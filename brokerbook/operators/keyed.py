@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brokerbook.functions.logic import ColumnOrName
@@ -88,6 +88,16 @@ def stack(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts)
 
 
+def computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Like ``withColumns``, for costly parsing that later filters test.
+
+    Spark moves a filter below a projection by copying the projected expressions into it, once for every
+    use. It does not move a filter below a generator, so the columns are made by one.
+    """
+    made = F.inline(F.array(F.struct(*columns.values()))).alias(*columns)
+    return rows.select(*(name for name in rows.columns if name not in columns), made)
+
+
 def repeat_rows(rows: DataFrame, count: str, chunk_size: int = 10_000) -> DataFrame:
     """Each row as often as its ``count`` column says. A large count is spread over many tasks."""
     chunks = rows.withColumn("_chunk", F.explode(F.sequence(F.lit(1), count, F.lit(chunk_size))))

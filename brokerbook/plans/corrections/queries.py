@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from brokerbook.jobs import corrections as job
@@ -15,8 +13,6 @@ from brokerbook.sources.schemas import names
 from brokerbook.sources.tables import Tables
 from brokerbook.sources.warehouse import Transaction
 
-log = logging.getLogger(__name__)
-
 
 def reprocess_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Book all pending requests as one batch and give every action taken for each."""
@@ -59,7 +55,7 @@ def replay_movements(spark: SparkSession, folder: str) -> DataFrame:
         job.queue_replays(run, inputs, inputs.reprocess_requests, batch)
 
     stored = after_change(spark, folder, queue)
-    log.info("%d movements are queued for replay", job.count_replays(stored, batch))
+    job.report_replays(stored, batch)
     columns = names("""
         request_id row_id batch operation_code receipt_no movement_type status_code risk_amount request_count
     """)
