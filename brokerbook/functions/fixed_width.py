@@ -52,14 +52,18 @@ def write_text(text: ColumnOrName, width: int) -> Column:
     return F.lpad(null_to_empty(text), width, "0")
 
 
-def write_amount(amount: ColumnOrName, width: int = AMOUNT_WIDTH) -> Column:
-    """An amount that fits the field, in thousandths and padded with zeros; null is all zeros."""
-    amount = column(amount)
-    digits = write_text(F.abs(amount * 10**AMOUNT_DECIMALS).try_cast("bigint").cast("string"), width)
-    negative = F.concat(
-        F.substring(digits, 1, width - 1), F.translate(F.substring(digits, width, 1), DIGITS, NEGATIVE_DIGITS)
-    )
-    return F.when(amount < 0, negative).otherwise(digits)
+def thousandths(amount: ColumnOrName) -> Column:
+    """An amount as the whole number that a record holds for it."""
+    return (column(amount) * 10**AMOUNT_DECIMALS).try_cast("bigint")
+
+
+def write_number(number: ColumnOrName, width: int = AMOUNT_WIDTH) -> Column:
+    """A signed whole number that fits the field, padded with zeros; null is all zeros."""
+    size = F.abs(F.zeroifnull(number))
+    # Adding a leading 1 and cutting it off again pads much faster than lpad, which copies zero by zero.
+    digits = (size + 10**width).cast("string")
+    negative = F.concat(F.substring(digits, 2, width - 1), F.substring(F.lit(NEGATIVE_DIGITS), size % 10 + 1, 1))
+    return F.when(column(number) < 0, negative).otherwise(F.substring(digits, 2, width))
 
 
 def amount_overflows(amount: ColumnOrName, width: int = AMOUNT_WIDTH) -> Column:

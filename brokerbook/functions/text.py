@@ -43,4 +43,4 @@ def any_blank(fields: Iterable[ColumnOrName]) -> Column:
 
 def any_outside(fields: Iterable[ColumnOrName], allowed: str) -> Column:
     """Whether a field holds a character outside the regex class ``allowed``. Nulls pass."""
-    return F.rlike(F.concat_ws("", *fields), F.lit(f"[^{allowed}]"))
+    return ~matches(F.concat_ws("", *fields), f"[{allowed}]*")

@@ -13,7 +13,7 @@ from brokerbook.jobs.stage import Stage, next_batch_name
 from brokerbook.operators.instalments import PAYABLE, STAGED, flag_restaged, instalment_transactions, is_due
 from brokerbook.operators.keyed import lookup
 from brokerbook.operators.transactions import STAGE_KEY, list_assignments
-from brokerbook.sources.scratch import checkpoint
+from brokerbook.sources.scratch import materialize
 from brokerbook.sources.tables import Tables
 from brokerbook.sources.warehouse import Table, Transaction, Warehouse
 
@@ -39,7 +39,7 @@ def stage_instalments(warehouse: Warehouse, inputs: Tables, run_day: date) -> st
 
 def purge_earlier_copies(run: Transaction, inputs: Tables, due: DataFrame) -> None:
     """Split the unsent transactions into those that the ``due`` ones supersede and those that remain."""
-    unsent = checkpoint(flag_restaged(current_transactions(run, inputs), due))
+    unsent = materialize(flag_restaged(current_transactions(run, inputs), due))
     remaining = unsent.where("NOT removed").drop("removed")
     run.append(PURGED_TRANSACTIONS, unsent.where("removed").drop("removed"))
     run.overwrite(UNSENT_TRANSACTIONS, remaining.drop("assignments"))

@@ -12,7 +12,7 @@ from brokerbook.jobs.stage import next_batch_name
 from brokerbook.operators import invoices, payments
 from brokerbook.operators.keyed import upsert, without
 from brokerbook.operators.transactions import in_period
-from brokerbook.sources.scratch import checkpoint
+from brokerbook.sources.scratch import materialize
 from brokerbook.sources.tables import Tables
 from brokerbook.sources.warehouse import Table, Transaction, Warehouse
 
@@ -45,7 +45,7 @@ def run_invoicing(
 def new_receipts(run: Transaction, inputs: Tables, period: str | None = None) -> DataFrame:
     """The receipts of the payments that have no stored receipt yet."""
     payable = payments.payable_receipts(inputs.payment_trace, inputs.brokers, inputs.classifiers)
-    return checkpoint(without(in_period(payable, period), run.read_or(RECEIPTS), ["payment_id"]))
+    return materialize(without(in_period(payable, period), run.read_or(RECEIPTS), ["payment_id"]))
 
 
 def issue_invoices(run: Transaction, inputs: Tables, receipts: DataFrame, run_day: date) -> None:

@@ -37,9 +37,11 @@ def land_files(warehouse: Warehouse, inbox: str, encoding: str = "UTF-8") -> lis
             return []
         files, names = literal_table(spark, new, DELIVERY_SCHEMA), [file.batch for file in new]
 
-        text = spark.read.text(inbox).where(F.col("_metadata.file_name").isin(names))
-        splits = text.select(
-            F.col("_metadata.file_name").alias("batch"),
+        # Spark gives file names in their URI form, where only a plus sign stands for itself.
+        file_name = F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))")
+        splits = spark.read.text(inbox).where(file_name.isin(names))
+        splits = splits.select(
+            file_name.alias("batch"),
             F.col("_metadata.file_block_start").alias("split"),
             F.decode(F.col("value").cast("binary"), encoding).alias("raw_line"),
         )

@@ -12,7 +12,7 @@ from brokerbook.functions.logic import all_of
 from brokerbook.operators.commissions.postings import FILE_FIELDS, code_postings, missing_values, with_file_fields
 from brokerbook.operators.keyed import without
 from brokerbook.operators.transactions import in_period
-from brokerbook.sources.scratch import checkpoint
+from brokerbook.sources.scratch import materialize
 from brokerbook.sources.tables import Tables
 from brokerbook.sources.warehouse import Snapshot, Table, Warehouse
 
@@ -43,7 +43,7 @@ def post_runs(warehouse: Warehouse, inputs: Tables, period: str | None = None, r
     credits = in_period(inputs.commission_credits, period)
     with warehouse.transaction() as run:
         coded = code_postings(credits, inputs.premium_txns, inputs.brokers, inputs.classifiers).where(in_scope)
-        new = checkpoint(without(coded, run.read_or(POSTINGS), ["credit_id"]).withColumn("missing", missing_values()))
+        new = materialize(without(coded, run.read_or(POSTINGS), ["credit_id"]).withColumn("missing", missing_values()))
         complete = new.where("missing IS NULL").drop("missing")
         run.append(POSTINGS, complete.withColumn("state", F.lit(PENDING)), [PENDING])
 

@@ -22,7 +22,7 @@ from brokerbook.operators.deliveries import (
 )
 from brokerbook.operators.keyed import lookup, stack
 from brokerbook.sources.literals import literal_table
-from brokerbook.sources.scratch import checkpoint
+from brokerbook.sources.scratch import materialize
 from brokerbook.sources.tables import Tables
 from brokerbook.sources.warehouse import Snapshot, Table, Transaction, Warehouse
 
@@ -107,7 +107,7 @@ class Loader:
         return [delivery for delivery in arrived if delivery not in finished]
 
     def _run_steps(self, load: Load, due: list[Delivery], started_at: datetime) -> None:
-        counts = load.run.in_background(lambda: checkpoint(count_records(load.lines)))
+        counts = load.run.in_background(lambda: materialize(count_records(load.lines)))
         for step in self.steps:
             step(load)
         load.run.wait()
@@ -132,7 +132,7 @@ def register_deliveries(warehouse: Warehouse, inputs: Tables) -> None:
     started_at = _now()
     with warehouse.transaction() as run:
         counting = {
-            name: run.in_background(lambda lines=inputs.read(name): checkpoint(count_records(lines)))
+            name: run.in_background(lambda lines=inputs.read(name): materialize(count_records(lines)))
             for name in SOURCE_TABLES
         }
         counted = {name: counts.result() for name, counts in counting.items()}

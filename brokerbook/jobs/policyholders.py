@@ -5,7 +5,7 @@ from __future__ import annotations
 from brokerbook.jobs.loader import Delivery, Load, Loader
 from brokerbook.operators.deliveries import POLICYHOLDERS
 from brokerbook.operators.policyholders import count_changes, current_holders, holder_changes, skipped_lines
-from brokerbook.sources.scratch import checkpoint
+from brokerbook.sources.scratch import materialize
 from brokerbook.sources.tables import Tables
 from brokerbook.sources.warehouse import Table, Warehouse
 
@@ -18,7 +18,7 @@ def merge_holders(load: Load) -> None:
     """Upsert the deliveries in order, set their unusable lines aside and record what each one changed."""
     stored = load.run.read_or(HOLDERS)
     load.run.append(SKIPPED_LINES, skipped_lines(load.lines))
-    changes = checkpoint(holder_changes(load.lines, stored))
+    changes = materialize(holder_changes(load.lines, stored))
     load.run.overwrite(HOLDERS, current_holders(changes, stored))
     load.run.append(MERGE_COUNTS, count_changes(load.lines, changes))
 

@@ -17,7 +17,7 @@ from brokerbook.operators.keyed import stack, without
 from brokerbook.operators.portfolio.merge import merge_credit, merge_surety
 from brokerbook.operators.portfolio.movements import credit_movements, surety_movements
 from brokerbook.operators.portfolio.transfers import unregistered_transfers
-from brokerbook.sources.scratch import checkpoint
+from brokerbook.sources.scratch import materialize
 from brokerbook.sources.tables import Tables
 from brokerbook.sources.warehouse import Snapshot, Table, Transaction, Warehouse
 
@@ -50,7 +50,7 @@ class BusinessLine:
 
     def apply_files(self, load: Load) -> None:
         """Merge the files' movements into the portfolio and store them, the applied ones marked as sent."""
-        movements = checkpoint(self.type_movements(load.lines, load.inputs.classifiers))
+        movements = materialize(self.type_movements(load.lines, load.inputs.classifiers))
         load.run.replace(self.history, movements.replace(PENDING, SENT, ["state"]), load.batches)
         self.apply_movements(load.run, load.inputs, movements)
 

@@ -11,7 +11,7 @@ from brokerbook.jobs.stage import Stage
 from brokerbook.operators.deliveries import RECEIPTS
 from brokerbook.operators.keyed import stack, without
 from brokerbook.operators.receipts import attribution, events, history, state
-from brokerbook.sources.scratch import checkpoint
+from brokerbook.sources.scratch import materialize
 from brokerbook.sources.tables import Tables
 from brokerbook.sources.warehouse import Snapshot, Table, Warehouse
 
@@ -56,7 +56,7 @@ def stage_events(load: Load) -> None:
     candidates = movements
     if earlier:
         candidates = movements.union(_parked_after(run, earlier).selectExpr(*events.EVENT_FIELDS))
-    early = checkpoint(events.release_collections(candidates))
+    early = materialize(events.release_collections(candidates))
     booked = events.direct_outcomes(movements).unionByName(early).where("event_code IS NOT NULL")
     run.replace(EVENTS, booked, affected)
     run.overwrite(PARKED, early.where("event_code IS NULL"))
@@ -85,7 +85,7 @@ def stage_transactions(warehouse: Warehouse, inputs: Tables) -> None:
     with warehouse.transaction() as run:
         portfolio = with_current_portfolio(run, inputs).portfolio
         rows = attribution.event_transactions(run.read(EVENTS), portfolio, inputs.brokers, inputs.classifiers)
-        rows, batches = checkpoint(rows), run.slices(EVENTS)
+        rows, batches = materialize(rows), run.slices(EVENTS)
         run.overwrite(STAGE.transactions, rows.drop(*STAGE.assignment_columns).distinct(), batches)
         run.overwrite(STAGE.assignments, STAGE.assignments_in(rows.where("position_name IS NOT NULL")), batches)
 

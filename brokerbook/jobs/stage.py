@@ -8,7 +8,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from brokerbook.sources.scratch import checkpoint
+from brokerbook.sources.scratch import materialize
 from brokerbook.sources.warehouse import Snapshot, Table, Transaction
 
 
@@ -33,7 +33,7 @@ class Stage:
 
     def replace(self, run: Transaction, rows: DataFrame, batches: Collection[str]) -> DataFrame:
         """Stage transactions that have one assignment each, and return them as they were computed."""
-        rows = checkpoint(rows)
+        rows = materialize(rows)
         run.replace(self.transactions, rows.drop(*self.assignment_columns), batches)
         run.replace(self.assignments, self.assignments_in(rows), batches)
         return rows

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from brokerbook.codes import SENT
 from brokerbook.operators.keyed import without
 from brokerbook.operators.vendors import UNSENT, distinct_cases, update_queue, vendor_records
-from brokerbook.sources.scratch import checkpoint
+from brokerbook.sources.scratch import materialize
 from brokerbook.sources.tables import Tables
 from brokerbook.sources.warehouse import Table, Warehouse
 
@@ -25,7 +25,7 @@ def sync_vendor_queue(warehouse: Warehouse, inputs: Tables) -> None:
         cases = without(distinct_cases(inputs.vendor_changes), run.read_or(APPLIED_CASES), ["case_id"])
         run.append(APPLIED_CASES, cases.select("case_id"))
         unsent = run.read(QUEUE, [UNSENT]) if run.has(QUEUE) else None
-        run.replace(QUEUE, update_queue(unsent, checkpoint(vendor_records(cases, inputs.classifiers))), [UNSENT])
+        run.replace(QUEUE, update_queue(unsent, materialize(vendor_records(cases, inputs.classifiers))), [UNSENT])
 
 
 def drain_vendor_queue(warehouse: Warehouse) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brokerbook.operators.keyed import lookup
-from brokerbook.sources.scratch import checkpoint
+from brokerbook.sources.scratch import materialize
 
 
 def follow_links(links: DataFrame) -> DataFrame:
@@ -19,10 +19,10 @@ def follow_links(links: DataFrame) -> DataFrame:
     their length, so a chain of n links takes about log2(n) passes. While any walk can still end, some
     walk ends in every pass; a pass that ends none therefore leaves only loops.
     """
-    walks = checkpoint(links.selectExpr("node", "target", "1L AS hops", "false AS ended"))
+    walks = materialize(links.selectExpr("node", "target", "1L AS hops", "false AS ended"))
     unfinished, before = walks.count(), None
     while unfinished not in (0, before):
-        walks = checkpoint(walks.where("ended").union(_extend(walks)))
+        walks = materialize(walks.where("ended").union(_extend(walks)))
         unfinished, before = walks.where("NOT ended").count(), unfinished
     ended = F.col("ended")
     return walks.select(

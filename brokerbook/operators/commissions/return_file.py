@@ -14,7 +14,8 @@ from brokerbook.functions.fixed_width import (
     amount_overflows,
     cut_fields,
     read_amount,
-    write_amount,
+    thousandths,
+    write_number,
     write_text,
 )
 from brokerbook.operators.commissions.facts import MEASURES, without_direct_commission
@@ -88,9 +89,8 @@ def format_records(return_rows: DataFrame) -> DataFrame:
     rows = rows.selectExpr("credit_id", "is_contra", "period_code", *WIDTHS).withColumn("too_wide", offending)
 
     written = {name: _write(name) for name in WIDTHS}
-    rows = rows.withColumns(
-        {"sort_key": F.concat(*(written[name] for name in SORT_FIELDS)), "sort_broker": written["broker"]}
-    )
+    sort_keys = {"sort_key": F.concat(*(written[name] for name in SORT_FIELDS)), "sort_broker": written["broker"]}
+    rows = rows.withColumns(sort_keys | {name: thousandths(name) for name in AMOUNTS})
     order = ["sort_key", F.desc("sort_broker"), "credit_id", "is_contra"]
     numbered = number_rows(rows, ["period_code", "too_wide"], order, "record_no", keep_sorted=True)
 
@@ -115,7 +115,7 @@ def parse_records(lines: DataFrame) -> DataFrame:
 
 
 def _write(name: str) -> Column:
-    return (write_amount if name in AMOUNTS else write_text)(name, WIDTHS[name])
+    return (write_number if name in AMOUNTS else write_text)(name, WIDTHS[name])
 
 
 def _overflows(name: str) -> Column:

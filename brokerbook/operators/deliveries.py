@@ -85,9 +85,15 @@ def with_delivery_time(lines: DataFrame) -> DataFrame:
 
 
 def count_records(lines: DataFrame) -> DataFrame:
-    """Per delivery, its ``line_count`` and its ``record_count`` of distinct lines."""
-    lines = with_delivery_time(lines)
-    records = lines.groupBy(*(name for name in lines.columns if name != "row_id")).count()
+    """Per delivery, its ``line_count`` and its ``record_count`` of distinct lines.
+
+    Lines are compared by a 128-bit fingerprint, so a tenth of their bytes is shuffled.
+    """
+    fields = [name for name in lines.columns if name not in ("row_id", *DELIVERY)]
+    # Hashing skips nulls, so which fields are null is hashed too.
+    content = ", ".join(f"{name}, {name} IS NULL" for name in fields)
+    fingerprint = [F.expr(f"xxhash64({seed}, {content}) AS half_{seed}") for seed in (1, 2)]
+    records = with_delivery_time(lines).groupBy(*DELIVERY, *fingerprint).count()
     return records.groupBy(*DELIVERY).agg(F.sum("count").alias("line_count"), F.count("*").alias("record_count"))
 
 

@@ -38,7 +38,7 @@ def fold_groups(
 
     def fold_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         record = namedtuple("Record", columns)
-        records = chain.from_iterable(map(record, *(values.to_pylist() for values in b.columns)) for b in batches)
+        records = chain.from_iterable(map(record, *map(_to_list, batch.columns)) for batch in batches)
         groups = groupby(records, key=lambda row: row[: len(keys)])
         folded = (key + row for key, group in groups for row in fold(group))
         for chunk in batched(folded, ROWS_PER_BATCH):
@@ -46,3 +46,8 @@ def fold_groups(
 
     ordered = rows.select(*columns).repartition(*keys).sortWithinPartitions(*keys, *order)
     return ordered.mapInArrow(fold_partition, schema)
+
+
+def _to_list(values: pa.Array) -> list:
+    """The same as ``to_pylist``, but several times faster, as the loop runs in C++."""
+    return values.to_pandas(integer_object_nulls=True, date_as_object=True).tolist()

@@ -22,7 +22,7 @@ from brokerbook.operators.classifiers import classify
 from brokerbook.operators.keyed import first_per_key, flag_matching, lookup, stack, without
 from brokerbook.operators.transactions import with_order_states, with_transaction
 from brokerbook.sources.schemas import names
-from brokerbook.sources.scratch import checkpoint
+from brokerbook.sources.scratch import materialize
 
 # A deposit of this name does not justify a receipt.
 MANUAL_ADJUSTMENT = "D_SP_Ajustes_Manuales"
@@ -92,7 +92,7 @@ def traced_lines(receipts: DataFrame, trace: DataFrame, credits: DataFrame, txns
 
 def with_placeholders(lines: DataFrame, receipts: DataFrame) -> DataFrame:
     """The traced lines, plus one line over the whole amount for each receipt that has none."""
-    lines = checkpoint(lines)
+    lines = materialize(lines)
     untraced = without(receipts, lines, ["payment_id"]).select("payment_id", "amount")
     blanks = {"order_id": F.lit(PLACEHOLDER_ORDER)} | dict.fromkeys(LINE_NUMBERS, F.lit("0"))
     return stack([lines, untraced.withColumns(blanks)])

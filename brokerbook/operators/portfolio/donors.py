@@ -16,24 +16,29 @@ _LAST = Decimal("Infinity")
 class Donors:
     """One broker's rows on a policy, best first: latest expiry, then highest issue and renewal rate.
 
-    A row that changes is simply offered again; its outdated offer is discarded when it comes to the top.
+    A row that changes is simply offered again. ``still_holds`` tells from an offer's token whether it is current.
     """
 
-    def __init__(self):
+    def __init__(self, still_holds: Callable[[object], bool]):
+        self._still_holds = still_holds
         self._heap = []
         self._offers = 0
+        self._tidy_at = 64
 
     def offer(self, expiry: date | None, rates: Iterable[Rates], token: object) -> None:
-        """Offer rows that share an expiry. ``token`` is what :meth:`best` later judges the offer by."""
+        """Offer rows that share an expiry."""
         top = min(rates, key=_highest_first)
         self._offers += 1
         heapq.heappush(self._heap, (_highest_first((expiry and expiry.toordinal(), *top)), self._offers, top, token))
+        if len(self._heap) > self._tidy_at:
+            self._heap = sorted(offer for offer in self._heap if self._still_holds(offer[-1]))
+            self._tidy_at = max(self._tidy_at, 2 * len(self._heap))
 
-    def best(self, still_holds: Callable[[object], bool]) -> Rates:
+    def best(self) -> Rates:
         """The rates that a new row inherits now. A rate of zero means that there is no special rate."""
         while self._heap:
             *_, (issue_rate, renewal_rate), token = self._heap[0]
-            if still_holds(token):
+            if self._still_holds(token):
                 return issue_rate or None, renewal_rate or None
             heapq.heappop(self._heap)
         return NO_RATES

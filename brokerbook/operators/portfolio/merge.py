@@ -20,7 +20,7 @@ from brokerbook.operators.keyed import matching, repeat_rows, stack, without
 from brokerbook.operators.ordered_fold import fold_groups
 from brokerbook.operators.portfolio.rules import ACTIVE, VOID, Terms, fold_bond, fold_credit_policy
 from brokerbook.operators.portfolio.special_rates import BLOCK_SIZE, RATES, inherit_across_bonds
-from brokerbook.sources.scratch import checkpoint
+from brokerbook.sources.scratch import materialize
 
 POLICY_KEY = ("policy_no", "product_id")
 BOND_KEY = (*POLICY_KEY, "bond_no", "host_bond_no")
@@ -62,7 +62,7 @@ def merge_surety(portfolio: DataFrame, movements: DataFrame, block_size: int = B
     }
     pending = movements.where(F.col("state") == PENDING).withColumns(written)
     spans = f"born {_MOMENT}, since {_MOMENT}, until {_MOMENT}, copies bigint"
-    folded = checkpoint(_fold_covers(stored, pending, BOND_KEY, fold_bond, spans))
+    folded = materialize(_fold_covers(stored, pending, BOND_KEY, fold_bond, spans))
     untouched = without(stored, pending, BOND_KEY)
 
     # Other bonds of the same policies take part as donors only, which their null count marks.

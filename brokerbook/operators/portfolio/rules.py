@@ -7,9 +7,10 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections import Counter, defaultdict, namedtuple
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from datetime import date, timedelta
+from operator import attrgetter
 
 from brokerbook.operators.portfolio.donors import NO_RATES, Donors
 
@@ -35,39 +36,37 @@ class Holding:
     """Rows with the same terms, counted by what else tells them apart. Rows overwritten together become one."""
 
     terms: Terms
-    rows: Counter[tuple]
+    rows: dict[tuple, int]
 
 
 class Cover(ABC):
     """A cover's holdings, indexed so that a movement visits only those that it can affect."""
 
     def __init__(self):
-        self.by_year = defaultdict(set)
+        self.holdings = set()
         self.by_start = defaultdict(set)
         self.transfers = set()
 
-    def add(self, terms: Terms, rows: Counter[tuple]) -> Holding:
-        """Hold the rows under these terms."""
-        holding = Holding(terms, rows)
-        self.by_year[terms.policy_year].add(holding)
-        self.by_start[terms.position_name, terms.start_date].add(holding)
-        if terms.active == PENDING_TRANSFER:
+    def add(self, holding: Holding) -> None:
+        """Take a holding into the cover."""
+        self.holdings.add(holding)
+        self.by_start[holding.terms.position_name, holding.terms.start_date].add(holding)
+        if holding.terms.active == PENDING_TRANSFER:
             self.transfers.add(holding)
-        return holding
 
-    def rewrite(self, holdings: Iterable[Holding], terms: Terms) -> None:
+    def remove(self, holding: Holding) -> None:
+        """Take a holding out of the cover."""
+        self.holdings.remove(holding)
+        self.by_start[holding.terms.position_name, holding.terms.start_date].remove(holding)
+        self.transfers.discard(holding)
+
+    def rewrite(self, holdings: Collection[Holding], terms: Terms) -> None:
         """Give the holdings' rows new terms."""
         rows = Counter()
         for holding in holdings:
-            self.by_year[holding.terms.policy_year].remove(holding)
-            self.by_start[holding.terms.position_name, holding.terms.start_date].remove(holding)
-            self.transfers.discard(holding)
+            self.remove(holding)
             rows.update(holding.rows)
-        self.add(terms, rows)
-
-    def holdings(self) -> Iterator[Holding]:
-        """All holdings, in no order."""
-        return (holding for year in self.by_year.values() for holding in year)
+        self.add(Holding(terms, rows))
 
     def apply(self, movement_type: int | None, new: Terms) -> None:
         """Apply one movement."""
@@ -117,35 +116,54 @@ class CreditPolicy(Cover):
 
     def __init__(self):
         super().__init__()
-        self.donors = defaultdict(Donors)
-
-    def add(self, terms: Terms, rows: Counter[tuple]) -> Holding:
-        holding = super().add(terms, rows)
+        self.years = Counter()
+        self.by_year = defaultdict(set)
+        self.broker_terms = defaultdict(lambda: defaultdict(Counter))
+        self.donors = defaultdict(lambda: Donors(self.holdings.__contains__))
+
+    def add(self, holding: Holding) -> None:
+        super().add(holding)
+        terms = holding.terms
+        self.years[terms.policy_year] += 1
+        self.by_year[terms.policy_year, terms.position_name].add(holding)
+        self.broker_terms[terms.policy_year, terms.active][terms.position_name][_sortable_term(terms)] += 1
         if terms.position_name is not None:
-            self.donors[terms.position_name].offer(terms.expiry_date, rows, holding)
-        return holding
+            self.donors[terms.position_name].offer(terms.expiry_date, holding.rows, holding)
+
+    def remove(self, holding: Holding) -> None:
+        super().remove(holding)
+        terms = holding.terms
+        _count_down(self.years, terms.policy_year)
+        self.by_year[terms.policy_year, terms.position_name].remove(holding)
+        brokers = self.broker_terms[terms.policy_year, terms.active]
+        _count_down(brokers[terms.position_name], _sortable_term(terms))
+        if not brokers[terms.position_name]:
+            del brokers[terms.position_name]
 
     def same_year(self, stored: Terms, new: Terms) -> bool:
         return _same(stored.policy_year, new.policy_year)
 
     def insert(self, new: Terms) -> None:
-        rates = self.donors[new.position_name].best(lambda held: held in self.by_year[held.terms.policy_year])
-        self.add(new, Counter([rates]))
+        self.add(Holding(new, {self.donors[new.position_name].best(): 1}))
 
     def renew(self, new: Terms) -> None:
-        years = [year for year, held in self.by_year.items() if held and year is not None]
-        sources = _renewal_sources(self.by_year[max(years)] if years else ())
-        in_new_year = _by_position(self.by_year[new.policy_year] if new.policy_year is not None else ())
-        for position, held in (sources or {new.position_name: []}).items():
+        """Renew for the latest year's transfer brokers, else its active ones, else the movement's own."""
+        year = max(self.years.keys() - {None}, default=None)
+        sources = {} if year is None else self.broker_terms[year, PENDING_TRANSFER] or self.broker_terms[year, ACTIVE]
+        latest_terms = {position: max(held) for position, held in sources.items() if position is not None}
+        for position, (_, start, _, end) in (latest_terms or {new.position_name: _sortable_term(new)}).items():
             renewed = new._replace(position_name=position)
-            last = max((holding.terms for holding in held), key=_term_order, default=new)
-            if last.start_date and new.start_date and last.start_date > new.start_date:
-                renewed = renewed._replace(start_date=last.start_date, end_date=last.end_date)
-            if found := self.transfers.intersection(held).union(in_new_year.get(position, ())):
+            if start and new.start_date and start > new.start_date:
+                renewed = renewed._replace(start_date=start, end_date=end)
+            found = self._held(year, position) & self.transfers | self._held(new.policy_year, position)
+            if found:
                 self.rewrite(found, renewed._replace(active=ACTIVE))
             else:
                 self.insert(renewed)
 
+    def _held(self, year: int | None, position: str | None) -> set[Holding]:
+        return set() if None in (year, position) else self.by_year[year, position]
+
 
 class Bond(Cover):
     """A surety bond. Its rows are told apart by their special rates and the moments ``born`` and ``since``.
@@ -159,7 +177,7 @@ class Bond(Cover):
         self.now = None
         self.ended = []
 
-    def rewrite(self, holdings: list[Holding], terms: Terms) -> None:
+    def rewrite(self, holdings: Collection[Holding], terms: Terms) -> None:
         for holding in holdings:
             if holding.terms.expiry_date != terms.expiry_date:
                 outdated, holding.rows = holding.rows, Counter()
@@ -172,10 +190,12 @@ class Bond(Cover):
         return True
 
     def insert(self, new: Terms) -> None:
-        self.add(new, Counter([(*NO_RATES, self.now, self.now)]))
+        self.add(Holding(new, {(*NO_RATES, self.now, self.now): 1}))
 
     def renew(self, new: Terms) -> None:
-        for position in _renewal_sources(self.holdings()) or [new.position_name]:
+        """Renew for the transfer brokers, else the active ones, else the movement's own."""
+        sources = self.transfers or [holding for holding in self.holdings if holding.terms.active == ACTIVE]
+        for position in {holding.terms.position_name for holding in sources} - {None} or [new.position_name]:
             self.amend(new._replace(position_name=position))
 
 
@@ -184,10 +204,10 @@ def fold_credit_policy(records: Iterator[tuple]) -> Iterator[tuple]:
     policy = CreditPolicy()
     for record in records:
         if record.row_id is None:
-            policy.add(_terms(record), Counter({_rates(record): record.copies}))
+            policy.add(Holding(_terms(record), {_rates(record): record.copies}))
         else:
             policy.apply(record.movement_type, _terms(record))
-    for holding in policy.holdings():
+    for holding in policy.holdings:
         yield from ((*holding.terms, *rates, copies) for rates, copies in holding.rows.items())
 
 
@@ -196,41 +216,34 @@ def fold_bond(records: Iterator[tuple]) -> Iterator[tuple]:
     bond = Bond()
     for record in records:
         if record.row_id is None:
-            bond.add(_terms(record), Counter({(*_rates(record), None, None): record.copies}))
+            bond.add(Holding(_terms(record), {(*_rates(record), None, None): record.copies}))
         else:
             bond.now = record.batch, record.row_id
             bond.apply(record.movement_type, _terms(record))
             yield from bond.ended
             bond.ended.clear()
-    for holding in bond.holdings():
+    for holding in bond.holdings:
         yield from ((*holding.terms, *row, None, copies) for row, copies in holding.rows.items())
 
 
-def _terms(record: tuple) -> Terms:
-    return Terms._make([getattr(record, name) for name in Terms._fields])
+_term_values = attrgetter(*Terms._fields)
+_rates = attrgetter("special_issue_rate", "special_renewal_rate")
 
 
-def _rates(record: tuple) -> tuple:
-    return record.special_issue_rate, record.special_renewal_rate
+def _terms(record: tuple) -> Terms:
+    return Terms._make(_term_values(record))
 
 
 def _same(stored: object, new: object) -> bool:
     return stored is not None and stored == new
 
 
-def _term_order(terms: Terms) -> tuple:
-    return terms.start_date or date.min, terms.end_date is not None, terms.end_date or date.min
-
-
-def _by_position(holdings: Iterable[Holding]) -> dict[str, list[Holding]]:
-    grouped = defaultdict(list)
-    for holding in holdings:
-        if holding.terms.position_name is not None:
-            grouped[holding.terms.position_name].append(holding)
-    return grouped
+def _sortable_term(terms: Terms) -> tuple:
+    """The broker's start and end, each behind a flag that makes a null sort lowest."""
+    return terms.start_date is not None, terms.start_date, terms.end_date is not None, terms.end_date
 
 
-def _renewal_sources(holdings: Iterable[Holding]) -> dict[str, list[Holding]]:
-    """By broker, the pending transfers if there are any, else the active holdings."""
-    live = [holding for holding in holdings if holding.terms.active in (ACTIVE, PENDING_TRANSFER)]
-    return _by_position([holding for holding in live if holding.terms.active == PENDING_TRANSFER] or live)
+def _count_down(counts: Counter, key: object) -> None:
+    counts[key] -= 1
+    if not counts[key]:
+        del counts[key]

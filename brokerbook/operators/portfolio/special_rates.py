@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from brokerbook.operators.keyed import last_per_key, lookup, stack
 from brokerbook.operators.ordered_fold import fold_groups
 from brokerbook.operators.portfolio.donors import Donors
-from brokerbook.sources.scratch import checkpoint
+from brokerbook.sources.scratch import materialize
 
 RATES = ("special_issue_rate", "special_renewal_rate")
 DONOR_KEY = ("policy_no", "product_id", "position_name")
@@ -44,8 +44,8 @@ def inherit_across_bonds(versions: DataFrame, block_size: int = BLOCK_SIZE) -> D
 
     Only the generations and the re-dated possible donors are then replayed in order.
     """
-    versions = checkpoint(_flag_possible_donors(versions, block_size))
-    births = checkpoint(_number_generations(versions, block_size))
+    versions = materialize(_flag_possible_donors(versions, block_size))
+    births = materialize(_number_generations(versions, block_size))
 
     generation = [*DONOR_KEY, "block", "generation"]
     lasting = F.when(F.expr("can_donate AND since = born"), F.col("expiry_date"))
@@ -98,7 +98,8 @@ def _number_generations(versions: DataFrame, block_size: int) -> DataFrame:
 
 def _replay_inheritance(steps: Iterator[tuple]) -> Iterator[tuple]:
     """One broker's donors and generations on a policy in; each generation's rates out."""
-    donors, starts, inherited = Donors(), [], []
+    now, starts, inherited = (), [], []
+    donors = Donors(lambda until: until is None or until > now)
 
     def moment(value: dict | None) -> tuple | None:
         return value and (value["batch"], value["row_id"])
@@ -106,7 +107,7 @@ def _replay_inheritance(steps: Iterator[tuple]) -> Iterator[tuple]:
     for step in steps:
         if not step.is_offer:
             now = moment(step.since)
-            rates = donors.best(lambda until: until is None or until > now)
+            rates = donors.best()
             if inherited[-1:] != [rates]:
                 starts.append(now)
                 inherited.append(rates)

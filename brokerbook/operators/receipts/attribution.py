@@ -18,7 +18,7 @@ from brokerbook.operators.portfolio.rules import ACTIVE
 from brokerbook.operators.receipts.state import with_receipt_product
 from brokerbook.operators.transactions import fill_risk_codes
 from brokerbook.sources.schemas import names
-from brokerbook.sources.scratch import checkpoint
+from brokerbook.sources.scratch import materialize
 
 # Outcomes: the event has a broker, its portfolio rows name none, or it has no portfolio rows.
 ASSIGNED = "ASSIGNED"
@@ -41,7 +41,7 @@ def attribute_events(events: DataFrame, portfolio: DataFrame) -> DataFrame:
     """One row per event and broker who held its policy or bond on the event's day.
 
     Adds ``position_name``, ``share_pct``, ``broker_premium`` and ``outcome``. An event without a broker
-    keeps one row. The events are read twice, so pass stored or checkpointed ones.
+    keeps one row. The events are read twice, so pass stored or materialized ones.
     """
     dated = events.withColumns(
         {
@@ -69,7 +69,7 @@ def _holders(days: DataFrame, portfolio: DataFrame) -> DataFrame:
         .agg(F.max("share_pct").alias("share_pct"))
     )
     in_force = lookup(terms, days, COVER_KEY, "inner").where("day BETWEEN start_date AND end_date")
-    held = checkpoint(last_per_key(in_force, [*COVER_DAY, "position_name"], ["start_date", "share_pct"], ["share_pct"]))
+    held = materialize(last_per_key(in_force, [*COVER_DAY, "position_name"], ["start_date", "share_pct"], ["share_pct"]))
     anyone = held.groupBy(*COVER_DAY).agg(F.max("position_name").alias("position_name"))
     holders = stack([held.where("position_name IS NOT NULL"), anyone.where("position_name IS NULL")])
     return holders.withColumn("covered", F.lit(True))

@@ -14,7 +14,7 @@ from brokerbook.codes import ISSUE_CANCELLED, ISSUED
 from brokerbook.operators.keyed import lookup
 from brokerbook.operators.receipts.events import EVENT_RULES, is_movement
 from brokerbook.operators.receipts.state import RECEIPT_KEY
-from brokerbook.sources.scratch import checkpoint
+from brokerbook.sources.scratch import materialize
 
 FEATURES = ("payment_form", "split_flag", "receipt_type")
 UNINFORMED_RISK = 0.5
@@ -43,9 +43,9 @@ def score_receipts(receipts: DataFrame) -> DataFrame:
     The features are categories, so the receipts are first counted per combination. The model is then fitted
     to, and applied to, those few weighted rows, and the optimiser never passes over the receipts.
     """
-    receipts = checkpoint(receipts)
+    receipts = materialize(receipts)
     tokens = F.array(*(F.concat_ws("=", F.lit(name), name) for name in FEATURES))
-    cells = checkpoint(receipts.groupBy(*FEATURES, "is_training", "cancelled").count().withColumn("tokens", tokens))
+    cells = materialize(receipts.groupBy(*FEATURES, "is_training", "cancelled").count().withColumn("tokens", tokens))
     training = cells.where("is_training").withColumn("label", F.col("cancelled").cast("double"))
     if training.isEmpty():
         return receipts.withColumn("risk", F.lit(UNINFORMED_RISK))

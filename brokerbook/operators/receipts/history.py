@@ -2,107 +2,103 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brokerbook.codes import BAD_DATE, BAD_NUMBER, MISSING_KEY, NOT_CONVERTIBLE
-from brokerbook.functions.casts import REAL_DAY, checked_day
-from brokerbook.functions.logic import all_of, any_of, first_match
+from brokerbook.functions.casts import day_of_digits
+from brokerbook.functions.logic import any_of, first_match, is_true
 from brokerbook.functions.text import any_blank, any_outside, matches
-from brokerbook.operators.keyed import distinct_lines, lookup, without
+from brokerbook.operators.keyed import distinct_lines, lookup, matching
 from brokerbook.sources.schemas import RECEIPT_FIELDS, names
 
 REQUIRED = names("""
     data_date operation_code receipt_no movement_type movement_date receipt_type collected_amount
     status_code currency_code period_no risk_code risk_amount
 """)
-MOVEMENT_KEY = names("operation_code bond_code receipt_no movement_no levy_code risk_code movement_type")
-
-
-@dataclass(frozen=True)
-class FieldKind:
-    """Fields that share a type, the characters that they may hold and the form that converts."""
-
-    fields: tuple[str, ...]
-    data_type: str
-    characters: str
-    pattern: str
-    decimal_comma: bool = False
-
-    def text(self, field: str) -> Column:
-        """The field as it is checked and converted."""
-        return F.expr(f"replace(ltrim({field}), ',', '.')" if self.decimal_comma else field)
-
-    def has_stray_character(self) -> Column:
-        """Whether a field holds a character that it must not."""
-        return any_outside(map(self.text, self.fields), self.characters)
-
-    def convertible(self) -> Column:
-        """Whether every field is null, empty or well-formed, given that none has a stray character."""
-        value = f"(?:{self.pattern})?"
-        return matches(F.concat_ws(";", *map(self.text, self.fields)), f"{value}(?:;{value})*")
-
-
-DATES = FieldKind(tuple(name for name in RECEIPT_FIELDS if name.endswith("_date")), "date", "0-9", REAL_DAY)
+DATES = tuple(name for name in RECEIPT_FIELDS if name.endswith("_date"))
 CODES = names("""
     receipt_no movement_type movement_no receipt_type status_code currency_code country_code period_no
     payment_form risk_code levy_code
 """)
 AMOUNTS = ("total_amount", "collected_amount", "risk_amount")
-NUMBERS = (
-    FieldKind(CODES, "int", "0-9.", "[0-9]{1,9}"),
-    FieldKind(("bond_code",), "decimal(30,0)", "0-9.", "[0-9]{1,30}"),
-    FieldKind(("real_receipt_no",), "int", "0-9.-", "-?[0-9]{1,9}"),
-    FieldKind(AMOUNTS, "decimal(18,3)", "0-9.-", r"-?[0-9]{1,14}(?:\.[0-9]+)?", decimal_comma=True),
-    FieldKind(("fx_rate",), "decimal(13,7)", "0-9.", r"[0-9]{1,5}(?:\.[0-9]+)?", decimal_comma=True),
+NUMBER_TYPES = (
+    dict.fromkeys((*CODES, "real_receipt_no"), "int")
+    | dict.fromkeys(AMOUNTS, "decimal(18,3)")
+    | {"bond_code": "decimal(30,0)", "fx_rate": "decimal(13,7)"}
 )
 
+# The form of every number that is more than plain digits.
+NUMBER_FORMS = dict.fromkeys(AMOUNTS, " *(?:-?[0-9]{1,14}(?:[.,][0-9]+)?)?") | {
+    "fx_rate": " *(?:[0-9]{1,5}(?:[.,][0-9]+)?)?",
+    "real_receipt_no": "(?:-?[0-9]{1,9})?",
+}
 
-def rejection_reason() -> Column:
-    """The first check that a raw line fails, or null if it passes all."""
-    return first_match(
-        [
-            (any_blank(REQUIRED), MISSING_KEY),
-            (DATES.has_stray_character(), BAD_DATE),
-            (any_of(kind.has_stray_character() for kind in NUMBERS), BAD_NUMBER),
-            (~all_of(kind.convertible() for kind in (DATES, *NUMBERS)), NOT_CONVERTIBLE),
-        ]
-    )
+MOVEMENT_KEY = names("operation_code bond_code receipt_no movement_no levy_code risk_code movement_type")
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
-    """The lines that fail validation, whole and with their ``reason``."""
-    checked = lines.selectExpr("row_id", "batch", *RECEIPT_FIELDS).withColumn("reason", rejection_reason())
-    return checked.where("reason IS NOT NULL")
+    """The lines that fail validation, whole and with the first check that they fail as their ``reason``."""
+    unsigned, signed = (*CODES, "bond_code", "fx_rate"), (*AMOUNTS, "real_receipt_no")
+    checks = [
+        (any_blank(REQUIRED), MISSING_KEY),
+        (any_outside(DATES, "0-9"), BAD_DATE),
+        (any_outside(map(_text, unsigned), "0-9.") | any_outside(map(_text, signed), "0-9.-"), BAD_NUMBER),
+    ]
+    return _fields(lines).where(_is_invalid()).withColumn("reason", first_match(checks, NOT_CONVERTIBLE))
 
 
 def typed_lines(lines: DataFrame) -> DataFrame:
     """The lines that pass validation, with dates and numbers converted."""
-    typed = {field: checked_day(field) for field in DATES.fields}
-    typed |= {field: kind.text(field).try_cast(kind.data_type) for kind in NUMBERS for field in kind.fields}
-    accepted = lines.selectExpr("row_id", "batch", *RECEIPT_FIELDS).where(rejection_reason().isNull())
-    return accepted.withColumns(typed)
+    typed = {name: day_of_digits(name) for name in DATES}
+    typed |= {name: _text(name).try_cast(data_type) for name, data_type in NUMBER_TYPES.items()}
+    return _fields(lines).where(~_is_invalid()).withColumns(typed)
 
 
-def sift_lines(lines: DataFrame) -> DataFrame:
+def sift_lines(lines: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """Each file's distinct accepted lines, with their ``copies`` and whether they are ``already_seen``.
 
-    A line is already seen if an earlier file brought its movement key; a null in the key never matches.
+    A line is already seen if an earlier file or the ``stored`` history has its movement key; a null in the
+    key never matches. Only the few keys that were sent again are joined back to the lines.
     """
-    distinct = distinct_lines(typed_lines(lines), RECEIPT_FIELDS)
+    typed = typed_lines(lines)
+    sightings = typed.selectExpr(*MOVEMENT_KEY, "batch")
+    if stored is not None:
+        # Stored movements count as coming from a file whose name sorts before all others.
+        sightings = sightings.union(matching(stored, typed, MOVEMENT_KEY).selectExpr(*MOVEMENT_KEY, "''"))
     resent = (
-        distinct.groupBy(*MOVEMENT_KEY)
+        sightings.groupBy(*MOVEMENT_KEY)
         .agg(F.min("batch").alias("first_batch"), F.max("batch").alias("last_batch"))
         .where("first_batch < last_batch")
         .drop("last_batch")
     )
-    flagged = lookup(distinct, resent, MOVEMENT_KEY)
+    flagged = lookup(distinct_lines(typed, RECEIPT_FIELDS), resent, MOVEMENT_KEY)
     return flagged.withColumn("already_seen", F.expr("(batch > first_batch) IS TRUE")).drop("first_batch")
 
 
 def new_movements(lines: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """The history rows that raw lines add to the ``stored`` history of other files."""
-    new = sift_lines(lines).where("NOT already_seen").selectExpr("row_id", "batch", *RECEIPT_FIELDS)
-    return without(new, stored, MOVEMENT_KEY)
+    return _fields(sift_lines(lines, stored).where("NOT already_seen"))
+
+
+def _fields(lines: DataFrame) -> DataFrame:
+    return lines.selectExpr("row_id", "batch", *RECEIPT_FIELDS)
+
+
+def _text(number: str) -> Column:
+    """A number as it is converted: null if empty, and for decimals without leading spaces and with a point."""
+    is_decimal = number in AMOUNTS or number == "fx_rate"
+    return F.expr(f"replace(nullif(ltrim({number}), ''), ',', '.')" if is_decimal else f"nullif({number}, '')")
+
+
+def _is_invalid() -> Column:
+    """Whether a line fails any check. Every line is tested with this, so it does not work out which check."""
+    faults = [
+        any_blank(REQUIRED),
+        any_outside((*DATES, *CODES, "bond_code"), "0-9"),
+        F.greatest(*map(F.octet_length, CODES)) > 9,
+        F.octet_length("bond_code") > 30,
+        *(F.expr(f"{name} != ''") & F.isnull(day_of_digits(name)) for name in DATES),
+        *(~matches(name, form) for name, form in NUMBER_FORMS.items()),
+    ]
+    return is_true(any_of(faults))

@@ -23,7 +23,7 @@ from brokerbook.operators.receipts.events import (
     movement_outcomes,
 )
 from brokerbook.operators.receipts.history import sift_lines
-from brokerbook.sources.scratch import checkpoint
+from brokerbook.sources.scratch import materialize
 
 # Receipt statuses that still expect money: issued, and partly collected.
 OPEN_STATUSES = (21, 24)
@@ -37,7 +37,7 @@ DELAY_QUANTILES = {"p50_days": 0.5, "p90_days": 0.9, "p99_days": 0.99}
 
 def reconcile_files(lines: DataFrame) -> DataFrame:
     """Per file, how many of its raw lines met each fate. The seven counts add up to ``line_count``."""
-    sifted = checkpoint(sift_lines(lines).selectExpr(*EVENT_FIELDS, "copies", "already_seen"))
+    sifted = materialize(sift_lines(lines).selectExpr(*EVENT_FIELDS, "copies", "already_seen"))
     outcomes = movement_outcomes(sifted.where("NOT already_seen"))
     tallies = stack(
         [
@@ -62,7 +62,7 @@ def reconcile_files(lines: DataFrame) -> DataFrame:
 def waiting_collections(history: DataFrame, today: date) -> DataFrame:
     """The collections that no issue has released, totalled per operation, risk and currency."""
     early = is_movement(EARLY_COLLECTION).alias("early")
-    per_file = checkpoint(
+    per_file = materialize(
         history.where(is_movement(EARLY_COLLECTION, RELEASING_ISSUE))
         .groupBy(*RELEASE_KEY, "currency_code", "batch", early)
         .agg(F.count("*").alias("lines"), F.sum("risk_amount").alias("amount"), F.min("movement_date").alias("since"))

@@ -8,7 +8,7 @@ from brokerbook.jobs import invoicing
 from brokerbook.operators import payments
 from brokerbook.operators.invoices import INVOICE_COLUMNS
 from brokerbook.plans.common import RUN_DAY, after_change, after_job
-from brokerbook.sources.scratch import checkpoint
+from brokerbook.sources.scratch import materialize
 from brokerbook.sources.tables import Tables
 from brokerbook.sources.warehouse import Transaction, Warehouse
 
@@ -43,14 +43,14 @@ def payment_receipts(spark: SparkSession, folder: str) -> DataFrame:
 def payment_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The credits and orders that each new receipt pays, or a placeholder line where none is found."""
     inputs = Tables(spark, folder)
-    receipts = checkpoint(_receipts(inputs))
+    receipts = materialize(_receipts(inputs))
     return payments.with_placeholders(_traced(inputs, receipts), receipts)
 
 
 def payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Each payable receipt's amount against the sum of its traced lines."""
     inputs = Tables(spark, folder)
-    receipts = checkpoint(_receipts(inputs))
+    receipts = materialize(_receipts(inputs))
     return payments.reconcile_receipts(receipts, _traced(inputs, receipts))
 
 

@@ -18,7 +18,7 @@ from brokerbook.operators.portfolio.special_rates import DONOR_KEY, RATES, inher
 from brokerbook.operators.portfolio.transfers import transfer_chains
 from brokerbook.plans.common import RUN_DAY, after_change, after_job
 from brokerbook.sources.schemas import names
-from brokerbook.sources.scratch import checkpoint
+from brokerbook.sources.scratch import materialize
 from brokerbook.sources.tables import Tables
 from brokerbook.sources.warehouse import Transaction, Warehouse
 
@@ -88,7 +88,7 @@ def special_rate_inheritance(spark: SparkSession, folder: str) -> DataFrame:
 def portfolio_share_check(spark: SparkSession, folder: str) -> DataFrame:
     """The credit policy years whose broker shares miss 100 percent once all movements are applied."""
     inputs = Tables(spark, folder)
-    movements = checkpoint(CREDIT_LINE.type_movements(inputs.policy_feed, inputs.classifiers))
+    movements = materialize(CREDIT_LINE.type_movements(inputs.policy_feed, inputs.classifiers))
     return unbalanced_shares(CREDIT_LINE.merge(inputs.portfolio, movements))
 
 
@@ -120,6 +120,6 @@ def _merged(spark: SparkSession, folder: str, line: BusinessLine, renewals: bool
     def merge(run: Transaction, inputs: Tables) -> None:
         movements = line.type_movements(inputs.policy_feed, inputs.classifiers)
         chosen = movements.where(F.col("movement_type").eqNullSafe(RENEWAL) == renewals)
-        line.apply_movements(run, inputs, checkpoint(chosen))
+        line.apply_movements(run, inputs, materialize(chosen))
 
     return after_change(spark, folder, merge).read(line.portfolio)

@@ -14,7 +14,7 @@ from brokerbook.operators.receipts import attribution, cancellation, events, rep
 from brokerbook.operators.receipts.history import new_movements
 from brokerbook.plans.common import RUN_DAY, after_job
 from brokerbook.sources.schemas import names
-from brokerbook.sources.scratch import checkpoint
+from brokerbook.sources.scratch import materialize
 from brokerbook.sources.tables import Tables
 
 # Receipts issued before this day have had time to be cancelled, so the risk model learns from them.
@@ -103,5 +103,5 @@ def _history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _events(spark: SparkSession, folder: str) -> DataFrame:
-    history = checkpoint(_history(spark, folder).selectExpr(*events.EVENT_FIELDS))
+    history = materialize(_history(spark, folder).selectExpr(*events.EVENT_FIELDS))
     return events.movement_outcomes(history).where("event_code IS NOT NULL")

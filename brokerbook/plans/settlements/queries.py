@@ -12,7 +12,7 @@ from brokerbook.operators.policyholders import current_holders, holder_changes
 from brokerbook.operators.service_commissions import collections_of, parse_service_lines
 from brokerbook.plans.common import after_job
 from brokerbook.sources.schemas import names
-from brokerbook.sources.scratch import checkpoint
+from brokerbook.sources.scratch import materialize
 from brokerbook.sources.tables import Tables
 
 
@@ -39,7 +39,7 @@ def settlement_report(spark: SparkSession, folder: str) -> DataFrame:
 def settlement_detail(spark: SparkSession, folder: str) -> DataFrame:
     """The lines behind each settlement, with their header, policy and policyholder."""
     inputs = Tables(spark, folder)
-    paid = checkpoint(collections_of(parse_service_lines(inputs.inbound_lines, inputs.brokers)))
+    paid = materialize(collections_of(parse_service_lines(inputs.inbound_lines, inputs.brokers)))
     headers = settlements.number_headers(settlements.header_totals(paid))
     lines = settlements.detail_lines(paid, headers, current_holders(holder_changes(inputs.inbound_lines)))
     shown = names("modality policy_no holder_name invoice_no collection_date movement_label")

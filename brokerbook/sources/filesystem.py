@@ -35,6 +35,12 @@ class FileSystem:
         """Create a folder and its parents."""
         self._files.mkdirs(self._path(folder))
 
+    def make_temporary_folder(self, folder: str) -> None:
+        """Create a folder that is removed when the application ends. One that exists already is left alone."""
+        if not self.exists(folder):
+            self.make_folder(folder)
+            self._files.deleteOnExit(self._path(folder))
+
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._path(path))

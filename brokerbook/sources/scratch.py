@@ -7,8 +7,13 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from brokerbook.sources.filesystem import FileSystem
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The name of this process's own scratch folder.
+_SCRATCH = f"scratch-{uuid.uuid4().hex}"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under the one that the cluster names in ``spark.checkpoint.dir``.
@@ -25,11 +30,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """A new, unused path in the shared folder. What is written there lasts until the application ends."""
+    parent = f"{shared_folder(spark)}/{_SCRATCH}"
+    FileSystem(spark, parent).make_temporary_folder(parent)
+    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once into a scratch Parquet table and cut their lineage.
+
+    Readers of the table get column pruning, and Spark gets its true size, by which it decides on a broadcast.
+    """
+    path = scratch_folder(rows.sparkSession, "rows")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into the shared folder and cut their lineage."""
+    """As :func:`materialize`, for rows that must keep their partitions and their order."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()

@@ -14,6 +14,10 @@ def check(spark, function, cases, data_type="string"):
     assert by_key(values.withColumn("result", function(F.col("value"))), "value", "result") == cases
 
 
+def write_amount(amount):
+    return fixed_width.write_number(fixed_width.thousandths(amount))
+
+
 def test_only_days_that_exist_are_dates(spark):
     def real(year, month, day):
         try:
@@ -64,7 +68,7 @@ def test_free_form_broker_keys(spark):
 
 def test_amounts_are_written_with_their_sign_in_the_last_character(spark):
     cases = {Decimal("123.45"): "000000000000123450", Decimal("-123.451"): "00000000000012345q", None: "0" * 18}
-    check(spark, fixed_width.write_amount, cases, "decimal(26,3)")
+    check(spark, write_amount, cases, "decimal(26,3)")
 
 
 def test_inbound_amounts_hold_whole_cents(spark):
@@ -76,6 +80,6 @@ def test_amounts_survive_writing_and_reading(spark):
     amounts = [Decimal(n).scaleb(-3) for n in [*range(-21, 21), 10**18 - 1, 1 - 10**18]]
 
     def there_and_back(amount):
-        return fixed_width.read_amount(fixed_width.write_amount(amount), whole_cents=False)
+        return fixed_width.read_amount(write_amount(amount), whole_cents=False)
 
     check(spark, there_and_back, {amount: amount for amount in amounts}, "decimal(26,3)")
