@@ -40,6 +40,11 @@ def run_query(inputs: Tables, query: str) -> DataFrame:
     return named_queries()[query](inputs.spark, inputs.folder)
 
 
+def list_queries() -> list[str]:
+    """List the named queries with their purposes."""
+    return [f"{name}: {inspect.getdoc(query)}" for name, query in sorted(named_queries().items())]
+
+
 def run_stream(warehouse: Warehouse, inputs: Tables, stream: str, inbox: str, interval: str | None = None) -> None:
     """Keep a feed's tables current from the deliveries that arrive in a folder."""
     feeds.start_stream(feeds.STREAMS[stream], warehouse, inputs, inbox, interval=interval).awaitTermination()
@@ -88,6 +93,7 @@ COMMANDS: dict[str, Callable] = {
     "back-up": upkeep.back_up,
     "archive-log": upkeep.archive_log,
     "query": run_query,
+    "queries": list_queries,
     "show": show_table,
     "outputs": list_outputs,
     "unused": list_unused,

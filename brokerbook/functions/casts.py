@@ -8,6 +8,13 @@ from pyspark.sql import functions as F
 from brokerbook.functions.logic import ColumnOrName, column
 from brokerbook.functions.text import matches
 
+_COMMON_DAY = "(?:0[1-9]|1[0-2])(?:0[1-9]|1[0-9]|2[0-8])|(?:0[13-9]|1[0-2])(?:29|30)|(?:0[13578]|1[02])31"
+_MULTIPLE_OF_FOUR = "(?:0[48]|[2468][048]|[13579][26])"
+_LEAP_YEAR = f"[0-9]{{2}}{_MULTIPLE_OF_FOUR}|{_MULTIPLE_OF_FOUR}00"
+
+# A yyyyMMdd day that exists, in the years 0001-9999.
+REAL_DAY = f"(?!0000)[0-9]{{4}}(?:{_COMMON_DAY})|(?:{_LEAP_YEAR})0229"
+
 
 def if_matches(text: ColumnOrName, pattern: str) -> Column:
     """The text itself if all of it matches, else null."""
@@ -25,19 +32,18 @@ def comma_decimal(text: ColumnOrName) -> Column:
     return F.translate(if_matches(text, "-?[0-9]{1,14}(?:,[0-9]+)?"), ",", ".").try_cast("decimal(18,3)")
 
 
-def day_of_digits(digits: ColumnOrName) -> Column:
-    """The date of text that holds only digits, if it is a real yyyyMMdd day of the years 0001-9999.
+def checked_day(text: ColumnOrName) -> Column:
+    """The date of text that is known to match :data:`REAL_DAY`.
 
-    Arithmetic is ten times faster than a format string and involves no time zone.
+    An ISO cast is several times faster than a format string and involves no time zone.
     """
-    number = F.when(F.octet_length(digits) == 8, column(digits)).try_cast("int")
-    year, month, midnight = F.nullifzero(F.floor(number / 10_000)), F.floor(number / 100) % 100, [F.lit(0)] * 3
-    return F.to_date(F.try_make_timestamp_ntz(year, month, number % 100, *midnight))
+    hyphen = F.lit("-")
+    return F.overlay(F.overlay(text, hyphen, 7, 0), hyphen, 5, 0).try_cast("date")
 
 
 def day(text: ColumnOrName) -> Column:
     """A real yyyyMMdd day."""
-    return F.when(matches(text, "[0-9]*"), day_of_digits(text))
+    return checked_day(if_matches(text, REAL_DAY))
 
 
 def month_end(text: ColumnOrName) -> Column:

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brokerbook.codes import BAD_DATE, BAD_NUMBER, MISSING_KEY, NOT_CONVERTIBLE
-from brokerbook.functions.casts import day_of_digits
-from brokerbook.functions.logic import any_of, first_match, is_true
+from brokerbook.functions.casts import REAL_DAY, checked_day
+from brokerbook.functions.logic import first_match
 from brokerbook.functions.text import any_blank, any_outside, matches
 from brokerbook.operators.keyed import distinct_lines, lookup, matching
 from brokerbook.sources.schemas import RECEIPT_FIELDS, names
@@ -22,16 +22,15 @@ CODES = names("""
     payment_form risk_code levy_code
 """)
 AMOUNTS = ("total_amount", "collected_amount", "risk_amount")
-NUMBER_TYPES = (
-    dict.fromkeys((*CODES, "real_receipt_no"), "int")
-    | dict.fromkeys(AMOUNTS, "decimal(18,3)")
-    | {"bond_code": "decimal(30,0)", "fx_rate": "decimal(13,7)"}
-)
-
-# The form of every number that is more than plain digits.
-NUMBER_FORMS = dict.fromkeys(AMOUNTS, " *(?:-?[0-9]{1,14}(?:[.,][0-9]+)?)?") | {
-    "fx_rate": " *(?:[0-9]{1,5}(?:[.,][0-9]+)?)?",
-    "real_receipt_no": "(?:-?[0-9]{1,9})?",
+DECIMALS = (*AMOUNTS, "fx_rate")
+
+# Each number's type, and the form that converts to it.
+NUMBERS = {
+    **dict.fromkeys(CODES, ("int", "[0-9]{1,9}")),
+    **dict.fromkeys(AMOUNTS, ("decimal(18,3)", "-?[0-9]{1,14}(?:[.,][0-9]+)?")),
+    "fx_rate": ("decimal(13,7)", "[0-9]{1,5}(?:[.,][0-9]+)?"),
+    "bond_code": ("decimal(30,0)", "[0-9]{1,30}"),
+    "real_receipt_no": ("int", "-?[0-9]{1,9}"),
 }
 
 MOVEMENT_KEY = names("operation_code bond_code receipt_no movement_no levy_code risk_code movement_type")
@@ -45,14 +44,7 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
         (any_outside(DATES, "0-9"), BAD_DATE),
         (any_outside(map(_text, unsigned), "0-9.") | any_outside(map(_text, signed), "0-9.-"), BAD_NUMBER),
     ]
-    return _fields(lines).where(_is_invalid()).withColumn("reason", first_match(checks, NOT_CONVERTIBLE))
-
-
-def typed_lines(lines: DataFrame) -> DataFrame:
-    """The lines that pass validation, with dates and numbers converted."""
-    typed = {name: day_of_digits(name) for name in DATES}
-    typed |= {name: _text(name).try_cast(data_type) for name, data_type in NUMBER_TYPES.items()}
-    return _fields(lines).where(~_is_invalid()).withColumns(typed)
+    return _fields(lines).where(~_is_valid()).withColumn("reason", first_match(checks, NOT_CONVERTIBLE))
 
 
 def sift_lines(lines: DataFrame, stored: DataFrame | None = None) -> DataFrame:
@@ -61,7 +53,9 @@ def sift_lines(lines: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     A line is already seen if an earlier file or the ``stored`` history has its movement key; a null in the
     key never matches. Only the few keys that were sent again are joined back to the lines.
     """
-    typed = typed_lines(lines)
+    # A valid date has only one spelling, so dates are converted last, and only if they are asked for.
+    numbers = {name: _text(name).try_cast(data_type) for name, (data_type, _) in NUMBERS.items()}
+    typed = _fields(lines).where(_is_valid()).withColumns(numbers | {name: _text(name) for name in DATES})
     sightings = typed.selectExpr(*MOVEMENT_KEY, "batch")
     if stored is not None:
         # Stored movements count as coming from a file whose name sorts before all others.
@@ -73,7 +67,8 @@ def sift_lines(lines: DataFrame, stored: DataFrame | None = None) -> DataFrame:
         .drop("last_batch")
     )
     flagged = lookup(distinct_lines(typed, RECEIPT_FIELDS), resent, MOVEMENT_KEY)
-    return flagged.withColumn("already_seen", F.expr("(batch > first_batch) IS TRUE")).drop("first_batch")
+    dates = {name: checked_day(name) for name in DATES}
+    return flagged.withColumns(dates | {"already_seen": F.expr("(batch > first_batch) IS TRUE")}).drop("first_batch")
 
 
 def new_movements(lines: DataFrame, stored: DataFrame | None = None) -> DataFrame:
@@ -85,20 +80,19 @@ def _fields(lines: DataFrame) -> DataFrame:
     return lines.selectExpr("row_id", "batch", *RECEIPT_FIELDS)
 
 
-def _text(number: str) -> Column:
-    """A number as it is converted: null if empty, and for decimals without leading spaces and with a point."""
-    is_decimal = number in AMOUNTS or number == "fx_rate"
-    return F.expr(f"replace(nullif(ltrim({number}), ''), ',', '.')" if is_decimal else f"nullif({number}, '')")
+def _text(field: str) -> Column:
+    """A field as it is converted: null if empty, and for decimals without leading spaces and with a point."""
+    return F.expr(f"replace(nullif(ltrim({field}), ''), ',', '.')" if field in DECIMALS else f"nullif({field}, '')")
 
 
-def _is_invalid() -> Column:
-    """Whether a line fails any check. Every line is tested with this, so it does not work out which check."""
-    faults = [
-        any_blank(REQUIRED),
-        any_outside((*DATES, *CODES, "bond_code"), "0-9"),
-        F.greatest(*map(F.octet_length, CODES)) > 9,
-        F.octet_length("bond_code") > 30,
-        *(F.expr(f"{name} != ''") & F.isnull(day_of_digits(name)) for name in DATES),
-        *(~matches(name, form) for name, form in NUMBER_FORMS.items()),
-    ]
-    return is_true(any_of(faults))
+def _is_valid() -> Column:
+    """Whether a line passes every check.
+
+    Every line is tested with this, so it is one pattern over the joined fields rather than one test per field.
+    No field's form allows the separator, which keeps the fields from sliding into each other's places.
+    """
+    forms = dict.fromkeys(DATES, REAL_DAY) | {name: form for name, (_, form) in NUMBERS.items()}
+    forms = {name: f"(?:{form})" if name in REQUIRED else f"(?:{form})?+" for name, form in forms.items()}
+    pattern = ";".join(f" *{form}" if name in DECIMALS else form for name, form in forms.items())
+    joined = F.concat_ws(";", *(F.expr(f"coalesce({name}, '')") for name in forms))
+    return matches(joined, pattern) & F.expr("coalesce(trim(operation_code), '') != ''")
