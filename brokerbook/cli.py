@@ -31,7 +31,7 @@ from brokerbook.jobs import (
 from brokerbook.plans.catalog import named_queries
 from brokerbook.session import build_session
 from brokerbook.sources.tables import Tables
-from brokerbook.sources.warehouse import Table, Warehouse
+from brokerbook.sources.warehouse import Warehouse
 from brokerbook.streaming import feeds
 
 
@@ -52,8 +52,10 @@ def run_stream(warehouse: Warehouse, inputs: Tables, stream: str, inbox: str, in
 
 def show_table(warehouse: Warehouse, table_name: str) -> DataFrame:
     """Read a stored table."""
-    files = {table.name: table for table in (returns.RETURN_FILES, ledger.LEDGER_FILES)}
-    return warehouse.read(files.get(table_name, Table(table_name)))
+    tables = warehouse.snapshot().tables()
+    if table_name not in tables:
+        raise LookupError(f"no stored table is named {table_name!r}; choose from {sorted(tables)}")
+    return warehouse.read(tables[table_name])
 
 
 def list_outputs(warehouse: Warehouse) -> list[str]:

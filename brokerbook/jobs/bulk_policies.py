@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from brokerbook.jobs.loader import Delivery, Load, Loader
 from brokerbook.operators.bulk_policies import accepted_policies, judge_bulk_lines, refused_lines, split_bulk_lines
 from brokerbook.operators.deliveries import BULK_POLICIES, DELIVERY, latest_deliveries
-from brokerbook.operators.keyed import stack
+from brokerbook.operators.rows import stack
 from brokerbook.sources.schemas import BULK_FIELDS
 from brokerbook.sources.tables import Tables
 from brokerbook.sources.warehouse import Snapshot, Table, Warehouse

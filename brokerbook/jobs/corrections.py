@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from brokerbook.codes import PENDING, SENT
 from brokerbook.jobs import receipts
-from brokerbook.jobs.outbox import TRANSACTIONS, current_transactions
+from brokerbook.jobs.outbox import open_transactions, store_statuses
 from brokerbook.jobs.stage import Stage, next_batch_name
 from brokerbook.operators.corrections import book_corrections, movements_to_replay, release_orphans, unbooked_outcomes
-from brokerbook.operators.keyed import stack, upsert
+from brokerbook.operators.keyed import upsert
 from brokerbook.operators.receipts.history import new_movements
+from brokerbook.operators.rows import stack
 from brokerbook.sources.tables import Tables
 from brokerbook.sources.warehouse import Snapshot, Table, Transaction, Warehouse
 
@@ -37,11 +38,10 @@ def book_requests(warehouse: Warehouse, inputs: Tables, run_day: date) -> str:
         batch = next_batch_name(run, STAGE.transactions, "CORRECTIONS", run_day)
         requests = _current_requests(run, inputs)
         queue_replays(run, inputs, requests, batch)
+        mark_orphans_sent(run, inputs, requests)
 
-        txns = current_transactions(run, inputs)
-        run.overwrite(TRANSACTIONS, release_orphans(txns, requests))
-        bookings = book_corrections(requests, txns, inputs.brokers, run_day).withColumn("batch", F.lit(batch))
-        bookings = STAGE.replace(run, bookings, [batch])
+        bookings = book_corrections(requests, inputs.premium_txns, inputs.brokers, run_day)
+        bookings = STAGE.replace(run, bookings.withColumn("batch", F.lit(batch)), [batch])
 
         booked_in = F.when(F.col("status") == PENDING, batch).otherwise(F.col("booked_in"))
         run.overwrite(REQUESTS, requests.withColumn("booked_in", booked_in).replace(PENDING, SENT, ["status"]))
@@ -51,6 +51,11 @@ def book_requests(warehouse: Warehouse, inputs: Tables, run_day: date) -> str:
     return batch
 
 
+def mark_orphans_sent(run: Transaction, inputs: Tables, requests: DataFrame) -> None:
+    """Store the transactions, with those whose missing broker a pending request supplies marked as sent."""
+    store_statuses(run, release_orphans(open_transactions(run, inputs), requests))
+
+
 def queue_replays(run: Transaction, inputs: Tables, requests: DataFrame, batch: str) -> None:
     """Store each movement to replay once. Without a stored receipt history, the feed itself is sifted."""
     history = run.read(receipts.HISTORY) if run.has(receipts.HISTORY) else new_movements(inputs.receipt_feed)

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brokerbook.codes import PENDING
-from brokerbook.jobs.outbox import PURGED_TRANSACTIONS, current_transactions
-from brokerbook.jobs.stage import Stage, next_batch_name
+from brokerbook.jobs.outbox import PURGED_TRANSACTIONS, open_transactions
+from brokerbook.jobs.stage import TXN_KEY, Stage, next_batch_name
 from brokerbook.operators.instalments import PAYABLE, STAGED, flag_restaged, instalment_transactions, is_due
 from brokerbook.operators.keyed import lookup
 from brokerbook.operators.transactions import STAGE_KEY, list_assignments
@@ -20,7 +20,7 @@ from brokerbook.sources.warehouse import Table, Transaction, Warehouse
 INSTALMENTS = Table("instalments")
 UNSENT_TRANSACTIONS = Table("unsent_transactions")
 UNSENT_ASSIGNMENTS = Table("unsent_assignments")
-STAGE = Stage("instalment", ("stage_id",), ("order_id", "line_no", "subline", "event_type"), ("position_name",))
+STAGE = Stage("instalment", ("stage_id",), TXN_KEY, ("position_name",))
 
 
 def stage_instalments(warehouse: Warehouse, inputs: Tables, run_day: date) -> str:
@@ -39,7 +39,7 @@ def stage_instalments(warehouse: Warehouse, inputs: Tables, run_day: date) -> st
 
 def purge_earlier_copies(run: Transaction, inputs: Tables, due: DataFrame) -> None:
     """Split the unsent transactions into those that the ``due`` ones supersede and those that remain."""
-    unsent = materialize(flag_restaged(current_transactions(run, inputs), due))
+    unsent = materialize(flag_restaged(open_transactions(run, inputs), due))
     remaining = unsent.where("NOT removed").drop("removed")
     run.append(PURGED_TRANSACTIONS, unsent.where("removed").drop("removed"))
     run.overwrite(UNSENT_TRANSACTIONS, remaining.drop("assignments"))

@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from brokerbook.jobs import bulk_policies, policyholders, portfolio, receipts, service_commissions
 from brokerbook.jobs.loader import RUN_LEDGER, SUCCESS, Loader
 from brokerbook.operators import deliveries
-from brokerbook.operators.keyed import last_per_key, lookup, stack
+from brokerbook.operators.keyed import last_per_key, lookup
+from brokerbook.operators.rows import stack
 from brokerbook.session import side_by_side
 from brokerbook.sources.tables import Tables
 from brokerbook.sources.warehouse import Snapshot, Warehouse
 
 # Files that fit no feed load nothing, but the ledger still shows that they came.
-STRAYS = tuple(Loader("strays", feed, ()) for feed in deliveries.STRAY_FILES)
+STRAYS = tuple(Loader(f"{feed.source_table}_strays", feed, ()) for feed in deliveries.STRAY_FILES)
 
 # Lanes run side by side, and the loaders of one lane in turn.
 HISTORY_LANES = (

@@ -44,8 +44,10 @@ def run_invoicing(
 
 def new_receipts(run: Transaction, inputs: Tables, period: str | None = None) -> DataFrame:
     """The receipts of the payments that have no stored receipt yet."""
-    payable = payments.payable_receipts(inputs.payment_trace, inputs.brokers, inputs.classifiers)
-    return materialize(without(in_period(payable, period), run.read_or(RECEIPTS), ["payment_id"]))
+    payable = in_period(payments.payable_receipts(inputs.payment_trace, inputs.brokers, inputs.classifiers), period)
+    if run.has(RECEIPTS):
+        payable = payable.join(in_period(run.read(RECEIPTS), period), "payment_id", "left_anti")
+    return materialize(payable)
 
 
 def issue_invoices(run: Transaction, inputs: Tables, receipts: DataFrame, run_day: date) -> None:

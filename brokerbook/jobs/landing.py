@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from brokerbook.functions.logic import any_of
 from brokerbook.jobs.loader import DELIVERY_SCHEMA, Delivery, list_deliveries
 from brokerbook.operators.deliveries import CREDIT_MOVEMENTS, SURETY_MOVEMENTS, latest_deliveries, split_lines
-from brokerbook.operators.keyed import computed_once, lookup, stack, without
+from brokerbook.operators.keyed import lookup, without
 from brokerbook.operators.numbering import number_runs
+from brokerbook.operators.rows import computed_once, stack
 from brokerbook.sources.filesystem import FileSystem
 from brokerbook.sources.literals import literal_table
 from brokerbook.sources.schemas import POLICY_FIELDS, RECEIPT_FIELDS

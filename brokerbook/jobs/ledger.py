@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from brokerbook.codes import PENDING, SENT
 from brokerbook.functions.logic import all_of
 from brokerbook.operators.commissions.postings import FILE_FIELDS, code_postings, missing_values, with_file_fields
-from brokerbook.operators.keyed import without
 from brokerbook.operators.transactions import in_period
 from brokerbook.sources.scratch import materialize
 from brokerbook.sources.tables import Tables
@@ -21,6 +20,7 @@ CSV_OPTIONS = {
     "escape": '"',
     "emptyValue": "",
     "multiLine": "true",
+    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -30,7 +30,9 @@ SET_ASIDE = Table("incomplete_postings")
 LEDGER_FILES = Table("ledger_files", slice_by="output", folder_per_slice=True, file_format="csv", options=CSV_OPTIONS)
 
 
-def post_and_export(warehouse: Warehouse, inputs: Tables, period: str | None = None, run_no: int | None = None) -> list[str]:
+def post_and_export(
+    warehouse: Warehouse, inputs: Tables, period: str | None = None, run_no: int | None = None
+) -> list[str]:
     """Post one calculation run, one period or everything, and export what is pending. Returns the new outputs."""
     post_runs(warehouse, inputs, period, run_no)
     return export_pending(warehouse)
@@ -43,7 +45,9 @@ def post_runs(warehouse: Warehouse, inputs: Tables, period: str | None = None, r
     credits = in_period(inputs.commission_credits, period)
     with warehouse.transaction() as run:
         coded = code_postings(credits, inputs.premium_txns, inputs.brokers, inputs.classifiers).where(in_scope)
-        new = materialize(without(coded, run.read_or(POSTINGS), ["credit_id"]).withColumn("missing", missing_values()))
+        if run.has(POSTINGS):
+            coded = coded.join(run.read(POSTINGS).where(in_scope), "credit_id", "left_anti")
+        new = materialize(coded.withColumn("missing", missing_values()))
         complete = new.where("missing IS NULL").drop("missing")
         run.append(POSTINGS, complete.withColumn("state", F.lit(PENDING)), [PENDING])
 

@@ -20,18 +20,22 @@ from brokerbook.operators.deliveries import (
     number_revisions,
     with_delivery_time,
 )
-from brokerbook.operators.keyed import lookup, stack
+from brokerbook.operators.keyed import lookup
+from brokerbook.operators.rows import stack
 from brokerbook.sources.literals import literal_table
 from brokerbook.sources.scratch import materialize
 from brokerbook.sources.tables import Tables
 from brokerbook.sources.warehouse import Snapshot, Table, Transaction, Warehouse
 
-RUN_LEDGER = Table("run_ledger")
+RUN_LEDGER = Table("run_ledger", slice_by="loader")
 
 SUCCESS = "SUCCESS"
 FAILED = "FAILED"
 ERROR_LENGTH = 1_000
 
+# The loader name of runs that only record a delivery.
+REGISTRAR = "register"
+
 DELIVERY_SCHEMA = "batch string, loaded_at timestamp_ntz"
 
 
@@ -41,6 +45,17 @@ class Delivery(NamedTuple):
     batch: str
     loaded_at: datetime | None
 
+    def __str__(self) -> str:
+        return f"{self.batch} ({self.loaded_at})" if self.loaded_at else self.batch
+
+    def arrival(self) -> tuple[datetime, str]:
+        """What deliveries are ordered by."""
+        return self.loaded_at or datetime.min, self.batch
+
+    def follows(self, other: Delivery | None) -> bool:
+        """Whether this came after the other delivery, if there is one."""
+        return other is None or self.arrival() > other.arrival()
+
 
 @dataclass(frozen=True)
 class Load:
@@ -73,6 +88,7 @@ class Loader:
     ) -> list[Delivery]:
         """Load the named file, or all waiting files, in one pass and one commit, and return their deliveries.
 
+        A delivery is waiting if it is newer than the last one of its file that this loader finished.
         ``at_most`` takes only the oldest few, which bounds the work that a failure loses and singles out
         a bad file. A failure is recorded for every delivery of the pass and then raised.
         """
@@ -84,38 +100,41 @@ class Loader:
             with warehouse.transaction() as run:
                 arrived = list_deliveries(lines)
                 due = self._due(run.start, arrived, file_name)[:at_most]
-                # A feed without any file still gets its empty tables.
-                if due or not arrived:
+                # A feed without any file still gets its empty tables, once.
+                if due or self.name not in run.start.slices(RUN_LEDGER):
                     lines = lines if due == arrived else lines_of_deliveries(lines, due)
                     self._run_steps(Load(run, inputs, lines, sorted({batch for batch, _ in due})), due, started_at)
         except Exception as error:
             if due:
                 with warehouse.transaction() as run:
-                    self._record(run, literal_table(run.spark, due, DELIVERY_SCHEMA), started_at, error)
+                    self._record(run, [(*delivery, None, None) for delivery in due], started_at, error)
             raise
         return due
 
     def _due(self, stored: Snapshot, arrived: list[Delivery], file_name: str | None) -> list[Delivery]:
-        finished = set()
-        if stored.has(RUN_LEDGER):
-            own = (F.col("loader") == self.name) & (F.col("source_table") == self.feed.source_table)
-            finished = set(list_deliveries(stored.read(RUN_LEDGER).where(own & (F.col("status") == SUCCESS))))
-        if self.reloadable and any(batch == file_name for batch, _ in finished):
-            return arrived[-1:] or [Delivery(file_name, None)]
+        finished = []
+        if self.name in stored.slices(RUN_LEDGER):
+            finished = list_deliveries(stored.read(RUN_LEDGER, [self.name]).where(F.col("status") == SUCCESS))
+        newest = {delivery.batch: delivery for delivery in finished}
+        waiting = [delivery for delivery in arrived if delivery.follows(newest.get(delivery.batch))]
+        if self.reloadable and file_name in newest:
+            return waiting or arrived[-1:] or [newest[file_name]]
         if file_name and not arrived:
             raise LookupError(f"no {self.feed.name} file is named {file_name!r}")
-        return [delivery for delivery in arrived if delivery not in finished]
+        return waiting
 
     def _run_steps(self, load: Load, due: list[Delivery], started_at: datetime) -> None:
-        counts = load.run.in_background(lambda: materialize(count_records(load.lines)))
+        counting = load.run.in_background(count_records(load.lines).collect)
         for step in self.steps:
             step(load)
         load.run.wait()
-        deliveries = literal_table(load.run.spark, due, DELIVERY_SCHEMA)
-        self._record(load.run, lookup(deliveries, counts.result(), DELIVERY, match_nulls=True), started_at)
+        counts = {(batch, loaded_at): sizes for batch, loaded_at, *sizes in counting.result()}
+        self._record(load.run, [(*delivery, *counts.get(delivery, (0, 0))) for delivery in due], started_at)
 
-    def _record(self, run: Transaction, runs: DataFrame, started_at: datetime, error: Exception | None = None) -> None:
-        run.append(RUN_LEDGER, _ledger_rows(run.start, self.name, self.feed.source_table, runs, started_at, error))
+    def _record(self, run: Transaction, counts: list[tuple], started_at: datetime, error: Exception | None = None):
+        runs = literal_table(run.spark, counts, f"{DELIVERY_SCHEMA}, line_count bigint, record_count bigint")
+        rows = _ledger_rows(run.start, self.name, self.feed.source_table, runs, started_at, error)
+        run.append(RUN_LEDGER, rows, [self.name])
 
 
 def run_steps(warehouse: Warehouse, inputs: Tables, feed: Feed, *steps: Step) -> None:
@@ -136,14 +155,14 @@ def register_deliveries(warehouse: Warehouse, inputs: Tables) -> None:
             for name in SOURCE_TABLES
         }
         counted = {name: counts.result() for name, counts in counting.items()}
-        runs = [_ledger_rows(run.start, "register", name, counts, started_at) for name, counts in counted.items()]
-        run.append(RUN_LEDGER, stack(runs))
+        runs = [_ledger_rows(run.start, REGISTRAR, name, counts, started_at) for name, counts in counted.items()]
+        run.append(RUN_LEDGER, stack(runs), [REGISTRAR])
 
 
 def list_deliveries(lines: DataFrame) -> list[Delivery]:
     """The deliveries among the lines, in arrival order. This is one entry per file, like a folder listing."""
     found = with_delivery_time(lines).select(*DELIVERY).distinct().collect()
-    return sorted(map(Delivery._make, found), key=lambda delivery: (delivery.loaded_at or datetime.min, delivery.batch))
+    return sorted(map(Delivery._make, found), key=Delivery.arrival)
 
 
 def lines_of_deliveries(lines: DataFrame, deliveries: Sequence[Delivery]) -> DataFrame:
@@ -163,15 +182,14 @@ def _ledger_rows(
     error: Exception | None = None,
 ) -> DataFrame:
     earlier = stored.read(RUN_LEDGER).where(F.col("source_table") == source_table) if stored.has(RUN_LEDGER) else None
-    counts = [F.lit(None) if error else F.zeroifnull(name) for name in ("line_count", "record_count")]
     message = error and f"{type(error).__name__}: {error}"[:ERROR_LENGTH]
     return number_revisions(runs, earlier).select(
         F.lit(source_table).alias("source_table"),
         "batch",
         "revision",
         feed_name(source_table).alias("feed"),
-        counts[0].cast("bigint").alias("line_count"),
-        counts[1].cast("bigint").alias("record_count"),
+        "line_count",
+        "record_count",
         "loaded_at",
         F.lit(loader).alias("loader"),
         F.lit(started_at.isoformat()).cast("timestamp_ntz").alias("started_at"),

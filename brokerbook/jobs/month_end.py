@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from brokerbook.functions.logic import sum_or_zero
 from brokerbook.jobs import invoicing, ledger, returns
 from brokerbook.operators.invoices import CREDIT_NOTE, INVOICE
-from brokerbook.operators.keyed import stack
+from brokerbook.operators.rows import stack
 from brokerbook.session import side_by_side
 from brokerbook.sources.tables import Tables
 from brokerbook.sources.warehouse import Snapshot, Warehouse

@@ -1,4 +1,8 @@
-"""Publishing pending transactions to the commission calculator."""
+"""Publishing pending transactions to the commission calculator.
+
+The transactions are stored with their new statuses in two tables, so that a run never rewrites the sent
+ones, which are nearly all.
+"""
 
 from __future__ import annotations
 
@@ -6,33 +10,48 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brokerbook.codes import PENDING, TXN_SENT
-from brokerbook.operators.keyed import stack, upsert, without
+from brokerbook.operators.rows import stack
 from brokerbook.operators.transactions import STAGE_KEY, list_assignments
 from brokerbook.sources.tables import Tables
-from brokerbook.sources.warehouse import Snapshot, Table, Warehouse
+from brokerbook.sources.warehouse import Snapshot, Table, Transaction, Warehouse
 
-TRANSACTIONS = Table("premium_txns")
+SENT_TRANSACTIONS = Table("sent_transactions")
+HELD_TRANSACTIONS = Table("held_transactions")
 PURGED_TRANSACTIONS = Table("purged_transactions")
 PUBLISHED_TRANSACTIONS = Table("published_transactions")
 PUBLISHED_ASSIGNMENTS = Table("published_assignments")
 
 
-def current_transactions(stored: Snapshot, inputs: Tables) -> DataFrame:
-    """The input transactions. Those once purged stay out, and those once sent stay sent, whatever the input says."""
-    txns = without(inputs.premium_txns, stored.read_or(PURGED_TRANSACTIONS), ["txn_id"])
-    if not stored.has(TRANSACTIONS):
-        return txns
-    return upsert(txns, stored.read(TRANSACTIONS).where(F.col("stage_status") == TXN_SENT), ["txn_id"])
-
-
 def publish_outbox(warehouse: Warehouse, inputs: Tables) -> None:
     """Publish every pending transaction with its assignments and mark it as sent, in the same commit."""
     with warehouse.transaction() as run:
-        txns = current_transactions(run, inputs)
+        txns = open_transactions(run, inputs)
         pending = txns.where(F.col("stage_status") == PENDING)
+        if run.has(PUBLISHED_TRANSACTIONS) and pending.isEmpty():
+            return
         run.append(PUBLISHED_TRANSACTIONS, pending.drop("assignments", "stage_status"))
         run.append(PUBLISHED_ASSIGNMENTS, list_assignments(pending, *STAGE_KEY))
-        run.overwrite(TRANSACTIONS, txns.replace(PENDING, TXN_SENT, ["stage_status"]))
+        store_statuses(run, txns.replace(PENDING, TXN_SENT, ["stage_status"]))
+
+
+def open_transactions(stored: Snapshot, inputs: Tables) -> DataFrame:
+    """The input transactions that no run has stored as sent or purged, whatever status the input gives them."""
+    txns = inputs.premium_txns
+    for table in filter(stored.has, (SENT_TRANSACTIONS, PURGED_TRANSACTIONS)):
+        txns = txns.join(stored.read(table), "txn_id", "left_anti")
+    return txns
+
+
+def store_statuses(run: Transaction, txns: DataFrame) -> None:
+    """Store the formerly open transactions with their new statuses."""
+    is_sent = F.col("stage_status").eqNullSafe(TXN_SENT)
+    run.append(SENT_TRANSACTIONS, txns.where(is_sent))
+    run.overwrite(HELD_TRANSACTIONS, txns.where(~is_sent))
+
+
+def stored_transactions(stored: Snapshot) -> DataFrame:
+    """The transaction table with its current statuses."""
+    return stored.read(SENT_TRANSACTIONS).union(stored.read(HELD_TRANSACTIONS))
 
 
 def publication_status(stored: Snapshot) -> DataFrame:
@@ -46,4 +65,4 @@ def publication_status(stored: Snapshot) -> DataFrame:
     counts = rows.groupBy("txn_id").agg(
         F.count("published").alias("staged_txns"), F.count("set_no").alias("staged_assignments")
     )
-    return stored.read(TRANSACTIONS).select("txn_id", "stage_status").join(counts, "txn_id", "left").fillna(0)
+    return stored_transactions(stored).select("txn_id", "stage_status").join(counts, "txn_id", "left").fillna(0)

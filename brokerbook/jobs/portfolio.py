@@ -13,10 +13,11 @@ from brokerbook.codes import CREDIT, PENDING, SENT, SURETY
 from brokerbook.jobs.loader import Delivery, Load, Loader
 from brokerbook.jobs.upkeep import Retention, back_up
 from brokerbook.operators.deliveries import CREDIT_MOVEMENTS, SURETY_MOVEMENTS, Feed, feed_of
-from brokerbook.operators.keyed import stack, without
+from brokerbook.operators.keyed import without
 from brokerbook.operators.portfolio.merge import merge_credit, merge_surety
 from brokerbook.operators.portfolio.movements import credit_movements, surety_movements
 from brokerbook.operators.portfolio.transfers import unregistered_transfers
+from brokerbook.operators.rows import stack
 from brokerbook.sources.scratch import materialize
 from brokerbook.sources.tables import Tables
 from brokerbook.sources.warehouse import Snapshot, Table, Transaction, Warehouse

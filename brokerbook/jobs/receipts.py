@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from brokerbook.jobs.loader import Delivery, Load, Loader
 from brokerbook.jobs.portfolio import with_current_portfolio
-from brokerbook.jobs.stage import Stage
+from brokerbook.jobs.stage import TXN_KEY, Stage
 from brokerbook.operators.deliveries import RECEIPTS
-from brokerbook.operators.keyed import stack, without
+from brokerbook.operators.keyed import without
 from brokerbook.operators.receipts import attribution, events, history, state
+from brokerbook.operators.rows import stack
 from brokerbook.sources.scratch import materialize
 from brokerbook.sources.tables import Tables
 from brokerbook.sources.warehouse import Snapshot, Table, Warehouse
@@ -21,7 +22,7 @@ ORDERS = Table("receipt_orders", slice_by="batch")
 EVENTS = Table("receipt_events", slice_by="batch")
 PARKED = Table("parked_collections")
 STATES = Table("receipt_states")
-STAGE = Stage("receipt", ("row_id",), ("order_id", "line_no", "subline", "event_type"), attribution.ASSIGNMENT_COLUMNS)
+STAGE = Stage("receipt", ("row_id",), TXN_KEY, attribution.ASSIGNMENT_COLUMNS)
 
 
 def store_quarantine(load: Load) -> None:

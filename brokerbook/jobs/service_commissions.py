@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from brokerbook.jobs.loader import Delivery, Load, Loader
 from brokerbook.jobs.policyholders import HOLDERS
-from brokerbook.jobs.stage import Stage
+from brokerbook.jobs.stage import TXN_KEY, Stage
 from brokerbook.operators import settlements
 from brokerbook.operators.deliveries import SERVICE_COMMISSIONS
 from brokerbook.operators.policyholders import current_holders, holder_changes
@@ -20,7 +20,7 @@ HEADERS = Table("settlement_headers", slice_by="batch")
 DETAILS = Table("settlement_details", slice_by="batch")
 FILE_TOTALS = Table("service_file_totals", slice_by="batch")
 MONTH_TOTALS = Table("service_month_totals")
-STAGE = Stage("service", ("row_id",), ("order_id", "line_no", "subline", "event_type"), ("position_name", "broker_share"))
+STAGE = Stage("service", ("row_id",), TXN_KEY, ("position_name", "broker_share"))
 
 
 def store_history(load: Load) -> None:
@@ -41,9 +41,9 @@ def settle_files(load: Load) -> None:
 
 def update_month_totals(load: Load) -> None:
     """Replace the files' share of the monthly totals. Other files are added up from their stored totals."""
-    run = load.run
-    run.replace(FILE_TOTALS, settlements.header_totals(parse_service_lines(load.lines, load.inputs.brokers)), load.batches)
-    run.overwrite(MONTH_TOTALS, settlements.totals_across_files(run.read(FILE_TOTALS)))
+    history = parse_service_lines(load.lines, load.inputs.brokers)
+    load.run.replace(FILE_TOTALS, settlements.header_totals(history), load.batches)
+    load.run.overwrite(MONTH_TOTALS, settlements.totals_across_files(load.run.read(FILE_TOTALS)))
 
 
 INGEST = Loader("service_ingest", SERVICE_COMMISSIONS, (store_history,), reloadable=True)

@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame
 from brokerbook.sources.scratch import materialize
 from brokerbook.sources.warehouse import Snapshot, Table, Transaction
 
+# What the calculator identifies a transaction by.
+TXN_KEY = ("order_id", "line_no", "subline", "event_type")
+
 
 @dataclass(frozen=True)
 class Stage:

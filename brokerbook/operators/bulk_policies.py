@@ -9,8 +9,9 @@ from brokerbook.codes import BAD_DATE, BAD_LAYOUT, MISSING_KEY, NOT_CONVERTIBLE,
 from brokerbook.functions.logic import first_match
 from brokerbook.functions.text import any_blank, any_outside, matches
 from brokerbook.operators.deliveries import BULK_POLICIES, lines_of, split_lines
-from brokerbook.operators.keyed import flag_matching, lookup
+from brokerbook.operators.keyed import lookup, without
 from brokerbook.sources.schemas import BULK_FIELDS
+from brokerbook.sources.scratch import materialize
 
 ALREADY_LOADED = "YA_CARGADO"
 CHECKED_DATES = ("expiry_date", "created_date", "contract_date")
@@ -35,11 +36,9 @@ def judge_bulk_lines(lines: DataFrame, history: DataFrame | None = None) -> Data
     ]
     rows = split_bulk_lines(lines).withColumn("reason", first_match(checks))
     first_valid = rows.where("reason IS NULL").groupBy("batch").agg(F.min("loaded_at").alias("first_valid"))
-    rows = lookup(rows, first_valid, ["batch"])
-    loaded = F.col("loaded_at") > F.col("first_valid")
-    if history is not None:
-        rows, loaded = flag_matching(rows, history, ["batch"], "stored"), loaded | F.col("stored")
-    outcome = F.coalesce("reason", F.when(loaded, ALREADY_LOADED).otherwise(PENDING))
+    rows = lookup(rows, materialize(without(first_valid, history, ["batch"])), ["batch"])
+    enters = F.col("loaded_at") == F.col("first_valid")
+    outcome = F.coalesce("reason", F.when(enters, PENDING).otherwise(ALREADY_LOADED))
     return rows.select("row_id", "batch", "loaded_at", "raw_line", outcome.alias("outcome"), *BULK_FIELDS)
 
 

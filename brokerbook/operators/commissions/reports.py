@@ -12,7 +12,7 @@ from brokerbook.functions.logic import first_match, sum_or_zero
 from brokerbook.operators.brokers import with_broker_by_id
 from brokerbook.operators.classifiers import classify
 from brokerbook.operators.commissions.facts import COMMISSION_TYPES, reportable_credits
-from brokerbook.operators.keyed import stack
+from brokerbook.operators.rows import stack
 from brokerbook.operators.service_commissions import SERVICE_CURRENCY, collections_of
 from brokerbook.operators.transactions import with_transaction
 

@@ -16,7 +16,8 @@ from brokerbook.codes import COLLECTED, COLLECTION_CANCELLED, ISSUE_CANCELLED, I
 from brokerbook.functions.keys import assignment_of
 from brokerbook.functions.logic import decode, sum_or_zero
 from brokerbook.functions.measures import SIDES, signed
-from brokerbook.operators.keyed import flag_matching, lookup, stack, without
+from brokerbook.operators.keyed import flag_matching, lookup, without
+from brokerbook.operators.rows import stack
 from brokerbook.operators.transactions import fill_risk_codes, with_transaction
 from brokerbook.sources.schemas import names
 

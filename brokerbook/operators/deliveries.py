@@ -14,7 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brokerbook.functions.logic import first_match, is_true
-from brokerbook.operators.keyed import computed_once, lookup
+from brokerbook.operators.keyed import lookup
+from brokerbook.operators.rows import computed_once
+from brokerbook.sources.scratch import materialize
 
 DELIVERY = ("batch", "loaded_at")
 
@@ -62,8 +64,8 @@ def lines_of(feed: Feed, lines: DataFrame) -> DataFrame:
 
 
 def latest_deliveries(lines: DataFrame) -> DataFrame:
-    """The lines of each file's last delivery."""
-    latest = lines.groupBy("batch").agg(F.max("loaded_at").alias("loaded_at"))
+    """The lines of each file's last delivery. The list of those is computed first, so no line is shuffled."""
+    latest = materialize(lines.groupBy("batch").agg(F.max("loaded_at").alias("loaded_at")))
     return lookup(lines, latest, DELIVERY, "left_semi")
 
 

@@ -11,8 +11,9 @@ from brokerbook.codes import PENDING
 from brokerbook.functions.logic import decode, is_true
 from brokerbook.functions.text import zero_pad
 from brokerbook.operators.brokers import brokers_by_name
-from brokerbook.operators.keyed import first_per_key, lookup, stack
+from brokerbook.operators.keyed import first_per_key, lookup
 from brokerbook.operators.numbering import number_rows
+from brokerbook.operators.rows import stack
 from brokerbook.sources.schemas import names
 
 SERIES = ("position_name", "entity", "fiscal_year")

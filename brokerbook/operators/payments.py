@@ -19,7 +19,8 @@ from brokerbook.functions.logic import first_match
 from brokerbook.operators.brokers import with_broker_by_id
 from brokerbook.operators.chains import follow_links
 from brokerbook.operators.classifiers import classify
-from brokerbook.operators.keyed import first_per_key, flag_matching, lookup, stack, without
+from brokerbook.operators.keyed import first_per_key, flag_matching, lookup, without
+from brokerbook.operators.rows import stack
 from brokerbook.operators.transactions import with_order_states, with_transaction
 from brokerbook.sources.schemas import names
 from brokerbook.sources.scratch import materialize

@@ -16,10 +16,11 @@ from pyspark.sql.types import StructType
 
 from brokerbook.codes import CREDIT, OPEN_END, PENDING, SURETY
 from brokerbook.functions.logic import any_of
-from brokerbook.operators.keyed import matching, repeat_rows, stack, without
+from brokerbook.operators.keyed import lookup, matching, without
 from brokerbook.operators.ordered_fold import fold_groups
 from brokerbook.operators.portfolio.rules import ACTIVE, VOID, Terms, fold_bond, fold_credit_policy
-from brokerbook.operators.portfolio.special_rates import BLOCK_SIZE, RATES, inherit_across_bonds
+from brokerbook.operators.portfolio.special_rates import BLOCK_SIZE, DONOR_KEY, RATES, rates_of_new_bonds
+from brokerbook.operators.rows import repeat_rows, stack
 from brokerbook.sources.scratch import materialize
 
 POLICY_KEY = ("policy_no", "product_id")
@@ -65,10 +66,11 @@ def merge_surety(portfolio: DataFrame, movements: DataFrame, block_size: int = B
     folded = materialize(_fold_covers(stored, pending, BOND_KEY, fold_bond, spans))
     untouched = without(stored, pending, BOND_KEY)
 
-    # Other bonds of the same policies take part as donors only, which their null count marks.
-    versions = stack([folded, matching(untouched, pending, POLICY_KEY)])
-    rated = inherit_across_bonds(versions, block_size).where("copies IS NOT NULL")
-    return stack([untouched, repeat_rows(rated, "copies").withColumn("business_line", F.lit(SURETY))])
+    inherited = rates_of_new_bonds(stack([folded, untouched]), stored, block_size)
+    current = folded.where("until IS NULL").withColumn("business_line", F.lit(SURETY))
+    kept = repeat_rows(current.where("born IS NULL"), "copies")
+    inserted = lookup(current.where("born IS NOT NULL").drop(*RATES), inherited, [*DONOR_KEY, "born"])
+    return stack([untouched, kept, inserted]).selectExpr(*stored.columns)
 
 
 def _fold_covers(stored: DataFrame, movements: DataFrame, key: Sequence[str], fold: Callable, extra: str) -> DataFrame:

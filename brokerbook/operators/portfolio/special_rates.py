@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from brokerbook.operators.keyed import last_per_key, lookup, stack
+from brokerbook.operators.keyed import last_per_key, lookup, matching
 from brokerbook.operators.ordered_fold import fold_groups
 from brokerbook.operators.portfolio.donors import Donors
+from brokerbook.operators.rows import stack
 from brokerbook.sources.scratch import materialize
 
 RATES = ("special_issue_rate", "special_renewal_rate")
@@ -29,40 +30,39 @@ def inherited_rates(movements: DataFrame, portfolio: DataFrame) -> DataFrame:
     return lookup(movements, donors, DONOR_KEY).withColumns({"has_donor": F.isnotnull("donor")} | rates).drop("donor")
 
 
-def inherit_across_bonds(versions: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """The current rows among ``versions``, each inserted one with the rates of its donor at its birth.
+def rates_of_new_bonds(versions: DataFrame, stored: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """The rates that inserted rows inherit, by donor key and the moment at which the row was ``born``.
 
     A version is a row over the span ``since`` to ``until`` in which it kept one expiry date. Those two and
-    ``born`` are ``(batch, row_id)`` moments; null means stored from the start, or still current.
+    ``born`` are ``(batch, row_id)`` moments; null means ``stored`` from the start, or still current.
 
     A new row can be the next one's donor, so inheritance is sequential, and one policy may hold a large
-    part of all bonds. Two parallel steps shrink that sequence without changing its outcome:
+    part of all bonds. Three parallel steps shrink that sequence without changing its outcome:
 
-    1. A version that expires before an earlier one that never changes again cannot donate.
-    2. Until a possible donor is re-dated, all new rows inherit the same rates, so they count as one
+    1. A broker with no special rate stored on the policy has none to pass on.
+    2. A version that expires before an earlier one that never changes again cannot donate.
+    3. Until a possible donor is re-dated, all new rows inherit the same rates, so they count as one
        generation.
 
     Only the generations and the re-dated possible donors are then replayed in order.
     """
-    versions = materialize(_flag_possible_donors(versions, block_size))
-    births = materialize(_number_generations(versions, block_size))
+    rated = stored.where("special_issue_rate != 0 OR special_renewal_rate != 0")
+    spans = versions.selectExpr(*DONOR_KEY, *DONOR_ORDER, "born", "since", "until")
+    versions = materialize(_flag_possible_donors(matching(spans, rated, DONOR_KEY), block_size))
+    births = _number_generations(versions, block_size)
 
     generation = [*DONOR_KEY, "block", "generation"]
-    lasting = F.when(F.expr("can_donate AND since = born"), F.col("expiry_date"))
-    generations = births.groupBy(*generation).agg(F.min("born").alias("since"), F.max(lasting).alias("expiry_date"))
-    donors = versions.where("can_donate")
+    lasting = F.expr("max(expiry_date) FILTER (WHERE can_donate AND since = born) AS expiry_date")
+    generations = births.groupBy(*generation).agg(F.min("born").alias("since"), lasting)
+    donors = versions.where("can_donate").drop("can_donate")
     steady = last_per_key(donors.where("since IS NULL AND until IS NULL"), DONOR_KEY, DONOR_ORDER, DONOR_ORDER)
     redated = donors.where("until IS NOT NULL OR since IS DISTINCT FROM born")
-    steps = stack([generations, steady, redated.select(*DONOR_KEY, *DONOR_ORDER, "born", "since", "until")])
 
     # A generation's rates are settled before its first row is offered as a donor at the same moment.
-    steps = steps.withColumn("is_offer", F.isnull("generation"))
+    steps = stack([generations, steady, redated]).withColumn("is_offer", F.isnull("generation"))
     result = StructType([steps.schema[name] for name in ("block", "generation", *RATES)])
     inherited = fold_groups(steps, DONOR_KEY, ["since", "is_offer"], _replay_inheritance, result)
-
-    inserted = lookup(births.drop(*RATES), inherited, generation)
-    stored = versions.where("born IS NULL AND until IS NULL").drop("born", "since", "until", "can_donate")
-    return stored.union(inserted.selectExpr(*stored.columns))
+    return lookup(births.selectExpr(*generation, "born"), inherited, generation).drop("block", "generation")
 
 
 def _block(moment: str, block_size: int) -> Column:
@@ -70,19 +70,15 @@ def _block(moment: str, block_size: int) -> Column:
 
 
 def _flag_possible_donors(versions: DataFrame, block_size: int) -> DataFrame:
-    """Add ``can_donate``. Brokers who get no new row on the policy need no donor at all."""
+    """Add ``can_donate``: whether a version reaches the latest lasting expiry of the blocks before its own."""
     versions = versions.withColumn("block", _block("since", block_size))
-    blocks = versions.groupBy(*DONOR_KEY, "block").agg(
-        F.expr("max(expiry_date) FILTER (WHERE until IS NULL) AS lasting"), F.count("born").alias("births")
-    )
-    broker = Window.partitionBy(*DONOR_KEY)
-    earlier = broker.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    lasting = F.expr("max(expiry_date) FILTER (WHERE until IS NULL) AS lasting")
+    earlier = Window.partitionBy(*DONOR_KEY).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     # Stored rows form the first block, and all of them are there before any movement.
     floor = F.nvl2("block.batch", F.max("lasting").over(earlier), "lasting")
-    floors = blocks.select(*DONOR_KEY, "block", floor.alias("floor"), F.max("births").over(broker).alias("births"))
-    can_donate = F.expr("(births > 0 AND (floor IS NULL OR expiry_date >= floor)) IS TRUE")
-    flagged = lookup(versions, floors.where("births > 0"), [*DONOR_KEY, "block"]).withColumn("can_donate", can_donate)
-    return flagged.drop("block", "floor", "births")
+    floors = versions.groupBy(*DONOR_KEY, "block").agg(lasting).select(*DONOR_KEY, "block", floor.alias("floor"))
+    can_donate = F.expr("floor IS NULL OR (expiry_date >= floor) IS TRUE")
+    return lookup(versions, floors, [*DONOR_KEY, "block"]).withColumn("can_donate", can_donate).drop("block", "floor")
 
 
 def _number_generations(versions: DataFrame, block_size: int) -> DataFrame:

@@ -89,8 +89,9 @@ def _valid_patterns(classifiers: DataFrame) -> list[str]:
     left out, where ``rlike`` would fail the job.
     """
     regex = getattr(classifiers.sparkSession._jvm, "java.util.regex.Pattern")
+    patterns = live(classifiers, "PRODUCT").select("policy_regex").dropna().collect()
     valid = []
-    for pattern in sorted(live(classifiers, "PRODUCT").agg(F.collect_set("policy_regex")).first()[0]):
+    for (pattern,) in sorted(set(patterns)):
         try:
             regex.compile(pattern)
         except IllegalArgumentException:

@@ -12,10 +12,11 @@ from brokerbook.functions.logic import first_match
 from brokerbook.functions.text import zero_pad
 from brokerbook.operators.brokers import with_broker_by_name
 from brokerbook.operators.classifiers import with_currency
-from brokerbook.operators.keyed import last_per_key, lookup, stack
+from brokerbook.operators.keyed import last_per_key, lookup
 from brokerbook.operators.numbering import number_rows
 from brokerbook.operators.portfolio.rules import ACTIVE
 from brokerbook.operators.receipts.state import with_receipt_product
+from brokerbook.operators.rows import stack
 from brokerbook.operators.transactions import fill_risk_codes
 from brokerbook.sources.schemas import names
 from brokerbook.sources.scratch import materialize
@@ -69,7 +70,8 @@ def _holders(days: DataFrame, portfolio: DataFrame) -> DataFrame:
         .agg(F.max("share_pct").alias("share_pct"))
     )
     in_force = lookup(terms, days, COVER_KEY, "inner").where("day BETWEEN start_date AND end_date")
-    held = materialize(last_per_key(in_force, [*COVER_DAY, "position_name"], ["start_date", "share_pct"], ["share_pct"]))
+    latest_term = ["start_date", "share_pct"]
+    held = materialize(last_per_key(in_force, [*COVER_DAY, "position_name"], latest_term, ["share_pct"]))
     anyone = held.groupBy(*COVER_DAY).agg(F.max("position_name").alias("position_name"))
     holders = stack([held.where("position_name IS NOT NULL"), anyone.where("position_name IS NULL")])
     return holders.withColumn("covered", F.lit(True))

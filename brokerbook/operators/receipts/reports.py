@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from brokerbook.codes import COLLECTED, TXN_SENT
 from brokerbook.functions.keys import modality_of
 from brokerbook.functions.logic import first_match
-from brokerbook.operators.keyed import lookup, stack
+from brokerbook.operators.keyed import lookup
 from brokerbook.operators.receipts.events import (
     EARLY_COLLECTION,
     EVENT_FIELDS,
@@ -23,6 +23,7 @@ from brokerbook.operators.receipts.events import (
     movement_outcomes,
 )
 from brokerbook.operators.receipts.history import sift_lines
+from brokerbook.operators.rows import stack
 from brokerbook.sources.scratch import materialize
 
 # Receipt statuses that still expect money: issued, and partly collected.

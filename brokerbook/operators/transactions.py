@@ -10,6 +10,7 @@ from brokerbook.functions.keys import modality_of
 from brokerbook.functions.logic import ColumnOrName, any_of, decode, first_match
 from brokerbook.operators.classifiers import classify
 from brokerbook.operators.keyed import last_per_key, lookup
+from brokerbook.sources.scratch import materialize
 
 STAGE_KEY = ("batch", "order_id", "line_no", "subline", "event_type")
 
@@ -86,6 +87,11 @@ def latest_runs(credits: DataFrame) -> DataFrame:
     return credits.groupBy("period_code").agg(F.max("run_no").alias("latest_run"))
 
 
+def with_latest_run(rows: DataFrame, credits: DataFrame) -> DataFrame:
+    """Add the ``latest_run`` of the row's period. The short list is computed first, so no row is shuffled."""
+    return lookup(rows, materialize(latest_runs(credits)), ["period_code"])
+
+
 def describe_runs(credits: DataFrame, classifiers: DataFrame) -> DataFrame:
     """One row per calculation run, with its number of credits and its period's name, calendar and dates."""
     runs = credits.groupBy("period_code", "run_no").agg(F.count("*").alias("credit_count"))

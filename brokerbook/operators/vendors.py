@@ -9,7 +9,8 @@ from brokerbook.codes import HOME_UNITS, SPAIN
 from brokerbook.functions.logic import decode, first_match
 from brokerbook.functions.text import empty_to_null, trim_and_cut, zero_pad
 from brokerbook.operators.classifiers import classify, live
-from brokerbook.operators.keyed import lookup, stack
+from brokerbook.operators.keyed import lookup
+from brokerbook.operators.rows import stack
 from brokerbook.sources.schemas import names
 
 # Kinds of form: a new broker, a change to one, and a new sub-key.

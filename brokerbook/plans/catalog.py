@@ -18,7 +18,8 @@ _USES = "-- Uses:"
 
 def named_queries() -> dict[str, Query]:
     """Every public function of the ``queries`` modules, by name."""
-    modules = [import_module(f"{__package__}.{path.parent.name}.queries") for path in sorted(_HERE.glob("*/queries.py"))]
+    areas = sorted(path.parent.name for path in _HERE.glob("*/queries.py"))
+    modules = [import_module(f"{__package__}.{area}.queries") for area in areas]
     return {
         name: function
         for module in modules

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from brokerbook.jobs import corrections as job
-from brokerbook.jobs.outbox import TRANSACTIONS
+from brokerbook.jobs.outbox import stored_transactions
 from brokerbook.operators import corrections
 from brokerbook.operators.corrections import ASSIGNMENT, BOOKING_COLUMNS, REBOOKING, RESTATEMENT, REVERSAL
 from brokerbook.plans.common import RUN_DAY, after_change, after_job
@@ -41,9 +41,9 @@ def orphan_assignment(spark: SparkSession, folder: str) -> DataFrame:
     """Mark the transactions that were loaded without a broker as sent, and give each its requested broker."""
 
     def release(run: Transaction, inputs: Tables) -> None:
-        run.overwrite(TRANSACTIONS, corrections.release_orphans(inputs.premium_txns, inputs.reprocess_requests))
+        job.mark_orphans_sent(run, inputs, inputs.reprocess_requests)
 
-    inputs = Tables(spark, folder, premium_txns=after_change(spark, folder, release).read(TRANSACTIONS))
+    inputs = Tables(spark, folder, premium_txns=stored_transactions(after_change(spark, folder, release)))
     return _bookings(inputs, ASSIGNMENT).select("request_id", *BOOKING_COLUMNS)
 
 

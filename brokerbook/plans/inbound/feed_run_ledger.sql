@@ -5,7 +5,8 @@ WITH lines AS (
     FROM receipt_feed
     UNION ALL
     SELECT 'policy_feed', batch, NULL,
-           CASE WHEN contains(batch, 'MVCAR') THEN 'credit' WHEN contains(batch, 'MVFID') THEN 'surety' ELSE 'unknown' END,
+           CASE WHEN contains(batch, 'MVCAR') THEN 'credit' WHEN contains(batch, 'MVFID') THEN 'surety'
+                ELSE 'unknown' END,
            list_value(*COLUMNS(* EXCLUDE (row_id)))
     FROM policy_feed
     UNION ALL

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from brokerbook.jobs import bulk_policies, intake, policyholders, upkeep
 from brokerbook.jobs.loader import RUN_LEDGER, register_deliveries, run_steps
 from brokerbook.operators.deliveries import BULK_POLICIES
-from brokerbook.operators.keyed import stack
+from brokerbook.operators.rows import stack
 from brokerbook.plans.common import after_job
 
 ARCHIVE_DAY = date(2024, 1, 30)

@@ -5,4 +5,5 @@ WITH RECURSIVE below AS (
     SELECT n.node_id, b.payment_id, b.hop_count + 1
     FROM below b JOIN payment_trace n ON n.target_id = b.node_id AND n.kind <> 'PAYMENT'
 )
-SELECT c.credit_id, b.payment_id, b.hop_count FROM commission_credits c LEFT JOIN below b ON b.node_id = c.measurement_id
+SELECT c.credit_id, b.payment_id, b.hop_count
+FROM commission_credits c LEFT JOIN below b ON b.node_id = c.measurement_id

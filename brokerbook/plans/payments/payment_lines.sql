@@ -1,7 +1,8 @@
 -- The credits that each new receipt pays, found from the payment downwards, or else a placeholder.
 -- Uses: payment_receipts
 WITH traced AS (
-    SELECT r.payment_id, c.credit_id, if(r.state = 'INFO', r.amount, coalesce(c.signed_amount, c.amount)) AS line_amount,
+    SELECT r.payment_id, c.credit_id,
+           if(r.state = 'INFO', r.amount, coalesce(c.signed_amount, c.amount)) AS line_amount,
            t.order_id, t.policy_no, t.real_receipt_no, t.bond_code
     FROM payment_receipts r
     JOIN payment_trace a ON a.kind = 'APPLIED' AND a.target_id = r.payment_id

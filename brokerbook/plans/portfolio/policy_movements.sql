@@ -22,7 +22,8 @@ placed AS (
            if(country_code_number BETWEEN 1 AND 52 OR n.code IS NOT NULL, 'PENDIENTE', 'ERROR_PAIS') AS state
     FROM converted l
     LEFT JOIN live_codes n
-        ON n.category = 'COUNTRY' AND n.code = if(country_code_number BETWEEN 1 AND 52, 116, country_code_number)::VARCHAR
+        ON n.category = 'COUNTRY'
+       AND n.code = if(country_code_number BETWEEN 1 AND 52, 116, country_code_number)::VARCHAR
 )
 SELECT l.*, coalesce(p.code, l.modality) AS product_id
 FROM placed l

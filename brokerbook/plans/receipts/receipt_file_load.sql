@@ -16,6 +16,7 @@ WITH outcomes AS (
         ORDER BY i.batch, i.bond_code NULLS FIRST, i.receipt_no, i.movement_no NULLS FIRST, i.row_id) = 1
 )
 SELECT row_id, booking.batch, booking.operation_code[1:11] || printf('%06d', booking.receipt_no) AS order_id,
-       event_code, CASE WHEN event_code IS NOT NULL THEN 'ENVIADA' WHEN early THEN 'PTE_EMIS' ELSE 'ENV_ORDER' END AS state,
+       event_code,
+       CASE WHEN event_code IS NOT NULL THEN 'ENVIADA' WHEN early THEN 'PTE_EMIS' ELSE 'ENV_ORDER' END AS state,
        released_by, booking.data_date, booking.policy_year_date, booking.period_no, risk_amount
 FROM outcomes

@@ -14,7 +14,8 @@ SELECT search_text, user_scope, position_id, label,
 FROM found
 WHERE CASE user_scope
     WHEN 'central' THEN territory IS NOT NULL
-    WHEN 'spain' THEN territory IN ('DT CENTRO', 'DT NORTE', 'DT SUR', 'DT CATALUÑA-BALEARES', 'DT LEVANTE', 'DT NOROESTE')
+    WHEN 'spain' THEN
+        territory IN ('DT CENTRO', 'DT NORTE', 'DT SUR', 'DT CATALUÑA-BALEARES', 'DT LEVANTE', 'DT NOROESTE')
     WHEN 'territory' THEN territory = 'DT CENTRO'
     ELSE territory = 'DT CENTRO' AND upper(manager) = 'VELZU TORMEL'
 END

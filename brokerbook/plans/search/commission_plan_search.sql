@@ -1,6 +1,8 @@
 -- All pages of the saved searches for commission rates in force.
 -- Uses: broker_plans
-WITH current_plans AS (SELECT * FROM broker_plans WHERE start_date < DATE '2024-12-16' AND DATE '2024-12-16' < end_date),
+WITH current_plans AS (
+    SELECT * FROM broker_plans WHERE start_date < DATE '2024-12-16' AND DATE '2024-12-16' < end_date
+),
 found AS (
     SELECT 'today' AS search_name, * FROM current_plans
     UNION ALL SELECT 'manager', * FROM current_plans WHERE trim(manager, ' ') = 'Velzu Tormel'

@@ -9,7 +9,7 @@ from brokerbook.jobs.loader import Loader
 from brokerbook.operators.receipts.history import MOVEMENT_KEY
 from brokerbook.operators.receipts.state import RECEIPT_KEY
 from brokerbook.plans.common import after_job
-from brokerbook.plans.portfolio.queries import CREDIT_COLUMNS
+from brokerbook.plans.portfolio.queries import CREDIT_COLUMNS, SURETY_COLUMNS
 from brokerbook.sources.schemas import names
 from brokerbook.sources.scratch import scratch_folder
 from brokerbook.sources.warehouse import Snapshot
@@ -47,6 +47,12 @@ def stream_credit_portfolio(spark: SparkSession, folder: str) -> DataFrame:
     return stored.read(portfolio.CREDIT_LINE.portfolio).select(*CREDIT_COLUMNS)
 
 
+def stream_surety_portfolio(spark: SparkSession, folder: str) -> DataFrame:
+    """The surety portfolio as the stream keeps it."""
+    stored = _streamed(spark, folder, feeds.SURETY_PORTFOLIO)
+    return stored.read(portfolio.SURETY_LINE.portfolio).select(*SURETY_COLUMNS)
+
+
 def stream_policyholder_merge(spark: SparkSession, folder: str) -> DataFrame:
     """The policyholder table as the stream keeps it."""
     holders = _streamed(spark, folder, feeds.POLICYHOLDERS).read(policyholders.HOLDERS)

@@ -9,7 +9,7 @@ from brokerbook.jobs import instalments, outbox
 from brokerbook.operators import classifiers, transactions
 from brokerbook.operators.brokers import with_broker_by_name
 from brokerbook.operators.instalments import instalment_transactions
-from brokerbook.operators.keyed import lookup, stack
+from brokerbook.operators.rows import stack
 from brokerbook.plans.common import RUN_DAY, after_change, after_job
 from brokerbook.sources.schemas import names
 from brokerbook.sources.tables import Tables
@@ -35,7 +35,8 @@ def assignment_enrichment(spark: SparkSession, folder: str) -> DataFrame:
     """Every broker assignment with the broker's ids, channel, territory and business unit."""
     inputs = Tables(spark, folder)
     assignments = transactions.list_assignments(inputs.premium_txns).drop("special_rate")
-    return with_broker_by_name(assignments, inputs.brokers, *names("position_id host_id channel territory business_unit"))
+    broker_columns = ("position_id", "host_id", "channel", "territory", "business_unit")
+    return with_broker_by_name(assignments, inputs.brokers, *broker_columns)
 
 
 def risk_classification(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,8 +49,8 @@ def period_assignment(spark: SparkSession, folder: str) -> DataFrame:
     """Every transaction's monthly period and that period's latest calculation run."""
     inputs = Tables(spark, folder)
     placed = classifiers.with_period(inputs.premium_txns, inputs.classifiers, "compensation_date")
-    runs = transactions.latest_runs(inputs.commission_credits)
-    return lookup(placed.select("txn_id", "period_code", "period_name"), runs, ["period_code"])
+    periods = placed.select("txn_id", "period_code", "period_name")
+    return transactions.with_latest_run(periods, inputs.commission_credits)
 
 
 def calculation_run_context(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,7 +64,8 @@ def outbox_publish(spark: SparkSession, folder: str) -> DataFrame:
 
     def publish_twice(warehouse: Warehouse, inputs: Tables) -> None:
         outbox.publish_outbox(warehouse, inputs)
-        outbox.publish_outbox(warehouse, inputs)
+        updated = outbox.stored_transactions(warehouse.snapshot())
+        outbox.publish_outbox(warehouse, inputs.replacing(premium_txns=updated))
 
     return outbox.publication_status(after_job(spark, folder, publish_twice))
 

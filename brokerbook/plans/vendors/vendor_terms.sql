@@ -13,7 +13,8 @@ SELECT case_id, setting_id, entity,
        CASE WHEN overseas THEN 'PLAT' WHEN in_spain OR in_portugal THEN 'PNAC' WHEN in_eu THEN 'PRUE' ELSE 'PEXT' END
            AS account_group,
        CASE WHEN in_spain AND payment_form = '1' THEN 'E'
-            WHEN in_spain AND payment_form = '2' THEN CASE WHEN NOT in_eu THEN 'O' WHEN self_billing THEN 'X' ELSE 'W' END
+            WHEN in_spain AND payment_form = '2' THEN
+                CASE WHEN NOT in_eu THEN 'O' WHEN self_billing THEN 'X' ELSE 'W' END
             WHEN in_portugal THEN 'V'
             WHEN overseas THEN CASE payment_form WHEN '1' THEN 'C' WHEN '2' THEN 'T' WHEN '3' THEN 'P' ELSE '' END
             ELSE '' END AS pay_method,

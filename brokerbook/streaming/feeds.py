@@ -61,8 +61,9 @@ def start_stream(
         loader.load(warehouse, inputs.replacing(**{source_table: lines}))
 
     lines = Arrivals(warehouse.spark, folder, source_table).stream(files_per_trigger)
-    writer = lines.writeStream.foreachBatch(load).option("checkpointLocation", f"{warehouse.root}/_streams/{loader.name}")
-    return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    progress = f"{warehouse.root}/_streams/{loader.name}"
+    return lines.writeStream.foreachBatch(load).trigger(**trigger).start(checkpointLocation=progress)
 
 
 def backfill(loader: Loader, warehouse: Warehouse, inputs: Tables, folder: str, parts: int = 2) -> None:

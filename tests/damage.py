@@ -27,7 +27,8 @@ ALWAYS_FILLED = {
 }
 WITHOUT_UNIQUE_ID = {"portfolio", "instalments", "vendor_changes", "events"}
 
-JUNK = ["", " ", "0", "-", "-1", "007", "1.5", "1,5", "1e3", "٣", "ñ😀", "a;b", 'q"r,s', "x\ny", "9" * 31, "20240230"]
+ODD_NUMBERS = ["0", "-", "-1", "007", "1.5", "1,5", "1e3", "٣", "9" * 31, "20240230"]
+JUNK = ["", " ", "ñ😀", "a;b", 'q"r,s', "x\ny", "\r\n", "\t", "\\", *ODD_NUMBERS]
 ODD_DAYS = [date(1, 1, 1), date(1582, 10, 10), date(2024, 12, 1), date(2024, 12, 16), date(9999, 12, 31)]
 
 
@@ -58,7 +59,8 @@ def _damage_row(row, fields, others, chance, rate):
     for field in fields:
         value = row[field.name]
         if chance.random() < rate:
-            damaged[field.name] = chance.choice([None, chance.choice(others)[field.name], _odd(value, field.type, chance)])
+            swapped = chance.choice(others)[field.name]
+            damaged[field.name] = chance.choice([None, swapped, _odd(value, field.type, chance)])
         elif pa.types.is_list(field.type) and value:
             entries = [_damage_row(entry, field.type.value_type, value, chance, rate) for entry in value]
             damaged[field.name] = [None if chance.random() < rate else entry for entry in entries]
@@ -69,7 +71,8 @@ def _odd(value, data_type, chance):
     if pa.types.is_string(data_type):
         text, junk = value or "", chance.choice(JUNK)
         place = chance.randrange(len(text) + 1)
-        return chance.choice([junk, text + junk, text + "\n", text[:place], text[:place] + junk[:1] + text[place + 1 :]])
+        mistyped = text[:place] + junk[:1] + text[place + 1 :]
+        return chance.choice([junk, text + junk, text + "\n", text[:place], mistyped])
     if pa.types.is_decimal(data_type):
         largest = Decimal(10**data_type.precision - 1).scaleb(-data_type.scale)
         return chance.choice([Decimal(0), largest, -largest, Decimal(5).scaleb(-data_type.scale)])

@@ -75,7 +75,8 @@ def service_line(batch="COMRM_01", day=1, **values):
         "collected_premium": "100000",
         "collected_commission": "10000",
     } | values
-    return inbound_line(batch, day, "".join(fields.get(name, "").zfill(width) for name, width in SERVICE_LAYOUT.items()))
+    record = "".join(fields.get(name, "").zfill(width) for name, width in SERVICE_LAYOUT.items())
+    return inbound_line(batch, day, record)
 
 
 def bulk_line(batch="BULK_01", day=1, **values):

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from brokerbook.operators import numbering
 from brokerbook.operators.chains import follow_links
-from brokerbook.operators.keyed import lookup, repeat_rows, upsert
+from brokerbook.operators.keyed import lookup, upsert
 from brokerbook.operators.numbering import number_rows
+from brokerbook.operators.rows import repeat_rows
 from tests.support import MANY_TASKS, bag, by_key, frame, settings
 
 # Settings under which a few megabytes already count as too large to broadcast, and as skewed.

@@ -40,7 +40,8 @@ def test_dates_as_text(spark):
 
 
 def test_whole_numbers_are_plain_digits(spark):
-    check(spark, casts.whole_number, {"007": 7, "999999999": 999_999_999} | dict.fromkeys(["1" * 10, "-1", " 1", "1.0", ""]))
+    malformed = dict.fromkeys(["1" * 10, "-1", " 1", "1.0", ""])
+    check(spark, casts.whole_number, {"007": 7, "999999999": 999_999_999} | malformed)
 
 
 def test_decimals_use_a_comma_and_go_half_up(spark):

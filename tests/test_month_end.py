@@ -32,8 +32,8 @@ def facts_of(inputs):
 
 def test_a_cancellation_is_negative_in_both_currencies(spark):
     shares = [None, {"position_name": "0001-0000", "broker_share": "0.6"}, {"position_name": "0001-0000"}]
-    inputs = book(spark, [credit(amount=60)], [txn(order_id="09800000001", event_code="AE", fx_rate="1.1", assignments=shares)])
-    [fact] = facts_of(inputs).collect()
+    cancelled = txn(order_id="09800000001", event_code="AE", fx_rate="1.1", assignments=shares)
+    [fact] = facts_of(book(spark, [credit(amount=60)], [cancelled])).collect()
     assert fact.policy_key == "0910000000120240101"
     assert (fact.issued_premium, fact.issued_commission, fact.collected_premium) == (-600, -60, 0)
     assert (fact.issued_premium_fx, fact.issued_commission_fx) == (-660, -66)
@@ -64,7 +64,8 @@ def test_return_files_hold_the_records_in_order_across_part_files(spark, warehou
     outputs = warehouse.snapshot().outputs(returns.RETURN_FILES)
     assert [folder[-6:] for folder in outputs.values()] == periods
     assert any(len(list(Path(folder).glob("part-*"))) > 1 for folder in outputs.values())
-    records = warehouse.read(returns.RETURN_RECORDS).dropna(subset="record").orderBy("period_code", "record_no").collect()
+    numbered = warehouse.read(returns.RETURN_RECORDS).dropna(subset="record")
+    records = numbered.orderBy("period_code", "record_no").collect()
     assert [line for folder in outputs.values() for line in lines_in(folder)] == [row.record for row in records]
     assert {len(row.record) for row in records} == {592}
 
@@ -162,6 +163,7 @@ def test_a_restarted_close_finishes_the_missing_outputs_and_repeats_none(spark,
 
     stored = warehouse.snapshot()
     assert bag(month_end.control_totals(stored)) == {("202401", "EUR", 2, 1, Decimal(100), 1, 0, Decimal(100)): 1}
-    assert all(stored.outputs(table) == finished.outputs(table) for table in (returns.RETURN_FILES, ledger.LEDGER_FILES))
+    for table in (returns.RETURN_FILES, ledger.LEDGER_FILES):
+        assert stored.outputs(table) == finished.outputs(table)
     topped_up = book(spark, [credit(), credit(run_no=2)])
     assert returns.write_returns(warehouse, topped_up, skip_unchanged=True) == ["202401"]

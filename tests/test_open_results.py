@@ -72,8 +72,8 @@ def test_the_risk_model_predicts_held_out_receipts_nearly_as_well_as_the_truth(s
 
     rows = []
     for n in range(8000):
-        row = {"payment_form": chance.choice([1, 2, None]), "split_flag": chance.choice(["S", "", None]), "receipt_type": n % 3}
-        rows.append(row | {"is_training": n % 4 != 0, "cancelled": chance.random() < truth(row)})
+        row = {"payment_form": chance.choice([1, 2, None]), "split_flag": chance.choice(["S", "", None])}
+        rows.append(row | {"receipt_type": n % 3, "is_training": n % 4 != 0, "cancelled": chance.random() < truth(row)})
     held_out = score_receipts(frame(spark, RECEIPTS, rows)).where("NOT is_training").collect()
 
     def error(predict):
@@ -82,10 +82,13 @@ def test_the_risk_model_predicts_held_out_receipts_nearly_as_well_as_the_truth(s
     assert error(lambda row: row.risk) < error(truth) + 0.002 < error(lambda row: 0.37) - 0.05
 
 
-@pytest.mark.parametrize(("labels", "expected"), [([], 0.5), ([False] * 3, 0), ([True] * 3, 1), ([True, False] * 2, 0.5)])
+@pytest.mark.parametrize(
+    ("labels", "expected"), [([], 0.5), ([False] * 3, 0), ([True] * 3, 1), ([True, False] * 2, 0.5)]
+)
 def test_the_risk_model_copes_with_poor_training_data_and_unseen_categories(spark, labels, expected):
     rows = [{"payment_form": 1, "is_training": True, "cancelled": label} for label in labels]
-    scored = score_receipts(frame(spark, RECEIPTS, [*rows, {"payment_form": 9, "is_training": False, "cancelled": True}]))
+    unseen = {"payment_form": 9, "is_training": False, "cancelled": True}
+    scored = score_receipts(frame(spark, RECEIPTS, [*rows, unseen]))
     assert [row.risk for row in scored.collect()] == pytest.approx([expected] * (len(rows) + 1), abs=0.01)
 
 

@@ -10,7 +10,7 @@ import pytest
 from brokerbook.operators.portfolio.merge import merge_credit, merge_surety
 from brokerbook.plans.portfolio import queries
 from brokerbook.plans.portfolio.queries import CREDIT_COLUMNS, SURETY_COLUMNS
-from brokerbook.plans.streams.queries import stream_credit_portfolio
+from brokerbook.plans.streams.queries import stream_credit_portfolio, stream_surety_portfolio
 from brokerbook.sources.schemas import SCHEMAS
 from brokerbook.sources.tables import Tables
 from tests.naive_portfolio import RATES, apply_credit, apply_surety
@@ -59,7 +59,8 @@ def crowded_book(spark, seed, line, schema, policies, bonds, expiries):
     movements = [
         common()
         | {"row_id": row_id, "batch": chance.choice("ABC"), "state": chance.choice(["PENDIENTE"] * 9 + ["ERROR_PAIS"])}
-        | {"movement_type": pick([1, 2, 3, 3, 4]), "expiry_date": chance.choice(days), "broker_share": pick(["0.5", "1"])}
+        | {"movement_type": pick([1, 2, 3, 3, 4]), "expiry_date": chance.choice(days)}
+        | {"broker_share": pick(["0.5", "1"])}
         for row_id in range(-50, 950)
     ]
     movements = [{name: row.get(name) for name in columns} for row in movements]
@@ -93,17 +94,16 @@ def test_a_rate_passes_along_a_chain_of_new_bonds_after_its_first_donor_is_cut_s
         held | {"bond_no": "2", "expiry_date": "2025-01-01", "special_issue_rate": "0.200"},
     ]
     steps = [("3", "2027-01-01"), ("1", "2024-06-01"), ("4", "2024-07-01"), ("3", "2024-06-01"), ("5", "2024-07-01")]
-    movements = [
-        cover | {"row_id": n, "batch": "A", "state": "PENDIENTE", "bond_no": bond, "host_bond_no": "9", "expiry_date": end}
-        for n, (bond, end) in enumerate(steps)
-    ]
+    pending = cover | {"batch": "A", "state": "PENDIENTE", "host_bond_no": "9"}
+    movements = [pending | {"row_id": n, "bond_no": bond, "expiry_date": end} for n, (bond, end) in enumerate(steps)]
     merged = merge_surety(frame(spark, SCHEMAS["portfolio"], stored), frame(spark, SURETY_MOVEMENT, movements))
     rates = {bond: str(rate) for bond, rate in bag(merged, "bond_no", "special_issue_rate")}
     assert rates == {"1": "0.100", "2": "0.200", "3": "0.100", "4": "0.100", "5": "0.200"}
 
 
 def test_an_earlier_expiry_brings_the_pending_transfer_forward_and_the_renewal_goes_to_it(spark):
-    term = {"policy_no": "1", "product_id": "P", "policy_year": 1, "position_name": "0001-0000", "start_date": "2024-01-01"}
+    year = {"policy_no": "1", "product_id": "P", "policy_year": 1}
+    term = year | {"position_name": "0001-0000", "start_date": "2024-01-01"}
     held = term | {"business_line": "CREDITO", "effect_date": "2024-01-01", "expiry_date": "2024-12-31", "active": 1}
     stored = [held, held | {"position_name": "0002-0000", "start_date": "2025-01-01", "active": 2}]
     pending = term | {"batch": "A", "state": "PENDIENTE"}
@@ -143,7 +143,12 @@ def test_credit_queries_equal_one_by_one(spark, sample, query, renewals):
 
 @pytest.mark.parametrize(
     ("query", "renewals"),
-    [(queries.surety_portfolio_load, None), (queries.surety_amendment_merge, False), (queries.surety_renewal_merge, True)],
+    [
+        (queries.surety_portfolio_load, None),
+        (stream_surety_portfolio, None),
+        (queries.surety_amendment_merge, False),
+        (queries.surety_renewal_merge, True),
+    ],
 )
 def test_surety_queries_equal_one_by_one(spark, sample, query, renewals):
     folder, stored, _, surety = sample

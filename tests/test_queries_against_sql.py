@@ -1,5 +1,7 @@
 """Every named query whose result SQL can state returns exactly that result, on sound and on damaged tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from brokerbook.plans.catalog import named_queries, sql_files, sql_for
@@ -7,17 +9,24 @@ from tests.damage import write_damaged_copy
 from tests.support import assert_equals_sql, open_database
 
 QUERIES = named_queries()
+CASES = [(name, tables) for name in sorted(QUERIES.keys() & sql_files().keys()) for tables in ("sound", "damaged")]
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir, tmp_path_factory):
+    """The selected comparisons, started a few at a time, as one small query leaves most cores idle."""
+    folders = {"sound": data_dir / "sf0.01", "damaged": tmp_path_factory.mktemp("damaged")}
+    write_damaged_copy(folders["sound"], folders["damaged"])
 
+    def compare(name, tables):
+        assert_equals_sql(QUERIES[name](spark, str(folders[tables])), open_database(folders[tables]), sql_for(name))
 
-@pytest.fixture(scope="module", params=["sound", "damaged"])
-def folder(request, data_dir, tmp_path_factory):
-    if request.param == "sound":
-        return data_dir / "sf0.01"
-    target = tmp_path_factory.mktemp("damaged")
-    write_damaged_copy(data_dir / "sf0.01", target)
-    return target
+    selected = [item.callspec.params["case"] for item in request.session.items if item.path == request.path]
+    with ThreadPoolExecutor(4) as threads:
+        yield {case: threads.submit(compare, *case) for case in selected}
+        threads.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", sorted(QUERIES.keys() & sql_files().keys()))
-def test_query_equals_its_sql(spark, folder, name):
-    assert_equals_sql(QUERIES[name](spark, str(folder)), open_database(folder), sql_for(name))
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_query_equals_its_sql(comparisons, case):
+    comparisons[case].result()

@@ -145,7 +145,8 @@ def test_an_unknown_file_name_is_refused(spark, warehouse):
 
 def test_events_are_staged_with_one_assignment_per_broker(spark, warehouse):
     term = {"policy_no": "00000001", "business_line": "CREDITO", "start_date": "2024-01-01", "end_date": "2024-12-31"}
-    portfolio = [term | {"position_name": f"000{n}-0000", "share_pct": share, "active": 1} for n, share in ((1, 60), (2, 40))]
+    shares = {"0001-0000": 60, "0002-0000": 40}
+    portfolio = [term | {"position_name": name, "share_pct": share, "active": 1} for name, share in shares.items()]
     lines = [receipt_line(), receipt_line(levy_code="3", risk_amount="5"), receipt_line(operation_code="10000000002")]
     inputs = inputs_with(spark, lines, portfolio=portfolio, brokers=[broker(1)])
     receipts.load_receipt_files(warehouse, inputs)
