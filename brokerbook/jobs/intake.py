@@ -59,7 +59,7 @@ def take_in_files(warehouse: Warehouse, inputs: Tables) -> None:
 
 
 def load_all_files(warehouse: Warehouse, inputs: Tables, run_day: date) -> None:
-    """As :func:`take_in_files`, but also stage orders and events, merge the portfolio and build settlements."""
+    """Take in every waiting file, and also stage orders and events, merge the portfolio and build settlements."""
     portfolio.back_up_portfolio(warehouse, inputs, run_day)
     _run_lanes(warehouse, inputs, FULL_LANES)
 

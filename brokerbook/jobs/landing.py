@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brokerbook.functions.logic import any_of
 from brokerbook.jobs.loader import DELIVERY_SCHEMA, Delivery, list_deliveries
 from brokerbook.operators.deliveries import CREDIT_MOVEMENTS, SURETY_MOVEMENTS, latest_deliveries, split_lines
-from brokerbook.operators.keyed import lookup, without
+from brokerbook.operators.keyed import lookup
 from brokerbook.operators.numbering import number_runs
 from brokerbook.operators.rows import computed_once, stack
 from brokerbook.sources.filesystem import FileSystem
@@ -24,30 +24,23 @@ RECEIPT_FILE_PATTERN = "%MVREC%"
 
 
 def land_files(warehouse: Warehouse, inbox: str, encoding: str = "UTF-8") -> list[Delivery]:
-    """Store the lines of every file in ``inbox`` that is new or has changed, and return those deliveries.
+    """Store the lines of every file in the inbox that is new or has changed, and return those deliveries.
 
-    A file's modification time is its ``loaded_at``. Lines get ids that are unique in the warehouse and
-    ascend within a file, although a large file is read in many splits.
+    Files must be moved into the inbox whole; their modification time becomes their ``loaded_at``. Lines get
+    ids that are unique in the warehouse and ascend within a file, although a large file is read in many splits.
     """
     spark = warehouse.spark
     with warehouse.transaction() as run:
         known = set(list_deliveries(run.read(LANDED_FILES))) if run.has(LANDED_FILES) else set()
-        present = map(Delivery._make, sorted(FileSystem(spark, inbox).change_times(inbox).items()))
-        new = [file for file in present if file not in known and not file.batch.startswith((".", "_"))]
+        sizes = {Delivery(name, changed_at): size for name, changed_at, size in FileSystem(spark, inbox).files(inbox)}
+        new = [file for file in sizes if file not in known and not file.batch.startswith((".", "_"))]
         if not new and run.has(LANDED_LINES):
             return []
         files, names = literal_table(spark, new, DELIVERY_SCHEMA), [file.batch for file in new]
 
-        # Spark gives file names in their URI form, where only a plus sign stands for itself.
-        file_name = F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))")
-        splits = spark.read.text(inbox).where(file_name.isin(names))
-        splits = splits.select(
-            file_name.alias("batch"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.decode(F.col("value").cast("binary"), encoding).alias("raw_line"),
-        )
-        # A file without lines lands a single null line, so that it still replaces its earlier delivery.
-        lines = stack([lookup(splits, files, ["batch"]), without(files, splits, ["batch"])])
+        # An empty file lands a single null line, so that it still replaces its earlier delivery.
+        empty = literal_table(spark, [file for file in new if not sizes[file]], DELIVERY_SCHEMA)
+        lines = stack([lookup(_text_lines(spark, inbox, names, encoding), files, ["batch"]), empty])
         last_id = run.read(LANDED_LINES).agg(F.max("row_id")).first()[0] if run.has(LANDED_LINES) else None
         numbered = number_runs(lines, [], ["loaded_at", "batch", "split"], "row_id")
         landed = numbered.select((F.col("row_id") + (last_id or 0)).alias("row_id"), "batch", "loaded_at", "raw_line")
@@ -72,6 +65,18 @@ def with_landed_feeds(stored: Snapshot, inputs: Tables, delimiter: str = ";") ->
     )
 
 
+def _text_lines(spark: SparkSession, inbox: str, names: list[str], encoding: str) -> DataFrame:
+    """The lines of the named files, each with the offset of the split that it was read from."""
+    # Spark gives file names in their URI form, in which a plus sign stands for itself and not for a space.
+    file_name = F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))")
+    text = spark.read.text(inbox).where(file_name.isin(names))
+    return text.select(
+        file_name.alias("batch"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.decode(F.col("value").cast("binary"), encoding).alias("raw_line"),
+    )
+
+
 def _fields(lines: DataFrame, fields: tuple[str, ...], delimiter: str) -> DataFrame:
     """Each file's latest delivery in fields. A line of another shape goes whole into the first, to be rejected."""
     split = split_lines(latest_deliveries(lines), fields, delimiter)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -22,11 +24,14 @@ from brokerbook.operators.deliveries import (
 )
 from brokerbook.operators.keyed import lookup
 from brokerbook.operators.rows import stack
+from brokerbook.session import side_by_side
 from brokerbook.sources.literals import literal_table
 from brokerbook.sources.scratch import materialize
 from brokerbook.sources.tables import Tables
 from brokerbook.sources.warehouse import Snapshot, Table, Transaction, Warehouse
 
+log = logging.getLogger(__name__)
+
 RUN_LEDGER = Table("run_ledger", slice_by="loader")
 
 SUCCESS = "SUCCESS"
@@ -70,6 +75,11 @@ class Load:
 Step = Callable[[Load], None]
 
 
+def together(*steps: Step) -> Step:
+    """One step that runs several side by side. They must not use each other's tables."""
+    return lambda load: side_by_side(load.run.spark, *(partial(step, load) for step in steps))
+
+
 @dataclass(frozen=True)
 class Loader:
     """The steps that load one feed. The ledger tracks each loader's progress under its ``name``.
@@ -109,6 +119,7 @@ class Loader:
                 with warehouse.transaction() as run:
                     self._record(run, [(*delivery, None, None) for delivery in due], started_at, error)
             raise
+        log.info("%s loaded %d of the %d deliveries present", self.name, len(due), len(arrived))
         return due
 
     def _due(self, stored: Snapshot, arrived: list[Delivery], file_name: str | None) -> list[Delivery]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brokerbook.jobs.loader import Delivery, Load, Loader
+from brokerbook.jobs.loader import Delivery, Load, Loader, together
 from brokerbook.jobs.portfolio import with_current_portfolio
 from brokerbook.jobs.stage import TXN_KEY, Stage
 from brokerbook.operators.deliveries import RECEIPTS
@@ -73,7 +73,7 @@ def update_states(load: Load) -> None:
 
 
 INGEST = Loader("receipt_ingest", RECEIPTS, (store_quarantine, store_history), reloadable=True)
-LOADER = Loader("receipt_load", RECEIPTS, (*INGEST.steps, stage_orders, stage_events), reloadable=True)
+LOADER = Loader("receipt_load", RECEIPTS, (*INGEST.steps, together(stage_orders, stage_events)), reloadable=True)
 
 
 def load_receipt_files(warehouse: Warehouse, inputs: Tables, file_name: str | None = None) -> list[Delivery]:

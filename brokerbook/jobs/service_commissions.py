@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brokerbook.jobs.loader import Delivery, Load, Loader
+from brokerbook.jobs.loader import Delivery, Load, Loader, together
 from brokerbook.jobs.policyholders import HOLDERS
 from brokerbook.jobs.stage import TXN_KEY, Stage
 from brokerbook.operators import settlements
@@ -47,7 +47,9 @@ def update_month_totals(load: Load) -> None:
 
 
 INGEST = Loader("service_ingest", SERVICE_COMMISSIONS, (store_history,), reloadable=True)
-LOADER = Loader("service_load", SERVICE_COMMISSIONS, (store_history, settle_files, stage_collections), reloadable=True)
+LOADER = Loader(
+    "service_load", SERVICE_COMMISSIONS, (store_history, together(settle_files, stage_collections)), reloadable=True
+)
 
 
 def load_service_files(warehouse: Warehouse, inputs: Tables, file_name: str | None = None) -> list[Delivery]:

@@ -3,10 +3,20 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 _EPOCH = datetime(1970, 1, 1)
+_MILLISECOND = timedelta(milliseconds=1)
+
+
+class FileInfo(NamedTuple):
+    """A file's name, the UTC time of its last change and its size in bytes."""
+
+    name: str
+    changed_at: datetime
+    size: int
 
 
 class FileSystem:
@@ -26,10 +36,13 @@ class FileSystem:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path(folder)))
 
-    def change_times(self, folder: str) -> dict[str, datetime]:
-        """When each file in a folder was last changed, in UTC."""
-        files = [entry for entry in self._files.listStatus(self._path(folder)) if entry.isFile()]
-        return {file.getPath().getName(): _EPOCH + timedelta(milliseconds=file.getModificationTime()) for file in files}
+    def files(self, folder: str) -> list[FileInfo]:
+        """The files directly in a folder, by name."""
+        return sorted(
+            FileInfo(file.getPath().getName(), _EPOCH + file.getModificationTime() * _MILLISECOND, file.getLen())
+            for file in self._files.listStatus(self._path(folder))
+            if file.isFile()
+        )
 
     def make_folder(self, folder: str) -> None:
         """Create a folder and its parents."""

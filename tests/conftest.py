@@ -7,6 +7,7 @@ import pytest
 
 from brokerbook.session import build_session
 from brokerbook.sources.warehouse import Warehouse
+from tests.damage import write_damaged_copy
 
 SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
@@ -29,6 +30,14 @@ def data_dir():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def damaged_dir(data_dir, tmp_path_factory):
+    """A folder with a deliberately corrupted copy of the sample tables."""
+    folder = tmp_path_factory.mktemp("damaged")
+    write_damaged_copy(data_dir / "sf0.01", folder)
+    return folder
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -117,8 +117,8 @@ def test_an_earlier_expiry_brings_the_pending_transfer_forward_and_the_renewal_g
 
 
 @pytest.fixture(scope="module")
-def sample(spark, data_dir):
-    folder = str(data_dir / "sf0.01")
+def sample(spark, damaged_dir):
+    folder = str(damaged_dir)
     credit, surety = queries.credit_movement_history(spark, folder), queries.surety_movement_history(spark, folder)
     return folder, dicts(Tables(spark, folder).portfolio), dicts(credit), dicts(surety)
 

@@ -5,7 +5,6 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from brokerbook.plans.catalog import named_queries, sql_files, sql_for
-from tests.damage import write_damaged_copy
 from tests.support import assert_equals_sql, open_database
 
 QUERIES = named_queries()
@@ -13,10 +12,9 @@ CASES = [(name, tables) for name in sorted(QUERIES.keys() & sql_files().keys())
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, data_dir, tmp_path_factory):
+def comparisons(request, spark, data_dir, damaged_dir):
     """The selected comparisons, started a few at a time, as one small query leaves most cores idle."""
-    folders = {"sound": data_dir / "sf0.01", "damaged": tmp_path_factory.mktemp("damaged")}
-    write_damaged_copy(folders["sound"], folders["damaged"])
+    folders = {"sound": data_dir / "sf0.01", "damaged": damaged_dir}
 
     def compare(name, tables):
         assert_equals_sql(QUERIES[name](spark, str(folders[tables])), open_database(folders[tables]), sql_for(name))
