@@ -107,6 +107,7 @@ OPTIONS = {
     "inbox": {"help": "folder that files are delivered to"},
     "encoding": {"help": "character set of the delivered files"},
     "file_name": {"help": "only this file"},
+    "files_per_commit": {"type": int, "help": "commit after this many files of a feed; default: all at once"},
     "run_day": {"type": date.fromisoformat, "default": date.today(), "required": False, "help": "default: today"},
     "period": {"help": "only this period, as yyyyMM"},
     "run_no": {"type": int, "help": "only this calculation run"},

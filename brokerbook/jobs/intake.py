@@ -50,18 +50,19 @@ RESULT_TABLES = {
 }
 
 
-def take_in_files(warehouse: Warehouse, inputs: Tables) -> None:
+def take_in_files(warehouse: Warehouse, inputs: Tables, files_per_commit: int | None = None) -> None:
     """Route every waiting file by its name and store its history and quarantine rows.
 
-    Each feed commits by itself. If one fails, the others still finish before its error is raised.
+    Each feed commits by itself. If one fails, the others still finish before its error is raised. A feed's
+    files load in one pass; with ``files_per_commit=1``, those before a bad file stay loaded and it alone fails.
     """
-    _run_lanes(warehouse, inputs, HISTORY_LANES)
+    _run_lanes(warehouse, inputs, HISTORY_LANES, files_per_commit)
 
 
-def load_all_files(warehouse: Warehouse, inputs: Tables, run_day: date) -> None:
+def load_all_files(warehouse: Warehouse, inputs: Tables, run_day: date, files_per_commit: int | None = None) -> None:
     """Take in every waiting file, and also stage orders and events, merge the portfolio and build settlements."""
     portfolio.back_up_portfolio(warehouse, inputs, run_day)
-    _run_lanes(warehouse, inputs, FULL_LANES)
+    _run_lanes(warehouse, inputs, FULL_LANES, files_per_commit)
 
 
 def intake_report(stored: Snapshot) -> DataFrame:
@@ -82,9 +83,11 @@ def intake_report(stored: Snapshot) -> DataFrame:
     return lookup(files, counts, ["feed", "batch"]).fillna(0, ["stored_rows"])
 
 
-def _run_lanes(warehouse: Warehouse, inputs: Tables, lanes: Sequence[Sequence[Loader]]) -> None:
+def _run_lanes(warehouse: Warehouse, inputs: Tables, lanes: Sequence[Sequence[Loader]], at_most: int | None) -> None:
     def run_lane(lane: Sequence[Loader]) -> None:
         for loader in lane:
-            loader.load(warehouse, inputs)
+            more = True
+            while more:
+                more = len(loader.load(warehouse, inputs, at_most=at_most)) == at_most
 
     side_by_side(warehouse.spark, *(partial(run_lane, lane) for lane in lanes))

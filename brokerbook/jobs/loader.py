@@ -102,10 +102,13 @@ class Loader:
         ``at_most`` takes only the oldest few, which bounds the work that a failure loses and singles out
         a bad file. A failure is recorded for every delivery of the pass and then raised.
         """
+        if at_most is not None and at_most < 1:
+            raise ValueError("a pass must take at least one delivery")
         lines = with_delivery_time(lines_of(self.feed, inputs.read(self.feed.source_table)))
         if file_name:
             lines = lines.where(F.col("batch") == file_name)
-        started_at, due = _now(), [Delivery(file_name, None)] if file_name else []
+        started_at = _now()
+        due = [Delivery(file_name, None)] if file_name else []
         try:
             with warehouse.transaction() as run:
                 arrived = list_deliveries(lines)

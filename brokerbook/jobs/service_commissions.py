@@ -66,10 +66,9 @@ def rebuild_settlements(warehouse: Warehouse, inputs: Tables, file_name: str | N
 def settlements_for(warehouse: Warehouse, reader: str, grants: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Read-only views of the headers and the detail lines that are granted to one reader."""
     stored = warehouse.snapshot()
-    return (
-        settlements.granted_to(reader, stored.read(HEADERS), grants),
-        settlements.granted_to(reader, stored.read(DETAILS), grants),
-    )
+    headers = settlements.granted_to(reader, stored.read(HEADERS), grants)
+    details = settlements.granted_to(reader, stored.read(DETAILS), grants)
+    return headers, settlements.with_header_columns(details, headers)
 
 
 def _settle(run: Transaction, inputs: Tables, batches: list[str]) -> None:
