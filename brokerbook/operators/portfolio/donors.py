@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import heapq
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from datetime import date
 from decimal import Decimal
 
@@ -25,11 +25,11 @@ class Donors:
         self._offers = 0
         self._tidy_at = 64
 
-    def offer(self, expiry: date | None, rates: Iterable[Rates], token: object) -> None:
-        """Offer rows that share an expiry."""
-        top = min(rates, key=_highest_first)
+    def offer(self, expiry: date | None, rates: Rates, token: object) -> None:
+        """Offer a row as a donor."""
         self._offers += 1
-        heapq.heappush(self._heap, (_highest_first((expiry and expiry.toordinal(), *top)), self._offers, top, token))
+        rank = highest_first((expiry and expiry.toordinal(), *rates))
+        heapq.heappush(self._heap, (rank, self._offers, rates, token))
         if len(self._heap) > self._tidy_at:
             self._heap = sorted(offer for offer in self._heap if self._still_holds(offer[-1]))
             self._tidy_at = max(self._tidy_at, 2 * len(self._heap))
@@ -44,5 +44,6 @@ class Donors:
         return NO_RATES
 
 
-def _highest_first(values: tuple) -> list:
+def highest_first(values: tuple) -> list:
+    """A sort key that puts higher numbers first and nulls last."""
     return [_LAST if value is None else -value for value in values]

@@ -1,8 +1,9 @@
 """Merging movements into the portfolio.
 
 Movements affect each other only within a cover: a credit policy, or a single bond of a surety policy.
-Spark groups and sorts each cover's rows and movements, and :mod:`rules` applies them. Covers without
-movements never reach Python.
+Spark reduces each cover's stored rows to their distinct terms and sorts its movements; :mod:`rules` works
+out what becomes of those terms; and a join carries the changes back to the rows. So the stored rows
+themselves never pass through Python, or through their cover's one task.
 """
 
 from __future__ import annotations
@@ -12,20 +13,22 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from brokerbook.codes import CREDIT, OPEN_END, PENDING, SURETY
 from brokerbook.functions.logic import any_of
-from brokerbook.operators.keyed import lookup, matching, without
+from brokerbook.operators.keyed import last_per_key, lookup, matching, without
 from brokerbook.operators.ordered_fold import fold_groups
-from brokerbook.operators.portfolio.rules import ACTIVE, VOID, Terms, fold_bond, fold_credit_policy
+from brokerbook.operators.portfolio.rules import ACTIVE, TERM_COLUMNS, VOID, fold_bond, fold_credit_policy
 from brokerbook.operators.portfolio.special_rates import BLOCK_SIZE, DONOR_KEY, RATES, rates_of_new_bonds
-from brokerbook.operators.rows import repeat_rows, stack
+from brokerbook.operators.rows import stack
 from brokerbook.sources.scratch import materialize
 
 POLICY_KEY = ("policy_no", "product_id")
 BOND_KEY = (*POLICY_KEY, "bond_no", "host_bond_no")
 
+# The columns that a movement writes but no rule reads.
+DETAILS = ("share_pct", "premium", "holder_tax_id", "holder_name")
+
 # How the surety feed spells "no end".
 FEED_OPEN_END = date(2099, 12, 31)
 
@@ -42,9 +45,9 @@ def merge_credit(portfolio: DataFrame, movements: DataFrame) -> DataFrame:
         "active": F.when(F.col("start_date") == F.col("end_date"), VOID).otherwise(ACTIVE),
     }
     pending = movements.where(F.col("state") == PENDING).withColumns(written)
-    folded = _fold_covers(stored, pending, POLICY_KEY, fold_credit_policy, "copies bigint")
-    merged = repeat_rows(folded, "copies").withColumn("business_line", F.lit(CREDIT))
-    return stack([without(stored, pending, POLICY_KEY), merged])
+    changes = _fold_covers(stored, pending, POLICY_KEY, fold_credit_policy)
+    inserted = changes.where("origin IS NULL").withColumn("business_line", F.lit(CREDIT))
+    return _apply_changes(stored, POLICY_KEY, changes, inserted)
 
 
 def merge_surety(portfolio: DataFrame, movements: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
@@ -62,23 +65,39 @@ def merge_surety(portfolio: DataFrame, movements: DataFrame, block_size: int = B
         "active": F.lit(ACTIVE),
     }
     pending = movements.where(F.col("state") == PENDING).withColumns(written)
-    spans = f"born {_MOMENT}, since {_MOMENT}, until {_MOMENT}, copies bigint"
-    folded = materialize(_fold_covers(stored, pending, BOND_KEY, fold_bond, spans))
-    untouched = without(stored, pending, BOND_KEY)
+    versions = _fold_covers(stored, pending, BOND_KEY, fold_bond, moments=("born", "since", "until"))
+    inherited = rates_of_new_bonds(stack([versions, without(stored, pending, BOND_KEY)]), stored, block_size)
+
+    changes = versions.where("until IS NULL")
+    inserted = lookup(changes.where("origin IS NULL").drop(*RATES), inherited, [*DONOR_KEY, "born"])
+    return _apply_changes(stored, BOND_KEY, changes, inserted.withColumn("business_line", F.lit(SURETY)))
 
-    inherited = rates_of_new_bonds(stack([folded, untouched]), stored, block_size)
-    current = folded.where("until IS NULL").withColumn("business_line", F.lit(SURETY))
-    kept = repeat_rows(current.where("born IS NULL"), "copies")
-    inserted = lookup(current.where("born IS NOT NULL").drop(*RATES), inherited, [*DONOR_KEY, "born"])
-    return stack([untouched, kept, inserted]).selectExpr(*stored.columns)
 
+def _fold_covers(
+    stored: DataFrame, movements: DataFrame, key: Sequence[str], fold: Callable, moments: Sequence[str] = ()
+) -> DataFrame:
+    """Run ``fold`` over every cover that has movements.
 
-def _fold_covers(stored: DataFrame, movements: DataFrame, key: Sequence[str], fold: Callable, extra: str) -> DataFrame:
-    """Run ``fold`` over every cover that has movements. Identical stored rows enter it once, with their count."""
-    values = [*Terms._fields, *RATES]
-    rows = matching(stored, movements, key).groupBy(*key, *values).agg(F.count("*").alias("copies"))
+    The result has the key, the new terms and ``details``, the stored terms that they replace as ``origin``
+    (null for an insert), the special rates and any ``moments``.
+    """
+    # Of rows with the same terms, only the one with the best rates can ever be a donor.
+    held = last_per_key(matching(stored, movements, key), [*key, *TERM_COLUMNS], RATES, RATES)
     # A movement with an incomplete key matches no row, not even another such movement's.
     alone = F.when(any_of(map(F.isnull, key)), F.col("row_id")).alias("alone")
-    steps = movements.select(*key, alone, "batch", "row_id", "movement_type", *Terms._fields)
-    result = StructType([*(stored.schema[name] for name in values), *StructType.fromDDL(extra)])
-    return fold_groups(stack([rows, steps]), [*key, "alone"], ["batch", "row_id"], fold, result).drop("alone")
+    details = F.struct(*DETAILS).alias("details")
+    steps = movements.select(*key, alone, "batch", "row_id", "movement_type", *TERM_COLUMNS, details)
+
+    spans = [F.lit(None).cast(_MOMENT).alias(name) for name in moments]
+    result = stored.select(*TERM_COLUMNS, details, F.struct(*TERM_COLUMNS).alias("origin"), *RATES, *spans).schema
+    folded = fold_groups(stack([held, steps]), [*key, "alone"], ["batch", "row_id"], fold, result)
+    return materialize(folded.drop("alone"))
+
+
+def _apply_changes(stored: DataFrame, key: Sequence[str], changes: DataFrame, inserted: DataFrame) -> DataFrame:
+    """The stored rows, with new terms and details where there are any, and the inserted rows."""
+    new_values = changes.select(*key, "origin", F.struct(*TERM_COLUMNS).alias("terms"), "details")
+    rows = lookup(stored.withColumn("origin", F.struct(*TERM_COLUMNS)), new_values, [*key, "origin"])
+    sources = dict.fromkeys(TERM_COLUMNS, "terms") | dict.fromkeys(DETAILS, "details")
+    updated = rows.withColumns({name: F.nvl2(source, f"{source}.{name}", name) for name, source in sources.items()})
+    return stack([updated, inserted.select("*", "details.*")]).selectExpr(*stored.columns)

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from datetime import date, timedelta
 from operator import attrgetter
 
-from brokerbook.operators.portfolio.donors import NO_RATES, Donors
+from brokerbook.operators.portfolio.donors import NO_RATES, Donors, Rates, highest_first
 
 # Movement types; every other type amends.
 RENEWAL = 2
@@ -23,20 +23,23 @@ VOID = 0
 ACTIVE = 1
 PENDING_TRANSFER = 2
 
-# The columns that a movement writes. Special rates are not among them: they stay with the row.
-Terms = namedtuple(
-    "Terms",
-    "policy_year position_name share_pct effect_date expiry_date start_date end_date premium "
-    "holder_tax_id holder_name active",
-)
+# The columns that the rules read and write. ``details`` are the other values of the last movement that wrote
+# a row, if any did. Special rates are not among them: they stay with the row.
+TERM_COLUMNS = ("policy_year", "position_name", "effect_date", "expiry_date", "start_date", "end_date", "active")
+Terms = namedtuple("Terms", [*TERM_COLUMNS, "details"])
 
 
 @dataclass(eq=False)
 class Holding:
-    """Rows with the same terms, counted by what else tells them apart. Rows overwritten together become one."""
+    """Rows with the same terms. Rows that a movement overwrites together stay one holding from then on.
+
+    An entry of ``rows`` is an origin, two special rates and, for bonds, two moments. The origin is either
+    stored terms, which stand for all rows that had them, or None for one inserted row.
+    """
 
     terms: Terms
-    rows: dict[tuple, int]
+    rows: list[tuple]
+    best_rates: Rates = NO_RATES
 
 
 class Cover(ABC):
@@ -62,11 +65,12 @@ class Cover(ABC):
 
     def rewrite(self, holdings: Collection[Holding], terms: Terms) -> None:
         """Give the holdings' rows new terms."""
-        rows = Counter()
+        rows = max((holding.rows for holding in holdings), key=len)
         for holding in holdings:
             self.remove(holding)
-            rows.update(holding.rows)
-        self.add(Holding(terms, rows))
+            if holding.rows is not rows:
+                rows += holding.rows
+        self.add(Holding(terms, rows, min((holding.best_rates for holding in holdings), key=highest_first)))
 
     def apply(self, movement_type: int | None, new: Terms) -> None:
         """Apply one movement."""
@@ -112,7 +116,7 @@ class Cover(ABC):
 
 
 class CreditPolicy(Cover):
-    """A credit policy. Its rows are told apart by their two special rates."""
+    """A credit policy, with the indexes that renewals and rate inheritance need."""
 
     def __init__(self):
         super().__init__()
@@ -128,7 +132,7 @@ class CreditPolicy(Cover):
         self.by_year[terms.policy_year, terms.position_name].add(holding)
         self.broker_terms[terms.policy_year, terms.active][terms.position_name][_sortable_term(terms)] += 1
         if terms.position_name is not None:
-            self.donors[terms.position_name].offer(terms.expiry_date, holding.rows, holding)
+            self.donors[terms.position_name].offer(terms.expiry_date, holding.best_rates, holding)
 
     def remove(self, holding: Holding) -> None:
         super().remove(holding)
@@ -144,7 +148,8 @@ class CreditPolicy(Cover):
         return _same(stored.policy_year, new.policy_year)
 
     def insert(self, new: Terms) -> None:
-        self.add(Holding(new, {self.donors[new.position_name].best(): 1}))
+        rates = self.donors[new.position_name].best()
+        self.add(Holding(new, [(None, *rates)], rates))
 
     def renew(self, new: Terms) -> None:
         """Renew for the latest year's transfer brokers, else its active ones, else the movement's own."""
@@ -166,7 +171,7 @@ class CreditPolicy(Cover):
 
 
 class Bond(Cover):
-    """A surety bond. Its rows are told apart by their special rates and the moments ``born`` and ``since``.
+    """A surety bond. Its rows carry the moments ``born`` and ``since``.
 
     An inserted row inherits its rates from any bond of the policy, which is not known here. So the bond
     only records when a row was born and over which span each of its expiry dates held.
@@ -180,17 +185,15 @@ class Bond(Cover):
     def rewrite(self, holdings: Collection[Holding], terms: Terms) -> None:
         for holding in holdings:
             if holding.terms.expiry_date != terms.expiry_date:
-                outdated, holding.rows = holding.rows, Counter()
-                for row, copies in outdated.items():
-                    self.ended.append((*holding.terms, *row, self.now, copies))
-                    holding.rows[*row[:-1], self.now] += copies
+                self.ended += [(*holding.terms, *row, self.now) for row in holding.rows]
+                holding.rows = [(*row[:-1], self.now) for row in holding.rows]
         super().rewrite(holdings, terms)
 
     def same_year(self, stored: Terms, new: Terms) -> bool:
         return True
 
     def insert(self, new: Terms) -> None:
-        self.add(Holding(new, {(*NO_RATES, self.now, self.now): 1}))
+        self.add(Holding(new, [(None, *NO_RATES, self.now, self.now)]))
 
     def renew(self, new: Terms) -> None:
         """Renew for the transfer brokers, else the active ones, else the movement's own."""
@@ -200,38 +203,39 @@ class Bond(Cover):
 
 
 def fold_credit_policy(records: Iterator[tuple]) -> Iterator[tuple]:
-    """A policy's stored rows and then its movements in; its resulting terms, rates and copies out."""
+    """A policy's stored terms and then its movements in; the changed terms and the inserted rows out."""
     policy = CreditPolicy()
     for record in records:
         if record.row_id is None:
-            policy.add(Holding(_terms(record), {_rates(record): record.copies}))
+            policy.add(Holding(_terms(record), [(_term_values(record), *_rates(record))], _rates(record)))
         else:
             policy.apply(record.movement_type, _terms(record))
     for holding in policy.holdings:
-        yield from ((*holding.terms, *rates, copies) for rates, copies in holding.rows.items())
+        for origin, *rates in holding.rows:
+            if origin is None or holding.terms != (*origin, None):
+                yield *holding.terms, origin, *rates
 
 
 def fold_bond(records: Iterator[tuple]) -> Iterator[tuple]:
-    """As :func:`fold_credit_policy`, but with ``born``, ``since`` and ``until``, and with past versions too."""
+    """A bond's stored terms and then its movements in; every version of them, past and current, out."""
     bond = Bond()
     for record in records:
         if record.row_id is None:
-            bond.add(Holding(_terms(record), {(*_rates(record), None, None): record.copies}))
+            bond.add(Holding(_terms(record), [(_term_values(record), *_rates(record), None, None)]))
         else:
             bond.now = record.batch, record.row_id
             bond.apply(record.movement_type, _terms(record))
             yield from bond.ended
             bond.ended.clear()
-    for holding in bond.holdings:
-        yield from ((*holding.terms, *row, None, copies) for row, copies in holding.rows.items())
+    yield from ((*holding.terms, *row, None) for holding in bond.holdings for row in holding.rows)
 
 
-_term_values = attrgetter(*Terms._fields)
+_term_values = attrgetter(*TERM_COLUMNS)
 _rates = attrgetter("special_issue_rate", "special_renewal_rate")
 
 
 def _terms(record: tuple) -> Terms:
-    return Terms._make(_term_values(record))
+    return Terms(*_term_values(record), record.details)
 
 
 def _same(stored: object, new: object) -> bool:

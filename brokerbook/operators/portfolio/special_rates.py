@@ -108,10 +108,10 @@ def _replay_inheritance(steps: Iterator[tuple]) -> Iterator[tuple]:
                 starts.append(now)
                 inherited.append(rates)
             if step.expiry_date:
-                donors.offer(step.expiry_date, [rates], None)
+                donors.offer(step.expiry_date, rates, None)
             yield step.block, step.generation, *rates
         elif step.born:
             rates = inherited[bisect_right(starts, moment(step.born)) - 1]
-            donors.offer(step.expiry_date, [rates], moment(step.until))
+            donors.offer(step.expiry_date, rates, moment(step.until))
         else:
-            donors.offer(step.expiry_date, [(step.special_issue_rate, step.special_renewal_rate)], moment(step.until))
+            donors.offer(step.expiry_date, (step.special_issue_rate, step.special_renewal_rate), moment(step.until))

@@ -1,4 +1,4 @@
-"""Stacking, parsing and repeating rows."""
+"""Stacking rows, and parsing them only once."""
 
 from __future__ import annotations
 
@@ -22,11 +22,3 @@ def computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """
     made = F.inline(F.array(F.struct(*columns.values()))).alias(*columns)
     return rows.select(*(name for name in rows.columns if name not in columns), made)
-
-
-def repeat_rows(rows: DataFrame, count: str, chunk_size: int = 10_000) -> DataFrame:
-    """Each row as often as its ``count`` column says. A large count is spread over many tasks."""
-    chunks = rows.withColumn("_chunk", F.explode(F.sequence(F.lit(1), count, F.lit(chunk_size))))
-    spread = chunks.repartition(F.xxhash64(*chunks.columns))
-    copies = F.sequence("_chunk", F.least(F.col("_chunk") + (chunk_size - 1), count))
-    return spread.withColumn("_copy", F.explode(copies)).drop("_chunk", "_copy", count)

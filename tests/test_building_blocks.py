@@ -11,8 +11,7 @@ from brokerbook.operators import numbering
 from brokerbook.operators.chains import follow_links
 from brokerbook.operators.keyed import lookup, upsert
 from brokerbook.operators.numbering import number_rows
-from brokerbook.operators.rows import repeat_rows
-from tests.support import MANY_TASKS, bag, by_key, frame, settings
+from tests.support import MANY_TASKS, by_key, frame, settings
 
 # Settings under which a few megabytes already count as too large to broadcast, and as skewed.
 AS_IF_LARGE = {
@@ -31,10 +30,6 @@ def skewed(spark):
     return spark.range(60_000, numPartitions=8).select("id", key.alias("key"), F.xxhash64("id").alias("value"))
 
 
-def largest_task(rows):
-    return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
-
-
 def test_lookup_of_a_fresh_aggregate_splits_the_hot_key(spark, skewed):
     with settings(spark, AS_IF_LARGE):
         joined = lookup(skewed, skewed.groupBy("key").agg(F.max("value").alias("top")), ["key"])
@@ -72,14 +67,6 @@ def test_numbering_nothing(spark, skewed):
     assert number_rows(skewed.where("id < 0"), [], ["id"], "n").collect() == []
 
 
-def test_many_copies_of_one_row_are_made_in_several_tasks(spark):
-    counts = frame(spark, "name string, copies bigint", [{"name": "hot", "copies": 2001}, {"copies": 1}])
-    with settings(spark, MANY_TASKS):
-        rows = repeat_rows(counts, "copies", chunk_size=50)
-        assert bag(rows) == {("hot",): 2001, (None,): 1}
-        assert largest_task(rows) < 1000
-
-
 def test_links_are_followed_through_long_chains_and_out_of_loops(spark):
     chance = random.Random(3)
     links = {n: n - 1 for n in range(1, 300)} | {1000: 1000, 1001: 1002, 1002: 1003, 1003: 1001}
