@@ -10,7 +10,9 @@ from brokerbook.functions.casts import REAL_DAY, checked_day
 from brokerbook.functions.logic import first_match
 from brokerbook.functions.text import any_blank, any_outside, matches
 from brokerbook.operators.keyed import distinct_lines, lookup, matching
+from brokerbook.operators.rows import stack
 from brokerbook.sources.schemas import RECEIPT_FIELDS, names
+from brokerbook.sources.scratch import materialize
 
 REQUIRED = names("""
     data_date operation_code receipt_no movement_type movement_date receipt_type collected_amount
@@ -48,27 +50,14 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 
 
 def sift_lines(lines: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """Each file's distinct accepted lines, with their ``copies`` and whether they are ``already_seen``.
+    """Each file's distinct accepted lines, typed, with their ``copies`` and whether they are ``already_seen``.
 
     A line is already seen if an earlier file or the ``stored`` history has its movement key; a null in the
-    key never matches. Only the few keys that were sent again are joined back to the lines.
+    key never matches.
     """
-    # A valid date has only one spelling, so dates are converted last, and only if they are asked for.
-    numbers = {name: _text(name).try_cast(data_type) for name, (data_type, _) in NUMBERS.items()}
-    typed = _fields(lines).where(_is_valid()).withColumns(numbers | {name: _text(name) for name in DATES})
-    sightings = typed.selectExpr(*MOVEMENT_KEY, "batch")
-    if stored is not None:
-        # Stored movements count as coming from a file whose name sorts before all others.
-        sightings = sightings.union(matching(stored, typed, MOVEMENT_KEY).selectExpr(*MOVEMENT_KEY, "''"))
-    resent = (
-        sightings.groupBy(*MOVEMENT_KEY)
-        .agg(F.min("batch").alias("first_batch"), F.max("batch").alias("last_batch"))
-        .where("first_batch < last_batch")
-        .drop("last_batch")
-    )
-    flagged = lookup(distinct_lines(typed, RECEIPT_FIELDS), resent, MOVEMENT_KEY)
-    dates = {name: checked_day(name) for name in DATES}
-    return flagged.withColumns(dates | {"already_seen": F.expr("(batch > first_batch) IS TRUE")}).drop("first_batch")
+    accepted = _accepted(lines)
+    sightings = accepted if stored is None else stack([accepted, _stored_sightings(lines, stored)])
+    return _complete(distinct_lines(accepted, RECEIPT_FIELDS), _resent_keys(sightings))
 
 
 def new_movements(lines: DataFrame, stored: DataFrame | None = None) -> DataFrame:
@@ -76,6 +65,36 @@ def new_movements(lines: DataFrame, stored: DataFrame | None = None) -> DataFram
     return _fields(sift_lines(lines, stored).where("NOT already_seen"))
 
 
+def movements_with_repeats(lines: DataFrame) -> DataFrame:
+    """The history with its repeated lines left in, which saves the widest shuffle where repeats change nothing."""
+    accepted = _accepted(lines)
+    return _fields(_complete(accepted, _resent_keys(accepted)).where("NOT already_seen"))
+
+
+def _accepted(lines: DataFrame) -> DataFrame:
+    """The valid lines with their numbers converted. A valid date has only one spelling, so dates can wait."""
+    values = {name: _number(name) for name in NUMBERS} | {name: _text(name) for name in DATES}
+    return _fields(lines).where(_is_valid()).withColumns(values)
+
+
+def _stored_sightings(lines: DataFrame, stored: DataFrame) -> DataFrame:
+    """The stored movement keys that the lines mention, as if from a file whose name sorts before all others."""
+    mentioned = lines.withColumns({name: _number(name) for name in MOVEMENT_KEY if name in NUMBERS})
+    return materialize(matching(stored, mentioned, MOVEMENT_KEY).selectExpr(*MOVEMENT_KEY, "'' AS batch"))
+
+
+def _resent_keys(sightings: DataFrame) -> DataFrame:
+    """The few movement keys that more than one file has brought, with the ``first_batch`` that did."""
+    files = sightings.groupBy(*MOVEMENT_KEY).agg(F.min("batch").alias("first_batch"), F.max("batch").alias("last"))
+    return files.where("first_batch < last").drop("last")
+
+
+def _complete(accepted: DataFrame, resent_keys: DataFrame) -> DataFrame:
+    """Add ``already_seen`` and convert the dates."""
+    columns = {name: checked_day(name) for name in DATES} | {"already_seen": F.expr("(batch > first_batch) IS TRUE")}
+    return lookup(accepted, resent_keys, MOVEMENT_KEY).withColumns(columns).drop("first_batch")
+
+
 def _fields(lines: DataFrame) -> DataFrame:
     return lines.selectExpr("row_id", "batch", *RECEIPT_FIELDS)
 
@@ -85,6 +104,11 @@ def _text(field: str) -> Column:
     return F.expr(f"replace(nullif(ltrim({field}), ''), ',', '.')" if field in DECIMALS else f"nullif({field}, '')")
 
 
+def _number(field: str) -> Column:
+    data_type, _ = NUMBERS[field]
+    return _text(field).try_cast(data_type)
+
+
 def _is_valid() -> Column:
     """Whether a line passes every check.
 

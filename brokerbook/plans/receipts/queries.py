@@ -11,7 +11,7 @@ from brokerbook.jobs.loader import run_steps
 from brokerbook.operators.deliveries import RECEIPTS
 from brokerbook.operators.products import PRODUCT_COLUMNS
 from brokerbook.operators.receipts import attribution, cancellation, events, reports, state
-from brokerbook.operators.receipts.history import new_movements
+from brokerbook.operators.receipts.history import movements_with_repeats, new_movements
 from brokerbook.plans.common import RUN_DAY, after_job
 from brokerbook.sources.schemas import names
 from brokerbook.sources.scratch import materialize
@@ -46,7 +46,7 @@ def receipt_latest_state(spark: SparkSession, folder: str) -> DataFrame:
         order_id movement_no real_receipt_no movement_type status_code status_date issue_date collection_date
         total_amount collected_amount currency_code insured_name
     """)
-    return state.latest_states(_history(spark, folder)).select(*state.RECEIPT_KEY, *columns)
+    return _latest_states(spark, folder).select(*state.RECEIPT_KEY, *columns)
 
 
 def receipt_order_staging(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,7 +85,7 @@ def parked_collections(spark: SparkSession, folder: str) -> DataFrame:
 
 def receipt_ageing(spark: SparkSession, folder: str) -> DataFrame:
     """Issued but uncollected premium by modality, currency and age."""
-    return reports.age_open_receipts(state.latest_states(_history(spark, folder)), RUN_DAY)
+    return reports.age_open_receipts(_latest_states(spark, folder), RUN_DAY)
 
 
 def collection_delay_quantiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,13 +95,18 @@ def collection_delay_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def receipt_cancellation_risk(spark: SparkSession, folder: str) -> DataFrame:
     """Every issued receipt with its probability of being cancelled, as learned from the older ones."""
-    return cancellation.score_receipts(cancellation.issued_receipts(_history(spark, folder), TRAIN_BEFORE))
+    movements = movements_with_repeats(Tables(spark, folder).receipt_feed)
+    return cancellation.score_receipts(cancellation.issued_receipts(movements, TRAIN_BEFORE))
 
 
 def _history(spark: SparkSession, folder: str) -> DataFrame:
     return new_movements(Tables(spark, folder).receipt_feed)
 
 
+def _latest_states(spark: SparkSession, folder: str) -> DataFrame:
+    return state.latest_states(movements_with_repeats(Tables(spark, folder).receipt_feed))
+
+
 def _events(spark: SparkSession, folder: str) -> DataFrame:
     history = materialize(_history(spark, folder).selectExpr(*events.EVENT_FIELDS))
     return events.movement_outcomes(history).where("event_code IS NOT NULL")
