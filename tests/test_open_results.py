@@ -6,8 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from brokerbook.operators.receipts.cancellation import FEATURES, score_receipts
-from brokerbook.plans.catalog import named_queries, sql_for, with_used_statements
-from brokerbook.sources.schemas import BULK_FIELDS
+from brokerbook.plans.catalog import named_queries, sql_for
 from tests.support import assert_equals_sql, bag, frame, open_database
 
 RECEIPTS = "payment_form int, split_flag string, receipt_type int, is_training boolean, cancelled boolean"
@@ -23,35 +22,19 @@ def database(data_dir):
     return open_database(data_dir / "sf0.01")
 
 
-def exact(database, sql):
-    return database.execute(with_used_statements(sql)).fetchall()
+def exact(database, name):
+    return database.execute(sql_for(name)).fetchall()
 
 
 def test_distinct_estimates_are_within_five_percent(run, database):
-    counts = exact(
-        database,
-        """
-        SELECT coalesce(territory, 'UNKNOWN') AS place, coalesce(period_code, 'ALL'), count(*),
-               count(DISTINCT order_id[1:11]), count(DISTINCT order_id)
-        FROM commission_credits JOIN premium_txns USING (txn_id) LEFT JOIN brokers USING (position_id)
-        WHERE order_id IS NOT NULL
-        GROUP BY place, ROLLUP (period_code)
-        """,
-    )
+    counts = exact(database, "exact_commissioned_policies")
     for estimate, truth in zip(sorted(run("approx_commissioned_policies").collect()), sorted(counts), strict=True):
         assert estimate[:3] == truth[:3]
         assert estimate[3:] == pytest.approx(truth[3:], rel=0.05)
 
 
 def test_delay_quantiles_have_about_the_right_rank(run, database):
-    groups = exact(
-        database,
-        """-- Uses: receipt_history
-        SELECT operation_code[1:3], payment_form, list(collection_date - issue_date) FROM receipt_history
-        WHERE movement_type = 13 AND status_code = 22 AND collection_date - issue_date IS NOT NULL
-        GROUP BY ALL
-        """,
-    )
+    groups = exact(database, "collection_delay_lists")
     delays = {(modality, form): days for modality, form, days in groups}
     for modality, form, count, *quantiles in run("collection_delay_quantiles").collect():
         days = delays.pop((modality, form))
@@ -94,15 +77,7 @@ def test_the_risk_model_copes_with_poor_training_data_and_unseen_categories(spar
 
 def test_every_issued_receipt_is_scored_and_the_risks_are_calibrated(run, database):
     scored = run("receipt_cancellation_risk")
-    issued = """-- Uses: receipt_history receipt_file_load
-        SELECT operation_code, bond_code, receipt_no, payment_form, split_flag, receipt_type,
-               movement_date < DATE '2024-09-01' AS is_training, bool_or(event_code = 'AE') OVER receipt AS cancelled
-        FROM receipt_history JOIN receipt_file_load USING (row_id)
-        WHERE event_code IN ('E', 'AE')
-        WINDOW receipt AS (PARTITION BY operation_code, bond_code, receipt_no)
-        QUALIFY event_code = 'E' AND row_number() OVER (receipt ORDER BY event_code DESC, movement_date, row_id) = 1
-    """
-    assert_equals_sql(scored.drop("risk"), database, with_used_statements(issued))
+    assert_equals_sql(scored.drop("risk"), database, sql_for("issued_receipts"))
     assert len(bag(scored, *FEATURES, "risk")) == len(bag(scored, *FEATURES))
     training = scored.where("is_training").collect()
     assert abs(sum(row.risk - row.cancelled for row in training)) < 0.005 * len(training)
@@ -110,7 +85,7 @@ def test_every_issued_receipt_is_scored_and_the_risks_are_calibrated(run, databa
 
 def test_generated_transactions_cover_every_event_under_a_key_of_its_own(run, database):
     rows = run("receipt_transaction_generation").collect()
-    attributed = database.execute(sql_for("receipt_broker_attribution")).fetchall()
+    attributed = exact(database, "receipt_broker_attribution")
     assert Counter((r.row_id, r.position_name, r.event_code, r.broker_premium) for r in rows) == Counter(
         (*row[:3], row[-1]) for row in attributed
     )
@@ -122,19 +97,10 @@ def test_invoice_lines_are_numbered_and_add_up_to_their_invoice(run, database):
     for line in run("invoice_detail_lines").collect():
         invoices[line.payment_id, line.invoice_ref, line.vendor_code].append(line)
     totals = {(*invoice, sum(line.amount for line in lines)) for invoice, lines in invoices.items()}
-    expected = "-- Uses: invoice_run\nSELECT payment_id, invoice_ref, vendor_code, coalesce(amount, 0) FROM invoice_run"
-    assert totals == set(exact(database, expected))
+    issued = database.sql(sql_for("invoice_run")).select("payment_id", "invoice_ref", "vendor_code", "amount")
+    assert totals == {(*invoice, amount or 0) for *invoice, amount in issued.fetchall()}
     assert all(sorted(line.line_no for line in lines) == list(range(1, len(lines) + 1)) for lines in invoices.values())
 
 
 def test_the_bulk_landing_holds_the_usable_lines_of_the_latest_deliveries(run, database):
-    lines = exact(
-        database,
-        """
-        SELECT row_id, string_split(raw_line, ';'), batch, loaded_at FROM inbound_lines WHERE starts_with(batch, 'BULK')
-        QUALIFY loaded_at = max(loaded_at) OVER (PARTITION BY batch)
-        """,
-    )
-    usable = [line for line in lines if len(line[1] or []) == len(BULK_FIELDS)]
-    expected = Counter((row_id, *(field or None for field in fields), *stamp) for row_id, fields, *stamp in usable)
-    assert bag(run("bulk_policy_landing").drop("loaded_by")) == expected
+    assert_equals_sql(run("bulk_policy_landing").drop("loaded_by"), database, sql_for("landed_bulk_lines"))

@@ -39,6 +39,11 @@ def test_reading_a_slice_opens_only_its_folders(warehouse, rows):
     assert set(warehouse.read(FIRST, ["a"]).inputFiles()).isdisjoint(warehouse.read(FIRST, ["b"]).inputFiles())
 
 
+def test_a_write_to_a_sliced_table_must_name_its_slices(warehouse, rows):
+    with pytest.raises(ValueError, match="batch"), warehouse.transaction() as run:
+        run.append(FIRST, rows(a=1))
+
+
 def test_a_failing_write_commits_nothing(warehouse, rows):
     with pytest.raises(PySparkException), warehouse.transaction() as run:
         run.append(FIRST, rows(a=1), ["a"])
