@@ -85,13 +85,15 @@ class Loader:
     """The steps that load one feed. The ledger tracks each loader's progress under its ``name``.
 
     A ``reloadable`` loader replaces a file's rows, so naming a finished file loads it again. The others
-    add to what is stored and therefore take each delivery only once.
+    add to what is stored and therefore take each delivery only once. A loader that is ``part_of`` a fuller
+    one also counts the deliveries which that one has finished as done.
     """
 
     name: str
     feed: Feed
     steps: Sequence[Step]
     reloadable: bool = False
+    part_of: Loader | None = None
 
     def load(
         self, warehouse: Warehouse, inputs: Tables, file_name: str | None = None, *, at_most: int | None = None
@@ -127,8 +129,8 @@ class Loader:
 
     def _due(self, stored: Snapshot, arrived: list[Delivery], file_name: str | None) -> list[Delivery]:
         finished = []
-        if self.name in stored.slices(RUN_LEDGER):
-            finished = list_deliveries(stored.read(RUN_LEDGER, [self.name]).where(F.col("status") == SUCCESS))
+        if loaders := {self.name, (self.part_of or self).name}.intersection(stored.slices(RUN_LEDGER)):
+            finished = list_deliveries(stored.read(RUN_LEDGER, loaders).where(F.col("status") == SUCCESS))
         newest = {delivery.batch: delivery for delivery in finished}
         waiting = [delivery for delivery in arrived if delivery.follows(newest.get(delivery.batch))]
         if self.reloadable and file_name in newest:

@@ -73,10 +73,10 @@ def register_transfers(load: Load) -> None:
     run.append(TRANSFER_REGISTRATIONS, new.withColumn("batch", F.lit(batch)), [batch])
 
 
-CREDIT_INGEST = Loader("credit_ingest", CREDIT_MOVEMENTS, (CREDIT_LINE.store_history,), reloadable=True)
-SURETY_INGEST = Loader("surety_ingest", SURETY_MOVEMENTS, (SURETY_LINE.store_history,), reloadable=True)
 CREDIT_LOADER = Loader("credit_load", CREDIT_MOVEMENTS, (register_transfers, CREDIT_LINE.apply_files))
 SURETY_LOADER = Loader("surety_load", SURETY_MOVEMENTS, (SURETY_LINE.apply_files,))
+CREDIT_INGEST = Loader("credit_ingest", CREDIT_MOVEMENTS, (CREDIT_LINE.store_history,), part_of=CREDIT_LOADER)
+SURETY_INGEST = Loader("surety_ingest", SURETY_MOVEMENTS, (SURETY_LINE.store_history,), part_of=SURETY_LOADER)
 
 
 def load_policy_files(

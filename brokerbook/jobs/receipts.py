@@ -72,8 +72,10 @@ def update_states(load: Load) -> None:
         run.overwrite(STATES, state.latest_states(run.read(HISTORY)))
 
 
-INGEST = Loader("receipt_ingest", RECEIPTS, (store_quarantine, store_history), reloadable=True)
-LOADER = Loader("receipt_load", RECEIPTS, (*INGEST.steps, together(stage_orders, stage_events)), reloadable=True)
+LOADER = Loader(
+    "receipt_load", RECEIPTS, (store_quarantine, store_history, together(stage_orders, stage_events)), reloadable=True
+)
+INGEST = Loader("receipt_ingest", RECEIPTS, (store_quarantine, store_history), reloadable=True, part_of=LOADER)
 
 
 def load_receipt_files(warehouse: Warehouse, inputs: Tables, file_name: str | None = None) -> list[Delivery]:

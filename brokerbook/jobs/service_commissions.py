@@ -46,10 +46,10 @@ def update_month_totals(load: Load) -> None:
     load.run.overwrite(MONTH_TOTALS, settlements.totals_across_files(load.run.read(FILE_TOTALS)))
 
 
-INGEST = Loader("service_ingest", SERVICE_COMMISSIONS, (store_history,), reloadable=True)
 LOADER = Loader(
     "service_load", SERVICE_COMMISSIONS, (store_history, together(settle_files, stage_collections)), reloadable=True
 )
+INGEST = Loader("service_ingest", SERVICE_COMMISSIONS, (store_history,), reloadable=True, part_of=LOADER)
 
 
 def load_service_files(warehouse: Warehouse, inputs: Tables, file_name: str | None = None) -> list[Delivery]:
