@@ -8,13 +8,25 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brokerbook.functions.logic import ColumnOrName
 
 JoinKeys = Sequence[str] | Mapping[str, ColumnOrName]
 
+# This many rows of a few numbers each stay within some tens of megabytes.
+MAX_BROADCAST_ROWS = 200_000
+
+
+def broadcast_if_few(stored: DataFrame, weight: Column | None = None) -> DataFrame:
+    """Count a stored table of short rows and mark it for broadcast if they are few; otherwise joins shuffle it.
+
+    Where rows hold lists, ``weight`` says for how many short rows each one counts.
+    """
+    size = stored.count() if weight is None else stored.agg(F.sum(weight)).first()[0] or 0
+    return F.broadcast(stored) if size <= MAX_BROADCAST_ROWS else stored
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: JoinKeys, how: str = "left", *, match_nulls: bool = False

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from typing import NamedTuple
 
@@ -54,6 +57,16 @@ class FileSystem:
             self.make_folder(folder)
             self._files.deleteOnExit(self._path(folder))
 
+    @contextmanager
+    def own_folder(self, parent: str) -> Iterator[str]:
+        """Create a folder with a new name under ``parent``, and remove that folder when the block ends."""
+        folder = f"{parent}/{uuid.uuid4().hex}"
+        self.make_folder(folder)
+        try:
+            yield folder
+        finally:
+            self._files.delete(self._path(folder), True)
+
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._path(path))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +13,9 @@ from brokerbook.sources.filesystem import FileSystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Computes rows once and gives them back as a stored table.
+Keep = Callable[[DataFrame], DataFrame]
+
 # The name of this process's own scratch folder.
 _SCRATCH = f"scratch-{uuid.uuid4().hex}"
 
@@ -41,12 +46,23 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Readers of the table get column pruning, and Spark gets its true size, by which it decides on a broadcast.
     """
-    path = scratch_folder(rows.sparkSession, "rows")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _stored(rows, scratch_folder(rows.sparkSession, "rows"))
+
+
+@contextmanager
+def work_area(spark: SparkSession) -> Iterator[Keep]:
+    """Give a function like :func:`materialize` whose tables are removed when the block ends."""
+    parent = scratch_folder(spark, "work")
+    with FileSystem(spark, parent).own_folder(parent) as folder:
+        yield lambda rows: _stored(rows, f"{folder}/{uuid.uuid4().hex}")
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """As :func:`materialize`, for rows that must keep their partitions and their order."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
