@@ -70,6 +70,18 @@ def from_lists(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return lists.flatten().to_numpy(), bounds_of(pc.list_value_length(lists).fill_null(0).to_numpy())
 
 
+def to_blobs(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The lists as a binary column, which Spark moves without looking at each value."""
+    offsets = pa.array(bounds * values.itemsize, pa.int32()).buffers()[1]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(values.tobytes())])
+
+
+def from_blobs(blobs: pa.Array, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The values and bounds of a column made by :func:`to_blobs`."""
+    sizes = pc.binary_length(blobs).to_numpy() // np.dtype(dtype).itemsize
+    return np.frombuffer(b"".join(to_numpy(blobs)), dtype), bounds_of(sizes)
+
+
 def to_numpy(column: pa.Array) -> np.ndarray:
     """Any Arrow column as an array; strings and lists become objects, many times faster than by ``to_pylist``."""
     return column.to_numpy(zero_copy_only=False)

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brokerbook.llm.batches import tuned
+from brokerbook.operators.keyed import lookup
 
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
@@ -16,6 +17,9 @@ SCHEMAS = {
     "pages": "page_id long, url string, html string",
 }
 
+# The most 64-bit words of a Bloom filter. Only those with a bit set are stored and broadcast.
+FILTER_WORDS = 1 << 20
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet file or folder of one of the ``SCHEMAS``."""
@@ -36,3 +40,17 @@ def attach(rows: DataFrame, table: DataFrame, on: Mapping[str, Column], how: str
     name = f"attached_{uuid.uuid4().hex}"
     condition = [value.eqNullSafe(F.col(name)[key]) for key, value in on.items()]
     return rows.join(table.select(F.struct("*").alias(name)), condition, how), name
+
+
+def fetch(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join large rows to a stored table that names some of them, once each; null keys match.
+
+    A Bloom filter of the wanted keys goes first, so that few of the other rows are shuffled. Its size is bounded:
+    given very many keys it only lets more rows through.
+    """
+    hashed = f"xxhash64({', '.join(keys)})"
+    word = F.expr(f"pmod(shiftright({hashed}, 18), {FILTER_WORDS})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (0, 6, 12)))
+    bloom = wanted.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits"))
+    passes = [word == F.col("filter_word"), F.col("filter_bits").bitwiseAND(bits) == bits]
+    return lookup(rows.join(F.broadcast(bloom), passes, "left_semi"), wanted, keys, "inner", match_nulls=True)

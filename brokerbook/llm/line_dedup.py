@@ -17,24 +17,20 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from brokerbook.llm.arrays import owners, sorted_distinct, to_numpy
-from brokerbook.llm.batches import Columns, all_chunks, map_partitions, with_fields
-from brokerbook.llm.documents import attach, identity
+from brokerbook.llm.batches import Columns, all_chunks, computed, map_partitions, with_fields
+from brokerbook.llm.counters import count_hashes, counter_of
+from brokerbook.llm.documents import attach, fetch, identity
 from brokerbook.llm.linking import as_fraction
 from brokerbook.llm.prefix_join import SHARD_SETS, SKETCH, sketch_sets, with_earlier_match
-from brokerbook.llm.words import WORD_PATTERN, Words
-from brokerbook.operators.keyed import broadcast_if_few, lookup
-from brokerbook.sources.scratch import materialize, work_area
-
-# Words are counted in 2 ** COUNTER_BITS hash buckets, so the table of rarities has a fixed size. Words that share
-# a bucket may be put in a worse order, which costs time but never a match.
-COUNTER_BITS = 22
+from brokerbook.llm.words import Words
+from brokerbook.operators.rows import stack
+from brokerbook.sources.scratch import Keep, materialize, work_area
 
 PLACE = ["doc_id", "text_key", "line_no"]
 
 # A sort key packs a line's number within its batch, a word's rarity and the rest of its hash into 64 bits.
 _LINE_BITS, _RARITY_BITS = 12, 8
 _HASH_BITS = 64 - _LINE_BITS - _RARITY_BITS
-_STRIPE = 1 << 16
 
 
 def remove_repeated_lines(documents: DataFrame, threshold: float = 0.8, shard_sets: int = SHARD_SETS) -> DataFrame:
@@ -46,8 +42,7 @@ def remove_repeated_lines(documents: DataFrame, threshold: float = 0.8, shard_se
     in id and text are one document and get the same result. Lines without words stay, lines of any length are
     compared whole, and a null text stays null. Every row is returned, even with nothing left.
     """
-    removed = broadcast_if_few(repeated_lines(documents, threshold, shard_sets), weight=1 + F.size("lines") / 8)
-    marked, found = attach(documents, removed, identity())
+    marked, found = attach(documents, repeated_lines(documents, threshold, shard_sets), identity())
     gone = F.col(found)["lines"]
 
     def without_gone(lines):
@@ -73,56 +68,47 @@ def repeated_lines(documents: DataFrame, threshold: float = 0.8, shard_sets: int
         in_order = merged.select("digest", "copies", "first.*").orderBy(*PLACE)
         different = keep(in_order.withColumn("id", F.monotonically_increasing_id()))
 
-        def fetch(ids: DataFrame) -> DataFrame:
-            places = different.join(broadcast_if_few(ids), "id").groupBy(*identity())
-            wanted = keep(places.agg(F.collect_list(F.struct("id", "line_no")).alias("wanted")))
-            wanted = broadcast_if_few(wanted, weight=F.size("wanted"))
-            found = lookup(texts, wanted, list(identity()), "inner", match_nulls=True)
-            split = found.select("wanted", F.split("text", "\n").alias("lines")).select("lines", F.inline("wanted"))
-            words = F.regexp_extract_all(F.col("lines")[F.col("line_no")], F.lit(WORD_PATTERN), 0)
-            return split.select("id", F.array_distinct(words).alias("tokens"))
-
-        matched = with_earlier_match(different.select("id", "size", "prefix", "bitmap"), fetch, share, keep, shard_sets)
-        judged = different.join(broadcast_if_few(matched).withColumn("matched", F.lit(True)), "id", "left")
-        spared = F.when(F.isnull("matched"), F.struct(*PLACE)).alias("spared")
-        repeats = lines.join(judged.where("matched OR copies > 1").select("digest", spared), "digest")
+        def verify(pairs: DataFrame) -> DataFrame:
+            return _verified(pairs, different, texts, share, keep)
+
+        matched = with_earlier_match(different, verify, share, keep, shard_sets)
+        # All copies of a line with an earlier match go; of any other line, all but the first.
+        copied = different.where("copies > 1").join(matched, "id", "left_anti")
+        repeated = stack(
+            [
+                fetch(different.select("id", "digest"), matched, ["id"]).select("digest"),
+                copied.select("digest", F.struct(*PLACE).alias("spared")),
+            ]
+        )
+        repeats = fetch(lines.select("digest", *PLACE), keep(repeated), ["digest"])
         later = repeats.where(~F.col("spared").eqNullSafe(F.struct(*PLACE)))
         return materialize(later.groupBy(*identity()).agg(F.sort_array(F.collect_set("line_no")).alias("lines")))
 
 
 def word_rarities(texts: DataFrame) -> np.ndarray:
-    """For each hash bucket of words, a byte that grows with the logarithm of their count in all texts."""
+    """For each counter of words, a byte that grows with the logarithm of their count in all texts.
 
-    def stripes(counts: np.ndarray) -> Iterator[list]:
-        for number, stripe in enumerate(counts.reshape(-1, _STRIPE)):
-            if len(used := np.flatnonzero(stripe != 0)):
-                yield [[number], [used.astype("<u2").tobytes()], [stripe[used].astype("<i8").tobytes()]]
-
-    def count(batches: Iterator[Columns]) -> Iterator[list]:
-        counts = np.zeros(1 << COUNTER_BITS, np.int64)
-        for (column,) in all_chunks(batches):
-            np.add.at(counts, _counter(Words(column).hashes), 1)
-        yield from stripes(counts)
+    Words that share a counter may be put in a worse order, which costs time but never a match.
+    """
+    counts = count_hashes(texts.select("text"), lambda column: Words(column).hashes)
+    return np.minimum(5 * np.log2(1 + counts), 255).astype(np.uint8)
 
-    def add_up(batches: Iterator[Columns]) -> Iterator[list]:
-        sums: dict[int, np.ndarray] = {}
-        for columns in batches:
-            for number, used, counts in zip(*map(to_numpy, columns)):
-                if number not in sums:
-                    sums[number] = np.zeros(_STRIPE, np.int64)
-                sums[number][np.frombuffer(used, "<u2")] += np.frombuffer(counts, "<i8")
-        for number, counts in sums.items():
-            yield [[number], [np.minimum(5 * np.log2(1 + counts), 255).astype(np.uint8).tobytes()]]
 
-    parts = map_partitions(texts.select("text"), count, "stripe int, used binary, counts binary")
-    rarities = np.zeros(1 << COUNTER_BITS, np.uint8).reshape(-1, _STRIPE)
-    for number, levels in map_partitions(parts.repartition("stripe"), add_up, "stripe int, levels binary").collect():
-        rarities[number] = np.frombuffer(levels, np.uint8)
-    return rarities.ravel()
+def _verified(pairs: DataFrame, different: DataFrame, texts: DataFrame, threshold: Fraction, keep: Keep) -> DataFrame:
+    """The ids of the pairs whose lines are similar enough, judged on the words themselves."""
 
+    def compare(*columns: pa.Array) -> list:
+        sets = zip(*([set(line.split()) for line in to_numpy(column.cast(pa.binary()))] for column in columns))
+        return [[len(one & other) >= threshold * len(one | other) for one, other in sets]]
 
-def _counter(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> 64 - COUNTER_BITS).view(np.int64)
+    ids = keep(pairs.select(F.explode(F.array("id", "partner")).alias("id")).distinct())
+    places = fetch(different.select("id", *PLACE), ids, ["id"]).groupBy(*identity())
+    wanted = keep(places.agg(F.collect_list(F.struct("id", "line_no")).alias("wanted")))
+    split = fetch(texts, wanted, list(identity())).select("wanted", F.split("text", "\n").alias("lines"))
+    lines = keep(split.select("lines", F.inline("wanted")).selectExpr("id", "lines[line_no] AS line").distinct())
+    both = pairs.join(lines.toDF("partner", "earlier"), "partner").join(lines, "id")
+    judged = with_fields(both, computed(compare, "similar boolean", "line", "earlier"))
+    return keep(judged.where(F.col("similar")).select("id").distinct())
 
 
 def _sketch_lines(texts: DataFrame, rarities: np.ndarray, threshold: Fraction) -> DataFrame:
@@ -131,7 +117,7 @@ def _sketch_lines(texts: DataFrame, rarities: np.ndarray, threshold: Fraction) -
     def sketch_chunk(column: pa.Array, doc_ids: pa.Array, text_keys: pa.Array) -> Iterator[list]:
         words = Words(column)
         lines, raw = words.lines, memoryview(words.raw)
-        tokens = rarities[_counter(words.hashes)].astype(np.uint64) << _HASH_BITS | words.hashes % (1 << _HASH_BITS)
+        tokens = rarities[counter_of(words.hashes)].astype(np.uint64) << _HASH_BITS | words.hashes % (1 << _HASH_BITS)
         worded = np.flatnonzero(np.diff(lines.word_bounds))
         for start in range(0, len(worded), 1 << _LINE_BITS):
             some = worded[start : start + (1 << _LINE_BITS)]

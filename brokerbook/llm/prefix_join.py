@@ -10,6 +10,8 @@ One earlier match settles a set, which keeps a large group of near copies linear
    common token is cut into shards, of which the set sees one.
 2. The few sets that this leaves open, because their candidate failed or they have not seen all shards, look
    everywhere, and all their candidates are verified.
+
+A set has about ten entries. They cross the shuffle packed by bucket of cells, at a fraction of the cost of rows.
 """
 
 from __future__ import annotations
@@ -19,22 +21,39 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brokerbook.llm.arrays import bounds_of, owners, ranges, run_starts, to_lists, to_numpy
-from brokerbook.llm.batches import Columns, map_partitions, whole_groups
-from brokerbook.operators.keyed import broadcast_if_few
+from brokerbook.llm.arrays import (
+    GOLDEN,
+    bounds_of,
+    from_blobs,
+    mix,
+    owners,
+    ranges,
+    run_starts,
+    to_blobs,
+    to_numpy,
+    totals,
+)
+from brokerbook.llm.batches import Columns, computed, map_partitions, whole_groups, with_fields
+from brokerbook.llm.counters import count_hashes, counter_of
+from brokerbook.llm.documents import fetch
 from brokerbook.sources.scratch import Keep
 
-SHARD_SETS = 4096
-BITMAP_BITS = 256
-SKETCH = "size int, prefix array<int>, bitmap binary"
+SHARD_SETS = 50_000
+BUCKET_ENTRIES = 50_000
+# A bitmap has at least as many bits as its set has tokens, in a power of two of 64-bit lanes up to this many.
+MAX_LANES = 16
+SKETCH = "size int, prefix binary, bitmap binary"
 
-_PARTNERS_AT_ONCE = 32
+_ENTRY = np.dtype([("cell", "<u4"), ("id", "<i8"), ("size", "<i4"), ("position", "<i4")])
+# What an entry does in its cell: look for partners, be found by others, or both.
+_PROBES, _RESIDES, _BOTH = 1, 2, 3
+_PARTNERS_AT_ONCE = 16
 
-# Takes rows with an ``id`` and returns each ``id`` with its distinct ``tokens``.
-FetchTokens = Callable[[DataFrame], DataFrame]
+# Takes pairs of ``id`` and ``partner``, and returns the stored ids of those that are similar enough, each once.
+Verify = Callable[[DataFrame], DataFrame]
 
 
 def sketch_sets(tokens: np.ndarray, bounds: np.ndarray, threshold: Fraction) -> list:
@@ -44,104 +63,158 @@ def sketch_sets(tokens: np.ndarray, bounds: np.ndarray, threshold: Fraction) ->
     """
     sizes = np.diff(bounds)
     prefix_sizes = sizes * (threshold.denominator - threshold.numerator) // threshold.denominator + 1
-    prefixes = (tokens[ranges(bounds[:-1], prefix_sizes)] // BITMAP_BITS).astype(np.int32)
-    bits = np.zeros(len(sizes) * BITMAP_BITS, np.uint8)
-    np.add.at(bits, owners(bounds) * BITMAP_BITS + (tokens % BITMAP_BITS).astype(np.int64), np.uint8(1))
-    packed = pa.py_buffer(np.packbits(bits & 1))
-    bitmaps = pa.Array.from_buffers(pa.binary(BITMAP_BITS // 8), len(sizes), [None, packed]).cast(pa.binary())
-    return [sizes, to_lists(prefixes, bounds_of(prefix_sizes)), bitmaps]
+    prefixes = (tokens[ranges(bounds[:-1], prefix_sizes)] // (64 * MAX_LANES)).astype(np.uint32)
+    lanes = _lanes(sizes)
+    lane_bounds = bounds_of(lanes)
+    places = np.repeat(64 * lane_bounds[:-1], sizes) + (tokens.view(np.int64) & np.repeat(64 * lanes - 1, sizes))
+    bits = np.zeros(64 * lane_bounds[-1], np.uint8)
+    np.add.at(bits, places, np.uint8(1))
+    bitmaps = to_blobs(np.packbits(bits & 1).view(np.uint64), lane_bounds)
+    return [sizes, to_blobs(prefixes, bounds_of(prefix_sizes)), bitmaps]
 
 
 def with_earlier_match(
-    sets: DataFrame, fetch: FetchTokens, threshold: Fraction, keep: Keep, shard_sets: int = SHARD_SETS
+    sets: DataFrame, verify: Verify, threshold: Fraction, keep: Keep, shard_sets: int = SHARD_SETS
 ) -> DataFrame:
     """The ``id`` of every set with a Jaccard similarity of ``threshold`` or more to a set with a lower id.
 
     ``sets`` is a stored table with a unique ``id`` and the columns of ``SKETCH``.
     """
-    counts = _entries(sets).groupBy("token").count().where(F.col("count") > shard_sets)
-    crowded = broadcast_if_few(keep(counts.select("token", F.ceil(F.col("count") / shard_sets).alias("shards"))))
+    uses = _token_counts(sets)
+    shards = _parts(uses, shard_sets)
+    dealt = _deal(sets, _BOTH, shards, np.ones_like(shards), uses.sum())
+    best = keep(_candidates(dealt, threshold).groupBy("id").agg(F.min_by("partner", "distance").alias("partner")))
+    matched = verify(best)
+
+    unsettled = best.select("id")
+    if shards.max() > 1:
+        unsettled = unsettled.union(_with_sharded_token(sets, shards)).distinct()
+    unsettled = keep(unsettled.join(matched, "id", "left_anti"))
+    if unsettled.isEmpty():
+        return matched
+    probes = keep(fetch(sets, unsettled, ["id"]))
+    probe_uses = _token_counts(probes)
+    cuts = _parts(probe_uses, shard_sets)
+    entries = (probe_uses * shards + uses * cuts).sum()
+    dealt = _deal(probes, _PROBES, shards, cuts, entries).union(_deal(sets, _RESIDES, shards, cuts, entries))
+    return matched.union(verify(keep(_candidates(dealt, threshold).select("id", "partner").distinct())))
 
-    def entries(of: DataFrame) -> DataFrame:
-        return _entries(of).join(crowded, "token", "left").fillna({"shards": 1})
 
-    at_home = entries(sets).withColumn("cell", _cell(F.pmod(F.xxhash64("id", "token"), "shards")))
-    found = _candidates(at_home, threshold, first_only=True)
-    best = keep(found.groupBy("id").agg(F.min_by("partner", "distance").alias("partner")))
-    matched = _verified(best, fetch, threshold, keep)
+def _lanes(sizes: np.ndarray) -> np.ndarray:
+    return np.minimum(1 << np.frexp((sizes - 1) // 64)[1].astype(np.int64), MAX_LANES)
+
+
+def _token_counts(sets: DataFrame) -> np.ndarray:
+    return count_hashes(sets.select("prefix"), lambda prefixes: from_blobs(prefixes, np.uint32)[0])
 
-    partly_seen = _entries(sets).join(crowded, "token").select("id")
-    unsettled = keep(best.select("id").union(partly_seen).distinct().join(matched, "id", "left_anti"))
-    if unsettled.isEmpty():
-        return matched
-    probes = entries(keep(sets.join(broadcast_if_few(unsettled), "id")))
-    residents = at_home.join(broadcast_if_few(keep(probes.select("token").distinct())), "token")
-    probes = probes.withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shards") - 1)))
-    probes = probes.withColumns({"cell": _cell(F.col("shard")), "probes": F.lit(True)}).drop("shard")
-    found = _candidates(probes.unionByName(residents.withColumn("probes", F.lit(False))), threshold, first_only=False)
-    return matched.union(_verified(keep(found.select("id", "partner").distinct()), fetch, threshold, keep))
 
+def _parts(counts: np.ndarray, size: int) -> np.ndarray:
+    parts = -(-counts // size)
+    return parts.astype(np.min_scalar_type(parts.max()))
 
-def _entries(sets: DataFrame) -> DataFrame:
-    return sets.select("id", "size", "bitmap", F.posexplode("prefix").alias("position", "token"))
 
+def _with_sharded_token(sets: DataFrame, shards: np.ndarray) -> DataFrame:
+    def sharded(prefixes: pa.Array) -> list:
+        tokens, bounds = from_blobs(prefixes, np.uint32)
+        return [totals(shards[counter_of(tokens)] > 1, bounds) > 0]
 
-def _cell(shard: Column) -> Column:
-    return F.shiftleft(shard, 32) + F.col("token")
+    return with_fields(sets, computed(sharded, "sharded boolean", "prefix")).where("sharded").select("id")
 
 
-def _candidates(entries: DataFrame, threshold: Fraction, *, first_only: bool) -> DataFrame:
-    """Pairs that pass the filters. With ``first_only`` every entry both probes and is found; else ``probes`` tells."""
+def _deal(sets: DataFrame, role: int, shards: np.ndarray, cuts: np.ndarray, total: int) -> DataFrame:
+    """Pack the sets' entries by bucket, for a shuffle of ``total`` entries.
+
+    A token's residents are split into ``shards`` and its probes into ``cuts``. There is a cell for each shard and
+    cut, so no cell is large. An entry goes to its own part's cell with every part of the other side.
+    """
+    own_parts, other_parts = (cuts, shards) if role == _PROBES else (shards, cuts)
+    buckets = max(int(total) // BUCKET_ENTRIES, 2 * sets.sparkSession.sparkContext.defaultParallelism)
+
+    def deal(batches: Iterator[Columns]) -> Iterator[list]:
+        for ids, sizes, prefixes, bitmaps in batches:
+            (tokens, bounds), (lanes, lane_bounds) = from_blobs(prefixes, np.uint32), from_blobs(bitmaps, np.uint64)
+            owner, counter, widths = owners(bounds), counter_of(tokens), np.diff(lane_bounds)
+            entries = np.zeros(len(tokens), _ENTRY)
+            entries["id"], entries["size"] = ids.to_numpy()[owner], sizes.to_numpy()[owner]
+            entries["position"] = np.arange(len(tokens)) - bounds[owner]
+            own = mix(entries["id"].view(np.uint64) * GOLDEN + tokens) % own_parts[counter]
+            others = other_parts[counter]
+            for other in np.arange(others.max(), dtype=np.uint64):
+                sent = np.flatnonzero(others > other)
+                shard, cut = (other, own[sent]) if role == _PROBES else (own[sent], other)
+                cells = mix(mix(shard << 32 | cut) + tokens[sent])
+                entries["cell"][sent] = cells
+                ordered = np.sort((cells % buckets).view(np.int64) << 32 | sent)
+                bucket, sent = ordered >> 32, ordered & 0xFFFFFFFF
+                edges, width = np.append(np.flatnonzero(run_starts(bucket)), len(sent)), widths[owner[sent]]
+                packed = to_blobs(lanes[ranges(lane_bounds[owner[sent]], width)], bounds_of(width)[edges])
+                yield [bucket[edges[:-1]], to_blobs(entries.take(sent), edges), packed]
+
+    inputs = sets.select("id", "size", "prefix", "bitmap")
+    return map_partitions(inputs, deal, "bucket long, entries binary, bitmaps binary").withColumn("role", F.lit(role))
+
+
+def _candidates(dealt: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs that pass the filters. An entry that both probes and resides stops at its first."""
 
     def scan(batches: Iterator[Columns]) -> Iterator[list]:
-        for columns in whole_groups(batches):
-            yield from _scan_cells(columns, threshold, first_only)
+        for _, packed, bitmaps, roles in whole_groups(batches):
+            (entries, bounds), (lanes, _) = from_blobs(packed, _ENTRY), from_blobs(bitmaps, np.uint64)
+            yield from _scan_cells(entries, lanes, to_numpy(roles)[owners(bounds)], threshold)
 
-    columns = ["cell", "id", "size", "position", "bitmap", *([] if first_only else ["probes"])]
-    ordered = entries.select(*columns).repartition("cell").sortWithinPartitions("cell")
+    ordered = dealt.repartition("bucket").sortWithinPartitions("bucket")
     return map_partitions(ordered, scan, "id long, partner long, distance int")
 
 
-def _scan_cells(columns: Columns, threshold: Fraction, first_only: bool) -> Iterator[list]:
+def _scan_cells(entries: np.ndarray, lanes: np.ndarray, roles: np.ndarray, threshold: Fraction) -> Iterator[list]:
     part, whole = threshold.numerator, threshold.denominator
-    cells, ids, sizes, positions = (column.to_numpy().astype(np.int64) for column in columns[:4])
-    fixed = columns[4].cast(pa.binary(BITMAP_BITS // 8))
-    lanes = BITMAP_BITS // 64
-    bitmaps = np.frombuffer(fixed.buffers()[1], np.uint64, len(ids) * lanes, fixed.offset * 8 * lanes).reshape(-1, lanes)
-    probes = np.ones(len(ids), bool) if first_only else to_numpy(columns[5])
+    order = np.argsort(entries["cell"].astype(np.int64) << 31 | entries["size"])
+    distances = _bitmap_distances(lanes, _lanes(entries["size"]), order)
+    cells, ids, sizes, positions = (entries[name][order].astype(np.int64) for name in _ENTRY.names)
+    roles = roles[order]
 
     # Length filter: the smallest possible partner. Positional filter: the largest, if this is the first shared token.
     smallest = -(-sizes * part // whole)
     largest = np.minimum((sizes - positions) * (part + whole) // part - sizes, np.iinfo(np.int32).max)
-    cells = np.cumsum(run_starts(cells)) << 32
-    residents = np.flatnonzero(probes == first_only)
-    residents = residents[np.argsort((cells + sizes)[residents])]
-    keys = (cells + sizes)[residents]
-    low, high = np.searchsorted(keys, cells + smallest), np.searchsorted(keys, cells + largest, "right")
-
-    active = np.flatnonzero(probes & (low < high))
-    while len(active):
+    residents = np.flatnonzero(roles & _RESIDES)
+    keys = (cells << 31 | sizes)[residents]
+    low, high = np.searchsorted(keys, cells << 31 | smallest), np.searchsorted(keys, cells << 31 | largest, "right")
+
+    active = np.flatnonzero(roles & _PROBES)
+    while len(active := active[low[active] < high[active]]):
         counts = np.minimum(high[active] - low[active], _PARTNERS_AT_ONCE)
         own, other = np.repeat(active, counts), residents[ranges(low[active], counts)]
+        low[active] += counts
         possible = np.flatnonzero((ids[other] < ids[own]) & (sizes[own] <= largest[other]))
         own, other = own[possible], other[possible]
-        distance = np.einsum("ij->i", np.bitwise_count(bitmaps.take(own, 0) ^ bitmaps.take(other, 0)), dtype=np.int64)
+        distance = distances(own, other)
         close = np.flatnonzero(distance * (whole + part) <= (sizes[own] + sizes[other]) * (whole - part))
-        low[active] += counts
-        if first_only:
+        if len(close) and roles[0] == _BOTH:
             close = close[np.lexsort((distance[close], own[close]))]
             close = close[run_starts(own[close])]
             high[own[close]] = 0
         if len(close):
             yield [ids[own[close]], ids[other[close]], distance[close]]
-        active = active[low[active] < high[active]]
 
 
-def _verified(pairs: DataFrame, fetch: FetchTokens, threshold: Fraction, keep: Keep) -> DataFrame:
-    """The ids of the pairs that are similar enough, judged on the tokens themselves."""
-    tokens = keep(fetch(keep(pairs.select(F.explode(F.array("id", "partner")).alias("id")).distinct())))
-    both = pairs.join(tokens.toDF("partner", "theirs"), "partner").join(tokens, "id")
-    shared = F.size(F.array_intersect("tokens", "theirs")).cast("long")
-    together = F.size("tokens").cast("long") + F.size("theirs")
-    similar = shared * (threshold.denominator + threshold.numerator) >= together * threshold.numerator
-    return keep(both.where(similar).select("id").distinct())
+def _bitmap_distances(lanes: np.ndarray, widths: np.ndarray, order: np.ndarray) -> Callable:
+    """A function for the differing bits of pairs of entries, by their places in ``order``.
+
+    The wider bitmap of a pair is first folded onto itself, which gives the bitmap of fewer hash buckets.
+    """
+    starts, widths = bounds_of(widths)[order], widths[order]
+
+    def distances(own: np.ndarray, other: np.ndarray) -> np.ndarray:
+        result, narrower = np.zeros(len(own), np.int64), np.minimum(widths[own], widths[other])
+        for width in np.flatnonzero(np.bincount(narrower)):
+            pairs, differing = np.flatnonzero(narrower == width), 0
+            for side in (own[pairs], other[pairs]):
+                places = starts[side] + np.arange(width)[:, None]
+                differing = differing ^ lanes[places]
+                for fold in range(width, widths[side].max(), width):
+                    wide = np.flatnonzero(widths[side] > fold)
+                    differing[:, wide] ^= lanes[places[:, wide] + fold]
+            result[pairs] = np.bitwise_count(differing).sum(axis=0)
+        return result
+
+    return distances
