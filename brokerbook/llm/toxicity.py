@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 import re
 import unicodedata
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 from dataclasses import dataclass, field, replace
 from functools import lru_cache
 from typing import NamedTuple
@@ -24,10 +24,11 @@ from pyspark.sql import functions as F
 
 from brokerbook.llm.arrays import GOLDEN, from_lists, mix, owners, sorted_distinct, to_lists, to_numpy
 from brokerbook.llm.batches import Columns, all_chunks, computed, map_partitions, with_fields
-from brokerbook.llm.fuzzy_lexicon import FuzzyLexicon
+from brokerbook.llm.documents import fetch
+from brokerbook.llm.fuzzy_lexicon import FuzzyLexicon, Match
 from brokerbook.llm.learning import agreed_labels, labelled_sample, most_probable
 from brokerbook.llm.words import Words, folding
-from brokerbook.operators.keyed import broadcast_if_few, first_per_key
+from brokerbook.operators.keyed import first_per_key
 from brokerbook.sources.scratch import work_area
 
 # Words that report or discuss a term, and words that address the reader, in English, German, French and Spanish.
@@ -47,7 +48,15 @@ WINDOW_WORDS = 4
 LOOKALIKES = str.maketrans("013457@$", "oieastas")
 MAX_TERM_LENGTH = 40
 EDIT_DISCOUNT = 0.85
+# One use of a given term makes a text toxic; of a learned one, only once the fit has confirmed it.
 SEED_STRENGTH = 1.5
+LEARNED_STRENGTH = 0.6
+MIN_STRENGTH = 0.15
+# Terms are chosen for being absent from clean documents, so the fit credits each with this many unseen clean uses.
+UNSEEN_CLEAN_USES = 0.3
+# A stem such as "idiot*" stands for all words that begin with it, and is learned from at least so many of them.
+STEM_LENGTHS = (8, 7, 6, 5, 4)
+MIN_STEM_WORDS = 3
 # Before counting, one word in a thousand is abusive, and nine in ten documents with such a word are toxic.
 ABUSIVE_SHARE = 0.001
 TERM_PRECISION = 0.9
@@ -56,8 +65,8 @@ MIN_TERM_CERTAINTY = 0.02
 _FOLDING = folding("\"'(),-./:;<=>?[\\]^_`{|}~")
 _CORE = re.compile(r"\w(?:.*\w)?")
 _STRETCHED = re.compile(r"(.)\1{2,}")
-# Soft hyphens, combining accents and zero-width characters.
-_DISGUISES = re.compile(r"[\u00ad\u0300-\u036f\u200b-\u200d]")
+# Soft hyphens and zero-width characters.
+_INVISIBLE = re.compile(r"[\u00ad\u200b-\u200d]")
 _QUOTE_OPENED = re.compile(r"""(?:(?<![^\s(:])["'](?=\w|$)|[“„«‘])(?:[^"'“”„«»‘’\n]|(?<=\w)['’](?=\w))*\Z""")
 _QUOTE_CLOSES = re.compile(r"""[^"“”„«»\n]*?(?:(?<!\s)["'’“](?!\w)|[”»])""")
 _LETTERS = re.compile(r"\w+")
@@ -79,9 +88,23 @@ class ToxicityModel:
     window_weights: tuple[float, ...] = tuple(WINDOW_PRIOR.values())
     background: float = 0.02
 
-    def allowed_edits(self) -> dict[str, int]:
-        """One edit from four letters on, two from eight."""
-        return {term: 0 if term in self.exact else min(len(term) // 4, 2) for term in self.strengths}
+    def finder(self) -> Callable[[str], Match | None]:
+        """A function from a word to its term: itself, else its longest stem, else one that it misspells.
+
+        A term allows one edit from four letters on, and two from eight. Going on from a stem counts as one.
+        """
+        whole = [term for term in self.strengths if not term.endswith("*")]
+        lexicon = FuzzyLexicon({term: 0 if term in self.exact else min(len(term) // 4, 2) for term in whole})
+        openings = {term[: min(STEM_LENGTHS)] for term in self.strengths if term.endswith("*")}
+
+        def find(word: str) -> Match | None:
+            if word[: STEM_LENGTHS[-1]] in openings and word not in self.strengths:
+                for stem in _stems(word):
+                    if stem in self.strengths:
+                        return Match(1, stem)
+            return lexicon.nearest(word)
+
+        return find
 
 
 class Matches(NamedTuple):
@@ -116,20 +139,23 @@ class Matcher:
         found = np.flatnonzero(np.fromiter(map(bool, readings), bool)[kinds])
         terms, trust = np.array([readings[kind] for kind in kinds[found]]).reshape(-1, 2).T
         signs = np.array([_window_signs(words, word) for word in found], float).reshape(-1, len(WINDOW_PRIOR))
+        # Saying one word again and again shows less than saying as many different ones.
+        use, _ = pd.factorize(kinds[found] * len(texts) + words.owners[found])
+        trust = trust / np.sqrt(np.bincount(use)[use])
         return Matches(np.searchsorted(found, words.bounds), terms.astype(int), trust, signs)
 
     def _reader(self):
-        lexicon, ordinary = FuzzyLexicon(self._model.allowed_edits()), self._model.ordinary
+        find, ordinary = self._model.finder(), self._model.ordinary
         numbers = {term: number for number, term in enumerate(self._model.strengths)}
         neighbours = np.bincount([numbers[term] for term in ordinary.values()], minlength=len(numbers))
 
         @lru_cache(_REMEMBERED_WORDS)
         def read(spelling: bytes) -> tuple[int, float] | None:
             word = plain_form(spelling.decode())
-            if word in ordinary or not (match := lexicon.nearest(word)):
+            if word in ordinary or not (match := find(word)):
                 return None
             number = numbers[match.term]
-            return number, EDIT_DISCOUNT**match.edits / (1 + neighbours[number]) if match.edits else 1.0
+            return number, EDIT_DISCOUNT**match.edits / (1 + neighbours[number]) ** 2 if match.edits else 1.0
 
         return read
 
@@ -174,13 +200,13 @@ def fit_toxicity(
     seeds = {plain_form(term): SEED_STRENGTH for term in seed_terms if plain_form(term)}
     with work_area(documents.sparkSession) as keep:
         known = keep(agreed_labels(labels, "toxic"))
-        vocabulary = keep(word_statistics(texts.join(broadcast_if_few(known), "doc_id")))
+        vocabulary = keep(word_statistics(fetch(texts, known, ["doc_id"])))
         toxic, clean = vocabulary.agg(F.sum("toxic"), F.sum("clean")).first()
         if not toxic or not clean:
             return ToxicityModel(seeds)
         certainty = _likely_terms(vocabulary, toxic / (toxic + clean), max_terms)
         doubtful = frozenset(term for term, sure in certainty.items() if sure < 0.5 and term not in seeds)
-        model = ToxicityModel(certainty | seeds, doubtful)
+        model = ToxicityModel({term: LEARNED_STRENGTH * sure for term, sure in certainty.items()} | seeds, doubtful)
         model = replace(model, ordinary=_ordinary_neighbours(vocabulary, model, max_ordinary_words))
         sample = texts.join(F.broadcast(labelled_sample(texts, known, max_documents)), "doc_id")
         return _fit_weights(model, *_sampled_matches(sample, model, max_matches))
@@ -217,9 +243,9 @@ def word_statistics(labelled: DataFrame) -> DataFrame:
 
 
 def plain_form(word: str) -> str:
-    """A word without case, accents, marks at its ends, lookalike digits and stretched letters; '' if it is none."""
+    """A word without case, marks at its ends, lookalike digits and stretched letters; '' if it is none."""
     if not word.isascii():
-        word = _DISGUISES.sub("", unicodedata.normalize("NFKD", word))
+        word = unicodedata.normalize("NFKC", _INVISIBLE.sub("", word))
     if not word.isalpha():
         core = _CORE.search(word)
         word = core[0].translate(LOOKALIKES) if core and not core[0].isdigit() else ""
@@ -250,26 +276,36 @@ def _window_signs(words: Words, word: int) -> tuple[bool, bool, bool]:
     return quoted, bool(near & REPORTING_WORDS), bool(near & ADDRESSING_WORDS) and not quoted
 
 
+def _stems(word: str) -> list[str]:
+    return [f"{word[:length]}*" for length in STEM_LENGTHS if length <= len(word)]
+
+
 def _likely_terms(vocabulary: DataFrame, toxic_share: float, limit: int) -> dict[str, float]:
-    """Words whose counts an abusive term explains better than chance, with the probability that they are one."""
+    """Words and stems whose counts an abusive term explains better than chance, with the probability of that."""
+    words = vocabulary.select("word", "toxic", "clean", F.least("toxic", "settings").alias("support"))
+    cut = words.withColumn("length", F.explode(F.lit(list(STEM_LENGTHS)))).where("length <= length(word)")
+    sums = [F.sum(name).alias(name) for name in ("toxic", "clean", "support")]
+    stems = cut.groupBy(F.expr("left(word, length) || '*' AS word")).agg(*sums, F.expr("count_if(toxic > 0) AS words"))
+    candidates = words.unionByName(stems.where(F.col("words") >= MIN_STEM_WORDS).drop("words"))
+
     precision = max(TERM_PRECISION, (1 + toxic_share) / 2)
     evidence = F.col("toxic") * math.log(precision / toxic_share)
     evidence += F.col("clean") * math.log((1 - precision) / (1 - toxic_share))
-    log_odds = math.log(ABUSIVE_SHARE) + evidence * F.try_divide(F.least("toxic", "settings"), "toxic")
-    ranked = vocabulary.select("word", log_odds.alias("log_odds")).withColumn("sure", 1 / (1 + F.exp(-F.col("log_odds"))))
+    log_odds = math.log(ABUSIVE_SHARE) + evidence * F.try_divide("support", "toxic")
+    ranked = candidates.select("word", (1 / (1 + F.exp(-log_odds))).alias("sure"), log_odds.alias("log_odds"))
     likely = ranked.where(F.col("sure") >= MIN_TERM_CERTAINTY).orderBy(F.desc("log_odds"), "word").limit(limit)
-    return {row.word: row.sure for row in likely.collect()}
+    found = {row.word: row.sure for row in likely.collect()}
+    return {term: max([sure, *(found.get(stem, 0) for stem in _stems(term))]) for term, sure in found.items()}
 
 
 def _ordinary_neighbours(vocabulary: DataFrame, model: ToxicityModel, limit: int) -> dict[str, str]:
     def near_terms(batches: Iterator[Columns]) -> Iterator[list]:
-        lexicon = FuzzyLexicon(model.allowed_edits())
+        find = model.finder()
         for words, clean in batches:
-            matches = map(lexicon.nearest, to_numpy(words))
-            yield [words, clean, [match.term if match and match.edits else None for match in matches]]
+            yield [words, clean, [match and match.term for match in map(find, to_numpy(words))]]
 
     harmless = vocabulary.where("clean >= toxic").select("word", "clean")
-    near = map_partitions(harmless, near_terms, "word string, clean long, term string").where("term IS NOT NULL")
+    near = map_partitions(harmless, near_terms, "word string, clean long, term string").where("term != word")
     return {row.word: row.term for row in near.orderBy(F.desc("clean"), "word").limit(limit).collect()}
 
 
@@ -299,14 +335,20 @@ def _fit_weights(model: ToxicityModel, matches: Matches, toxic: np.ndarray) -> T
         scores = -np.expm1(-total)
         slopes = np.where(toxic, 1 - 1 / scores, 1)
         pulls = slopes[text] * strengths
-        parts = np.bincount(matches.terms, pulls, n_terms), pulls @ matches.signs, [np.exp(weights[-1]) * slopes.sum()]
-        return np.where(toxic, -np.log(scores), total).sum(), np.concatenate(parts)
+        unseen = UNSEEN_CLEAN_USES * np.exp(weights[:n_terms])
+        by_term = np.bincount(matches.terms, pulls, n_terms) + unseen
+        gradient = np.concatenate([by_term, pulls @ matches.signs, [np.exp(weights[-1]) * slopes.sum()]])
+        return np.where(toxic, -np.log(scores), total).sum() + unseen.sum(), gradient
 
     prior = np.array([*np.log(list(model.strengths.values())), *model.window_weights, math.log(model.background)])
     fitted = most_probable(loss, prior, np.array([1.0] * n_terms + [0.5] * len(WINDOW_PRIOR) + [1.0]))
+    # Left in, hundreds of faint terms would add up in a long text.
+    strengths = zip(model.strengths, np.exp(fitted[:n_terms]).tolist())
+    strong = {term: strength for term, strength in strengths if strength >= MIN_STRENGTH}
     return replace(
         model,
-        strengths=dict(zip(model.strengths, np.exp(fitted[:n_terms]).tolist())),
+        strengths=strong,
+        ordinary={word: term for word, term in model.ordinary.items() if term in strong},
         window_weights=tuple(fitted[n_terms:-1].tolist()),
         background=math.exp(fitted[-1]),
     )
