@@ -8,9 +8,9 @@ continue it. Extraction is one pass without a shuffle.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
-from collections.abc import Iterator
-from itertools import islice
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Sequence
+from itertools import islice, takewhile
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -33,7 +33,7 @@ FURNITURE_NAMES = frozenset(
     subscribe toolbar topbar widget""".split()
 )
 HEADER_NAMES = frozenset(["head", "header"])
-ARTICLE_NAMES = frozenset("article blog body content entry main page post story text".split())
+ARTICLE_NAMES = frozenset("article blog body content entry main post story text".split())
 PARAGRAPH_TAGS = HEADINGS | {"blockquote", "p", "pre"}
 # Lists, tables and quotations are parts of an article, not its container.
 PART_TAGS = frozenset("blockquote dl figure ol table tbody thead tr ul".split())
@@ -41,8 +41,10 @@ PART_TAGS = frozenset("blockquote dl figure ol table tbody thead tr ul".split())
 # The part of a paragraph's points that goes to its container, and to each ancestor after it.
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 ARTICLE_BONUS = 25
+TITLE_FACTOR = 1.5
 SIBLING_SHARE = 0.2
 MIN_SIBLING_POINTS = 5
+MIN_SIBLING_CHARS = 80
 MAX_LINK_DENSITY = 0.5
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -77,17 +79,15 @@ def main_text(html: str) -> str:
     blocks = _measured_blocks(tree, _furniture(tree))
     if not blocks:
         return ""
-    points = _points(blocks)
-    best = max(points, key=lambda element: _score(element, points[element]))
+    points = _points(blocks, ANCESTOR_SHARES)
+    titled = {block.element.parent for block in blocks if block.element.tag == "h1"}
+    best = max(points, key=lambda element: _score(element, points[element], element in titled))
     if best.link_density > MAX_LINK_DENSITY and not _is_article(best):
         return ""
     whole = _widened(best)
-    wanted = max(MIN_SIBLING_POINTS, SIBLING_SHARE * points[best])
-    kept = {whole}
+    kept = set(_with_siblings(tree, whole, blocks, max(MIN_SIBLING_POINTS, SIBLING_SHARE * points[best])))
     for element in tree.elements:
-        if element.parent is whole.parent and _continues(element, whole, points.get(element, 0) >= wanted):
-            kept.add(element)
-        elif element.parent in kept and not _is_link_list(element, whole):
+        if element.parent in kept and not _is_link_list(element, whole):
             kept.add(element)
     return "\n".join(block.text for block in blocks if block.element in kept)
 
@@ -115,17 +115,17 @@ def _furniture(tree: PageTree) -> set[Element]:
 
 def _wrappers(tree: PageTree) -> set[Element]:
     """Elements that hold the article whatever they are called, such as a form around the whole page."""
-    holding = {tag: set() for tag in ("body", "main", "article", "h1", "p")}
-    for element in tree.elements:
+    holding = {tag: set() for tag in ("body", "main", "article", "h1")}
+    paragraphs = Counter()
+    for element in reversed(tree.elements):
+        paragraphs[element.parent] += paragraphs[element] + (element.tag == "p")
         if element.tag in holding:
-            for ancestor in _lineage(element):
-                if ancestor in holding[element.tag]:
-                    break
-                holding[element.tag].add(ancestor)
-    titled = holding["h1"] & holding["p"]
-    named = {element for element in titled if element.tag == "form" or _is_article(element)}
+            holders = holding[element.tag]
+            holders.update(takewhile(lambda ancestor: ancestor not in holders, _lineage(element)))
+    titled = {element for element in holding["h1"] if element.tag != "header"}
+    dominant = {element for element in titled if 2 * paragraphs[element] > paragraphs[None] or _is_article(element)}
     forms = {element for element in holding["article"] if element.tag == "form"}
-    return holding["body"] | holding["main"] | (titled & holding["article"]) | named | forms
+    return holding["body"] | holding["main"] | {element for element in dominant if paragraphs[element] > 1} | forms
 
 
 def _measured_blocks(tree: PageTree, furniture: set[Element]) -> list[Block]:
@@ -145,18 +145,19 @@ def _measured_blocks(tree: PageTree, furniture: set[Element]) -> list[Block]:
     return blocks
 
 
-def _points(blocks: list[Block]) -> dict[Element, float]:
+def _points(blocks: list[Block], shares: Sequence[float]) -> dict[Element, float]:
     points = defaultdict(float)
     for element, text in blocks:
         earned = min(len(text) / 25, 1) + min(len(text) // 100, 3) + sum(map(text.count, ",،，、"))
         is_paragraph = element.tag in PARAGRAPH_TAGS or (element.blocks == 1 and not _is_article(element))
         container = element.parent if is_paragraph and element.parent else element
-        for share, ancestor in zip(ANCESTOR_SHARES, _lineage(container)):
+        for share, ancestor in zip(shares, _lineage(container)):
             points[ancestor] += share * earned
     return points
 
 
-def _score(element: Element, points: float) -> float:
+def _score(element: Element, points: float, has_title: bool) -> float:
+    points *= TITLE_FACTOR if has_title else 1
     return (points + ARTICLE_BONUS * _is_article(element)) * (1 - element.link_density)
 
 
@@ -169,15 +170,28 @@ def _widened(best: Element) -> Element:
     return whole
 
 
-def _continues(sibling: Element, best: Element, scores_well: bool) -> bool:
-    """Whether a sibling of the best container carries on its text."""
-    if sibling.link_density > MAX_LINK_DENSITY / 2:
-        return False
-    alike = (sibling.tag, sibling.attributes.get("class")) == (best.tag, best.attributes.get("class"))
-    if best.tag in ("article", "main"):
-        return sibling.tag == "h1" or (alike and scores_well)
-    named_alike = alike and ("class" in best.attributes or best.tag == "section")
-    return scores_well or named_alike or sibling.tag in PARAGRAPH_TAGS
+def _with_siblings(tree: PageTree, best: Element, blocks: list[Block], wanted: float) -> list[Element]:
+    """The best container and the siblings that carry on its text.
+
+    A box must earn the ``wanted`` points with paragraphs of its own, which a list of teasers or replies does not.
+    """
+    own_points = _points(blocks, ANCESTOR_SHARES[:1])
+
+    def continues(sibling: Element) -> bool:
+        scores_well = own_points.get(sibling, 0) >= wanted
+        alike = (sibling.tag, sibling.attributes.get("class")) == (best.tag, best.attributes.get("class"))
+        if best.tag in ("article", "main"):
+            return alike and scores_well
+        if sibling.tag in PARAGRAPH_TAGS:
+            return sibling.tag == "h1" or sibling.chars >= MIN_SIBLING_CHARS
+        return scores_well or (alike and ("class" in best.attributes or best.tag == "section"))
+
+    row = [element for element in tree.elements if element.parent is best.parent]
+    row = [element for element in row if element is best or element.link_density <= MAX_LINK_DENSITY / 2]
+    parts = {place for place, element in enumerate(row) if element is best or continues(element)}
+    # Headings, short paragraphs and lists belong to the article if they stand between two of its parts.
+    between = range(min(parts), max(parts) + 1)
+    return [row[place] for place in between if place in parts or row[place].tag in PARAGRAPH_TAGS | PART_TAGS]
 
 
 def _is_link_list(element: Element, article: Element) -> bool:
