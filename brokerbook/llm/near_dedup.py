@@ -26,7 +26,7 @@ from xxhash import xxh3_128_digest
 from brokerbook.llm.arrays import GOLDEN, mix, sorted_distinct
 from brokerbook.llm.batches import computed, with_fields
 from brokerbook.llm.components import connected_components
-from brokerbook.llm.documents import attach, identity
+from brokerbook.llm.documents import attach, fetch, identity
 from brokerbook.llm.linking import BLOCK_MEMBERS, as_fraction, jaccard_at_least, link_groups, shared_groups
 from brokerbook.llm.words import Words, folding, hash_windows
 from brokerbook.operators.keyed import broadcast_if_few, first_per_key, lookup
@@ -161,8 +161,7 @@ def _confirmed_links(texts: DataFrame, clustered: DataFrame, minhash: MinHash, k
         return [[shingles.view(np.int64) for shingles in minhash.shingles(column)]]
 
     wanted = keep(clustered.select(*identity(), "node", "component", "n_shingles"))
-    fetched = lookup(texts, broadcast_if_few(wanted), list(identity()), "inner", match_nulls=True)
-    fetched = fetched.select("node", "text").dropDuplicates(["node"])
+    fetched = fetch(texts, wanted, list(identity())).select("node", "text").dropDuplicates(["node"])
     shingles = keep(with_fields(fetched, computed(full_sets, "payload array<long>", "text")).drop("text"))
     members = wanted.selectExpr("component AS group", "node", "8 * n_shingles AS bytes")
     similar = jaccard_at_least(as_fraction(minhash.threshold))

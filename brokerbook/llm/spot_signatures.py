@@ -120,7 +120,8 @@ def _partitioned_prefixes(sets: DataFrame, threshold: float) -> DataFrame:
     share = as_fraction(threshold)
     entries = sets.select("node", "size", F.explode("payload").alias("signature"))
     counted = lookup(entries, entries.groupBy("signature").agg(F.count("*").alias("sets")), ["signature"], "inner")
-    ranked = counted.groupBy("node", "size").agg(F.sort_array(F.collect_list(F.struct("sets", "signature"))).alias("all"))
+    rarest_first = F.sort_array(F.collect_list(F.struct("sets", "signature")))
+    ranked = counted.groupBy("node", "size").agg(rarest_first.alias("all"))
     spare = F.expr(f"size * {share.denominator - share.numerator}L div {share.denominator}").cast("int")
     prefixes = ranked.select("node", "size", F.inline(F.slice("all", 1, spare + 1))).where("sets > 1")
     partition = length_partition(F.col("size"), threshold)
