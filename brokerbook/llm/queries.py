@@ -16,11 +16,12 @@ from brokerbook.llm.documents import read_table
 from brokerbook.llm.language import fit_prototypes, identify_language
 from brokerbook.llm.learning import in_fold
 from brokerbook.llm.line_dedup import remove_repeated_lines
-from brokerbook.llm.line_quality import fit_line_model, judge_documents
+from brokerbook.llm.line_quality import UNTRAINED, fit_line_model, judge_documents
 from brokerbook.llm.main_text import extract_main_text
 from brokerbook.llm.near_dedup import MinHash, near_duplicate_groups
 from brokerbook.llm.spot_signatures import match_fingerprints
 from brokerbook.llm.toxicity import fit_toxicity, score_toxicity
+from brokerbook.sources.filesystem import FileSystem
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -32,10 +33,16 @@ def production_vocabulary(folder: str | None = None) -> Vocabulary:
     return Vocabulary(Path(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
 
 
+def sql_for(name: str) -> str:
+    """The DuckDB statement of that name, over a view named ``documents``."""
+    return Path(__file__).with_name(f"{name}.sql").read_text(encoding="utf-8")
+
+
 def line_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's basic counts, its share of content lines, and whether it is kept."""
-    documents = read_table(spark, folder, "documents").select("doc_id", "text")
-    model = fit_line_model(documents, read_table(spark, folder, "labels"))
+    """Each document's basic counts, its share of content lines, and whether it is kept. Labels are optional."""
+    documents, model = read_table(spark, folder, "documents").select("doc_id", "text"), UNTRAINED
+    if FileSystem(spark, folder).exists(f"{folder}/labels.parquet"):
+        model = fit_line_model(documents, read_table(spark, folder, "labels"))
     return judge_documents(documents, model).drop("text", "content_lines")
 
 
