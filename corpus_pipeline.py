@@ -7,6 +7,8 @@ through every stage; the operators' docstrings say how.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from brokerbook.llm.line_dedup import remove_repeated_lines
 from brokerbook.llm.near_dedup import drop_near_duplicates
 from brokerbook.llm.queries import MIX_BUDGET, SOURCE_WEIGHTS, production_vocabulary
 from brokerbook.llm.words import WORD_PATTERN
+from brokerbook.session import build_session
 from brokerbook.sources.scratch import materialize
 
 
@@ -71,6 +74,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    """Run the pipeline on the folders that the command line names."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into a filtered, mixed table of token ids.")
+    parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new Parquet folder for the encoded documents")
+    options = parser.parse_args()
+    run(build_session(), options.tables).write.parquet(options.output)
+
+
 def _set_aside(docs: DataFrame, *needed: str) -> DataFrame:
     """Rename all columns but the needed ones by position, so that an operator's own columns replace none."""
     return docs.toDF(*(name if name in needed else f"column_{number}" for number, name in enumerate(docs.columns)))
@@ -79,3 +91,7 @@ def _set_aside(docs: DataFrame, *needed: str) -> DataFrame:
 def _restored(rows: DataFrame, docs: DataFrame) -> DataFrame:
     """Undo :func:`_set_aside`, without the columns that were added since."""
     return rows.select(*rows.columns[: len(docs.columns)]).toDF(*docs.columns)
+
+
+if __name__ == "__main__":
+    main()
