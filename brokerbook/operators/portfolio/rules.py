@@ -6,13 +6,14 @@ Each movement sees what the earlier ones did, so these rules run row by row insi
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections import Counter, defaultdict, namedtuple
+from collections import defaultdict, namedtuple
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from datetime import date, timedelta
 from operator import attrgetter
 
 from brokerbook.operators.portfolio.donors import NO_RATES, Donors, Rates, highest_first
+from brokerbook.operators.portfolio.tally import Tally
 
 # Movement types; every other type amends.
 RENEWAL = 2
@@ -47,20 +48,31 @@ class Cover(ABC):
 
     def __init__(self):
         self.holdings = set()
-        self.by_start = defaultdict(set)
         self.transfers = set()
+        self.by_effect = defaultdict(set)
+        self.by_expiry = defaultdict(set)
+        self.expiries = defaultdict(Tally)
+        self.handover = None
 
     def add(self, holding: Holding) -> None:
         """Take a holding into the cover."""
+        terms, year = holding.terms, self._term_year(holding.terms)
         self.holdings.add(holding)
-        self.by_start[holding.terms.position_name, holding.terms.start_date].add(holding)
-        if holding.terms.active == PENDING_TRANSFER:
+        self.by_effect[_effect_key(terms)].add(holding)
+        if terms.expiry_date is not None:
+            self.by_expiry[year, terms.expiry_date].add(holding)
+            self.expiries[year].add(terms.expiry_date)
+        if terms.active == PENDING_TRANSFER:
             self.transfers.add(holding)
 
     def remove(self, holding: Holding) -> None:
         """Take a holding out of the cover."""
+        terms, year = holding.terms, self._term_year(holding.terms)
         self.holdings.remove(holding)
-        self.by_start[holding.terms.position_name, holding.terms.start_date].remove(holding)
+        self.by_effect[_effect_key(terms)].remove(holding)
+        if terms.expiry_date is not None:
+            self.by_expiry[year, terms.expiry_date].remove(holding)
+            self.expiries[year].remove(terms.expiry_date)
         self.transfers.discard(holding)
 
     def rewrite(self, holdings: Collection[Holding], terms: Terms) -> None:
@@ -81,30 +93,31 @@ class Cover(ABC):
 
     def amend(self, new: Terms, date_change: bool = False) -> None:
         """Overwrite the broker's rows for this term, or insert one. An earlier expiry brings transfers forward."""
-        term = new.position_name, new.start_date
-        own = () if None in term else self.by_start[term]
-
-        def expiry_to_change(holding: Holding) -> date | None:
-            return holding.terms.expiry_date if date_change and self.same_year(holding.terms, new) else None
-
-        if date_change and any((expiry_to_change(holding) or date.min) > new.expiry_date for holding in own):
-            handover = new.expiry_date + timedelta(days=1)
-            for holding in list(self.transfers):
-                self.rewrite([holding], holding.terms._replace(start_date=handover, effect_date=handover))
-
-        found = [
-            holding
-            for holding in own
-            if _same(holding.terms.effect_date, new.effect_date) or expiry_to_change(holding) == new.expiry_date
-        ]
+        effect, year = _effect_key(new), self._term_year(new)
+        redates = date_change and None not in year
+        if redates and (self.expiries[year].highest() or date.min) > new.expiry_date:
+            self._hand_over_on(new.expiry_date + timedelta(days=1))
+        found = set() if None in effect else set(self.by_effect[effect])
+        if redates:
+            found |= self.by_expiry[year, new.expiry_date]
         if found:
             self.rewrite(found, new)
         else:
             self.insert(new)
 
+    def _hand_over_on(self, day: date) -> None:
+        # No movement makes a pending transfer, so all of them still start on the last day given.
+        if day != self.handover:
+            self.handover = day
+            for holding in list(self.transfers):
+                self.rewrite([holding], holding.terms._replace(start_date=day, effect_date=day))
+
+    def _term_year(self, terms: Terms) -> tuple:
+        return terms.position_name, terms.start_date, self.year_of(terms)
+
     @abstractmethod
-    def same_year(self, stored: Terms, new: Terms) -> bool:
-        """Whether a date change can concern the stored terms."""
+    def year_of(self, terms: Terms) -> int | None:
+        """The year within which a date change concerns stored terms."""
 
     @abstractmethod
     def insert(self, new: Terms) -> None:
@@ -120,32 +133,34 @@ class CreditPolicy(Cover):
 
     def __init__(self):
         super().__init__()
-        self.years = Counter()
+        self.years = Tally()
         self.by_year = defaultdict(set)
-        self.broker_terms = defaultdict(lambda: defaultdict(Counter))
+        self.broker_terms = defaultdict(lambda: defaultdict(Tally))
         self.donors = defaultdict(lambda: Donors(self.holdings.__contains__))
 
     def add(self, holding: Holding) -> None:
         super().add(holding)
         terms = holding.terms
-        self.years[terms.policy_year] += 1
+        if terms.policy_year is not None:
+            self.years.add(terms.policy_year)
         self.by_year[terms.policy_year, terms.position_name].add(holding)
-        self.broker_terms[terms.policy_year, terms.active][terms.position_name][_sortable_term(terms)] += 1
+        self.broker_terms[terms.policy_year, terms.active][terms.position_name].add(_sortable_term(terms))
         if terms.position_name is not None:
             self.donors[terms.position_name].offer(terms.expiry_date, holding.best_rates, holding)
 
     def remove(self, holding: Holding) -> None:
         super().remove(holding)
         terms = holding.terms
-        _count_down(self.years, terms.policy_year)
+        if terms.policy_year is not None:
+            self.years.remove(terms.policy_year)
         self.by_year[terms.policy_year, terms.position_name].remove(holding)
         brokers = self.broker_terms[terms.policy_year, terms.active]
-        _count_down(brokers[terms.position_name], _sortable_term(terms))
+        brokers[terms.position_name].remove(_sortable_term(terms))
         if not brokers[terms.position_name]:
             del brokers[terms.position_name]
 
-    def same_year(self, stored: Terms, new: Terms) -> bool:
-        return _same(stored.policy_year, new.policy_year)
+    def year_of(self, terms: Terms) -> int | None:
+        return terms.policy_year
 
     def insert(self, new: Terms) -> None:
         rates = self.donors[new.position_name].best()
@@ -153,9 +168,9 @@ class CreditPolicy(Cover):
 
     def renew(self, new: Terms) -> None:
         """Renew for the latest year's transfer brokers, else its active ones, else the movement's own."""
-        year = max(self.years.keys() - {None}, default=None)
+        year = self.years.highest()
         sources = {} if year is None else self.broker_terms[year, PENDING_TRANSFER] or self.broker_terms[year, ACTIVE]
-        latest_terms = {position: max(held) for position, held in sources.items() if position is not None}
+        latest_terms = {position: held.highest() for position, held in sources.items() if position is not None}
         for position, (_, start, _, end) in (latest_terms or {new.position_name: _sortable_term(new)}).items():
             renewed = new._replace(position_name=position)
             if start and new.start_date and start > new.start_date:
@@ -181,6 +196,15 @@ class Bond(Cover):
         super().__init__()
         self.now = None
         self.ended = []
+        self.brokers = defaultdict(Tally)
+
+    def add(self, holding: Holding) -> None:
+        super().add(holding)
+        self.brokers[holding.terms.active].add(holding.terms.position_name)
+
+    def remove(self, holding: Holding) -> None:
+        super().remove(holding)
+        self.brokers[holding.terms.active].remove(holding.terms.position_name)
 
     def rewrite(self, holdings: Collection[Holding], terms: Terms) -> None:
         for holding in holdings:
@@ -189,16 +213,16 @@ class Bond(Cover):
                 holding.rows = [(*row[:-1], self.now) for row in holding.rows]
         super().rewrite(holdings, terms)
 
-    def same_year(self, stored: Terms, new: Terms) -> bool:
-        return True
+    def year_of(self, terms: Terms) -> int:
+        return 0
 
     def insert(self, new: Terms) -> None:
         self.add(Holding(new, [(None, *NO_RATES, self.now, self.now)]))
 
     def renew(self, new: Terms) -> None:
         """Renew for the transfer brokers, else the active ones, else the movement's own."""
-        sources = self.transfers or [holding for holding in self.holdings if holding.terms.active == ACTIVE]
-        for position in {holding.terms.position_name for holding in sources} - {None} or [new.position_name]:
+        sources = self.brokers[PENDING_TRANSFER] or self.brokers[ACTIVE]
+        for position in set(sources) - {None} or [new.position_name]:
             self.amend(new._replace(position_name=position))
 
 
@@ -238,16 +262,10 @@ def _terms(record: tuple) -> Terms:
     return Terms(*_term_values(record), record.details)
 
 
-def _same(stored: object, new: object) -> bool:
-    return stored is not None and stored == new
+def _effect_key(terms: Terms) -> tuple:
+    return terms.position_name, terms.start_date, terms.effect_date
 
 
 def _sortable_term(terms: Terms) -> tuple:
     """The broker's start and end, each behind a flag that makes a null sort lowest."""
     return terms.start_date is not None, terms.start_date, terms.end_date is not None, terms.end_date
-
-
-def _count_down(counts: Counter, key: object) -> None:
-    counts[key] -= 1
-    if not counts[key]:
-        del counts[key]

@@ -1,6 +1,7 @@
 """The parallel portfolio merge gives exactly what applying the movements one by one gives."""
 
 import random
+import time
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 from decimal import Decimal
@@ -8,6 +9,7 @@ from decimal import Decimal
 import pytest
 
 from brokerbook.operators.portfolio.merge import merge_credit, merge_surety
+from brokerbook.operators.portfolio.rules import ACTIVE, Bond, CreditPolicy, Terms
 from brokerbook.plans.portfolio import queries
 from brokerbook.plans.portfolio.queries import CREDIT_COLUMNS, SURETY_COLUMNS
 from brokerbook.plans.streams.queries import stream_credit_portfolio, stream_surety_portfolio
@@ -86,6 +88,19 @@ def test_surety_merge_equals_one_by_one(spark, seed, policies, bonds, expiries,
     assert merged == as_bag(apply_surety(dicts(stored), dicts(movements)), SURETY_COLUMNS)
 
 
+@pytest.mark.parametrize("kind", [CreditPolicy, Bond])
+def test_the_time_for_one_busy_cover_grows_about_in_proportion(kind):
+    def seconds(count):
+        cover, first, started = kind(), date(2000, 1, 1), time.thread_time()
+        for n in range(count):
+            day, movement_type = first + timedelta(days=n), 1 + n % 4
+            year, start = 1 if movement_type == 2 else 2, day if kind is Bond else first
+            cover.apply(movement_type, Terms(year, "0001-0000", day, day, start, day, ACTIVE, None))
+        return time.thread_time() - started
+
+    assert seconds(100_000) < 40 * seconds(10_000)
+
+
 def test_a_rate_passes_along_a_chain_of_new_bonds_after_its_first_donor_is_cut_short(spark):
     cover = {"policy_no": "1", "product_id": "P", "position_name": "0001-0000", "effect_date": "2024-01-01"}
     held = cover | {"business_line": "CAUCION", "start_date": "2024-01-01", "host_bond_no": "9"}
