@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from brokerbook.codes import PENDING
 from brokerbook.jobs.outbox import PURGED_TRANSACTIONS, open_transactions
 from brokerbook.jobs.stage import TXN_KEY, Stage, next_batch_name
-from brokerbook.operators.instalments import PAYABLE, STAGED, flag_restaged, instalment_transactions, is_due
-from brokerbook.operators.keyed import lookup
+from brokerbook.operators.instalments import LINE_KEY, PAYABLE, STAGED, flag_restaged, instalment_transactions, is_due
+from brokerbook.operators.keyed import lookup, matching, without
 from brokerbook.operators.transactions import STAGE_KEY, list_assignments
 from brokerbook.sources.scratch import materialize
 from brokerbook.sources.tables import Tables
@@ -20,6 +20,7 @@ from brokerbook.sources.warehouse import Table, Transaction, Warehouse
 INSTALMENTS = Table("instalments")
 UNSENT_TRANSACTIONS = Table("unsent_transactions")
 UNSENT_ASSIGNMENTS = Table("unsent_assignments")
+SUPERSEDED = Table("superseded_instalment_transactions")
 STAGE = Stage("instalment", ("stage_id",), TXN_KEY, ("position_name",))
 
 
@@ -29,8 +30,10 @@ def stage_instalments(warehouse: Warehouse, inputs: Tables, run_day: date) -> st
         batch = next_batch_name(run, STAGE.transactions, "INSTALMENTS", run_day)
         instalments = _current_instalments(run, inputs)
         due = instalment_transactions(instalments, run_day)
-        due = due.withColumns({"batch": F.lit(batch), "stage_id": F.monotonically_increasing_id()})
-        purge_earlier_copies(run, inputs, STAGE.replace(run, due, [batch]))
+        identified = {"batch": F.lit(batch), "stage_id": F.monotonically_increasing_id()}
+        if run.has(STAGE.transactions):
+            _purge_own_copies(run, due)
+        purge_earlier_copies(run, inputs, STAGE.replace(run, due.withColumns(identified), [batch]))
 
         staged_in = F.when(is_due(run_day), batch).otherwise(F.col("staged_in"))
         run.overwrite(INSTALMENTS, _with_staged_status(instalments.withColumn("staged_in", staged_in)))
@@ -46,17 +49,27 @@ def purge_earlier_copies(run: Transaction, inputs: Tables, due: DataFrame) -> No
     run.overwrite(UNSENT_ASSIGNMENTS, list_assignments(remaining, *STAGE_KEY))
 
 
+def _purge_own_copies(run: Transaction, due: DataFrame) -> None:
+    """Take what earlier runs staged under the key of a due transaction out of their batches, and keep it aside."""
+    copies = materialize(matching(STAGE.read(run), due, LINE_KEY))
+    if batches := [row.batch for row in copies.select("batch").distinct().collect()]:
+        run.append(SUPERSEDED, copies)
+        for table in (STAGE.transactions, STAGE.assignments):
+            run.replace(table, without(run.read(table, batches), copies, LINE_KEY), batches)
+
+
 def _current_instalments(run: Transaction, inputs: Tables) -> DataFrame:
     """The input instalments with ``staged_in``, the batch of the earlier run that staged them, if any.
 
-    Instalments have no key, so one is recognised by all its values but the status.
+    Instalments have no key. One is recognised by its concept and its planned date, or its actual date if it has
+    no planned one, so editing any other value does not stage it again.
     """
     if not run.has(INSTALMENTS):
         return inputs.instalments.withColumn("staged_in", F.lit(None).cast("string"))
-    given = inputs.instalments.drop("staged_in")
-    identity = [name for name in given.columns if name != "status"]
-    staged = run.read(INSTALMENTS).groupBy(*identity).agg(F.min("staged_in").alias("staged_in"))
-    return _with_staged_status(lookup(given, staged, identity, match_nulls=True))
+    day = F.coalesce("planned_date", "actual_date")
+    staged = run.read(INSTALMENTS).groupBy("concept_code", day.alias("day")).agg(F.min("staged_in").alias("staged_in"))
+    identity = {"concept_code": "concept_code", "day": day}
+    return _with_staged_status(lookup(inputs.instalments.drop("staged_in"), staged, identity, match_nulls=True))
 
 
 def _with_staged_status(instalments: DataFrame) -> DataFrame:

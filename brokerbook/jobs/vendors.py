@@ -7,25 +7,31 @@ from pyspark.sql import functions as F
 
 from brokerbook.codes import SENT
 from brokerbook.operators.keyed import without
-from brokerbook.operators.vendors import UNSENT, distinct_cases, update_queue, vendor_records
+from brokerbook.operators.rows import stack
+from brokerbook.operators.vendors import UNSENT, distinct_cases, removals_by, update_queue, vendor_records
 from brokerbook.sources.scratch import materialize
 from brokerbook.sources.tables import Tables
 from brokerbook.sources.warehouse import Table, Warehouse
 
 QUEUE = Table("vendor_queue", slice_by="state")
 APPLIED_CASES = Table("vendor_cases")
+REMOVALS = Table("vendor_removals")
 
 
 def sync_vendor_queue(warehouse: Warehouse, inputs: Tables) -> None:
     """Apply every form not applied before, be it a new broker, a modification or a new sub-key.
 
-    Only the unsent part of the queue is read and rewritten, so sent rows can never be replaced.
+    Only the unsent part of the queue is read and rewritten, so sent rows can never be replaced. Forms count
+    by their own time: one that comes in after a newer form has replaced it is never queued.
     """
     with warehouse.transaction() as run:
         cases = without(distinct_cases(inputs.vendor_changes), run.read_or(APPLIED_CASES), ["case_id"])
         run.append(APPLIED_CASES, cases.select("case_id"))
         unsent = run.read(QUEUE, [UNSENT]) if run.has(QUEUE) else None
-        run.replace(QUEUE, update_queue(unsent, materialize(vendor_records(cases, inputs.classifiers))), [UNSENT])
+        records = materialize(vendor_records(cases, inputs.classifiers))
+        removals = [removals_by(records), *([run.read(REMOVALS)] if run.has(REMOVALS) else [])]
+        run.append(REMOVALS, removals[0])
+        run.replace(QUEUE, update_queue(unsent, records, stack(removals)), [UNSENT])
 
 
 def drain_vendor_queue(warehouse: Warehouse) -> DataFrame:

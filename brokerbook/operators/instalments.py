@@ -31,6 +31,9 @@ OTHER_EVENTS = {
     "GESTION_DE_BENEFICIOS_SOCIALES": "BS",
 }
 
+# A transaction supersedes any earlier one with the same values of these.
+LINE_KEY = ("order_id", "line_no", "subline")
+
 INSTALMENT_SUBLINE = "0"
 INSTALMENT_CURRENCY = "EUR"
 
@@ -67,4 +70,4 @@ def instalment_transactions(instalments: DataFrame, run_day: date) -> DataFrame:
 def flag_restaged(txns: DataFrame, restaged: DataFrame) -> DataFrame:
     """The unsent transactions, with ``removed`` true for those that a restaged instalment supersedes."""
     unsent = txns.where(F.col("stage_status") == PENDING)
-    return flag_matching(unsent, restaged, ["order_id", "line_no", "subline"], "removed")
+    return flag_matching(unsent, restaged, LINE_KEY, "removed")

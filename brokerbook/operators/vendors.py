@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brokerbook.codes import HOME_UNITS, SPAIN
-from brokerbook.functions.logic import decode, first_match
+from brokerbook.functions.logic import decode, first_match, is_true
 from brokerbook.functions.text import empty_to_null, trim_and_cut, zero_pad
 from brokerbook.operators.classifiers import classify, live
 from brokerbook.operators.keyed import lookup
@@ -18,6 +18,9 @@ NEW_BROKER = "ALTA"
 MODIFICATION = "MODIFICACION"
 NEW_SUBKEY = "SUBCLAVE"
 
+# A new broker replaces the queued rows with its tax id, and a modification those of its vendor and entity.
+REPLACED_BY = {NEW_BROKER: ("tax_id",), MODIFICATION: ("host_code", "entity")}
+
 UNSENT = "PTE_ENVIO"
 BANK_NOT_FOUND = "NO_ENCONTRADO"
 
@@ -111,15 +114,21 @@ def vendor_records(cases: DataFrame, classifiers: DataFrame) -> DataFrame:
     return rows.withColumns(cleaned).selectExpr(*columns)
 
 
-def update_queue(queue: DataFrame | None, records: DataFrame) -> DataFrame:
-    """Add the records to the unsent ``queue`` in form order, dropping every row that a later form replaces.
+def removals_by(records: DataFrame) -> DataFrame:
+    """What must be remembered of the records whose forms replace older rows."""
+    keys = [name for key in REPLACED_BY.values() for name in key]
+    return records.where(F.col("change_kind").isin(*REPLACED_BY)).select("change_kind", *keys, "changed_at", "case_id")
+
+
+def update_queue(queue: DataFrame | None, records: DataFrame, removals: DataFrame) -> DataFrame:
+    """Add the records to the unsent ``queue``, and drop every row that a later form replaces.
 
-    A new broker replaces the rows with its tax id, and a modification those of its vendor and entity. A
-    removal stands whatever happens to the form later, so only the last such form per key matters.
+    ``removals`` are those of all forms so far. A removal stands whatever happens to its form later, so only the
+    last one per key matters, and the order in which the forms were received does not.
     """
-    records = records.withColumns({"state": F.lit(UNSENT), "arrival": F.struct("changed_at", "case_id")})
+    records, arrival = records.withColumn("state", F.lit(UNSENT)), F.struct("changed_at", "case_id")
     rows = records if queue is None else stack([records, queue])
-    for kind, key in ((NEW_BROKER, ["tax_id"]), (MODIFICATION, ["host_code", "entity"])):
-        last_forms = records.where(F.col("change_kind") == kind).groupBy(*key).agg(F.max("arrival").alias("last_form"))
-        rows = lookup(rows, last_forms, key).where("last_form IS NULL OR arrival >= last_form").drop("last_form")
-    return rows.drop("arrival")
+    for kind, key in REPLACED_BY.items():
+        last_forms = removals.where(F.col("change_kind") == kind).groupBy(*key).agg(F.max(arrival).alias("last_form"))
+        rows = lookup(rows, last_forms, key).where(~is_true(arrival < F.col("last_form"))).drop("last_form")
+    return rows
