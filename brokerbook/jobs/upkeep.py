@@ -6,10 +6,10 @@ from calendar import monthrange
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brokerbook.functions.logic import is_true
+from brokerbook.sources.scratch import materialize
 from brokerbook.sources.tables import Tables
 from brokerbook.sources.warehouse import Table, Warehouse
 
@@ -68,20 +68,17 @@ def retire_backups(warehouse: Warehouse, table_name: str, days: list[date]) -> N
         run.withdraw(backups_of(table_name), [day.isoformat() for day in days])
 
 
-def append_log(warehouse: Warehouse, rows: DataFrame) -> None:
-    """Add rows to the live log."""
-    with warehouse.transaction() as run:
-        run.append(LIVE_LOG, rows)
-
-
 def archive_log(warehouse: Warehouse, inputs: Tables, run_day: date, days: int, *, recent: bool = True) -> None:
     """Move the log rows of the last ``days`` days to the history; with ``recent=False``, the older rows instead.
 
-    Until the warehouse has a live log, the ``events`` input is taken as its content.
+    The live log first takes in the rows of the ``events`` input that neither table holds yet, counting repeats.
     """
     midnight = F.lit(run_day - timedelta(days=days)).cast("timestamp_ntz")
     moves = F.col("ts") >= midnight if recent else F.col("ts") < midnight
     with warehouse.transaction() as run:
-        log = run.read(LIVE_LOG) if run.has(LIVE_LOG) else inputs.events
+        log = inputs.events
+        if run.has(LIVE_LOG):
+            live = run.read(LIVE_LOG)
+            log = live.union(materialize(log.exceptAll(live.union(run.read(LOG_HISTORY)))))
         run.append(LOG_HISTORY, log.where(moves))
         run.overwrite(LIVE_LOG, log.where(~is_true(moves)))

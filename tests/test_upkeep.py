@@ -58,5 +58,7 @@ def test_the_log_archive_loses_and_doubles_no_row(spark, warehouse, recent, move
     assert bag(history, "event_id") == moved
     assert bag(history) + bag(live) == bag(inputs.events)
 
-    upkeep.append_log(warehouse, inputs.events)
-    assert bag(warehouse.read(upkeep.LIVE_LOG)) == bag(live) + bag(inputs.events)
+    grown = inputs.replacing(events=inputs.events.union(inputs.events))
+    upkeep.archive_log(warehouse, grown, date(2024, 1, 30), 7, recent=recent)
+    assert bag(warehouse.read(upkeep.LOG_HISTORY)) == bag(history) + bag(history)
+    assert bag(warehouse.read(upkeep.LIVE_LOG)) == bag(live) + bag(live)
