@@ -29,6 +29,11 @@ GRID_CAPACITY = 58_000
 ANY_LINE = "AMBOS"
 
 PORTFOLIO_ORDER = names("position_name policy_no product_id host_bond_no start_date end_date share_pct active")
+PORTFOLIO_DETAILS = names("""
+    business_line holder_tax_id holder_name policy_year bond_no effect_date expiry_date special_issue_rate
+    special_renewal_rate
+""")
+PLAN_COLUMNS = names("position_name territory business_line product_id valid_from valid_to issue_rate renewal_rate")
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -92,61 +97,95 @@ class PlanSearch:
         return all_of([_in_force(self.day), _visible_to(self.user), *filters])
 
 
-def search_portfolio(portfolio: DataFrame, brokers: DataFrame, searches: Mapping[str, PortfolioSearch]) -> DataFrame:
-    """The portfolio rows that each named search finds, ordered by broker and policy and cut into pages."""
+def search_portfolio(
+    portfolio: DataFrame,
+    brokers: DataFrame,
+    searches: Mapping[str, PortfolioSearch],
+    details: Sequence[str] = PORTFOLIO_DETAILS,
+) -> DataFrame:
+    """The portfolio rows that each named search finds, ordered by broker and policy and cut into pages.
+
+    ``details`` are the portfolio columns to show after those that the rows are ordered by.
+    """
+    paged = _paginate(_found_rows(portfolio, brokers, searches, details), [*PORTFOLIO_ORDER, *details, "copy"])
+    return paged.select("search_name", "result_no", "page_no", *_portfolio_columns(details))
+
+
+def portfolio_page(portfolio: DataFrame, brokers: DataFrame, search: PortfolioSearch, page_no: int = 1) -> DataFrame:
+    """One page of one search. Each task keeps only its first rows, so an early page needs no sort of them all."""
+    found = _found_rows(portfolio, brokers, {"": search}, PORTFOLIO_DETAILS)
+    shown = _one_page(found, [*PORTFOLIO_ORDER, *PORTFOLIO_DETAILS], page_no)
+    return shown.select(*_portfolio_columns(PORTFOLIO_DETAILS))
+
+
+def search_plans(brokers: DataFrame, searches: Mapping[str, PlanSearch]) -> DataFrame:
+    """The commission rates that each named search finds, ordered by broker and cut into pages."""
+    paged = _paginate(_found_plans(brokers, searches), _plan_order())
+    within_cap = (F.col("result_no") <= GRID_CAPACITY).alias("within_cap")
+    return paged.select("search_name", "result_no", "page_no", within_cap, *PLAN_COLUMNS)
+
+
+def plan_page(brokers: DataFrame, search: PlanSearch, page_no: int = 1) -> DataFrame:
+    """One page of one search for commission rates, found as in :func:`portfolio_page`."""
+    return _one_page(_found_plans(brokers, {"": search}), _plan_order(), page_no).select(*PLAN_COLUMNS)
+
+
+def search_brokers(brokers: DataFrame, texts: Sequence[str], users: Mapping[str, User]) -> DataFrame:
+    """For each text and named user, the visible brokers whose key, tax id or name contains it in any case."""
+    found = _found_brokers(brokers, texts, users)
+    return number_rows(found, ["search_text", "user_scope"], ["label", "position_id"], "result_no")
+
+
+def find_brokers(brokers: DataFrame, text: str, department: str, role: str, name: str | None = None) -> DataFrame:
+    """One user's search of the broker directory, in label order."""
+    found = _found_brokers(brokers, [text], {role: User(department, role, name)})
+    return found.select("position_id", "label").orderBy("label", "position_id")
+
+
+def page(results: DataFrame, page_no: int) -> DataFrame:
+    """One page of each search's results, in order."""
+    return results.where(F.col("page_no") == page_no).orderBy("search_name", "result_no")
+
+
+def _found_rows(
+    portfolio: DataFrame, brokers: DataFrame, searches: Mapping[str, PortfolioSearch], details: Sequence[str]
+) -> DataFrame:
     filters = {name: search.matches() for name, search in searches.items()}
     # Straight after the scan this id is stable under retries. It lets copies of one row spread over ranges.
     rows = portfolio.where(any_of(filters.values())).withColumn("copy", F.monotonically_increasing_id())
     rows = with_broker_by_name(rows, brokers, "first_name", "surname", "territory", "manager")
     found = _tag(rows, "search_name", {name: filters[name] & _visible_to(searches[name].user) for name in searches})
-
     broker_name = F.concat(null_to_empty("first_name"), F.lit(" "), null_to_empty("surname"))
-    found = found.select("search_name", *PORTFOLIO_ORDER, broker_name.alias("broker_name"), "copy")
-    paged = _paginate(found, [*PORTFOLIO_ORDER, "copy"])
-    return paged.select("search_name", "result_no", "page_no", "position_name", "broker_name", *PORTFOLIO_ORDER[1:])
+    return found.withColumn("broker_name", broker_name).select("search_name", *_portfolio_columns(details), "copy")
 
 
-def search_plans(brokers: DataFrame, searches: Mapping[str, PlanSearch]) -> DataFrame:
-    """The commission rates that each named search finds, ordered by broker and cut into pages."""
+def _portfolio_columns(details: Sequence[str]) -> list[str]:
+    return ["position_name", "broker_name", *PORTFOLIO_ORDER[1:], *details]
+
+
+def _found_plans(brokers: DataFrame, searches: Mapping[str, PlanSearch]) -> DataFrame:
     broker = ["position_id", "position_name", "business_unit", "territory", "manager"]
     plans = brokers.selectExpr(*broker, "posexplode(plans) AS (place, plan)").selectExpr(*broker, "place", "plan.*")
     found = _tag(plans, "search_name", {name: search.matches() for name, search in searches.items()})
-    order = ["position_name", F.desc_nulls_last("business_line"), "position_id", "place"]
-    return _paginate(found.drop("business_unit", "manager"), order).select(
-        "search_name",
-        "result_no",
-        "page_no",
-        (F.col("result_no") <= GRID_CAPACITY).alias("within_cap"),
-        "position_name",
-        "territory",
-        "business_line",
-        "product_id",
-        F.date_format("start_date", "dd/MM/yyyy").alias("valid_from"),
-        F.date_format("end_date", "dd/MM/yyyy").alias("valid_to"),
-        "issue_rate",
-        "renewal_rate",
-    )
+    days = {"valid_from": "start_date", "valid_to": "end_date"}
+    shown = found.withColumns({name: F.date_format(day, "dd/MM/yyyy") for name, day in days.items()})
+    return shown.select("search_name", *PLAN_COLUMNS, "position_id", "place")
 
 
-def search_brokers(brokers: DataFrame, texts: Sequence[str], users: Mapping[str, User]) -> DataFrame:
-    """For each text and named user, the visible brokers whose key, tax id or name contains it in any case."""
+def _plan_order() -> list[ColumnOrName]:
+    return ["position_name", F.desc_nulls_last("business_line"), "position_id", "place"]
+
+
+def _found_brokers(brokers: DataFrame, texts: Sequence[str], users: Mapping[str, User]) -> DataFrame:
     label = F.expr("broker || '-' || subkey || ' ' || tax_id || ' ' || coalesce(first_name, '') || ' ' || surname")
     contains = {text: F.contains(F.lower("label"), F.lower(F.lit(text))) for text in texts}
     found = _tag(brokers.withColumn("label", label), "search_text", contains)
     found = _tag(found, "user_scope", {name: user.sees() for name, user in users.items()})
-    search = ["search_text", "user_scope"]
-    return number_rows(found.select(*search, "position_id", "label"), search, ["label", "position_id"], "result_no")
-
-
-def find_brokers(brokers: DataFrame, text: str, department: str, role: str, name: str | None = None) -> DataFrame:
-    """One user's search of the broker directory, in label order."""
-    found = search_brokers(brokers, [text], {role: User(department, role, name)})
-    return found.select("result_no", "position_id", "label").orderBy("result_no")
+    return found.select("search_text", "user_scope", "position_id", "label")
 
 
-def page(results: DataFrame, page_no: int) -> DataFrame:
-    """One page of each search's results, in order."""
-    return results.where(F.col("page_no") == page_no).orderBy("search_name", "result_no")
+def _one_page(found: DataFrame, order: Sequence[ColumnOrName], page_no: int) -> DataFrame:
+    return found.orderBy(*order).offset((page_no - 1) * PAGE_SIZE).limit(PAGE_SIZE)
 
 
 def _equal_to(**values: str | None) -> list[Column]:

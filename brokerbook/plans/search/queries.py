@@ -36,7 +36,7 @@ BROKER_USERS = {
 def portfolio_search(spark: SparkSession, folder: str) -> DataFrame:
     """All pages of the saved portfolio searches."""
     inputs = Tables(spark, folder)
-    return search_portfolio(inputs.portfolio, inputs.brokers, PORTFOLIO_SEARCHES)
+    return search_portfolio(inputs.portfolio, inputs.brokers, PORTFOLIO_SEARCHES, details=())
 
 
 def commission_plan_search(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,16 @@ from datetime import date
 import pytest
 
 from brokerbook.operators.access import User, visible_totals
-from brokerbook.operators.search import PlanSearch, PortfolioSearch, find_brokers, page, search_plans, search_portfolio
+from brokerbook.operators.search import (
+    PlanSearch,
+    PortfolioSearch,
+    find_brokers,
+    page,
+    plan_page,
+    portfolio_page,
+    search_plans,
+    search_portfolio,
+)
 from tests.samples import broker
 from tests.support import MANY_TASKS, bag, by_key, frame, make_tables, settings
 
@@ -99,3 +108,13 @@ def test_totals_for_a_table_of_users(spark):
         "d": (1, 1, 10),
         "e": (0, 0, 0),
     }
+
+
+def test_one_page_is_found_without_numbering_all_rows_and_shows_the_policy(spark):
+    policy = {"business_line": "CAUCION", "holder_name": "Ana", "bond_no": "7", "special_issue_rate": "0.5"}
+    plans = [{"start_date": "2024-01-01", "end_date": "2200-01-01", "product_id": str(n)} for n in range(1001)]
+    rows = [policy | {"policy_no": f"{n:08d}", "policy_year": n} for n in range(1001)]
+    inputs = make_tables(spark, portfolio=rows, brokers=[{"plans": plans}])
+    found = portfolio_page(inputs.portfolio, inputs.brokers, PortfolioSearch(business_lines=["CAUCION"]), 2)
+    assert bag(found, *policy, "policy_year") == {("CAUCION", "Ana", "7", 0.5, 1000): 1}
+    assert [row.product_id for row in plan_page(inputs.brokers, PlanSearch(), 2).collect()] == ["1000"]
