@@ -6,6 +6,7 @@
 ``jobs``       restartable runs that commit operator results to the warehouse
 ``streaming``  the file loaders as Structured Streaming queries
 ``plans``      named queries that run one job or report over a folder of tables
+``llm``        operators that prepare text corpora; optional, and used by nothing else here
 """
 
 __version__ = "0.1.0"

@@ -22,7 +22,9 @@ from brokerbook.jobs import (
     outbox,
     policyholders,
     portfolio,
+    receipt_transactions,
     receipts,
+    replays,
     returns,
     service_commissions,
     upkeep,
@@ -45,9 +47,22 @@ def list_queries() -> list[str]:
     return [f"{name}: {inspect.getdoc(query)}" for name, query in sorted(named_queries().items())]
 
 
-def run_stream(warehouse: Warehouse, inputs: Tables, stream: str, inbox: str, interval: str | None = None) -> None:
+def run_stream(
+    warehouse: Warehouse,
+    inputs: Tables,
+    stream: str,
+    inbox: str,
+    interval: str | None = None,
+    files_per_commit: int | None = None,
+) -> None:
     """Keep a feed's tables current from the deliveries that arrive in a folder."""
-    feeds.start_stream(feeds.STREAMS[stream], warehouse, inputs, inbox, interval=interval).awaitTermination()
+    options = {"interval": interval, "files_per_commit": files_per_commit}
+    feeds.start_stream(feeds.STREAMS[stream], warehouse, inputs, inbox, **options).awaitTermination()
+
+
+def reconcile_close(warehouse: Warehouse, inputs: Tables) -> DataFrame:
+    """Say of every credit whether the close took it to the return, the ledger and an invoice."""
+    return month_end.account_for_credits(warehouse.snapshot(), inputs)
 
 
 def show_table(warehouse: Warehouse, table_name: str) -> DataFrame:
@@ -80,7 +95,9 @@ COMMANDS: dict[str, Callable] = {
     "land-bulk": bulk_policies.land_bulk_files,
     "load-bulk": bulk_policies.load_bulk_files,
     "stream": run_stream,
-    "stage-receipts": receipts.stage_transactions,
+    "stage-receipts": receipt_transactions.stage_transactions,
+    "publish-receipts": receipt_transactions.load_and_publish,
+    "replay": replays.book_replays,
     "stage-instalments": instalments.stage_instalments,
     "book-corrections": corrections.book_requests,
     "publish": outbox.publish_outbox,
@@ -90,6 +107,7 @@ COMMANDS: dict[str, Callable] = {
     "invoice": invoicing.run_invoicing,
     "invoice-lines": invoicing.write_invoice_lines,
     "close": month_end.close_periods,
+    "reconcile-close": reconcile_close,
     "sync-vendors": vendors.sync_vendor_queue,
     "drain-vendors": vendors.drain_vendor_queue,
     "back-up": upkeep.back_up,

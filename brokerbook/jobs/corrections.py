@@ -10,12 +10,19 @@ from pyspark.sql import functions as F
 
 from brokerbook.codes import PENDING, SENT
 from brokerbook.jobs import receipts
-from brokerbook.jobs.outbox import open_transactions, store_statuses
+from brokerbook.jobs.outbox import mark_sent, open_transactions
 from brokerbook.jobs.stage import Stage, next_batch_name
-from brokerbook.operators.corrections import book_corrections, movements_to_replay, release_orphans, unbooked_outcomes
+from brokerbook.operators.corrections import (
+    book_corrections,
+    lines_behind_replays,
+    movements_to_replay,
+    released_orphans,
+    unbooked_outcomes,
+)
 from brokerbook.operators.keyed import upsert
 from brokerbook.operators.receipts.history import new_movements
 from brokerbook.operators.rows import stack
+from brokerbook.sources.scratch import materialize
 from brokerbook.sources.tables import Tables
 from brokerbook.sources.warehouse import Snapshot, Table, Transaction, Warehouse
 
@@ -36,29 +43,41 @@ def book_requests(warehouse: Warehouse, inputs: Tables, run_day: date) -> str:
     """Book every pending request and mark it as sent, whether or not it matched. Returns the batch name."""
     with warehouse.transaction() as run:
         batch = next_batch_name(run, STAGE.transactions, "CORRECTIONS", run_day)
-        requests = _current_requests(run, inputs)
-        queue_replays(run, inputs, requests, batch)
+        requests = current_requests(run, inputs)
+        queueing = run.in_background(lambda: queue_replays(run, inputs, requests, batch))
         mark_orphans_sent(run, inputs, requests)
+        mark_booked(run, requests, batch)
 
         bookings = book_corrections(requests, inputs.premium_txns, inputs.brokers, run_day)
         bookings = STAGE.replace(run, bookings.withColumn("batch", F.lit(batch)), [batch])
-
-        booked_in = F.when(F.col("status") == PENDING, batch).otherwise(F.col("booked_in"))
-        run.overwrite(REQUESTS, requests.withColumn("booked_in", booked_in).replace(PENDING, SENT, ["status"]))
+        queueing.result()
         unbooked = unbooked_outcomes(requests, bookings, run.read(REPLAYS, [batch]))
         run.append(UNBOOKED, unbooked.withColumn("batch", F.lit(batch)), [batch])
-    report_replays(warehouse.snapshot(), batch)
+        report_replays(run, batch)
     return batch
 
 
+def mark_booked(run: Transaction, requests: DataFrame, batch: str, kind_ending: str | None = None) -> None:
+    """Store the requests with the pending ones, optionally only those of one kind, marked as sent in the batch."""
+    booked = F.col("status") == PENDING
+    if kind_ending:
+        booked &= F.col("kind").endswith(kind_ending)
+    marks = {"status": SENT, "booked_in": batch}
+    marked = {name: F.when(booked, value).otherwise(F.col(name)) for name, value in marks.items()}
+    run.overwrite(REQUESTS, requests.withColumns(marked))
+
+
 def mark_orphans_sent(run: Transaction, inputs: Tables, requests: DataFrame) -> None:
-    """Store the transactions, with those whose missing broker a pending request supplies marked as sent."""
-    store_statuses(run, release_orphans(open_transactions(run, inputs), requests))
+    """Store the transactions whose missing broker a pending request supplies, and no others, as sent."""
+    mark_sent(run, released_orphans(open_transactions(run, inputs), requests))
 
 
 def queue_replays(run: Transaction, inputs: Tables, requests: DataFrame, batch: str) -> None:
-    """Store each movement to replay once. Without a stored receipt history, the feed itself is sifted."""
-    history = run.read(receipts.HISTORY) if run.has(receipts.HISTORY) else new_movements(inputs.receipt_feed)
+    """Store each movement to replay once. Without a stored history, the lines of their operations are sifted."""
+    if run.has(receipts.HISTORY):
+        history = run.read(receipts.HISTORY)
+    else:
+        history = new_movements(materialize(lines_behind_replays(requests, inputs.receipt_feed)))
     run.append(REPLAYS, movements_to_replay(requests, history).withColumn("requested_in", F.lit(batch)), [batch])
 
 
@@ -74,7 +93,7 @@ def stored_actions(stored: Snapshot) -> DataFrame:
     return stack([STAGE.read(stored), stored.read(UNBOOKED)])
 
 
-def _current_requests(run: Transaction, inputs: Tables) -> DataFrame:
+def current_requests(run: Transaction, inputs: Tables) -> DataFrame:
     """The input requests, of which those once booked stay booked whatever the input says."""
     given = inputs.reprocess_requests.withColumn("booked_in", F.lit(None).cast("string"))
     if not run.has(REQUESTS):

@@ -54,7 +54,7 @@ def take_in_files(warehouse: Warehouse, inputs: Tables, files_per_commit: int |
     """Route every waiting file by its name and store its history and quarantine rows.
 
     Each feed commits by itself. If one fails, the others still finish before its error is raised. A feed's
-    files load in one pass; with ``files_per_commit=1``, those before a bad file stay loaded and it alone fails.
+    files load in one pass, or in lots of ``files_per_commit``; either way, a bad file alone is recorded as failed.
     """
     _run_lanes(warehouse, inputs, HISTORY_LANES, files_per_commit)
 
@@ -86,8 +86,6 @@ def intake_report(stored: Snapshot) -> DataFrame:
 def _run_lanes(warehouse: Warehouse, inputs: Tables, lanes: Sequence[Sequence[Loader]], at_most: int | None) -> None:
     def run_lane(lane: Sequence[Loader]) -> None:
         for loader in lane:
-            more = True
-            while more:
-                more = len(loader.load(warehouse, inputs, at_most=at_most)) == at_most
+            loader.load_in_lots(warehouse, inputs, at_most)
 
     side_by_side(warehouse.spark, *(partial(run_lane, lane) for lane in lanes))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from brokerbook.functions.logic import any_of
 from brokerbook.jobs.loader import DELIVERY_SCHEMA, Delivery, list_deliveries
-from brokerbook.operators.deliveries import CREDIT_MOVEMENTS, SURETY_MOVEMENTS, latest_deliveries, split_lines
+from brokerbook.operators.deliveries import CREDIT_MOVEMENTS, SURETY_MOVEMENTS, split_lines
 from brokerbook.operators.keyed import lookup
 from brokerbook.operators.numbering import number_runs
 from brokerbook.operators.rows import computed_once, stack
@@ -59,8 +59,7 @@ def with_landed_feeds(stored: Snapshot, inputs: Tables, delimiter: str = ";") ->
     is_policy = any_of(batch.like(feed.file_pattern) for feed in (CREDIT_MOVEMENTS, SURETY_MOVEMENTS)) & ~is_receipt
     return inputs.replacing(
         receipt_feed=_fields(lines.where(is_receipt), RECEIPT_FIELDS, delimiter),
-        # A movement file is applied once by name, however often it is delivered.
-        policy_feed=_fields(lines.where(is_policy), POLICY_FIELDS, delimiter).drop("loaded_at"),
+        policy_feed=_fields(lines.where(is_policy), POLICY_FIELDS, delimiter),
         inbound_lines=lines.where(~is_receipt & ~is_policy),
     )
 
@@ -78,8 +77,8 @@ def _text_lines(spark: SparkSession, inbox: str, names: list[str], encoding: str
 
 
 def _fields(lines: DataFrame, fields: tuple[str, ...], delimiter: str) -> DataFrame:
-    """Each file's latest delivery in fields. A line of another shape goes whole into the first, to be rejected."""
-    split = split_lines(latest_deliveries(lines), fields, delimiter)
+    """The lines in fields. A line of another shape goes whole into the first, to be rejected."""
+    split = split_lines(lines, fields, delimiter)
     values = {name: F.when(F.col("well_formed"), F.col(name)) for name in fields}
     values[fields[0]] = values[fields[0]].otherwise(F.col("raw_line"))
     return computed_once(split, values).drop("raw_line", "well_formed")

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import logging
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from enum import Enum
 from functools import partial
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -20,6 +23,7 @@ from brokerbook.operators.deliveries import (
     feed_name,
     lines_of,
     number_revisions,
+    prepared,
     with_delivery_time,
 )
 from brokerbook.operators.keyed import lookup
@@ -36,7 +40,9 @@ RUN_LEDGER = Table("run_ledger", slice_by="loader")
 
 SUCCESS = "SUCCESS"
 FAILED = "FAILED"
+REFUSED = "REFUSED"
 ERROR_LENGTH = 1_000
+SUPERSEDED = "a newer delivery of this file came before this one was loaded"
 
 # The loader name of runs that only record a delivery.
 REGISTRAR = "register"
@@ -57,9 +63,22 @@ class Delivery(NamedTuple):
         """What deliveries are ordered by."""
         return self.loaded_at or datetime.min, self.batch
 
-    def follows(self, other: Delivery | None) -> bool:
-        """Whether this came after the other delivery, if there is one."""
-        return other is None or self.arrival() > other.arrival()
+
+class Order(Enum):
+    """The order in which a loader's deliveries must be applied. The value is why a late one is refused."""
+
+    WITHIN_FILE = "a newer delivery of this file has been loaded"
+    BY_ARRIVAL = "a delivery that arrived later has been merged; deliver this file again to merge it now"
+    BY_NAME = "this file, or one whose name sorts after it, has been applied; deliver it under a later name"
+
+    def place(self, delivery: Delivery) -> tuple[str, object]:
+        """The queue that the delivery belongs to, and its place there."""
+        queue = delivery.batch if self is Order.WITHIN_FILE else ""
+        return queue, delivery.batch if self is Order.BY_NAME else delivery.arrival()
+
+
+class OutOfOrderError(RuntimeError):
+    """A file was named while an earlier one, which it builds on, is still waiting. Nothing was loaded."""
 
 
 @dataclass(frozen=True)
@@ -74,6 +93,9 @@ class Load:
 
 Step = Callable[[Load], None]
 
+# Picks the deliveries of a pass, given those that are waiting and those that are finished.
+Choice = Callable[[list[Delivery], list[Delivery]], list[Delivery]]
+
 
 def together(*steps: Step) -> Step:
     """One step that runs several side by side. They must not use each other's tables."""
@@ -94,63 +116,123 @@ class Loader:
     steps: Sequence[Step]
     reloadable: bool = False
     part_of: Loader | None = None
+    order: Order = Order.WITHIN_FILE
 
     def load(
         self, warehouse: Warehouse, inputs: Tables, file_name: str | None = None, *, at_most: int | None = None
     ) -> list[Delivery]:
         """Load the named file, or all waiting files, in one pass and one commit, and return their deliveries.
 
-        A delivery is waiting if it is newer than the last one of its file that this loader finished.
-        ``at_most`` takes only the oldest few, which bounds the work that a failure loses and singles out
-        a bad file. A failure is recorded for every delivery of the pass and then raised.
+        ``at_most`` takes only the first few. A delivery that has missed its turn in the loader's ``order`` is
+        recorded as refused. If the pass fails, its deliveries are tried one by one, so only a bad one is recorded
+        as failed; those that build on it stay waiting. The first such error is then raised.
         """
         if at_most is not None and at_most < 1:
             raise ValueError("a pass must take at least one delivery")
         lines = with_delivery_time(lines_of(self.feed, inputs.read(self.feed.source_table)))
-        if file_name:
-            lines = lines.where(F.col("batch") == file_name)
-        started_at = _now()
-        due = [Delivery(file_name, None)] if file_name else []
+        arrived = list_deliveries(lines)
+        named = partial(self._named, arrived, file_name) if file_name else lambda waiting, finished: waiting
+        due = self._load_pass(warehouse, inputs, lines, arrived, lambda *state: named(*state)[:at_most])
+        log.info("%s loaded %d of the %d deliveries present", self.name, len(due), len(arrived))
+        return due
+
+    def load_in_lots(self, warehouse: Warehouse, inputs: Tables, files_per_commit: int | None) -> None:
+        """Load all waiting files, committing after every few, which bounds the work that a stop loses."""
+        while len(self.load(warehouse, inputs, at_most=files_per_commit)) == files_per_commit:
+            pass
+
+    def _load_pass(
+        self, warehouse: Warehouse, inputs: Tables, lines: DataFrame, arrived: list[Delivery], choose: Choice
+    ) -> list[Delivery]:
+        started_at, due = _now(), []
         try:
             with warehouse.transaction() as run:
-                arrived = list_deliveries(lines)
-                due = self._due(run.start, arrived, file_name)[:at_most]
+                waiting, finished = self._admit(warehouse, run.start, arrived)
+                due = choose(waiting, finished)
                 # A feed without any file still gets its empty tables, once.
                 if due or self.name not in run.start.slices(RUN_LEDGER):
-                    lines = lines if due == arrived else lines_of_deliveries(lines, due)
-                    self._run_steps(Load(run, inputs, lines, sorted({batch for batch, _ in due})), due, started_at)
+                    chosen = prepared(self.feed, lines if set(due) == set(arrived) else lines_of_deliveries(lines, due))
+                    counts = self._run_steps(Load(run, inputs, chosen, sorted({batch for batch, _ in due})))
+                    runs = [(*delivery, *counts.get(delivery, (0, 0))) for delivery in due]
+                    self._record(run, warehouse.snapshot(), runs, started_at)
         except Exception as error:
+            if len(due) > 1:
+                return self._load_singly(partial(self._load_pass, warehouse, inputs, lines, arrived), due)
             if due:
-                with warehouse.transaction() as run:
-                    self._record(run, [(*delivery, None, None) for delivery in due], started_at, error)
+                self._record_alone(warehouse, due, started_at, FAILED, f"{type(error).__name__}: {error}")
             raise
-        log.info("%s loaded %d of the %d deliveries present", self.name, len(due), len(arrived))
         return due
 
-    def _due(self, stored: Snapshot, arrived: list[Delivery], file_name: str | None) -> list[Delivery]:
-        finished = []
+    def _load_singly(self, load_pass: Callable[[Choice], object], due: list[Delivery]) -> list[Delivery]:
+        errors = []
+        for delivery in due:
+            try:
+                load_pass(lambda waiting, finished, one=delivery: [one] if one in waiting else [])
+            except Exception as error:
+                errors.append(error)
+                if self.order is not Order.WITHIN_FILE:
+                    break
+        if errors:
+            raise errors[0]
+        return due
+
+    def _admit(
+        self, warehouse: Warehouse, stored: Snapshot, arrived: list[Delivery]
+    ) -> tuple[list[Delivery], list[Delivery]]:
+        """The waiting deliveries in their order, and the finished ones. All others are recorded as refused."""
+        finished, settled = [], set()
         if loaders := {self.name, (self.part_of or self).name}.intersection(stored.slices(RUN_LEDGER)):
-            finished = list_deliveries(stored.read(RUN_LEDGER, loaders).where(F.col("status") == SUCCESS))
-        newest = {delivery.batch: delivery for delivery in finished}
-        waiting = [delivery for delivery in arrived if delivery.follows(newest.get(delivery.batch))]
-        if self.reloadable and file_name in newest:
-            return waiting or arrived[-1:] or [newest[file_name]]
-        if file_name and not arrived:
-            raise LookupError(f"no {self.feed.name} file is named {file_name!r}")
-        return waiting
+            runs = stored.read(RUN_LEDGER, loaders).select("status", *DELIVERY).distinct().collect()
+            finished = [Delivery(*delivery) for status, *delivery in runs if status == SUCCESS]
+            settled = {Delivery(*delivery) for status, *delivery in runs if status != FAILED}
+        reached = dict(sorted(map(self.order.place, finished)))
+        newest = {delivery.batch: delivery for delivery in arrived}
+
+        by_refusal = defaultdict(list)
+        for delivery in (delivery for delivery in arrived if delivery not in settled):
+            queue, place = self.order.place(delivery)
+            if queue in reached and place <= reached[queue]:
+                by_refusal[self.order.value].append(delivery)
+            else:
+                superseded = self.feed.latest_only and delivery != newest[delivery.batch]
+                by_refusal[SUPERSEDED if superseded else None].append(delivery)
+        waiting = by_refusal.pop(None, [])
+        for reason, refused in by_refusal.items():
+            log.warning("%s refused %s: %s", self.name, ", ".join(map(str, refused)), reason)
+            self._record_alone(warehouse, refused, _now(), REFUSED, reason)
+        return sorted(waiting, key=lambda delivery: self.order.place(delivery)[1]), finished
+
+    def _named(
+        self, arrived: list[Delivery], file_name: str, waiting: list[Delivery], finished: list[Delivery]
+    ) -> list[Delivery]:
+        def own(deliveries: list[Delivery]) -> list[Delivery]:
+            return sorted((delivery for delivery in deliveries if delivery.batch == file_name), key=Delivery.arrival)
 
-    def _run_steps(self, load: Load, due: list[Delivery], started_at: datetime) -> None:
+        if self.reloadable and own(finished):
+            return own(waiting) or own(arrived)[-1:] or own(finished)[-1:]
+        if not own(arrived):
+            raise LookupError(f"no {self.feed.name} file is named {file_name!r}")
+        if self.order is Order.WITHIN_FILE:
+            return own(waiting)
+        if own(waiting) and waiting[0].batch != file_name:
+            raise OutOfOrderError(f"{waiting[0]} must be loaded before {file_name}")
+        return list(takewhile(lambda delivery: delivery.batch == file_name, waiting))
+
+    def _run_steps(self, load: Load) -> dict[tuple, list[int]]:
+        """Run the steps, and return each delivery's numbers of lines and of records."""
         counting = load.run.in_background(count_records(load.lines).collect)
         for step in self.steps:
             step(load)
         load.run.wait()
-        counts = {(batch, loaded_at): sizes for batch, loaded_at, *sizes in counting.result()}
-        self._record(load.run, [(*delivery, *counts.get(delivery, (0, 0))) for delivery in due], started_at)
+        return {(batch, loaded_at): sizes for batch, loaded_at, *sizes in counting.result()}
 
-    def _record(self, run: Transaction, counts: list[tuple], started_at: datetime, error: Exception | None = None):
+    def _record_alone(self, warehouse: Warehouse, deliveries: list[Delivery], *details: datetime | str) -> None:
+        with warehouse.transaction() as run:
+            self._record(run, run.start, [(*delivery, None, None) for delivery in deliveries], *details)
+
+    def _record(self, run: Transaction, latest: Snapshot, counts: list[tuple], *details: datetime | str) -> None:
         runs = literal_table(run.spark, counts, f"{DELIVERY_SCHEMA}, line_count bigint, record_count bigint")
-        rows = _ledger_rows(run.start, self.name, self.feed.source_table, runs, started_at, error)
-        run.append(RUN_LEDGER, rows, [self.name])
+        run.append(RUN_LEDGER, _ledger_rows(latest, self.name, self.feed.source_table, runs, *details), [self.name])
 
 
 def run_steps(warehouse: Warehouse, inputs: Tables, feed: Feed, *steps: Step) -> None:
@@ -158,8 +240,9 @@ def run_steps(warehouse: Warehouse, inputs: Tables, feed: Feed, *steps: Step) ->
     lines = lines_of(feed, inputs.read(feed.source_table))
     batches = sorted({batch for batch, _ in list_deliveries(lines)})
     with warehouse.transaction() as run:
+        load = Load(run, inputs, prepared(feed, lines), batches)
         for step in steps:
-            step(Load(run, inputs, lines, batches))
+            step(load)
 
 
 def register_deliveries(warehouse: Warehouse, inputs: Tables) -> None:
@@ -195,10 +278,10 @@ def _ledger_rows(
     source_table: str,
     runs: DataFrame,
     started_at: datetime,
-    error: Exception | None = None,
+    status: str = SUCCESS,
+    message: str | None = None,
 ) -> DataFrame:
     earlier = stored.read(RUN_LEDGER).where(F.col("source_table") == source_table) if stored.has(RUN_LEDGER) else None
-    message = error and f"{type(error).__name__}: {error}"[:ERROR_LENGTH]
     return number_revisions(runs, earlier).select(
         F.lit(source_table).alias("source_table"),
         "batch",
@@ -210,8 +293,8 @@ def _ledger_rows(
         F.lit(loader).alias("loader"),
         F.lit(started_at.isoformat()).cast("timestamp_ntz").alias("started_at"),
         F.lit(_now().isoformat()).cast("timestamp_ntz").alias("ended_at"),
-        F.lit(FAILED if error else SUCCESS).alias("status"),
-        F.lit(message).cast("string").alias("error"),
+        F.lit(status).alias("status"),
+        F.lit(message and message[:ERROR_LENGTH]).cast("string").alias("error"),
     )
 
 

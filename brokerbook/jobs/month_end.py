@@ -7,9 +7,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brokerbook.functions.logic import sum_or_zero
+from brokerbook.codes import SENT
+from brokerbook.functions.logic import first_match, sum_or_zero
 from brokerbook.jobs import invoicing, ledger, returns
+from brokerbook.operators.commissions.postings import eligible_credits
 from brokerbook.operators.invoices import CREDIT_NOTE, INVOICE
+from brokerbook.operators.keyed import lookup_stored
+from brokerbook.operators.payments import INFORMATIVE
 from brokerbook.operators.rows import stack
 from brokerbook.session import side_by_side
 from brokerbook.sources.tables import Tables
@@ -17,7 +21,11 @@ from brokerbook.sources.warehouse import Snapshot, Warehouse
 
 
 def close_periods(warehouse: Warehouse, inputs: Tables, run_day: date, period: str | None = None) -> None:
-    """Close one period, or all. The three outputs commit separately, so a restart does only the missing ones."""
+    """Close one period, or all.
+
+    The three outputs commit separately, so a restart does only the missing ones. A return whose input has been
+    corrected since is written again.
+    """
     side_by_side(
         warehouse.spark,
         lambda: returns.write_returns(warehouse, inputs, period, skip_unchanged=True),
@@ -44,3 +52,40 @@ def control_totals(stored: Snapshot) -> DataFrame:
         F.count_if(F.col("document_class") == CREDIT_NOTE).alias("credit_notes"),
         sum_or_zero("invoiced").alias("invoiced_amount"),
     )
+
+
+def account_for_credits(stored: Snapshot, inputs: Tables) -> DataFrame:
+    """Every credit with how far it got in the return, in the ledger and towards an invoice, from a finished close.
+
+    All tables have at most one row per credit and are joined on its id, so the credits are shuffled once.
+    """
+    returned = stored.read(returns.RETURN_ROWS).where("NOT is_contra")
+    posted = stored.read(ledger.POSTINGS, [SENT]).selectExpr("credit_id", "'EXPORTED' AS posting")
+    paid = stored.read(invoicing.RECEIPT_LINES).select("credit_id", "payment_id")
+    for table, column in ((invoicing.RECEIPTS, "state"), (invoicing.INVOICES, "invoice_ref")):
+        paid = lookup_stored(paid, stored.read(table).select("payment_id", column), ["payment_id"])
+
+    rows = inputs.commission_credits
+    for table in (
+        returned.selectExpr("credit_id", "if(too_wide IS NULL, 'WRITTEN', 'TOO_WIDE') AS record"),
+        posted.union(stored.read(ledger.SET_ASIDE).selectExpr("credit_id", "'SET_ASIDE'")),
+        eligible_credits(rows, inputs.premium_txns).selectExpr("credit_id", "'EARLIER_RUN' AS unposted"),
+        paid,
+    ):
+        rows = lookup_stored(rows, table, ["credit_id"])
+    invoice_status = [
+        (F.isnull("payment_id"), "NO_LINE"),
+        (F.col("state") == INFORMATIVE, INFORMATIVE),
+        (F.isnotnull("invoice_ref"), "INVOICED"),
+    ]
+    return rows.withColumn("invoice_status", first_match(invoice_status, "SELF_BILLED")).selectExpr(
+        "credit_id",
+        "period_code",
+        "currency",
+        "coalesce(signed_amount, amount) AS commission",
+        "coalesce(record, 'EXCLUDED') AS return_status",
+        "coalesce(posting, unposted, 'EXCLUDED') AS ledger_status",
+        "invoice_status",
+        "payment_id",
+        "invoice_ref",
+    )

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brokerbook.codes import PENDING, TXN_SENT
+from brokerbook.jobs.receipt_transactions import publish_transactions
+from brokerbook.operators.keyed import without
 from brokerbook.operators.rows import stack
 from brokerbook.operators.transactions import STAGE_KEY, list_assignments
 from brokerbook.sources.tables import Tables
@@ -23,7 +25,11 @@ PUBLISHED_ASSIGNMENTS = Table("published_assignments")
 
 
 def publish_outbox(warehouse: Warehouse, inputs: Tables) -> None:
-    """Publish every pending transaction with its assignments and mark it as sent, in the same commit."""
+    """Publish every pending transaction with its assignments and mark it as sent, in the same commit.
+
+    That is those of the ``premium_txns`` input, and those staged from receipt files, which have tables of their own.
+    """
+    publish_transactions(warehouse)
     with warehouse.transaction() as run:
         txns = open_transactions(run, inputs)
         pending = txns.where(F.col("stage_status") == PENDING)
@@ -49,9 +55,16 @@ def store_statuses(run: Transaction, txns: DataFrame) -> None:
     run.overwrite(HELD_TRANSACTIONS, txns.where(~is_sent))
 
 
+def mark_sent(run: Transaction, txns: DataFrame) -> None:
+    """Store some open transactions as sent."""
+    run.append(SENT_TRANSACTIONS, txns)
+    if run.has(HELD_TRANSACTIONS):
+        run.overwrite(HELD_TRANSACTIONS, without(run.read(HELD_TRANSACTIONS), txns, ["txn_id"]))
+
+
 def stored_transactions(stored: Snapshot) -> DataFrame:
-    """The transaction table with its current statuses."""
-    return stored.read(SENT_TRANSACTIONS).union(stored.read(HELD_TRANSACTIONS))
+    """The transactions that any job has stored, with their current statuses; after publishing, that is all of them."""
+    return stack(stored.read(table) for table in (SENT_TRANSACTIONS, HELD_TRANSACTIONS) if stored.has(table))
 
 
 def publication_status(stored: Snapshot) -> DataFrame:

@@ -2,28 +2,28 @@
 
 from __future__ import annotations
 
-from brokerbook.jobs.loader import Delivery, Load, Loader
+from brokerbook.jobs.buckets import update_buckets
+from brokerbook.jobs.loader import Delivery, Load, Loader, Order
 from brokerbook.operators.deliveries import POLICYHOLDERS
 from brokerbook.operators.policyholders import count_changes, current_holders, holder_changes, skipped_lines
 from brokerbook.sources.scratch import materialize
 from brokerbook.sources.tables import Tables
-from brokerbook.sources.warehouse import Table, Warehouse
+from brokerbook.sources.warehouse import Table, Warehouse, bucketed
 
-HOLDERS = Table("policyholders")
+HOLDERS = bucketed("policyholders")
 SKIPPED_LINES = Table("policyholder_skipped_lines")
 MERGE_COUNTS = Table("policyholder_merge_counts")
 
 
 def merge_holders(load: Load) -> None:
     """Upsert the deliveries in order, set their unusable lines aside and record what each one changed."""
-    stored = load.run.read_or(HOLDERS)
     load.run.append(SKIPPED_LINES, skipped_lines(load.lines))
-    changes = materialize(holder_changes(load.lines, stored))
-    load.run.overwrite(HOLDERS, current_holders(changes, stored))
+    changes = materialize(holder_changes(load.lines, load.run.read_or(HOLDERS)))
+    update_buckets(load.run, HOLDERS, "policy_no", changes, lambda stored: current_holders(changes, stored))
     load.run.append(MERGE_COUNTS, count_changes(load.lines, changes))
 
 
-LOADER = Loader("policyholder_load", POLICYHOLDERS, (merge_holders,))
+LOADER = Loader("policyholder_load", POLICYHOLDERS, (merge_holders,), order=Order.BY_ARRIVAL)
 
 
 def load_policyholder_files(warehouse: Warehouse, inputs: Tables, file_name: str | None = None) -> list[Delivery]:

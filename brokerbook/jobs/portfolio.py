@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brokerbook.codes import CREDIT, PENDING, SENT, SURETY
-from brokerbook.jobs.loader import Delivery, Load, Loader
+from brokerbook.jobs.buckets import update_buckets
+from brokerbook.jobs.loader import Delivery, Load, Loader, Order
 from brokerbook.jobs.upkeep import Retention, back_up
 from brokerbook.operators.deliveries import CREDIT_MOVEMENTS, SURETY_MOVEMENTS, Feed, feed_of
 from brokerbook.operators.keyed import without
@@ -20,7 +21,7 @@ from brokerbook.operators.portfolio.transfers import unregistered_transfers
 from brokerbook.operators.rows import stack
 from brokerbook.sources.scratch import materialize
 from brokerbook.sources.tables import Tables
-from brokerbook.sources.warehouse import Snapshot, Table, Transaction, Warehouse
+from brokerbook.sources.warehouse import Snapshot, Table, Transaction, Warehouse, bucketed
 
 TRANSFER_REGISTRATIONS = Table("transfer_registrations", slice_by="batch")
 BACKUP_RETENTION = Retention(3, "months")
@@ -43,7 +44,7 @@ class BusinessLine:
     @property
     def portfolio(self) -> Table:
         """The line's part of the portfolio. Until its first load, the ``portfolio`` input stands for it."""
-        return Table(f"{self.feed.name}_portfolio")
+        return bucketed(f"{self.feed.name}_portfolio")
 
     def store_history(self, load: Load) -> None:
         """Replace the files' typed movements, leaving them pending."""
@@ -57,7 +58,11 @@ class BusinessLine:
 
     def apply_movements(self, run: Transaction, inputs: Tables, movements: DataFrame) -> None:
         """Merge typed movements into the stored portfolio. They are read several times."""
-        run.overwrite(self.portfolio, self.merge(run.read_or(self.portfolio, inputs.portfolio), movements))
+
+        def merged(stored: DataFrame | None) -> DataFrame:
+            return self.merge(inputs.portfolio if stored is None else stored, movements)
+
+        update_buckets(run, self.portfolio, "policy_no", movements, merged)
 
 
 CREDIT_LINE = BusinessLine(CREDIT, CREDIT_MOVEMENTS, credit_movements, merge_credit)
@@ -73,8 +78,10 @@ def register_transfers(load: Load) -> None:
     run.append(TRANSFER_REGISTRATIONS, new.withColumn("batch", F.lit(batch)), [batch])
 
 
-CREDIT_LOADER = Loader("credit_load", CREDIT_MOVEMENTS, (register_transfers, CREDIT_LINE.apply_files))
-SURETY_LOADER = Loader("surety_load", SURETY_MOVEMENTS, (SURETY_LINE.apply_files,))
+CREDIT_LOADER = Loader(
+    "credit_load", CREDIT_MOVEMENTS, (register_transfers, CREDIT_LINE.apply_files), order=Order.BY_NAME
+)
+SURETY_LOADER = Loader("surety_load", SURETY_MOVEMENTS, (SURETY_LINE.apply_files,), order=Order.BY_NAME)
 CREDIT_INGEST = Loader("credit_ingest", CREDIT_MOVEMENTS, (CREDIT_LINE.store_history,), part_of=CREDIT_LOADER)
 SURETY_INGEST = Loader("surety_ingest", SURETY_MOVEMENTS, (SURETY_LINE.store_history,), part_of=SURETY_LOADER)
 
@@ -88,7 +95,8 @@ def load_policy_files(
 ) -> list[Delivery]:
     """Back up the portfolio, then apply one named movement file or all that are waiting.
 
-    A file's name decides its line of business. A file that was applied once is never applied again.
+    A file's name decides its line of business. Movements build on each other, so files apply once and in name order;
+    the ledger records a file that comes again, or too late, as refused.
     """
     back_up_portfolio(warehouse, inputs, run_day)
     if file_name:

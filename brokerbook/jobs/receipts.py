@@ -1,28 +1,35 @@
-"""Loading premium receipt files, and staging their events as transactions."""
+"""Loading premium receipt files: quarantine, history, orders and events.
+
+Files count in the order of their names, whenever they arrive. One that comes late, or again, therefore also
+corrects what was stored for the later files, and any order of loading ends as one pass would.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brokerbook.jobs.buckets import update_buckets
 from brokerbook.jobs.loader import Delivery, Load, Loader, together
-from brokerbook.jobs.portfolio import with_current_portfolio
-from brokerbook.jobs.stage import TXN_KEY, Stage
 from brokerbook.operators.deliveries import RECEIPTS
-from brokerbook.operators.keyed import without
-from brokerbook.operators.receipts import attribution, events, history, state
+from brokerbook.operators.keyed import matching, without
+from brokerbook.operators.receipts import events, history, state
+from brokerbook.operators.receipts.history import MOVEMENT_KEY
 from brokerbook.operators.rows import stack
 from brokerbook.sources.scratch import materialize
 from brokerbook.sources.tables import Tables
-from brokerbook.sources.warehouse import Snapshot, Table, Warehouse
+from brokerbook.sources.warehouse import Snapshot, Table, Transaction, Warehouse, bucketed
 
 QUARANTINE = Table("receipt_quarantine", slice_by="batch")
-HISTORY = Table("receipt_history", slice_by="batch")
+HISTORY = Table("receipt_history", slice_by="batch", folder_per_slice=True)
+# Movements that an earlier file had brought. They return to the history if that file is replaced without them.
+RESENT = Table("resent_movements", slice_by="batch")
 ORDERS = Table("receipt_orders", slice_by="batch")
-EVENTS = Table("receipt_events", slice_by="batch")
+EVENTS = Table("receipt_events", slice_by="batch", folder_per_slice=True)
 PARKED = Table("parked_collections")
-STATES = Table("receipt_states")
-STAGE = Stage("receipt", ("row_id",), TXN_KEY, attribution.ASSIGNMENT_COLUMNS)
+STATES = bucketed("receipt_states")
+# What became of each file's events. A file has a slice here only while all its events are staged.
+FILE_OUTCOMES = Table("receipt_file_outcomes", slice_by="batch")
 
 
 def store_quarantine(load: Load) -> None:
@@ -31,17 +38,30 @@ def store_quarantine(load: Load) -> None:
 
 
 def store_history(load: Load) -> None:
-    """Replace the files' history rows with the movements that no other stored file has brought."""
-    others = [batch for batch in load.run.slices(HISTORY) if batch not in load.batches]
-    stored = load.run.read(HISTORY, others) if others else None
-    load.run.replace(HISTORY, history.new_movements(load.lines, stored), load.batches)
+    """Replace the files' history rows with the movements that no file with an earlier name has brought."""
+    run, accepted = load.run, history.accepted_lines(load.lines)
+    later = _later_files_affected(run, load.batches, accepted)
+    revisited = [run.read(table, later) for table in (HISTORY, RESENT) if later]
+    sightings = stack(rows.select("batch", *MOVEMENT_KEY) for rows in (accepted, *revisited))
+    if others := set(run.slices(HISTORY)).difference(load.batches, later):
+        stored = run.read(HISTORY, others).select("batch", *MOVEMENT_KEY)
+        sightings = sightings.union(matching(stored, sightings, MOVEMENT_KEY))
+    resent = materialize(history.resent_keys(sightings))
+
+    for table, condition in ((HISTORY, "NOT already_seen"), (RESENT, "already_seen")):
+        new, *old = (history.flag_seen(rows, resent).where(condition) for rows in (accepted, *revisited))
+        rows = stack([history.distinct_movements(new), *old]).drop("copies", "already_seen")
+        run.replace(table, rows, [*load.batches, *later])
 
 
 def stage_orders(load: Load) -> None:
-    """Replace the files' staged orders."""
-    movements = load.run.read(HISTORY, load.batches)
-    orders = state.orders_to_stage(movements, load.inputs.premium_txns, load.inputs.classifiers)
-    load.run.replace(ORDERS, orders, load.batches)
+    """Replace the staged orders of the files whose history has changed."""
+    run, txns = load.run, load.inputs.premium_txns
+    changed = run.written_slices(HISTORY)
+    movements = run.read(HISTORY, changed)
+    if run.start.has(HISTORY):
+        txns = state.transactions_of(txns, movements)
+    run.replace(ORDERS, state.orders_to_stage(movements, txns, load.inputs.classifiers), changed)
 
 
 def stage_events(load: Load) -> None:
@@ -60,16 +80,18 @@ def stage_events(load: Load) -> None:
     early = materialize(events.release_collections(candidates))
     booked = events.direct_outcomes(movements).unionByName(early).where("event_code IS NOT NULL")
     run.replace(EVENTS, booked, affected)
+    run.withdraw(FILE_OUTCOMES, affected)
     run.overwrite(PARKED, early.where("event_code IS NULL"))
 
 
 def update_states(load: Load) -> None:
     """Bring the state of every receipt up to date. A reload can take movements back, so it starts afresh."""
     run = load.run
-    if set(load.batches).isdisjoint(run.start.slices(HISTORY)) and run.has(STATES):
-        run.overwrite(STATES, state.advance_states(run.read(STATES), run.read(HISTORY, load.batches)))
+    if set(run.written_slices(HISTORY)).isdisjoint(run.start.slices(HISTORY)) and run.has(STATES):
+        new = run.read(HISTORY, load.batches)
+        update_buckets(run, STATES, "operation_code", new, lambda stored: state.advance_states(stored, new))
     else:
-        run.overwrite(STATES, state.latest_states(run.read(HISTORY)))
+        update_buckets(run, STATES, "operation_code", None, lambda stored: state.latest_states(run.read(HISTORY)))
 
 
 LOADER = Loader(
@@ -83,22 +105,22 @@ def load_receipt_files(warehouse: Warehouse, inputs: Tables, file_name: str | No
     return LOADER.load(warehouse, inputs, file_name)
 
 
-def stage_transactions(warehouse: Warehouse, inputs: Tables) -> None:
-    """Stage every stored event as a transaction, assigned to the brokers that the portfolio names for it."""
-    with warehouse.transaction() as run:
-        portfolio = with_current_portfolio(run, inputs).portfolio
-        rows = attribution.event_transactions(run.read(EVENTS), portfolio, inputs.brokers, inputs.classifiers)
-        rows, batches = materialize(rows), run.slices(EVENTS)
-        run.overwrite(STAGE.transactions, rows.drop(*STAGE.assignment_columns).distinct(), batches)
-        run.overwrite(STAGE.assignments, STAGE.assignments_in(rows.where("position_name IS NOT NULL")), batches)
-
-
 def stored_outcomes(stored: Snapshot) -> DataFrame:
     """Every history row with what became of it: an event, a parked collection or an order update only."""
     order_only = events.direct_outcomes(stored.read(HISTORY)).where(F.col("state") == events.ORDER_ONLY)
     return stack([stored.read(EVENTS), stored.read(PARKED), order_only])
 
 
+def _later_files_affected(run: Transaction, batches: list[str], accepted: DataFrame) -> list[str]:
+    """The stored files with later names that share a movement with the old or new content of these."""
+    later = [batch for batch in run.slices(HISTORY) if batch > min(batches, default=batch) and batch not in batches]
+    if not later:
+        return []
+    keys = stack(rows.select(*MOVEMENT_KEY) for rows in (accepted, run.read(HISTORY, batches)))
+    sharing = matching(run.read(HISTORY, later).union(run.read(RESENT, later)), keys, MOVEMENT_KEY)
+    return sorted(row.batch for row in sharing.select("batch").distinct().collect())
+
+
 def _parked_after(stored: Snapshot, batches: list[str]) -> DataFrame:
     """The collections that were still parked once these files, the oldest ones, had been booked."""
     if stored.slices(EVENTS) == batches:

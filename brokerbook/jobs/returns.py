@@ -7,19 +7,17 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brokerbook.operators.commissions.facts import return_rows
-from brokerbook.operators.commissions.return_file import format_records
-from brokerbook.operators.keyed import without
-from brokerbook.operators.transactions import in_period, latest_runs
-from brokerbook.sources.literals import literal_table
+from brokerbook.operators.commissions.facts import add_contra_rows, allocate_principal, signed_facts
+from brokerbook.operators.commissions.return_file import format_records, number_records
+from brokerbook.operators.transactions import in_period
+from brokerbook.sources.scratch import materialize
 from brokerbook.sources.tables import Tables
-from brokerbook.sources.warehouse import Snapshot, Table, Transaction, Warehouse
+from brokerbook.sources.warehouse import Snapshot, Table, Warehouse
 
 log = logging.getLogger(__name__)
 
-RETURN_ROWS = Table("return_rows", slice_by="period_code")
-RETURN_RECORDS = Table("return_records", slice_by="period_code")
-RETURNED_RUNS = Table("returned_runs", slice_by="period_code")
+RETURN_ROWS = Table("return_rows", slice_by="period_code", folder_per_slice=True)
+RETURN_DIGESTS = Table("return_digests", slice_by="period_code")
 RETURN_FILES = Table("return_files", slice_by="output", folder_per_slice=True, file_format="text")
 
 OUTPUT_PREFIX = "COMMISSION_RETURN."
@@ -31,41 +29,43 @@ def write_returns(
     """Write the return of one period, or of all, in place of any earlier one. Returns the periods written.
 
     Each period gets one output folder, whose part files hold the records in order when read by name.
-    ``skip_unchanged`` leaves out the periods that have had no calculation run since their return.
+    ``skip_unchanged`` leaves out the periods whose stored return was made from exactly the same values.
     """
     with warehouse.transaction() as run:
-        runs = latest_runs(in_period(inputs.commission_credits, period))
-        if skip_unchanged:
-            runs = without(runs, run.read_or(RETURNED_RUNS), runs.columns)
-        covered = dict(runs.collect())
-        periods = [period] if period and not skip_unchanged else sorted(covered)
-        if not periods and run.has(RETURN_FILES):
-            return []
-        run.replace(RETURNED_RUNS, literal_table(run.spark, covered.items(), runs.schema), periods)
-
-        store_return_rows(run, inputs, periods)
-        records = format_records(run.read(RETURN_ROWS, periods))
-        run.replace(RETURN_RECORDS, records, periods)
-        run.replace(RETURN_FILES, _file_lines(records), [OUTPUT_PREFIX + code for code in periods])
-
+        credits = in_period(inputs.commission_credits, period)
+        listing = run.in_background(credits.select("period_code").distinct().collect)
+        facts = materialize(signed_facts(credits, inputs.premium_txns, inputs.brokers))
+        periods = [period] if period else sorted(row.period_code for row in listing.result())
+        if skip_unchanged and run.has(RETURN_DIGESTS):
+            stored, current = (dict(digests.collect()) for digests in (run.read(RETURN_DIGESTS), _digests(facts)))
+            unchanged = [code for code in run.slices(RETURN_DIGESTS) if stored.get(code) == current.get(code)]
+            periods = [code for code in periods if code not in unchanged]
+            if not periods:
+                return []
+            facts = facts.where(F.col("period_code").isin(periods))
+
+        run.replace(RETURN_DIGESTS, _digests(facts), periods)
+        rows = number_records(add_contra_rows(allocate_principal(facts)))
+        run.replace(RETURN_ROWS, rows, periods)
+        run.replace(RETURN_FILES, _file_lines(format_records(rows)), [OUTPUT_PREFIX + code for code in periods])
         if left_out := oversized_records(run, periods).count():
             log.warning("%d return records have a value that is too wide and were left out", left_out)
     return periods
 
 
-def store_return_rows(run: Transaction, inputs: Tables, periods: list[str]) -> None:
-    """Replace the periods' allocated and contra rows."""
-    credits = inputs.commission_credits.where(F.col("period_code").isin(periods))
-    run.replace(RETURN_ROWS, return_rows(credits, inputs.premium_txns, inputs.brokers), periods)
-
-
 def oversized_records(stored: Snapshot, periods: list[str] | None = None) -> DataFrame:
     """The rows that were left out of their return, with the fields that are ``too_wide``."""
-    return stored.read(RETURN_RECORDS, periods).where("too_wide IS NOT NULL").drop("record_no", "record")
+    return stored.read(RETURN_ROWS, periods).where("too_wide IS NOT NULL").drop("record_no")
+
+
+def _digests(facts: DataFrame) -> DataFrame:
+    """Per period, a hash of all its facts in any order. Hashing skips nulls, so which values are null is hashed too."""
+    content = ", ".join(f"{name}, {name} IS NULL" for name in facts.columns)
+    return facts.groupBy("period_code").agg(F.expr(f"bit_xor(xxhash64({content})) AS digest"))
 
 
 def _file_lines(records: DataFrame) -> DataFrame:
-    lines = records.where("too_wide IS NULL").withColumn("output", F.concat(F.lit(OUTPUT_PREFIX), "period_code"))
+    lines = records.where("record_no IS NOT NULL").withColumn("output", F.concat(F.lit(OUTPUT_PREFIX), "period_code"))
     # A line break inside a value would split its record in two, so the file shows it as a space.
     one_line = F.replace(F.replace("record", F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" "))
     return lines.sortWithinPartitions("output", "record_no").select(one_line.alias("record"), "output")

@@ -15,7 +15,7 @@ from brokerbook.operators.service_commissions import parse_service_lines, servic
 from brokerbook.sources.tables import Tables
 from brokerbook.sources.warehouse import Table, Transaction, Warehouse
 
-HISTORY = Table("service_history", slice_by="batch")
+HISTORY = Table("service_history", slice_by="batch", folder_per_slice=True)
 HEADERS = Table("settlement_headers", slice_by="batch")
 DETAILS = Table("settlement_details", slice_by="batch")
 FILE_TOTALS = Table("service_file_totals", slice_by="batch")
@@ -73,9 +73,12 @@ def settlements_for(warehouse: Warehouse, reader: str, grants: DataFrame) -> tup
 
 def _settle(run: Transaction, inputs: Tables, batches: list[str]) -> None:
     history = run.read(HISTORY, batches)
-    others = [batch for batch in run.slices(HEADERS) if batch not in batches]
-    last_id = run.read(HEADERS, others).agg(F.max("header_id")).first()[0] if others else None
-    headers = settlements.number_headers(settlements.header_totals(history), last_id or 0)
+    totals = settlements.header_totals(history)
+    if run.has(HEADERS):
+        others = set(run.slices(HEADERS)).difference(batches)
+        headers = settlements.renumber_headers(totals, run.read(HEADERS, batches), run.read(HEADERS, others))
+    else:
+        headers = settlements.number_headers(totals)
     run.replace(HEADERS, settlements.describe_headers(headers, inputs.brokers, inputs.classifiers), batches)
 
     holders = run.read(HOLDERS) if run.has(HOLDERS) else current_holders(holder_changes(inputs.inbound_lines))

@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from brokerbook.functions.logic import ColumnOrName
-from brokerbook.operators.keyed import first_per_key, lookup
+from brokerbook.operators.keyed import first_per_key, lookup, lookup_stored
+
+
+def broker_name() -> Column:
+    """A broker's name as documents show it. Firms have only a surname."""
+    return F.expr("coalesce(first_name || ' ', '') || surname AS broker_name")
 
 
 def brokers_by_name(brokers: DataFrame, *columns: ColumnOrName) -> DataFrame:
@@ -21,4 +27,4 @@ def with_broker_by_name(rows: DataFrame, brokers: DataFrame, *columns: ColumnOrN
 
 def with_broker_by_id(rows: DataFrame, brokers: DataFrame, *columns: ColumnOrName) -> DataFrame:
     """Add columns of the broker with the row's ``position_id``; null if unknown."""
-    return lookup(rows, brokers.select("position_id", *columns), ["position_id"])
+    return lookup_stored(rows, brokers.select("position_id", *columns), ["position_id"])

@@ -14,6 +14,7 @@ from brokerbook.operators.brokers import with_broker_by_id
 from brokerbook.operators.keyed import lookup
 from brokerbook.operators.transactions import with_transaction
 from brokerbook.sources.schemas import names
+from brokerbook.sources.scratch import materialize
 
 # The names of the credits that are commissions on premium.
 COMMISSION_NAMES = (
@@ -90,6 +91,7 @@ def allocate_principal(facts: DataFrame, *, single_winner: bool = False) -> Data
     The principal has the highest rate, else the highest channel, else the lowest key. Brokers who tie for
     the top while a third differs all keep the premium, unless ``single_winner`` leaves it to the lowest key.
     A movement that lacks any part of its key but the issue month cannot be identified and is left alone.
+    The facts are read twice, so pass stored ones.
     """
     keyed = _with_broker_key(facts)
     identified = keyed.dropna(subset=[name for name in PREMIUM_MOVEMENT if name != "issue_month"])
@@ -118,19 +120,22 @@ def add_contra_rows(allocated: DataFrame) -> DataFrame:
 
 
 def return_rows(credits: DataFrame, txns: DataFrame, brokers: DataFrame) -> DataFrame:
-    """The rows of the commission return: the allocated facts, each with its contra row."""
-    return add_contra_rows(allocate_principal(signed_facts(credits, txns, brokers)))
+    """The rows of the commission return: the allocated facts, each with its contra row.
+
+    The facts are stored first, so that credits are joined to their transactions only once.
+    """
+    return add_contra_rows(allocate_principal(materialize(signed_facts(credits, txns, brokers))))
 
 
-def without_direct_commission(rows: DataFrame) -> DataFrame:
-    """Zero the commissions of the direct channel, which is paid none."""
-    return rows.withColumns({name: F.expr(f"if(broker = '{DIRECT_BROKER}', 0, {name})") for name in COMMISSIONS})
+def paid_commissions() -> dict[str, Column]:
+    """The commissions of a return row, which are zero for the direct channel, as it is paid none."""
+    return {name: F.expr(f"if(broker = '{DIRECT_BROKER}', 0, {name})") for name in COMMISSIONS}
 
 
 def month_totals(rows: DataFrame) -> DataFrame:
     """The return rows' premium and commission per period, broker and currency."""
     sums = [sum_or_zero(name).alias(name) for name in ("issued_premium", "collected_premium", *COMMISSIONS)]
-    by_broker = without_direct_commission(rows).groupBy("period_code", "broker", "currency_code")
+    by_broker = rows.withColumns(paid_commissions()).groupBy("period_code", "broker", "currency_code")
     return by_broker.agg(F.count("*").alias("row_count"), *sums)
 
 

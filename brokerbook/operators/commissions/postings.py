@@ -14,6 +14,7 @@ from brokerbook.operators.commissions.facts import premium_commissions
 from brokerbook.operators.keyed import lookup
 from brokerbook.operators.transactions import with_transaction
 from brokerbook.sources.schemas import names
+from brokerbook.sources.scratch import materialize
 
 # The movement types that reach the ledger, and the receipt statuses that count as collected there.
 POSTED_MOVEMENT_TYPES = ("12", "13", "15", "21", "55", "60", "61", "62", "70")
@@ -33,13 +34,20 @@ FILE_FIELDS = names("""
 FILE_MARK = "BROKER COMMISSIONS"
 
 
+def eligible_credits(credits: DataFrame, txns: DataFrame, *txn_columns: str) -> DataFrame:
+    """The commissions that belong in the ledger, with columns of their transaction."""
+    postable = txns.where(F.col("movement_type").isin(*POSTED_MOVEMENT_TYPES)).where("skip_ledger IS NOT TRUE")
+    commissions = premium_commissions(credits).where("amount != 0")
+    own = names("credit_id txn_id position_id period_code run_no amount currency")
+    return with_transaction(commissions.select(*own), postable, *txn_columns)
+
+
 def code_postings(credits: DataFrame, txns: DataFrame, brokers: DataFrame, classifiers: DataFrame) -> DataFrame:
     """One posting per commission, except on transaction lines that an earlier run of the period has posted."""
-    postable = txns.where(F.col("movement_type").isin(*POSTED_MOVEMENT_TYPES)).where("skip_ledger IS NOT TRUE")
     details = names("""
         compensation_date movement_type status_code risk_code policy_no real_receipt_no company_code country_code
     """)
-    eligible = with_transaction(premium_commissions(credits).where("amount != 0"), postable, *TXN_LINE, *details)
+    eligible = materialize(eligible_credits(credits, txns, *TXN_LINE, *details))
 
     line = ["period_code", *TXN_LINE]
     runs = eligible.groupBy(*line).agg(F.min("run_no").alias("first_run"), F.max("run_no").alias("last_run"))

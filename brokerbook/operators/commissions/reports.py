@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from brokerbook.codes import FIRST_YEAR
+from brokerbook.codes import FIRST_YEAR, TXN_SENT
 from brokerbook.functions.casts import month_text
 from brokerbook.functions.keys import assignment_of, operation_of
 from brokerbook.functions.logic import first_match, sum_or_zero
@@ -14,7 +14,7 @@ from brokerbook.operators.classifiers import classify
 from brokerbook.operators.commissions.facts import COMMISSION_TYPES, reportable_credits
 from brokerbook.operators.rows import stack
 from brokerbook.operators.service_commissions import SERVICE_CURRENCY, collections_of
-from brokerbook.operators.transactions import with_transaction
+from brokerbook.operators.transactions import list_assignments, with_transaction
 
 # 2**14 registers give a standard error of 0.8 percent.
 SKETCH_BITS = 14
@@ -58,6 +58,28 @@ def _plan_in_force() -> Column:
     return F.get(F.array_sort(F.filter("plans", applies), latest_first), 0)
 
 
+def reconcile_assignments(credits: DataFrame, txns: DataFrame, brokers: DataFrame) -> DataFrame:
+    """Per transaction and broker, the assignments sent and the credits granted, with a ``verdict``.
+
+    Both sides are stacked and counted together, which combines a hot transaction before the one shuffle.
+    """
+    pair = ["txn_id", "position_name"]
+    sent = list_assignments(txns.where(F.col("stage_status") == TXN_SENT)).select(*pair, "set_no")
+    credited = with_broker_by_id(credits, brokers, "position_name")
+    both = stack([sent, credited.selectExpr(*pair, "credit_id", "coalesce(signed_amount, amount) AS amount")])
+    counted = both.groupBy(*pair).agg(
+        F.count("set_no").alias("assignment_count"),
+        F.count("credit_id").alias("credit_count"),
+        sum_or_zero("amount").alias("credited_amount"),
+    )
+    verdicts = [
+        (F.isnull("txn_id") | F.isnull("position_name"), "UNIDENTIFIED"),
+        (F.col("credit_count") == 0, "UNCREDITED"),
+        (F.col("assignment_count") == 0, "UNASSIGNED"),
+    ]
+    return counted.withColumn("verdict", first_match(verdicts, "MATCHED"))
+
+
 def commissioned_reach(credits: DataFrame, txns: DataFrame, brokers: DataFrame) -> DataFrame:
     """Estimated distinct policies and orders with commission, per territory and period and over ``ALL`` periods.
 

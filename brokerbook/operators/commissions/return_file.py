@@ -18,7 +18,7 @@ from brokerbook.functions.fixed_width import (
     write_number,
     write_text,
 )
-from brokerbook.operators.commissions.facts import MEASURES, without_direct_commission
+from brokerbook.operators.commissions.facts import MEASURES, paid_commissions
 from brokerbook.operators.numbering import number_rows
 from brokerbook.sources.schemas import names
 
@@ -70,39 +70,30 @@ AMOUNTS = (*MEASURES, "rate_times_ten")
 SORT_FIELDS = names("policy_key guarantee_code risk_account issue_month real_receipt_no movement_no movement_type")
 
 
-def format_records(return_rows: DataFrame) -> DataFrame:
-    """Each row's ``record`` and its ``record_no`` within the period, in that order.
+def number_records(return_rows: DataFrame) -> DataFrame:
+    """Add each row's ``record_no`` within its period, and give the rows in that order.
 
-    A value is never cut to fit. Such a row gets no record and no number, and ``too_wide`` names its
-    offending fields. The text is built after the sort, so its padding is never shuffled.
+    A value is never cut to fit. Such a row gets no number, and ``too_wide`` names its offending fields.
     """
-    rows = without_direct_commission(return_rows).withColumns(
-        {
-            "compensation_month": month_text("compensation_date"),
-            "channel": F.when(F.col("broker") == DIRECT_BROKER, DIRECT_CHANNEL).otherwise(F.col("channel")),
-            "rate_times_ten": F.col("rate") * 10,
-            "movement_day": day_text("movement_date"),
-            "commission_type": F.col("commission_type").cast("string"),
-        }
-    )
-    offending = F.concat_ws(", ", *(F.when(_overflows(name), name) for name in WIDTHS))
-    rows = rows.selectExpr("credit_id", "is_contra", "period_code", *WIDTHS).withColumn("too_wide", offending)
-
-    written = {name: _write(name) for name in WIDTHS}
-    sort_keys = {"sort_key": F.concat(*(written[name] for name in SORT_FIELDS)), "sort_broker": written["broker"]}
-    rows = rows.withColumns(sort_keys | {name: thousandths(name) for name in AMOUNTS})
+    values = _field_values()
+    offending = F.concat_ws(", ", *(F.when(_overflows(name, value), name) for name, value in values.items()))
+    sort_keys = {
+        "sort_key": F.concat(*(write_text(name, WIDTHS[name]) for name in SORT_FIELDS)),
+        "sort_broker": write_text("broker", WIDTHS["broker"]),
+    }
+    rows = return_rows.withColumns(sort_keys | {"too_wide": offending})
     order = ["sort_key", F.desc("sort_broker"), "credit_id", "is_contra"]
     numbered = number_rows(rows, ["period_code", "too_wide"], order, "record_no", keep_sorted=True)
+    outcome = {"record_no": F.expr("if(too_wide = '', record_no, NULL)"), "too_wide": F.expr("nullif(too_wide, '')")}
+    return numbered.drop(*sort_keys).withColumns(outcome)
+
 
-    fits = F.col("too_wide") == ""
-    record = F.concat(*(written[part.name] if isinstance(part, Field) else F.lit(part) for part in LAYOUT))
-    return numbered.select(
-        "credit_id",
-        "is_contra",
-        "period_code",
-        F.when(fits, F.col("record_no")).alias("record_no"),
-        F.when(fits, record).alias("record"),
-        F.when(~fits, F.col("too_wide")).alias("too_wide"),
+def format_records(numbered: DataFrame) -> DataFrame:
+    """The key, ``record_no`` and ``record`` of numbered rows. Only here is the text built, so it is never shuffled."""
+    values = {name: thousandths(value) if name in AMOUNTS else value for name, value in _field_values().items()}
+    record = F.concat(*(_write(part.name) if isinstance(part, Field) else F.lit(part) for part in LAYOUT))
+    return numbered.withColumns(values).select(
+        "credit_id", "is_contra", "period_code", "record_no", F.when(F.isnull("too_wide"), record).alias("record")
     )
 
 
@@ -118,5 +109,17 @@ def _write(name: str) -> Column:
     return (write_number if name in AMOUNTS else write_text)(name, WIDTHS[name])
 
 
-def _overflows(name: str) -> Column:
-    return amount_overflows(name, WIDTHS[name]) if name in AMOUNTS else F.length(name) > WIDTHS[name]
+def _overflows(name: str, value: Column) -> Column:
+    return amount_overflows(value, WIDTHS[name]) if name in AMOUNTS else F.length(value) > WIDTHS[name]
+
+
+def _field_values() -> dict[str, Column]:
+    """What each field holds, from the columns of a return row."""
+    derived = paid_commissions() | {
+        "compensation_month": month_text("compensation_date"),
+        "channel": F.when(F.col("broker") == DIRECT_BROKER, DIRECT_CHANNEL).otherwise(F.col("channel")),
+        "rate_times_ten": F.col("rate") * 10,
+        "movement_day": day_text("movement_date"),
+        "commission_type": F.col("commission_type").cast("string"),
+    }
+    return {name: F.col(name) for name in WIDTHS} | derived

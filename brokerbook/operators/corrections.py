@@ -16,7 +16,7 @@ from brokerbook.codes import COLLECTED, COLLECTION_CANCELLED, ISSUE_CANCELLED, I
 from brokerbook.functions.keys import assignment_of
 from brokerbook.functions.logic import decode, sum_or_zero
 from brokerbook.functions.measures import SIDES, signed
-from brokerbook.operators.keyed import flag_matching, lookup, without
+from brokerbook.operators.keyed import flag_matching, lookup, matching, without
 from brokerbook.operators.rows import stack
 from brokerbook.operators.transactions import fill_risk_codes, with_transaction
 from brokerbook.sources.schemas import names
@@ -124,6 +124,12 @@ def _booked_values() -> dict[str, Column]:
     }
 
 
+def lines_behind_replays(requests: DataFrame, lines: DataFrame) -> DataFrame:
+    """The raw lines of the operations that replay requests name. No other line bears on whether theirs are new."""
+    named = matching(lines, pending_requests(requests, WITHOUT_PORTFOLIO), {"feed_row_id": "row_id"})
+    return matching(lines, named, ["operation_code"])
+
+
 def movements_to_replay(requests: DataFrame, history: DataFrame) -> DataFrame:
     """Each receipt movement that pending requests ask to replay, once, with its ``request_count``."""
     wanted = pending_requests(requests, WITHOUT_PORTFOLIO).groupBy("feed_row_id")
@@ -144,11 +150,10 @@ def unbooked_outcomes(requests: DataFrame, bookings: DataFrame, movements: DataF
     return replays.union(unmatched.select("request_id", F.lit(UNMATCHED)))
 
 
-def release_orphans(txns: DataFrame, requests: DataFrame) -> DataFrame:
-    """The transactions, marked as sent where a pending request supplies their missing broker."""
-    flagged = flag_matching(txns, pending_requests(requests, WITHOUT_BROKER), ["txn_id"], "named")
-    status = F.when(F.col("named"), TXN_SENT).otherwise(F.col("stage_status"))
-    return flagged.withColumn("stage_status", status).drop("named")
+def released_orphans(txns: DataFrame, requests: DataFrame) -> DataFrame:
+    """The transactions whose missing broker a pending request supplies, marked as sent."""
+    named = matching(txns, pending_requests(requests, WITHOUT_BROKER), ["txn_id"])
+    return named.withColumn("stage_status", F.lit(TXN_SENT))
 
 
 def net_effect(bookings: DataFrame) -> DataFrame:

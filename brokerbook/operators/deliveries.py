@@ -6,7 +6,7 @@ A file's name is its ``batch``. A delivery is one arrival of a file: a batch and
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from fnmatch import fnmatchcase
 
@@ -15,22 +15,33 @@ from pyspark.sql import functions as F
 
 from brokerbook.functions.logic import first_match, is_true
 from brokerbook.operators.keyed import lookup
+from brokerbook.operators.receipts.history import judge_lines
 from brokerbook.operators.rows import computed_once
 from brokerbook.sources.scratch import materialize
 
 DELIVERY = ("batch", "loaded_at")
+FINGERPRINT = ("fingerprint_1", "fingerprint_2")
 
 
 @dataclass(frozen=True)
 class Feed:
-    """A kind of file: the table that its lines land in and the LIKE pattern of its names."""
+    """A kind of file: the table that its lines land in and the LIKE pattern of its names.
+
+    ``judge`` is costly work on each line that several steps of a load need, and that is therefore done once.
+    """
 
     name: str
     source_table: str
     file_pattern: str
+    judge: Callable[[DataFrame], DataFrame] | None = None
 
+    @property
+    def latest_only(self) -> bool:
+        """Whether the steps expect one delivery per file, as they do for the two tables of split fields."""
+        return self.source_table != "inbound_lines"
 
-RECEIPTS = Feed("receipts", "receipt_feed", "%")
+
+RECEIPTS = Feed("receipts", "receipt_feed", "%", judge_lines)
 CREDIT_MOVEMENTS = Feed("credit", "policy_feed", "%MVCAR%")
 SURETY_MOVEMENTS = Feed("surety", "policy_feed", "%MVFID%")
 SERVICE_COMMISSIONS = Feed("service", "inbound_lines", "%COMRM%")
@@ -86,16 +97,17 @@ def with_delivery_time(lines: DataFrame) -> DataFrame:
     return lines.withColumn("loaded_at", F.lit(None).cast("timestamp_ntz"))
 
 
+def prepared(feed: Feed, lines: DataFrame) -> DataFrame:
+    """The lines as the steps of a load take them: judged and stored if the feed has a judge, else as they are."""
+    return materialize(feed.judge(_with_fingerprint(lines))) if feed.judge else lines
+
+
 def count_records(lines: DataFrame) -> DataFrame:
     """Per delivery, its ``line_count`` and its ``record_count`` of distinct lines.
 
     Lines are compared by a 128-bit fingerprint, so a tenth of their bytes is shuffled.
     """
-    fields = [name for name in lines.columns if name not in ("row_id", *DELIVERY)]
-    # Hashing skips nulls, so which fields are null is hashed too.
-    content = ", ".join(f"{name}, {name} IS NULL" for name in fields)
-    fingerprint = [F.expr(f"xxhash64({seed}, {content}) AS half_{seed}") for seed in (1, 2)]
-    records = with_delivery_time(lines).groupBy(*DELIVERY, *fingerprint).count()
+    records = with_delivery_time(_with_fingerprint(lines)).groupBy(*DELIVERY, *FINGERPRINT).count()
     return records.groupBy(*DELIVERY).agg(F.sum("count").alias("line_count"), F.count("*").alias("record_count"))
 
 
@@ -106,3 +118,13 @@ def number_revisions(deliveries: DataFrame, earlier_runs: DataFrame | None) -> D
         return deliveries.withColumn("revision", revision)
     highest = earlier_runs.groupBy("batch").agg(F.max("revision").alias("revision"))
     return lookup(deliveries, highest, ["batch"]).withColumn("revision", F.zeroifnull("revision") + revision)
+
+
+def _with_fingerprint(lines: DataFrame) -> DataFrame:
+    """Add the fingerprint of the raw fields, unless it was taken before they were typed."""
+    if FINGERPRINT[0] in lines.columns:
+        return lines
+    fields = [name for name in lines.columns if name not in ("row_id", *DELIVERY)]
+    # Hashing skips nulls, so which fields are null is hashed too.
+    content = ", ".join(f"{name}, {name} IS NULL" for name in fields)
+    return lines.selectExpr("*", *(f"xxhash64({seed}, {content}) AS {name}" for seed, name in enumerate(FINGERPRINT)))

@@ -13,6 +13,7 @@ from brokerbook.functions.text import zero_pad
 from brokerbook.operators.brokers import brokers_by_name
 from brokerbook.operators.keyed import first_per_key, lookup
 from brokerbook.operators.numbering import number_rows
+from brokerbook.operators.payments import INVOICE_DETAILS
 from brokerbook.operators.rows import stack
 from brokerbook.sources.schemas import names
 
@@ -62,7 +63,7 @@ def number_invoices(receipts: DataFrame, counters: DataFrame, run_day: date) ->
         "document_class": _by_sign(DOCUMENT_CLASSES),
         "posting_key": _by_sign(VENDOR_POSTING_KEYS),
     }
-    return rows.withColumns(invoice).selectExpr(*INVOICE_COLUMNS, "period_code", "territory_code")
+    return rows.withColumns(invoice).selectExpr(*INVOICE_COLUMNS, "period_code", "concept", *INVOICE_DETAILS)
 
 
 def advance_counters(receipts: DataFrame, counters: DataFrame, run_day: date) -> DataFrame:

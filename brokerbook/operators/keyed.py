@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brokerbook.functions.logic import ColumnOrName
@@ -19,13 +19,9 @@ JoinKeys = Sequence[str] | Mapping[str, ColumnOrName]
 MAX_BROADCAST_ROWS = 200_000
 
 
-def broadcast_if_few(stored: DataFrame, weight: Column | None = None) -> DataFrame:
-    """Count a stored table of short rows and mark it for broadcast if they are few; otherwise joins shuffle it.
-
-    Where rows hold lists, ``weight`` says for how many short rows each one counts.
-    """
-    size = stored.count() if weight is None else stored.agg(F.sum(weight)).first()[0] or 0
-    return F.broadcast(stored) if size <= MAX_BROADCAST_ROWS else stored
+def broadcast_if_few(stored: DataFrame) -> DataFrame:
+    """Count a stored table of short rows and mark it for broadcast if they are few; otherwise joins shuffle it."""
+    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
 
 
 def lookup(
@@ -48,6 +44,16 @@ def lookup(
     return rows.join(table.withColumnsRenamed(hidden), condition, how).drop(*hidden.values())
 
 
+def lookup_stored(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """As :func:`lookup`, for a table that is read as it is stored.
+
+    Plain equality lets Spark use a partitioning or bucketing that either side already has.
+    """
+    hidden = {name: f"_table_{name}" for name in on}
+    condition = [F.col(name) == F.col(other) for name, other in hidden.items()]
+    return rows.join(table.withColumnsRenamed(hidden), condition, how).drop(*hidden.values())
+
+
 def matching(rows: DataFrame, others: DataFrame, on: JoinKeys, *, match_nulls: bool = False) -> DataFrame:
     """The rows whose key occurs in ``others``."""
     return lookup(rows, others.select(*on).distinct(), on, "left_semi", match_nulls=match_nulls)

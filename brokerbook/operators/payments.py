@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from brokerbook.codes import HOME_UNITS, PENDING, PORTUGAL
 from brokerbook.functions.casts import if_matches
 from brokerbook.functions.logic import first_match
-from brokerbook.operators.brokers import with_broker_by_id
+from brokerbook.operators.brokers import broker_name, with_broker_by_id
 from brokerbook.operators.chains import follow_links
 from brokerbook.operators.classifiers import classify
-from brokerbook.operators.keyed import first_per_key, flag_matching, lookup, without
+from brokerbook.operators.keyed import first_per_key, flag_matching, lookup, lookup_stored, without
 from brokerbook.operators.rows import stack
 from brokerbook.operators.transactions import with_order_states, with_transaction
 from brokerbook.sources.schemas import names
@@ -44,6 +44,9 @@ RECEIPT_COLUMNS = names("""
     payment_id period_code position_name amount currency vendor_code entity pay_terms concept state
 """)
 
+# What a receipt holds besides, for its invoice.
+INVOICE_DETAILS = names("broker_name tax_id business_unit pay_method territory_code")
+
 # The numbers that a line shows, with the transaction columns that they come from.
 LINE_NUMBERS = {"policy_no": "policy_no", "receipt_no": "real_receipt_no", "bond_code": "bond_code"}
 
@@ -51,7 +54,7 @@ LINE_NUMBERS = {"policy_no": "policy_no", "receipt_no": "real_receipt_no", "bond
 def payable_receipts(trace: DataFrame, brokers: DataFrame, classifiers: DataFrame) -> DataFrame:
     """A receipt for each unreceipted payment with a regular deposit behind it.
 
-    Besides :data:`RECEIPT_COLUMNS`, the broker's ``self_billing`` and ``territory_code`` are kept for invoicing.
+    Besides :data:`RECEIPT_COLUMNS`, the broker's ``self_billing`` and the :data:`INVOICE_DETAILS` are kept.
     """
     regular = _applied_deposits(trace).where(F.col("deposit_name") != MANUAL_ADJUSTMENT)
     prefixes = first_per_key(regular, ["payment_id"], ["deposit_id"], ["prefix"])
@@ -59,7 +62,7 @@ def payable_receipts(trace: DataFrame, brokers: DataFrame, classifiers: DataFram
     rows = lookup(payments.withColumnRenamed("node_id", "payment_id"), prefixes, ["payment_id"], "inner")
 
     broker = names("position_name host_id country_code business_unit payment_form self_billing territory_code")
-    rows = with_broker_by_id(rows, brokers, *broker)
+    rows = with_broker_by_id(rows, brokers, *broker, "tax_id", broker_name())
     entity_code = F.when(F.col("prefix") == SERVICES_PREFIX, SERVICES_ENTITY_CODE).otherwise(F.col("country_code"))
     rows = classify(rows, classifiers, "ENTITY", {"code": entity_code}, entity="label")
     form = F.expr("payment_form || if(self_billing, '1', '0')")
@@ -70,17 +73,18 @@ def payable_receipts(trace: DataFrame, brokers: DataFrame, classifiers: DataFram
     method = F.when(F.col("business_unit") == HOME_UNITS[PORTUGAL], PORTUGUESE_PAY_METHOD).otherwise(F.col("method"))
     receipt = {
         "vendor_code": F.nvl2("prefix", F.concat("prefix", "host_id"), F.lit("")),
+        "pay_method": method,
         "pay_terms": F.concat(F.lit("000"), method),
         "concept": F.when(informative, NO_PAYMENT).otherwise(F.col("earning")),
         "state": F.when(informative, INFORMATIVE).otherwise(PENDING),
     }
-    return rows.withColumns(receipt).selectExpr(*RECEIPT_COLUMNS, "self_billing", "territory_code")
+    return rows.withColumns(receipt).selectExpr(*RECEIPT_COLUMNS, "self_billing", *INVOICE_DETAILS)
 
 
 def traced_lines(receipts: DataFrame, trace: DataFrame, credits: DataFrame, txns: DataFrame) -> DataFrame:
     """One line per credit that a receipt pays, with the order behind it. Lines without an amount are dropped."""
-    paid = lookup(credits, _paying_measurements(trace), ["measurement_id"], "inner")
-    paid = lookup(paid, receipts.selectExpr("payment_id", "state", "amount AS paid"), ["payment_id"], "inner")
+    paid = lookup_stored(credits, _paying_measurements(trace), ["measurement_id"], "inner")
+    paid = lookup_stored(paid, receipts.selectExpr("payment_id", "state", "amount AS paid"), ["payment_id"], "inner")
     amount = F.when(F.col("state") == INFORMATIVE, F.col("paid")).otherwise(F.coalesce("signed_amount", "amount"))
     lines = paid.select("payment_id", "credit_id", amount.alias("amount"), "txn_id").where("amount != 0")
 
@@ -142,7 +146,7 @@ def _applied_deposits(trace: DataFrame) -> DataFrame:
         "node_id AS deposit_id", "target_id AS applied_id", "currency", "deposit_name", "prefix"
     )
     applied = _nodes(trace, "APPLIED").selectExpr("node_id AS applied_id", "currency", "target_id AS payment_id")
-    return lookup(deposits, applied, ["applied_id", "currency"], "inner")
+    return lookup_stored(deposits, applied, ["applied_id", "currency"], "inner")
 
 
 def _paying_measurements(trace: DataFrame) -> DataFrame:
@@ -154,5 +158,6 @@ def _paying_measurements(trace: DataFrame) -> DataFrame:
     incentive_id = F.expr("CASE WHEN parent IS NOT NULL THEN parent.target_id WHEN NOT is_fed THEN target_id END")
 
     incentives = _nodes(trace, "INCENTIVE").selectExpr("node_id AS incentive_id", "target_id AS deposit_id")
-    paying = lookup(incentives, _applied_deposits(trace), ["deposit_id"], "inner").select("incentive_id", "payment_id")
-    return lookup(rows, paying, {"incentive_id": incentive_id}, "inner").select("measurement_id", "payment_id")
+    paying = lookup_stored(incentives, _applied_deposits(trace), ["deposit_id"], "inner")
+    rows = rows.select("measurement_id", incentive_id.alias("incentive_id"))
+    return lookup_stored(rows, paying, ["incentive_id"], "inner").select("measurement_id", "payment_id")

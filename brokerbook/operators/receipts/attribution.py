@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from brokerbook.codes import FIRST_YEAR, PENDING, RENEWAL_YEAR
@@ -12,9 +14,11 @@ from brokerbook.functions.logic import first_match
 from brokerbook.functions.text import zero_pad
 from brokerbook.operators.brokers import with_broker_by_name
 from brokerbook.operators.classifiers import with_currency
-from brokerbook.operators.keyed import last_per_key, lookup
+from brokerbook.operators.keyed import last_per_key, lookup, without
 from brokerbook.operators.numbering import number_rows
 from brokerbook.operators.portfolio.rules import ACTIVE
+from brokerbook.operators.portfolio.special_rates import RATES
+from brokerbook.operators.receipts.history import MOVEMENT_KEY
 from brokerbook.operators.receipts.state import with_receipt_product
 from brokerbook.operators.rows import stack
 from brokerbook.operators.transactions import fill_risk_codes
@@ -33,16 +37,21 @@ TRANSACTION_COLUMNS = names("""
     row_id batch order_id line_no subline event_type event_code amount currency fx_rate compensation_date
     issue_date policy_year_date product_id business_unit policy_no bond_code real_receipt_no guarantee_code
     risk_account risk_code levy_code movement_no movement_type status_code receipt_type company_code
-    country_code stage_status
+    country_code stage_status operation_code receipt_no ordinal
+""")
+ASSIGNMENT_COLUMNS = names("""
+    set_no position_name position_id channel territory broker_share special_rate broker_premium
 """)
-ASSIGNMENT_COLUMNS = ("position_name", "position_id", "channel", "territory", "broker_share", "broker_premium")
+
+# Transactions that agree in these are told apart by the ordinal in their subline.
+SUBLINE_GROUP = ("order_id", "line_no", "risk_code", "movement_type")
 
 
 def attribute_events(events: DataFrame, portfolio: DataFrame) -> DataFrame:
     """One row per event and broker who held its policy or bond on the event's day.
 
-    Adds ``position_name``, ``share_pct``, ``broker_premium`` and ``outcome``. An event without a broker
-    keeps one row. The events are read twice, so pass stored or materialized ones.
+    Adds ``position_name``, its place ``set_no``, ``share_pct``, the special rates, ``broker_premium`` and
+    ``outcome``. An event without a broker keeps one row. The events are read twice, so pass stored ones.
     """
     dated = events.withColumns(
         {
@@ -67,46 +76,59 @@ def _holders(days: DataFrame, portfolio: DataFrame) -> DataFrame:
         portfolio.where(F.col("active") == ACTIVE)
         .withColumn("bond", F.expr("coalesce(host_bond_no, '0')"))
         .groupBy(*COVER_KEY, "position_name", "start_date", "end_date")
-        .agg(F.max("share_pct").alias("share_pct"))
+        .agg(F.max(F.struct("share_pct", *RATES)).alias("deal"))
     )
     in_force = lookup(terms, days, COVER_KEY, "inner").where("day BETWEEN start_date AND end_date")
-    latest_term = ["start_date", "share_pct"]
-    held = materialize(last_per_key(in_force, [*COVER_DAY, "position_name"], latest_term, ["share_pct"]))
+    held = materialize(last_per_key(in_force, [*COVER_DAY, "position_name"], ["start_date", "deal"], ["deal.*"]))
+    place = F.row_number().over(Window.partitionBy(*COVER_DAY).orderBy("position_name"))
+    named = held.where("position_name IS NOT NULL").withColumn("set_no", place)
     anyone = held.groupBy(*COVER_DAY).agg(F.max("position_name").alias("position_name"))
-    holders = stack([held.where("position_name IS NOT NULL"), anyone.where("position_name IS NULL")])
-    return holders.withColumn("covered", F.lit(True))
+    return stack([named, anyone.where("position_name IS NULL")]).withColumn("covered", F.lit(True))
+
+
+def number_events(events: DataFrame, staged: DataFrame | None = None, batches: Sequence[str] = ()) -> DataFrame:
+    """The events that are not among the ``staged`` transactions of their orders, with ``line_no`` and ``ordinal``.
+
+    The line is the movement's month. Ordinals go by arrival and continue after the staged ones. A file that is
+    delivered again, or late, brings movements under new row ids. Such an event counts as staged if a transaction
+    with its movement key is, and that one's own row is gone from the ``batches`` that ``events`` cover.
+    """
+    padded_risk = zero_pad(F.col("risk_code").cast("string"), 7)
+    lines = events.withColumns({"line_no": month_text("movement_date").cast("int"), "risk_code": padded_risk})
+    arrival = ["batch", "movement_no", "row_id"]
+    if staged is None:
+        return number_rows(lines, SUBLINE_GROUP, arrival, "ordinal")
+    replaced = without(staged.where(F.col("batch").isin(*batches)), events, ["row_id"])
+    new = without(without(lines, staged, ["row_id"]), replaced, MOVEMENT_KEY, match_nulls=True)
+    used = staged.groupBy(*SUBLINE_GROUP).agg(F.max("ordinal").alias("used"))
+    numbered = lookup(number_rows(new, SUBLINE_GROUP, arrival, "ordinal"), used, SUBLINE_GROUP, match_nulls=True)
+    return numbered.withColumn("ordinal", F.col("ordinal") + F.zeroifnull("used")).drop("used")
 
 
 def event_transactions(
-    events: DataFrame, portfolio: DataFrame, brokers: DataFrame, classifiers: DataFrame
+    numbered: DataFrame, portfolio: DataFrame, brokers: DataFrame, classifiers: DataFrame
 ) -> DataFrame:
-    """One transaction per event, repeated for each of its broker assignments.
+    """One transaction per numbered event, repeated for each of its broker assignments.
 
-    The line is the movement's month. The subline is the risk code (7), the movement type (3) and an
-    ordinal (3) in arrival order, so no two events share an order, line and subline. A transaction without
-    a broker is held back under its attribution outcome, for a correction request to pick up.
+    The subline is the risk code (7), the movement type (3) and the ordinal (3), so no two events share an order,
+    line and subline. An assignment has the broker's special rate for a first or a later year, if there is one.
+    A transaction without a broker is held back under its attribution outcome, for a correction request to pick up.
     """
-    lines = events.withColumns(
-        {
-            "line_no": month_text("movement_date").cast("int"),
-            "risk_code": zero_pad(F.col("risk_code").cast("string"), 7),
-        }
-    )
-    same_subline = ["order_id", "line_no", "risk_code", "movement_type"]
-    numbered = number_rows(lines, same_subline, ["batch", "movement_no", "row_id"], "ordinal")
-
     rows = with_broker_by_name(attribute_events(numbered, portfolio), brokers, "position_id", "channel", "territory")
     rows = with_currency(with_receipt_product(rows, classifiers), classifiers)
     suffix = [zero_pad(F.col(name).cast("string"), 3) for name in ("movement_type", "ordinal")]
+    first_year = F.col("period_no") <= 1
+    special_rate = F.when(first_year, F.col("special_issue_rate")).otherwise(F.col("special_renewal_rate"))
     staged = {
         "subline": F.concat("risk_code", *suffix),
-        "event_type": F.when(F.col("period_no") <= 1, FIRST_YEAR).otherwise(RENEWAL_YEAR),
+        "event_type": F.when(first_year, FIRST_YEAR).otherwise(RENEWAL_YEAR),
         "amount": F.col("risk_amount"),
         "compensation_date": F.col("data_date"),
         # The feed's guarantee field is a sub-modality; a transaction's comes from the risk code.
         "guarantee_code": F.lit(None).cast("string"),
         "risk_account": F.lit(None).cast("string"),
         "stage_status": F.when(F.col("outcome") == ASSIGNED, PENDING).otherwise(F.col("outcome")),
-        "broker_share": F.expr("CAST(share_pct * 0.01 AS decimal(20,5))"),
+        "broker_share": F.expr("try_cast(share_pct * 0.01 AS decimal(7,4))"),
+        "special_rate": F.nullifzero(special_rate).cast("decimal(5,4)"),
     }
     return fill_risk_codes(rows.withColumns(staged)).selectExpr(*TRANSACTION_COLUMNS, *ASSIGNMENT_COLUMNS)

@@ -9,10 +9,8 @@ from brokerbook.codes import BAD_DATE, BAD_NUMBER, MISSING_KEY, NOT_CONVERTIBLE
 from brokerbook.functions.casts import REAL_DAY, checked_day
 from brokerbook.functions.logic import first_match
 from brokerbook.functions.text import any_blank, any_outside, matches
-from brokerbook.operators.keyed import distinct_lines, lookup, matching
-from brokerbook.operators.rows import stack
+from brokerbook.operators.keyed import distinct_lines, lookup
 from brokerbook.sources.schemas import RECEIPT_FIELDS, names
-from brokerbook.sources.scratch import materialize
 
 REQUIRED = names("""
     data_date operation_code receipt_no movement_type movement_date receipt_type collected_amount
@@ -38,6 +36,18 @@ NUMBERS = {
 MOVEMENT_KEY = names("operation_code bond_code receipt_no movement_no levy_code risk_code movement_type")
 
 
+def judge_lines(lines: DataFrame) -> DataFrame:
+    """Validate raw lines and convert their numbers. ``rejected`` holds the raw fields of a line that fails.
+
+    A valid date has only one spelling, so dates can wait until repeated lines are gone. The functions below take
+    raw lines or, to validate only once, the stored result of this one.
+    """
+    if "rejected" in lines.columns:
+        return lines
+    values = {name: _number(name) for name in NUMBERS} | {name: _text(name) for name in DATES}
+    return lines.withColumns(values | {"rejected": F.when(~_is_valid(), F.struct(*RECEIPT_FIELDS))})
+
+
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The lines that fail validation, whole and with the first check that they fail as their ``reason``."""
     unsigned, signed = (*CODES, "bond_code", "fx_rate"), (*AMOUNTS, "real_receipt_no")
@@ -46,53 +56,51 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
         (any_outside(DATES, "0-9"), BAD_DATE),
         (any_outside(map(_text, unsigned), "0-9.") | any_outside(map(_text, signed), "0-9.-"), BAD_NUMBER),
     ]
-    return _fields(lines).where(~_is_valid()).withColumn("reason", first_match(checks, NOT_CONVERTIBLE))
+    rejected = judge_lines(lines).where("rejected IS NOT NULL").select("row_id", "batch", "rejected.*")
+    return rejected.withColumn("reason", first_match(checks, NOT_CONVERTIBLE))
 
 
-def sift_lines(lines: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """Each file's distinct accepted lines, typed, with their ``copies`` and whether they are ``already_seen``.
+def accepted_lines(lines: DataFrame) -> DataFrame:
+    """The valid lines, with their numbers converted."""
+    return _fields(judge_lines(lines).where("rejected IS NULL"))
 
-    A line is already seen if an earlier file or the ``stored`` history has its movement key; a null in the
-    key never matches.
-    """
-    accepted = _accepted(lines)
-    sightings = accepted if stored is None else stack([accepted, _stored_sightings(lines, stored)])
-    return _complete(distinct_lines(accepted, RECEIPT_FIELDS), _resent_keys(sightings))
+
+def resent_keys(sightings: DataFrame) -> DataFrame:
+    """The few movement keys that more than one file has brought, with the ``first_batch`` that did."""
+    files = sightings.groupBy(*MOVEMENT_KEY).agg(F.min("batch").alias("first_batch"), F.max("batch").alias("last"))
+    return files.where("first_batch < last").drop("last")
 
 
-def new_movements(lines: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """The history rows that raw lines add to the ``stored`` history of other files."""
-    return _fields(sift_lines(lines, stored).where("NOT already_seen"))
+def flag_seen(rows: DataFrame, resent: DataFrame) -> DataFrame:
+    """Add ``already_seen``: whether a file with an earlier name has the row's key. A null in it never matches."""
+    flagged = lookup(rows, resent, MOVEMENT_KEY).withColumn("already_seen", F.expr("(batch > first_batch) IS TRUE"))
+    return flagged.drop("first_batch")
 
 
-def movements_with_repeats(lines: DataFrame) -> DataFrame:
-    """The history with its repeated lines left in, which saves the widest shuffle where repeats change nothing."""
-    accepted = _accepted(lines)
-    return _fields(_complete(accepted, _resent_keys(accepted)).where("NOT already_seen"))
+def distinct_movements(accepted: DataFrame) -> DataFrame:
+    """Each file's distinct accepted lines, with their dates converted and their number of ``copies``."""
+    return _with_days(distinct_lines(accepted, RECEIPT_FIELDS)).selectExpr("row_id", "batch", *RECEIPT_FIELDS, "copies")
 
 
-def _accepted(lines: DataFrame) -> DataFrame:
-    """The valid lines with their numbers converted. A valid date has only one spelling, so dates can wait."""
-    values = {name: _number(name) for name in NUMBERS} | {name: _text(name) for name in DATES}
-    return _fields(lines).where(_is_valid()).withColumns(values)
+def sift_lines(lines: DataFrame) -> DataFrame:
+    """Each file's distinct accepted lines, typed, with their ``copies`` and whether they are ``already_seen``."""
+    accepted = accepted_lines(lines)
+    return flag_seen(distinct_movements(accepted), resent_keys(accepted))
 
 
-def _stored_sightings(lines: DataFrame, stored: DataFrame) -> DataFrame:
-    """The stored movement keys that the lines mention, as if from a file whose name sorts before all others."""
-    mentioned = lines.withColumns({name: _number(name) for name in MOVEMENT_KEY if name in NUMBERS})
-    return materialize(matching(stored, mentioned, MOVEMENT_KEY).selectExpr(*MOVEMENT_KEY, "'' AS batch"))
+def new_movements(lines: DataFrame) -> DataFrame:
+    """The history that the lines give."""
+    return _fields(sift_lines(lines).where("NOT already_seen"))
 
 
-def _resent_keys(sightings: DataFrame) -> DataFrame:
-    """The few movement keys that more than one file has brought, with the ``first_batch`` that did."""
-    files = sightings.groupBy(*MOVEMENT_KEY).agg(F.min("batch").alias("first_batch"), F.max("batch").alias("last"))
-    return files.where("first_batch < last").drop("last")
+def movements_with_repeats(lines: DataFrame) -> DataFrame:
+    """The history with its repeated lines left in, which saves the widest shuffle where repeats change nothing."""
+    accepted = accepted_lines(lines)
+    return _fields(_with_days(flag_seen(accepted, resent_keys(accepted)).where("NOT already_seen")))
 
 
-def _complete(accepted: DataFrame, resent_keys: DataFrame) -> DataFrame:
-    """Add ``already_seen`` and convert the dates."""
-    columns = {name: checked_day(name) for name in DATES} | {"already_seen": F.expr("(batch > first_batch) IS TRUE")}
-    return lookup(accepted, resent_keys, MOVEMENT_KEY).withColumns(columns).drop("first_batch")
+def _with_days(accepted: DataFrame) -> DataFrame:
+    return accepted.withColumns({name: checked_day(name) for name in DATES})
 
 
 def _fields(lines: DataFrame) -> DataFrame:

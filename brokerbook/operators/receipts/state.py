@@ -63,3 +63,9 @@ def orders_to_stage(history: DataFrame, txns: DataFrame, classifiers: DataFrame)
     orders = latest_states(history, per=["batch"]).withColumn("policy_no", policy_of("operation_code"))
     orders = with_currency(with_receipt_product(orders, classifiers), classifiers)
     return with_order_states(orders, txns).selectExpr(*ORDER_COLUMNS)
+
+
+def transactions_of(txns: DataFrame, history: DataFrame) -> DataFrame:
+    """The transactions of the orders that the history rows belong to, which for one file are few of all."""
+    orders = history.select(order_id("operation_code", "receipt_no").alias("order_id"))
+    return matching(txns, orders, ["order_id"])

@@ -9,7 +9,7 @@ from brokerbook.functions.casts import if_matches
 from brokerbook.functions.keys import modality_of
 from brokerbook.functions.logic import ColumnOrName, any_of, decode, first_match
 from brokerbook.operators.classifiers import classify
-from brokerbook.operators.keyed import last_per_key, lookup
+from brokerbook.operators.keyed import last_per_key, lookup, lookup_stored
 from brokerbook.sources.scratch import materialize
 
 STAGE_KEY = ("batch", "order_id", "line_no", "subline", "event_type")
@@ -25,7 +25,7 @@ SCOPED_GUARANTEES = {"010101": "6", "010102": "7", "010202": "2"}
 
 def with_transaction(rows: DataFrame, txns: DataFrame, *columns: ColumnOrName) -> DataFrame:
     """Add columns of the transaction that ``txn_id`` names, dropping rows that have none."""
-    return lookup(rows, txns.select("txn_id", *columns), ["txn_id"], "inner")
+    return lookup_stored(rows, txns.select("txn_id", *columns), ["txn_id"], "inner")
 
 
 def keep_latest(txns: DataFrame) -> DataFrame:
@@ -89,7 +89,7 @@ def latest_runs(credits: DataFrame) -> DataFrame:
 
 def with_latest_run(rows: DataFrame, credits: DataFrame) -> DataFrame:
     """Add the ``latest_run`` of the row's period. The short list is computed first, so no row is shuffled."""
-    return lookup(rows, materialize(latest_runs(credits)), ["period_code"])
+    return lookup_stored(rows, materialize(latest_runs(credits)), ["period_code"])
 
 
 def describe_runs(credits: DataFrame, classifiers: DataFrame) -> DataFrame:

@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 from brokerbook.jobs import ledger, month_end, returns
 from brokerbook.operators.commissions import facts, reports
 from brokerbook.operators.commissions.postings import code_postings
-from brokerbook.operators.commissions.return_file import parse_records
+from brokerbook.operators.commissions.return_file import format_records, parse_records
 from brokerbook.operators.instalments import instalment_transactions
 from brokerbook.operators.service_commissions import parse_service_lines
-from brokerbook.operators.transactions import latest_runs
-from brokerbook.plans.common import RUN_DAY, after_change, after_job
+from brokerbook.plans.common import RUN_DAY, after_job
+from brokerbook.sources.scratch import materialize
 from brokerbook.sources.tables import Tables
-from brokerbook.sources.warehouse import Transaction
 
 
 def commission_facts(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,18 +28,13 @@ def cobroker_group_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def principal_allocation(spark: SparkSession, folder: str) -> DataFrame:
     """Every commission with its premium, which only the principal of several co-brokers keeps."""
-    allocated = facts.allocate_principal(commission_facts(spark, folder))
+    allocated = facts.allocate_principal(materialize(commission_facts(spark, folder)))
     return allocated.select("credit_id", "keeps_premium", *facts.PREMIUMS, *facts.COMMISSIONS)
 
 
 def return_contra_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The stored rows of the return: each allocated commission and its mirror on the direct channel."""
-
-    def store(run: Transaction, inputs: Tables) -> None:
-        periods = [row.period_code for row in latest_runs(inputs.commission_credits).collect()]
-        returns.store_return_rows(run, inputs, periods)
-
-    rows = after_change(spark, folder, store).read(returns.RETURN_ROWS)
+    rows = after_job(spark, folder, returns.write_returns).read(returns.RETURN_ROWS)
     return rows.select("credit_id", "is_contra", "period_code", *facts.BROKER_COLUMNS, *facts.MEASURES)
 
 
@@ -51,7 +45,7 @@ def broker_month_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def commission_return_file(spark: SparkSession, folder: str) -> DataFrame:
     """Write every period's return and give each row's fixed-width record and its place in the file."""
-    return after_job(spark, folder, returns.write_returns).read(returns.RETURN_RECORDS).drop("too_wide")
+    return format_records(after_job(spark, folder, returns.write_returns).read(returns.RETURN_ROWS))
 
 
 def return_file_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,6 +72,17 @@ def month_end_close(spark: SparkSession, folder: str) -> DataFrame:
     return month_end.control_totals(after_job(spark, folder, month_end.close_periods, RUN_DAY))
 
 
+def commission_close_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Close all periods and say of every credit whether it reached the return, the ledger and an invoice."""
+    stored = after_job(spark, folder, month_end.close_periods, RUN_DAY)
+    return month_end.account_for_credits(stored, Tables(spark, folder))
+
+
+def assignment_credit_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """The assignments sent to the calculator against the credits that came back, per transaction and broker."""
+    return reports.reconcile_assignments(*_credit_tables(Tables(spark, folder)))
+
+
 def commission_rate_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Every commission's applied rate against the rate that was agreed."""
     inputs = Tables(spark, folder)

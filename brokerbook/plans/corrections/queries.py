@@ -5,13 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from brokerbook.jobs import corrections as job
+from brokerbook.jobs import portfolio, receipts, replays
+from brokerbook.jobs.loader import run_steps
 from brokerbook.jobs.outbox import stored_transactions
 from brokerbook.operators import corrections
 from brokerbook.operators.corrections import ASSIGNMENT, BOOKING_COLUMNS, REBOOKING, RESTATEMENT, REVERSAL
+from brokerbook.operators.deliveries import RECEIPTS
 from brokerbook.plans.common import RUN_DAY, after_change, after_job
+from brokerbook.session import side_by_side
 from brokerbook.sources.schemas import names
 from brokerbook.sources.tables import Tables
-from brokerbook.sources.warehouse import Transaction
+from brokerbook.sources.warehouse import Transaction, Warehouse
 
 
 def reprocess_batch(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,6 +67,23 @@ def replay_movements(spark: SparkSession, folder: str) -> DataFrame:
     return corrections.replay_requests(requests, stored.read(job.REPLAYS)).select(*columns)
 
 
+def replay_transaction_booking(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the receipt and policy files, replay the requested movements, and give what became of each."""
+    warehouse, inputs = Warehouse.scratch(spark), Tables(spark, folder)
+    side_by_side(
+        spark,
+        lambda: run_steps(warehouse, inputs, RECEIPTS, receipts.store_history, receipts.stage_events),
+        lambda: portfolio.CREDIT_LOADER.load(warehouse, inputs),
+        lambda: portfolio.SURETY_LOADER.load(warehouse, inputs),
+    )
+    replays.book_replays(warehouse, inputs, RUN_DAY)
+    columns = names("""
+        row_id outcome request_count order_id line_no subline event_type event_code amount currency
+        compensation_date product_id set_no position_name broker_share special_rate channel
+    """)
+    return warehouse.read(replays.OUTCOMES).select(*columns)
+
+
 def reprocess_net_effect(spark: SparkSession, folder: str) -> DataFrame:
     """The premium that the corrections of closed months take from and give to each broker."""
     return corrections.net_effect(_bookings(Tables(spark, folder), REVERSAL, REBOOKING))

@@ -11,7 +11,7 @@ from brokerbook.jobs import bulk_policies, intake, policyholders, upkeep
 from brokerbook.jobs.loader import RUN_LEDGER, register_deliveries, run_steps
 from brokerbook.operators.deliveries import BULK_POLICIES
 from brokerbook.operators.rows import stack
-from brokerbook.plans.common import after_job
+from brokerbook.plans.common import RUN_DAY, after_job
 
 ARCHIVE_DAY = date(2024, 1, 30)
 ARCHIVED_DAYS = 7
@@ -24,8 +24,8 @@ def feed_run_ledger(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def inbound_folder_intake(spark: SparkSession, folder: str) -> DataFrame:
-    """Take in all delivered files and report how many rows each has left in its feed's table."""
-    return intake.intake_report(after_job(spark, folder, intake.take_in_files))
+    """Run every delivered file through its whole loader and report how many rows it has left in its feed's table."""
+    return intake.intake_report(after_job(spark, folder, intake.load_all_files, RUN_DAY))
 
 
 def bulk_policy_landing(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from brokerbook.jobs import receipts
+from brokerbook.jobs import receipt_transactions, receipts
 from brokerbook.jobs.loader import run_steps
 from brokerbook.operators.deliveries import RECEIPTS
 from brokerbook.operators.products import PRODUCT_COLUMNS
@@ -16,6 +16,7 @@ from brokerbook.plans.common import RUN_DAY, after_job
 from brokerbook.sources.schemas import names
 from brokerbook.sources.scratch import materialize
 from brokerbook.sources.tables import Tables
+from brokerbook.sources.warehouse import Warehouse
 
 # Receipts issued before this day have had time to be cancelled, so the risk model learns from them.
 TRAIN_BEFORE = date(2024, 9, 1)
@@ -74,8 +75,16 @@ def receipt_broker_attribution(spark: SparkSession, folder: str) -> DataFrame:
 
 def receipt_transaction_generation(spark: SparkSession, folder: str) -> DataFrame:
     """The transaction for each event, once per broker assignment."""
-    inputs = Tables(spark, folder)
-    return attribution.event_transactions(_events(spark, folder), inputs.portfolio, inputs.brokers, inputs.classifiers)
+    inputs, numbered = Tables(spark, folder), attribution.number_events(_events(spark, folder))
+    return attribution.event_transactions(numbered, inputs.portfolio, inputs.brokers, inputs.classifiers)
+
+
+def receipt_transaction_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Per file, the events held back and the rows published after two runs, of which the second finds nothing."""
+    warehouse, inputs = Warehouse.scratch(spark), Tables(spark, folder)
+    for _ in range(2):
+        receipt_transactions.load_and_publish(warehouse, inputs)
+    return receipt_transactions.publication_report(warehouse.snapshot())
 
 
 def parked_collections(spark: SparkSession, folder: str) -> DataFrame:

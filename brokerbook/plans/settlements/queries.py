@@ -33,7 +33,7 @@ def service_commission_history(spark: SparkSession, folder: str) -> DataFrame:
 def settlement_report(spark: SparkSession, folder: str) -> DataFrame:
     """Build the settlements of all service files and give their numbered headers."""
     stored = after_job(spark, folder, run_steps, SERVICE_COMMISSIONS, service.store_history, service.settle_files)
-    return stored.read(service.HEADERS)
+    return stored.read(service.HEADERS).select(*settlements.HEADER_COLUMNS)
 
 
 def settlement_detail(spark: SparkSession, folder: str) -> DataFrame:

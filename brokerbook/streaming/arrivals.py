@@ -25,10 +25,8 @@ class Arrivals:
         lines.write.parquet(f"{self.folder}/_{name}")
         FileSystem(self.spark, self.folder).publish(f"{self.folder}/_{name}", f"{self.folder}/{name}")
 
-    def stream(self, files_per_trigger: int | None = None) -> DataFrame:
-        """The folder as a stream. Limit ``files_per_trigger`` only if every delivery is a single file."""
+    def stream(self) -> DataFrame:
+        """The folder as a stream. A micro-batch takes all new files, as a limit on files would split deliveries."""
         FileSystem(self.spark, self.folder).make_folder(self.folder)
         reader = self.spark.readStream.schema(SCHEMAS[self.source_table]).option("recursiveFileLookup", True)
-        if files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", files_per_trigger)
         return reader.parquet(self.folder)

@@ -48,19 +48,20 @@ def start_stream(
     folder: str,
     *,
     interval: str | None = None,
-    files_per_trigger: int | None = None,
+    files_per_commit: int | None = None,
 ) -> StreamingQuery:
     """Load the deliveries that arrive in ``folder``, resuming where the loader's last stream stopped.
 
     With an ``interval`` such as ``"5 minutes"`` the stream keeps watching; without one it ends when it has
-    caught up. ``inputs`` supplies the tables that do not stream.
+    caught up. ``inputs`` supplies the tables that do not stream. ``files_per_commit`` counts whole deliveries,
+    however many part files each has.
     """
     source_table = loader.feed.source_table
 
     def load(lines: DataFrame, _batch_id: int) -> None:
-        loader.load(warehouse, inputs.replacing(**{source_table: lines}))
+        loader.load_in_lots(warehouse, inputs.replacing(**{source_table: lines}), files_per_commit)
 
-    lines = Arrivals(warehouse.spark, folder, source_table).stream(files_per_trigger)
+    lines = Arrivals(warehouse.spark, folder, source_table).stream()
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     progress = f"{warehouse.root}/_streams/{loader.name}"
     return lines.writeStream.foreachBatch(load).trigger(**trigger).start(checkpointLocation=progress)

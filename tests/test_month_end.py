@@ -9,8 +9,9 @@ import pytest
 
 from brokerbook.jobs import invoicing, ledger, month_end, returns
 from brokerbook.operators.commissions.facts import allocate_principal, signed_facts
+from brokerbook.operators.commissions.return_file import format_records
 from brokerbook.sources.tables import Tables
-from tests.samples import CLASSIFIERS, broker, credit, payment_chain, txn
+from tests.samples import CLASSIFIERS, broker, classifier, credit, payment_chain, txn
 from tests.support import MANY_TASKS, bag, by_key, make_tables, settings, stopped_at_commit
 
 TODAY = date(2024, 12, 16)
@@ -64,12 +65,64 @@ def test_return_files_hold_the_records_in_order_across_part_files(spark, warehou
     outputs = warehouse.snapshot().outputs(returns.RETURN_FILES)
     assert [folder[-6:] for folder in outputs.values()] == periods
     assert any(len(list(Path(folder).glob("part-*"))) > 1 for folder in outputs.values())
-    numbered = warehouse.read(returns.RETURN_RECORDS).dropna(subset="record")
+    numbered = format_records(warehouse.read(returns.RETURN_ROWS)).dropna(subset="record")
     records = numbered.orderBy("period_code", "record_no").collect()
     assert [line for folder in outputs.values() for line in lines_in(folder)] == [row.record for row in records]
     assert {len(row.record) for row in records} == {592}
 
 
+def test_one_whole_record(spark, warehouse):
+    cancelled = txn(event_code="AE", movement_type="12", amount="1234.56", fx_rate="2", guarantee_code=None)
+    returns.write_returns(warehouse, book(spark, [credit(amount="123.457")], [cancelled]))
+    unused = "0" * 18
+    expected = [
+        "HECHO02" "202401" "1000000000120240101" "00" "1" "2" "0001" "010" "202401",
+        unused * 9,
+        "00000000000123456p" "00000000000012345w",
+        unused * 4,
+        "01000" "281" "20240110" "000001" "0001" "012" "0000" "001",
+        unused * 2,
+        "00000000000246912p" "00000000000024691t",
+        unused * 9,
+        "281",
+    ]
+    [folder] = warehouse.snapshot().outputs(returns.RETURN_FILES).values()
+    assert lines_in(folder)[0] == "".join(expected)
+
+
+def test_closing_again_rewrites_a_return_whose_input_was_corrected(spark, warehouse):
+    month_end.close_periods(warehouse, book(spark, [credit()], [txn(movement_no="12345")]), TODAY)
+    month_end.close_periods(warehouse, book(spark, [credit()]), TODAY, "202401")
+    [folder] = warehouse.snapshot().outputs(returns.RETURN_FILES).values()
+    assert len(lines_in(folder)) == 2
+
+
+def test_every_credit_is_accounted_for_and_invoices_name_their_broker(spark, warehouse):
+    credits = [
+        credit(measurement_id=14, signed_amount="-7"),
+        credit(run_no=2, measurement_id=24),
+        credit(txn_id=2, position_id=9, measurement_id=34),
+        credit(credit_name="Other"),
+    ]
+    payments = [payment_chain(10, earning_code="E"), payment_chain(20, earning_code="SIN_PAGO")]
+    brokers = [broker(1, first_name="Ana", business_unit="Portugal"), broker(2, self_billing=True)]
+    txns = [txn(), txn(subline="2", movement_no="12345")]
+    inputs = book(spark, credits, txns, brokers, [*payments, payment_chain(30, position_id=2)])
+    named = make_tables(spark, classifiers=[*CLASSIFIERS, classifier("EARNING", "E", label="Commissions")])
+    month_end.close_periods(warehouse, inputs.replacing(classifiers=named.classifiers), TODAY)
+
+    statuses = ("commission", "return_status", "ledger_status", "invoice_status", "payment_id", "invoice_ref")
+    assert by_key(month_end.account_for_credits(warehouse.snapshot(), inputs), "credit_id", *statuses) == {
+        1: (-7, "WRITTEN", "EXPORTED", "INVOICED", 10, "24000001"),
+        2: (100, "WRITTEN", "EARLIER_RUN", "INFO", 20, None),
+        3: (100, "TOO_WIDE", "SET_ASIDE", "SELF_BILLED", 30, None),
+        4: (100, "EXCLUDED", "EXCLUDED", "NO_LINE", None, None),
+    }
+    shown = ("broker_name", "tax_id", "concept", "business_unit", "pay_method")
+    invoices = bag(warehouse.read(invoicing.INVOICES), *shown)
+    assert invoices == {("Ana Broker 1", "ZZ1", "Commissions", "Portugal", "V"): 1}
+
+
 def test_rewriting_one_return_leaves_the_other_periods_and_reports_what_does_not_fit(spark, warehouse):
     credits = [credit(), credit(period_code="202402", rate="0.125")]
     returns.write_returns(warehouse, book(spark, credits))

@@ -81,6 +81,8 @@ def test_every_issued_receipt_is_scored_and_the_risks_are_calibrated(run, databa
     assert len(bag(scored, *FEATURES, "risk")) == len(bag(scored, *FEATURES))
     training = scored.where("is_training").collect()
     assert abs(sum(row.risk - row.cancelled for row in training)) < 0.005 * len(training)
+    share = sum(row.cancelled for row in training) / len(training)
+    assert sum((row.risk - row.cancelled) ** 2 for row in training) <= share * (1 - share) * len(training)
 
 
 def test_generated_transactions_cover_every_event_under_a_key_of_its_own(run, database):
@@ -92,6 +94,22 @@ def test_generated_transactions_cover_every_event_under_a_key_of_its_own(run, da
     assert len({(row.order_id, row.line_no, row.subline) for row in rows}) == len({row.row_id for row in rows})
 
 
+def test_replays_restate_the_generated_transactions_for_the_brokers_of_the_loaded_portfolio(run, database):
+    replayed = run("replay_transaction_booking").collect()
+    requested = {(row[1], row[-1]) for row in exact(database, "replay_movements")}
+    assert {(row.row_id, row.request_count) for row in replayed} == requested
+    same = ("row_id", "order_id", "line_no", "subline", "event_type", "amount")
+    made = {tuple(row[name] for name in same) for row in replayed if row.order_id}
+    assert made and made <= set(bag(run("receipt_transaction_generation"), *same))
+
+    lines = [run(f"{line}_portfolio_load") for line in ("credit", "surety")]
+    current = database.cursor()
+    current.register("portfolio", lines[0].unionByName(lines[1], allowMissingColumns=True).toArrow())
+    attributed = [row for row in exact(current, "receipt_broker_attribution") if row[0] in dict(requested)]
+    found = Counter((row.row_id, row.position_name, row.outcome) for row in replayed if row.outcome != "NO_EVENT")
+    assert found == Counter((row[0], row[1], row[3]) for row in attributed)
+
+
 def test_invoice_lines_are_numbered_and_add_up_to_their_invoice(run, database):
     invoices = defaultdict(list)
     for line in run("invoice_detail_lines").collect():

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from brokerbook.plans.catalog import named_queries
 from tests.support import settings
@@ -40,6 +41,26 @@ def test_large_inputs_meet_no_forced_broadcast_no_pairing_no_window_and_no_pytho
     assert not re.findall("Broadcast|Cartesian|Window|SinglePartition|Python|InArrow|InPandas", plan)
 
 
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("broker_month_totals", "premium_txns"),
+        ("commission_return_file", "premium_txns"),
+        ("ledger_export", "premium_txns"),
+        ("receipt_file_load", "receipt_feed"),
+    ],
+)
+def test_the_largest_table_is_scanned_once_for_all_that_a_job_writes(plan_of, monkeypatch, name, table):
+    start = DataFrameWriter.__init__
+
+    def explain_and_start(writer, rows):
+        rows.explain("formatted")
+        start(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", explain_and_start)
+    assert plan_of(name).count(f"{table}.parquet") == 1
+
+
 def test_filters_and_columns_reach_the_scans(plan_of):
     plan = plan_of("reprocess_reversals")
     assert "EqualTo(status,PENDIENTE)" in plan

@@ -11,7 +11,7 @@ from brokerbook.jobs.loader import RUN_LEDGER, Loader
 from brokerbook.operators.deliveries import RECEIPTS
 from brokerbook.operators.receipts.history import new_movements, rejected_lines
 from brokerbook.operators.receipts.state import with_receipt_product
-from tests.samples import CLASSIFIERS, broker, classifier, receipt_line
+from tests.samples import CLASSIFIERS, classifier, receipt_line
 from tests.support import bag, by_key, make_tables, stopped_at_commit
 
 EARLY, RELEASING = (13, 12), (15, 22)
@@ -115,6 +115,19 @@ def test_files_loaded_one_at_a_time_with_a_stop_and_reloads(spark, warehouse):
     }
 
 
+def test_files_in_any_order_end_as_one_pass_and_a_replaced_file_gives_its_movements_back(spark, warehouse):
+    for name in ("MVREC_03", "MVREC_02", "MVREC_01"):
+        inputs = inputs_with(spark, LINES)
+        alone = inputs.receipt_feed.where(inputs.receipt_feed.batch == name)
+        receipts.load_receipt_files(warehouse, inputs.replacing(receipt_feed=alone))
+    assert outcomes(warehouse) == OUTCOMES
+    assert by_key(warehouse.read(receipts.ORDERS), "receipt_no", "batch")[2] == "MVREC_01"
+
+    receipts.load_receipt_files(warehouse, inputs_with(spark, LINES[:1]), "MVREC_01")
+    assert outcomes(warehouse) == {1: OUTCOMES[1], 3: ("MVREC_02", "E", None), 4: OUTCOMES[4], 6: OUTCOMES[6]}
+    assert by_key(warehouse.read(receipts.ORDERS), "receipt_no", "batch")[2] == "MVREC_02"
+
+
 def test_reloading_a_file_without_lines_parks_what_it_had_released(spark, warehouse):
     receipts.load_receipt_files(warehouse, inputs_with(spark, LINES))
     receipts.load_receipt_files(warehouse, inputs_with(spark, []), "MVREC_02")
@@ -141,26 +154,3 @@ def test_a_failure_is_recorded_and_raised_and_stores_nothing(spark, warehouse):
 def test_an_unknown_file_name_is_refused(spark, warehouse):
     with pytest.raises(LookupError, match="MVREC_99"):
         receipts.load_receipt_files(warehouse, inputs_with(spark, LINES), "MVREC_99")
-
-
-def test_events_are_staged_with_one_assignment_per_broker(spark, warehouse):
-    term = {"policy_no": "00000001", "business_line": "CREDITO", "start_date": "2024-01-01", "end_date": "2024-12-31"}
-    shares = {"0001-0000": 60, "0002-0000": 40}
-    portfolio = [term | {"position_name": name, "share_pct": share, "active": 1} for name, share in shares.items()]
-    lines = [receipt_line(), receipt_line(levy_code="3", risk_amount="5"), receipt_line(operation_code="10000000002")]
-    inputs = inputs_with(spark, lines, portfolio=portfolio, brokers=[broker(1)])
-    receipts.load_receipt_files(warehouse, inputs)
-    receipts.stage_transactions(warehouse, inputs)
-
-    staged = warehouse.read(receipts.STAGE.transactions)
-    assert by_key(staged, "row_id", "subline", "guarantee_code", "compensation_date", "stage_status") == {
-        1: ("1010101015001", "1", date(2024, 1, 16), "PENDIENTE"),
-        2: ("1010101015002", "1", date(2024, 1, 16), "PENDIENTE"),
-        3: ("1010101015001", "1", date(2024, 1, 16), "NO_CARTERA"),
-    }
-    assert set(bag(warehouse.read(receipts.STAGE.assignments), "row_id", "position_id", "broker_premium")) == {
-        (1, 1, 60),
-        (1, None, 40),
-        (2, 1, 3),
-        (2, None, 2),
-    }

@@ -7,7 +7,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from brokerbook.sources.scratch import shared_folder
+from brokerbook.sources.filesystem import FileSystem
+from brokerbook.sources.scratch import shared_folder, work_area
 from brokerbook.sources.warehouse import ConcurrentRunError, Table
 from tests.support import bag, frame, stopped_at_commit
 
@@ -39,6 +40,23 @@ def test_reading_a_slice_opens_only_its_folders(warehouse, rows):
     assert set(warehouse.read(FIRST, ["a"]).inputFiles()).isdisjoint(warehouse.read(FIRST, ["b"]).inputFiles())
 
 
+def test_slices_written_together_are_read_apart_if_each_has_its_folder(warehouse, rows):
+    table, names = Table("large", slice_by="batch", folder_per_slice=True), ["007", "a b/*[", "", "gone"]
+    with warehouse.transaction() as run:
+        run.append(table, rows(**dict.fromkeys(names, 1)), names)
+        run.withdraw(table, ["gone"])
+    assert bag(warehouse.read(table)) == {(name, 1): 1 for name in names[:3]}
+    assert bag(warehouse.read(table, ["007"])) == {("007", 1): 1}
+    assert {Path(file).parent.name for file in warehouse.read(table, ["007"]).inputFiles()} == {"batch=007"}
+
+
+def test_a_work_area_removes_its_own_tables(spark, rows):
+    with work_area(spark) as keep:
+        [file] = keep(rows(a=1)).inputFiles()
+        assert FileSystem(spark, file).exists(file)
+    assert not FileSystem(spark, file).exists(file)
+
+
 def test_a_write_to_a_sliced_table_must_name_its_slices(warehouse, rows):
     with pytest.raises(ValueError, match="batch"), warehouse.transaction() as run:
         run.append(FIRST, rows(a=1))
