@@ -38,7 +38,8 @@ def count_hashes(rows: DataFrame, hashes_of: Callable[[pa.Array], np.ndarray]) -
         return _stripes(_sum_of(row for columns in batches for row in zip(*map(to_numpy, columns))))
 
     parts = map_partitions(rows, count, _FIELDS)
-    return _sum_of(map_partitions(parts.repartition("stripe"), add_up, _FIELDS).collect())
+    sums = _sum_of(map_partitions(parts.repartition("stripe"), add_up, _FIELDS).collect())
+    return sums.astype(np.uint32) if sums.max() <= np.iinfo(np.uint32).max else sums
 
 
 def _stripes(counts: np.ndarray) -> Iterator[list]:

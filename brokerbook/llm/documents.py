@@ -18,7 +18,7 @@ SCHEMAS = {
 }
 
 # The most 64-bit words of a Bloom filter. Only those with a bit set are stored and broadcast.
-FILTER_WORDS = 1 << 20
+FILTER_WORDS = 1 << 18
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from brokerbook.llm.arrays import owners, sorted_distinct, to_numpy
-from brokerbook.llm.batches import Columns, all_chunks, computed, map_partitions, with_fields
+from brokerbook.llm.arrays import owners, sorted_distinct
+from brokerbook.llm.batches import Columns, all_chunks, map_partitions, with_fields
 from brokerbook.llm.counters import count_hashes, counter_of
 from brokerbook.llm.documents import attach, fetch, identity
 from brokerbook.llm.linking import as_fraction
@@ -67,11 +68,7 @@ def repeated_lines(documents: DataFrame, threshold: float = 0.8, shard_sets: int
         # Once stored, these ids stand for the order of the lines, whatever happens to an executor.
         in_order = merged.select("digest", "copies", "first.*").orderBy(*PLACE)
         different = keep(in_order.withColumn("id", F.monotonically_increasing_id()))
-
-        def verify(pairs: DataFrame) -> DataFrame:
-            return _verified(pairs, different, texts, share, keep)
-
-        matched = with_earlier_match(different, verify, share, keep, shard_sets)
+        matched = with_earlier_match(different, partial(_read_lines, different, texts, keep), share, keep, shard_sets)
         # All copies of a line with an earlier match go; of any other line, all but the first.
         copied = different.where("copies > 1").join(matched, "id", "left_anti")
         repeated = stack(
@@ -91,24 +88,16 @@ def word_rarities(texts: DataFrame) -> np.ndarray:
     Words that share a counter may be put in a worse order, which costs time but never a match.
     """
     counts = count_hashes(texts.select("text"), lambda column: Words(column).hashes)
-    return np.minimum(5 * np.log2(1 + counts), 255).astype(np.uint8)
-
-
-def _verified(pairs: DataFrame, different: DataFrame, texts: DataFrame, threshold: Fraction, keep: Keep) -> DataFrame:
-    """The ids of the pairs whose lines are similar enough, judged on the words themselves."""
+    return (7 * np.log1p(counts, dtype=np.float32)).astype(np.uint8)
 
-    def compare(*columns: pa.Array) -> list:
-        sets = zip(*([set(line.split()) for line in to_numpy(column.cast(pa.binary()))] for column in columns))
-        return [[len(one & other) >= threshold * len(one | other) for one, other in sets]]
 
-    ids = keep(pairs.select(F.explode(F.array("id", "partner")).alias("id")).distinct())
+def _read_lines(different: DataFrame, texts: DataFrame, keep: Keep, ids: DataFrame) -> DataFrame:
+    """The lines with these ids, cut from their documents again."""
     places = fetch(different.select("id", *PLACE), ids, ["id"]).groupBy(*identity())
     wanted = keep(places.agg(F.collect_list(F.struct("id", "line_no")).alias("wanted")))
     split = fetch(texts, wanted, list(identity())).select("wanted", F.split("text", "\n").alias("lines"))
-    lines = keep(split.select("lines", F.inline("wanted")).selectExpr("id", "lines[line_no] AS line").distinct())
-    both = pairs.join(lines.toDF("partner", "earlier"), "partner").join(lines, "id")
-    judged = with_fields(both, computed(compare, "similar boolean", "line", "earlier"))
-    return keep(judged.where(F.col("similar")).select("id").distinct())
+    lines = split.select("lines", F.inline("wanted"))
+    return keep(lines.selectExpr("id", "binary(lines[line_no]) AS tokens").distinct())
 
 
 def _sketch_lines(texts: DataFrame, rarities: np.ndarray, threshold: Fraction) -> DataFrame:

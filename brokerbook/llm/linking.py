@@ -64,15 +64,25 @@ def link_groups(
     )
     seat = F.explode(F.when(F.col("pilot"), _every("blocks")).otherwise(F.array("block"))).alias("seat")
     seated = placed.select("group", "node", "pilot", seat).withColumns({"left": F.lit(True), "right": F.lit(True)})
-    found = keep(_compare_tiles(seated.withColumn("tile", F.xxhash64("group", "seat")), payloads, similar))
-    split = placed.where("blocks > 1")
+    found = keep(_compare_tiles(seated.withColumn("tile", F.xxhash64("group", "seat")), payloads, similar, _roots))
+    split = placed.where("blocks > 1").select("group", "node", "bytes")
     if split.count():
-        found = found.union(_compare_tiles(_stray_tiles(split, found, keep, block_members), payloads, similar))
+        tiles = _crossed_tiles(keep(_strays(split, found)), split, block_members)
+        found = found.union(_compare_tiles(tiles, payloads, similar, _roots))
     return found.select("node", "root")
 
 
+def with_lower_mate(probes: DataFrame, members: DataFrame, payloads: DataFrame, similar: Similar) -> DataFrame:
+    """The ``node`` of each of the ``probes`` that is similar to a lower node of its group.
+
+    Both are stored tables like the members of :func:`link_groups`.
+    """
+    found = _compare_tiles(_crossed_tiles(probes, members, BLOCK_MEMBERS), payloads, similar, _lowest_neighbours)
+    return found.where("root < node").select("node").distinct()
+
+
 def jaccard_at_least(threshold: Fraction) -> Similar:
-    """The exact test for payloads that are arrays of distinct numbers."""
+    """The exact test for payloads that are arrays of distinct values."""
 
     def similar(left: Sequence[np.ndarray], right: Sequence[np.ndarray]) -> np.ndarray:
         shared = _intersection_sizes(left, right)
@@ -96,21 +106,30 @@ def _every(count: str) -> Column:
     return F.sequence(F.lit(0).cast("long"), F.col(count) - 1)
 
 
-def _stray_tiles(split: DataFrame, found: DataFrame, keep: Keep, block_members: int) -> DataFrame:
-    """Tiles that pair each block of a group's strays with each block of all its members."""
+def _strays(split: DataFrame, found: DataFrame) -> DataFrame:
+    """The members outside the largest connected part of their group."""
     parts = found.groupBy("group", "root").agg(F.count("*").alias("size"))
     cores = last_per_key(parts, ["group"], ["size", "root"], ["root"])
-    in_core = lookup(found, cores, ["group", "root"], "left_semi")
-    strays = keep(split.join(in_core, ["group", "node"], "left_anti"))
-    cuts = _blocks_needed(strays, block_members).select("group", F.col("blocks").alias("cuts"))
-    rows = lookup(strays, cuts, ["group"], "inner").withColumns({"cut": _dealt("cuts"), "left": F.lit(True)})
-    columns = lookup(split, cuts, ["group"], "inner").withColumn("cut", F.explode(_every("cuts")))
-    tiles = rows.withColumn("block", F.explode(_every("blocks"))).unionByName(columns.withColumn("left", F.lit(False)))
-    return tiles.withColumns({"right": ~F.col("left"), "tile": F.xxhash64("group", "cut", "block")})
+    return split.join(lookup(found, cores, ["group", "root"], "left_semi"), ["group", "node"], "left_anti")
+
 
+def _crossed_tiles(left: DataFrame, right: DataFrame, block_members: int) -> DataFrame:
+    """Tiles that pair each block of a group's ``left`` members with each block of its ``right`` ones."""
+    cuts = _blocks_needed(left, block_members).select("group", F.col("blocks").alias("cuts"))
+    grid = cuts.join(_blocks_needed(right, block_members), "group")
+    rows = lookup(left, grid, ["group"], "inner").withColumns({"cut": _dealt("cuts"), "left": F.lit(True)})
+    columns = lookup(right, grid, ["group"], "inner").withColumns({"block": _dealt("blocks"), "left": F.lit(False)})
+    rows = rows.withColumn("block", F.explode(_every("blocks")))
+    tiles = rows.unionByName(columns.withColumn("cut", F.explode(_every("cuts"))))
+    tile = F.xxhash64("group", "cut", "block")
+    return tiles.withColumns({"right": ~F.col("left"), "pilot": F.lit(False), "tile": tile})
 
-def _compare_tiles(tiles: DataFrame, payloads: DataFrame, similar: Similar) -> DataFrame:
-    """``group``, ``node`` and ``root`` of the members that are linked within a tile; a pilot is root if it can be."""
+
+def _compare_tiles(tiles: DataFrame, payloads: DataFrame, similar: Similar, choose_roots: Callable) -> DataFrame:
+    """``group``, ``node`` and ``root`` of the members that are linked within a tile.
+
+    ``choose_roots`` takes the similar pairs of positions in a tile, where pilots come first and then nodes ascend.
+    """
 
     def compare(batches: Iterator[Columns]) -> Iterator[list]:
         for columns in whole_groups(batches):
@@ -120,7 +139,7 @@ def _compare_tiles(tiles: DataFrame, payloads: DataFrame, similar: Similar) -> D
                 left, right = np.flatnonzero(is_left[start:end]), np.flatnonzero(is_right[start:end])
                 if len(left) and len(right):
                     first, second = np.nonzero(similar(payload[start + left], payload[start + right]))
-                    roots[start:end] = start + _roots(end - start, left[first], right[second])
+                    roots[start:end] = start + choose_roots(end - start, left[first], right[second])
             linked = np.bincount(roots)[roots] > 1
             yield [group[linked], node[linked], node[roots[linked]]]
 
@@ -142,6 +161,13 @@ def _roots(count: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return roots
 
 
+def _lowest_neighbours(count: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The lowest of each position and those that its own edges lead to."""
+    lowest = np.arange(count)
+    np.minimum.at(lowest, first, second)
+    return lowest
+
+
 def _intersection_sizes(left: Sequence[np.ndarray], right: Sequence[np.ndarray]) -> np.ndarray:
     """Multiply the two sides' incidence matrices, over only the elements that both sides have."""
     sets = [*left, *right]

@@ -9,14 +9,15 @@ One earlier match settles a set, which keeps a large group of near copies linear
 1. Each set looks in its cells only until it finds a candidate, and its best one is verified. The cell of a very
    common token is cut into shards, of which the set sees one.
 2. The few sets that this leaves open, because their candidate failed or they have not seen all shards, look
-   everywhere, and all their candidates are verified.
+   everywhere. A cell now reports only which of its sets are part of a candidate pair, and those are compared as
+   matrices, so the pairs are never listed.
 
 A set has about ten entries. They cross the shuffle packed by bucket of cells, at a fraction of the cost of rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from fractions import Fraction
 
 import numpy as np
@@ -39,6 +40,7 @@ from brokerbook.llm.arrays import (
 from brokerbook.llm.batches import Columns, computed, map_partitions, whole_groups, with_fields
 from brokerbook.llm.counters import count_hashes, counter_of
 from brokerbook.llm.documents import fetch
+from brokerbook.llm.linking import jaccard_at_least, shared_groups, with_lower_mate
 from brokerbook.sources.scratch import Keep
 
 SHARD_SETS = 50_000
@@ -52,8 +54,8 @@ _ENTRY = np.dtype([("cell", "<u4"), ("id", "<i8"), ("size", "<i4"), ("position",
 _PROBES, _RESIDES, _BOTH = 1, 2, 3
 _PARTNERS_AT_ONCE = 16
 
-# Takes pairs of ``id`` and ``partner``, and returns the stored ids of those that are similar enough, each once.
-Verify = Callable[[DataFrame], DataFrame]
+# Takes a stored table of ids and returns a stored one of each ``id`` with its ``tokens``, separated by white space.
+FetchTokens = Callable[[DataFrame], DataFrame]
 
 
 def sketch_sets(tokens: np.ndarray, bounds: np.ndarray, threshold: Fraction) -> list:
@@ -74,7 +76,7 @@ def sketch_sets(tokens: np.ndarray, bounds: np.ndarray, threshold: Fraction) ->
 
 
 def with_earlier_match(
-    sets: DataFrame, verify: Verify, threshold: Fraction, keep: Keep, shard_sets: int = SHARD_SETS
+    sets: DataFrame, tokens_of: FetchTokens, threshold: Fraction, keep: Keep, shard_sets: int = SHARD_SETS
 ) -> DataFrame:
     """The ``id`` of every set with a Jaccard similarity of ``threshold`` or more to a set with a lower id.
 
@@ -83,8 +85,9 @@ def with_earlier_match(
     uses = _token_counts(sets)
     shards = _parts(uses, shard_sets)
     dealt = _deal(sets, _BOTH, shards, np.ones_like(shards), uses.sum())
-    best = keep(_candidates(dealt, threshold).groupBy("id").agg(F.min_by("partner", "distance").alias("partner")))
-    matched = verify(best)
+    found = _scan(dealt, threshold, Cells.first_candidates, "id long, partner long, distance int")
+    best = keep(found.groupBy("id").agg(F.min_by("partner", "distance").alias("partner")))
+    matched = keep(_verified(best, tokens_of, threshold, keep))
 
     unsettled = best.select("id")
     if shards.max() > 1:
@@ -92,12 +95,97 @@ def with_earlier_match(
     unsettled = keep(unsettled.join(matched, "id", "left_anti"))
     if unsettled.isEmpty():
         return matched
-    probes = keep(fetch(sets, unsettled, ["id"]))
+    probes = keep(fetch(sets.select("id", "size", "prefix", "bitmap"), unsettled, ["id"]))
     probe_uses = _token_counts(probes)
-    cuts = _parts(probe_uses, shard_sets)
-    entries = (probe_uses * shards + uses * cuts).sum()
+    cuts, probed = _parts(probe_uses, shard_sets), np.flatnonzero(probe_uses)
+    entries = probe_uses[probed].astype(float) @ shards[probed] + uses[probed].astype(float) @ cuts[probed]
     dealt = _deal(probes, _PROBES, shards, cuts, entries).union(_deal(sets, _RESIDES, shards, cuts, entries))
-    return matched.union(verify(keep(_candidates(dealt, threshold).select("id", "partner").distinct())))
+    suspects = keep(shared_groups(keep(_scan(dealt, threshold, Cells.suspects, "group long, node long")), keep))
+
+    payloads = tokens_of(keep(suspects.selectExpr("node AS id").distinct())).toDF("node", "payload")
+    members = suspects.join(payloads.selectExpr("node", "length(payload) AS bytes"), "node")
+    members = keep(members.join(unsettled.selectExpr("id AS node", "true AS probes"), "node", "left"))
+    exact = jaccard_at_least(threshold)
+
+    def similar(*sides: Sequence[bytes]) -> np.ndarray:
+        return exact(*([np.array(list(set(tokens.split())), object) for tokens in side] for side in sides))
+
+    return matched.union(keep(with_lower_mate(members.where("probes"), members, payloads, similar)))
+
+
+class Cells:
+    """The entries of some whole cells, sorted by cell and size, and the pairs of them that pass the filters."""
+
+    def __init__(self, entries: np.ndarray, lanes: np.ndarray, roles: np.ndarray, threshold: Fraction):
+        order = np.argsort(entries["cell"].astype(np.int64) << 31 | entries["size"])
+        self._cells, self._ids, sizes, positions = (entries[name][order].astype(np.int64) for name in _ENTRY.names)
+        self._part, self._whole = part, whole = threshold.numerator, threshold.denominator
+        widths = _lanes(entries["size"])
+        self._sizes, self._lanes, self._starts, self._widths = sizes, lanes, bounds_of(widths)[order], widths[order]
+        self._probes, self._residents = (np.flatnonzero(roles[order] & role) for role in (_PROBES, _RESIDES))
+
+        # The length filter gives the smallest partner. The positional one gives the largest, for a first shared token.
+        smallest = -(-sizes * part // whole)
+        self._largest = np.minimum((sizes - positions) * (part + whole) // part - sizes, np.iinfo(np.int32).max)
+        keys = (self._cells << 31 | sizes)[self._residents]
+        self._low = np.searchsorted(keys, self._cells << 31 | smallest)
+        self._high = np.searchsorted(keys, self._cells << 31 | self._largest, "right")
+
+    def first_candidates(self) -> Iterator[list]:
+        """An id, a partner and their bitmap distance for each probe, which stops looking once it has one."""
+        for own, other, distance in self._pairs():
+            best = np.lexsort((distance, own))
+            best = best[run_starts(own[best])]
+            self._high[own] = 0
+            yield [self._ids[own[best]], self._ids[other[best]], distance[best]]
+
+    def suspects(self) -> Iterator[list]:
+        """The cell and id of every set that is part of a pair there."""
+        paired = np.zeros(len(self._ids), bool)
+        for own, other, _ in self._pairs():
+            paired[own] = paired[other] = True
+        yield list(np.unique([self._cells[paired], self._ids[paired]], axis=1))
+
+    def _pairs(self) -> Iterator[tuple[np.ndarray, ...]]:
+        """Probes, residents with a lower id and their distances, for a few residents per probe at a time."""
+        ids, sizes, low, high, active = self._ids, self._sizes, self._low, self._high, self._probes
+        while len(active := active[low[active] < high[active]]):
+            counts = np.minimum(high[active] - low[active], _PARTNERS_AT_ONCE)
+            own, other = np.repeat(active, counts), self._residents[ranges(low[active], counts)]
+            low[active] += counts
+            possible = np.flatnonzero((ids[other] < ids[own]) & (sizes[own] <= self._largest[other]))
+            own, other = own[possible], other[possible]
+            distance = self._distances(own, other)
+            close = distance * (self._whole + self._part) <= (sizes[own] + sizes[other]) * (self._whole - self._part)
+            if close.any():
+                yield own[close], other[close], distance[close]
+
+    def _distances(self, own: np.ndarray, other: np.ndarray) -> np.ndarray:
+        """The differing bits of pairs. The wider bitmap is folded onto itself, which gives that of fewer buckets."""
+        result, narrower = np.zeros(len(own), np.int64), np.minimum(self._widths[own], self._widths[other])
+        for width in np.flatnonzero(np.bincount(narrower)):
+            pairs, differing = np.flatnonzero(narrower == width), 0
+            for side in (own[pairs], other[pairs]):
+                places, widths = self._starts[side] + np.arange(width)[:, None], self._widths[side]
+                differing = differing ^ self._lanes[places]
+                for fold in range(width, widths.max(), width):
+                    wide = np.flatnonzero(widths > fold)
+                    differing[:, wide] ^= self._lanes[places[:, wide] + fold]
+            result[pairs] = np.bitwise_count(differing).sum(axis=0)
+        return result
+
+
+def _verified(pairs: DataFrame, tokens_of: FetchTokens, threshold: Fraction, keep: Keep) -> DataFrame:
+    """The ids of the pairs that are similar enough, judged on the tokens themselves."""
+
+    def compare(*columns: pa.Array) -> list:
+        sets = zip(*([set(tokens.split()) for tokens in to_numpy(column)] for column in columns))
+        return [[len(one & other) >= threshold * len(one | other) for one, other in sets]]
+
+    tokens = tokens_of(keep(pairs.select(F.explode(F.array("id", "partner")).alias("id")).distinct()))
+    both = pairs.join(tokens.toDF("partner", "earlier"), "partner").join(tokens, "id")
+    judged = with_fields(both, computed(compare, "matches boolean", "tokens", "earlier"))
+    return judged.where("matches").select("id")
 
 
 def _lanes(sizes: np.ndarray) -> np.ndarray:
@@ -109,7 +197,7 @@ def _token_counts(sets: DataFrame) -> np.ndarray:
 
 
 def _parts(counts: np.ndarray, size: int) -> np.ndarray:
-    parts = -(-counts // size)
+    parts = counts // size + (counts % size > 0)
     return parts.astype(np.min_scalar_type(parts.max()))
 
 
@@ -154,67 +242,12 @@ def _deal(sets: DataFrame, role: int, shards: np.ndarray, cuts: np.ndarray, tota
     return map_partitions(inputs, deal, "bucket long, entries binary, bitmaps binary").withColumn("role", F.lit(role))
 
 
-def _candidates(dealt: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs that pass the filters. An entry that both probes and resides stops at its first."""
+def _scan(dealt: DataFrame, threshold: Fraction, report: Callable[[Cells], Iterator[list]], fields: str) -> DataFrame:
+    """Bring each bucket together and report on its cells."""
 
     def scan(batches: Iterator[Columns]) -> Iterator[list]:
         for _, packed, bitmaps, roles in whole_groups(batches):
             (entries, bounds), (lanes, _) = from_blobs(packed, _ENTRY), from_blobs(bitmaps, np.uint64)
-            yield from _scan_cells(entries, lanes, to_numpy(roles)[owners(bounds)], threshold)
-
-    ordered = dealt.repartition("bucket").sortWithinPartitions("bucket")
-    return map_partitions(ordered, scan, "id long, partner long, distance int")
-
-
-def _scan_cells(entries: np.ndarray, lanes: np.ndarray, roles: np.ndarray, threshold: Fraction) -> Iterator[list]:
-    part, whole = threshold.numerator, threshold.denominator
-    order = np.argsort(entries["cell"].astype(np.int64) << 31 | entries["size"])
-    distances = _bitmap_distances(lanes, _lanes(entries["size"]), order)
-    cells, ids, sizes, positions = (entries[name][order].astype(np.int64) for name in _ENTRY.names)
-    roles = roles[order]
-
-    # Length filter: the smallest possible partner. Positional filter: the largest, if this is the first shared token.
-    smallest = -(-sizes * part // whole)
-    largest = np.minimum((sizes - positions) * (part + whole) // part - sizes, np.iinfo(np.int32).max)
-    residents = np.flatnonzero(roles & _RESIDES)
-    keys = (cells << 31 | sizes)[residents]
-    low, high = np.searchsorted(keys, cells << 31 | smallest), np.searchsorted(keys, cells << 31 | largest, "right")
-
-    active = np.flatnonzero(roles & _PROBES)
-    while len(active := active[low[active] < high[active]]):
-        counts = np.minimum(high[active] - low[active], _PARTNERS_AT_ONCE)
-        own, other = np.repeat(active, counts), residents[ranges(low[active], counts)]
-        low[active] += counts
-        possible = np.flatnonzero((ids[other] < ids[own]) & (sizes[own] <= largest[other]))
-        own, other = own[possible], other[possible]
-        distance = distances(own, other)
-        close = np.flatnonzero(distance * (whole + part) <= (sizes[own] + sizes[other]) * (whole - part))
-        if len(close) and roles[0] == _BOTH:
-            close = close[np.lexsort((distance[close], own[close]))]
-            close = close[run_starts(own[close])]
-            high[own[close]] = 0
-        if len(close):
-            yield [ids[own[close]], ids[other[close]], distance[close]]
-
-
-def _bitmap_distances(lanes: np.ndarray, widths: np.ndarray, order: np.ndarray) -> Callable:
-    """A function for the differing bits of pairs of entries, by their places in ``order``.
-
-    The wider bitmap of a pair is first folded onto itself, which gives the bitmap of fewer hash buckets.
-    """
-    starts, widths = bounds_of(widths)[order], widths[order]
-
-    def distances(own: np.ndarray, other: np.ndarray) -> np.ndarray:
-        result, narrower = np.zeros(len(own), np.int64), np.minimum(widths[own], widths[other])
-        for width in np.flatnonzero(np.bincount(narrower)):
-            pairs, differing = np.flatnonzero(narrower == width), 0
-            for side in (own[pairs], other[pairs]):
-                places = starts[side] + np.arange(width)[:, None]
-                differing = differing ^ lanes[places]
-                for fold in range(width, widths[side].max(), width):
-                    wide = np.flatnonzero(widths[side] > fold)
-                    differing[:, wide] ^= lanes[places[:, wide] + fold]
-            result[pairs] = np.bitwise_count(differing).sum(axis=0)
-        return result
+            yield from report(Cells(entries, lanes, to_numpy(roles)[owners(bounds)], threshold))
 
-    return distances
+    return map_partitions(dealt.repartition("bucket").sortWithinPartitions("bucket"), scan, fields)
