@@ -18,7 +18,7 @@ from brokerbook.sources.tables import Tables
 from brokerbook.sources.warehouse import Snapshot, Table, Warehouse
 
 LANDED_FILES = Table("landed_files")
-LANDED_LINES = Table("landed_lines", slice_by="batch")
+LANDED_LINES = Table("landed_lines", slice_by="batch", folder_per_slice=True)
 
 RECEIPT_FILE_PATTERN = "%MVREC%"
 

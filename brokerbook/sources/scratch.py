@@ -5,19 +5,22 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from brokerbook.sources.filesystem import FileSystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Computes rows once and gives them back as a stored table.
 Keep = Callable[[DataFrame], DataFrame]
 
 # The name of this process's own scratch folder.
 _SCRATCH = f"scratch-{uuid.uuid4().hex}"
+# The thread's Spark property that names the folder of its scope.
+_SCOPE = "brokerbook.scratch"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,10 +38,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, unused path in the shared folder. What is written there lasts until the application ends."""
-    parent = f"{shared_folder(spark)}/{_SCRATCH}"
-    FileSystem(spark, parent).make_temporary_folder(parent)
-    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
+    """A new, unused path in the shared folder.
+
+    What is written there lasts until the enclosing :func:`scratch_scope` ends, or else the application.
+    """
+    return f"{_scratch_parent(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -51,10 +55,32 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def work_area(spark: SparkSession) -> Iterator[Keep]:
-    """Give a function like :func:`materialize` whose tables are removed when the block ends."""
-    parent = scratch_folder(spark, "work")
-    with FileSystem(spark, parent).own_folder(parent) as folder:
-        yield lambda rows: _stored(rows, f"{folder}/{uuid.uuid4().hex}")
+    """Give a function like :func:`materialize` whose tables are removed when the block ends.
+
+    Each step there reads the stored result of the one before, so Spark may drop its shuffle files at once too.
+    """
+    unset = spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) is None
+    if unset:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        with _own_folder(spark) as folder:
+            yield lambda rows: _stored(rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        if unset:
+            spark.conf.unset(SHUFFLE_CLEANUP_SETTING)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that the block and its threads make when it ends. No result may still read them."""
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_SCOPE)
+    with _own_folder(spark) as folder:
+        context.setLocalProperty(_SCOPE, folder)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_SCOPE, outer)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -63,6 +89,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def _scratch_parent(spark: SparkSession) -> str:
+    parent = spark.sparkContext.getLocalProperty(_SCOPE) or f"{shared_folder(spark)}/{_SCRATCH}"
+    FileSystem(spark, parent).make_temporary_folder(parent)
+    return parent
+
+
+def _own_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    parent = _scratch_parent(spark)
+    return FileSystem(spark, parent).own_folder(parent)
+
+
 def _stored(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

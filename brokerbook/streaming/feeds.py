@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from brokerbook.jobs import policyholders, portfolio, receipts, service_commissions
 from brokerbook.jobs.loader import Loader, lines_of_deliveries, list_deliveries
 from brokerbook.operators.deliveries import RECEIPTS, SERVICE_COMMISSIONS, lines_of
+from brokerbook.sources.scratch import scratch_scope
 from brokerbook.sources.tables import Tables
 from brokerbook.sources.warehouse import Warehouse
 from brokerbook.streaming.arrivals import Arrivals
@@ -59,7 +60,8 @@ def start_stream(
     source_table = loader.feed.source_table
 
     def load(lines: DataFrame, _batch_id: int) -> None:
-        loader.load_in_lots(warehouse, inputs.replacing(**{source_table: lines}), files_per_commit)
+        with scratch_scope(warehouse.spark):
+            loader.load_in_lots(warehouse, inputs.replacing(**{source_table: lines}), files_per_commit)
 
     lines = Arrivals(warehouse.spark, folder, source_table).stream()
     trigger = {"processingTime": interval} if interval else {"availableNow": True}

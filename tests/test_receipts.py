@@ -1,6 +1,5 @@
 """Receipt validation, history and events, and the job that stores them."""
 
-from datetime import date
 from decimal import Decimal
 
 import pytest

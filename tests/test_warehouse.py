@@ -1,5 +1,6 @@
 """The warehouse shows all of a job's writes or none, and never touches a file once written."""
 
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,8 +8,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from brokerbook.session import side_by_side
 from brokerbook.sources.filesystem import FileSystem
-from brokerbook.sources.scratch import shared_folder, work_area
+from brokerbook.sources.scratch import materialize, scratch_scope, shared_folder, work_area
 from brokerbook.sources.warehouse import ConcurrentRunError, Table
 from tests.support import bag, frame, stopped_at_commit
 
@@ -40,7 +42,7 @@ def test_reading_a_slice_opens_only_its_folders(warehouse, rows):
     assert set(warehouse.read(FIRST, ["a"]).inputFiles()).isdisjoint(warehouse.read(FIRST, ["b"]).inputFiles())
 
 
-def test_slices_written_together_are_read_apart_if_each_has_its_folder(warehouse, rows):
+def test_slices_written_together_are_read_apart_if_each_has_its_folder(warehouse, rows, capsys):
     table, names = Table("large", slice_by="batch", folder_per_slice=True), ["007", "a b/*[", "", "gone"]
     with warehouse.transaction() as run:
         run.append(table, rows(**dict.fromkeys(names, 1)), names)
@@ -48,13 +50,17 @@ def test_slices_written_together_are_read_apart_if_each_has_its_folder(warehouse
     assert bag(warehouse.read(table)) == {(name, 1): 1 for name in names[:3]}
     assert bag(warehouse.read(table, ["007"])) == {("007", 1): 1}
     assert {Path(file).parent.name for file in warehouse.read(table, ["007"]).inputFiles()} == {"batch=007"}
+    warehouse.read(table, names[:2]).where("batch = '007'").explain("formatted")
+    assert re.search(r"PartitionFilters: .*batch#\d+ = 007", capsys.readouterr().out)
 
 
-def test_a_work_area_removes_its_own_tables(spark, rows):
+def test_work_areas_and_scopes_remove_their_own_tables_and_no_others(spark, rows):
     with work_area(spark) as keep:
-        [file] = keep(rows(a=1)).inputFiles()
-        assert FileSystem(spark, file).exists(file)
-    assert not FileSystem(spark, file).exists(file)
+        tables = [materialize(rows(a=1)), keep(rows(a=1))]
+        with scratch_scope(spark):
+            side_by_side(spark, lambda: tables.append(materialize(rows(a=1))))
+    files = [table.inputFiles()[0] for table in tables]
+    assert [FileSystem(spark, file).exists(file) for file in files] == [True, False, False]
 
 
 def test_a_write_to_a_sliced_table_must_name_its_slices(warehouse, rows):
