@@ -19,7 +19,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brokerbook.llm.arrays import GOLDEN, from_lists, mix, owners, sorted_distinct, to_lists, to_numpy
@@ -57,9 +57,8 @@ UNSEEN_CLEAN_USES = 0.3
 # A stem such as "idiot*" stands for all words that begin with it, and is learned from at least so many of them.
 STEM_LENGTHS = (8, 7, 6, 5, 4)
 MIN_STEM_WORDS = 3
-# Before counting, one word in a thousand is abusive, and nine in ten documents with such a word are toxic.
-ABUSIVE_SHARE = 0.001
-TERM_PRECISION = 0.9
+# Before counting, for sure and for ambiguous terms: their share of all words, and how often they mark abuse.
+TERM_KINDS = ((0.001, 0.9), (0.00001, 0.4))
 MIN_TERM_CERTAINTY = 0.02
 
 _FOLDING = folding("\"'(),-./:;<=>?[\\]^_`{|}~")
@@ -95,7 +94,7 @@ class ToxicityModel:
         """
         whole = [term for term in self.strengths if not term.endswith("*")]
         lexicon = FuzzyLexicon({term: 0 if term in self.exact else min(len(term) // 4, 2) for term in whole})
-        openings = {term[: min(STEM_LENGTHS)] for term in self.strengths if term.endswith("*")}
+        openings = {term[: STEM_LENGTHS[-1]] for term in self.strengths if term.endswith("*")}
 
         def find(word: str) -> Match | None:
             if word[: STEM_LENGTHS[-1]] in openings and word not in self.strengths:
@@ -288,10 +287,11 @@ def _likely_terms(vocabulary: DataFrame, toxic_share: float, limit: int) -> dict
     stems = cut.groupBy(F.expr("left(word, length) || '*' AS word")).agg(*sums, F.expr("count_if(toxic > 0) AS words"))
     candidates = words.unionByName(stems.where(F.col("words") >= MIN_STEM_WORDS).drop("words"))
 
-    precision = max(TERM_PRECISION, (1 + toxic_share) / 2)
-    evidence = F.col("toxic") * math.log(precision / toxic_share)
-    evidence += F.col("clean") * math.log((1 - precision) / (1 - toxic_share))
-    log_odds = math.log(ABUSIVE_SHARE) + evidence * F.try_divide("support", "toxic")
+    def log_odds_of(share: float, chance: float) -> Column:
+        evidence = F.col("toxic") * math.log(1 - chance + chance / toxic_share) + F.col("clean") * math.log(1 - chance)
+        return math.log(share) + evidence * F.try_divide("support", "toxic")
+
+    log_odds = F.greatest(*(log_odds_of(*kind) for kind in TERM_KINDS))
     ranked = candidates.select("word", (1 / (1 + F.exp(-log_odds))).alias("sure"), log_odds.alias("log_odds"))
     likely = ranked.where(F.col("sure") >= MIN_TERM_CERTAINTY).orderBy(F.desc("log_odds"), "word").limit(limit)
     found = {row.word: row.sure for row in likely.collect()}

@@ -61,6 +61,13 @@ def test_terms_are_learned_but_not_the_other_words_of_a_much_copied_text(spark):
     assert by_key(score_toxicity(documents_of(spark, expected), model), "text", "predicted") == expected
 
 
+def test_a_term_that_is_mostly_quoted_is_still_learned(spark):
+    uses = ["grozzlewump"] * 40 + ['"grozzlewump"'] * 60 + [""] * 700
+    documents = documents_of(spark, [f"{prose(n, 10)} {use} {prose(n + 800, 10)}" for n, use in enumerate(uses)])
+    model = fit_toxicity(documents, labels_of(spark, [(n, int(n < 40)) for n in range(800)]))
+    assert set(bag(score_toxicity(documents, model).where("predicted = 1"), "doc_id")) == {(n,) for n in range(40)}
+
+
 def test_without_both_labels_only_the_seed_terms_count(spark):
     for texts in ([], [prose(1)]):
         model = fit_toxicity(documents_of(spark, texts), labels_of(spark, [(0, 1)]), seed_terms=["Nitwit"])
