@@ -30,8 +30,6 @@ TEXT_DEFAULTS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # A batch of the default 4,096 long texts takes hundreds of megabytes.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
-    # Every step reads the stored result of the one before, so a finished step's shuffle files only fill the disks.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
 
 Columns = Sequence[pa.Array]

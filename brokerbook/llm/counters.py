@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from brokerbook.llm.arrays import to_blobs, to_numpy
 from brokerbook.llm.batches import Columns, all_chunks, map_partitions
@@ -14,6 +16,7 @@ from brokerbook.llm.batches import Columns, all_chunks, map_partitions
 COUNTERS = 1 << 22
 
 _STRIPE = 1 << 16
+_TASKS_PER_TEAM = 1_000
 _FIELDS = "stripe int, used binary, counts binary"
 
 
@@ -25,7 +28,8 @@ def counter_of(hashes: np.ndarray) -> np.ndarray:
 def count_hashes(rows: DataFrame, hashes_of: Callable[[pa.Array], np.ndarray]) -> np.ndarray:
     """The counters of all hashes that ``hashes_of`` finds in the table's one column.
 
-    Each task counts by itself. Stripes of the counters are then added up side by side, so only the sums are collected.
+    Each task counts by itself. Stripes of the counters are then added up side by side, first within teams of
+    tasks and then across them, so only the sums are collected.
     """
 
     def count(batches: Iterator[Columns]) -> Iterator[list]:
@@ -35,22 +39,27 @@ def count_hashes(rows: DataFrame, hashes_of: Callable[[pa.Array], np.ndarray]) -
         return _stripes(counts)
 
     def add_up(batches: Iterator[Columns]) -> Iterator[list]:
-        return _stripes(_sum_of(row for columns in batches for row in zip(*map(to_numpy, columns))))
+        for number, sums in _sum_of(row for columns in batches for row in zip(*map(to_numpy, columns))).items():
+            yield from _stripes(sums, number)
 
     parts = map_partitions(rows, count, _FIELDS)
-    sums = _sum_of(map_partitions(parts.repartition("stripe"), add_up, _FIELDS).collect())
-    return sums.astype(np.uint32) if sums.max() <= np.iinfo(np.uint32).max else sums
+    for team in (F.floor(F.spark_partition_id() / _TASKS_PER_TEAM), F.lit(0)):
+        gathered = parts.withColumn("team", team).repartition("stripe", "team")
+        parts = map_partitions(gathered.drop("team"), add_up, _FIELDS)
+    sums = _sum_of(parts.collect())
+    dtype = np.result_type(np.uint32, *(np.min_scalar_type(stripe.max()) for stripe in sums.values()))
+    return np.concatenate([sums[number] for number in range(COUNTERS // _STRIPE)], dtype=dtype, casting="unsafe")
 
 
-def _stripes(counts: np.ndarray) -> Iterator[list]:
+def _stripes(counts: np.ndarray, first: int = 0) -> Iterator[list]:
     used = np.flatnonzero(counts != 0)
-    bounds = np.searchsorted(used, np.arange(0, COUNTERS + 1, _STRIPE))
+    bounds = np.searchsorted(used, np.arange(0, len(counts) + 1, _STRIPE))
     filled = np.flatnonzero(np.diff(bounds))
-    yield [filled, *(to_blobs(values, bounds).take(filled) for values in (used.astype(np.uint16), counts[used]))]
+    yield [first + filled, *(to_blobs(part, bounds).take(filled) for part in (used.astype(np.uint16), counts[used]))]
 
 
-def _sum_of(stripes: Iterable[tuple]) -> np.ndarray:
-    sums = np.zeros(COUNTERS, np.int64).reshape(-1, _STRIPE)
+def _sum_of(stripes: Iterable[tuple]) -> dict[int, np.ndarray]:
+    sums = defaultdict(lambda: np.zeros(_STRIPE, np.int64))
     for number, used, counts in stripes:
-        sums[number, np.frombuffer(used, np.uint16)] += np.frombuffer(counts, np.int64)
-    return sums.ravel()
+        sums[number][np.frombuffer(used, np.uint16)] += np.frombuffer(counts, np.int64)
+    return sums

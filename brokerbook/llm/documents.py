@@ -48,6 +48,7 @@ def fetch(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     A Bloom filter of the wanted keys goes first, so that few of the other rows are shuffled. Its size is bounded:
     given very many keys it only lets more rows through.
     """
+    wanted = wanted.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in keys})
     hashed = f"xxhash64({', '.join(keys)})"
     word = F.expr(f"pmod(shiftright({hashed}, 18), {FILTER_WORDS})")
     bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (0, 6, 12)))

@@ -197,7 +197,13 @@ def _token_counts(sets: DataFrame) -> np.ndarray:
 
 
 def _parts(counts: np.ndarray, size: int) -> np.ndarray:
-    parts = counts // size + (counts % size > 0)
+    """Into how many parts to split each counter's tokens; none if it has no token.
+
+    In a huge corpus every counter is shared by many tokens, which have cells of their own. So only what a counter
+    has above the usual level can belong to one token.
+    """
+    usual = 2 * int(np.median(counts[::64]))
+    parts = (np.maximum(counts, usual + 1) - usual - 1) // size + (counts > 0)
     return parts.astype(np.min_scalar_type(parts.max()))
 
 
