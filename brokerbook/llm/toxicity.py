@@ -28,7 +28,7 @@ from brokerbook.llm.documents import fetch
 from brokerbook.llm.fuzzy_lexicon import FuzzyLexicon, Match
 from brokerbook.llm.learning import agreed_labels, labelled_sample, most_probable
 from brokerbook.llm.words import Words, folding
-from brokerbook.operators.keyed import first_per_key
+from brokerbook.operators.keyed import broadcast_if_few, first_per_key
 from brokerbook.sources.scratch import work_area
 
 # Words that report or discuss a term, and words that address the reader, in English, German, French and Spanish.
@@ -199,7 +199,7 @@ def fit_toxicity(
     seeds = {plain_form(term): SEED_STRENGTH for term in seed_terms if plain_form(term)}
     with work_area(documents.sparkSession) as keep:
         known = keep(agreed_labels(labels, "toxic"))
-        vocabulary = keep(word_statistics(fetch(texts, known, ["doc_id"])))
+        vocabulary = keep(word_statistics(fetch(texts, broadcast_if_few(known), ["doc_id"])))
         toxic, clean = vocabulary.agg(F.sum("toxic"), F.sum("clean")).first()
         if not toxic or not clean:
             return ToxicityModel(seeds)
