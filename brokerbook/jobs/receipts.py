@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from brokerbook.jobs.buckets import update_buckets
 from brokerbook.jobs.loader import Delivery, Load, Loader, together
 from brokerbook.operators.deliveries import RECEIPTS
-from brokerbook.operators.keyed import matching, without
+from brokerbook.operators.keyed import lookup, matching, without
 from brokerbook.operators.receipts import events, history, state
 from brokerbook.operators.receipts.history import MOVEMENT_KEY
 from brokerbook.operators.rows import stack
@@ -25,7 +25,7 @@ HISTORY = Table("receipt_history", slice_by="batch", folder_per_slice=True)
 # Movements that an earlier file had brought. They return to the history if that file is replaced without them.
 RESENT = Table("resent_movements", slice_by="batch")
 ORDERS = Table("receipt_orders", slice_by="batch")
-EVENTS = Table("receipt_events", slice_by="batch", folder_per_slice=True)
+EVENTS = Table("receipt_events", slice_by="batch")
 PARKED = Table("parked_collections")
 STATES = bucketed("receipt_states")
 # What became of each file's events. A file has a slice here only while all its events are staged.
@@ -46,12 +46,14 @@ def store_history(load: Load) -> None:
     if others := set(run.slices(HISTORY)).difference(load.batches, later):
         stored = run.read(HISTORY, others).select("batch", *MOVEMENT_KEY)
         sightings = sightings.union(matching(stored, sightings, MOVEMENT_KEY))
-    resent = materialize(history.resent_keys(sightings))
+    repeated = materialize(history.repeated_keys(sightings))
 
-    for table, condition in ((HISTORY, "NOT already_seen"), (RESENT, "already_seen")):
-        new, *old = (history.flag_seen(rows, resent).where(condition) for rows in (accepted, *revisited))
-        rows = stack([history.distinct_movements(new), *old]).drop("copies", "already_seen")
-        run.replace(table, rows, [*load.batches, *later])
+    # Only the few lines with a repeated key are shuffled to be compared in all their fields.
+    compared = history.distinct_movements(lookup(accepted, repeated, MOVEMENT_KEY, "left_semi", match_nulls=True))
+    flagged = history.flag_seen(stack([compared.drop("copies"), *revisited]), repeated)
+    first, again = (flagged.where(F.col("already_seen") == seen).drop("already_seen") for seen in (False, True))
+    run.replace(HISTORY, history.lone_movements(accepted, repeated).unionByName(first), [*load.batches, *later])
+    run.replace(RESENT, again, [*load.batches, *later])
 
 
 def stage_orders(load: Load) -> None:
@@ -73,13 +75,13 @@ def stage_events(load: Load) -> None:
     earlier = [batch for batch in stored if all(batch < loaded for loaded in load.batches)]
     affected = [batch for batch in stored if batch not in earlier]
     movements = run.read(HISTORY, affected).selectExpr(*events.EVENT_FIELDS)
+    run.replace(EVENTS, events.direct_outcomes(movements).where("event_code IS NOT NULL"), affected)
 
     candidates = movements
     if earlier:
         candidates = movements.union(_parked_after(run, earlier).selectExpr(*events.EVENT_FIELDS))
     early = materialize(events.release_collections(candidates))
-    booked = events.direct_outcomes(movements).unionByName(early).where("event_code IS NOT NULL")
-    run.replace(EVENTS, booked, affected)
+    run.append(EVENTS, early.where("event_code IS NOT NULL"), affected)
     run.withdraw(FILE_OUTCOMES, affected)
     run.overwrite(PARKED, early.where("event_code IS NULL"))
 

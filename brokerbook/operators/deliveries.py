@@ -22,6 +22,9 @@ from brokerbook.sources.scratch import materialize
 DELIVERY = ("batch", "loaded_at")
 FINGERPRINT = ("fingerprint_1", "fingerprint_2")
 
+# Lines are spread over tasks in runs of this many, so that each task writes to few files.
+SPREAD_LINES = 50_000
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -99,7 +102,13 @@ def with_delivery_time(lines: DataFrame) -> DataFrame:
 
 def prepared(feed: Feed, lines: DataFrame) -> DataFrame:
     """The lines as the steps of a load take them: judged and stored if the feed has a judge, else as they are."""
-    return materialize(feed.judge(_with_fingerprint(lines))) if feed.judge else lines
+    if feed.judge is None:
+        return lines
+    # Input in fewer splits than there are cores is small, and would leave them idle in this and every later step.
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        lines = lines.repartition(cores, "batch", F.expr(f"row_id div {SPREAD_LINES}"))
+    return materialize(feed.judge(_with_fingerprint(lines)))
 
 
 def count_records(lines: DataFrame) -> DataFrame:

@@ -45,7 +45,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     if "rejected" in lines.columns:
         return lines
     values = {name: _number(name) for name in NUMBERS} | {name: _text(name) for name in DATES}
-    return lines.withColumns(values | {"rejected": F.when(~_is_valid(), F.struct(*RECEIPT_FIELDS))})
+    return lines.withColumns(values | {"rejected": F.when(~_is_valid(), F.array(*RECEIPT_FIELDS))})
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
@@ -56,7 +56,8 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
         (any_outside(DATES, "0-9"), BAD_DATE),
         (any_outside(map(_text, unsigned), "0-9.") | any_outside(map(_text, signed), "0-9.-"), BAD_NUMBER),
     ]
-    rejected = judge_lines(lines).where("rejected IS NOT NULL").select("row_id", "batch", "rejected.*")
+    raw = (f"rejected[{place}] AS {name}" for place, name in enumerate(RECEIPT_FIELDS))
+    rejected = judge_lines(lines).where("rejected IS NOT NULL").selectExpr("row_id", "batch", *raw)
     return rejected.withColumn("reason", first_match(checks, NOT_CONVERTIBLE))
 
 
@@ -65,18 +66,24 @@ def accepted_lines(lines: DataFrame) -> DataFrame:
     return _fields(judge_lines(lines).where("rejected IS NULL"))
 
 
-def resent_keys(sightings: DataFrame) -> DataFrame:
-    """The few movement keys that more than one file has brought, with the ``first_batch`` that did."""
-    files = sightings.groupBy(*MOVEMENT_KEY).agg(F.min("batch").alias("first_batch"), F.max("batch").alias("last"))
-    return files.where("first_batch < last").drop("last")
+def repeated_keys(sightings: DataFrame) -> DataFrame:
+    """The few movement keys that several rows have, nulls included, with the ``first_batch`` that brought them."""
+    keys = sightings.groupBy(*MOVEMENT_KEY).agg(F.min("batch").alias("first_batch"), F.count("*").alias("rows"))
+    return keys.where("rows > 1").drop("rows")
 
 
-def flag_seen(rows: DataFrame, resent: DataFrame) -> DataFrame:
+def flag_seen(rows: DataFrame, repeated: DataFrame) -> DataFrame:
     """Add ``already_seen``: whether a file with an earlier name has the row's key. A null in it never matches."""
-    flagged = lookup(rows, resent, MOVEMENT_KEY).withColumn("already_seen", F.expr("(batch > first_batch) IS TRUE"))
+    seen = " AND ".join(["(batch > first_batch) IS TRUE", *(f"{name} IS NOT NULL" for name in MOVEMENT_KEY)])
+    flagged = lookup(rows, repeated, MOVEMENT_KEY, match_nulls=True).withColumn("already_seen", F.expr(seen))
     return flagged.drop("first_batch")
 
 
+def lone_movements(accepted: DataFrame, repeated: DataFrame) -> DataFrame:
+    """The lines whose key no other row has, with their dates converted. They are new without any comparison."""
+    return _with_days(lookup(accepted, repeated, MOVEMENT_KEY, "left_anti", match_nulls=True))
+
+
 def distinct_movements(accepted: DataFrame) -> DataFrame:
     """Each file's distinct accepted lines, with their dates converted and their number of ``copies``."""
     return _with_days(distinct_lines(accepted, RECEIPT_FIELDS)).selectExpr("row_id", "batch", *RECEIPT_FIELDS, "copies")
@@ -85,7 +92,7 @@ def distinct_movements(accepted: DataFrame) -> DataFrame:
 def sift_lines(lines: DataFrame) -> DataFrame:
     """Each file's distinct accepted lines, typed, with their ``copies`` and whether they are ``already_seen``."""
     accepted = accepted_lines(lines)
-    return flag_seen(distinct_movements(accepted), resent_keys(accepted))
+    return flag_seen(distinct_movements(accepted), repeated_keys(accepted))
 
 
 def new_movements(lines: DataFrame) -> DataFrame:
@@ -96,7 +103,7 @@ def new_movements(lines: DataFrame) -> DataFrame:
 def movements_with_repeats(lines: DataFrame) -> DataFrame:
     """The history with its repeated lines left in, which saves the widest shuffle where repeats change nothing."""
     accepted = accepted_lines(lines)
-    return _fields(_with_days(flag_seen(accepted, resent_keys(accepted)).where("NOT already_seen")))
+    return _fields(_with_days(flag_seen(accepted, repeated_keys(accepted)).where("NOT already_seen")))
 
 
 def _with_days(accepted: DataFrame) -> DataFrame:
