@@ -20,12 +20,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers.pre_tokenizers import ByteLevel
 
-from brokerbook.llm.arrays import bounds_of, owners, sorted_distinct, to_lists, to_numpy
+from brokerbook.llm.arrays import bounds_of, owners, sorted_distinct, to_blobs, to_lists, to_numpy
 from brokerbook.llm.batches import computed, with_fields
 from brokerbook.llm.bpe_vocabulary import Vocabulary, WordEncoder
 
 ID_TYPE = np.dtype("<u4")
-MAX_REMEMBERED_BYTES = 1 << 26
+MAX_REMEMBERED_BYTES = 1 << 24
 
 # The endings that form a word of their own with the apostrophe before them.
 _CONTRACTION = re.compile("'(?:s|t|re|ve|m|ll|d)")
@@ -74,17 +74,14 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The packed ids of each text."""
-        if self._remembered_bytes > MAX_REMEMBERED_BYTES:
+        if self._known.nbytes + self._packed.nbytes > MAX_REMEMBERED_BYTES:
             self._forget()
         words, bounds = self._splitter.split(to_numpy(texts.fill_null("")))
-        coded = words.dictionary_encode()
-        distinct = to_numpy(coded.dictionary)
-        packed = list(map(self._remembered.get, distinct))
-        new = [number for number, ids in enumerate(packed) if ids is None]
-        for number, ids in zip(new, self.encode_words(distinct[new])):
-            packed[number] = self._remembered[distinct[number]] = _pack(ids)
-            self._remembered_bytes += 120 + len(distinct[number]) + len(packed[number])
-        return pc.binary_join(to_lists(pa.array(packed, pa.binary()).take(coded.indices), bounds), b"")
+        # Known words keep their numbers, and new ones are numbered after them.
+        coded, count = pa.concat_arrays([self._known, words]).dictionary_encode(), len(self._known)
+        new = self.encode_words(to_numpy(coded.dictionary[count:]))
+        self._known, self._packed = coded.dictionary, pa.concat_arrays([self._packed, _pack(new)])
+        return pc.binary_join(to_lists(self._packed.take(coded.indices[count:]), bounds), b"")
 
     def encode_words(self, words: Sequence[bytes]) -> list[list[int]]:
         """Propose tokens for every word, verify all pairs together, and merge only the words that fail."""
@@ -106,8 +103,9 @@ class TextEncoder:
         return WordSplitter([token.decode() for token in self._vocabulary.special_ids])
 
     def _forget(self) -> None:
-        self._remembered = {token: _pack([id_]) for token, id_ in self._vocabulary.special_ids.items()}
-        self._remembered_bytes = 0
+        specials = self._vocabulary.special_ids
+        self._known = pa.array(list(specials), pa.large_binary())
+        self._packed = _pack([[id_] for id_ in specials.values()])
 
 
 class WordSplitter:
@@ -161,5 +159,5 @@ class WordSplitter:
         return self._classes.take(points)
 
 
-def _pack(ids: list[int]) -> bytes:
-    return np.array(ids, ID_TYPE).tobytes()
+def _pack(words: list[list[int]]) -> pa.Array:
+    return to_blobs(np.fromiter(chain.from_iterable(words), ID_TYPE), bounds_of([len(ids) for ids in words]))
