@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from brokerbook.llm.arrays import bounds_of, owners, run_starts, to_numpy
 from brokerbook.llm.batches import Columns, map_partitions, whole_groups
-from brokerbook.operators.keyed import last_per_key, lookup
+from brokerbook.operators.keyed import broadcast_if_few, last_per_key, lookup
 from brokerbook.sources.scratch import Keep
 
 BLOCK_MEMBERS = 512
@@ -44,7 +44,7 @@ def shared_groups(entries: DataFrame, keep: Keep) -> DataFrame:
     membership = [F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("sum"), F.min("node").alias("first")]
     groups = entries.groupBy("group").agg(*membership).where("size > 1")
     different = keep(groups.groupBy("size", "sum", "first").agg(F.min("group").alias("group")).select("group"))
-    return entries.join(different, "group", "left_semi")
+    return entries.join(broadcast_if_few(different), "group", "left_semi")
 
 
 def link_groups(

@@ -161,7 +161,7 @@ def _confirmed_links(texts: DataFrame, clustered: DataFrame, minhash: MinHash, k
         return [[shingles.view(np.int64) for shingles in minhash.shingles(column)]]
 
     wanted = keep(clustered.select(*identity(), "node", "component", "n_shingles"))
-    fetched = fetch(texts, wanted, list(identity())).select("node", "text").dropDuplicates(["node"])
+    fetched = fetch(texts, broadcast_if_few(wanted), list(identity())).select("node", "text").dropDuplicates(["node"])
     shingles = keep(with_fields(fetched, computed(full_sets, "payload array<long>", "text")).drop("text"))
     members = wanted.selectExpr("component AS group", "node", "8 * n_shingles AS bytes")
     similar = jaccard_at_least(as_fraction(minhash.threshold))
