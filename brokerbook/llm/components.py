@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brokerbook.llm.documents import compacted
 from brokerbook.operators.keyed import lookup
 from brokerbook.sources.scratch import Keep
 
@@ -21,8 +22,10 @@ def connected_components(links: DataFrame, keep: Keep) -> DataFrame:
     """
     ends = [F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("parent")]
     edges = keep(links.select(*ends).where("node != parent").distinct())
+    # Neither step ever adds to the number of edges.
+    count = edges.count()
     while not _are_stars(edges):
-        edges = keep(_small_star(_large_star(edges)))
+        edges = keep(compacted(_small_star(_large_star(edges)), count))
     members = edges.select("node", F.col("parent").alias("component"))
     return members.union(edges.select("parent").distinct().select("parent", "parent"))
 

@@ -19,6 +19,7 @@ SCHEMAS = {
 
 # The most 64-bit words of a Bloom filter. Only those with a bit set are stored and broadcast.
 FILTER_WORDS = 1 << 18
+ROWS_PER_FILE = 500_000
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -55,3 +56,8 @@ def fetch(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     bloom = wanted.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits"))
     passes = [word == F.col("filter_word"), F.col("filter_bits").bitwiseAND(bits) == bits]
     return lookup(rows.join(F.broadcast(bloom), passes, "left_semi"), wanted, keys, "inner", match_nulls=True)
+
+
+def compacted(rows: DataFrame, at_most: int) -> DataFrame:
+    """Short rows of a known largest number in no more partitions than they or the cores need, to write few files."""
+    return rows.coalesce(max(at_most // ROWS_PER_FILE, rows.sparkSession.sparkContext.defaultParallelism))

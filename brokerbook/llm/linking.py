@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from brokerbook.llm.arrays import bounds_of, owners, run_starts, to_numpy
 from brokerbook.llm.batches import Columns, map_partitions, whole_groups
+from brokerbook.llm.documents import compacted
 from brokerbook.operators.keyed import broadcast_if_few, last_per_key, lookup
 from brokerbook.sources.scratch import Keep
 
@@ -57,17 +58,14 @@ def link_groups(
     """
     members = keep(members)
     placed = lookup(members, _blocks_needed(members, block_members), ["group"], "inner")
-    placed = keep(
-        placed.withColumn("block", _dealt("blocks")).withColumn(
-            "pilot", (F.col("blocks") > 1) & (F.pmod(F.xxhash64("node", "group"), "size") < PILOTS)
-        )
-    )
+    pilot = (F.col("blocks") > 1) & (F.pmod(F.xxhash64("node", "group"), "size") < PILOTS)
+    placed = keep(compacted(placed.withColumns({"block": _dealt("blocks"), "pilot": pilot}), members.count()))
     seat = F.explode(F.when(F.col("pilot"), _every("blocks")).otherwise(F.array("block"))).alias("seat")
     seated = placed.select("group", "node", "pilot", seat).withColumns({"left": F.lit(True), "right": F.lit(True)})
     found = keep(_compare_tiles(seated.withColumn("tile", F.xxhash64("group", "seat")), payloads, similar, _roots))
     split = placed.where("blocks > 1").select("group", "node", "bytes")
-    if split.count():
-        tiles = _crossed_tiles(keep(_strays(split, found)), split, block_members)
+    if count := split.count():
+        tiles = _crossed_tiles(keep(compacted(_strays(split, found), count)), split, block_members)
         found = found.union(_compare_tiles(tiles, payloads, similar, _roots))
     return found.select("node", "root")
 
