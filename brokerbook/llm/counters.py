@@ -14,9 +14,9 @@ from brokerbook.llm.arrays import to_blobs, to_numpy
 from brokerbook.llm.batches import Columns, all_chunks, map_partitions
 
 COUNTERS = 1 << 22
+TASKS_PER_TEAM = 1_000
 
 _STRIPE = 1 << 16
-_TASKS_PER_TEAM = 1_000
 _FIELDS = "stripe int, used binary, counts binary"
 
 
@@ -25,11 +25,13 @@ def counter_of(hashes: np.ndarray) -> np.ndarray:
     return (hashes % COUNTERS).astype(np.intp)
 
 
-def count_hashes(rows: DataFrame, hashes_of: Callable[[pa.Array], np.ndarray]) -> np.ndarray:
-    """The counters of all hashes that ``hashes_of`` finds in the table's one column.
+def count_hashes(
+    rows: DataFrame, hashes_of: Callable[[pa.Array], np.ndarray], tasks_per_team: int = TASKS_PER_TEAM
+) -> np.ndarray:
+    """The counters of all hashes that ``hashes_of`` finds in the table's one column of texts or bytes.
 
-    Each task counts by itself. Stripes of the counters are then added up side by side, first within teams of
-    tasks and then across them, so only the sums are collected.
+    Each task counts by itself. Stripes of the counters are then added up side by side, so only the sums are
+    collected. Very many tasks first add theirs up within teams.
     """
 
     def count(batches: Iterator[Columns]) -> Iterator[list]:
@@ -43,10 +45,10 @@ def count_hashes(rows: DataFrame, hashes_of: Callable[[pa.Array], np.ndarray]) -
             yield from _stripes(sums, number)
 
     parts = map_partitions(rows, count, _FIELDS)
-    for team in (F.floor(F.spark_partition_id() / _TASKS_PER_TEAM), F.lit(0)):
-        gathered = parts.withColumn("team", team).repartition("stripe", "team")
-        parts = map_partitions(gathered.drop("team"), add_up, _FIELDS)
-    sums = _sum_of(parts.collect())
+    if rows.rdd.getNumPartitions() > tasks_per_team:
+        teams = parts.withColumn("team", F.floor(F.spark_partition_id() / tasks_per_team))
+        parts = map_partitions(teams.repartition("stripe", "team").drop("team"), add_up, _FIELDS)
+    sums = _sum_of(map_partitions(parts.repartition("stripe"), add_up, _FIELDS).collect())
     dtype = np.result_type(np.uint32, *(np.min_scalar_type(stripe.max()) for stripe in sums.values()))
     return np.concatenate([sums[number] for number in range(COUNTERS // _STRIPE)], dtype=dtype, casting="unsafe")
 

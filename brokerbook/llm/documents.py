@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from brokerbook.llm.batches import tuned
 from brokerbook.operators.keyed import lookup
+from brokerbook.sources.scratch import Keep
 
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
@@ -53,7 +54,7 @@ def fetch(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     hashed = f"xxhash64({', '.join(keys)})"
     word = F.expr(f"pmod(shiftright({hashed}, 18), {FILTER_WORDS})")
     bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (0, 6, 12)))
-    bloom = wanted.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits"))
+    bloom = compacted(wanted.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits")), FILTER_WORDS)
     passes = [word == F.col("filter_word"), F.col("filter_bits").bitwiseAND(bits) == bits]
     return lookup(rows.join(F.broadcast(bloom), passes, "left_semi"), wanted, keys, "inner", match_nulls=True)
 
@@ -61,3 +62,8 @@ def fetch(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
 def compacted(rows: DataFrame, at_most: int) -> DataFrame:
     """Short rows of a known largest number in no more partitions than they or the cores need, to write few files."""
     return rows.coalesce(max(at_most // ROWS_PER_FILE, rows.sparkSession.sparkContext.defaultParallelism))
+
+
+def compacting(keep: Keep, at_most: int) -> Keep:
+    """``keep`` for tables of at most so many rows, which it stores :func:`compacted`."""
+    return lambda rows: keep(compacted(rows, at_most))

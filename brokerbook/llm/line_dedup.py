@@ -20,7 +20,7 @@ from xxhash import xxh3_128_digest
 from brokerbook.llm.arrays import owners, sorted_distinct
 from brokerbook.llm.batches import Columns, all_chunks, map_partitions, with_fields
 from brokerbook.llm.counters import count_hashes, counter_of
-from brokerbook.llm.documents import attach, fetch, identity
+from brokerbook.llm.documents import attach, compacted, compacting, fetch, identity
 from brokerbook.llm.linking import as_fraction
 from brokerbook.llm.prefix_join import SHARD_SETS, SKETCH, sketch_sets, with_earlier_match
 from brokerbook.llm.words import Words
@@ -68,7 +68,10 @@ def repeated_lines(documents: DataFrame, threshold: float = 0.8, shard_sets: int
         # Once stored, these ids stand for the order of the lines, whatever happens to an executor.
         in_order = merged.select("digest", "copies", "first.*").orderBy(*PLACE)
         different = keep(in_order.withColumn("id", F.monotonically_increasing_id()))
-        matched = with_earlier_match(different, partial(_read_lines, different, texts, keep), share, keep, shard_sets)
+        n_lines = lines.count()
+        keep_lines = compacting(keep, n_lines)
+        read_lines = partial(_read_lines, different, texts, keep_lines)
+        matched = with_earlier_match(different, read_lines, share, keep, shard_sets)
         # All copies of a line with an earlier match go; of any other line, all but the first.
         copied = different.where("copies > 1").join(matched, "id", "left_anti")
         repeated = stack(
@@ -77,9 +80,10 @@ def repeated_lines(documents: DataFrame, threshold: float = 0.8, shard_sets: int
                 copied.select("digest", F.struct(*PLACE).alias("spared")),
             ]
         )
-        repeats = fetch(lines.select("digest", *PLACE), keep(repeated), ["digest"])
+        repeats = fetch(lines.select("digest", *PLACE), keep_lines(repeated), ["digest"])
         later = repeats.where(~F.col("spared").eqNullSafe(F.struct(*PLACE)))
-        return materialize(later.groupBy(*identity()).agg(F.sort_array(F.collect_set("line_no")).alias("lines")))
+        by_document = later.groupBy(*identity()).agg(F.sort_array(F.collect_set("line_no")).alias("lines"))
+        return materialize(compacted(by_document, n_lines))
 
 
 def word_rarities(texts: DataFrame) -> np.ndarray:

@@ -39,7 +39,7 @@ from brokerbook.llm.arrays import (
 )
 from brokerbook.llm.batches import Columns, computed, map_partitions, whole_groups, with_fields
 from brokerbook.llm.counters import count_hashes, counter_of
-from brokerbook.llm.documents import fetch
+from brokerbook.llm.documents import compacting, fetch
 from brokerbook.llm.linking import jaccard_at_least, shared_groups, with_lower_mate
 from brokerbook.sources.scratch import Keep
 
@@ -84,15 +84,17 @@ def with_earlier_match(
     """
     uses = _token_counts(sets)
     shards = _parts(uses, shard_sets)
+    # Every set has an entry, so their number bounds the tables of ids.
+    keep_ids = compacting(keep, int(uses.sum()))
     dealt = _deal(sets, _BOTH, shards, np.ones_like(shards), uses.sum())
     found = _scan(dealt, threshold, Cells.first_candidates, "id long, partner long, distance int")
-    best = keep(found.groupBy("id").agg(F.min_by("partner", "distance").alias("partner")))
-    matched = keep(_verified(best, tokens_of, threshold, keep))
+    best = keep_ids(found.groupBy("id").agg(F.min_by("partner", "distance").alias("partner")))
+    matched = keep_ids(_verified(best, tokens_of, threshold, keep_ids))
 
     unsettled = best.select("id")
     if shards.max() > 1:
         unsettled = unsettled.union(_with_sharded_token(sets, shards)).distinct()
-    unsettled = keep(unsettled.join(matched, "id", "left_anti"))
+    unsettled = keep_ids(unsettled.join(matched, "id", "left_anti"))
     if unsettled.isEmpty():
         return matched
     probes = keep(fetch(sets.select("id", "size", "prefix", "bitmap"), unsettled, ["id"]))
@@ -100,17 +102,19 @@ def with_earlier_match(
     cuts, probed = _parts(probe_uses, shard_sets), np.flatnonzero(probe_uses)
     entries = probe_uses[probed].astype(float) @ shards[probed] + uses[probed].astype(float) @ cuts[probed]
     dealt = _deal(probes, _PROBES, shards, cuts, entries).union(_deal(sets, _RESIDES, shards, cuts, entries))
-    suspects = keep(shared_groups(keep(_scan(dealt, threshold, Cells.suspects, "group long, node long")), keep))
+    paired = keep(_scan(dealt, threshold, Cells.suspects, "group long, node long"))
+    keep_ids = compacting(keep, paired.count())
+    suspects = keep_ids(shared_groups(paired, keep_ids))
 
-    payloads = tokens_of(keep(suspects.selectExpr("node AS id").distinct())).toDF("node", "payload")
+    payloads = tokens_of(keep_ids(suspects.selectExpr("node AS id").distinct())).toDF("node", "payload")
     members = suspects.join(payloads.selectExpr("node", "length(payload) AS bytes"), "node")
-    members = keep(members.join(unsettled.selectExpr("id AS node", "true AS probes"), "node", "left"))
+    members = keep_ids(members.join(unsettled.selectExpr("id AS node", "true AS probes"), "node", "left"))
     exact = jaccard_at_least(threshold)
 
     def similar(*sides: Sequence[bytes]) -> np.ndarray:
         return exact(*([np.array(list(set(tokens.split())), object) for tokens in side] for side in sides))
 
-    return matched.union(keep(with_lower_mate(members.where("probes"), members, payloads, similar)))
+    return matched.union(keep_ids(with_lower_mate(members.where("probes"), members, payloads, similar)))
 
 
 class Cells:

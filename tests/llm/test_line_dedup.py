@@ -2,9 +2,11 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from brokerbook.llm import queries
+from brokerbook.llm.counters import COUNTERS, count_hashes
 from brokerbook.llm.line_dedup import remove_repeated_lines
 from tests.llm.brute_force import without_repeated_lines
 from tests.llm.support import assert_passed_through, database_of, documents_of, prose, with_clashing_columns
@@ -54,6 +56,13 @@ def test_odd_rows_when_nothing_is_small_enough_to_broadcast(spark):
     assert_passed_through(cleaned, "lines", "text_key", "id")
 
 
+@pytest.mark.parametrize("tasks_per_team", [2, 1_000])
+def test_counters_add_up_alike_with_and_without_teams(spark, tasks_per_team):
+    digits = spark.range(0, 6_000, numPartitions=5).selectExpr("string(id % 700 * 9973) AS text")
+    counted = count_hashes(digits, lambda texts: texts.cast("int64").to_numpy(), tasks_per_team)
+    assert np.array_equal(counted, np.bincount(np.arange(6_000) % 700 * 9973 % COUNTERS, minlength=COUNTERS))
+
+
 def test_an_empty_table(spark):
     assert remove_repeated_lines(documents_of(spark, [])).collect() == []
 
