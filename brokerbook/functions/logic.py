@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column
@@ -44,6 +44,11 @@ def decode(value: ColumnOrName, table: Mapping[object, object], default: object
     return first_match(((code == key, result) for key, result in table.items()), default)
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once. Spark shares no work between the parts of an array function."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
 def sum_or_zero(value: ColumnOrName) -> Column:
     """A sum that is 0 instead of null when it has nothing to add."""
     return F.coalesce(F.sum(value), F.lit(0))
