@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Collection, Sequence
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import chain
 
 import numpy as np
@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers.pre_tokenizers import ByteLevel
 
-from brokerbook.llm.arrays import bounds_of, owners, sorted_distinct, to_blobs, to_lists, to_numpy
+from brokerbook.llm.arrays import bounds_of, from_blobs, owners, sorted_distinct, to_blobs, to_lists, to_numpy
 from brokerbook.llm.batches import computed, with_fields
 from brokerbook.llm.bpe_vocabulary import Vocabulary, WordEncoder
 
@@ -30,7 +30,8 @@ MAX_REMEMBERED_BYTES = 1 << 24
 # The endings that form a word of their own with the apostrophe before them.
 _CONTRACTION = re.compile("'(?:s|t|re|ve|m|ll|d)")
 _UNKNOWN, _LETTER, _NUMBER, _OTHER, _SPACE = range(5)
-_CHUNK_BYTES = 1 << 21
+_CHUNK_BYTES = 1 << 20
+_ENCODED = "token_ids binary, n_tokens long"
 
 
 def encode_texts(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -39,13 +40,8 @@ def encode_texts(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Nothing is added, cut or padded. A special token written out in a text gets its own id. A null or empty text
     has no tokens, words of any length are encoded exactly, and repeated rows get equal results.
     """
-    encoder = TextEncoder(vocabulary)
-
-    def encode(texts: pa.Array) -> list:
-        packed = encoder.encode(texts)
-        return [packed, pc.binary_length(packed).to_numpy() // ID_TYPE.itemsize]
-
-    return with_fields(documents, computed(encode, "token_ids binary, n_tokens long", "text", limit=_CHUNK_BYTES))
+    encode = partial(_encode, TextEncoder(vocabulary))
+    return with_fields(documents, computed(encode, _ENCODED, "text", limit=_CHUNK_BYTES))
 
 
 def decode_tokens(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -53,23 +49,29 @@ def decode_tokens(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     Null or no ids give an empty text. Unknown ids are skipped, and bytes that are not UTF-8 become U+FFFD.
     """
-    spellings = pa.array([*vocabulary.spellings(), b""])
+    return with_fields(encoded, computed(partial(_decode, _spellings(vocabulary)), "decoded string", "token_ids"))
+
 
-    def decode(column: pa.Array) -> list:
-        packed = to_numpy(column.fill_null(b""))
-        ids = [np.frombuffer(row, ID_TYPE) for row in packed]
-        tokens = spellings.take(np.minimum(np.concatenate(ids), len(spellings) - 1))
-        texts = pc.binary_join(to_lists(tokens, bounds_of([len(row) for row in ids])), b"")
-        return [[text.decode(errors="replace") for text in to_numpy(texts)]]
+def encode_and_decode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """:func:`encode_texts` and then :func:`decode_tokens` in one call, so that a task needs one Python worker."""
+    encoder, spellings = TextEncoder(vocabulary), _spellings(vocabulary)
 
-    return with_fields(encoded, computed(decode, "decoded string", "token_ids"))
+    def round_trip(texts: pa.Array) -> list:
+        packed, counts = _encode(encoder, texts)
+        return [packed, counts, *_decode(spellings, packed)]
+
+    return with_fields(documents, computed(round_trip, f"{_ENCODED}, decoded string", "text", limit=_CHUNK_BYTES))
 
 
 class TextEncoder:
-    """Encodes columns of texts. Each task has its own, which remembers a bounded number of words."""
+    """Encodes columns of texts. Each task has its own, which remembers a bounded number of words.
+
+    Without ``special_tokens``, their spellings are ordinary text.
+    """
 
-    def __init__(self, vocabulary: Vocabulary):
+    def __init__(self, vocabulary: Vocabulary, *, special_tokens: bool = True):
         self._vocabulary = vocabulary
+        self._specials = vocabulary.special_ids if special_tokens else {}
         self._forget()
 
     def encode(self, texts: pa.Array) -> pa.Array:
@@ -100,12 +102,11 @@ class TextEncoder:
 
     @cached_property
     def _splitter(self) -> WordSplitter:
-        return WordSplitter([token.decode() for token in self._vocabulary.special_ids])
+        return WordSplitter([token.decode() for token in self._specials])
 
     def _forget(self) -> None:
-        specials = self._vocabulary.special_ids
-        self._known = pa.array(list(specials), pa.large_binary())
-        self._packed = _pack([[id_] for id_ in specials.values()])
+        self._known = pa.array(list(self._specials), pa.large_binary())
+        self._packed = _pack([[id_] for id_ in self._specials.values()])
 
 
 class WordSplitter:
@@ -159,5 +160,21 @@ class WordSplitter:
         return self._classes.take(points)
 
 
+def _encode(encoder: TextEncoder, texts: pa.Array) -> list:
+    packed = encoder.encode(texts)
+    return [packed, pc.binary_length(packed).to_numpy() // ID_TYPE.itemsize]
+
+
+def _decode(spellings: pa.Array, packed: pa.Array) -> list:
+    ids, bounds = from_blobs(packed.fill_null(b""), ID_TYPE)
+    texts = pc.binary_join(to_lists(spellings.take(np.minimum(ids, len(spellings) - 1)), bounds), b"")
+    return [[text.decode(errors="replace") for text in to_numpy(texts)]]
+
+
+def _spellings(vocabulary: Vocabulary) -> pa.Array:
+    """The bytes of each id, and last the empty spelling of all unknown ones."""
+    return pa.array([*vocabulary.spellings(), b""])
+
+
 def _pack(words: list[list[int]]) -> pa.Array:
     return to_blobs(np.fromiter(chain.from_iterable(words), ID_TYPE), bounds_of([len(ids) for ids in words]))

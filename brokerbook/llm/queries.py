@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brokerbook.llm import mixing
-from brokerbook.llm.bpe import decode_tokens, encode_texts
+from brokerbook.llm.bpe import encode_and_decode
 from brokerbook.llm.bpe_vocabulary import Vocabulary
 from brokerbook.llm.cotraining import fit_quality, score_quality
 from brokerbook.llm.documents import read_table
@@ -62,10 +62,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of the text that they decode to."""
-    vocabulary = production_vocabulary()
-    encoded = encode_texts(read_table(spark, folder, "documents"), vocabulary)
+    encoded = encode_and_decode(read_table(spark, folder, "documents"), production_vocabulary())
     digests = [F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")]
-    return decode_tokens(encoded, vocabulary).select("doc_id", "n_tokens", *digests)
+    return encoded.select("doc_id", "n_tokens", *digests)
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from brokerbook.llm import queries
-from brokerbook.llm.bpe import TextEncoder, decode_tokens, encode_texts
+from brokerbook.llm.bpe import TextEncoder, decode_tokens, encode_and_decode, encode_texts
 from brokerbook.llm.bpe_vocabulary import Vocabulary, WordEncoder
 from brokerbook.llm.documents import read_table
 from brokerbook.sources.literals import literal_table
@@ -66,15 +66,20 @@ def test_only_refuted_words_are_merged(vocabulary):
     assert [call.args[1] for call in merge.call_args_list] == refuted == words[2:]
 
 
-def test_odd_rows_make_the_round_trip(spark, vocabulary, library):
+def in_two_steps(documents, vocabulary):
+    return decode_tokens(encode_texts(documents, vocabulary), vocabulary)
+
+
+@pytest.mark.parametrize("round_trip", [in_two_steps, encode_and_decode])
+def test_odd_rows_make_the_round_trip(spark, vocabulary, library, round_trip):
     texts = [*ODD_TEXTS, "x", "a  <|endoftext|> b"]
     documents = with_clashing_columns(documents_of(spark, [(None, text) for text in texts]), "token_ids", "ids")
-    decoded = decode_tokens(encode_texts(documents, vocabulary), vocabulary)
+    decoded = round_trip(documents, vocabulary)
     assert sorted(bag(decoded, "token_ids", "decoded").elements()) == sorted(
         (packed_ids(library, text), text or "") for text in texts
     )
     assert_passed_through(decoded, "ids")
-    assert decode_tokens(encode_texts(documents.limit(0), vocabulary), vocabulary).collect() == []
+    assert round_trip(documents.limit(0), vocabulary).collect() == []
 
 
 def test_any_ids_decode_as_in_the_library(spark, vocabulary, library):
