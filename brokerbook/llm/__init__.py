@@ -12,6 +12,9 @@ Operators:
 ``cotraining``     classifies quality with two classifiers that teach each other
 ``line_dedup``     removes lines that resemble an earlier line
 ``near_dedup``     groups near-duplicate documents with MinHash
+``spelling_variants`` groups words that are one edit apart, with PartEnum signatures
+``sharding``       puts records into weighted shards by rendezvous hashing
+``token_alignment`` links the tokens of two tokenizers by sparse matrix products
 
 An operator that adds columns passes all others through untouched, and replaces any that has the name of one of
 its own. The other modules are their shared parts, and ``queries`` applies each operator to a folder of tables.

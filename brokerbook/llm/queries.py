@@ -19,11 +19,18 @@ from brokerbook.llm.line_dedup import remove_repeated_lines
 from brokerbook.llm.line_quality import UNTRAINED, fit_line_model, judge_documents
 from brokerbook.llm.main_text import extract_main_text
 from brokerbook.llm.near_dedup import MinHash, near_duplicate_groups
+from brokerbook.llm.sharding import Layout, assign_slots
+from brokerbook.llm.spelling_variants import count_words, group_variants, letter_runs
 from brokerbook.llm.spot_signatures import match_fingerprints
+from brokerbook.llm.token_alignment import Aligner, align_tokens, count_links, score_links
+from brokerbook.llm.tokenizing import ByteTokenizer, PieceTokenizer
 from brokerbook.llm.toxicity import fit_toxicity, score_toxicity
 from brokerbook.sources.filesystem import FileSystem
+from brokerbook.sources.scratch import materialize
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+PIECE_TOKENIZER_FILE = "piece_bpe_32k.model"
+SHARDS = 8
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX_BUDGET = 1.5
 
@@ -33,6 +40,12 @@ def production_vocabulary(folder: str | None = None) -> Vocabulary:
     return Vocabulary(Path(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
 
 
+def production_aligner(folder: str | None = None) -> Aligner:
+    """Links the tokens of the byte-level and the SentencePiece tokenizer in ``folder`` that end together."""
+    files = Path(folder or os.environ["TOKENIZER_DIR"])
+    return Aligner(ByteTokenizer(files / TOKENIZER_FILE), PieceTokenizer(files / PIECE_TOKENIZER_FILE))
+
+
 def sql_for(name: str) -> str:
     """The DuckDB statement of that name, over a view named ``documents``."""
     return Path(__file__).with_name(f"{name}.sql").read_text(encoding="utf-8")
@@ -103,3 +116,28 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's component of near copies by four-word shingles, and whether it is the one kept."""
     groups = near_duplicate_groups(read_table(spark, folder, "documents"), MinHash(width=4))
     return groups.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Every word of at least five letters and three uses, with the more usual spelling that it is a variant of."""
+    return group_variants(count_words(letter_runs(read_table(spark, folder, "documents"))))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's size and checksum, its shard and slot among eight shards, and its shard among nine."""
+    layout, text = Layout.even(SHARDS), F.coalesce("text", F.lit("")).cast("binary")
+    measures = [(F.length(text).cast("long") + 1).alias("size"), F.crc32(text).alias("text_crc32")]
+    placed = assign_slots(materialize(read_table(spark, folder, "documents").select("doc_id", *measures)), layout)
+    grown_shard = layout.grown().shard_of("doc_id").alias("grown_shard")
+    return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", grown_shard)
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's tokens, groups and links between two tokenizers, and how usual those links are."""
+    aligner = production_aligner()
+    aligned = align_tokens(read_table(spark, folder, "documents").select("doc_id", "text"), aligner)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    stored = materialize(aligned.withColumn("groups_sha256", digest).drop("text", "groups", "links"))
+    scored = score_links(stored, count_links(stored, aligner), aligner)
+    counts = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
+    return scored.select("doc_id", *counts, "groups_sha256", "n_overlaps")

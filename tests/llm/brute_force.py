@@ -69,3 +69,24 @@ def edit_distance(first, second):
         for j, other in enumerate(second, 1):
             row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (one != other)))
     return row[-1]
+
+
+def variant_groups(counts):
+    """Each word's form, root, count, number of near words and form's count, by trying every possible edit."""
+    alphabet = set("".join(counts))
+
+    def near(word):
+        splits = [(word[:at], word[at:]) for at in range(len(word) + 1)]
+        edited = {head + new + tail[cut:] for head, tail in splits for new in ("", *alphabet) for cut in (0, 1)}
+        return sorted((edited & counts.keys()) - {word}, key=lambda other: (-counts[other], other))
+
+    neighbours = {word: near(word) for word in counts}
+    forms = {word: found[0] for word, found in neighbours.items() if found and counts[found[0]] >= 2 * counts[word]}
+
+    def root(word):
+        return root(forms[word]) if word in forms else word
+
+    return {
+        word: (forms.get(word), root(word), n, len(neighbours[word]), counts.get(forms.get(word)))
+        for word, n in counts.items()
+    }
