@@ -1,32 +1,81 @@
-"""Updating a large keyed table by rewriting only the hash buckets that hold a changed key."""
+"""Looking up and updating rows of a large keyed table, in only the hash buckets that hold their keys.
+
+A table gets as many buckets as its ``rows_per_bucket`` calls for, and is cut anew when it has doubled.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brokerbook.sources.warehouse import BUCKET, Table, Transaction
+from brokerbook.sources.bucketing import BUCKET, ROW_KEY, bucket_of, read_buckets, with_row_key
+from brokerbook.sources.warehouse import Snapshot, Table, Transaction
+
+MIN_BUCKETS = 4
+
+
+def fill_buckets(run: Transaction, table: Table, rows: DataFrame, size: int | None = None) -> None:
+    """Make the rows the table's whole content. Given about their number as ``size``, they are not counted first."""
+    buckets = max(MIN_BUCKETS, ceil((rows.count() if size is None else size) / table.rows_per_bucket))
+    run.overwrite(table, _gathered(rows, table, buckets), [str(number) for number in range(buckets)])
 
-# This is part of the stored layout, so a warehouse that is in use must keep it.
-BUCKETS = 16
 
+def stored_rows(stored: Snapshot, table: Table, keys: DataFrame) -> DataFrame | None:
+    """The table's rows that have one of the keys, found without shuffling it; None before its first write."""
+    if not stored.has(table):
+        return None
+    wanted = with_row_key(keys.select(*table.bucket_by).distinct(), table.bucket_by).select(ROW_KEY)
+    return _in_buckets(stored, table, [*_touched(stored, table, keys)]).join(wanted, ROW_KEY, "left_semi").drop(ROW_KEY)
 
-def update_buckets(
-    run: Transaction,
-    table: Table,
-    key: str,
-    changes: DataFrame | None,
-    update: Callable[[DataFrame | None], DataFrame],
-) -> None:
-    """Replace the buckets in which ``changes`` have a ``key``, or all without any, by ``update`` of their rows.
 
-    Before the table's first write, ``update`` gets None and returns the whole table.
+def upsert_rows(run: Transaction, table: Table, changes: DataFrame) -> None:
+    """Insert or overwrite rows of a table that has one per key, as the changes must have too.
+
+    Only the changes are shuffled. Each task merges them into one stored bucket and writes it as one file.
     """
-    bucket = F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("string")
-    touched = [str(number) for number in range(BUCKETS)]
-    if run.has(table) and changes is not None:
-        touched = [row[0] for row in changes.select(bucket).distinct().collect()]
-    rows = update(run.read(table, touched) if run.has(table) else None)
-    run.replace(table, rows.withColumn(BUCKET, bucket), touched)
+    if not run.has(table):
+        fill_buckets(run, table, changes)
+    elif touched := _make_room(run, table, changes):
+        stored = _in_buckets(run, table, touched)
+        whole_row = F.struct(*stored.drop(ROW_KEY).columns)
+        new = with_row_key(changes, table.bucket_by).select(ROW_KEY, whole_row.alias("new"))
+        merged = stored.select(ROW_KEY, whole_row.alias("old")).join(new, ROW_KEY, "full")
+        run.replace(table, merged.select(F.coalesce("new", "old").alias("row")).select("row.*"), touched)
+
+
+def update_buckets(run: Transaction, table: Table, keys: DataFrame, update: Callable[[DataFrame], DataFrame]) -> None:
+    """Replace the buckets that hold one of the keys by ``update`` of their rows. A key may have very many rows."""
+    if touched := _make_room(run, table, keys):
+        run.replace(table, _gathered(update(run.read(table, touched)), table, len(run.slices(table))), touched)
+
+
+def _touched(stored: Snapshot, table: Table, keys: DataFrame) -> dict[str, int]:
+    """How many of the rows fall into each bucket that gets any."""
+    return dict(keys.groupBy(bucket_of(table.bucket_by, len(stored.slices(table)))).count().collect())
+
+
+def _make_room(run: Transaction, table: Table, keys: DataFrame) -> list[str]:
+    """The buckets of the keys, after cutting the table anew if it has outgrown them. Only then are all opened."""
+    touched, room = _touched(run, table, keys), 2 * table.rows_per_bucket
+    added = sum(touched.values())
+    if run.read(table, touched).count() + added > room * len(touched):
+        size = run.read(table).count() + added
+        if size > room * len(run.slices(table)):
+            fill_buckets(run, table, run.read(table), size)
+            touched = _touched(run, table, keys)
+    return list(touched)
+
+
+def _in_buckets(stored: Snapshot, table: Table, buckets: list[str]) -> DataFrame:
+    none, folders = with_row_key(stored.read(table, []), table.bucket_by), stored.outputs(table)
+    if not buckets:
+        return none
+    return read_buckets(stored.spark, none.schema, len(folders), stored.root, [folders[bucket] for bucket in buckets])
+
+
+def _gathered(rows: DataFrame, table: Table, buckets: int) -> DataFrame:
+    """Bring each bucket's rows together, to be written as few files. Adaptive execution splits a very full one."""
+    return rows.withColumn(BUCKET, bucket_of(table.bucket_by, buckets)).hint("rebalance", BUCKET).drop(BUCKET)

@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brokerbook.jobs.loader import Delivery, Load, Loader
-from brokerbook.operators.bulk_policies import accepted_policies, judge_bulk_lines, refused_lines, split_bulk_lines
+from brokerbook.operators.bulk_policies import (
+    ALREADY_LOADED,
+    accepted_policies,
+    judge_bulk_lines,
+    refused_lines,
+    split_bulk_lines,
+)
 from brokerbook.operators.deliveries import BULK_POLICIES, DELIVERY, latest_deliveries
 from brokerbook.operators.rows import stack
 from brokerbook.sources.schemas import BULK_FIELDS
@@ -32,8 +38,10 @@ def append_history(load: Load) -> None:
     """Append the valid lines of files that the history lacks, and quarantine every other line."""
     run = load.run
     judged = judge_bulk_lines(load.lines, run.read(HISTORY, load.batches) if run.has(HISTORY) else None)
-    run.append(HISTORY, accepted_policies(judged), load.batches)
-    run.append(QUARANTINE, refused_lines(judged), load.batches)
+    run.append(HISTORY, load.counts.watch(accepted_policies(judged), written="true"), load.batches)
+    seen = f"outcome = '{ALREADY_LOADED}'"
+    refused = load.counts.watch(refused_lines(judged), already_seen=seen, rejected=f"NOT {seen}")
+    run.append(QUARANTINE, refused, load.batches)
 
 
 LANDER = Loader("bulk_landing", BULK_POLICIES, (store_landing,), reloadable=True)

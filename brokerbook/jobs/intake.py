@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brokerbook.jobs import bulk_policies, policyholders, portfolio, receipts, service_commissions
-from brokerbook.jobs.loader import RUN_LEDGER, SUCCESS, Loader
+from brokerbook.jobs.loader import RUN_LEDGER, SUCCESS, Loader, together
 from brokerbook.operators import deliveries
 from brokerbook.operators.keyed import last_per_key, lookup
 from brokerbook.operators.rows import stack
@@ -21,6 +22,10 @@ from brokerbook.sources.warehouse import Snapshot, Warehouse
 # Files that fit no feed load nothing, but the ledger still shows that they came.
 STRAYS = tuple(Loader(f"{feed.source_table}_strays", feed, ()) for feed in deliveries.STRAY_FILES)
 
+# Two loaders with the further step that they take in a whole intake. They share their progress with the plain ones.
+HOLDERS = replace(policyholders.LOADER, steps=(policyholders.merge_holders, service_commissions.rename_holders))
+BULK = replace(bulk_policies.LOADER, steps=(together(bulk_policies.store_landing, bulk_policies.append_history),))
+
 # Lanes run side by side, and the loaders of one lane in turn.
 HISTORY_LANES = (
     (receipts.INGEST,),
@@ -35,8 +40,8 @@ FULL_LANES = (
     (receipts.LOADER,),
     (portfolio.CREDIT_LOADER,),
     (portfolio.SURETY_LOADER,),
-    (policyholders.LOADER, service_commissions.LOADER),
-    (bulk_policies.LANDER, bulk_policies.LOADER),
+    (HOLDERS, service_commissions.LOADER),
+    (BULK,),
     STRAYS,
 )
 

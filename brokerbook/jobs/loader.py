@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections import defaultdict
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from enum import Enum
 from functools import partial
@@ -15,6 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brokerbook.jobs.line_counts import OUTCOMES, LineCounts
 from brokerbook.operators.deliveries import (
     DELIVERY,
     SOURCE_TABLES,
@@ -48,6 +49,7 @@ SUPERSEDED = "a newer delivery of this file came before this one was loaded"
 REGISTRAR = "register"
 
 DELIVERY_SCHEMA = "batch string, loaded_at timestamp_ntz"
+RUN_COUNTS = ("line_count", "record_count", *OUTCOMES)
 
 
 class Delivery(NamedTuple):
@@ -83,12 +85,16 @@ class OutOfOrderError(RuntimeError):
 
 @dataclass(frozen=True)
 class Load:
-    """What a step works on: the open transaction, the input tables, and the lines and names of the files."""
+    """What a step works on: the open transaction, the input tables, and the lines and names of the files.
+
+    A step has ``counts`` watch the rows that it writes, and the ledger then holds their totals.
+    """
 
     run: Transaction
     inputs: Tables
     lines: DataFrame
     batches: list[str]
+    counts: LineCounts = field(default_factory=LineCounts)
 
 
 Step = Callable[[Load], None]
@@ -152,8 +158,8 @@ class Loader:
                 # A feed without any file still gets its empty tables, once.
                 if due or self.name not in run.start.slices(RUN_LEDGER):
                     chosen = prepared(self.feed, lines if set(due) == set(arrived) else lines_of_deliveries(lines, due))
-                    counts = self._run_steps(Load(run, inputs, chosen, sorted({batch for batch, _ in due})))
-                    runs = [(*delivery, *counts.get(delivery, (0, 0))) for delivery in due]
+                    load = Load(run, inputs, chosen, sorted({batch for batch, _ in due}), LineCounts(due))
+                    runs = self._run_steps(load, due)
                     self._record(run, warehouse.snapshot(), runs, started_at)
         except Exception as error:
             if len(due) > 1:
@@ -218,20 +224,23 @@ class Loader:
             raise OutOfOrderError(f"{waiting[0]} must be loaded before {file_name}")
         return list(takewhile(lambda delivery: delivery.batch == file_name, waiting))
 
-    def _run_steps(self, load: Load) -> dict[tuple, list[int]]:
-        """Run the steps, and return each delivery's numbers of lines and of records."""
+    def _run_steps(self, load: Load, due: list[Delivery]) -> list[tuple]:
+        """Run the steps, and return each delivery with its ``RUN_COUNTS``."""
         counting = load.run.in_background(count_records(load.lines).collect)
         for step in self.steps:
             step(load)
         load.run.wait()
-        return {(batch, loaded_at): sizes for batch, loaded_at, *sizes in counting.result()}
+        found = {(batch, loaded_at): sizes for batch, loaded_at, *sizes in counting.result()}
+        sizes = [found.get(delivery, (0, 0)) for delivery in due]
+        outcomes = load.counts.totals([line_count for line_count, _ in sizes])
+        return [(*delivery, *size, *counts) for delivery, size, counts in zip(due, sizes, outcomes)]
 
     def _record_alone(self, warehouse: Warehouse, deliveries: list[Delivery], *details: datetime | str) -> None:
         with warehouse.transaction() as run:
-            self._record(run, run.start, [(*delivery, None, None) for delivery in deliveries], *details)
+            self._record(run, run.start, [(*delivery, *[None] * len(RUN_COUNTS)) for delivery in deliveries], *details)
 
     def _record(self, run: Transaction, latest: Snapshot, counts: list[tuple], *details: datetime | str) -> None:
-        runs = literal_table(run.spark, counts, f"{DELIVERY_SCHEMA}, line_count bigint, record_count bigint")
+        runs = literal_table(run.spark, counts, ", ".join([DELIVERY_SCHEMA, *map("{} bigint".format, RUN_COUNTS)]))
         run.append(RUN_LEDGER, _ledger_rows(latest, self.name, self.feed.source_table, runs, *details), [self.name])
 
 
@@ -253,7 +262,8 @@ def register_deliveries(warehouse: Warehouse, inputs: Tables) -> None:
             name: run.in_background(lambda lines=inputs.read(name): materialize(count_records(lines)))
             for name in SOURCE_TABLES
         }
-        counted = {name: counts.result() for name, counts in counting.items()}
+        unknown = dict.fromkeys(OUTCOMES, F.lit(None).cast("bigint"))
+        counted = {name: counts.result().withColumns(unknown) for name, counts in counting.items()}
         runs = [_ledger_rows(run.start, REGISTRAR, name, counts, started_at) for name, counts in counted.items()]
         run.append(RUN_LEDGER, stack(runs), [REGISTRAR])
 
@@ -287,8 +297,8 @@ def _ledger_rows(
         "batch",
         "revision",
         feed_name(source_table).alias("feed"),
-        "line_count",
-        "record_count",
+        *RUN_COUNTS,
+        F.expr("line_count - rejected - written AS ignored"),
         "loaded_at",
         F.lit(loader).alias("loader"),
         F.lit(started_at.isoformat()).cast("timestamp_ntz").alias("started_at"),

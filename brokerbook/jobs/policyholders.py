@@ -2,25 +2,27 @@
 
 from __future__ import annotations
 
-from brokerbook.jobs.buckets import update_buckets
+from brokerbook.jobs.buckets import stored_rows, upsert_rows
 from brokerbook.jobs.loader import Delivery, Load, Loader, Order
+from brokerbook.operators import policyholders
 from brokerbook.operators.deliveries import POLICYHOLDERS
-from brokerbook.operators.policyholders import count_changes, current_holders, holder_changes, skipped_lines
 from brokerbook.sources.scratch import materialize
 from brokerbook.sources.tables import Tables
 from brokerbook.sources.warehouse import Table, Warehouse, bucketed
 
-HOLDERS = bucketed("policyholders")
+HOLDERS = bucketed("policyholders", ("policy_no",), rows_per_bucket=250_000)
 SKIPPED_LINES = Table("policyholder_skipped_lines")
 MERGE_COUNTS = Table("policyholder_merge_counts")
 
 
 def merge_holders(load: Load) -> None:
     """Upsert the deliveries in order, set their unusable lines aside and record what each one changed."""
-    load.run.append(SKIPPED_LINES, skipped_lines(load.lines))
-    changes = materialize(holder_changes(load.lines, load.run.read_or(HOLDERS)))
-    update_buckets(load.run, HOLDERS, "policy_no", changes, lambda stored: current_holders(changes, stored))
-    load.run.append(MERGE_COUNTS, count_changes(load.lines, changes))
+    run, lines = load.run, load.lines
+    run.append(SKIPPED_LINES, load.counts.watch(policyholders.skipped_lines(lines), rejected="true"))
+    stored = stored_rows(run, HOLDERS, policyholders.named_policies(lines))
+    changes = materialize(load.counts.watch(policyholders.holder_changes(lines, stored), written="true"))
+    run.append(MERGE_COUNTS, policyholders.count_changes(lines, changes))
+    upsert_rows(run, HOLDERS, policyholders.current_holders(changes))
 
 
 LOADER = Loader("policyholder_load", POLICYHOLDERS, (merge_holders,), order=Order.BY_ARRIVAL)

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brokerbook.codes import CREDIT, PENDING, SENT, SURETY
-from brokerbook.jobs.buckets import update_buckets
+from brokerbook.jobs.buckets import fill_buckets, update_buckets
+from brokerbook.jobs.line_counts import REPEATED
 from brokerbook.jobs.loader import Delivery, Load, Loader, Order
 from brokerbook.jobs.upkeep import Retention, back_up
 from brokerbook.operators.deliveries import CREDIT_MOVEMENTS, SURETY_MOVEMENTS, Feed, feed_of
@@ -44,25 +45,30 @@ class BusinessLine:
     @property
     def portfolio(self) -> Table:
         """The line's part of the portfolio. Until its first load, the ``portfolio`` input stands for it."""
-        return bucketed(f"{self.feed.name}_portfolio")
+        return bucketed(f"{self.feed.name}_portfolio", ("policy_no",), rows_per_bucket=250_000)
 
     def store_history(self, load: Load) -> None:
         """Replace the files' typed movements, leaving them pending."""
-        load.run.replace(self.history, self.type_movements(load.lines, load.inputs.classifiers), load.batches)
+        self._replace_history(load, self.type_movements(load.lines, load.inputs.classifiers))
 
     def apply_files(self, load: Load) -> None:
         """Merge the files' movements into the portfolio and store them, the applied ones marked as sent."""
         movements = materialize(self.type_movements(load.lines, load.inputs.classifiers))
-        load.run.replace(self.history, movements.replace(PENDING, SENT, ["state"]), load.batches)
+        self._replace_history(load, movements.replace(PENDING, SENT, ["state"]))
         self.apply_movements(load.run, load.inputs, movements)
 
     def apply_movements(self, run: Transaction, inputs: Tables, movements: DataFrame) -> None:
         """Merge typed movements into the stored portfolio. They are read several times."""
-
-        def merged(stored: DataFrame | None) -> DataFrame:
-            return self.merge(inputs.portfolio if stored is None else stored, movements)
-
-        update_buckets(run, self.portfolio, "policy_no", movements, merged)
+        if run.has(self.portfolio):
+            update_buckets(run, self.portfolio, movements, lambda stored: self.merge(stored, movements))
+        else:
+            opening = inputs.portfolio.where(F.col("business_line") == self.code)
+            size = run.in_background(lambda: opening.count() + movements.count())
+            fill_buckets(run, self.portfolio, self.merge(opening, movements), size.result())
+
+    def _replace_history(self, load: Load, movements: DataFrame) -> None:
+        load.run.replace(self.history, load.counts.watch(movements, written="true"), load.batches)
+        load.counts.remaining_lines_are(REPEATED)
 
 
 CREDIT_LINE = BusinessLine(CREDIT, CREDIT_MOVEMENTS, credit_movements, merge_credit)

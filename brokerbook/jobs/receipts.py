@@ -9,13 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brokerbook.jobs.buckets import update_buckets
+from brokerbook.jobs.buckets import fill_buckets, stored_rows, upsert_rows
+from brokerbook.jobs.key_ranges import KeyRanges
+from brokerbook.jobs.line_counts import REPEATED
 from brokerbook.jobs.loader import Delivery, Load, Loader, together
 from brokerbook.operators.deliveries import RECEIPTS
 from brokerbook.operators.keyed import lookup, matching, without
 from brokerbook.operators.receipts import events, history, state
 from brokerbook.operators.receipts.history import MOVEMENT_KEY
 from brokerbook.operators.rows import stack
+from brokerbook.session import side_by_side
 from brokerbook.sources.scratch import materialize
 from brokerbook.sources.tables import Tables
 from brokerbook.sources.warehouse import Snapshot, Table, Transaction, Warehouse, bucketed
@@ -27,33 +30,39 @@ RESENT = Table("resent_movements", slice_by="batch")
 ORDERS = Table("receipt_orders", slice_by="batch")
 EVENTS = Table("receipt_events", slice_by="batch")
 PARKED = Table("parked_collections")
-STATES = bucketed("receipt_states")
+STATES = bucketed("receipt_states", state.RECEIPT_KEY, rows_per_bucket=1_000_000)
 # What became of each file's events. A file has a slice here only while all its events are staged.
 FILE_OUTCOMES = Table("receipt_file_outcomes", slice_by="batch")
 
+# Receipts, and the movements of each, are numbered upwards within a policy or bond, so a file holds a short range.
+MOVEMENT_RANGES = KeyRanges(
+    "receipt_movement_ranges",
+    group="xxhash64(operation_code, bond_code)",
+    position="shiftleft(bigint(receipt_no), 32) + movement_no",
+)
+
 
 def store_quarantine(load: Load) -> None:
     """Replace the files' rejected lines."""
-    load.run.replace(QUARANTINE, history.rejected_lines(load.lines), load.batches)
+    load.run.replace(QUARANTINE, load.counts.watch(history.rejected_lines(load.lines), rejected="true"), load.batches)
 
 
 def store_history(load: Load) -> None:
-    """Replace the files' history rows with the movements that no file with an earlier name has brought."""
-    run, accepted = load.run, history.accepted_lines(load.lines)
-    later = _later_files_affected(run, load.batches, accepted)
-    revisited = [run.read(table, later) for table in (HISTORY, RESENT) if later]
-    sightings = stack(rows.select("batch", *MOVEMENT_KEY) for rows in (accepted, *revisited))
-    if others := set(run.slices(HISTORY)).difference(load.batches, later):
-        stored = run.read(HISTORY, others).select("batch", *MOVEMENT_KEY)
-        sightings = sightings.union(matching(stored, sightings, MOVEMENT_KEY))
-    repeated = materialize(history.repeated_keys(sightings))
+    """Replace the files' history rows with the movements that no file with an earlier name has brought.
 
-    # Only the few lines with a repeated key are shuffled to be compared in all their fields.
-    compared = history.distinct_movements(lookup(accepted, repeated, MOVEMENT_KEY, "left_semi", match_nulls=True))
-    flagged = history.flag_seen(stack([compared.drop("copies"), *revisited]), repeated)
-    first, again = (flagged.where(F.col("already_seen") == seen).drop("already_seen") for seen in (False, True))
-    run.replace(HISTORY, history.lone_movements(accepted, repeated).unionByName(first), [*load.batches, *later])
-    run.replace(RESENT, again, [*load.batches, *later])
+    Of the stored files, only those whose key ranges can hold one of the movements are opened.
+    """
+    run, accepted = load.run, history.accepted_lines(load.lines)
+    keys, others = accepted.select(*MOVEMENT_KEY), set(run.slices(HISTORY)).difference(load.batches)
+    if reloaded := set(run.slices(HISTORY)).intersection(load.batches):
+        keys = keys.union(run.read(HISTORY, reloaded).select(*MOVEMENT_KEY))
+    related = MOVEMENT_RANGES.files_holding(run, keys, among=others)
+    later = _later_files_affected(run, [batch for batch in related if batch > min(load.batches)], keys)
+    side_by_side(
+        run.spark,
+        lambda: MOVEMENT_RANGES.record(run, accepted),
+        lambda: _store_movements(load, accepted, later, sorted(set(related).difference(later))),
+    )
 
 
 def stage_orders(load: Load) -> None:
@@ -91,9 +100,9 @@ def update_states(load: Load) -> None:
     run = load.run
     if set(run.written_slices(HISTORY)).isdisjoint(run.start.slices(HISTORY)) and run.has(STATES):
         new = run.read(HISTORY, load.batches)
-        update_buckets(run, STATES, "operation_code", new, lambda stored: state.advance_states(stored, new))
+        upsert_rows(run, STATES, state.advance_states(stored_rows(run, STATES, new), new))
     else:
-        update_buckets(run, STATES, "operation_code", None, lambda stored: state.latest_states(run.read(HISTORY)))
+        fill_buckets(run, STATES, state.latest_states(run.read(HISTORY)))
 
 
 LOADER = Loader(
@@ -113,12 +122,30 @@ def stored_outcomes(stored: Snapshot) -> DataFrame:
     return stack([stored.read(EVENTS), stored.read(PARKED), order_only])
 
 
-def _later_files_affected(run: Transaction, batches: list[str], accepted: DataFrame) -> list[str]:
-    """The stored files with later names that share a movement with the old or new content of these."""
-    later = [batch for batch in run.slices(HISTORY) if batch > min(batches, default=batch) and batch not in batches]
+def _store_movements(load: Load, accepted: DataFrame, later: list[str], unchanged: list[str]) -> None:
+    """Sort the accepted lines, and again those of the ``later`` files, into first sightings and resent movements."""
+    run = load.run
+    revisited = [run.read(table, later) for table in (HISTORY, RESENT) if later]
+    sightings = stack(rows.select("batch", *MOVEMENT_KEY) for rows in (accepted, *revisited))
+    if unchanged:
+        stored = run.read(HISTORY, unchanged).select("batch", *MOVEMENT_KEY)
+        sightings = sightings.union(matching(stored, sightings, MOVEMENT_KEY))
+    repeated = materialize(history.repeated_keys(sightings))
+
+    # Only the few lines with a repeated key are shuffled to be compared in all their fields.
+    compared = history.distinct_movements(lookup(accepted, repeated, MOVEMENT_KEY, "left_semi", match_nulls=True))
+    flagged = history.flag_seen(stack([compared.drop("copies"), *revisited]), repeated)
+    first, again = (flagged.where(F.col("already_seen") == seen).drop("already_seen") for seen in (False, True))
+    new = history.lone_movements(accepted, repeated).unionByName(first)
+    run.replace(HISTORY, load.counts.watch(new, written="true"), [*load.batches, *later])
+    run.replace(RESENT, load.counts.watch(again, already_seen="true"), [*load.batches, *later])
+    load.counts.remaining_lines_are(REPEATED)
+
+
+def _later_files_affected(run: Transaction, later: list[str], keys: DataFrame) -> list[str]:
+    """Those of the later files that do hold one of the movement keys."""
     if not later:
         return []
-    keys = stack(rows.select(*MOVEMENT_KEY) for rows in (accepted, run.read(HISTORY, batches)))
     sharing = matching(run.read(HISTORY, later).union(run.read(RESENT, later)), keys, MOVEMENT_KEY)
     return sorted(row.batch for row in sharing.select("batch").distinct().collect())
 

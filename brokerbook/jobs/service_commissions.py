@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from brokerbook.jobs.line_counts import WRITTEN
 from brokerbook.jobs.loader import Delivery, Load, Loader, together
 from brokerbook.jobs.policyholders import HOLDERS
 from brokerbook.jobs.stage import TXN_KEY, Stage
@@ -25,6 +27,7 @@ STAGE = Stage("service", ("row_id",), TXN_KEY, ("position_name", "broker_share")
 def store_history(load: Load) -> None:
     """Replace each file's history rows with its latest delivery."""
     load.run.replace(HISTORY, parse_service_lines(load.lines, load.inputs.brokers), load.batches)
+    load.counts.remaining_lines_are(WRITTEN)
 
 
 def stage_collections(load: Load) -> None:
@@ -38,6 +41,17 @@ def settle_files(load: Load) -> None:
     _settle(load.run, load.inputs, load.batches)
 
 
+def rename_holders(load: Load) -> None:
+    """After policyholder files have been merged, show their names on the settlement lines already stored."""
+    run = load.run
+    if not run.has(DETAILS):
+        return
+    changed = run.read(HOLDERS, run.written_slices(HOLDERS)).where(F.col("batch").isin(load.batches))
+    renamed = settlements.with_new_holders(run.read(DETAILS), changed).where("renamed")
+    if batches := [row.batch for row in renamed.select("batch").distinct().collect()]:
+        run.replace(DETAILS, settlements.with_new_holders(run.read(DETAILS, batches), changed).drop("renamed"), batches)
+
+
 def update_month_totals(load: Load) -> None:
     """Replace the files' share of the monthly totals. Other files are added up from their stored totals."""
     history = parse_service_lines(load.lines, load.inputs.brokers)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from brokerbook.functions.keys import modality_of, order_id, policy_of
 from brokerbook.operators.classifiers import with_currency
-from brokerbook.operators.keyed import last_per_key, matching, without
+from brokerbook.operators.keyed import last_per_key, matching
 from brokerbook.operators.products import with_product
 from brokerbook.operators.transactions import with_order_states
 from brokerbook.sources.schemas import names
@@ -40,10 +40,9 @@ def latest_states(history: DataFrame, per: Sequence[str] = ()) -> DataFrame:
 
 
 def advance_states(stored: DataFrame, history: DataFrame) -> DataFrame:
-    """The stored states after more history rows. Only the receipts that those mention are recomputed."""
-    touched = matching(stored, history, RECEIPT_KEY, match_nulls=True).drop("order_id")
-    advanced = latest_states(touched.unionByName(history.selectExpr(*touched.columns)))
-    return without(stored, history, RECEIPT_KEY, match_nulls=True).unionByName(advanced)
+    """The states of the receipts that more history rows mention, given the ``stored`` states of those receipts."""
+    earlier = stored.drop("order_id")
+    return latest_states(earlier.unionByName(history.selectExpr(*earlier.columns)))
 
 
 def with_receipt_product(rows: DataFrame, classifiers: DataFrame) -> DataFrame:

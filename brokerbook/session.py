@@ -42,9 +42,8 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> None:
-    """Run independent actions at once. All of them finish before the first error is raised."""
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent actions at once and return their results. All finish before the first error is raised."""
     with ThreadPoolExecutor(len(actions)) as threads:
         running = [threads.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    for action in running:
-        action.result()
+    return [action.result() for action in running]

@@ -2,22 +2,41 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
 _EPOCH = datetime(1970, 1, 1)
 _MILLISECOND = timedelta(milliseconds=1)
 
+# In the name of a partition folder, Spark writes these characters as %XX, and this for an empty value.
+_ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\[\\\]^{\x7f]""")
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
+
+def partition_folder(column: str, value: str) -> str:
+    """The name of the folder that Spark writes one value of a partition column to."""
+    return f"{column}={_ESCAPED.sub(lambda found: f'%{ord(found[0]):02X}', value) or _NO_VALUE}"
+
+
+def partition_value(column: str, folder: str) -> str | None:
+    """The value that a folder's name stands for; None unless it is a partition folder of that column."""
+    value = folder.removeprefix(f"{column}=")
+    if value == folder:
+        return None
+    return "" if value == _NO_VALUE else unquote(value)
+
 
 class FileInfo(NamedTuple):
-    """A file's name, the UTC time of its last change and its size in bytes."""
+    """A file's address as Spark's ``_metadata.file_path`` has it, the UTC time of its last change and its bytes."""
 
-    name: str
+    uri: str
     changed_at: datetime
     size: int
 
@@ -27,6 +46,7 @@ class FileSystem:
 
     def __init__(self, spark: SparkSession, location: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._name_filter = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")
         self._files = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -39,13 +59,20 @@ class FileSystem:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path(folder)))
 
-    def files(self, folder: str) -> list[FileInfo]:
-        """The files directly in a folder, by name."""
-        return sorted(
-            FileInfo(file.getPath().getName(), _EPOCH + file.getModificationTime() * _MILLISECOND, file.getLen())
-            for file in self._files.listStatus(self._path(folder))
-            if file.isFile()
-        )
+    def files_under(self, path: str, pattern: str = "*") -> list[FileInfo]:
+        """The file at ``path``, or all below it, whose names fit a glob. What Spark takes as hidden is left out."""
+        wanted, found, waiting = self._name_filter(pattern), [], [self._path(path)]
+        while waiting:
+            for entry in self._files.listStatus(waiting.pop()):
+                place = self._path(entry.getPath().toString())
+                if place.getName().startswith((".", "_")):
+                    continue
+                if entry.isDirectory():
+                    waiting.append(place)
+                elif wanted.accept(place):
+                    changed_at = _EPOCH + entry.getModificationTime() * _MILLISECOND
+                    found.append(FileInfo(place.toUri().toString(), changed_at, entry.getLen()))
+        return sorted(found)
 
     def make_folder(self, folder: str) -> None:
         """Create a folder and its parents."""
