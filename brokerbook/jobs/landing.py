@@ -1,84 +1,155 @@
-"""Landing delivered text files, so that the loaders can read them as the three feed tables."""
+"""Landing delivered text files: as whole lines for the loaders of the three feeds, or in fields under any schema."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Collection
+from dataclasses import dataclass
+from datetime import UTC, datetime
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brokerbook.functions.logic import any_of
-from brokerbook.jobs.loader import DELIVERY_SCHEMA, Delivery, list_deliveries
-from brokerbook.operators.deliveries import CREDIT_MOVEMENTS, SURETY_MOVEMENTS, split_lines
+from brokerbook.jobs.loader import DELIVERY_SCHEMA, Delivery
+from brokerbook.operators.deliveries import DELIVERY, SOURCE_TABLES, source_table_of
 from brokerbook.operators.keyed import lookup
 from brokerbook.operators.numbering import number_runs
-from brokerbook.operators.rows import computed_once, stack
-from brokerbook.sources.filesystem import FileSystem
+from brokerbook.operators.rows import stack
+from brokerbook.sources.delimited import Dialect
+from brokerbook.sources.inbox import Inbox, InboxFile
 from brokerbook.sources.literals import literal_table
-from brokerbook.sources.schemas import POLICY_FIELDS, RECEIPT_FIELDS
+from brokerbook.sources.schemas import FEED_FIELDS, text_columns
+from brokerbook.sources.scratch import materialize
 from brokerbook.sources.tables import Tables
-from brokerbook.sources.warehouse import Snapshot, Table, Warehouse
+from brokerbook.sources.warehouse import Snapshot, Table, Transaction, Warehouse
 
 LANDED_FILES = Table("landed_files")
 LANDED_LINES = Table("landed_lines", slice_by="batch", folder_per_slice=True)
+LAST_LINE_ID = Table("last_landed_line")
+
+FILE_KEY = ("source_table", *DELIVERY)
+
+
+@dataclass(frozen=True)
+class Landing:
+    """The two tables that delimited files of one layout land in."""
+
+    name: str
 
-RECEIPT_FILE_PATTERN = "%MVREC%"
+    @property
+    def rows(self) -> Table:
+        """The fields of the sound records."""
+        return Table(f"{self.name}_landing", slice_by="batch")
 
+    @property
+    def corrupt(self) -> Table:
+        """The raw text of all other lines."""
+        return Table(f"{self.name}_corrupt_records", slice_by="batch")
 
-def land_files(warehouse: Warehouse, inbox: str, encoding: str = "UTF-8") -> list[Delivery]:
-    """Store the lines of every file in the inbox that is new or has changed, and return those deliveries.
 
-    Files must be moved into the inbox whole; their modification time becomes their ``loaded_at``. Lines get
-    ids that are unique in the warehouse and ascend within a file, although a large file is read in many splits.
+def land_delimited(
+    warehouse: Warehouse,
+    inbox: str,
+    table_name: str,
+    schema: str,
+    delimiter: str = ";",
+    quote: str | None = None,
+    encoding: str = "UTF-8",
+) -> list[str]:
+    """Land a delimited file, or all in a folder, under a declared schema, and return their names.
+
+    Values are neither trimmed nor checked beyond their type, and a corrupt record is set aside whole. Every row is
+    stamped with its file's name as ``batch``, the user and the time. Landing a file again replaces its rows in both
+    tables and no others; of several deliveries of one name, the last counts.
     """
-    spark = warehouse.spark
+    spark, landing, source = warehouse.spark, Landing(table_name), Inbox(warehouse.spark, inbox, encoding)
+    listed = source.files()
+    latest = {file.batch: file.loaded_at for file in listed}
+    files = [file for file in listed if file.loaded_at == latest[file.batch]]
+    names = literal_table(spark, [(file.uri, file.batch) for file in files], "uri string, batch string")
+    lines = lookup(source.lines(files), names, ["uri"]).select("batch", "raw_line")
+
+    now = datetime.now(UTC).replace(tzinfo=None).isoformat()
+    stamps = {"loaded_by": F.current_user(), "loaded_at": F.lit(now).cast("timestamp_ntz")}
+    parsed = Dialect(delimiter, quote).parse(lines, schema)
+    records = materialize(parsed.withColumns(stamps | {"raw_line": F.expr("if(well_formed, NULL, raw_line)")}))
     with warehouse.transaction() as run:
-        known = set(list_deliveries(run.read(LANDED_FILES))) if run.has(LANDED_FILES) else set()
-        sizes = {Delivery(name, changed_at): size for name, changed_at, size in FileSystem(spark, inbox).files(inbox)}
-        new = [file for file in sizes if file not in known and not file.batch.startswith((".", "_"))]
-        if not new and run.has(LANDED_LINES):
-            return []
-        files, names = literal_table(spark, new, DELIVERY_SCHEMA), [file.batch for file in new]
-
-        # An empty file lands a single null line, so that it still replaces its earlier delivery.
-        empty = literal_table(spark, [file for file in new if not sizes[file]], DELIVERY_SCHEMA)
-        lines = stack([lookup(_text_lines(spark, inbox, names, encoding), files, ["batch"]), empty])
-        last_id = run.read(LANDED_LINES).agg(F.max("row_id")).first()[0] if run.has(LANDED_LINES) else None
-        numbered = number_runs(lines, [], ["loaded_at", "batch", "split"], "row_id")
-        landed = numbered.select((F.col("row_id") + (last_id or 0)).alias("row_id"), "batch", "loaded_at", "raw_line")
-        run.append(LANDED_LINES, landed, names)
-        run.append(LANDED_FILES, files)
-    return new
-
-
-def with_landed_feeds(stored: Snapshot, inputs: Tables, delimiter: str = ";") -> Tables:
-    """The inputs, with the three feed tables taken from the landed files.
-
-    Receipt and policy files are split into their declared fields; the other files stay whole lines.
+        run.replace(landing.rows, records.where("well_formed").drop("raw_line", "well_formed"), latest)
+        run.replace(landing.corrupt, records.where("NOT well_formed").select("batch", "raw_line", *stamps), latest)
+    return sorted(latest)
+
+
+def land_files(warehouse: Warehouse, inbox: str, encoding: str = "UTF-8", pattern: str = "*") -> list[Delivery]:
+    """Store the lines of every file in the inbox that is new or has changed, and return those deliveries."""
+    source = Inbox(warehouse.spark, inbox, encoding, pattern)
+    with warehouse.transaction() as run:
+        new = unlanded(run, source.files())
+        return store_lines(run, new, source.lines(new))
+
+
+def unlanded(stored: Snapshot, files: list[InboxFile]) -> list[InboxFile]:
+    """The files of the deliveries that have not been landed."""
+    known = set(map(tuple, stored.read(LANDED_FILES).collect())) if stored.has(LANDED_FILES) else set()
+    return [file for file in files if delivery_key(file) not in known]
+
+
+def store_lines(run: Transaction, files: list[InboxFile], lines: DataFrame) -> list[Delivery]:
+    """Land the lines of these files, leaving out those of any other, and return the deliveries.
+
+    Lines get ids that are unique in the warehouse and ascend within a delivery, although it is read in many splits.
+    """
+    if not files and run.has(LANDED_LINES):
+        return []
+    spark, schema = run.spark, f"source_table string, {DELIVERY_SCHEMA}"
+    deliveries = list(dict.fromkeys(map(delivery_key, files)))
+    parts = [(*delivery_key(file), file.uri, part) for part, file in enumerate(files)]
+    # Lines must keep their order until they are numbered. The list is no longer than a listing of the inbox.
+    listing = F.broadcast(literal_table(spark, parts, f"{schema}, uri string, part int"))
+    lines = lookup(lines, listing, ["uri"], "inner")
+
+    # An empty delivery lands a single null line, so that it still replaces its earlier one.
+    filled = {delivery_key(file) for file in files if file.size}
+    empty = {row[:3]: (*row[:3], row[-1]) for row in parts if row[:3] not in filled}
+    lines = stack([lines.drop("uri"), literal_table(spark, empty.values(), f"{schema}, part int")])
+
+    last_id = run.read(LAST_LINE_ID).first()[0] if run.has(LAST_LINE_ID) else 0
+    numbered = number_runs(lines, [], ["part", "split"], "row_id")
+    landed = numbered.select((F.col("row_id") + last_id).alias("row_id"), *FILE_KEY, "raw_line")
+    run.append(LANDED_LINES, landed, {file.batch for file in files})
+    run.append(LANDED_FILES, literal_table(spark, deliveries, schema))
+    run.overwrite(LAST_LINE_ID, landed.agg((F.count("*") + last_id).alias("row_id")))
+    return [Delivery(*delivery[1:]) for delivery in deliveries]
+
+
+def delivery_key(file: InboxFile) -> tuple[str, str, datetime]:
+    """The ``FILE_KEY`` of a file. A folder named after a feed table decides its table; elsewhere its name does."""
+    return file.folder if file.folder in SOURCE_TABLES else source_table_of(file.batch), file.batch, file.loaded_at
+
+
+def with_landed_feeds(
+    stored: Snapshot,
+    inputs: Tables,
+    dialect: Dialect = Dialect(),
+    *,
+    numbered: bool = False,
+    batches: Collection[str] | None = None,
+) -> Tables:
+    """The inputs, with the three feed tables taken from the landed files, or only from the named ``batches``.
+
+    Receipt and policy files are split into their declared fields; the other files stay whole lines. In ``numbered``
+    files of any feed, each record has the sender's own line id as a first field, before its fields or its line.
     """
-    lines, batch = stored.read(LANDED_LINES), F.col("batch")
-    is_receipt = batch.like(RECEIPT_FILE_PATTERN)
-    is_policy = any_of(batch.like(feed.file_pattern) for feed in (CREDIT_MOVEMENTS, SURETY_MOVEMENTS)) & ~is_receipt
-    return inputs.replacing(
-        receipt_feed=_fields(lines.where(is_receipt), RECEIPT_FIELDS, delimiter),
-        policy_feed=_fields(lines.where(is_policy), POLICY_FIELDS, delimiter),
-        inbound_lines=lines.where(~is_receipt & ~is_policy),
-    )
-
-
-def _text_lines(spark: SparkSession, inbox: str, names: list[str], encoding: str) -> DataFrame:
-    """The lines of the named files, each with the offset of the split that it was read from."""
-    # Spark gives file names in their URI form, in which a plus sign stands for itself and not for a space.
-    file_name = F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))")
-    text = spark.read.text(inbox).where(file_name.isin(names))
-    return text.select(
-        file_name.alias("batch"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.decode(F.col("value").cast("binary"), encoding).alias("raw_line"),
-    )
-
-
-def _fields(lines: DataFrame, fields: tuple[str, ...], delimiter: str) -> DataFrame:
-    """The lines in fields. A line of another shape goes whole into the first, to be rejected."""
-    split = split_lines(lines, fields, delimiter)
-    values = {name: F.when(F.col("well_formed"), F.col(name)) for name in fields}
-    values[fields[0]] = values[fields[0]].otherwise(F.col("raw_line"))
-    return computed_once(split, values).drop("raw_line", "well_formed")
+    lines = stored.read(LANDED_LINES, batches)
+
+    def feed(source_table: str) -> DataFrame:
+        own, fields = lines.where(F.col("source_table") == source_table).drop("source_table"), FEED_FIELDS[source_table]
+        return own if fields == ("raw_line",) and not numbered else _in_fields(own, fields, dialect, numbered)
+
+    return inputs.replacing(**{source_table: feed(source_table) for source_table in SOURCE_TABLES})
+
+
+def _in_fields(lines: DataFrame, fields: tuple[str, ...], dialect: Dialect, numbered: bool) -> DataFrame:
+    """A corrupt line goes whole into the first field, to be rejected. If it has no id, it gets a negative one."""
+    schema = "line_id bigint, " * numbered + text_columns(["first_field", *fields[1:]])
+    row_id = "coalesce(line_id, -row_id) AS row_id" if numbered else "row_id"
+    first = f"if(well_formed, first_field, raw_line) AS {fields[0]}"
+    return dialect.parse(lines, schema).selectExpr(row_id, *DELIVERY, first, *fields[1:])

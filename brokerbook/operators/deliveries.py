@@ -63,6 +63,13 @@ def feed_of(source_table: str, file_name: str) -> Feed:
     return next(feed for feed in feeds if fnmatchcase(file_name, feed.file_pattern.replace("%", "*")))
 
 
+def source_table_of(file_name: str) -> str:
+    """The feed table that a file lands in, if only its name is known."""
+    if "MVREC" in file_name:
+        return RECEIPTS.source_table
+    return "inbound_lines" if feed_of("policy_feed", file_name) in STRAY_FILES else "policy_feed"
+
+
 def feed_name(source_table: str) -> Column:
     """The feed that a line of the source table belongs to."""
     feeds = [feed for feed in FEEDS if feed.source_table == source_table]

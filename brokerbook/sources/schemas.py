@@ -37,6 +37,9 @@ HOLDER_FIELDS = names("""
     owner_name broker_account account_manager
 """)
 
+# What each feed table holds of a line.
+FEED_FIELDS = {"receipt_feed": RECEIPT_FIELDS, "policy_feed": POLICY_FIELDS, "inbound_lines": ("raw_line",)}
+
 # The fields of a 148-character service commission record, with their widths.
 SERVICE_LAYOUT = {
     "closing_month": 6,
