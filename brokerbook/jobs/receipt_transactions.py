@@ -1,115 +1,194 @@
-"""Turning receipt events into transactions, and publishing each to the commission calculator once.
+"""Turning receipt events into transactions, publishing each to the commission calculator once, and correcting them.
 
-The stage tables are sliced by status, so publishing reads only what is pending and never rewrites what was sent.
+The stage tables hold the current transaction of every event, by file. The published tables are only ever appended
+to. A file whose events have changed publishes nothing until it has been staged again.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brokerbook.codes import PENDING, TXN_SENT
-from brokerbook.functions.logic import sum_or_zero
+from brokerbook.functions.logic import decode, sum_or_zero
+from brokerbook.jobs.key_ranges import KeyRanges
 from brokerbook.jobs.portfolio import with_current_portfolio
 from brokerbook.jobs.receipts import EVENTS, FILE_OUTCOMES, load_receipt_files
 from brokerbook.jobs.stage import TXN_KEY, Stage
-from brokerbook.operators.keyed import matching
-from brokerbook.operators.receipts.attribution import (
-    ASSIGNMENT_COLUMNS,
-    NO_BROKER,
-    NO_PORTFOLIO,
-    event_transactions,
-    number_events,
-)
+from brokerbook.operators.corrections import RESTATEMENT, REVERSAL
+from brokerbook.operators.keyed import without
+from brokerbook.operators.receipts import attribution, restaging
+from brokerbook.operators.receipts.attribution import ASSIGNMENT_COLUMNS, NO_BROKER, NO_PORTFOLIO
 from brokerbook.operators.rows import stack
 from brokerbook.sources.literals import literal_table
 from brokerbook.sources.scratch import materialize
 from brokerbook.sources.tables import Tables
-from brokerbook.sources.warehouse import Snapshot, Table, Warehouse
+from brokerbook.sources.warehouse import Snapshot, Table, Transaction, Warehouse
+
+_SHARED = ("row_id", "risk_code", "booking")
+STAGED = Stage("receipt", TXN_KEY, (*_SHARED, "stage_status"), ASSIGNMENT_COLUMNS)
+PUBLISHED = Stage("published_receipt", ("publication", *TXN_KEY), _SHARED, ASSIGNMENT_COLUMNS)
+TRANSACTIONS, ASSIGNMENTS = STAGED.transactions, STAGED.assignments
+
+# The files that have been staged since they were last published.
+UNPUBLISHED = Table("unpublished_receipt_files", slice_by="batch")
+# What each staging of reloaded files has changed.
+CHANGES = Table("receipt_transaction_changes", slice_by="correction")
+CHANGE_SCHEMA = """
+    row_id bigint, released_by bigint, batch string, order_id string, action string, event_code string,
+    old_amount decimal(18,3), new_amount decimal(18,3), correction string
+"""
 
-TRANSACTIONS = Table("receipt_transactions", slice_by="stage_status", folder_per_slice=True)
-ASSIGNMENTS = Table("receipt_assignments", slice_by="stage_status")
-PUBLISHED = Stage("published_receipt", ("row_id",), TXN_KEY, ASSIGNMENT_COLUMNS)
+# An operation's transactions of one month lie in few files, and only those have ordinals to continue from.
+MONTH_RANGES = KeyRanges("receipt_transaction_ranges", group="xxhash64(left(order_id, 11))", position="line_no")
 
 HELD = (NO_BROKER, NO_PORTFOLIO)
 
 
-def load_and_publish(warehouse: Warehouse, inputs: Tables, file_name: str | None = None) -> None:
+def load_and_publish(
+    warehouse: Warehouse, inputs: Tables, file_name: str | None = None, *, lines_keep_ids: bool = False
+) -> None:
     """Load one named receipt file, or all that are waiting, then stage and publish their events.
 
     The three steps commit one after the other, and each finds its own work, so a restart finishes what is left.
     """
     load_receipt_files(warehouse, inputs, file_name)
-    stage_transactions(warehouse, inputs)
+    stage_transactions(warehouse, inputs, lines_keep_ids=lines_keep_ids)
     publish_transactions(warehouse)
 
 
-def stage_transactions(warehouse: Warehouse, inputs: Tables) -> None:
-    """Stage each event not staged before, for the brokers that the portfolio names, and store its file's counts."""
-    with warehouse.transaction() as run:
-        batches = sorted(set(run.slices(EVENTS)).difference(run.slices(FILE_OUTCOMES)))
-        if not batches and run.has(TRANSACTIONS):
-            return
-        events, staged = run.read(EVENTS, batches), run.read_or(TRANSACTIONS)
-        earlier = [] if staged is None else [staged.where(F.col("batch").isin(batches))]
-        numbered = number_events(events, staged_orders(run, events), batches)
-        portfolio = with_current_portfolio(run, inputs).portfolio
-        rows = materialize(event_transactions(numbered, portfolio, inputs.brokers, inputs.classifiers))
+def correct_receipt_files(
+    warehouse: Warehouse, inputs: Tables, file_name: str | None = None, *, lines_keep_ids: bool = False
+) -> DataFrame:
+    """Reload one corrected receipt file, or all that are waiting, put their transactions right and list the changes.
+
+    Unsent transactions are replaced or withdrawn, sent ones are restated or reversed, and new ones are added.
+    """
+    earlier = warehouse.snapshot().slices(CHANGES)
+    load_and_publish(warehouse, inputs, file_name, lines_keep_ids=lines_keep_ids)
+    stored = warehouse.snapshot()
+    return stored.read(CHANGES, set(stored.slices(CHANGES)).difference(earlier))
 
-        new = transactions_in(rows)
-        run.append(TRANSACTIONS, new, [PENDING, *HELD])
-        assignments = PUBLISHED.assignments_in(rows.where("set_no IS NOT NULL"))
-        run.append(ASSIGNMENTS, assignments.withColumn("stage_status", F.lit(PENDING)), [PENDING])
-        run.replace(FILE_OUTCOMES, _count_outcomes(stack([new, *earlier]), batches), batches)
 
+def stage_transactions(warehouse: Warehouse, inputs: Tables, *, lines_keep_ids: bool = False) -> None:
+    """Bring the transactions of every newly loaded or reloaded file in line with its events, and store its counts.
 
-def publish_transactions(warehouse: Warehouse) -> None:
-    """Publish the pending receipt transactions with their assignments and mark them as sent, in one commit."""
+    Say ``lines_keep_ids`` if a line has the same id in every delivery of its file, and another id is another line.
+    """
     with warehouse.transaction() as run:
-        if PENDING not in run.slices(TRANSACTIONS):
+        batches = sorted(set(run.slices(EVENTS)).difference(run.slices(FILE_OUTCOMES)))
+        if not run.has(CHANGES):
+            run.append(CHANGES, literal_table(run.spark, [], CHANGE_SCHEMA), [])
+        elif not batches:
             return
-        batches = [row.batch for row in run.read(TRANSACTIONS, [PENDING]).select("batch").distinct().collect()]
+        events = attribution.describe_events(run.read(EVENTS, batches), inputs.classifiers)
+        if reloaded := sorted(set(batches).intersection(run.slices(TRANSACTIONS))):
+            txns, assignments = _restage(run, inputs, events, reloaded, lines_keep_ids)
+        else:
+            txns, assignments = _stage_rows(_make(run, inputs, _numbered(run, events)))
+        files = literal_table(run.spark, [(batch,) for batch in batches], "batch string")
+        run.replace(TRANSACTIONS, txns, batches)
+        run.replace(ASSIGNMENTS, assignments, batches)
+        run.replace(FILE_OUTCOMES, _count_outcomes(txns, files), batches)
+        run.replace(UNPUBLISHED, files, batches)
+        MONTH_RANGES.record(run, txns)
+
+
+def publish_transactions(warehouse: Warehouse, before: str | None = None) -> None:
+    """Publish the pending receipt transactions with their assignments and mark them as sent, in one commit.
+
+    With ``before``, only those of files whose names sort before it. Each ``publication`` has the next number, and
+    of the rows published under one transaction key the latest counts.
+    """
+    with warehouse.transaction() as run:
+        current = set(run.slices(UNPUBLISHED)).intersection(run.slices(FILE_OUTCOMES))
+        batches = [batch for batch in current if before is None or batch < before]
+        if not run.has(TRANSACTIONS) or (not batches and run.has(PUBLISHED.transactions)):
+            return
+        publication = F.lit(run.write_count(PUBLISHED.transactions) + 1)
         for table, published in ((TRANSACTIONS, PUBLISHED.transactions), (ASSIGNMENTS, PUBLISHED.assignments)):
-            pending = run.read(table, [PENDING])
-            run.append(published, pending.drop("stage_status"), batches)
-            run.withdraw(table, [PENDING])
-            run.append(table, pending.withColumn("stage_status", F.lit(TXN_SENT)), [TXN_SENT])
+            rows = run.read(table, batches)
+            booked = restaging.as_booked(rows.where(F.col("stage_status") == PENDING))
+            run.append(published, booked.withColumn("publication", publication), batches)
+            run.replace(table, rows.replace(PENDING, TXN_SENT, ["stage_status"]), batches)
+        run.withdraw(UNPUBLISHED, batches)
+
+
+def record_as_sent(run: Transaction, rows: DataFrame) -> None:
+    """Exchange staged transactions for those that another job has published, repeated for each of their brokers."""
+    if batches := [row.batch for row in rows.select("batch").distinct().collect()]:
+        sent = _stage_rows(rows.withColumn("stage_status", F.lit(TXN_SENT)))
+        for table, new in zip((TRANSACTIONS, ASSIGNMENTS), sent):
+            run.replace(table, without(run.read(table, batches), rows, TXN_KEY).unionByName(new), batches)
 
 
 def publication_report(stored: Snapshot) -> DataFrame:
-    """Per file, its events, those held back for want of a portfolio or a broker, and what was published."""
+    """Per file, its events, those held back for want of a portfolio or a broker, and what was published.
+
+    A restatement changes only the amount, and a reversal takes its original out of the totals.
+    """
+    weight = decode("booking", {RESTATEMENT: 0, REVERSAL: -1}, default=1)
+    amount = F.when(~restaging.is_reversal(), F.col("amount")).alias("amount")
     tallies = stack(
         [
             stored.read(FILE_OUTCOMES),
-            stored.read(PUBLISHED.transactions).select("batch", "row_id", "amount"),
-            stored.read(PUBLISHED.assignments).select("batch", "set_no"),
+            stored.read(PUBLISHED.transactions).select("batch", weight.alias("txns"), amount, "replaced_amount"),
+            stored.read(PUBLISHED.assignments).select("batch", weight.alias("assignments")),
         ]
     )
     return tallies.groupBy("batch").agg(
         *(sum_or_zero(name).alias(name) for name in ("event_count", "no_portfolio", "no_broker")),
-        F.count("row_id").alias("published_txns"),
-        F.count("set_no").alias("published_assignments"),
-        sum_or_zero("amount").alias("published_amount"),
+        *(sum_or_zero(name).alias(f"published_{name}") for name in ("txns", "assignments")),
+        (sum_or_zero("amount") - sum_or_zero("replaced_amount")).cast("decimal(28,3)").alias("published_amount"),
     )
 
 
-def staged_orders(stored: Snapshot, events: DataFrame) -> DataFrame | None:
-    """The staged transactions, of any status, of the orders that the events belong to."""
-    if not stored.has(TRANSACTIONS):
-        return None
-    return materialize(matching(stored.read(TRANSACTIONS), events, ["order_id"]))
-
-
 def transactions_in(rows: DataFrame) -> DataFrame:
     """Each transaction once, from rows that repeat it for every assignment."""
     return rows.where("set_no IS NULL OR set_no = 1").drop(*ASSIGNMENT_COLUMNS)
 
 
-def _count_outcomes(txns: DataFrame, batches: list[str]) -> DataFrame:
-    files = literal_table(txns.sparkSession, [(batch,) for batch in batches], "batch string")
+def _restage(
+    run: Transaction, inputs: Tables, events: DataFrame, reloaded: Collection[str], lines_keep_ids: bool
+) -> tuple[DataFrame, DataFrame]:
+    """The stage rows for events of which some files were staged before. What changes in those is stored."""
+    pairs = restaging.pair_with_staged(run.read(TRANSACTIONS, reloaded), events, lines_keep_ids)
+    unsent = restaging.unsent_events(pairs)
+    numbered = stack([unsent.where("ordinal IS NOT NULL"), _numbered(run, unsent.where("ordinal IS NULL"))])
+    txns, assignments = _stage_rows(_make(run, inputs, numbered))
+
+    correction = f"CORRECTION_{len(run.slices(CHANGES)) + 1:06d}"
+    changes = restaging.list_changes(pairs, txns)
+    changes = changes.where(F.col("batch").isin(*reloaded) | (F.col("action") != restaging.ADDED))
+    run.append(CHANGES, changes.withColumn("correction", F.lit(correction)), [correction])
+
+    sent = restaging.follow_sent(pairs)
+    brokers = run.read(ASSIGNMENTS, reloaded).select(*TXN_KEY, *ASSIGNMENT_COLUMNS)
+    shares = sent.join(brokers, list(TXN_KEY)).withColumn("broker_premium", attribution.broker_premium("amount"))
+    return txns.unionByName(sent), assignments.unionByName(STAGED.assignments_in(shares))
+
+
+def _numbered(run: Transaction, events: DataFrame) -> DataFrame:
+    files = MONTH_RANGES.files_holding(run, events, among=run.slices(TRANSACTIONS))
+    return attribution.number_events(events, run.read(TRANSACTIONS, files) if files else None)
+
+
+def _make(run: Transaction, inputs: Tables, numbered: DataFrame) -> DataFrame:
+    portfolio = with_current_portfolio(run, inputs).portfolio
+    return materialize(attribution.event_transactions(numbered, portfolio, inputs.brokers))
+
+
+def _stage_rows(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    rows = restaging.as_staged(rows)
+    return transactions_in(rows), STAGED.assignments_in(rows.where("set_no IS NOT NULL"))
+
+
+def _count_outcomes(txns: DataFrame, files: DataFrame) -> DataFrame:
     status = F.col("stage_status")
     return (
-        stack([txns.select("batch", status), files])
+        stack([txns.where(~restaging.is_reversal()).select("batch", status), files])
         .groupBy("batch")
         .agg(
             F.count(status).alias("event_count"),

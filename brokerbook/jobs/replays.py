@@ -7,21 +7,22 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brokerbook.codes import PENDING, TXN_SENT
+from brokerbook.codes import PENDING
 from brokerbook.jobs.corrections import REPLAYS, current_requests, mark_booked, queue_replays
 from brokerbook.jobs.portfolio import with_current_portfolio
-from brokerbook.jobs.receipt_transactions import HELD, TRANSACTIONS, staged_orders, transactions_in
+from brokerbook.jobs.receipt_transactions import TRANSACTIONS, record_as_sent, stage_transactions, transactions_in
 from brokerbook.jobs.receipts import EVENTS
 from brokerbook.jobs.stage import TXN_KEY, Stage, next_batch_name
 from brokerbook.operators.corrections import WITHOUT_PORTFOLIO
-from brokerbook.operators.keyed import flag_matching, lookup_stored, matching
+from brokerbook.operators.keyed import lookup_stored, matching
 from brokerbook.operators.receipts.attribution import (
     ASSIGNED,
     ASSIGNMENT_COLUMNS,
     NO_PORTFOLIO,
+    describe_events,
     event_transactions,
-    number_events,
 )
+from brokerbook.operators.receipts.restaging import is_reversal
 from brokerbook.sources.scratch import materialize
 from brokerbook.sources.tables import Tables
 from brokerbook.sources.warehouse import Table, Transaction, Warehouse
@@ -39,8 +40,9 @@ def book_replays(warehouse: Warehouse, inputs: Tables, run_day: date) -> str:
 
     Each is attributed once, on the portfolio as it stands, and published if it now has a broker. It keeps its
     order, line and subline, so for the calculator it restates any transaction made from it before. The receipt
-    files must have been loaded.
+    files must have been loaded; those that have not been staged are staged first.
     """
+    stage_transactions(warehouse, inputs)
     with warehouse.transaction() as run:
         batch = next_batch_name(run, OUTCOMES, "REPLAYS", run_day)
         requests = current_requests(run, inputs)
@@ -50,42 +52,29 @@ def book_replays(warehouse: Warehouse, inputs: Tables, run_day: date) -> str:
         queued_in = set(run.slices(REPLAYS)).difference(run.slices(OUTCOMES))
         waiting = run.read(REPLAYS, queued_in).groupBy("row_id").agg(F.sum("request_count").alias("request_count"))
         portfolio = with_current_portfolio(run, inputs).portfolio
-        made = event_transactions(_numbered_events(run, waiting), portfolio, inputs.brokers, inputs.classifiers)
+        made = materialize(event_transactions(_numbered_events(run, inputs, waiting), portfolio, inputs.brokers))
         rows = materialize(_with_outcomes(waiting, made).withColumn("batch", F.lit(batch)))
         run.append(OUTCOMES, rows, queued_in)
 
         assigned = rows.where(F.col("outcome") == ASSIGNED).drop("outcome", "request_count")
         run.append(PUBLISHED.transactions, transactions_in(assigned), [batch])
         run.append(PUBLISHED.assignments, PUBLISHED.assignments_in(assigned), [batch])
-        if run.has(TRANSACTIONS):
-            _release_held(run, assigned)
+        record_as_sent(run, made.where(F.col("stage_status") == PENDING))
     return batch
 
 
-def _numbered_events(run: Transaction, movements: DataFrame) -> DataFrame:
-    """The movements' events, with the ordinals that staging has given them or would give them now."""
-    events = run.read(EVENTS)
-    same_orders = materialize(matching(events, matching(events, movements, ["row_id"]), ["order_id"]))
-    staged = staged_orders(run, same_orders)
-    numbered = number_events(same_orders, staged, run.slices(EVENTS))
-    if staged is not None:
-        given = staged.select("row_id", "line_no", "risk_code", "ordinal")
-        numbered = numbered.unionByName(lookup_stored(same_orders.drop("risk_code"), given, ["row_id"], "inner"))
-    return materialize(matching(numbered, movements, ["row_id"]))
+def _numbered_events(run: Transaction, inputs: Tables, movements: DataFrame) -> DataFrame:
+    """The movements' events, with the ordinals that staging has given them."""
+    staged = matching(run.read(TRANSACTIONS).where(~is_reversal()), movements, ["row_id"])
+    ordinals = materialize(staged.select("row_id", "batch", "ordinal"))
+    events = run.read(EVENTS, [row.batch for row in ordinals.select("batch").distinct().collect()])
+    return lookup_stored(describe_events(events, inputs.classifiers), ordinals.drop("batch"), ["row_id"], "inner")
 
 
 def _with_outcomes(movements: DataFrame, made: DataFrame) -> DataFrame:
     """Each movement with its ``outcome``. One without an event or without a portfolio makes no transaction."""
     status = F.col("stage_status")
     outcome = F.when(status == PENDING, ASSIGNED).otherwise(F.coalesce(status, F.lit(NO_EVENT))).alias("outcome")
-    values = [name for name in made.columns if name not in ("row_id", "stage_status")]
+    values = [name for name in made.columns if name not in ("row_id", "stage_status", "event_digest")]
     shown = [F.when(status != NO_PORTFOLIO, F.col(name)).alias(name) for name in values]
     return lookup_stored(movements, made, ["row_id"]).select("row_id", outcome, "request_count", *shown)
-
-
-def _release_held(run: Transaction, published: DataFrame) -> None:
-    """Mark the held transactions whose replay has been published as sent."""
-    held = flag_matching(run.read(TRANSACTIONS, HELD), published, ["row_id"], "replayed")
-    status = F.when(F.col("replayed"), TXN_SENT).otherwise(F.col("stage_status"))
-    run.withdraw(TRANSACTIONS, HELD)
-    run.append(TRANSACTIONS, held.withColumn("stage_status", status).drop("replayed"), [*HELD, TXN_SENT])

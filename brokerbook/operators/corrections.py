@@ -51,6 +51,12 @@ BOOKING_COLUMNS = names("""
 RISK_COLUMNS = ("guarantee_code", "risk_account")
 
 
+def opposite(name: str) -> Column:
+    """One of the ``EVENT_COLUMNS``, as text, of the event that undoes the row's. Other events keep their own."""
+    codes = {event: undoing[EVENT_COLUMNS.index(name)] for event, undoing in OPPOSITE_EVENTS.items()}
+    return decode("event_code", codes, default=F.col(name).cast("string"))
+
+
 def pending_requests(requests: DataFrame, kind_ending: str | None = None) -> DataFrame:
     """The requests that wait to be booked, optionally of one kind."""
     pending = requests.where(F.col("status") == PENDING)
@@ -113,9 +119,7 @@ def _booked_values() -> dict[str, Column]:
         "compensation_date": F.when(action != RESTATEMENT, F.col("new_date")),
         "position_name": F.when(~reversal & F.col("new_broker_exists"), F.col("new_position_name")),
     }
-    for place, name in enumerate(EVENT_COLUMNS):
-        opposite = {event: codes[place] for event, codes in OPPOSITE_EVENTS.items()}
-        changes[name] = F.when(reversal, decode("event_code", opposite, default=F.col(name)))
+    changes |= {name: F.when(reversal, opposite(name)) for name in EVENT_COLUMNS}
 
     held_share = F.when(action != ASSIGNMENT, F.nullifzero("assignment.broker_share"))
     return {name: change.otherwise(F.col(name)) for name, change in changes.items()} | {

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brokerbook.codes import FIRST_YEAR, PENDING, RENEWAL_YEAR
@@ -14,11 +12,10 @@ from brokerbook.functions.logic import first_match
 from brokerbook.functions.text import zero_pad
 from brokerbook.operators.brokers import with_broker_by_name
 from brokerbook.operators.classifiers import with_currency
-from brokerbook.operators.keyed import last_per_key, lookup, without
+from brokerbook.operators.keyed import last_per_key, lookup
 from brokerbook.operators.numbering import number_rows
 from brokerbook.operators.portfolio.rules import ACTIVE
 from brokerbook.operators.portfolio.special_rates import RATES
-from brokerbook.operators.receipts.history import MOVEMENT_KEY
 from brokerbook.operators.receipts.state import with_receipt_product
 from brokerbook.operators.rows import stack
 from brokerbook.operators.transactions import fill_risk_codes
@@ -33,14 +30,21 @@ NO_PORTFOLIO = "NO_CARTERA"
 COVER_KEY = ("policy_no", "bond")
 COVER_DAY = (*COVER_KEY, "day")
 
-TRANSACTION_COLUMNS = names("""
-    row_id batch order_id line_no subline event_type event_code amount currency fx_rate compensation_date
-    issue_date policy_year_date product_id business_unit policy_no bond_code real_receipt_no guarantee_code
-    risk_account risk_code levy_code movement_no movement_type status_code receipt_type company_code
-    country_code stage_status operation_code receipt_no ordinal
+# What a transaction says of its event, whoever its brokers are.
+DESCRIPTION = names("""
+    row_id released_by batch order_id line_no event_type event_code amount currency fx_rate compensation_date
+    issue_date policy_year_date product_id business_unit bond_code real_receipt_no guarantee_code risk_account
+    risk_code levy_code movement_no movement_type status_code receipt_type company_code country_code
+    operation_code receipt_no event_digest
+""")
+# The fields of an event, beside its amount, whose change a transaction must follow.
+DIGESTED = names("""
+    currency_code fx_rate data_date issue_date policy_year_date guarantee_code real_receipt_no status_code
+    receipt_type company_code country_code
 """)
+TRANSACTION_COLUMNS = (*DESCRIPTION, "policy_no", "subline", "ordinal", "stage_status")
 ASSIGNMENT_COLUMNS = names("""
-    set_no position_name position_id channel territory broker_share special_rate broker_premium
+    set_no position_name position_id channel territory broker_share special_rate broker_premium share_pct
 """)
 
 # Transactions that agree in these are told apart by the ordinal in their subline.
@@ -62,9 +66,13 @@ def attribute_events(events: DataFrame, portfolio: DataFrame) -> DataFrame:
     )
     attributed = lookup(dated, _holders(dated.select(*COVER_DAY).distinct(), portfolio), COVER_DAY)
     outcome = first_match([(F.isnotnull("position_name"), ASSIGNED), (F.col("covered"), NO_BROKER)], NO_PORTFOLIO)
-    # An amount times a percentage, rounded to a whole number, is the broker's part in cents.
-    premium = F.expr("CAST(round(risk_amount * share_pct) * 0.01 AS decimal(34,2))")
-    return attributed.withColumns({"outcome": outcome, "broker_premium": premium}).drop("bond", "day", "covered")
+    added = {"outcome": outcome, "broker_premium": broker_premium("risk_amount")}
+    return attributed.withColumns(added).drop("bond", "day", "covered")
+
+
+def broker_premium(amount: str) -> Column:
+    """A broker's part of an amount. The amount times ``share_pct``, rounded to a whole number, is that in cents."""
+    return F.expr(f"CAST(round({amount} * share_pct) * 0.01 AS decimal(34,2))")
 
 
 def _holders(days: DataFrame, portfolio: DataFrame) -> DataFrame:
@@ -86,49 +94,49 @@ def _holders(days: DataFrame, portfolio: DataFrame) -> DataFrame:
     return stack([named, anyone.where("position_name IS NULL")]).withColumn("covered", F.lit(True))
 
 
-def number_events(events: DataFrame, staged: DataFrame | None = None, batches: Sequence[str] = ()) -> DataFrame:
-    """The events that are not among the ``staged`` transactions of their orders, with ``line_no`` and ``ordinal``.
+def describe_events(events: DataFrame, classifiers: DataFrame) -> DataFrame:
+    """The ``DESCRIPTION`` of each event's transaction, and its ``movement_date``. The line is that day's month."""
+    described = {
+        "line_no": month_text("movement_date").cast("int"),
+        "event_type": F.when(F.col("period_no") <= 1, FIRST_YEAR).otherwise(RENEWAL_YEAR),
+        "amount": F.col("risk_amount"),
+        "compensation_date": F.col("data_date"),
+        "risk_code": zero_pad(F.col("risk_code").cast("string"), 7),
+        "event_digest": F.expr(f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in DIGESTED)})"),
+        # The feed's guarantee field is a sub-modality; a transaction's comes from the risk code.
+        "guarantee_code": F.lit(None).cast("string"),
+        "risk_account": F.lit(None).cast("string"),
+    }
+    rows = with_currency(with_receipt_product(events, classifiers), classifiers)
+    return fill_risk_codes(rows.withColumns(described)).selectExpr(*DESCRIPTION, "movement_date")
 
-    The line is the movement's month. Ordinals go by arrival and continue after the staged ones. A file that is
-    delivered again, or late, brings movements under new row ids. Such an event counts as staged if a transaction
-    with its movement key is, and that one's own row is gone from the ``batches`` that ``events`` cover.
-    """
-    padded_risk = zero_pad(F.col("risk_code").cast("string"), 7)
-    lines = events.withColumns({"line_no": month_text("movement_date").cast("int"), "risk_code": padded_risk})
-    arrival = ["batch", "movement_no", "row_id"]
+
+def number_events(described: DataFrame, staged: DataFrame | None = None) -> DataFrame:
+    """Add ``ordinal``, which goes by arrival and continues after those of the ``staged`` transactions."""
+    numbered = number_rows(described, SUBLINE_GROUP, ["batch", "movement_no", "row_id"], "ordinal")
     if staged is None:
-        return number_rows(lines, SUBLINE_GROUP, arrival, "ordinal")
-    replaced = without(staged.where(F.col("batch").isin(*batches)), events, ["row_id"])
-    new = without(without(lines, staged, ["row_id"]), replaced, MOVEMENT_KEY, match_nulls=True)
+        return numbered
     used = staged.groupBy(*SUBLINE_GROUP).agg(F.max("ordinal").alias("used"))
-    numbered = lookup(number_rows(new, SUBLINE_GROUP, arrival, "ordinal"), used, SUBLINE_GROUP, match_nulls=True)
-    return numbered.withColumn("ordinal", F.col("ordinal") + F.zeroifnull("used")).drop("used")
+    continued = lookup(numbered, used, SUBLINE_GROUP, match_nulls=True)
+    return continued.withColumn("ordinal", F.col("ordinal") + F.zeroifnull("used")).drop("used")
 
 
-def event_transactions(
-    numbered: DataFrame, portfolio: DataFrame, brokers: DataFrame, classifiers: DataFrame
-) -> DataFrame:
-    """One transaction per numbered event, repeated for each of its broker assignments.
+def event_transactions(numbered: DataFrame, portfolio: DataFrame, brokers: DataFrame) -> DataFrame:
+    """One transaction per described and numbered event, repeated for each of its broker assignments.
 
     The subline is the risk code (7), the movement type (3) and the ordinal (3), so no two events share an order,
     line and subline. An assignment has the broker's special rate for a first or a later year, if there is one.
     A transaction without a broker is held back under its attribution outcome, for a correction request to pick up.
     """
-    rows = with_broker_by_name(attribute_events(numbered, portfolio), brokers, "position_id", "channel", "territory")
-    rows = with_currency(with_receipt_product(rows, classifiers), classifiers)
+    attributed = attribute_events(numbered.withColumn("risk_amount", F.col("amount")), portfolio)
+    rows = with_broker_by_name(attributed, brokers, "position_id", "channel", "territory")
     suffix = [zero_pad(F.col(name).cast("string"), 3) for name in ("movement_type", "ordinal")]
-    first_year = F.col("period_no") <= 1
+    first_year = F.col("event_type") == FIRST_YEAR
     special_rate = F.when(first_year, F.col("special_issue_rate")).otherwise(F.col("special_renewal_rate"))
     staged = {
         "subline": F.concat("risk_code", *suffix),
-        "event_type": F.when(first_year, FIRST_YEAR).otherwise(RENEWAL_YEAR),
-        "amount": F.col("risk_amount"),
-        "compensation_date": F.col("data_date"),
-        # The feed's guarantee field is a sub-modality; a transaction's comes from the risk code.
-        "guarantee_code": F.lit(None).cast("string"),
-        "risk_account": F.lit(None).cast("string"),
         "stage_status": F.when(F.col("outcome") == ASSIGNED, PENDING).otherwise(F.col("outcome")),
         "broker_share": F.expr("try_cast(share_pct * 0.01 AS decimal(7,4))"),
         "special_rate": F.nullifzero(special_rate).cast("decimal(5,4)"),
     }
-    return fill_risk_codes(rows.withColumns(staged)).selectExpr(*TRANSACTION_COLUMNS, *ASSIGNMENT_COLUMNS)
+    return rows.withColumns(staged).selectExpr(*TRANSACTION_COLUMNS, *ASSIGNMENT_COLUMNS)

@@ -75,8 +75,9 @@ def receipt_broker_attribution(spark: SparkSession, folder: str) -> DataFrame:
 
 def receipt_transaction_generation(spark: SparkSession, folder: str) -> DataFrame:
     """The transaction for each event, once per broker assignment."""
-    inputs, numbered = Tables(spark, folder), attribution.number_events(_events(spark, folder))
-    return attribution.event_transactions(numbered, inputs.portfolio, inputs.brokers, inputs.classifiers)
+    inputs = Tables(spark, folder)
+    numbered = attribution.number_events(attribution.describe_events(_events(spark, folder), inputs.classifiers))
+    return attribution.event_transactions(numbered, inputs.portfolio, inputs.brokers).drop("event_digest")
 
 
 def receipt_transaction_publish(spark: SparkSession, folder: str) -> DataFrame:
