@@ -7,17 +7,20 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brokerbook.codes import PENDING
 from brokerbook.jobs.outbox import PURGED_TRANSACTIONS, open_transactions
 from brokerbook.jobs.stage import TXN_KEY, Stage, next_batch_name
-from brokerbook.operators.instalments import LINE_KEY, PAYABLE, STAGED, flag_restaged, instalment_transactions, is_due
-from brokerbook.operators.keyed import lookup, matching, without
+from brokerbook.operators import instalments
+from brokerbook.operators.keyed import matching, without
+from brokerbook.operators.rows import stack
 from brokerbook.operators.transactions import STAGE_KEY, list_assignments
 from brokerbook.sources.scratch import materialize
 from brokerbook.sources.tables import Tables
-from brokerbook.sources.warehouse import Table, Transaction, Warehouse
+from brokerbook.sources.warehouse import Snapshot, Table, Transaction, Warehouse
 
+# Every instalment of the last run's input, with its own status and the marks of the run that staged it.
 INSTALMENTS = Table("instalments")
+# Staged instalments that have left the input. They are kept, so that none is staged again if it returns.
+DEPARTED = Table("departed_instalments")
 UNSENT_TRANSACTIONS = Table("unsent_transactions")
 UNSENT_ASSIGNMENTS = Table("unsent_assignments")
 SUPERSEDED = Table("superseded_instalment_transactions")
@@ -28,50 +31,46 @@ def stage_instalments(warehouse: Warehouse, inputs: Tables, run_day: date) -> st
     """Stage every due instalment once, in place of any unsent earlier copy. Returns the batch name."""
     with warehouse.transaction() as run:
         batch = next_batch_name(run, STAGE.transactions, "INSTALMENTS", run_day)
-        instalments = _current_instalments(run, inputs)
-        due = instalment_transactions(instalments, run_day)
-        identified = {"batch": F.lit(batch), "stage_id": F.monotonically_increasing_id()}
-        if run.has(STAGE.transactions):
-            _purge_own_copies(run, due)
-        purge_earlier_copies(run, inputs, STAGE.replace(run, due.withColumns(identified), [batch]))
-
-        staged_in = F.when(is_due(run_day), batch).otherwise(F.col("staged_in"))
-        run.overwrite(INSTALMENTS, _with_staged_status(instalments.withColumn("staged_in", staged_in)))
+        register = materialize(instalments.mark_due(_current_instalments(run, inputs), run_day, batch))
+        run.overwrite(INSTALMENTS, instalments.with_staged_status(register))
+        due = instalments.instalment_transactions(register, run_day, "stage_id").withColumn("batch", F.lit(batch))
+        purge_earlier_copies(run, inputs, STAGE.replace(run, due, [batch]))
     return batch
 
 
+def status_register(stored: Snapshot) -> DataFrame:
+    """Every stored instalment with the event type, compensation date and amount of its staged transaction, if any."""
+    register, txns = stored.read(INSTALMENTS), stored.read(STAGE.transactions)
+    values = ("event_type", "compensation_date", "instalment_amount AS staged_amount")
+    staged = txns.selectExpr("batch AS staged_in", "stage_id", *values)
+    with_values = register.where("staged_in IS NOT NULL").join(staged, ["staged_in", "stage_id"], "left")
+    return stack([register.where("staged_in IS NULL"), with_values])
+
+
 def purge_earlier_copies(run: Transaction, inputs: Tables, due: DataFrame) -> None:
     """Split the unsent transactions into those that the ``due`` ones supersede and those that remain."""
-    unsent = materialize(flag_restaged(open_transactions(run, inputs), due))
+    unsent = materialize(instalments.flag_restaged(open_transactions(run, inputs), due))
     remaining = unsent.where("NOT removed").drop("removed")
     run.append(PURGED_TRANSACTIONS, unsent.where("removed").drop("removed"))
     run.overwrite(UNSENT_TRANSACTIONS, remaining.drop("assignments"))
     run.overwrite(UNSENT_ASSIGNMENTS, list_assignments(remaining, *STAGE_KEY))
 
 
-def _purge_own_copies(run: Transaction, due: DataFrame) -> None:
-    """Take what earlier runs staged under the key of a due transaction out of their batches, and keep it aside."""
-    copies = materialize(matching(STAGE.read(run), due, LINE_KEY))
-    if batches := [row.batch for row in copies.select("batch").distinct().collect()]:
-        run.append(SUPERSEDED, copies)
-        for table in (STAGE.transactions, STAGE.assignments):
-            run.replace(table, without(run.read(table, batches), copies, LINE_KEY), batches)
-
-
 def _current_instalments(run: Transaction, inputs: Tables) -> DataFrame:
-    """The input instalments with ``staged_in``, the batch of the earlier run that staged them, if any.
-
-    Instalments have no key. One is recognised by its concept and its planned date, or its actual date if it has
-    no planned one, so editing any other value does not stage it again.
-    """
+    """The input instalments with what earlier runs have done to them, whether or not the input shows that."""
     if not run.has(INSTALMENTS):
-        return inputs.instalments.withColumn("staged_in", F.lit(None).cast("string"))
-    day = F.coalesce("planned_date", "actual_date")
-    staged = run.read(INSTALMENTS).groupBy("concept_code", day.alias("day")).agg(F.min("staged_in").alias("staged_in"))
-    identity = {"concept_code": "concept_code", "day": day}
-    return _with_staged_status(lookup(inputs.instalments.drop("staged_in"), staged, identity, match_nulls=True))
-
-
-def _with_staged_status(instalments: DataFrame) -> DataFrame:
-    staged = F.isnotnull("staged_in") & F.col("status").isin(PAYABLE, PENDING)
-    return instalments.withColumn("status", F.when(staged, STAGED).otherwise(F.col("status")))
+        return instalments.unmarked(inputs.instalments)
+    register = stack(map(run.read, filter(run.has, (INSTALMENTS, DEPARTED))))
+    pairs = instalments.pair_with_register(inputs.instalments, register)
+    departed = pairs.where("new IS NULL AND old.staged_in IS NOT NULL").select("old.*")
+    run.overwrite(DEPARTED, departed.select(*register.columns))
+    _supersede(run, pairs.where("redated").selectExpr("old.staged_in AS batch", "old.stage_id"))
+    return instalments.carry_marks(pairs)
+
+
+def _supersede(run: Transaction, outdated: DataFrame) -> None:
+    """Take these transactions and their assignments out of their batches, and keep them aside."""
+    if batches := [row.batch for row in outdated.select("batch").distinct().collect()]:
+        run.append(SUPERSEDED, matching(STAGE.read(run), outdated, outdated.columns))
+        for table in (STAGE.transactions, STAGE.assignments):
+            run.replace(table, without(run.read(table, batches), outdated, outdated.columns), batches)

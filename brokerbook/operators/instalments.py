@@ -11,6 +11,8 @@ from brokerbook.codes import PENDING
 from brokerbook.functions.casts import month_text
 from brokerbook.functions.logic import decode, is_true
 from brokerbook.operators.keyed import flag_matching
+from brokerbook.operators.pairing import pair_rows
+from brokerbook.sources.schemas import names
 
 # Statuses: approved for payment, and staged for settlement.
 PAYABLE = "PTE_PAGO"
@@ -34,24 +36,32 @@ OTHER_EVENTS = {
 # A transaction supersedes any earlier one with the same values of these.
 LINE_KEY = ("order_id", "line_no", "subline")
 
+COLUMNS = names("""
+    concept_code kind pay_type position_name business_unit status amount planned_date actual_date description
+""")
+# What the register adds to a staged instalment: the batch, the run day and the id of its transaction there.
+MARKS = {"staged_in": "string", "staged_on": "date", "stage_id": "bigint"}
+
 INSTALMENT_SUBLINE = "0"
 INSTALMENT_CURRENCY = "EUR"
 
 
-def is_due(run_day: date) -> Column:
-    """Whether an instalment is to be staged on the run day.
+def is_eligible() -> Column:
+    """Whether an instalment waits to be staged. Loans and garnishments need no approval."""
+    status = F.col("status")
+    return is_true((status == PAYABLE) | ((status == PENDING) & F.col("kind").isin(LOAN, GARNISHMENT)))
 
-    Loans and garnishments need no approval, and money taken from a broker falls due as planned.
-    """
-    kind, status = F.col("kind"), F.col("status")
-    eligible = (status == PAYABLE) | ((status == PENDING) & kind.isin(LOAN, GARNISHMENT))
+
+def is_due(run_day: date) -> Column:
+    """Whether an instalment is to be staged on the run day. Money taken from a broker falls due as planned."""
+    kind = F.col("kind")
     deducted = (kind == GARNISHMENT) | ((kind == LOAN) & (F.col("amount") < 0))
     due_date = F.when(deducted, F.col("planned_date")).otherwise(F.col("actual_date"))
-    return is_true(eligible & (due_date <= run_day))
+    return is_eligible() & is_true(due_date <= run_day)
 
 
-def instalment_transactions(instalments: DataFrame, run_day: date) -> DataFrame:
-    """One transaction per due instalment. It carries no premium, so its own amount is zero."""
+def instalment_transactions(instalments: DataFrame, run_day: date, *kept: str) -> DataFrame:
+    """One transaction per due instalment, with its ``kept`` columns. It carries no premium, so its own amount is zero."""
     by_kind = {SUBSIDY: decode("pay_type", SUBSIDY_EVENTS), LOAN: decode(F.sign("amount"), LOAN_EVENTS)}
     return instalments.where(is_due(run_day)).select(
         F.col("concept_code").alias("order_id"),
@@ -64,9 +74,50 @@ def instalment_transactions(instalments: DataFrame, run_day: date) -> DataFrame:
         F.coalesce("actual_date", F.lit(run_day)).alias("compensation_date"),
         "position_name",
         "business_unit",
+        *kept,
     )
 
 
+def unmarked(instalments: DataFrame) -> DataFrame:
+    """The instalments' own columns, with empty ``MARKS``."""
+    return instalments.select(*COLUMNS, *(F.lit(None).cast(kind).alias(name) for name, kind in MARKS.items()))
+
+
+def pair_with_register(instalments: DataFrame, register: DataFrame) -> DataFrame:
+    """Each instalment as ``new`` with its row of the register as ``old``, and whether it has been ``redated``.
+
+    Instalments have no key, and several may share a concept and a day. So each is paired with at most one row: an
+    equal one, else one that differs only in status, else a like one of the same day, and last of the same month.
+    Where there is a choice, rows that could be staged twice are paired first. A staged instalment that has moved
+    to another day, and still waits, is redated: it must be staged again in place of its transaction.
+    """
+    day = F.coalesce("planned_date", "actual_date")
+    derived = [F.sign("amount").alias("sign"), day.alias("day"), F.trunc(day, "month").alias("month")]
+    old = register.select(F.isnull("staged_in").alias("harmless"), "*", *derived)
+    new = unmarked(instalments).select((~is_eligible()).alias("harmless"), "*", *derived)
+    values, alike = [name for name in COLUMNS if name != "status"], ("concept_code", "kind", "sign")
+    pairs = pair_rows(old, new, [*COLUMNS, "staged_in"], COLUMNS, values, [*alike, "day"], [*alike, "month"])
+    return pairs.withColumn("redated", is_true(F.expr("old.day != new.day AND NOT old.harmless AND NOT new.harmless")))
+
+
+def carry_marks(pairs: DataFrame) -> DataFrame:
+    """The instalments of the pairs, each with the marks of its row in the register."""
+    marks = (F.when(~F.col("redated"), F.col(f"old.{name}")).alias(name) for name in MARKS)
+    return with_staged_status(pairs.where("new IS NOT NULL").select(*(f"new.{name}" for name in COLUMNS), *marks))
+
+
+def mark_due(instalments: DataFrame, run_day: date, batch: str) -> DataFrame:
+    """Give the due instalments their marks, and leave their status. The result must be stored, to fix its ids."""
+    marks = zip(MARKS, (F.lit(batch), F.lit(run_day), F.monotonically_increasing_id()))
+    return instalments.withColumns({name: F.when(is_due(run_day), mark).otherwise(F.col(name)) for name, mark in marks})
+
+
+def with_staged_status(instalments: DataFrame) -> DataFrame:
+    """Show the marked instalments as staged, unless their status has moved on."""
+    staged = F.isnotnull("staged_in") & F.col("status").isin(PAYABLE, PENDING)
+    return instalments.withColumn("status", F.when(staged, STAGED).otherwise(F.col("status")))
+
+
 def flag_restaged(txns: DataFrame, restaged: DataFrame) -> DataFrame:
     """The unsent transactions, with ``removed`` true for those that a restaged instalment supersedes."""
     unsent = txns.where(F.col("stage_status") == PENDING)

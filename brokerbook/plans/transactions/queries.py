@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,9 @@ from brokerbook.sources.schemas import names
 from brokerbook.sources.tables import Tables
 from brokerbook.sources.warehouse import Transaction, Warehouse
 
+# The days on which instalments are staged for their register; the last run is repeated.
+STAGING_DAYS = (date(2024, 10, 31), date(2024, 12, 2), RUN_DAY, RUN_DAY)
+
 
 def txn_keep_latest(spark: SparkSession, folder: str) -> DataFrame:
     """The transactions without the earlier copies of those that were staged more than once."""
@@ -79,6 +84,19 @@ def instalment_staging(spark: SparkSession, folder: str) -> DataFrame:
     return instalments.STAGE.read(after_job(spark, folder, instalments.stage_instalments, RUN_DAY)).select(*columns)
 
 
+def instalment_status_register(spark: SparkSession, folder: str) -> DataFrame:
+    """Every instalment's own status after successive staging runs, with the day and the transaction that staged it."""
+    warehouse, inputs = Warehouse.scratch(spark), Tables(spark, folder)
+    for run_day in STAGING_DAYS:
+        instalments.stage_instalments(warehouse, inputs, run_day)
+        inputs = inputs.replacing(instalments=warehouse.read(instalments.INSTALMENTS))
+    columns = names("""
+        concept_code kind position_name amount planned_date actual_date status staged_on event_type
+        compensation_date staged_amount
+    """)
+    return instalments.status_register(warehouse.snapshot()).select(*columns)
+
+
 def restaged_instalment_purge(spark: SparkSession, folder: str) -> DataFrame:
     """The unsent transactions, and whether each is removed because its instalment is due again."""
 
