@@ -16,6 +16,7 @@ from brokerbook.jobs.loader import Delivery, Load, Loader, Order
 from brokerbook.jobs.upkeep import Retention, back_up
 from brokerbook.operators.deliveries import CREDIT_MOVEMENTS, SURETY_MOVEMENTS, Feed, feed_of
 from brokerbook.operators.keyed import without
+from brokerbook.operators.portfolio.broker_changes import broker_changes
 from brokerbook.operators.portfolio.merge import merge_credit, merge_surety
 from brokerbook.operators.portfolio.movements import credit_movements, surety_movements
 from brokerbook.operators.portfolio.transfers import unregistered_transfers
@@ -115,6 +116,19 @@ def back_up_portfolio(warehouse: Warehouse, inputs: Tables, run_day: date) -> No
     back_up(warehouse, with_current_portfolio(warehouse.snapshot(), inputs), "portfolio", run_day, BACKUP_RETENTION)
 
 
+def audit_brokers(warehouse: Warehouse, inputs: Tables) -> DataFrame:
+    """Find the booked transactions whose brokers or shares the current portfolio contradicts."""
+    current = with_current_portfolio(warehouse.snapshot(), inputs).portfolio
+    return broker_changes(inputs.premium_txns, inputs.commission_credits, current)
+
+
+def with_maintained_portfolio(inputs: Tables) -> Tables:
+    """The inputs with only the portfolio rows that policy files maintain. Of those, only bonds have a host bond."""
+    line = F.col("business_line")
+    rows = inputs.portfolio.withColumn("host_bond_no", F.when(line == SURETY, F.col("host_bond_no")))
+    return inputs.replacing(portfolio=rows.where(line.isin(CREDIT, SURETY)))
+
+
 def with_current_portfolio(stored: Snapshot, inputs: Tables) -> Tables:
     """The inputs, with each line of the opening portfolio exchanged for the stored one where that exists."""
     loaded = [line for line in (CREDIT_LINE, SURETY_LINE) if stored.has(line.portfolio)]

@@ -69,7 +69,7 @@ def replay_movements(spark: SparkSession, folder: str) -> DataFrame:
 
 def replay_transaction_booking(spark: SparkSession, folder: str) -> DataFrame:
     """Load the receipt and policy files, replay the requested movements, and give what became of each."""
-    warehouse, inputs = Warehouse.scratch(spark), Tables(spark, folder)
+    warehouse, inputs = Warehouse.scratch(spark), portfolio.with_maintained_portfolio(Tables(spark, folder))
     side_by_side(
         spark,
         lambda: run_steps(warehouse, inputs, RECEIPTS, receipts.store_history, receipts.stage_events),
@@ -84,6 +84,17 @@ def replay_transaction_booking(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read(replays.OUTCOMES).select(*columns)
 
 
+def broker_change_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the policy files, and list the booked brokers and shares that the portfolio then contradicts."""
+    warehouse, inputs = Warehouse.scratch(spark), portfolio.with_maintained_portfolio(Tables(spark, folder))
+    side_by_side(
+        spark,
+        lambda: portfolio.CREDIT_LOADER.load(warehouse, inputs),
+        lambda: portfolio.SURETY_LOADER.load(warehouse, inputs),
+    )
+    return portfolio.audit_brokers(warehouse, inputs)
+
+
 def reprocess_net_effect(spark: SparkSession, folder: str) -> DataFrame:
     """The premium that the corrections of closed months take from and give to each broker."""
     return corrections.net_effect(_bookings(Tables(spark, folder), REVERSAL, REBOOKING))
