@@ -1,46 +1,76 @@
-"""Running Python over each key's rows in order, for rules where every step depends on the last."""
+"""Working through each key's rows in order, for rules where every step depends on the last."""
 
 from __future__ import annotations
 
 from collections import namedtuple
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from itertools import batched, chain, groupby
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 import brokerbook
+from brokerbook.operators.keyed import lookup
+from brokerbook.sources.scratch import materialize
 
 # The rules travel with the task, so executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(brokerbook)
 
+# A key with more rows than this is busy. Up to it, searching an array at every step is cheaper than Python.
+BUSY_ABOVE = 256
 ROWS_PER_BATCH = 10_000
 
 
+@dataclass(frozen=True)
+class Fold:
+    """One computation in two forms. Both take a key's sorted rows and give rows of their ``result`` columns.
+
+    ``of_array`` maps an array of structs to another inside the JVM, but its time grows with the square of the rows.
+    ``of_stream`` is for busy keys. It takes named tuples one by one and yields tuples, so it can index its state.
+    """
+
+    of_array: Callable[[Column], Column]
+    of_stream: Callable[[Iterator[tuple]], Iterable[tuple]]
+    result: Sequence[str]
+
+
 def fold_groups(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    fold: Callable[[Iterator[tuple]], Iterable[tuple]],
-    result: StructType,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], fold: Fold, busy_above: int = BUSY_ABOVE
 ) -> DataFrame:
-    """Call ``fold`` once per key and return the keys, followed by each ``result`` tuple that it yields.
+    """The keys, with each result of folding their rows, sorted by ``order`` with nulls first.
 
-    ``fold`` gets the key's rows as named tuples, sorted by ``order`` with nulls first. Spark does the
-    sorting and the rows stream through in Arrow batches, so only the fold's own state is in memory.
+    A busy key's rows are never gathered into one value, and no Python worker starts unless there is such a key.
     """
-    columns = [*keys, *(name for name in rows.columns if name not in keys)]
-    schema = StructType([*(rows.schema[name] for name in keys), *result]).toNullable()
+    rows = materialize(rows)
+    busy = rows.groupBy(*keys).count().where(F.col("count") > busy_above).drop("count")
+    if not busy.count():
+        return _fold_arrays(rows, keys, order, fold)
+    busy = materialize(busy)
+    ordinary, crowded = (lookup(rows, busy, keys, how, match_nulls=True) for how in ("left_anti", "left_semi"))
+    return _fold_arrays(ordinary, keys, order, fold).union(_fold_streams(crowded, keys, order, fold))
+
+
+def _fold_arrays(rows: DataFrame, keys: Sequence[str], order: Sequence[str], fold: Fold) -> DataFrame:
+    record = F.struct(*order, *(name for name in rows.columns if name not in (*keys, *order)))
+    grouped = rows.groupBy(*keys).agg(F.sort_array(F.collect_list(record)).alias("records"))
+    return grouped.select(*keys, F.inline(fold.of_array(F.col("records")))).selectExpr(*keys, *fold.result)
+
+
+def _fold_streams(rows: DataFrame, keys: Sequence[str], order: Sequence[str], fold: Fold) -> DataFrame:
+    """Spark does the sorting and the rows stream through in Arrow batches, so only the fold's state is in memory."""
+    columns, of_stream = [*keys, *(name for name in rows.columns if name not in keys)], fold.of_stream
+    schema = rows.selectExpr(*keys, *fold.result).schema.toNullable()
     arrow_schema = to_arrow_schema(schema)
 
     def fold_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         record = namedtuple("Record", columns)
         records = chain.from_iterable(map(record, *map(_to_list, batch.columns)) for batch in batches)
         groups = groupby(records, key=lambda row: row[: len(keys)])
-        folded = (key + row for key, group in groups for row in fold(group))
+        folded = (key + row for key, group in groups for row in of_stream(group))
         for chunk in batched(folded, ROWS_PER_BATCH):
             yield pa.record_batch(list(zip(*chunk)), schema=arrow_schema)
 

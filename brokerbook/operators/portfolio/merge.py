@@ -3,12 +3,12 @@
 Movements affect each other only within a cover: a credit policy, or a single bond of a surety policy.
 Spark reduces each cover's stored rows to their distinct terms and sorts its movements; :mod:`rules` works
 out what becomes of those terms; and a join carries the changes back to the rows. So the stored rows
-themselves never pass through Python, or through their cover's one task.
+themselves never pass through their cover's one task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from brokerbook.codes import CREDIT, OPEN_END, PENDING, SURETY
 from brokerbook.functions.logic import any_of
 from brokerbook.operators.keyed import last_per_key, lookup, matching, without
-from brokerbook.operators.ordered_fold import fold_groups
-from brokerbook.operators.portfolio.rules import ACTIVE, TERM_COLUMNS, VOID, fold_bond, fold_credit_policy
-from brokerbook.operators.portfolio.special_rates import BLOCK_SIZE, DONOR_KEY, RATES, rates_of_new_bonds
+from brokerbook.operators.ordered_fold import BUSY_ABOVE, Fold, fold_groups
+from brokerbook.operators.portfolio.busy_covers import fold_bond, fold_credit_policy
+from brokerbook.operators.portfolio.rules import ACTIVE, RATES, TERM_COLUMNS, VOID, BondRules, CreditRules
+from brokerbook.operators.portfolio.special_rates import BLOCK_SIZE, DONOR_KEY, rates_of_new_bonds
 from brokerbook.operators.rows import stack
 from brokerbook.sources.scratch import materialize
 
@@ -32,10 +33,12 @@ DETAILS = ("share_pct", "premium", "holder_tax_id", "holder_name")
 # How the surety feed spells "no end".
 FEED_OPEN_END = date(2099, 12, 31)
 
-_MOMENT = "struct<batch: string, row_id: bigint>"
+_CHANGE = (*TERM_COLUMNS, "details", "origin", *RATES)
+CREDIT_FOLD = Fold(CreditRules().fold, fold_credit_policy, _CHANGE)
+BOND_FOLD = Fold(BondRules().fold, fold_bond, (*_CHANGE, "born", "since", "until"))
 
 
-def merge_credit(portfolio: DataFrame, movements: DataFrame) -> DataFrame:
+def merge_credit(portfolio: DataFrame, movements: DataFrame, busy_above: int = BUSY_ABOVE) -> DataFrame:
     """The portfolio's credit rows after the pending credit movements, applied in file and line order."""
     stored = portfolio.where(F.col("business_line") == CREDIT)
     written = {
@@ -45,12 +48,14 @@ def merge_credit(portfolio: DataFrame, movements: DataFrame) -> DataFrame:
         "active": F.when(F.col("start_date") == F.col("end_date"), VOID).otherwise(ACTIVE),
     }
     pending = movements.where(F.col("state") == PENDING).withColumns(written)
-    changes = _fold_covers(stored, pending, POLICY_KEY, fold_credit_policy)
+    changes = _fold_covers(stored, pending, POLICY_KEY, CREDIT_FOLD, busy_above)
     inserted = changes.where("origin IS NULL").withColumn("business_line", F.lit(CREDIT))
     return _apply_changes(stored, POLICY_KEY, changes, inserted)
 
 
-def merge_surety(portfolio: DataFrame, movements: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+def merge_surety(
+    portfolio: DataFrame, movements: DataFrame, block_size: int = BLOCK_SIZE, busy_above: int = BUSY_ABOVE
+) -> DataFrame:
     """The portfolio's surety rows after the pending surety movements, applied in file and line order.
 
     The bonds of a policy are merged in parallel; the rates that they pass to each other are filled in after.
@@ -65,21 +70,20 @@ def merge_surety(portfolio: DataFrame, movements: DataFrame, block_size: int = B
         "active": F.lit(ACTIVE),
     }
     pending = movements.where(F.col("state") == PENDING).withColumns(written)
-    versions = _fold_covers(stored, pending, BOND_KEY, fold_bond, moments=("born", "since", "until"))
-    inherited = rates_of_new_bonds(stack([versions, without(stored, pending, BOND_KEY)]), stored, block_size)
+    versions = _fold_covers(stored, pending, BOND_KEY, BOND_FOLD, busy_above)
+    untouched = without(stored, pending, BOND_KEY)
+    inherited = rates_of_new_bonds(stack([versions, untouched]), stored, block_size, busy_above)
 
     changes = versions.where("until IS NULL")
     inserted = lookup(changes.where("origin IS NULL").drop(*RATES), inherited, [*DONOR_KEY, "born"])
     return _apply_changes(stored, BOND_KEY, changes, inserted.withColumn("business_line", F.lit(SURETY)))
 
 
-def _fold_covers(
-    stored: DataFrame, movements: DataFrame, key: Sequence[str], fold: Callable, moments: Sequence[str] = ()
-) -> DataFrame:
+def _fold_covers(stored: DataFrame, movements: DataFrame, key: Sequence[str], fold: Fold, busy_above: int) -> DataFrame:
     """Run ``fold`` over every cover that has movements.
 
     The result has the key, the new terms and ``details``, the stored terms that they replace as ``origin``
-    (null for an insert), the special rates and any ``moments``.
+    (null for an insert), the special rates and, for bonds, the moments of each version.
     """
     # Of rows with the same terms, only the one with the best rates can ever be a donor.
     held = last_per_key(matching(stored, movements, key), [*key, *TERM_COLUMNS], RATES, RATES)
@@ -87,11 +91,11 @@ def _fold_covers(
     alone = F.when(any_of(map(F.isnull, key)), F.col("row_id")).alias("alone")
     details = F.struct(*DETAILS).alias("details")
     steps = movements.select(*key, alone, "batch", "row_id", "movement_type", *TERM_COLUMNS, details)
-
-    spans = [F.lit(None).cast(_MOMENT).alias(name) for name in moments]
-    result = stored.select(*TERM_COLUMNS, details, F.struct(*TERM_COLUMNS).alias("origin"), *RATES, *spans).schema
-    folded = fold_groups(stack([held, steps]), [*key, "alone"], ["batch", "row_id"], fold, result)
-    return materialize(folded.drop("alone"))
+    if "born" in fold.result:
+        moment = F.struct("batch", "row_id")
+        steps = steps.withColumns({"born": moment, "since": moment, "until": F.when(F.lit(False), moment)})
+    records = stack([held.withColumn("origin", F.struct(*TERM_COLUMNS)), steps])
+    return materialize(fold_groups(records, [*key, "alone"], ["batch", "row_id"], fold, busy_above).drop("alone"))
 
 
 def _apply_changes(stored: DataFrame, key: Sequence[str], changes: DataFrame, inserted: DataFrame) -> DataFrame:

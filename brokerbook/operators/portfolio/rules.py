@@ -1,19 +1,20 @@
-"""What one movement does to the rows of its cover: one credit policy, or one bond.
+"""What movements do to the rows of their cover: one credit policy, or one bond.
 
-Each movement sees what the earlier ones did, so these rules run row by row inside Spark's tasks.
+Each movement sees what the earlier ones did. A cover's rows are therefore an array, and its sorted movements are
+folded into it by ``aggregate``, inside the JVM. Rows and movements are structs of one type, so a movement that is
+inserted simply becomes a row. A comparison with a null never holds.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections import defaultdict, namedtuple
-from collections.abc import Collection, Iterator
-from dataclasses import dataclass
-from datetime import date, timedelta
-from operator import attrgetter
+from collections.abc import Callable
+from functools import reduce
 
-from brokerbook.operators.portfolio.donors import NO_RATES, Donors, Rates, highest_first
-from brokerbook.operators.portfolio.tally import Tally
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from brokerbook.functions.logic import all_of, let
 
 # Movement types; every other type amends.
 RENEWAL = 2
@@ -24,248 +25,184 @@ VOID = 0
 ACTIVE = 1
 PENDING_TRANSFER = 2
 
-# The columns that the rules read and write. ``details`` are the other values of the last movement that wrote
-# a row, if any did. Special rates are not among them: they stay with the row.
+# The columns that the rules read and write. The other values of the last movement that wrote a row, if any did,
+# are its ``details``. Its special rates stay with it, and so does its ``origin``: the stored terms that it stands
+# for, or null if it was inserted.
 TERM_COLUMNS = ("policy_year", "position_name", "effect_date", "expiry_date", "start_date", "end_date", "active")
-Terms = namedtuple("Terms", [*TERM_COLUMNS, "details"])
+RATES = ("special_issue_rate", "special_renewal_rate")
 
+Predicate = Callable[[Column], Column]
 
-@dataclass(eq=False)
-class Holding:
-    """Rows with the same terms. Rows that a movement overwrites together stay one holding from then on.
 
-    An entry of ``rows`` is an origin, two special rates and, for bonds, two moments. The origin is either
-    stored terms, which stand for all rows that had them, or None for one inserted row.
-    """
+class CoverRules(ABC):
+    """The rules that both lines of business share."""
+
+    def fold(self, records: Column) -> Column:
+        """The cover's rows after its movements. Stored terms are the records without a ``row_id``."""
+        rows = F.filter(records, lambda record: record["row_id"].isNull())
+        return F.aggregate(F.filter(records, lambda record: record["row_id"].isNotNull()), rows, self.apply)
 
-    terms: Terms
-    rows: list[tuple]
-    best_rates: Rates = NO_RATES
-
-
-class Cover(ABC):
-    """A cover's holdings, indexed so that a movement visits only those that it can affect."""
-
-    def __init__(self):
-        self.holdings = set()
-        self.transfers = set()
-        self.by_effect = defaultdict(set)
-        self.by_expiry = defaultdict(set)
-        self.expiries = defaultdict(Tally)
-        self.handover = None
-
-    def add(self, holding: Holding) -> None:
-        """Take a holding into the cover."""
-        terms, year = holding.terms, self._term_year(holding.terms)
-        self.holdings.add(holding)
-        self.by_effect[_effect_key(terms)].add(holding)
-        if terms.expiry_date is not None:
-            self.by_expiry[year, terms.expiry_date].add(holding)
-            self.expiries[year].add(terms.expiry_date)
-        if terms.active == PENDING_TRANSFER:
-            self.transfers.add(holding)
-
-    def remove(self, holding: Holding) -> None:
-        """Take a holding out of the cover."""
-        terms, year = holding.terms, self._term_year(holding.terms)
-        self.holdings.remove(holding)
-        self.by_effect[_effect_key(terms)].remove(holding)
-        if terms.expiry_date is not None:
-            self.by_expiry[year, terms.expiry_date].remove(holding)
-            self.expiries[year].remove(terms.expiry_date)
-        self.transfers.discard(holding)
-
-    def rewrite(self, holdings: Collection[Holding], terms: Terms) -> None:
-        """Give the holdings' rows new terms."""
-        rows = max((holding.rows for holding in holdings), key=len)
-        for holding in holdings:
-            self.remove(holding)
-            if holding.rows is not rows:
-                rows += holding.rows
-        self.add(Holding(terms, rows, min((holding.best_rates for holding in holdings), key=highest_first)))
-
-    def apply(self, movement_type: int | None, new: Terms) -> None:
-        """Apply one movement."""
-        if movement_type == RENEWAL:
-            self.renew(new)
-        else:
-            self.amend(new, date_change=movement_type == DATE_CHANGE)
-
-    def amend(self, new: Terms, date_change: bool = False) -> None:
+    def apply(self, rows: Column, new: Column) -> Column:
+        """The rows after one movement."""
+        return F.when(new["movement_type"] == RENEWAL, self.renew(rows, new)).otherwise(self.amend(rows, new))
+
+    def amend(self, rows: Column, new: Column) -> Column:
         """Overwrite the broker's rows for this term, or insert one. An earlier expiry brings transfers forward."""
-        effect, year = _effect_key(new), self._term_year(new)
-        redates = date_change and None not in year
-        if redates and (self.expiries[year].highest() or date.min) > new.expiry_date:
-            self._hand_over_on(new.expiry_date + timedelta(days=1))
-        found = set() if None in effect else set(self.by_effect[effect])
-        if redates:
-            found |= self.by_expiry[year, new.expiry_date]
-        if found:
-            self.rewrite(found, new)
-        else:
-            self.insert(new)
-
-    def _hand_over_on(self, day: date) -> None:
-        # No movement makes a pending transfer, so all of them still start on the last day given.
-        if day != self.handover:
-            self.handover = day
-            for holding in list(self.transfers):
-                self.rewrite([holding], holding.terms._replace(start_date=day, effect_date=day))
-
-    def _term_year(self, terms: Terms) -> tuple:
-        return terms.position_name, terms.start_date, self.year_of(terms)
 
-    @abstractmethod
-    def year_of(self, terms: Terms) -> int | None:
-        """The year within which a date change concerns stored terms."""
+        def is_redated(row: Column) -> Column:
+            return (new["movement_type"] == DATE_CHANGE) & _agree(row, new, "position_name", "start_date", *self.year)
+
+        def is_target(row: Column) -> Column:
+            return _has_term(row, new) | (is_redated(row) & _agree(row, new, "expiry_date"))
+
+        def handed_over(row: Column) -> Column:
+            day = F.date_add(new["expiry_date"], 1)
+            moved = with_values(row, start_date=day, effect_date=day)
+            return F.when(row["active"] == PENDING_TRANSFER, moved).otherwise(row)
+
+        cut_short = F.exists(rows, lambda row: is_redated(row) & (row["expiry_date"] > new["expiry_date"]))
+        current = F.when(cut_short, F.transform(rows, handed_over)).otherwise(rows)
+        return let(current, lambda current: self.write(current, is_target, new, new))
+
+    def write(self, rows: Column, is_target: Predicate, update: Column, insert: Column) -> Column:
+        """Overwrite the target rows, or add a row if there are none."""
+        inserted = F.array_append(rows, self.inserted(rows, insert))
+        return F.when(F.exists(rows, is_target), self.overwritten(rows, is_target, update)).otherwise(inserted)
 
+    @property
     @abstractmethod
-    def insert(self, new: Terms) -> None:
-        """Add one new row."""
+    def year(self) -> tuple[str, ...]:
+        """The columns that confine a date change to one year of the cover."""
 
     @abstractmethod
-    def renew(self, new: Terms) -> None:
+    def renew(self, rows: Column, new: Column) -> Column:
         """Apply a renewal for each broker who is due it."""
 
+    @abstractmethod
+    def overwritten(self, rows: Column, is_target: Predicate, new: Column) -> Column:
+        """The rows, with the movement's values in the targets."""
+
+    @abstractmethod
+    def inserted(self, rows: Column, new: Column) -> Column:
+        """The row that a movement adds."""
+
+
+class CreditRules(CoverRules):
+    """A credit policy, whose new rows inherit their rates from the policy's own rows."""
+
+    year = ("policy_year",)
+
+    def fold(self, records: Column) -> Column:
+        """Only the rows that have changed or are new."""
+
+        def has_changed(row: Column) -> Column:
+            return row["details"].isNotNull() | (fields_of(row, *TERM_COLUMNS) != row["origin"])
 
-class CreditPolicy(Cover):
-    """A credit policy, with the indexes that renewals and rate inheritance need."""
-
-    def __init__(self):
-        super().__init__()
-        self.years = Tally()
-        self.by_year = defaultdict(set)
-        self.broker_terms = defaultdict(lambda: defaultdict(Tally))
-        self.donors = defaultdict(lambda: Donors(self.holdings.__contains__))
-
-    def add(self, holding: Holding) -> None:
-        super().add(holding)
-        terms = holding.terms
-        if terms.policy_year is not None:
-            self.years.add(terms.policy_year)
-        self.by_year[terms.policy_year, terms.position_name].add(holding)
-        self.broker_terms[terms.policy_year, terms.active][terms.position_name].add(_sortable_term(terms))
-        if terms.position_name is not None:
-            self.donors[terms.position_name].offer(terms.expiry_date, holding.best_rates, holding)
-
-    def remove(self, holding: Holding) -> None:
-        super().remove(holding)
-        terms = holding.terms
-        if terms.policy_year is not None:
-            self.years.remove(terms.policy_year)
-        self.by_year[terms.policy_year, terms.position_name].remove(holding)
-        brokers = self.broker_terms[terms.policy_year, terms.active]
-        brokers[terms.position_name].remove(_sortable_term(terms))
-        if not brokers[terms.position_name]:
-            del brokers[terms.position_name]
-
-    def year_of(self, terms: Terms) -> int | None:
-        return terms.policy_year
-
-    def insert(self, new: Terms) -> None:
-        rates = self.donors[new.position_name].best()
-        self.add(Holding(new, [(None, *rates)], rates))
-
-    def renew(self, new: Terms) -> None:
-        """Renew for the latest year's transfer brokers, else its active ones, else the movement's own."""
-        year = self.years.highest()
-        sources = {} if year is None else self.broker_terms[year, PENDING_TRANSFER] or self.broker_terms[year, ACTIVE]
-        latest_terms = {position: held.highest() for position, held in sources.items() if position is not None}
-        for position, (_, start, _, end) in (latest_terms or {new.position_name: _sortable_term(new)}).items():
-            renewed = new._replace(position_name=position)
-            if start and new.start_date and start > new.start_date:
-                renewed = renewed._replace(start_date=start, end_date=end)
-            found = self._held(year, position) & self.transfers | self._held(new.policy_year, position)
-            if found:
-                self.rewrite(found, renewed._replace(active=ACTIVE))
-            else:
-                self.insert(renewed)
-
-    def _held(self, year: int | None, position: str | None) -> set[Holding]:
-        return set() if None in (year, position) else self.by_year[year, position]
-
-
-class Bond(Cover):
-    """A surety bond. Its rows carry the moments ``born`` and ``since``.
-
-    An inserted row inherits its rates from any bond of the policy, which is not known here. So the bond
-    only records when a row was born and over which span each of its expiry dates held.
+        return F.filter(super().fold(records), has_changed)
+
+    def renew(self, rows: Column, new: Column) -> Column:
+        """Renew for the latest year's brokers. One whose stored term starts later than the movement's keeps it."""
+
+        def renew_after(last_year: Column) -> Column:
+            sources = _renewing(F.filter(rows, lambda row: row["policy_year"] == last_year))
+
+            def renewal_for(position: Column) -> Column:
+                own = F.filter(sources, lambda row: row["position_name"] == position)
+                stored = F.array_max(F.transform(own, lambda row: fields_of(row, "start_date", "end_date")))
+                return let(stored, lambda term: with_later_term(with_values(new, position_name=position), term))
+
+            def with_later_term(renewal: Column, term: Column) -> Column:
+                kept = with_values(renewal, start_date=term["start_date"], end_date=term["end_date"])
+                return F.when(term["start_date"] > new["start_date"], kept).otherwise(renewal)
+
+            def book(rows: Column, renewal: Column) -> Column:
+                def is_target(row: Column) -> Column:
+                    transferred = (row["policy_year"] == last_year) & (row["active"] == PENDING_TRANSFER)
+                    return _agree(row, renewal, "position_name") & (transferred | _agree(row, renewal, "policy_year"))
+
+                return self.write(rows, is_target, with_values(renewal, active=F.lit(ACTIVE)), renewal)
+
+            return F.aggregate(F.transform(_positions(sources, new), renewal_for), rows, book)
+
+        return let(F.array_max(rows["policy_year"]), renew_after)
+
+    def overwritten(self, rows: Column, is_target: Predicate, new: Column) -> Column:
+        def after(row: Column) -> Column:
+            updated = with_values(new, **{name: row[name] for name in ("origin", *RATES)})
+            return F.when(is_target(row), updated).otherwise(row)
+
+        return F.transform(rows, after)
+
+    def inserted(self, rows: Column, new: Column) -> Column:
+        return with_best_rates(new, F.filter(rows, lambda row: _agree(row, new, "position_name")))
+
+
+class BondRules(CoverRules):
+    """A surety bond, whose new rows inherit their rates from any bond of the policy, which is not known here.
+
+    So the rules only record when a row was ``born``, and keep every version of it: the span ``since`` to ``until``
+    over which it had one expiry date. A movement comes with its own moment in the first two.
     """
 
-    def __init__(self):
-        super().__init__()
-        self.now = None
-        self.ended = []
-        self.brokers = defaultdict(Tally)
+    year = ()
+
+    def apply(self, rows: Column, new: Column) -> Column:
+        """Past versions take no part in a movement."""
+        current, apply = F.filter(rows, lambda row: row["until"].isNull()), super().apply
+        return F.concat(F.filter(rows, lambda row: row["until"].isNotNull()), let(current, lambda now: apply(now, new)))
+
+    def renew(self, rows: Column, new: Column) -> Column:
+        def book(rows: Column, position: Column) -> Column:
+            renewal = with_values(new, position_name=position)
+            return self.write(rows, lambda row: _has_term(row, renewal), renewal, renewal)
 
-    def add(self, holding: Holding) -> None:
-        super().add(holding)
-        self.brokers[holding.terms.active].add(holding.terms.position_name)
+        return F.aggregate(_positions(_renewing(rows), new), rows, book)
 
-    def remove(self, holding: Holding) -> None:
-        super().remove(holding)
-        self.brokers[holding.terms.active].remove(holding.terms.position_name)
+    def overwritten(self, rows: Column, is_target: Predicate, new: Column) -> Column:
+        def versions(row: Column) -> Column:
+            updated = with_values(new, **{name: row[name] for name in ("origin", "born", *RATES)})
+            same_version = F.array(with_values(updated, since=row["since"]))
+            next_version = F.array(with_values(row, until=new["since"]), updated)
+            written = F.when(row["expiry_date"].eqNullSafe(new["expiry_date"]), same_version).otherwise(next_version)
+            return F.when(is_target(row), written).otherwise(F.array(row))
 
-    def rewrite(self, holdings: Collection[Holding], terms: Terms) -> None:
-        for holding in holdings:
-            if holding.terms.expiry_date != terms.expiry_date:
-                self.ended += [(*holding.terms, *row, self.now) for row in holding.rows]
-                holding.rows = [(*row[:-1], self.now) for row in holding.rows]
-        super().rewrite(holdings, terms)
+        return F.flatten(F.transform(rows, versions))
 
-    def year_of(self, terms: Terms) -> int:
-        return 0
+    def inserted(self, rows: Column, new: Column) -> Column:
+        return new
 
-    def insert(self, new: Terms) -> None:
-        self.add(Holding(new, [(None, *NO_RATES, self.now, self.now)]))
 
-    def renew(self, new: Terms) -> None:
-        """Renew for the transfer brokers, else the active ones, else the movement's own."""
-        sources = self.brokers[PENDING_TRANSFER] or self.brokers[ACTIVE]
-        for position in set(sources) - {None} or [new.position_name]:
-            self.amend(new._replace(position_name=position))
+def with_values(row: Column, **values: Column) -> Column:
+    """The struct with some of its fields exchanged."""
+    return reduce(lambda changed, name: changed.withField(name, values[name]), values, row)
 
 
-def fold_credit_policy(records: Iterator[tuple]) -> Iterator[tuple]:
-    """A policy's stored terms and then its movements in; the changed terms and the inserted rows out."""
-    policy = CreditPolicy()
-    for record in records:
-        if record.row_id is None:
-            policy.add(Holding(_terms(record), [(_term_values(record), *_rates(record))], _rates(record)))
-        else:
-            policy.apply(record.movement_type, _terms(record))
-    for holding in policy.holdings:
-        for origin, *rates in holding.rows:
-            if origin is None or holding.terms != (*origin, None):
-                yield *holding.terms, origin, *rates
+def fields_of(row: Column, *names: str) -> Column:
+    """A struct of some of another's fields."""
+    return F.struct(*(row[name].alias(name) for name in names))
 
 
-def fold_bond(records: Iterator[tuple]) -> Iterator[tuple]:
-    """A bond's stored terms and then its movements in; every version of them, past and current, out."""
-    bond = Bond()
-    for record in records:
-        if record.row_id is None:
-            bond.add(Holding(_terms(record), [(_term_values(record), *_rates(record), None, None)]))
-        else:
-            bond.now = record.batch, record.row_id
-            bond.apply(record.movement_type, _terms(record))
-            yield from bond.ended
-            bond.ended.clear()
-    yield from ((*holding.terms, *row, None) for holding in bond.holdings for row in holding.rows)
+def with_best_rates(new: Column, donors: Column) -> Column:
+    """The row with the rates of the latest-expiring donor, and of those the highest. A rate of zero is none."""
+    best = F.array_max(F.transform(donors, lambda donor: fields_of(donor, "expiry_date", *RATES)))
+    return let(best, lambda donor: with_values(new, **{name: F.when(donor[name] != 0, donor[name]) for name in RATES}))
 
 
-_term_values = attrgetter(*TERM_COLUMNS)
-_rates = attrgetter("special_issue_rate", "special_renewal_rate")
+def _agree(row: Column, new: Column, *names: str) -> Column:
+    return all_of(row[name] == new[name] for name in names)
 
 
-def _terms(record: tuple) -> Terms:
-    return Terms(*_term_values(record), record.details)
+def _has_term(row: Column, new: Column) -> Column:
+    return _agree(row, new, "position_name", "start_date", "effect_date")
 
 
-def _effect_key(terms: Terms) -> tuple:
-    return terms.position_name, terms.start_date, terms.effect_date
+def _renewing(rows: Column) -> Column:
+    """The rows whose brokers a renewal goes to: the pending transfers, or else the active rows."""
+    state = F.when(F.array_contains(rows["active"], PENDING_TRANSFER), PENDING_TRANSFER).otherwise(ACTIVE)
+    return let(state, lambda wanted: F.filter(rows, lambda row: row["active"] == wanted))
 
 
-def _sortable_term(terms: Terms) -> tuple:
-    """The broker's start and end, each behind a flag that makes a null sort lowest."""
-    return terms.start_date is not None, terms.start_date, terms.end_date is not None, terms.end_date
+def _positions(sources: Column, new: Column) -> Column:
+    """The brokers of the source rows, or else the movement's own."""
+    named = F.array_distinct(F.filter(sources["position_name"], lambda name: name.isNotNull()))
+    return let(named, lambda found: F.when(F.size(found) > 0, found).otherwise(F.array(new["position_name"])))

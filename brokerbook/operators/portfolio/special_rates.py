@@ -7,15 +7,14 @@ from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from brokerbook.operators.keyed import last_per_key, lookup, matching
-from brokerbook.operators.ordered_fold import fold_groups
+from brokerbook.operators.ordered_fold import BUSY_ABOVE, Fold, fold_groups
 from brokerbook.operators.portfolio.donors import Donors
+from brokerbook.operators.portfolio.rules import RATES, with_best_rates, with_values
 from brokerbook.operators.rows import stack
 from brokerbook.sources.scratch import materialize
 
-RATES = ("special_issue_rate", "special_renewal_rate")
 DONOR_KEY = ("policy_no", "product_id", "position_name")
 DONOR_ORDER = ("expiry_date", *RATES)
 
@@ -30,7 +29,9 @@ def inherited_rates(movements: DataFrame, portfolio: DataFrame) -> DataFrame:
     return lookup(movements, donors, DONOR_KEY).withColumns({"has_donor": F.isnotnull("donor")} | rates).drop("donor")
 
 
-def rates_of_new_bonds(versions: DataFrame, stored: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+def rates_of_new_bonds(
+    versions: DataFrame, stored: DataFrame, block_size: int = BLOCK_SIZE, busy_above: int = BUSY_ABOVE
+) -> DataFrame:
     """The rates that inserted rows inherit, by donor key and the moment at which the row was ``born``.
 
     A version is a row over the span ``since`` to ``until`` in which it kept one expiry date. Those two and
@@ -60,8 +61,8 @@ def rates_of_new_bonds(versions: DataFrame, stored: DataFrame, block_size: int =
 
     # A generation's rates are settled before its first row is offered as a donor at the same moment.
     steps = stack([generations, steady, redated]).withColumn("is_offer", F.isnull("generation"))
-    result = StructType([steps.schema[name] for name in ("block", "generation", *RATES)])
-    inherited = fold_groups(steps, DONOR_KEY, ["since", "is_offer"], _replay_inheritance, result)
+    inheritance = Fold(_inherit, _replay_inheritance, ("block", "generation", *RATES))
+    inherited = fold_groups(steps, DONOR_KEY, ["since", "is_offer"], inheritance, busy_above)
     return lookup(births.selectExpr(*generation, "born"), inherited, generation).drop("block", "generation")
 
 
@@ -92,8 +93,27 @@ def _number_generations(versions: DataFrame, block_size: int) -> DataFrame:
     return moments.withColumn("generation", F.count_if(F.isnull("born")).over(so_far)).where("born IS NOT NULL")
 
 
+def _inherit(steps: Column) -> Column:
+    """One broker's donors and generations on a policy in; the generations, with their rates, out."""
+
+    def generations(done: Column) -> Column:
+        return F.filter(done, lambda step: ~step["is_offer"])
+
+    def settled(done: Column, step: Column) -> Column:
+        def can_donate(donor: Column) -> Column:
+            offered = donor["is_offer"] | donor["expiry_date"].isNotNull()
+            return offered & (donor["until"].isNull() | (donor["until"] > step["since"]))
+
+        own = F.try_element_at(F.filter(generations(done), lambda past: past["since"] <= step["born"]), F.lit(-1))
+        redated = with_values(step, **{name: own[name] for name in RATES})
+        inheriting = F.when(~step["is_offer"], with_best_rates(step, F.filter(done, can_donate)))
+        return F.array_append(done, inheriting.when(step["born"].isNotNull(), redated).otherwise(step))
+
+    return F.aggregate(steps, F.slice(steps, 1, 0), settled, generations)
+
+
 def _replay_inheritance(steps: Iterator[tuple]) -> Iterator[tuple]:
-    """One broker's donors and generations on a policy in; each generation's rates out."""
+    """As :func:`_inherit`, for a broker with very many of them."""
     now, starts, inherited = (), [], []
     donors = Donors(lambda until: until is None or until > now)
 

@@ -14,8 +14,7 @@ from brokerbook.operators.brokers import with_broker_by_name
 from brokerbook.operators.classifiers import with_currency
 from brokerbook.operators.keyed import last_per_key, lookup
 from brokerbook.operators.numbering import number_rows
-from brokerbook.operators.portfolio.rules import ACTIVE
-from brokerbook.operators.portfolio.special_rates import RATES
+from brokerbook.operators.portfolio.rules import ACTIVE, RATES
 from brokerbook.operators.receipts.state import with_receipt_product
 from brokerbook.operators.rows import stack
 from brokerbook.operators.transactions import fill_risk_codes

@@ -12,8 +12,8 @@ from brokerbook.jobs import portfolio, upkeep
 from brokerbook.jobs.loader import run_steps
 from brokerbook.jobs.portfolio import CREDIT_LINE, SURETY_LINE, BusinessLine
 from brokerbook.operators.portfolio.audit import portfolio_totals, unbalanced_shares
-from brokerbook.operators.portfolio.rules import RENEWAL
-from brokerbook.operators.portfolio.special_rates import DONOR_KEY, RATES, inherited_rates
+from brokerbook.operators.portfolio.rules import RATES, RENEWAL
+from brokerbook.operators.portfolio.special_rates import DONOR_KEY, inherited_rates
 from brokerbook.operators.portfolio.transfers import transfer_chains
 from brokerbook.operators.rows import stack
 from brokerbook.plans.common import RUN_DAY, after_change, after_job

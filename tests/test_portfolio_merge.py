@@ -5,11 +5,14 @@ import time
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 from decimal import Decimal
+from unittest.mock import patch
 
 import pytest
 
+from brokerbook.operators.portfolio.busy_covers import Bond, CreditPolicy, Terms
 from brokerbook.operators.portfolio.merge import merge_credit, merge_surety
-from brokerbook.operators.portfolio.rules import ACTIVE, Bond, CreditPolicy, Terms
+from brokerbook.operators.portfolio.rules import ACTIVE
+from brokerbook.operators.rows import stack
 from brokerbook.plans.portfolio import queries
 from brokerbook.plans.portfolio.queries import CREDIT_COLUMNS, SURETY_COLUMNS
 from brokerbook.plans.streams.queries import stream_credit_portfolio, stream_surety_portfolio
@@ -69,11 +72,14 @@ def crowded_book(spark, seed, line, schema, policies, bonds, expiries):
     return frame(spark, SCHEMAS["portfolio"], stored + stored[:30]), frame(spark, schema, movements)
 
 
-@pytest.mark.parametrize(("seed", "policies", "expiries"), [(1, 1, 4), (2, 40, 4), (3, 150, 9)])
-def test_credit_merge_equals_one_by_one(spark, seed, policies, expiries):
+@pytest.mark.parametrize(
+    ("seed", "policies", "expiries", "busy_above"),
+    [(1, 1, 4, 256), (2, 40, 4, 256), (3, 150, 9, 256), (1, 1, 4, 9_999), (2, 40, 4, 28), (3, 150, 9, 0)],
+)
+def test_credit_merge_equals_one_by_one(spark, seed, policies, expiries, busy_above):
     stored, movements = crowded_book(spark, seed, "CREDITO", CREDIT_MOVEMENT, policies, 0, expiries)
     with settings(spark, MANY_TASKS):
-        merged = bag(merge_credit(stored, movements), *CREDIT_COLUMNS)
+        merged = bag(merge_credit(stored, movements, busy_above), *CREDIT_COLUMNS)
     assert merged == as_bag(apply_credit(dicts(stored), dicts(movements)), CREDIT_COLUMNS)
 
 
@@ -81,13 +87,32 @@ def test_credit_merge_equals_one_by_one(spark, seed, policies, expiries):
     ("seed", "policies", "bonds", "expiries", "block_size"),
     [(1, 1, 80, 400, 16), (2, 25, 3, 4, 65_536), (3, 25, 3, 30, 100), (4, 60, 2, 6, 1), (5, 8, 12, 1000, 65_536)],
 )
-def test_surety_merge_equals_one_by_one(spark, seed, policies, bonds, expiries, block_size):
+@pytest.mark.parametrize("busy_above", [9_999, 3], ids=["arrays", "streams"])
+def test_surety_merge_equals_one_by_one(spark, seed, policies, bonds, expiries, block_size, busy_above):
     stored, movements = crowded_book(spark, seed, "CAUCION", SURETY_MOVEMENT, policies, bonds, expiries)
     with settings(spark, MANY_TASKS):
-        merged = bag(merge_surety(stored, movements, block_size), *SURETY_COLUMNS)
+        merged = bag(merge_surety(stored, movements, block_size, busy_above), *SURETY_COLUMNS)
     assert merged == as_bag(apply_surety(dicts(stored), dicts(movements)), SURETY_COLUMNS)
 
 
+@pytest.mark.parametrize("query", [queries.credit_portfolio_load, queries.surety_portfolio_load])
+def test_ordinary_covers_need_no_python_worker(spark, data_dir, query):
+    with patch.object(type(spark.range(0)), "mapInArrow", side_effect=AssertionError):
+        assert query(spark, str(data_dir / "sf0.01")).count() > 0
+
+
+def test_a_policy_with_a_third_of_all_movements_completes(spark):
+    movements = spark.range(60_000).selectExpr(
+        "id AS row_id",
+        "string(if(id % 3 = 0, 0, id)) AS policy_no",
+        *(f"date_add(DATE '2000-01-01', int(id div 6)) AS {name}_date" for name in ("effect", "expiry", "start")),
+    )
+    shared = {"batch": "A", "state": "PENDIENTE", "product_id": "P", "position_name": "0001-0000"}
+    typed = stack([frame(spark, CREDIT_MOVEMENT, []), movements]).fillna(shared)
+    merged = merge_credit(frame(spark, SCHEMAS["portfolio"], []), typed)
+    assert bag(merged.selectExpr("policy_no = '0'")) == {(True,): 10_000, (False,): 40_000}
+
+
 @pytest.mark.parametrize("kind", [CreditPolicy, Bond])
 def test_the_time_for_one_busy_cover_grows_about_in_proportion(kind):
     def seconds(count):
