@@ -9,7 +9,7 @@ from datetime import date, timedelta
 from pyspark.sql import functions as F
 
 from brokerbook.functions.logic import is_true
-from brokerbook.sources.scratch import materialize
+from brokerbook.jobs.log_intake import new_log_rows
 from brokerbook.sources.tables import Tables
 from brokerbook.sources.warehouse import Table, Warehouse
 
@@ -71,14 +71,13 @@ def retire_backups(warehouse: Warehouse, table_name: str, days: list[date]) -> N
 def archive_log(warehouse: Warehouse, inputs: Tables, run_day: date, days: int, *, recent: bool = True) -> None:
     """Move the log rows of the last ``days`` days to the history; with ``recent=False``, the older rows instead.
 
-    The live log first takes in the rows of the ``events`` input that neither table holds yet, counting repeats.
+    The live log first takes in the rows that the ``events`` input has gained, counting repeats.
     """
     midnight = F.lit(run_day - timedelta(days=days)).cast("timestamp_ntz")
     moves = F.col("ts") >= midnight if recent else F.col("ts") < midnight
     with warehouse.transaction() as run:
-        log = inputs.events
+        log = new_log_rows(run, inputs, [LIVE_LOG, LOG_HISTORY])
         if run.has(LIVE_LOG):
-            live = run.read(LIVE_LOG)
-            log = live.union(materialize(log.exceptAll(live.union(run.read(LOG_HISTORY)))))
+            log = run.read(LIVE_LOG).union(log)
         run.append(LOG_HISTORY, log.where(moves))
         run.overwrite(LIVE_LOG, log.where(~is_true(moves)))

@@ -20,7 +20,12 @@ class Tables:
             raise ValueError(f"unknown tables: {sorted(unknown)}")
         self.spark = apply_defaults(spark)
         self.folder = folder
-        self._opened = given
+        self._given = given
+        self._opened = dict(given)
+
+    def location(self, name: str) -> str | None:
+        """The path of a table; None if a DataFrame stands in for it, or there is no folder."""
+        return None if name in self._given or self.folder is None else f"{self.folder}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
         """The table of that name."""
@@ -29,12 +34,12 @@ class Tables:
         if name not in self._opened:
             if self.folder is None:
                 raise ValueError(f"table {name!r} was not given and there is no folder to read it from")
-            self._opened[name] = self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+            self._opened[name] = self.spark.read.schema(SCHEMAS[name]).parquet(self.location(name))
         return self._opened[name]
 
     def replacing(self, **given: DataFrame) -> Tables:
         """The same inputs with some tables swapped for other rows."""
-        return Tables(self.spark, self.folder, **(self._opened | given))
+        return Tables(self.spark, self.folder, **(self._given | given))
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:

@@ -1,11 +1,15 @@
 """Daily backups and the log archive."""
 
 from datetime import date
+from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 
 from brokerbook.jobs import upkeep
 from brokerbook.jobs.upkeep import Retention
+from brokerbook.sources.tables import Tables
+from brokerbook.sources.warehouse import Snapshot
 from tests.support import bag, make_tables, stopped_at_commit
 
 
@@ -62,3 +66,35 @@ def test_the_log_archive_loses_and_doubles_no_row(spark, warehouse, recent, move
     upkeep.archive_log(warehouse, grown, date(2024, 1, 30), 7, recent=recent)
     assert bag(warehouse.read(upkeep.LOG_HISTORY)) == bag(history) + bag(history)
     assert bag(warehouse.read(upkeep.LIVE_LOG)) == bag(live) + bag(live)
+
+
+def test_a_growing_log_is_archived_without_reading_the_history_and_a_rewritten_one_still_exactly(
+    spark, warehouse, tmp_path
+):
+    def write(folder, name, ids):
+        rows = [{"event_id": n, "ts": f"2024-01-{10 + 15 * (n % 2)}T00:00:00"} for n in ids]
+        (tmp_path / folder / "events.parquet").mkdir(parents=True, exist_ok=True)
+        pq.write_table(make_tables(spark, events=rows).events.toArrow(), tmp_path / folder / "events.parquet" / name)
+
+    def reads_history(folder):
+        """Archive the log, check that it is held exactly, and tell whether that took the history."""
+        inputs = Tables(spark, str(tmp_path / folder))
+        with patch.object(Snapshot, "read", autospec=True, side_effect=Snapshot.read) as read:
+            upkeep.archive_log(warehouse, inputs, date(2024, 1, 30), 7)
+        for table, parity in ((upkeep.LIVE_LOG, 0), (upkeep.LOG_HISTORY, 1)):
+            assert bag(warehouse.read(table)) == bag(inputs.events.where(f"event_id % 2 = {parity}"))
+        return any(call.args[1] == upkeep.LOG_HISTORY for call in read.call_args_list)
+
+    write("job log", "a", [1, 1, 2])
+    write("job log", "b", [3])
+    assert not reads_history("job log")
+    write("job log", "b", [3, 3, 4])
+    write("job log", "c", [1, 5])
+    with stopped_at_commit():
+        reads_history("job log")
+    assert not reads_history("job log") and not reads_history("job log")
+
+    write("job log", "b", [7, 4, 3, 3])
+    assert reads_history("job log")
+    write("compacted", "all", [1, 1, 1, 2, 3, 3, 4, 5, 7, 9])
+    assert reads_history("compacted") and not reads_history("compacted")
