@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from brokerbook.functions.logic import all_of, is_true
+from brokerbook.functions.logic import all_of
 from brokerbook.operators.rows import computed_once
 
 # How a lossless dialect writes what would end a line, in the order of writing.
@@ -49,10 +49,8 @@ class Dialect:
         values = {field.name: text.try_cast(field.dataType) for field, text in zip(schema, texts)}
         typed = [(values[field.name], text) for field, text in zip(schema, texts) if field.dataType != StringType()]
         fits = F.isnull("_record._corrupt") & all_of(value.isNull() == text.isNull() for value, text in typed)
-        # The CSV parser passes over an empty line.
-        well_formed = is_true(fits & (F.length("raw_line") >= len(schema) - 1))
         fields = {name: F.when(F.col("well_formed"), value) for name, value in values.items()}
-        return split.withColumn("well_formed", well_formed).withColumns(fields).drop("_record")
+        return split.withColumn("well_formed", F.isnotnull("raw_line") & fits).withColumns(fields).drop("_record")
 
     def record(self, fields: Sequence[Column]) -> Column:
         """The line for these fields. Unless the dialect is lossless, each line break becomes a space."""
@@ -79,8 +77,9 @@ class Dialect:
         unquoted = F.regexp_replace(line, "{0}[^{0}]*{0}".format(re.escape(self.quote)), "")
         delimiters = F.regexp_count(unquoted, F.lit(re.escape(self.delimiter)))
         overlong = (F.octet_length(line) > _MAX_FIELDS) & (delimiters > _MAX_FIELDS)
-        one_too_many = self.delimiter * count
-        return F.from_csv(F.when(overlong, one_too_many).otherwise(line), f"{fields}, _corrupt string", options)
+        # Behind a field of its own, an empty line or one that begins with a byte order mark is like any other.
+        padded = F.concat(F.lit(self.delimiter), F.when(overlong, self.delimiter * count).otherwise(line))
+        return F.from_csv(padded, f"_padding string, {fields}, _corrupt string", options)
 
     def _text(self, field: Column) -> Column:
         if not self.lossless:
