@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -107,7 +109,7 @@ def allocate_principal(facts: DataFrame, *, single_winner: bool = False) -> Data
     judged = lookup(keyed, shared, PREMIUM_MOVEMENT, match_nulls=True).withColumn("keeps_premium", keeps)
     if single_winner:
         judged = _break_ties(judged)
-    allocated = {name: F.expr(f"if(keeps_premium, {name}, 0)") for name in PREMIUMS}
+    allocated = {name: F.expr(f"if(keeps_premium, {name}, 0)") for name in PREMIUMS if name in facts.columns}
     return judged.selectExpr(*facts.columns, "keeps_premium").withColumns(allocated)
 
 
@@ -116,15 +118,20 @@ def add_contra_rows(allocated: DataFrame) -> DataFrame:
     mirrored = {"broker": f"'{DIRECT_BROKER}'", "territory_code": f"'{DIRECT_TERRITORY}'"}
     mirrored |= {name: f"-{name}" for name in PREMIUMS} | dict.fromkeys(CONVERTED_COMMISSIONS, "0")
     pairs = allocated.withColumn("is_contra", F.explode(F.lit([False, True])))
-    return pairs.withColumns({name: F.expr(f"if(is_contra, {value}, {name})") for name, value in mirrored.items()})
+    present = (name for name in mirrored if name in allocated.columns)
+    return pairs.withColumns({name: F.expr(f"if(is_contra, {mirrored[name]}, {name})") for name in present})
 
 
-def return_rows(credits: DataFrame, txns: DataFrame, brokers: DataFrame) -> DataFrame:
+def return_rows(credits: DataFrame, txns: DataFrame, brokers: DataFrame, only: Sequence[str] = ()) -> DataFrame:
     """The rows of the commission return: the allocated facts, each with its contra row.
 
-    The facts are stored first, so that credits are joined to their transactions only once.
+    The facts are stored first, so that credits are joined to their transactions only once. If ``only``
+    some columns are wanted, no others are read or stored than those and what the allocation needs.
     """
-    return add_contra_rows(allocate_principal(materialize(signed_facts(credits, txns, brokers))))
+    facts = signed_facts(credits, txns, brokers)
+    if only:
+        facts = facts.selectExpr(*dict.fromkeys([*only, *PREMIUM_MOVEMENT, "broker", "subkey", "channel", "rate"]))
+    return add_contra_rows(allocate_principal(materialize(facts)))
 
 
 def paid_commissions() -> dict[str, Column]:
@@ -132,11 +139,12 @@ def paid_commissions() -> dict[str, Column]:
     return {name: F.expr(f"if(broker = '{DIRECT_BROKER}', 0, {name})") for name in COMMISSIONS}
 
 
-def month_totals(rows: DataFrame) -> DataFrame:
+def month_totals(credits: DataFrame, txns: DataFrame, brokers: DataFrame) -> DataFrame:
     """The return rows' premium and commission per period, broker and currency."""
-    sums = [sum_or_zero(name).alias(name) for name in ("issued_premium", "collected_premium", *COMMISSIONS)]
-    by_broker = rows.withColumns(paid_commissions()).groupBy("period_code", "broker", "currency_code")
-    return by_broker.agg(F.count("*").alias("row_count"), *sums)
+    key, measures = ("period_code", "broker", "currency_code"), ("issued_premium", "collected_premium", *COMMISSIONS)
+    rows = return_rows(credits, txns, brokers, only=(*key, *measures)).withColumns(paid_commissions())
+    sums = [sum_or_zero(name).alias(name) for name in measures]
+    return rows.groupBy(*key).agg(F.count("*").alias("row_count"), *sums)
 
 
 def _with_broker_key(facts: DataFrame) -> DataFrame:

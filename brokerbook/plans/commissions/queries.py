@@ -40,7 +40,7 @@ def return_contra_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def broker_month_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Each broker's premium and commission per month and currency, counting shared premium once."""
-    return facts.month_totals(facts.return_rows(*_credit_tables(Tables(spark, folder))))
+    return facts.month_totals(*_credit_tables(Tables(spark, folder)))
 
 
 def commission_return_file(spark: SparkSession, folder: str) -> DataFrame:
