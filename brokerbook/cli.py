@@ -27,14 +27,17 @@ from brokerbook.jobs import (
     replays,
     returns,
     service_commissions,
+    settlement_views,
     upkeep,
     vendors,
 )
 from brokerbook.plans.catalog import named_queries
 from brokerbook.session import build_session
+from brokerbook.sources.delimited import Dialect
+from brokerbook.sources.inbox import Inbox
 from brokerbook.sources.tables import Tables
 from brokerbook.sources.warehouse import Warehouse
-from brokerbook.streaming import feeds
+from brokerbook.streaming import feeds, inbound
 
 
 def run_query(inputs: Tables, query: str) -> DataFrame:
@@ -60,6 +63,23 @@ def run_stream(
     feeds.start_stream(feeds.STREAMS[stream], warehouse, inputs, inbox, **options).awaitTermination()
 
 
+def watch_inbox(
+    warehouse: Warehouse,
+    inputs: Tables,
+    inbox: str,
+    encoding: str = "UTF-8",
+    pattern: str = "*",
+    delimiter: str = ";",
+    quote: str | None = None,
+    interval: str | None = None,
+    files_per_commit: int | None = None,
+) -> None:
+    """Load the text files of every feed as they arrive in a folder."""
+    source, dialect = Inbox(warehouse.spark, inbox, encoding, pattern), Dialect(delimiter, quote)
+    options = {"interval": interval, "files_per_commit": files_per_commit}
+    inbound.watch_inbox(warehouse, inputs, source, dialect, **options).awaitTermination()
+
+
 def reconcile_close(warehouse: Warehouse, inputs: Tables) -> DataFrame:
     """Say of every credit whether the close took it to the return, the ledger and an invoice."""
     return month_end.account_for_credits(warehouse.snapshot(), inputs)
@@ -86,6 +106,8 @@ def list_unused(warehouse: Warehouse) -> list[str]:
 
 COMMANDS: dict[str, Callable] = {
     "land": landing.land_files,
+    "land-delimited": landing.land_delimited,
+    "watch": watch_inbox,
     "take-in": intake.take_in_files,
     "load-all": intake.load_all_files,
     "load-receipts": receipts.load_receipt_files,
@@ -97,11 +119,14 @@ COMMANDS: dict[str, Callable] = {
     "stream": run_stream,
     "stage-receipts": receipt_transactions.stage_transactions,
     "publish-receipts": receipt_transactions.load_and_publish,
+    "correct-receipts": receipt_transactions.correct_receipt_files,
+    "audit-brokers": portfolio.audit_brokers,
     "replay": replays.book_replays,
     "stage-instalments": instalments.stage_instalments,
     "book-corrections": corrections.book_requests,
     "publish": outbox.publish_outbox,
     "settle": service_commissions.rebuild_settlements,
+    "settlements": settlement_views.query_settlements,
     "write-return": returns.write_returns,
     "export-ledger": ledger.post_and_export,
     "invoice": invoicing.run_invoicing,
@@ -124,6 +149,14 @@ OPTIONS = {
     "warehouse": {"help": "folder of the stored tables"},
     "inbox": {"help": "folder that files are delivered to"},
     "encoding": {"help": "character set of the delivered files"},
+    "pattern": {"help": "only files whose names fit this glob"},
+    "schema": {"help": "the fields of a record, such as 'policy_no string, premium decimal(15,2)'"},
+    "delimiter": {"default": ";"},
+    "quote": {"help": "the character that encloses a field with a delimiter in it; default: none"},
+    "lines_keep_ids": {"action": "store_true", "help": "a line has the same id in every delivery of its file"},
+    "grants": {"help": "Parquet table of reader and position_name"},
+    "reader": {},
+    "statement": {},
     "file_name": {"help": "only this file"},
     "files_per_commit": {"type": int, "help": "commit after this many files of a feed; default: all at once"},
     "run_day": {"type": date.fromisoformat, "default": date.today(), "required": False, "help": "default: today"},
@@ -155,6 +188,8 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument("--tables", required=True, help="folder of the input tables")
         if {"inputs", "warehouse"} <= signature.parameters.keys():
             command.add_argument("--landed", action="store_true", help="take the three feeds from the landed files")
+            for option in sorted({"delimiter", "quote"} - signature.parameters.keys()):
+                command.add_argument(f"--{option}", **OPTIONS[option])
         if signature.return_annotation == DataFrame.__name__:
             command.add_argument("--output", help="write the rows to this new Parquet folder instead of showing some")
     return parser
@@ -168,7 +203,8 @@ def run_command(spark: SparkSession, options: argparse.Namespace) -> None:
     if "tables" in given:
         given["inputs"] = Tables(spark, options.tables)
     if given.get("landed"):
-        given["inputs"] = landing.with_landed_feeds(given["warehouse"].snapshot(), given["inputs"])
+        dialect = Dialect(options.delimiter, options.quote)
+        given["inputs"] = landing.with_landed_feeds(given["warehouse"].snapshot(), given["inputs"], dialect)
 
     result = job(**{name: given[name] for name in inspect.signature(job).parameters if name in given})
     if given.get("output"):
