@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brokerbook.sources.bucketing import BUCKET, ROW_KEY, bucket_of, read_buckets, with_row_key
@@ -17,9 +17,9 @@ from brokerbook.sources.warehouse import Snapshot, Table, Transaction
 MIN_BUCKETS = 4
 
 
-def fill_buckets(run: Transaction, table: Table, rows: DataFrame, size: int | None = None) -> None:
-    """Make the rows the table's whole content. Given about their number as ``size``, they are not counted first."""
-    buckets = max(MIN_BUCKETS, ceil((rows.count() if size is None else size) / table.rows_per_bucket))
+def fill_buckets(run: Transaction, table: Table, rows: DataFrame, size: int) -> None:
+    """Make the rows, of which there are about ``size``, the table's whole content."""
+    buckets = max(MIN_BUCKETS, ceil(size / table.rows_per_bucket))
     run.overwrite(table, _gathered(rows, table, buckets), [str(number) for number in range(buckets)])
 
 
@@ -31,14 +31,16 @@ def stored_rows(stored: Snapshot, table: Table, keys: DataFrame) -> DataFrame |
     return _in_buckets(stored, table, [*_touched(stored, table, keys)]).join(wanted, ROW_KEY, "left_semi").drop(ROW_KEY)
 
 
-def upsert_rows(run: Transaction, table: Table, changes: DataFrame) -> None:
+def upsert_rows(run: Transaction, table: Table, changes: DataFrame, keys: DataFrame | None = None) -> None:
     """Insert or overwrite rows of a table that has one per key, as the changes must have too.
 
-    Only the changes are shuffled. Each task merges them into one stored bucket and writes it as one file.
+    Only the changes are shuffled. Each task merges them into one stored bucket and writes it as one file. If the
+    changes are costly to compute, pass cheaper rows that have just their ``keys``, by which the buckets are chosen.
     """
+    keys = changes if keys is None else keys
     if not run.has(table):
-        fill_buckets(run, table, changes)
-    elif touched := _make_room(run, table, changes):
+        fill_buckets(run, table, changes, keys.agg(_key_count(table)).first()[0])
+    elif touched := _make_room(run, table, keys):
         stored = _in_buckets(run, table, touched)
         whole_row = F.struct(*stored.drop(ROW_KEY).columns)
         new = with_row_key(changes, table.bucket_by).select(ROW_KEY, whole_row.alias("new"))
@@ -53,8 +55,12 @@ def update_buckets(run: Transaction, table: Table, keys: DataFrame, update: Call
 
 
 def _touched(stored: Snapshot, table: Table, keys: DataFrame) -> dict[str, int]:
-    """How many of the rows fall into each bucket that gets any."""
-    return dict(keys.groupBy(bucket_of(table.bucket_by, len(stored.slices(table)))).count().collect())
+    """About how many different keys fall into each bucket that gets any."""
+    return dict(keys.groupBy(bucket_of(table.bucket_by, len(stored.slices(table)))).agg(_key_count(table)).collect())
+
+
+def _key_count(table: Table) -> Column:
+    return F.approx_count_distinct(F.xxhash64(*table.bucket_by), 0.1)
 
 
 def _make_room(run: Transaction, table: Table, keys: DataFrame) -> list[str]:

@@ -34,7 +34,9 @@ def stage_instalments(warehouse: Warehouse, inputs: Tables, run_day: date) -> st
         register = materialize(instalments.mark_due(_current_instalments(run, inputs), run_day, batch))
         run.overwrite(INSTALMENTS, instalments.with_staged_status(register))
         due = instalments.instalment_transactions(register, run_day, "stage_id").withColumn("batch", F.lit(batch))
-        purge_earlier_copies(run, inputs, STAGE.replace(run, due, [batch]))
+        run.append(STAGE.transactions, due.drop(*STAGE.assignment_columns), [batch])
+        run.append(STAGE.assignments, STAGE.assignments_in(due), [batch])
+        purge_earlier_copies(run, inputs, due)
     return batch
 
 

@@ -47,7 +47,7 @@ class KeyRanges:
                 array_min(older.low) AS low, array_max(older.high) AS high
             ))) AS spans
         """
-        upsert_rows(run, self.table, split.selectExpr("key_group", bounded))
+        upsert_rows(run, self.table, split.selectExpr("key_group", bounded), keys)
 
     def files_holding(self, stored: Snapshot, rows: DataFrame, among: Collection[str]) -> list[str]:
         """Those of some recorded files that can hold the key of one of the rows. A null position is in none."""

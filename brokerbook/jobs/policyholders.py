@@ -21,8 +21,8 @@ def merge_holders(load: Load) -> None:
     run.append(SKIPPED_LINES, load.counts.watch(policyholders.skipped_lines(lines), rejected="true"))
     stored = stored_rows(run, HOLDERS, policyholders.named_policies(lines))
     changes = materialize(load.counts.watch(policyholders.holder_changes(lines, stored), written="true"))
+    upsert_rows(run, HOLDERS, policyholders.current_holders(changes), keys=changes)
     run.append(MERGE_COUNTS, policyholders.count_changes(lines, changes))
-    upsert_rows(run, HOLDERS, policyholders.current_holders(changes))
 
 
 LOADER = Loader("policyholder_load", POLICYHOLDERS, (merge_holders,), order=Order.BY_ARRIVAL)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from brokerbook.codes import CREDIT, PENDING, SENT, SURETY
 from brokerbook.jobs.buckets import fill_buckets, update_buckets
 from brokerbook.jobs.line_counts import REPEATED
-from brokerbook.jobs.loader import Delivery, Load, Loader, Order
+from brokerbook.jobs.loader import Delivery, Load, Loader, Order, together
 from brokerbook.jobs.upkeep import Retention, back_up
 from brokerbook.operators.deliveries import CREDIT_MOVEMENTS, SURETY_MOVEMENTS, Feed, feed_of
 from brokerbook.operators.keyed import without
@@ -86,7 +86,7 @@ def register_transfers(load: Load) -> None:
 
 
 CREDIT_LOADER = Loader(
-    "credit_load", CREDIT_MOVEMENTS, (register_transfers, CREDIT_LINE.apply_files), order=Order.BY_NAME
+    "credit_load", CREDIT_MOVEMENTS, (together(CREDIT_LINE.apply_files, register_transfers),), order=Order.BY_NAME
 )
 SURETY_LOADER = Loader("surety_load", SURETY_MOVEMENTS, (SURETY_LINE.apply_files,), order=Order.BY_NAME)
 CREDIT_INGEST = Loader("credit_ingest", CREDIT_MOVEMENTS, (CREDIT_LINE.store_history,), part_of=CREDIT_LOADER)

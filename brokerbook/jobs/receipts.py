@@ -100,9 +100,9 @@ def update_states(load: Load) -> None:
     run = load.run
     if set(run.written_slices(HISTORY)).isdisjoint(run.start.slices(HISTORY)) and run.has(STATES):
         new = run.read(HISTORY, load.batches)
-        upsert_rows(run, STATES, state.advance_states(stored_rows(run, STATES, new), new))
+        upsert_rows(run, STATES, state.advance_states(stored_rows(run, STATES, new), new), keys=new)
     else:
-        fill_buckets(run, STATES, state.latest_states(run.read(HISTORY)))
+        fill_buckets(run, STATES, state.latest_states(run.read(HISTORY)), run.read(HISTORY).count())
 
 
 LOADER = Loader(

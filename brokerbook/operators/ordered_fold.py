@@ -5,16 +5,17 @@ from __future__ import annotations
 from collections import namedtuple
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import batched, chain, groupby
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 import brokerbook
-from brokerbook.operators.keyed import lookup
+from brokerbook.operators.keyed import matching
 from brokerbook.sources.scratch import materialize
 
 # The rules travel with the task, so executors need no installed copy of this package.
@@ -35,29 +36,38 @@ class Fold:
 
     of_array: Callable[[Column], Column]
     of_stream: Callable[[Iterator[tuple]], Iterable[tuple]]
-    result: Sequence[str]
+    result: tuple[str, ...]
 
 
 def fold_groups(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], fold: Fold, busy_above: int = BUSY_ABOVE
 ) -> DataFrame:
-    """The keys, with each result of folding their rows, sorted by ``order`` with nulls first.
+    """A stored table of the keys, with each result of folding their rows, sorted by ``order`` with nulls first.
 
     A busy key's rows are never gathered into one value, and no Python worker starts unless there is such a key.
+    Only then are the rows read a second time.
     """
-    rows = materialize(rows)
-    busy = rows.groupBy(*keys).count().where(F.col("count") > busy_above).drop("count")
-    if not busy.count():
-        return _fold_arrays(rows, keys, order, fold)
-    busy = materialize(busy)
-    ordinary, crowded = (lookup(rows, busy, keys, how, match_nulls=True) for how in ("left_anti", "left_semi"))
-    return _fold_arrays(ordinary, keys, order, fold).union(_fold_streams(crowded, keys, order, fold))
-
-
-def _fold_arrays(rows: DataFrame, keys: Sequence[str], order: Sequence[str], fold: Fold) -> DataFrame:
+    # Spark applies this limit before the shuffle too, so of a busy key only enough rows to tell it move at all.
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    leading = rows.withColumn("place", place).where(F.col("place") <= busy_above + 1)
     record = F.struct(*order, *(name for name in rows.columns if name not in (*keys, *order)))
-    grouped = rows.groupBy(*keys).agg(F.sort_array(F.collect_list(record)).alias("records"))
-    return grouped.select(*keys, F.inline(fold.of_array(F.col("records")))).selectExpr(*keys, *fold.result)
+    grouped = leading.groupBy(*keys).agg(F.sort_array(F.collect_list(record)).alias("records"))
+
+    is_busy, observation = F.size("records") > busy_above, Observation()
+    results = F.when(is_busy, F.slice("records", 1, 1)).otherwise(_folded_records(fold, rows.sparkSession))
+    folded = grouped.select(*keys, is_busy.alias("busy"), F.inline(results)).selectExpr(*keys, *fold.result, "busy")
+    stored = materialize(folded.observe(observation, F.count_if("busy").alias("busy_keys")))
+    ordinary = stored.where("NOT busy").drop("busy")
+    if not observation.get["busy_keys"]:
+        return ordinary
+    crowded = matching(rows, stored.where("busy"), keys, match_nulls=True)
+    return ordinary.union(materialize(_fold_streams(crowded, keys, order, fold)))
+
+
+@lru_cache(maxsize=8)
+def _folded_records(fold: Fold, _session: SparkSession) -> Column:
+    """The expression is long and slow to build, so a session builds it once."""
+    return fold.of_array(F.col("records"))
 
 
 def _fold_streams(rows: DataFrame, keys: Sequence[str], order: Sequence[str], fold: Fold) -> DataFrame:

@@ -22,7 +22,6 @@ from brokerbook.operators.portfolio.busy_covers import fold_bond, fold_credit_po
 from brokerbook.operators.portfolio.rules import ACTIVE, RATES, TERM_COLUMNS, VOID, BondRules, CreditRules
 from brokerbook.operators.portfolio.special_rates import BLOCK_SIZE, DONOR_KEY, rates_of_new_bonds
 from brokerbook.operators.rows import stack
-from brokerbook.sources.scratch import materialize
 
 POLICY_KEY = ("policy_no", "product_id")
 BOND_KEY = (*POLICY_KEY, "bond_no", "host_bond_no")
@@ -95,7 +94,7 @@ def _fold_covers(stored: DataFrame, movements: DataFrame, key: Sequence[str], fo
         moment = F.struct("batch", "row_id")
         steps = steps.withColumns({"born": moment, "since": moment, "until": F.when(F.lit(False), moment)})
     records = stack([held.withColumn("origin", F.struct(*TERM_COLUMNS)), steps])
-    return materialize(fold_groups(records, [*key, "alone"], ["batch", "row_id"], fold, busy_above).drop("alone"))
+    return fold_groups(records, [*key, "alone"], ["batch", "row_id"], fold, busy_above).drop("alone")
 
 
 def _apply_changes(stored: DataFrame, key: Sequence[str], changes: DataFrame, inserted: DataFrame) -> DataFrame:
