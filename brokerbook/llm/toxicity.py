@@ -14,6 +14,7 @@ import unicodedata
 from collections.abc import Callable, Collection, Iterator
 from dataclasses import dataclass, field, replace
 from functools import lru_cache
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -45,8 +46,7 @@ WINDOW_BYTES = 120
 WINDOW_WORDS = 4
 
 # Digits and symbols that stand in for letters.
-LOOKALIKES = str.maketrans("013457@$", "oieastas")
-MAX_TERM_LENGTH = 40
+LOOKALIKES = str.maketrans("013457@$!", "oieastasi")
 EDIT_DISCOUNT = 0.85
 # One use of a given term makes a text toxic; of a learned one, only once the fit has confirmed it.
 SEED_STRENGTH = 1.5
@@ -62,6 +62,14 @@ TERM_KINDS = ((0.001, 0.9), (0.00001, 0.4))
 MIN_TERM_CERTAINTY = 0.02
 
 _FOLDING = folding("\"'(),-./:;<=>?[\\]^_`{|}~")
+# Spaces, dashes, quotation marks and stops beyond ASCII, by the number of their bytes.
+_WIDE_SEPARATORS = {
+    2: "\u00a0¡«·»¿،؛؟",
+    3: "".join(map(chr, [*range(0x2000, 0x200B), *range(0x2010, 0x202A), *range(0x202F, 0x2060)]))
+    + "\u3000、。〈〉《》「」『』【】！（），．：；？",
+}
+# Symbols that can stand for a letter of a word, or between two words.
+_JOINERS = re.compile(r"[!#$%&*+@]+")
 _CORE = re.compile(r"\w(?:.*\w)?")
 _STRETCHED = re.compile(r"(.)\1{2,}")
 # Soft hyphens and zero-width characters.
@@ -71,6 +79,7 @@ _QUOTE_CLOSES = re.compile(r"""[^"“”„«»\n]*?(?:(?<!\s)["'’“](?!\w)|[
 _LETTERS = re.compile(r"\w+")
 _CHUNK_BYTES = 1 << 22
 _REMEMBERED_WORDS = 1 << 19
+_REMEMBERED_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -132,7 +141,7 @@ class Matcher:
 
     def __call__(self, texts: pa.Array) -> Matches:
         self._read = self._read or self._reader()
-        words = Words(texts, _FOLDING)
+        words = Words(texts, _separated)
         kinds, spellings = _distinct(words)
         readings = [self._read(spelling) for spelling in spellings]
         found = np.flatnonzero(np.fromiter(map(bool, readings), bool)[kinds])
@@ -144,26 +153,32 @@ class Matcher:
         return Matches(np.searchsorted(found, words.bounds), terms.astype(int), trust, signs)
 
     def _reader(self):
-        find, ordinary = self._model.finder(), self._model.ordinary
+        find, ordinary, strengths = self._model.finder(), self._model.ordinary, list(self._model.strengths.values())
         numbers = {term: number for number, term in enumerate(self._model.strengths)}
         neighbours = np.bincount([numbers[term] for term in ordinary.values()], minlength=len(numbers))
 
-        @lru_cache(_REMEMBERED_WORDS)
-        def read(spelling: bytes) -> tuple[int, float] | None:
-            word = plain_form(spelling.decode())
+        def read(word: str) -> tuple[int, float] | None:
             if word in ordinary or not (match := find(word)):
                 return None
             number = numbers[match.term]
             return number, EDIT_DISCOUNT**match.edits / (1 + neighbours[number]) ** 2 if match.edits else 1.0
 
-        return read
+        def read_whole_or_in_parts(spelling: bytes) -> tuple[int, float] | None:
+            written = spelling.decode()
+            if (whole := read(plain_form(written))) or written.isalpha():
+                return whole
+            parts = filter(None, (read(plain_form(part)) for part in _JOINERS.split(written)))
+            return max(parts, key=lambda reading: strengths[reading[0]] * reading[1], default=None)
+
+        return _remembering(read_whole_or_in_parts)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score`` from 0 to 1, ``predicted`` (1 from a score of 0.5), the ``terms`` matched, and ``n_quoted``.
 
     Only ``text`` is read, whole, so repeated rows get equal results. A null or empty text, like any other without
-    a match, gets the model's small background score.
+    a match, gets the model's small background score. Words of any length count. One with symbols in it, such as
+    ``n!twit`` or ``nitwit!go``, is read whole or else by its strongest part.
     """
     matcher, terms = Matcher(model), pa.array(list(model.strengths), pa.string())
     by_term, window_weights = np.array(list(model.strengths.values())), np.array(model.window_weights)
@@ -183,17 +198,17 @@ def fit_toxicity(
     labels: DataFrame,
     *,
     seed_terms: Collection[str] = (),
-    max_terms: int = 5_000,
-    max_ordinary_words: int = 100_000,
+    max_terms: int = 100_000,
+    max_ordinary_words: int = 2_000_000,
     max_documents: int = 20_000,
     max_matches: int = 500,
 ) -> ToxicityModel:
     """Learn a model from ``labels`` with ``doc_id`` and ``toxic``, 1 or 0.
 
-    Words are counted in all labelled documents. The model holds the ``seed_terms``, the ``max_terms`` most telling
-    words, and their ``max_ordinary_words`` commonest harmless neighbours. Its weights are fitted on a sample of at
-    most ``max_documents``, less those with over ``max_matches`` matches. Unless both labels occur, nothing is
-    learned and the model has the seed terms alone.
+    Words are counted in all labelled documents. The model holds the ``seed_terms``, every telling word and all
+    their harmless neighbours. It travels with each task, so more than ``max_terms`` or ``max_ordinary_words`` of
+    those are an error; none is ever left out. Its weights are fitted on a sample of at most ``max_documents``, less
+    those with over ``max_matches`` matches. Unless both labels occur, the model has the seed terms alone.
     """
     texts = documents.select("doc_id", "text")
     seeds = {plain_form(term): SEED_STRENGTH for term in seed_terms if plain_form(term)}
@@ -219,9 +234,9 @@ def word_statistics(labelled: DataFrame) -> DataFrame:
     """
 
     def count(batches: Iterator[Columns]) -> Iterator[list]:
-        plain = lru_cache(_REMEMBERED_WORDS)(lambda spelling: plain_form(spelling.decode()))
+        plain = _remembering(lambda spelling: plain_form(spelling.decode()))
         for texts, labels in all_chunks(batches, _CHUNK_BYTES):
-            words, toxic = Words(texts, _FOLDING), labels.to_numpy() == 1
+            words, toxic = Words(texts, _separated), labels.to_numpy() == 1
             kinds, spellings = _distinct(words)
             form_of_kind, forms = pd.factorize(np.array([plain(spelling) for spelling in spellings], object))
             form = form_of_kind[kinds]
@@ -251,7 +266,21 @@ def plain_form(word: str) -> str:
     word = word.lower()
     if _STRETCHED.search(word):
         word = _STRETCHED.sub(r"\1\1", word)
-    return word if len(word) <= MAX_TERM_LENGTH else ""
+    return word
+
+
+def _separated(raw: bytes) -> bytes:
+    """The bytes with A-Z lower-cased, and as many spaces in place of every separator as it has bytes."""
+    for size, characters in _WIDE_SEPARATORS.items():
+        for lead, encoded in groupby(sorted(map(str.encode, characters)), key=lambda code: code[:1]):
+            raw = re.sub(lead + b"(?:" + b"|".join(code[1:] for code in encoded) + b")", b" " * size, raw)
+    return raw.translate(_FOLDING)
+
+
+def _remembering[T](read: Callable[[bytes], T]) -> Callable[[bytes], T]:
+    """The same function, with a bounded memory for the results of short spellings."""
+    cached = lru_cache(_REMEMBERED_WORDS)(read)
+    return lambda spelling: cached(spelling) if len(spelling) <= _REMEMBERED_BYTES else read(spelling)
 
 
 def _distinct(words: Words) -> tuple[np.ndarray, list[bytes]]:
@@ -292,21 +321,28 @@ def _likely_terms(vocabulary: DataFrame, toxic_share: float, limit: int) -> dict
         return math.log(share) + evidence * F.try_divide("support", "toxic")
 
     log_odds = F.greatest(*(log_odds_of(*kind) for kind in TERM_KINDS))
-    ranked = candidates.select("word", (1 / (1 + F.exp(-log_odds))).alias("sure"), log_odds.alias("log_odds"))
-    likely = ranked.where(F.col("sure") >= MIN_TERM_CERTAINTY).orderBy(F.desc("log_odds"), "word").limit(limit)
-    found = {row.word: row.sure for row in likely.collect()}
+    judged = candidates.select("word", (1 / (1 + F.exp(-log_odds))).alias("sure"))
+    found = _all_of(judged.where(F.col("sure") >= MIN_TERM_CERTAINTY), limit, "max_terms")
     return {term: max([sure, *(found.get(stem, 0) for stem in _stems(term))]) for term, sure in found.items()}
 
 
 def _ordinary_neighbours(vocabulary: DataFrame, model: ToxicityModel, limit: int) -> dict[str, str]:
     def near_terms(batches: Iterator[Columns]) -> Iterator[list]:
         find = model.finder()
-        for words, clean in batches:
-            yield [words, clean, [match and match.term for match in map(find, to_numpy(words))]]
+        for (words,) in batches:
+            yield [words, [match and match.term for match in map(find, to_numpy(words))]]
+
+    harmless = vocabulary.where("clean >= toxic").select("word")
+    near = map_partitions(harmless, near_terms, "word string, term string").where("term != word")
+    return _all_of(near, limit, "max_ordinary_words")
+
 
-    harmless = vocabulary.where("clean >= toxic").select("word", "clean")
-    near = map_partitions(harmless, near_terms, "word string, clean long, term string").where("term != word")
-    return {row.word: row.term for row in near.orderBy(F.desc("clean"), "word").limit(limit).collect()}
+def _all_of(entries: DataFrame, limit: int, parameter: str) -> dict:
+    """The value of each word, fetching no more than it takes to tell that there are too many."""
+    found = entries.orderBy(*entries.columns).limit(limit + 1).collect()
+    if len(found) > limit:
+        raise ValueError(f"the model needs more than {limit} words; raise {parameter}")
+    return dict(found)
 
 
 def _sampled_matches(sample: DataFrame, model: ToxicityModel, max_matches: int) -> tuple[Matches, np.ndarray]:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import cached_property
 
 import numpy as np
@@ -37,14 +37,15 @@ def folding(separators: str = "") -> bytes:
 class Words:
     """The words of a column of texts, as spans of one buffer. A null text is empty.
 
-    ``raw`` holds the UTF-8 texts, each followed by a line feed and passed through ``translation``. Text ``i``
-    begins at byte ``offsets[i]`` and has the words from ``bounds[i]`` up to ``bounds[i + 1]``.
+    ``raw`` holds the UTF-8 texts, each followed by a line feed and passed through ``translation``, a byte table
+    or a function that keeps the length. Text ``i`` begins at byte ``offsets[i]`` and has the words from
+    ``bounds[i]`` up to ``bounds[i + 1]``.
     """
 
-    def __init__(self, texts: pa.Array, translation: bytes | None = None):
+    def __init__(self, texts: pa.Array, translation: bytes | Callable[[bytes], bytes] | None = None):
         encoded = to_numpy(texts.cast(pa.large_binary()).fill_null(b""))
         self.original = b"\n".join([*encoded, b""])
-        self.raw = self.original.translate(translation) if translation else self.original
+        self.raw = translation(self.original) if callable(translation) else self.original.translate(translation)
         self.data = np.frombuffer(self.raw, np.uint8)
         self.offsets = bounds_of([len(text) + 1 for text in encoded])
         in_word = (self.data != 0x20) & ((self.data < 0x09) | (self.data > 0x0D))

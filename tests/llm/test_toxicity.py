@@ -1,6 +1,11 @@
 """Fuzzy matching, context windows and learning. The insults and conversations here are made up for the tests."""
 
+import math
 import random
+import re
+from collections import Counter
+
+import pytest
 
 from brokerbook.llm import queries
 from brokerbook.llm.documents import read_table
@@ -35,6 +40,11 @@ def test_disguised_abuse_is_caught_and_quotation_is_not(spark):
         "such a nümb\u200bskuuuull": 1,
         "nu*bskull,go away": 1,
         "a dunderhead": 1,
+        "a dunder" + "head" * 30: 1,
+        "you n!twit": 1,
+        "you nitwit!you nitwit!go": 1,
+        "you—nitwit—go": 1,
+        "走开，nitwit。走开": 1,
         'The "plan" of that nitwit and his "friends"': 1,
         "Don't be a nitwit, it isn't hard": 1,
         'She wrote "you are a nitwit" on the wall.': 0,
@@ -45,6 +55,38 @@ def test_disguised_abuse_is_caught_and_quotation_is_not(spark):
     assert by_key(score_toxicity(documents_of(spark, expected), MODEL), "text", "predicted") == expected
 
 
+def plain_score(text):
+    """The score under ``MODEL`` of a short text of lower-case words, of which some stand in quotation marks."""
+    written = text.split()
+    words, total = [word.strip('"') for word in written], 0.02
+    for at, word in enumerate(words):
+        close = [(edit_distance(word, term), term) for term in ("nitwit", "numbskull", "oaf")]
+        close = [(edits, term) for edits, term in close if edits <= len(term) // 4 and word != "nitwig"]
+        if word.startswith("dunder") or close:
+            edits, term = min(close, default=(1, "dunder*"))
+            trust = 0.85**edits / (4 if edits and term == "nitwit" else 1) / math.sqrt(Counter(words)[word])
+            near, quoted = words[max(at - 4, 0) : at + 5], written[at] != word
+            context = -2.0 * quoted - 1.2 * ("said" in near) + 0.6 * ("you" in near and not quoted)
+            total += 1.5 * trust * math.exp(context)
+    return 1 - math.exp(-total)
+
+
+def test_scores_equal_a_plain_scorer(spark):
+    chance = random.Random(1)
+
+    def word():
+        spelled = chance.choice("nitwit nitwig numbskull oaf dunderhead you said the river stone".split())
+        for _ in range(chance.choice([0, 0, 1, 2])):
+            at = chance.randrange(len(spelled))
+            spelled = spelled[:at] + chance.choice(["", "q", "é"]) + spelled[at + chance.randrange(2) :]
+        spelled = re.sub(r"(.)\1\1", r"\1", spelled)
+        return f'"{spelled}"' if chance.random() < 0.15 else spelled
+
+    texts = {" ".join(word() for _ in range(chance.randint(1, 9))) for _ in range(500)}
+    scores = by_key(score_toxicity(documents_of(spark, texts), MODEL), "text", "score")
+    assert scores == pytest.approx({text: plain_score(text) for text in texts})
+
+
 def test_odd_rows_get_the_background_score_and_a_long_text_is_read_to_its_end(spark):
     rows = [*enumerate(ODD_TEXTS), *[(None, f"{ODD_TEXTS[-1]} oaf")] * 2]
     scored = score_toxicity(with_clashing_columns(documents_of(spark, rows), "score", "label"), MODEL)
@@ -59,6 +101,8 @@ def test_terms_are_learned_but_not_the_other_words_of_a_much_copied_text(spark):
     model = fit_toxicity(with_clashing_columns(documents_of(spark, texts), "label", "word"), labels)
     expected = {"a grozzlewump": 1, "a grozlewump": 1, "a xylophone": 0, prose(0): 0}
     assert by_key(score_toxicity(documents_of(spark, expected), model), "text", "predicted") == expected
+    with pytest.raises(ValueError, match="raise max_terms"):
+        fit_toxicity(documents_of(spark, texts), labels, max_terms=0)
 
 
 def test_a_term_that_is_mostly_quoted_is_still_learned(spark):
