@@ -1,16 +1,16 @@
 """Extracting the article of a web page by scoring its element tree.
 
 Each paragraph earns points for its length and commas and passes them to its ancestors, fewer to the further ones.
-A container's points are discounted by its link density. The best container is kept, with the siblings that
-continue it. Extraction is one pass without a shuffle.
+A container's points are discounted by its link density, and for every element around it that is named like page
+furniture. The best container is kept, with the siblings that continue it. Extraction is one pass without a shuffle.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import islice, takewhile
+from itertools import compress, islice
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 
 from brokerbook.llm.arrays import to_numpy
 from brokerbook.llm.batches import computed, with_fields
-from brokerbook.llm.page_tree import HEADINGS, Element, PageTree
+from brokerbook.llm.page_tree import BLOCK_TAGS, HEADINGS, Element, PageTree
 
 # Elements that are never part of an article.
 FURNITURE_TAGS = frozenset(
@@ -42,12 +42,21 @@ PART_TAGS = frozenset("blockquote dl figure ol table tbody thead tr ul".split())
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 ARTICLE_BONUS = 25
 TITLE_FACTOR = 1.5
+# What is left of a score inside an element that is named like furniture, and inside one that might as well be the
+# article: a form, or one that is named like both.
+FURNITURE_FACTOR = 0.02
+DOUBTFUL_FACTOR = 0.2
+MAX_FURNITURE_SCORE = 2
 SIBLING_SHARE = 0.2
 MIN_SIBLING_POINTS = 5
+# With fewer points, what is named like furniture is no article even on a page that has nothing else.
+MIN_FURNITURE_POINTS = 8
 MIN_SIBLING_CHARS = 80
 MAX_LINK_DENSITY = 0.5
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Classes such as "has-sidebar" or "tag-social" tell what an element has or is about, not what it is.
+_MODIFIER = re.compile(r"(?<!\S)(?:category|has|no|tag|with|without)[-_]\S*|\bcomments[-_](?:open|closed)\b")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -58,6 +67,16 @@ class Block(NamedTuple):
     text: str
 
 
+class Region(NamedTuple):
+    """The page, or a suspect element, without the suspect elements inside it. Its scores are cut to ``factor``."""
+
+    root: Element
+    factor: float
+
+
+Regions = dict[Element, Region]
+
+
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """Add ``text``, the article in ``html``: its blocks in page order, one per line, white space collapsed.
 
@@ -76,106 +95,121 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 def main_text(html: str) -> str:
     """The article of one page."""
     tree = PageTree(html)
-    blocks = _measured_blocks(tree, _furniture(tree))
+    regions = _regions(tree)
+    blocks = _measured_blocks(tree, regions)
     if not blocks:
         return ""
-    points = _points(blocks, ANCESTOR_SHARES)
+    points = _points(blocks, ANCESTOR_SHARES, regions)
     titled = {block.element.parent for block in blocks if block.element.tag == "h1"}
-    best = max(points, key=lambda element: _score(element, points[element], element in titled))
-    if best.link_density > MAX_LINK_DENSITY and not _is_article(best):
+    best = max(points, key=lambda box: _score(box, points[box], box in titled, regions[box].factor))
+    if _is_furniture(best, points[best], regions) or (best.link_density > MAX_LINK_DENSITY and not _is_article(best)):
         return ""
-    whole = _widened(best)
-    kept = set(_with_siblings(tree, whole, blocks, max(MIN_SIBLING_POINTS, SIBLING_SHARE * points[best])))
+    whole = _widened(best, regions[best].root)
+    around = {regions[ancestor] for ancestor in _lineage(best)}
+    blocks = [block for block in blocks if regions[block.element] in around]
+    own_points = _points(blocks, ANCESTOR_SHARES[:1], regions)
+    kept = set(_with_siblings(tree, whole, own_points, max(MIN_SIBLING_POINTS, SIBLING_SHARE * points[best])))
     for element in tree.elements:
         if element.parent in kept and not _is_link_list(element, whole):
             kept.add(element)
     return "\n".join(block.text for block in blocks if block.element in kept)
 
 
-def _furniture(tree: PageTree) -> set[Element]:
-    """The elements around and between the article, with everything in them."""
-    wrappers = _wrappers(tree)
-    furniture, in_article = set(), set()
-    for element in tree.elements[1:]:
-        names, attributes = _names(element), element.attributes
+def _regions(tree: PageTree) -> Regions:
+    """The region of every element that can be part of an article at all: it is shown, and its tag allows it."""
+    page, *elements = tree.elements
+    regions, in_article = {page: Region(page, 1.0)}, set()
+    for element in elements:
+        if element.parent not in regions or element.tag in FURNITURE_TAGS or _is_hidden(element):
+            continue
         if element.tag == "article" or element.parent in in_article:
             in_article.add(element)
-        header = (element.tag == "header" or names & HEADER_NAMES) and element not in in_article
-        suspect = header or element.tag == "form" or names & FURNITURE_NAMES
-        hidden = attributes and (
-            "hidden" in attributes
-            or attributes.get("aria-hidden") == "true"
-            or _INVISIBLE.search(attributes.get("style", ""))
-        )
-        certain = element.parent in furniture or element.tag in FURNITURE_TAGS or hidden
-        if certain or (suspect and element not in wrappers):
-            furniture.add(element)
-    return furniture
-
-
-def _wrappers(tree: PageTree) -> set[Element]:
-    """Elements that hold the article whatever they are called, such as a form around the whole page."""
-    holding = {tag: set() for tag in ("body", "main", "article", "h1")}
-    paragraphs = Counter()
-    for element in reversed(tree.elements):
-        paragraphs[element.parent] += paragraphs[element] + (element.tag == "p")
-        if element.tag in holding:
-            holders = holding[element.tag]
-            holders.update(takewhile(lambda ancestor: ancestor not in holders, _lineage(element)))
-    titled = {element for element in holding["h1"] if element.tag != "header"}
-    dominant = {element for element in titled if 2 * paragraphs[element] > paragraphs[None] or _is_article(element)}
-    forms = {element for element in holding["article"] if element.tag == "form"}
-    return holding["body"] | holding["main"] | {element for element in dominant if paragraphs[element] > 1} | forms
-
-
-def _measured_blocks(tree: PageTree, furniture: set[Element]) -> list[Block]:
-    """The blocks outside the furniture. Their sizes are added to all their ancestors."""
+        outer, factor = regions[element.parent], _name_factor(element, element in in_article)
+        if element.tag == "main" and outer.factor < 1:
+            regions[element] = Region(element, 1.0)
+        else:
+            regions[element] = Region(element, outer.factor * factor) if factor < 1 else outer
+    return regions
+
+
+def _name_factor(element: Element, in_article: bool) -> float:
+    """How far a block element's name speaks against it. Inline elements are part of their sentence by any name."""
+    if element.tag not in BLOCK_TAGS or element.tag in ("body", "html", "main"):
+        return 1.0
+    names = _names(element)
+    if names & FURNITURE_NAMES or (not in_article and (element.tag == "header" or names & HEADER_NAMES)):
+        # "post sidebar-left" names an article and then something else; "post-comments" names only the comments.
+        classes = map(_words_in, element.attributes.get("class", "").split())
+        also_article = any(words & ARTICLE_NAMES and not words & (FURNITURE_NAMES | HEADER_NAMES) for words in classes)
+        return DOUBTFUL_FACTOR if also_article else FURNITURE_FACTOR
+    return DOUBTFUL_FACTOR if element.tag == "form" else 1.0
+
+
+def _is_hidden(element: Element) -> bool:
+    attributes = element.attributes
+    hidden_by_style = "style" in attributes and _INVISIBLE.search(attributes["style"]) is not None
+    return "hidden" in attributes or attributes.get("aria-hidden") == "true" or hidden_by_style
+
+
+def _measured_blocks(tree: PageTree, regions: Regions) -> list[Block]:
+    """The blocks of all regions. Their sizes are added to their ancestors within the region."""
     blocks = []
     for element, all_runs in tree.blocks:
-        runs = [run for run in all_runs if run.element not in furniture]
+        runs = [run for run in all_runs if run.element in regions]
         if text := " ".join("".join(run.text for run in runs).split()):
             blocks.append(Block(element, text))
             element.blocks += 1
             element.chars += len(text)
             element.link_chars += sum(len(" ".join(run.text.split())) for run in runs if run.in_link)
-    for element in reversed(tree.elements[1:]):
-        element.parent.blocks += element.blocks
-        element.parent.chars += element.chars
-        element.parent.link_chars += element.link_chars
+    for element, region in reversed(regions.items()):
+        if element is not region.root:
+            element.parent.blocks += element.blocks
+            element.parent.chars += element.chars
+            element.parent.link_chars += element.link_chars
     return blocks
 
 
-def _points(blocks: list[Block], shares: Sequence[float]) -> dict[Element, float]:
+def _points(blocks: list[Block], shares: Sequence[float], regions: Regions) -> dict[Element, float]:
+    """What each container earns from the blocks of its own region."""
     points = defaultdict(float)
     for element, text in blocks:
         earned = min(len(text) / 25, 1) + min(len(text) // 100, 3) + sum(map(text.count, ",،，、"))
         is_paragraph = element.tag in PARAGRAPH_TAGS or (element.blocks == 1 and not _is_article(element))
-        container = element.parent if is_paragraph and element.parent else element
-        for share, ancestor in zip(shares, _lineage(container)):
+        container = element.parent if is_paragraph and element is not regions[element].root else element
+        for share, ancestor in zip(shares, _lineage(container, regions[element].root)):
             points[ancestor] += share * earned
     return points
 
 
-def _score(element: Element, points: float, has_title: bool) -> float:
+def _score(element: Element, points: float, has_title: bool, factor: float) -> float:
     points *= TITLE_FACTOR if has_title else 1
-    return (points + ARTICLE_BONUS * _is_article(element)) * (1 - element.link_density)
+    score = (points + ARTICLE_BONUS * _is_article(element)) * (1 - element.link_density) * factor
+    # However long a thread of comments grows, it stays below one good paragraph elsewhere.
+    return score / (1 + score / MAX_FURNITURE_SCORE) if factor <= FURNITURE_FACTOR else score
 
 
-def _widened(best: Element) -> Element:
+def _is_furniture(best: Element, points: float, regions: Regions) -> bool:
+    """Whether the best container is what it is named like: it has little text, or the page marks another article."""
+    if regions[best].factor > FURNITURE_FACTOR:
+        return False
+    marked = (element.tag in ("article", "main") and region.factor == 1 for element, region in regions.items())
+    return points < MIN_FURNITURE_POINTS or not set(compress(regions, marked)) <= set(_lineage(best))
+
+
+def _widened(best: Element, root: Element) -> Element:
     """The article that the best container is a section, list or table of, with any wrappers around only that."""
-    near = islice(_lineage(best), len(ANCESTOR_SHARES))
+    near = islice(_lineage(best, root), len(ANCESTOR_SHARES))
     whole = next((element for element in near if element.tag == "article"), best)
-    while whole.parent and (whole.tag in PART_TAGS or whole.parent.chars == whole.chars):
+    while whole is not root and (whole.tag in PART_TAGS or whole.parent.chars == whole.chars):
         whole = whole.parent
     return whole
 
 
-def _with_siblings(tree: PageTree, best: Element, blocks: list[Block], wanted: float) -> list[Element]:
+def _with_siblings(tree: PageTree, best: Element, own_points: dict[Element, float], wanted: float) -> list[Element]:
     """The best container and the siblings that carry on its text.
 
     A box must earn the ``wanted`` points with paragraphs of its own, which a list of teasers or replies does not.
     """
-    own_points = _points(blocks, ANCESTOR_SHARES[:1])
 
     def continues(sibling: Element) -> bool:
         scores_well = own_points.get(sibling, 0) >= wanted
@@ -210,10 +244,14 @@ def _names(element: Element) -> set[str]:
     if not element.attributes:
         return set()
     keys = ("class", "role") if element.tag in HEADINGS else ("class", "id", "role", "itemprop")
-    return {word.lower() for key in keys for word in _NAME_WORD.findall(element.attributes.get(key, ""))}
+    return _words_in(" ".join(element.attributes.get(key, "") for key in keys))
+
+
+def _words_in(names: str) -> set[str]:
+    return {word.lower() for word in _NAME_WORD.findall(_MODIFIER.sub("", names))}
 
 
-def _lineage(element: Element | None) -> Iterator[Element]:
+def _lineage(element: Element | None, last: Element | None = None) -> Iterator[Element]:
     while element:
         yield element
-        element = element.parent
+        element = None if element is last else element.parent

@@ -1,5 +1,6 @@
 """Extracting articles from made-up pages of several layouts."""
 
+import random
 import re
 from html import unescape
 
@@ -39,6 +40,53 @@ def test_only_the_article_is_kept(layout):
     assert main_text(LAYOUTS[layout]) == f"{ONE}\n{TWO}\n{THREE}"
 
 
+@pytest.mark.parametrize(
+    "opening",
+    [
+        '<h1>Site</h1><article class="post tag-social">',
+        '<div class="layout has-sidebar"><article>',
+        '<div class="post comments-open">',
+        '<form id="aspnetForm"><div class="content">',
+        '<div class="post sidebar-left">',
+        '<div class="sidebar-layout"><main>',
+        '<div class="widget"><div>',
+    ],
+)
+def test_no_name_around_the_article_removes_it(opening):
+    html = f'<div class="cookies">{OTHER}</div>{opening}<h2>Title</h2>{STORY}<div class="post-comments">{OTHER}</div>'
+    assert main_text(html) == f"Title\n{ONE}\n{TWO}\n{THREE}"
+
+
+def test_a_name_takes_no_words_out_of_a_sentence():
+    assert main_text('<p>Price per <span class="share-price">42 EUR</span> today.') == "Price per 42 EUR today."
+
+
+def test_the_best_container_is_that_of_a_plain_recursive_scorer_and_the_first_of_equals():
+    chance, shares = random.Random(1), (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
+
+    def box(depth):
+        """A list of boxes and paragraphs, each of those a number of commas."""
+        return [box(depth - 1) if depth and chance.random() < 0.4 else chance.randrange(3) for _ in range(2)]
+
+    def earned(parts, level=0):
+        return sum(earned(part, level + 1) if isinstance(part, list) else (1 + part) * shares[level] for part in parts)
+
+    def best(parts):
+        return round(max([earned(parts), *(best(part) for part in parts if isinstance(part, list))]), 9)
+
+    def markup(part, name):
+        if isinstance(part, list):
+            return f"<div>{''.join(markup(inner, name) for inner in part)}</div>"
+        return f"<p>{name * 30}{',' * part}</p>"
+
+    for _ in range(300):
+        branches = dict(zip("abc", chance.choices([box(2), box(2), box(0)], k=3)))
+        # Each branch lies so deep in wrappers of its own that no points reach an ancestor which they share.
+        html = "".join("<div>" * 5 + markup(parts, name) + "</div>" * 5 for name, parts in branches.items())
+        winner = max(branches, key=lambda name: best(branches[name]))
+        assert set(main_text(html)) - set(",\n") == {winner}
+
+
 def test_references_are_decoded_once_and_white_space_is_collapsed():
     html = "<article><h1> A&amp;lt;B </h1><p>un<b>believ</b>able\n\t <i>1 < 2</i> &#233;&#xE9;&eacute;<p>  <p>Hi."
     assert main_text(html) == "A&lt;B\nunbelievable 1 < 2 ééé\nHi."
@@ -46,6 +94,7 @@ def test_references_are_decoded_once_and_white_space_is_collapsed():
 
 def test_a_page_of_furniture_or_links_has_no_text():
     assert main_text(f"<nav>{MENU}</nav><article></article><footer>{OTHER}</footer>") == main_text(MENU) == ""
+    assert main_text(f'<div class="cookie-notice"><p>{OTHER}</p></div><article></article>') == ""
 
 
 def test_hostile_pages_are_read_whole():
