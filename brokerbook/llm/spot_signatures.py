@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import string
+from collections.abc import Mapping
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -18,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brokerbook.functions.logic import ColumnOrName
-from brokerbook.llm.arrays import GOLDEN, among, bounds_of, mix, run_starts, sorted_distinct, to_lists
+from brokerbook.functions.logic import ColumnOrName, first_match
+from brokerbook.llm.arrays import GOLDEN, among, bounds_of, mix, run_starts, sorted_distinct, to_lists, totals
 from brokerbook.llm.batches import computed, with_fields
 from brokerbook.llm.components import connected_components
 from brokerbook.llm.linking import as_fraction, jaccard_at_least, link_groups, shared_groups
@@ -27,6 +28,12 @@ from brokerbook.llm.words import COMMON_WORDS, Words, folding, hash_words
 from brokerbook.operators.keyed import lookup
 from brokerbook.sources.scratch import materialize, work_area
 
+# How far the matcher takes a pair: to their length partitions, their exact lengths, or their signatures.
+APART = "apart"
+PRUNED = "pruned"
+UNLIKE = "unlike"
+MATCH = "match"
+
 _FOLDING = folding(string.punctuation)
 
 
@@ -34,14 +41,14 @@ _FOLDING = folding(string.punctuation)
 class Spots:
     """A signature is an anchor and ``chain`` of the content words after it, taken ``distance`` apart.
 
-    Lists and other languages have none of the ``anchors``. So that they get a fingerprint too, a text's first word
-    acts as an anchor, and so does every word that lies more than ``max_gap`` words past the last one.
+    A text's first word acts as an anchor too. A list, or a text in another language, has hardly any: only where the
+    whole text has less than one in ``scarce_below`` words does every word act as one. So menus add no signatures.
     """
 
     anchors: tuple[str, ...] = COMMON_WORDS
     chain: int = 2
     distance: int = 1
-    max_gap: int = 8
+    scarce_below: int = 25
 
     def of(self, text: ColumnOrName) -> Column:
         """A struct of the text's distinct 32-bit ``signatures`` and its ``fingerprint``, the same in hex.
@@ -52,10 +59,9 @@ class Spots:
 
     def _fingerprints(self, texts: pa.Array) -> list:
         words = Words(texts, _FOLDING)
-        is_anchor, is_first = among(words.hashes, hash_words(self.anchors)), run_starts(words.owners)
-        position = np.arange(len(is_anchor))
-        gap = position - np.maximum.accumulate(position * (is_anchor | is_first))
-        spots = np.flatnonzero((gap == 0) | (gap > self.max_gap))
+        is_anchor = among(words.hashes, hash_words(self.anchors))
+        scarce = totals(is_anchor, words.bounds) * self.scarce_below < np.diff(words.bounds)
+        spots = np.flatnonzero(is_anchor | run_starts(words.owners) | scarce[words.owners])
 
         content, content_before = np.append(words.hashes[~is_anchor], np.uint64(0)), bounds_of(~is_anchor)
         text, hashes = words.owners[spots], words.hashes[spots]
@@ -90,6 +96,40 @@ def length_partition(length: Column, threshold: float) -> Column:
     return F.floor(F.log(F.greatest(length, F.lit(1))) / math.log(1.01 / threshold))
 
 
+def verdict(first: Column, second: Column, threshold: float) -> Column:
+    """Whether two signature sets match. They are compared only if their partitions, and then their lengths, allow."""
+    sizes = F.size(first), F.size(second)
+    partitions = [length_partition(size, threshold) for size in sizes]
+    share, united = as_fraction(threshold), F.size(F.array_union(first, second)).cast("long")
+    shorter, longer = F.least(*sizes).cast("long"), F.greatest(*sizes).cast("long")
+    steps = [
+        (F.abs(partitions[0] - partitions[1]) > 1, APART),
+        (shorter * share.denominator < longer * share.numerator, PRUNED),
+        ((shorter + longer - united) * share.denominator < united * share.numerator, UNLIKE),
+    ]
+    return first_match(steps, MATCH)
+
+
+def compare_texts(
+    rows: DataFrame, others: Mapping[str, ColumnOrName], threshold: float = 0.8, spots: Spots = Spots()
+) -> DataFrame:
+    """Add ``signatures`` and ``fingerprint`` of ``text``, and compare it with other texts of its row, in one pass.
+
+    Each name in ``others`` becomes a struct of that text's ``fingerprint``, the matcher's ``verdict`` and, for those
+    who want it of every pair, the exact ``likeness``. Null texts are empty, and two texts without words match.
+    """
+    marked = rows.withColumns({name: spots.of(text) for name, text in {**others, "signatures": "text"}.items()})
+    own = F.col("signatures")
+
+    def compared(other: Column) -> Column:
+        sets = own["signatures"], other["signatures"]
+        judged = [verdict(*sets, threshold).alias("verdict"), likeness(*sets).alias("likeness")]
+        return F.struct(other["fingerprint"].alias("fingerprint"), *judged)
+
+    added = {name: compared(F.col(name)) for name in others}
+    return marked.withColumns(added | {name: own[name] for name in ("signatures", "fingerprint")})
+
+
 def match_fingerprints(documents: DataFrame, threshold: float = 0.8, spots: Spots = Spots()) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_signatures`` and ``class_id``, the smallest id that matches reach.
 

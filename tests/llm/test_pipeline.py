@@ -1,5 +1,7 @@
 """The stages of the corpus pipeline, one after the other."""
 
+import pytest
+
 import corpus_pipeline
 from brokerbook.sources.scratch import materialize
 from tests.llm.support import assert_passed_through, documents_of, junk, labels_of, prose, with_clashing_columns
@@ -35,6 +37,34 @@ def test_every_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     assert_passed_through(mixed, *clashing)
 
 
+LONG = prose("long", 40_000)
+# A null, an empty and a very long text, a tie between ids 4 and 5, a repeated row, and a row that is mostly null.
+ODD_ROWS = [(1, None), (2, ""), (3, LONG), (5, prose(4)), (4, prose(4)), *[(6, prose(6))] * 2, (None, "a", None, None)]
+
+
+@pytest.mark.parametrize(
+    ("stage", "kept"),
+    [
+        (corpus_pipeline.filter_quality, [3, 4, 5, 6, 6, None]),
+        (corpus_pipeline.remove_lines, [1, 2, 3, 4, 6, 6, None]),
+        (corpus_pipeline.remove_near_duplicates, [1, 2, 3, 4, 6, None]),
+    ],
+)
+def test_a_filtering_stage_alone_on_odd_rows(spark, tmp_path, stage, kept):
+    labels_of(spark, []).write.parquet(str(tmp_path / "labels.parquet"))
+    texts = dict(row[:2] for row in ODD_ROWS)
+    found = bag(stage(spark, documents_of(spark, ODD_ROWS), str(tmp_path)), "doc_id", "text")
+    assert found == {(doc_id, texts[doc_id]): kept.count(doc_id) for doc_id in kept}
+
+
+def test_mixing_and_encoding_alone_on_odd_rows(spark):
+    documents = documents_of(spark, ODD_ROWS)
+    given, mixed = bag(documents), bag(corpus_pipeline.mix_sources(spark, documents, ""))
+    assert all(mixed[row] in (given[row], 2 * given[row]) for row in mixed) and LONG in {row[1] for row in mixed}
+    encoded = corpus_pipeline.encode(spark, documents, "").where("round_trip").selectExpr("doc_id", "n_tokens > 0")
+    assert bag(encoded) == bag(documents.selectExpr("doc_id", "(text != '') IS TRUE"))
+
+
 def test_empty_tables_give_an_empty_result(spark, tmp_path):
     documents_of(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     labels_of(spark, []).write.parquet(str(tmp_path / "labels.parquet"))

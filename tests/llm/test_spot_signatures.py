@@ -5,7 +5,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from brokerbook.llm.spot_signatures import Spots, fingerprint_documents, likeness, match_fingerprints
+from brokerbook.llm.neighbours import with_next_text
+from brokerbook.llm.spot_signatures import Spots, compare_texts, fingerprint_documents, likeness, match_fingerprints
 from brokerbook.sources.literals import literal_table
 from tests.llm.brute_force import jaccard, similar_pairs, smallest_reachable
 from tests.llm.support import ODD_TEXTS, assert_passed_through, documents_of, prose, with_clashing_columns
@@ -13,16 +14,16 @@ from tests.support import bag, by_key
 
 
 def plain_signatures(text, spots):
-    words, found, last_anchor = text.lower().replace(".", " ").split(), set(), 0
+    words, found = text.lower().replace(".", " ").split(), set()
+    scarce = sum(word in spots.anchors for word in words) * spots.scarce_below < len(words)
     for at, word in enumerate(words):
-        last_anchor = at if word in spots.anchors else last_anchor
-        if at == last_anchor or at - last_anchor > spots.max_gap:
+        if at == 0 or word in spots.anchors or scarce:
             content = [later for later in words[at + 1 :] if later not in spots.anchors]
             found.add((word, *content[spots.distance - 1 :: spots.distance][: spots.chain]))
     return found
 
 
-@pytest.mark.parametrize("spots", [Spots(), Spots(anchors=("the",), chain=3, distance=2, max_gap=12)])
+@pytest.mark.parametrize("spots", [Spots(), Spots(anchors=("the",), chain=3, distance=2)])
 def test_likeness_is_that_of_the_plain_signature_sets(spark, spots):
     text, listing = prose(1, 200), " ".join(f"item{n}" for n in range(60))
     pairs = [(text, text.upper()), (text, text[:900] + prose(2)), (text, prose(3)), (listing, listing[:300])]
@@ -34,6 +35,28 @@ def test_likeness_is_that_of_the_plain_signature_sets(spark, spots):
     assert found[0] == 1 and found[2] == 0 and min(found[1], found[3]) > 0.3
 
 
+def test_menus_do_not_hide_an_article_and_pairs_stop_at_the_first_filter_that_they_fail(spark):
+    def under_menu(site):
+        return " ".join(f"{site}{n}" for n in range(60)) + f"\n{prose(1, 150)}"
+
+    others = {"match": under_menu("b"), "unlike": prose(2, 150), "pruned": prose(1, 114), "apart": prose(1, 30)}
+    rows = [(name, under_menu("a"), text) for name, text in others.items()] + [("empty", None, "")]
+    table = with_clashing_columns(literal_table(spark, rows, "name string, text string, other string"), "signatures")
+    found = by_key(compare_texts(table, {"other": "other"}), "name", "other.verdict", "other.likeness")
+    assert [found[name][0] for name in (*others, "empty")] == [*others, "match"]
+    exact = [jaccard(*(plain_signatures(text, Spots()) for text in row[1:])) for row in rows[:-1]]
+    assert [found[name][1] for name in others] == pytest.approx(list(map(float, exact))) and exact[0] > 0.9
+
+
+def test_every_document_is_paired_with_the_next_and_the_last_with_the_first(spark):
+    ids = sorted(random.Random(1).sample(range(-5_000, 5_000), 700))
+    paired = with_next_text(documents_of(spark, [(doc_id, str(doc_id)) for doc_id in ids]).repartition(3))
+    assert by_key(paired, "doc_id", "next_text") == dict(zip(ids, map(str, ids[1:] + ids[:1])))
+    odd = with_next_text(documents_of(spark, [(1, "a"), (1, "a"), (2, "b"), (None, "c")]))
+    assert sorted(row.text + row.next_text for row in odd.collect()) == ["aa", "ab", "bc", "ca"]
+    assert with_next_text(documents_of(spark, [])).collect() == []
+
+
 def test_pairs_are_pruned_by_their_lengths(spark):
     rows = [(1, [], []), (2, [], [1]), (3, [1], [1, 2]), (4, [1], [1, 2, 3])]
     table = literal_table(spark, rows, "n int, one array<int>, other array<int>")
