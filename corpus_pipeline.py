@@ -1,8 +1,8 @@
 """From raw documents to token ids: filter, remove repeats, mix and encode.
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables. All but the last
-return the columns that they were given. Null ids, sources and languages, repeated rows and empty tables pass
-through every stage; the operators' docstrings say how.
+return the columns that they were given, whatever those are called. Every stage reads texts of any length whole,
+accepts null ids, sources and languages, and leaves an empty table empty.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brokerbook.llm import mixing
-from brokerbook.llm.bpe import decode_tokens, encode_texts
+from brokerbook.llm.bpe import encode_and_decode
 from brokerbook.llm.cotraining import fit_quality, score_quality
 from brokerbook.llm.documents import read_table
 from brokerbook.llm.line_dedup import remove_repeated_lines
@@ -25,13 +25,19 @@ from brokerbook.sources.scratch import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the co-trained classifier rejects. Texts without words always go; without labels, only they do."""
+    """Drop what the co-trained classifier rejects. Repeated rows stay or go together.
+
+    Texts without words, null ones included, always go; without labels, only they do.
+    """
     model = fit_quality(docs, read_table(spark, sf_dir, "labels"))
     return _restored(score_quality(_set_aside(docs, "text", "source", "lang"), model).where("kept"), docs)
 
 
 def remove_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that resemble an earlier one and update ``n_chars``. A document that loses all its words goes."""
+    """Remove lines that resemble an earlier one and update ``n_chars``. A document that loses all its words goes.
+
+    Of equal lines, that of the lowest id stays. Null and empty texts stay as they are, and so do repeated rows.
+    """
     cleaned = remove_repeated_lines(_set_aside(docs, "doc_id", "text", "n_chars"))
     untouched = F.size("removed_lines") == 0
     n_chars = F.when(untouched, F.col("n_chars")).otherwise(F.length("text"))
@@ -39,20 +45,28 @@ def remove_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group whose five-word shingles are at least 0.8 alike: that with the lowest id."""
+    """Keep one document of each group whose five-word shingles are at least 0.8 alike: that with the lowest id.
+
+    Null and empty texts are in no group and stay. A repeated row stays once.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document not at all, once or twice, so that every source comes near its share of the words."""
+    """Take each document not at all, once or twice, so that every source comes near its share of the words.
+
+    Null and empty texts add no words. Equal texts under different ids are drawn apart, and repeated rows alike.
+    """
     plan = mixing.plan_mix(mixing.measure(docs), mixing.cycling_weights(SOURCE_WEIGHTS), [MIX_BUDGET])
     return mixing.apply_mix(docs, plan, MIX_BUDGET)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per input row with its packed ``token_ids``, and whether they decode to its text (null: empty)."""
-    vocabulary = production_vocabulary()
-    decoded = decode_tokens(encode_texts(docs.select("doc_id", "lang", "source", "text"), vocabulary), vocabulary)
+    """One row per input row, repeated or not, with its packed ``token_ids`` and whether they decode to its text.
+
+    A null or empty text has no tokens.
+    """
+    decoded = encode_and_decode(docs.select("doc_id", "lang", "source", "text"), production_vocabulary())
     round_trip = (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip")
     return decoded.select("doc_id", "lang", "source", "n_tokens", "token_ids", round_trip)
 
