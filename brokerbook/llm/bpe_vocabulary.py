@@ -13,6 +13,12 @@ import pandas as pd
 # In a vocabulary file, these bytes stand for themselves, and the others for code points from 256 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _BYTE_OF_CODE_POINT = dict(enumerate((byte for byte in range(256) if byte not in _PRINTABLE), 256))
+_CODE_POINT_OF_BYTE = {byte: point for point, byte in _BYTE_OF_CODE_POINT.items()} | dict(zip(_PRINTABLE, _PRINTABLE))
+
+
+def as_entry(spelling: bytes) -> str:
+    """Bytes as a vocabulary file writes them."""
+    return spelling.decode("latin-1").translate(_CODE_POINT_OF_BYTE)
 
 
 class Vocabulary:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import cached_property
 from itertools import chain
 from pathlib import Path
@@ -11,11 +12,12 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tokenizers
 from sentencepiece import SentencePieceProcessor
 
 from brokerbook.llm.arrays import bounds_of, from_blobs, owners, to_lists, to_numpy
 from brokerbook.llm.bpe import ID_TYPE, TextEncoder
-from brokerbook.llm.bpe_vocabulary import Vocabulary
+from brokerbook.llm.bpe_vocabulary import Vocabulary, as_entry
 
 # The character that stands for a space in a SentencePiece vocabulary.
 SPACE_MARK = "▁"
@@ -41,7 +43,7 @@ class Tokens:
     def only(self, wanted: np.ndarray) -> Tokens:
         """The same texts, with no tokens for those that are not wanted."""
         kept = wanted[owners(self.bounds)]
-        return replace(self, ids=self.ids[kept], sizes=self.sizes[kept], bounds=bounds_of(np.diff(self.bounds) * wanted))
+        return Tokens(self.ids[kept], self.sizes[kept], bounds_of(np.diff(self.bounds) * wanted), self.faithful)
 
 
 class Tokenizer(ABC):
@@ -72,12 +74,23 @@ class ByteTokenizer(Tokenizer):
     def __init__(self, path: str | Path):
         vocabulary = Vocabulary(path)
         super().__init__(vocabulary.spellings())
-        self._encoder = TextEncoder(vocabulary, special_tokens=False)
+        self._encoder = _LibraryMerging(vocabulary, tokenizers.Tokenizer.from_file(str(path)).model)
 
     def _encode(self, texts: pa.Array, spaced: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         return from_blobs(self._encoder.encode(spaced), ID_TYPE)
 
 
+class _LibraryMerging(TextEncoder):
+    """Splits texts and remembers words as its base class does, but leaves new words to the library's faster model."""
+
+    def __init__(self, vocabulary: Vocabulary, model: tokenizers.models.BPE):
+        super().__init__(vocabulary, special_tokens=False)
+        self._model = model
+
+    def encode_words(self, words: Sequence[bytes]) -> list[list[int]]:
+        return [[token.id for token in self._model.tokenize(as_entry(word))] for word in words]
+
+
 class PieceTokenizer(Tokenizer):
     """A SentencePiece model that adds the leading space itself. The model travels with the task."""
 
