@@ -15,7 +15,7 @@ BLOCK_PRODUCTS = 1 << 16
 
 @dataclass(frozen=True)
 class Csr:
-    """Row ``i`` has the entries from ``starts[i]`` up to ``starts[i + 1]``, in ascending ``columns`` below ``width``."""
+    """Row ``i`` has the entries from ``starts[i]`` up to ``starts[i + 1]``, with their ``columns`` ascending."""
 
     starts: np.ndarray
     columns: np.ndarray

@@ -69,6 +69,14 @@ def test_without_documents_or_usable_labels_the_model_stays_untrained(spark):
         assert len(judge_documents(documents, model).collect()) == documents.count()
 
 
+def test_held_out_documents_are_judged_as_their_labels(spark, corpus_dir):
+    documents, labels = (read_table(spark, corpus_dir, name) for name in ("documents", "labels"))
+    model = fit_line_model(documents.where("doc_id % 2 = 0"), labels)
+    judged = judge_documents(documents.where("doc_id % 2 = 1"), model).where("NOT base_failed")
+    outcomes = bag(judged.join(labels, "doc_id"), "quality", "kept")
+    assert outcomes[0, True] + outcomes[1, False] <= 0.02 * outcomes.total()
+
+
 def test_the_query_counts_like_its_sql_and_agrees_with_the_labels(spark, corpus_dir):
     judged = queries.line_quality(spark, corpus_dir)
     counted = judged.select("doc_id", *COUNTS, "base_failed")
