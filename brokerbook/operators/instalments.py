@@ -61,7 +61,7 @@ def is_due(run_day: date) -> Column:
 
 
 def instalment_transactions(instalments: DataFrame, run_day: date, *kept: str) -> DataFrame:
-    """One transaction per due instalment, with its ``kept`` columns. It carries no premium, so its own amount is zero."""
+    """One transaction per due instalment, with its ``kept`` columns. It carries no premium, so its amount is zero."""
     by_kind = {SUBSIDY: decode("pay_type", SUBSIDY_EVENTS), LOAN: decode(F.sign("amount"), LOAN_EVENTS)}
     return instalments.where(is_due(run_day)).select(
         F.col("concept_code").alias("order_id"),

@@ -6,14 +6,15 @@ from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brokerbook.codes import ISSUE_CANCELLED, ISSUED
+from brokerbook.functions.logic import sum_or_zero
 from brokerbook.operators.keyed import lookup
 from brokerbook.operators.receipts.events import EVENT_RULES, is_movement
 from brokerbook.operators.receipts.state import RECEIPT_KEY
+from brokerbook.sources.literals import literal_table
 from brokerbook.sources.scratch import materialize
 
 FEATURES = ("payment_form", "split_flag", "receipt_type")
@@ -51,7 +52,13 @@ def score_receipts(receipts: DataFrame) -> DataFrame:
         return receipts.withColumn("risk", F.lit(UNINFORMED_RISK))
 
     encoder = CountVectorizer(inputCol="tokens", outputCol="features").fit(training)
-    model = LogisticRegression(weightCol="count", regParam=REGULARISATION, family="binomial")
-    scored = model.fit(encoder.transform(training)).transform(encoder.transform(cells))
-    risks = scored.groupBy(*FEATURES).agg(F.max(vector_to_array(F.col("probability"))[1]).alias("risk"))
+    regression = LogisticRegression(weightCol="count", regParam=REGULARISATION, family="binomial")
+    model = regression.fit(encoder.transform(training))
+
+    # The weights are applied by a join. The model itself holds the session, which tasks cannot be sent once a
+    # job has observed metrics in it.
+    weights = zip(encoder.vocabulary, model.coefficients.toArray().tolist())
+    present = cells.select(*FEATURES, F.explode("tokens").alias("token")).distinct()
+    weighted = lookup(present, literal_table(cells.sparkSession, weights, "token string, weight double"), ["token"])
+    risks = weighted.groupBy(*FEATURES).agg((1 / (1 + F.exp(-sum_or_zero("weight") - model.intercept))).alias("risk"))
     return lookup(receipts, risks, FEATURES, match_nulls=True)

@@ -7,7 +7,6 @@ nothing and finishes the rest.
 
 from __future__ import annotations
 
-import uuid
 from datetime import date
 from functools import partial
 from itertools import takewhile
