@@ -78,20 +78,27 @@ def stage_orders(load: Load) -> None:
 def stage_events(load: Load) -> None:
     """Book the files' events, release the collections that were waiting for them and park the rest.
 
-    Reloading an old file can change what later files release, so their events are booked again too.
+    Reloading an old file can change what later files release. Only those for which it does are booked again.
     """
     run, stored = load.run, load.run.slices(HISTORY)
     earlier = [batch for batch in stored if all(batch < loaded for loaded in load.batches)]
-    affected = [batch for batch in stored if batch not in earlier]
-    movements = run.read(HISTORY, affected).selectExpr(*events.EVENT_FIELDS)
-    run.replace(EVENTS, events.direct_outcomes(movements).where("event_code IS NOT NULL"), affected)
+    from_here = set(stored).difference(earlier)
+    unchanged = from_here.intersection(run.slices(EVENTS)).difference(run.written_slices(HISTORY))
+    released_before = run.read(EVENTS, unchanged).where("released_by IS NOT NULL") if unchanged else None
+    _book_direct_events(run, from_here - unchanged)
 
-    candidates = movements
+    candidates = run.read(HISTORY, from_here).selectExpr(*events.EVENT_FIELDS)
     if earlier:
-        candidates = movements.union(_parked_after(run, earlier).selectExpr(*events.EVENT_FIELDS))
+        candidates = candidates.union(_parked_after(run.start, earlier).selectExpr(*events.EVENT_FIELDS))
     early = materialize(events.release_collections(candidates))
-    run.append(EVENTS, early.where("event_code IS NOT NULL"), affected)
-    run.withdraw(FILE_OUTCOMES, affected)
+    released = early.where("event_code IS NOT NULL")
+    if unchanged:
+        differing = released.union(released_before).groupBy(*released.columns).count().where("count = 1")
+        rebooked = unchanged.intersection(row.batch for row in differing.select("batch").distinct().collect())
+        unchanged -= rebooked
+        if rebooked:
+            _book_direct_events(run, rebooked)
+    run.append(EVENTS, released.where(~F.col("batch").isin(*unchanged)), from_here - unchanged)
     run.overwrite(PARKED, early.where("event_code IS NULL"))
 
 
@@ -105,10 +112,9 @@ def update_states(load: Load) -> None:
         fill_buckets(run, STATES, state.latest_states(run.read(HISTORY)), run.read(HISTORY).count())
 
 
-LOADER = Loader(
-    "receipt_load", RECEIPTS, (store_quarantine, store_history, together(stage_orders, stage_events)), reloadable=True
-)
-INGEST = Loader("receipt_ingest", RECEIPTS, (store_quarantine, store_history), reloadable=True, part_of=LOADER)
+_store_lines = together(store_history, store_quarantine)
+LOADER = Loader("receipt_load", RECEIPTS, (_store_lines, together(stage_orders, stage_events)), reloadable=True)
+INGEST = Loader("receipt_ingest", RECEIPTS, (_store_lines,), reloadable=True, part_of=LOADER)
 
 
 def load_receipt_files(warehouse: Warehouse, inputs: Tables, file_name: str | None = None) -> list[Delivery]:
@@ -150,6 +156,12 @@ def _later_files_affected(run: Transaction, later: list[str], keys: DataFrame) -
     return sorted(row.batch for row in sharing.select("batch").distinct().collect())
 
 
+def _book_direct_events(run: Transaction, batches: set[str]) -> None:
+    """Start the files' events afresh with those that wait for nothing. They must then be staged again."""
+    run.replace(EVENTS, events.direct_outcomes(run.read(HISTORY, batches)).where("event_code IS NOT NULL"), batches)
+    run.withdraw(FILE_OUTCOMES, batches)
+
+
 def _parked_after(stored: Snapshot, batches: list[str]) -> DataFrame:
     """The collections that were still parked once these files, the oldest ones, had been booked."""
     if stored.slices(EVENTS) == batches:

@@ -6,13 +6,19 @@ from decimal import Decimal
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from brokerbook.jobs import receipt_transactions as job
 from brokerbook.jobs import receipts
 from brokerbook.jobs.loader import RUN_LEDGER
 from brokerbook.jobs.stage import TXN_KEY
 from brokerbook.operators.pairing import pair_rows
+from brokerbook.operators.receipts.attribution import describe_events, event_transactions, number_events
+from brokerbook.operators.receipts.events import movement_outcomes
+from brokerbook.operators.receipts.history import new_movements
 from brokerbook.sources.literals import literal_table
+from brokerbook.sources.scratch import materialize
+from brokerbook.sources.tables import Tables
 from brokerbook.streaming.feeds import RECEIPT_EVENTS
 from tests.samples import CLASSIFIERS, broker, receipt_line
 from tests.support import MANY_TASKS, bag, by_key, make_tables, settings, stopped_at_commit
@@ -124,6 +130,44 @@ def test_withdrawing_an_issue_moves_its_collection_and_a_late_file_takes_over_a_
     assert net == Decimal(205)
 
 
+def test_a_reload_books_again_only_the_files_whose_events_change(spark, warehouse):
+    lines = {
+        1: receipt_line("MVREC_01", (13, 12)),
+        2: receipt_line("MVREC_02", (13, 12), risk_code="2"),
+        3: receipt_line("MVREC_03", (15, 22), risk_code="2"),
+        4: receipt_line("MVREC_04", (15, 22)),
+    }
+    job.load_and_publish(warehouse, delivered(spark, lines))
+    receipts.load_receipt_files(warehouse, delivered(spark, lines | {1: lines[1] | {"risk_amount": "7"}}), "MVREC_01")
+    assert warehouse.snapshot().slices(receipts.FILE_OUTCOMES) == ["MVREC_02", "MVREC_03"]
+    booked = by_key(warehouse.read(receipts.EVENTS), "row_id", "released_by", "risk_amount")
+    assert booked == {1: (4, 7), 2: (3, 100), 3: (None, 100), 4: (None, 100)}
+
+
+def test_after_renumbered_and_edited_sample_files_the_calculator_holds_what_they_alone_give(
+    spark, warehouse, damaged_dir
+):
+    first = Tables(spark, str(damaged_dir))
+    # The second deliveries are made up: they lose, change and renumber lines.
+    edits = {"risk_amount": F.expr("if(row_id % 9 = 0, '7', risk_amount)"), "row_id": F.col("row_id") + 10**9}
+    second = first.replacing(receipt_feed=first.receipt_feed.where("row_id % 11 > 0").withColumns(edits))
+    job.load_and_publish(warehouse, first.replacing(receipt_feed=first.receipt_feed.where("row_id % 13 > 0")))
+    later = second.receipt_feed.withColumn("loaded_at", F.lit("2024-12-16").cast("timestamp_ntz"))
+    changes = job.correct_receipt_files(warehouse, second.replacing(receipt_feed=later))
+    assert set(bag(changes, "action")) >= {("ADDED",), ("RESTATED",), ("REVERSED",)}
+
+    held, shown = {}, ("order_id", "line_no", "event_code", "amount", "compensation_date", "broker_premium")
+    for row in job.PUBLISHED.read(warehouse.snapshot()).orderBy("publication").collect():
+        key = row.order_id, row.line_no, row.risk_code, row.subline[len(row.risk_code) + 1 :], row.position_name
+        assert (held.pop(key, None) is None) == (row.booking is None)
+        if row.booking != "REVERSAL":
+            held[key] = (row.position_name, *(row[name] for name in shown))
+    events = movement_outcomes(materialize(new_movements(second.receipt_feed))).where("event_code IS NOT NULL")
+    numbered = number_events(describe_events(events, first.classifiers))
+    fresh = event_transactions(numbered, first.portfolio, first.brokers)
+    assert Counter(held.values()) == bag(fresh.where("set_no IS NOT NULL"), "position_name", *shown)
+
+
 def test_pairing_takes_the_closest_key_first_and_uses_every_row_once(spark):
     chance = random.Random(1)
     old, new = ([(chance.choice([1, 1, 1, 2, 3, None]), chance.randrange(60)) for _ in range(n)] for n in (300, 260))
