@@ -31,6 +31,7 @@ def new_log_rows(run: Transaction, inputs: Tables, holders: list[Table]) -> Data
 
     log, added = inputs.events, None
     if path:
+        # Opened anew, so that Spark sees the files as they are now.
         log = Tables(run.spark, inputs.folder).events
         added, advanced = _read_on(log, unread, known)
         offsets += advanced

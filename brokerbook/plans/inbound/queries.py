@@ -12,6 +12,8 @@ from brokerbook.jobs.loader import RUN_LEDGER, register_deliveries, run_steps
 from brokerbook.operators.deliveries import BULK_POLICIES
 from brokerbook.operators.rows import stack
 from brokerbook.plans.common import RUN_DAY, after_job
+from brokerbook.sources.tables import Tables
+from brokerbook.sources.warehouse import Warehouse
 
 ARCHIVE_DAY = date(2024, 1, 30)
 ARCHIVED_DAYS = 7
@@ -52,8 +54,11 @@ def policyholder_merge_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def log_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """Archive the last week of the job log and give every row with the table that now holds it."""
-    stored = after_job(spark, folder, upkeep.archive_log, ARCHIVE_DAY, ARCHIVED_DAYS)
+    """Archive the last week of the job log twice, and give every row with the one table that now holds it."""
+    warehouse = Warehouse.scratch(spark)
+    for _ in range(2):
+        upkeep.archive_log(warehouse, Tables(spark, folder), ARCHIVE_DAY, ARCHIVED_DAYS)
+    stored = warehouse.snapshot()
     return stack(
         stored.read(table).select(F.lit(store).alias("store"), "event_id", "ts", "user_id", "event_type")
         for store, table in (("history", upkeep.LOG_HISTORY), ("live", upkeep.LIVE_LOG))

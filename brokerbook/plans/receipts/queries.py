@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from brokerbook.jobs import receipt_transactions, receipts
-from brokerbook.jobs.loader import run_steps
+from brokerbook.jobs.loader import RUN_LEDGER, run_steps
 from brokerbook.operators.deliveries import RECEIPTS
 from brokerbook.operators.products import PRODUCT_COLUMNS
 from brokerbook.operators.receipts import attribution, cancellation, events, reports, state
@@ -61,6 +61,12 @@ def receipt_file_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return reports.reconcile_files(Tables(spark, folder).receipt_feed)
 
 
+def receipt_load_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines that each file's load rejected, dropped and wrote, as the load itself counted and stored them."""
+    runs = after_job(spark, folder, receipts.INGEST.load).read(RUN_LEDGER)
+    return runs.select("batch", "line_count", "rejected", "repeated", "already_seen", "written")
+
+
 def product_resolution(spark: SparkSession, folder: str) -> DataFrame:
     """The product, business unit and default rates of every raw line, valid or not."""
     inputs = Tables(spark, folder)
