@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from datetime import date
 from functools import partial
-from itertools import takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +18,7 @@ from brokerbook.jobs import intake, landing
 from brokerbook.jobs.loader import FAILED, RUN_LEDGER
 from brokerbook.operators.deliveries import SOURCE_TABLES
 from brokerbook.operators.keyed import without
+from brokerbook.operators.rows import stack
 from brokerbook.session import side_by_side
 from brokerbook.sources.delimited import Dialect
 from brokerbook.sources.filesystem import FileSystem
@@ -45,10 +45,9 @@ def watch_inbox(
 ) -> StreamingQuery:
     """Run every file that arrives through its whole loader, resuming where the last stream stopped.
 
-    Spark knows a file by its path, so one that comes again needs a new ``loaded_at=`` folder; it then runs as its
-    next revision. A failed file is recorded as such, and its error ends the stream. With an ``interval`` the stream
-    keeps watching; without one it ends when it has caught up. The portfolio is backed up under ``run_day``, by
-    default the day of each micro-batch.
+    A file that comes again runs as its next revision. A failed file is recorded as such, and its error ends the
+    stream. With an ``interval`` the stream keeps watching; without one it ends when it has caught up. The portfolio
+    is backed up under ``run_day``, by default the day of each micro-batch.
     """
     spark = warehouse.spark
 
@@ -56,13 +55,17 @@ def watch_inbox(
         with scratch_scope(spark):
             _land(warehouse, inbox, lines)
             stored = warehouse.snapshot()
-            feeds = landing.with_landed_feeds(stored, inputs, dialect, numbered=numbered, batches=_waiting(stored))
+            if not (batches := _waiting(stored)) and stored.has(RUN_LEDGER):
+                return
+            feeds = landing.with_landed_feeds(stored, inputs, dialect, numbered=numbered, batches=batches)
             parsed = side_by_side(spark, *(partial(materialize, feeds.read(name)) for name in SOURCE_TABLES))
             waiting = inputs.replacing(**dict(zip(SOURCE_TABLES, parsed)))
             intake.load_all_files(warehouse, waiting, run_day or date.today(), files_per_commit)
 
+    # A source that always advances, but adds no line, makes every trigger look for files replaced in place.
+    ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1).where("value < 0").select()
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = inbox.stream().writeStream.foreachBatch(load).trigger(**trigger)
+    writer = stack([inbox.stream(), ticks]).writeStream.foreachBatch(load).trigger(**trigger)
     return writer.start(checkpointLocation=f"{warehouse.root}/_streams/inbox")
 
 
@@ -84,15 +87,15 @@ def deliver_text(inbox: Inbox, source_table: str, lines: DataFrame) -> None:
 
 
 def _land(warehouse: Warehouse, inbox: Inbox, lines: DataFrame) -> None:
-    """Land the files that the lines come from, and the empty ones whose turn it is, which no line tells of."""
+    """Land the files that the lines come from, and those that a file source misses: empty or replaced ones."""
     read, listed = {row.uri for row in lines.select("uri").distinct().collect()}, inbox.files()
     if lost := read.difference(file.uri for file in listed):
         raise FileNotFoundError(f"no longer in the inbox: {sorted(lost)}")
     with warehouse.transaction() as run:
         new = landing.unlanded(run, listed)
-        incomplete = {landing.delivery_key(file) for file in new if file.size and file.uri not in read}
-        in_turn = set(takewhile(lambda file: landing.delivery_key(file) not in incomplete, new))
-        landing.store_lines(run, [file for file in new if file.uri in read or file in in_turn], lines)
+        if missed := [file for file in new if file.uri not in read]:
+            lines = lines.union(inbox.lines(missed))
+        landing.store_lines(run, new, lines)
 
 
 def _waiting(stored: Snapshot) -> list[str]:
