@@ -23,17 +23,33 @@ LESSONS = [
 ]
 
 
+def plain_profile(text):
+    letters, plain = Space(256, width=1), re.sub(r"\W+", " ", f" {text.lower()} ")
+    vector_of = {letter: np.unpackbits(letters._letter_bits(np.array([ord(letter)]))) * -2.0 + 1 for letter in plain}
+    return sum(
+        round(2 * count**0.5) * np.roll(vector_of[a], 16) * np.roll(vector_of[b], 8) * vector_of[c]
+        for (a, b, c), count in Counter(zip(plain, plain[1:], plain[2:])).items()
+    )
+
+
 def test_a_profile_is_the_sum_of_its_bound_and_rotated_letters():
-    space, letters = Space(256), Space(256, width=1)
     texts = ["Ab, ab; abc!", "é"]
-    vector_of = {letter: np.unpackbits(letters._letter_bits(np.array([ord(letter)]))) * -2.0 + 1 for letter in " abcé"}
-    for text, profile in zip(texts, space.bundle(texts, np.arange(2), 2)):
-        plain = re.sub(r"\W+", " ", f" {text.lower()} ")
-        expected = sum(
-            round(2 * count**0.5) * np.roll(vector_of[a], 16) * np.roll(vector_of[b], 8) * vector_of[c]
-            for (a, b, c), count in Counter(zip(plain, plain[1:], plain[2:])).items()
-        )
-        assert np.array_equal(profile, expected)
+    assert np.array_equal(Space(256).bundle(texts, np.arange(2), 2), list(map(plain_profile, texts)))
+
+
+def test_predictions_are_the_nearest_plain_prototypes(spark):
+    lessons = [*LESSONS[:4], (8, "children play", "en"), (9, LESSONS[1][1], "de-twin")]
+    summed = {lang: sum(plain_profile(text) for _, text, own in lessons if own == lang) for _, _, lang in lessons}
+
+    def nearest(text):
+        profile = plain_profile(text)
+        cosines = {lang: profile @ own / np.sqrt((profile @ profile) * (own @ own)) for lang, own in summed.items()}
+        return max(sorted(cosines), key=cosines.get), pytest.approx(max(0, *cosines.values()))
+
+    words = " ".join(text for _, text, _ in LESSONS[:4]).split()
+    texts = {" ".join(words[at : at + 3]) for at in range(len(words))}
+    found = identify_language(documents_of(spark, texts), fit_prototypes(documents_of(spark, lessons), Space(256)))
+    assert by_key(found, "text", "lang_pred", "score") == {text: nearest(text) for text in texts}
 
 
 def test_languages_in_any_script_and_texts_without_letters(spark):
