@@ -1,13 +1,19 @@
 """Fixtures shared by all tests."""
 
+import inspect
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
 from brokerbook.session import build_session
+from brokerbook.sources.filesystem import FileSystem
+from brokerbook.sources.scratch import shared_folder
 from brokerbook.sources.warehouse import Warehouse
 from tests.damage import write_damaged_copy
+from tests.support import publish_unless_stopped
 
 SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
@@ -15,13 +21,16 @@ SETTINGS = {
     # Tests run much code on few rows, for which the JVM's quick compiler alone is fastest.
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
 }
+OUTCOME = pytest.StashKey[Future]()
 
 
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[*]", SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
-    return session
+    shared_folder(session)
+    with patch.object(FileSystem, "publish", publish_unless_stopped):
+        yield session
 
 
 @pytest.fixture(scope="session")
@@ -43,3 +52,30 @@ def damaged_dir(data_dir, tmp_path_factory):
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem):
+    """Run a module's ``side_by_side`` tests together when the first is due, as one small job leaves most cores idle."""
+    if not _runs_side_by_side(pyfuncitem):
+        return None
+    if OUTCOME not in pyfuncitem.stash:
+        with ThreadPoolExecutor(4) as threads:
+            for item in filter(_runs_side_by_side, pyfuncitem.session.items):
+                if item.path == pyfuncitem.path:
+                    item.stash[OUTCOME] = threads.submit(item.obj, **_arguments(item, pyfuncitem._request))
+    pyfuncitem.stash[OUTCOME].result()
+    return True
+
+
+def _runs_side_by_side(item):
+    return item.get_closest_marker("side_by_side") and not item.get_closest_marker("alone")
+
+
+def _arguments(item, request):
+    """A test's parameters, its own folder and warehouse, and the fixtures that it shares with the others."""
+    folder = request.getfixturevalue("tmp_path_factory").mktemp("side_by_side")
+    own = {"tmp_path": folder, "warehouse": Warehouse(request.getfixturevalue("spark"), str(folder / "warehouse"))}
+    own |= item.callspec.params if hasattr(item, "callspec") else {}
+    names = inspect.signature(item.obj).parameters
+    return {name: own[name] if name in own else request.getfixturevalue(name) for name in names}

@@ -4,7 +4,6 @@ from collections import Counter
 from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
-from unittest.mock import patch
 
 import duckdb
 import pytest
@@ -102,16 +101,26 @@ class Stopped(BaseException):
     """Stands for the process being killed, which no error handler sees."""
 
 
-@contextmanager
-def stopped_at_commit(number=1):
-    """Expect the block to be killed just before its n-th commit, when all that commit's files are written."""
-    publish, commits = FileSystem.publish, []
+# For the folder of each warehouse whose job is to be stopped, how many more commits it may make.
+_COMMITS_LEFT = {}
+_PUBLISH = FileSystem.publish
+
 
-    def stop_or_publish(files, draft, path):
-        commits.append(path)
-        if len(commits) >= number:
+def publish_unless_stopped(files, draft, path):
+    """Stands in for ``FileSystem.publish`` throughout the tests."""
+    if (root := path.partition("/_commits/")[0]) in _COMMITS_LEFT:
+        if not _COMMITS_LEFT[root]:
             raise Stopped
-        publish(files, draft, path)
+        _COMMITS_LEFT[root] -= 1
+    _PUBLISH(files, draft, path)
 
-    with patch.object(FileSystem, "publish", stop_or_publish), pytest.raises(Stopped):
-        yield
+
+@contextmanager
+def stopped_at_commit(warehouse, number=1):
+    """Expect the block to be killed just before its n-th commit, when all that commit's files are written."""
+    _COMMITS_LEFT[warehouse.root] = number - 1
+    try:
+        with pytest.raises(Stopped):
+            yield
+    finally:
+        del _COMMITS_LEFT[warehouse.root]

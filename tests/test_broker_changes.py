@@ -1,5 +1,7 @@
 """The broker audit finds each booked broker that the portfolio contradicts, and the request that corrects it."""
 
+import pytest
+
 from brokerbook.operators.portfolio.broker_changes import broker_changes
 from brokerbook.operators.rows import stack
 from brokerbook.plans.catalog import sql_for
@@ -9,6 +11,8 @@ from brokerbook.session import side_by_side
 from tests.samples import credit, txn
 from tests.support import assert_equals_sql, bag, make_tables, open_database
 
+pytestmark = pytest.mark.side_by_side
+
 
 def booked(**shares):
     return [{"position_name": name, "broker_share": share} for name, share in shares.items()]

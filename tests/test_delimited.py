@@ -72,7 +72,7 @@ def test_landing_a_file_again_replaces_its_rows_and_no_others(warehouse, tmp_pat
     def land(path):
         return land_delimited(warehouse, str(path), tables.name, "a int, b string, c string", ";", '"', "ISO-8859-1")
 
-    with stopped_at_commit():
+    with stopped_at_commit(warehouse):
         land(inbox)
     assert land(inbox) == land(inbox) == ["first+1.txt", "second.txt"]
     stamped = warehouse.read(tables.rows).where("loaded_by != '' AND loaded_at IS NOT NULL")

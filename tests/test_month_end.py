@@ -14,6 +14,8 @@ from brokerbook.sources.tables import Tables
 from tests.samples import CLASSIFIERS, broker, classifier, credit, payment_chain, txn
 from tests.support import MANY_TASKS, bag, by_key, make_tables, settings, stopped_at_commit
 
+pytestmark = pytest.mark.side_by_side
+
 TODAY = date(2024, 12, 16)
 
 
@@ -59,6 +61,7 @@ def test_the_principal_broker_keeps_the_premium(spark, rates, channels, single_w
     assert by_key(allocated, "credit_id", "issued_premium", "issued_commission") == expected
 
 
+@pytest.mark.alone
 def test_return_files_hold_the_records_in_order_across_part_files(spark, warehouse, data_dir):
     with settings(spark, MANY_TASKS):
         periods = returns.write_returns(warehouse, Tables(spark, str(data_dir / "sf0.01")))
@@ -127,7 +130,7 @@ def test_rewriting_one_return_leaves_the_other_periods_and_reports_what_does_not
     credits = [credit(), credit(period_code="202402", rate="0.125")]
     returns.write_returns(warehouse, book(spark, credits))
     too_wide = book(spark, credits, [txn(movement_no="12345")])
-    with stopped_at_commit():
+    with stopped_at_commit(warehouse):
         returns.write_returns(warehouse, too_wide, "202401")
     returns.write_returns(warehouse, too_wide, "202401")
 
@@ -145,7 +148,7 @@ def test_every_posting_is_exported_exactly_once(spark, warehouse):
     credits = [credit(amount="10.005"), credit(run_no=2), credit(txn_id=2, run_no=2, position_id=2, amount="-1")]
     txns = [txn(), txn(subline="2")]
     incomplete = book(spark, credits, txns, [broker(1), broker(2, tax_id=None)])
-    with stopped_at_commit(2):
+    with stopped_at_commit(warehouse, 2):
         ledger.post_and_export(warehouse, incomplete, "202401", 1)
     assert by_key(warehouse.read(ledger.POSTINGS), "credit_id", "state") == {1: "PENDIENTE"}
     assert len(ledger.post_and_export(warehouse, incomplete)) == 1
@@ -179,7 +182,7 @@ def test_invoice_numbers_continue_across_runs_stops_and_years(spark, warehouse):
     ]
     inputs = book(spark, [credit(measurement_id=24, amount=70)], brokers=brokers, payments=payments)
     invoicing.run_invoicing(warehouse, inputs, TODAY, "202401", update_orders=True)
-    with stopped_at_commit():
+    with stopped_at_commit(warehouse):
         invoicing.run_invoicing(warehouse, inputs, TODAY, "202402")
     invoicing.run_invoicing(warehouse, inputs, TODAY, "202402")
     invoicing.run_invoicing(warehouse, inputs, date(2025, 2, 1))
@@ -208,7 +211,7 @@ def test_invoice_numbers_continue_across_runs_stops_and_years(spark, warehouse):
 
 def test_a_restarted_close_finishes_the_missing_outputs_and_repeats_none(spark, warehouse):
     inputs = book(spark, [credit()], payments=[payment_chain(10)])
-    with stopped_at_commit(3):
+    with stopped_at_commit(warehouse, 3):
         month_end.close_periods(warehouse, inputs, TODAY)
     month_end.close_periods(warehouse, inputs, TODAY)
     finished = warehouse.snapshot()

@@ -9,6 +9,8 @@ from brokerbook.operators.receipts.cancellation import FEATURES, score_receipts
 from brokerbook.plans.catalog import named_queries, sql_for
 from tests.support import assert_equals_sql, bag, frame, open_database
 
+pytestmark = pytest.mark.side_by_side
+
 RECEIPTS = "payment_form int, split_flag string, receipt_type int, is_training boolean, cancelled boolean"
 
 

@@ -21,6 +21,8 @@ from brokerbook.sources.tables import Tables
 from tests.naive_portfolio import RATES, apply_credit, apply_surety
 from tests.support import MANY_TASKS, bag, dicts, frame, settings
 
+pytestmark = pytest.mark.side_by_side
+
 SHARED = """
     row_id bigint, batch string, state string, movement_type int, policy_no string, product_id string,
     position_name string, effect_date date, expiry_date date, premium decimal(18,3), holder_tax_id string
@@ -72,6 +74,7 @@ def crowded_book(spark, seed, line, schema, policies, bonds, expiries):
     return frame(spark, SCHEMAS["portfolio"], stored + stored[:30]), frame(spark, schema, movements)
 
 
+@pytest.mark.alone
 @pytest.mark.parametrize(
     ("seed", "policies", "expiries", "busy_above"),
     [(1, 1, 4, 256), (2, 40, 4, 256), (3, 150, 9, 256), (1, 1, 4, 9_999), (2, 40, 4, 28), (3, 150, 9, 0)],
@@ -83,6 +86,7 @@ def test_credit_merge_equals_one_by_one(spark, seed, policies, expiries, busy_ab
     assert merged == as_bag(apply_credit(dicts(stored), dicts(movements)), CREDIT_COLUMNS)
 
 
+@pytest.mark.alone
 @pytest.mark.parametrize(
     ("seed", "policies", "bonds", "expiries", "block_size"),
     [(1, 1, 80, 400, 16), (2, 25, 3, 4, 65_536), (3, 25, 3, 30, 100), (4, 60, 2, 6, 1), (5, 8, 12, 1000, 65_536)],
@@ -95,6 +99,7 @@ def test_surety_merge_equals_one_by_one(spark, seed, policies, bonds, expiries,
     assert merged == as_bag(apply_surety(dicts(stored), dicts(movements)), SURETY_COLUMNS)
 
 
+@pytest.mark.alone
 @pytest.mark.parametrize("query", [queries.credit_portfolio_load, queries.surety_portfolio_load])
 def test_ordinary_covers_need_no_python_worker(spark, data_dir, query):
     with patch.object(type(spark.range(0)), "mapInArrow", side_effect=AssertionError):
@@ -113,6 +118,7 @@ def test_a_policy_with_a_third_of_all_movements_completes(spark):
     assert bag(merged.selectExpr("policy_no = '0'")) == {(True,): 10_000, (False,): 40_000}
 
 
+@pytest.mark.alone
 @pytest.mark.parametrize("kind", [CreditPolicy, Bond])
 def test_the_time_for_one_busy_cover_grows_about_in_proportion(kind):
     def seconds(count):

@@ -23,6 +23,8 @@ from brokerbook.streaming.feeds import RECEIPT_EVENTS
 from tests.samples import CLASSIFIERS, broker, receipt_line
 from tests.support import MANY_TASKS, bag, by_key, make_tables, settings, stopped_at_commit
 
+pytestmark = pytest.mark.side_by_side
+
 TERM = {"business_line": "CREDITO", "start_date": "2024-01-01", "end_date": "2024-12-31", "active": 1}
 SHARED = [
     TERM | {"policy_no": "00000001", "position_name": name, "share_pct": share}
@@ -67,9 +69,9 @@ def test_a_reload_before_publishing_lets_no_stale_amount_out(spark, warehouse):
 def test_sent_transactions_are_corrected_once_under_their_own_key_and_brokers(spark, warehouse):
     job.load_and_publish(warehouse, delivered(spark, {1: levy(1, 10), 2: levy(2, 20), 3: levy(3, 30)}))
     second = delivered(spark, {11: levy(4, 40), 12: levy(2, 25), 13: levy(1, 10)}, TAKEN_OVER)
-    with stopped_at_commit(2):
+    with stopped_at_commit(warehouse, 2):
         job.correct_receipt_files(warehouse, second, "MVREC_01")
-    with stopped_at_commit(2):
+    with stopped_at_commit(warehouse, 2):
         job.correct_receipt_files(warehouse, second)
     assert job.correct_receipt_files(warehouse, second, "MVREC_01").collect() == []
 
@@ -168,6 +170,7 @@ def test_after_renumbered_and_edited_sample_files_the_calculator_holds_what_they
     assert Counter(held.values()) == bag(fresh.where("set_no IS NOT NULL"), "position_name", *shown)
 
 
+@pytest.mark.alone
 def test_pairing_takes_the_closest_key_first_and_uses_every_row_once(spark):
     chance = random.Random(1)
     old, new = ([(chance.choice([1, 1, 1, 2, 3, None]), chance.randrange(60)) for _ in range(n)] for n in (300, 260))

@@ -13,6 +13,8 @@ from brokerbook.operators.receipts.state import with_receipt_product
 from tests.samples import CLASSIFIERS, classifier, receipt_line
 from tests.support import bag, by_key, make_tables, stopped_at_commit
 
+pytestmark = pytest.mark.side_by_side
+
 EARLY, RELEASING = (13, 12), (15, 22)
 
 # Line 1 waits for line 4, line 3 repeats line 2, line 5 is invalid and line 6 comes after the last issue.
@@ -96,7 +98,7 @@ def test_files_loaded_one_at_a_time_with_a_stop_and_reloads(spark, warehouse):
     receipts.load_receipt_files(warehouse, inputs, "MVREC_01")
     assert outcomes(warehouse) == {1: ("MVREC_01", None, None), 2: OUTCOMES[2]}
 
-    with stopped_at_commit():
+    with stopped_at_commit(warehouse):
         receipts.load_receipt_files(warehouse, inputs)
     assert [batch for batch, _ in receipts.load_receipt_files(warehouse, inputs)] == ["MVREC_02", "MVREC_03"]
     assert receipts.load_receipt_files(warehouse, inputs) == []

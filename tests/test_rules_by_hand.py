@@ -1,9 +1,13 @@
 """Lookup, risk, payment and vendor rules on hand-worked rows, including branches that the samples never reach."""
 
+import pytest
+
 from brokerbook.operators import classifiers, payments, transactions, vendors
 from tests.samples import CLASSIFIERS, broker, classifier, credit, payment_chain, txn
 from tests.support import bag, by_key, make_tables
 
+pytestmark = pytest.mark.side_by_side
+
 
 def test_currencies_are_completed_from_the_lowest_live_classifier(spark):
     catalogue = [

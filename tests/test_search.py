@@ -18,6 +18,8 @@ from brokerbook.operators.search import (
 from tests.samples import broker
 from tests.support import MANY_TASKS, bag, by_key, frame, make_tables, settings
 
+pytestmark = pytest.mark.side_by_side
+
 TERM = {"start_date": "2024-01-01", "end_date": "2200-01-01"}
 BROKERS = [
     broker(1, manager="Mar Ríos", surname="CORREDURÍA 100%", plans=[TERM | {"business_line": "CREDITO"}, None]),
@@ -51,6 +53,7 @@ def test_portfolio_filters(spark):
     assert by_key(found, "search_name", "policy_no") == {"text": "1", "bond": "2", "direct first": "1", "scoped": "2"}
 
 
+@pytest.mark.alone
 def test_identical_rows_fill_pages_without_gaps(spark):
     inputs = make_tables(spark, portfolio=[{"policy_no": "1"}] * 1700, brokers=[])
     with settings(spark, MANY_TASKS):

@@ -12,6 +12,8 @@ from brokerbook.sources.tables import Tables
 from brokerbook.sources.warehouse import Snapshot
 from tests.support import bag, make_tables, stopped_at_commit
 
+pytestmark = pytest.mark.side_by_side
+
 
 @pytest.mark.parametrize(
     ("retention", "run_day", "oldest"),
@@ -40,7 +42,7 @@ def test_a_day_gets_one_whole_copy_and_expired_copies_stay_until_retired(spark,
     def back_up(day):
         return upkeep.back_up(warehouse, inputs, "portfolio", day, Retention(1, "days"))
 
-    with stopped_at_commit():
+    with stopped_at_commit(warehouse):
         back_up(first)
     assert [back_up(day) for day in (first, first, second, third)] == [[], [], [], [first]]
     copies = upkeep.backups_of("portfolio")
@@ -54,7 +56,7 @@ def test_a_day_gets_one_whole_copy_and_expired_copies_stay_until_retired(spark,
 def test_the_log_archive_loses_and_doubles_no_row(spark, warehouse, recent, moved):
     boundary = {"event_id": 2, "ts": "2024-01-23T00:00:00"}
     inputs = make_tables(spark, events=[{"ts": "2024-01-22T23:59:59.999999"}, boundary, {"ts": None}, boundary])
-    with stopped_at_commit():
+    with stopped_at_commit(warehouse):
         upkeep.archive_log(warehouse, inputs, date(2024, 1, 30), 7, recent=recent)
     for _ in range(2):
         upkeep.archive_log(warehouse, inputs, date(2024, 1, 30), 7, recent=recent)
@@ -68,6 +70,7 @@ def test_the_log_archive_loses_and_doubles_no_row(spark, warehouse, recent, move
     assert bag(warehouse.read(upkeep.LIVE_LOG)) == bag(live) + bag(live)
 
 
+@pytest.mark.alone
 def test_a_growing_log_is_archived_without_reading_the_history_and_a_rewritten_one_still_exactly(
     spark, warehouse, tmp_path
 ):
@@ -90,7 +93,7 @@ def test_a_growing_log_is_archived_without_reading_the_history_and_a_rewritten_o
     assert not reads_history("job log")
     write("job log", "b", [3, 3, 4])
     write("job log", "c", [1, 5])
-    with stopped_at_commit():
+    with stopped_at_commit(warehouse):
         reads_history("job log")
     assert not reads_history("job log") and not reads_history("job log")
 

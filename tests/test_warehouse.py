@@ -78,7 +78,7 @@ def test_a_failing_write_commits_nothing(warehouse, rows):
 def test_a_stop_leaves_the_old_content_and_lists_the_abandoned_folder(warehouse, rows):
     with warehouse.transaction() as run:
         run.overwrite(SECOND, rows(a=1))
-    with stopped_at_commit(), warehouse.transaction() as run:
+    with stopped_at_commit(warehouse), warehouse.transaction() as run:
         run.overwrite(SECOND, rows(a=2))
     assert set(bag(warehouse.read(SECOND))) == {("a", 1)}
     [abandoned] = warehouse.unused_folders()
