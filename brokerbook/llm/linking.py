@@ -3,7 +3,8 @@
 A group is cut into blocks of a bounded size. A task compares the members of one block as a matrix and returns
 one link per member, to the root of its connected part. A few pilots of the group sit in every block, so a group of
 millions of near copies is joined into one core in linear time. The members left outside the core, the strays, are
-then compared with all blocks in tiles, so no connection is lost.
+then compared with all blocks in tiles, so no connection is lost. That is quadratic for a scattered group, one with
+many strays, so the caller can name a better way for those.
 """
 
 from __future__ import annotations
@@ -19,13 +20,16 @@ from pyspark.sql import functions as F
 
 from brokerbook.llm.arrays import bounds_of, owners, run_starts, to_numpy
 from brokerbook.llm.batches import Columns, map_partitions, whole_groups
-from brokerbook.llm.documents import compacted
+from brokerbook.llm.documents import compacted, compacting
 from brokerbook.operators.keyed import broadcast_if_few, last_per_key, lookup
+from brokerbook.operators.rows import stack
 from brokerbook.sources.scratch import Keep
 
 BLOCK_MEMBERS = 512
 BLOCK_BYTES = 1 << 23
 PILOTS = 8
+# A group is scattered if its strays fill more blocks than this.
+STRAY_BLOCKS = 2
 
 _ELEMENTS_AT_ONCE = 4096
 
@@ -49,12 +53,18 @@ def shared_groups(entries: DataFrame, keep: Keep) -> DataFrame:
 
 
 def link_groups(
-    members: DataFrame, payloads: DataFrame, similar: Similar, keep: Keep, block_members: int = BLOCK_MEMBERS
+    members: DataFrame,
+    payloads: DataFrame,
+    similar: Similar,
+    keep: Keep,
+    block_members: int = BLOCK_MEMBERS,
+    link_scattered: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Links (``node``, ``root``) that connect exactly the nodes which a chain of similar group mates connects.
 
     ``members`` has ``group``, ``node`` and the size of the node's payload in ``bytes``. ``payloads`` has one
-    ``payload`` per ``node``.
+    ``payload`` per ``node``. ``link_scattered``, if given, takes the stored members of the scattered groups and
+    answers for their links.
     """
     members = keep(members)
     placed = lookup(members, _blocks_needed(members, block_members), ["group"], "inner")
@@ -64,10 +74,19 @@ def link_groups(
     seated = placed.select("group", "node", "pilot", seat).withColumns({"left": F.lit(True), "right": F.lit(True)})
     found = keep(_compare_tiles(seated.withColumn("tile", F.xxhash64("group", "seat")), payloads, similar, _roots))
     split = placed.where("blocks > 1").select("group", "node", "bytes")
+    links = [found]
     if count := split.count():
-        tiles = _crossed_tiles(keep(compacted(_strays(split, found), count)), split, block_members)
-        found = found.union(_compare_tiles(tiles, payloads, similar, _roots))
-    return found.select("node", "root")
+        keep_members = compacting(keep, count)
+        strays = keep_members(_strays(split, found))
+        if link_scattered:
+            needed = _blocks_needed(strays, block_members)
+            scattered = keep_members(needed.where(F.col("blocks") > STRAY_BLOCKS).select("group"))
+            if not scattered.isEmpty():
+                links.append(link_scattered(keep_members(split.join(scattered, "group", "left_semi"))))
+                strays = strays.join(scattered, "group", "left_anti")
+        if not strays.isEmpty():
+            links.append(_compare_tiles(_crossed_tiles(strays, split, block_members), payloads, similar, _roots))
+    return stack(part.select("node", "root") for part in links)
 
 
 def with_lower_mate(probes: DataFrame, members: DataFrame, payloads: DataFrame, similar: Similar) -> DataFrame:

@@ -7,7 +7,9 @@
 4. Only the texts in clusters are read again. Within each cluster, links are confirmed on the full sets.
 5. Large-star and small-star turn the links into components.
 
-No bucket is capped and no step lists the pairs of a group; see ``linking``.
+No bucket is capped and no step lists the pairs of a group; see ``linking``. Pages of one template fill large buckets
+without matching each other. Such a bucket joins a cluster whole, and the cluster is split again by its rarest
+shingles (``rare_prefixes``), which loses no link.
 """
 
 from __future__ import annotations
@@ -28,6 +30,7 @@ from brokerbook.llm.batches import computed, with_fields
 from brokerbook.llm.components import connected_components
 from brokerbook.llm.documents import attach, fetch, identity
 from brokerbook.llm.linking import BLOCK_MEMBERS, as_fraction, jaccard_at_least, link_groups, shared_groups
+from brokerbook.llm.rare_prefixes import narrowed_groups
 from brokerbook.llm.words import Words, folding, hash_windows
 from brokerbook.operators.keyed import broadcast_if_few, first_per_key, lookup
 from brokerbook.sources.scratch import Keep, materialize, work_area
@@ -153,7 +156,11 @@ def _likely_links(sets: DataFrame, minhash: MinHash, keep: Keep) -> DataFrame:
     members = shared_groups(sets.select(F.explode("bands").alias("group"), "node"), keep)
     members = members.withColumn("bytes", F.lit(minhash.bands * minhash.rows))
     signatures = sets.select("node", F.col("signature").alias("payload"))
-    return link_groups(members, signatures, agree, keep, minhash.block_members)
+    return link_groups(members, signatures, agree, keep, minhash.block_members, _link_all)
+
+
+def _link_all(members: DataFrame) -> DataFrame:
+    return lookup(members, members.groupBy("group").agg(F.min("node").alias("root")), ["group"], "inner")
 
 
 def _confirmed_links(texts: DataFrame, clustered: DataFrame, minhash: MinHash, keep: Keep) -> DataFrame:
@@ -164,5 +171,11 @@ def _confirmed_links(texts: DataFrame, clustered: DataFrame, minhash: MinHash, k
     fetched = fetch(texts, broadcast_if_few(wanted), list(identity())).select("node", "text").dropDuplicates(["node"])
     shingles = keep(with_fields(fetched, computed(full_sets, "payload array<long>", "text")).drop("text"))
     members = wanted.selectExpr("component AS group", "node", "8 * n_shingles AS bytes")
-    similar = jaccard_at_least(as_fraction(minhash.threshold))
-    return link_groups(members, shingles, similar, keep, minhash.block_members)
+    share = as_fraction(minhash.threshold)
+    similar = jaccard_at_least(share)
+
+    def link_narrowed(scattered: DataFrame) -> DataFrame:
+        narrowed = narrowed_groups(scattered, shingles, share, keep)
+        return link_groups(narrowed, shingles, similar, keep, minhash.block_members)
+
+    return link_groups(members, shingles, similar, keep, minhash.block_members, link_narrowed)

@@ -1,12 +1,14 @@
 """Near-duplicate groups equal those found by comparing all pairs."""
 
 import random
+from fractions import Fraction
 
 import pytest
 
-from brokerbook.llm import queries
+from brokerbook.llm import linking, queries
 from brokerbook.llm.components import connected_components
 from brokerbook.llm.near_dedup import MinHash, drop_near_duplicates, near_duplicate_groups
+from brokerbook.llm.rare_prefixes import narrowed_groups
 from brokerbook.sources.literals import literal_table
 from brokerbook.sources.scratch import materialize
 from tests.llm.brute_force import shingles_of, similar_pairs, smallest_reachable
@@ -42,6 +44,41 @@ def test_crowded_groups_around_the_threshold_equal_brute_force(spark, block_memb
     assert 20 < len(set(expected)) < 200
 
 
+def templated(page, own_words):
+    return f"{numbered(104)} " + " ".join(f"p{page}x{n}" for n in range(own_words))
+
+
+@pytest.mark.parametrize("own_words", [21, 90])
+def test_pages_of_one_template_and_families_among_them_cost_linear_work(spark, monkeypatch, own_words):
+    compare, shipped = linking._compare_tiles, {"binary": 0, "array<bigint>": 0}
+
+    def counted(tiles, payloads, *others):
+        shipped[dict(payloads.dtypes)["payload"]] += tiles.count()
+        return compare(tiles, payloads, *others)
+
+    monkeypatch.setattr(linking, "_compare_tiles", counted)
+    # Three families of 300 near copies, then 1,500 pages that share only the template: 0.70 or 0.36 alike.
+    texts = [f"{templated(n % 3, own_words)} copy{n}" if n < 900 else templated(n, own_words) for n in range(2_400)]
+    minhash = MinHash(block_members=32)
+    groups = near_duplicate_groups(documents_of(spark, texts), minhash)
+    assert by_key(groups, "doc_id", "component_id") == {n: n % 3 if n < 900 else n for n in range(2_400)}
+    assert shipped["array<bigint>"] <= 3 * len(texts) and shipped["binary"] <= 2 * minhash.bands * len(texts)
+
+
+@pytest.mark.parametrize("threshold", [0.8, 0.5])
+def test_narrowing_parts_no_similar_pair(spark, threshold):
+    chance, per_group = random.Random(3), 6
+    sets = [frozenset(chance.sample(range(12), chance.randint(1, 12))) for _ in range(400 * per_group)]
+    rows = [(node // per_group, node, sorted(values)) for node, values in enumerate(sets)]
+    table = materialize(literal_table(spark, rows, "group long, node long, payload array<long>"))
+    narrowed = narrowed_groups(table.drop("payload"), table.drop("group"), Fraction(str(threshold)), materialize)
+    groups = by_key(narrowed, "node", "group")
+    starts = range(0, len(sets), per_group)
+    pairs = [(at + a, at + b) for at in starts for a, b in similar_pairs(sets[at : at + per_group], threshold)]
+    assert len(pairs) > 100 and all(groups[first] == groups[second] for first, second in pairs)
+    assert len(groups) < len(sets) and all(node // per_group == group // per_group for node, group in groups.items())
+
+
 def test_odd_rows_and_the_exact_threshold(spark):
     long = ODD_TEXTS[-1]
     rows = {
