@@ -20,6 +20,8 @@ SCHEMAS = {
 
 # The most 64-bit words of a Bloom filter. Only those with a bit set are stored and broadcast.
 FILTER_WORDS = 1 << 18
+# With more keys than this, such a filter lets over a seventh of all other rows through.
+FILTER_KEYS = 16 * FILTER_WORDS
 ROWS_PER_FILE = 500_000
 
 
@@ -44,6 +46,18 @@ def attach(rows: DataFrame, table: DataFrame, on: Mapping[str, Column], how: str
     return rows.join(table.select(F.struct("*").alias(name)), condition, how), name
 
 
+def attach_to_some(rows: DataFrame, stored: DataFrame, on: Mapping[str, Column]) -> tuple[DataFrame, str]:
+    """As :func:`attach`, for a stored table that names only some of the rows.
+
+    While its keys fit a Bloom filter, the rows are read twice, and those that the filter rules out are not shuffled.
+    """
+    if stored.count() > FILTER_KEYS:
+        return attach(rows, stored, on)
+    bloom, passes = _bloom_filter(rows, stored, on)
+    marked, name = attach(rows.join(bloom, passes, "left_semi"), stored, on)
+    return marked.union(rows.join(bloom, passes, "left_anti").withColumn(name, F.lit(None))), name
+
+
 def fetch(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Join large rows to a stored table that names some of them, once each; null keys match.
 
@@ -51,12 +65,8 @@ def fetch(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     given very many keys it only lets more rows through.
     """
     wanted = wanted.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in keys})
-    hashed = f"xxhash64({', '.join(keys)})"
-    word = F.expr(f"pmod(shiftright({hashed}, 18), {FILTER_WORDS})")
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (0, 6, 12)))
-    bloom = compacted(wanted.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits")), FILTER_WORDS)
-    passes = [word == F.col("filter_word"), F.col("filter_bits").bitwiseAND(bits) == bits]
-    return lookup(rows.join(F.broadcast(bloom), passes, "left_semi"), wanted, keys, "inner", match_nulls=True)
+    bloom, passes = _bloom_filter(rows, wanted, {key: F.col(key) for key in keys})
+    return lookup(rows.join(bloom, passes, "left_semi"), wanted, keys, "inner", match_nulls=True)
 
 
 def compacted(rows: DataFrame, at_most: int) -> DataFrame:
@@ -67,3 +77,21 @@ def compacted(rows: DataFrame, at_most: int) -> DataFrame:
 def compacting(keep: Keep, at_most: int) -> Keep:
     """``keep`` for tables of at most so many rows, which it stores :func:`compacted`."""
     return lambda rows: keep(compacted(rows, at_most))
+
+
+def _bloom_filter(rows: DataFrame, table: DataFrame, on: Mapping[str, Column]) -> tuple[DataFrame, list[Column]]:
+    """The table's keys as a broadcast filter, and the condition under which a row joins it."""
+    fields = rows.select(*on.values()).schema
+    word, bits = _filter_place(*(F.col(key).try_cast(field.dataType) for key, field in zip(on, fields)))
+    names = [f"filter_{uuid.uuid4().hex}" for _ in range(2)]
+    bloom = table.groupBy(word).agg(F.bit_or(bits)).toDF(*names)
+    word, bits = _filter_place(*on.values())
+    return F.broadcast(bloom), [word == F.col(names[0]), F.col(names[1]).bitwiseAND(bits) == bits]
+
+
+def _filter_place(*keys: Column) -> tuple[Column, Column]:
+    """A key's word of the filter, and its three bits there."""
+    hashed, one = F.xxhash64(*keys), F.lit(1).cast("long")
+    places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
+    first, second, third = (F.call_function("shiftleft", one, place) for place in places)
+    return F.pmod(F.shiftright(hashed, 18), FILTER_WORDS), first.bitwiseOR(second).bitwiseOR(third)

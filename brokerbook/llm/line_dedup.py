@@ -2,7 +2,8 @@
 
 A line is the set of its words. Words are counted over all documents, so that each line can put its rarest ones
 first. Equal lines are merged, and an exact set-similarity join (``prefix_join``) finds the different lines that
-have an earlier match. Only sketches of lines are shuffled; their words are read again for the few candidates.
+have an earlier match. The search shuffles only sketches of lines; their words are read again for the few candidates.
+At the end, the documents that lose a line are joined to its number.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from xxhash import xxh3_128_digest
 from brokerbook.llm.arrays import owners, sorted_distinct
 from brokerbook.llm.batches import Columns, all_chunks, map_partitions, with_fields
 from brokerbook.llm.counters import count_hashes, counter_of
-from brokerbook.llm.documents import attach, compacted, compacting, fetch, identity
+from brokerbook.llm.documents import attach_to_some, compacted, compacting, fetch, identity
 from brokerbook.llm.linking import as_fraction
 from brokerbook.llm.prefix_join import SHARD_SETS, SKETCH, sketch_sets, with_earlier_match
 from brokerbook.llm.words import Words
@@ -43,7 +44,7 @@ def remove_repeated_lines(documents: DataFrame, threshold: float = 0.8, shard_se
     in id and text are one document and get the same result. Lines without words stay, lines of any length are
     compared whole, and a null text stays null. Every row is returned, even with nothing left.
     """
-    marked, found = attach(documents, repeated_lines(documents, threshold, shard_sets), identity())
+    marked, found = attach_to_some(documents, repeated_lines(documents, threshold, shard_sets), identity())
     gone = F.col(found)["lines"]
 
     def without_gone(lines):
