@@ -70,8 +70,11 @@ def fetch(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def compacted(rows: DataFrame, at_most: int) -> DataFrame:
-    """Short rows of a known largest number in no more partitions than they or the cores need, to write few files."""
-    return rows.coalesce(max(at_most // ROWS_PER_FILE, rows.sparkSession.sparkContext.defaultParallelism))
+    """Short rows of a known largest number in no more partitions than they or the cores need, to write few files.
+
+    They are rebalanced last, so the work that makes them keeps all its tasks.
+    """
+    return rows.hint("rebalance", max(at_most // ROWS_PER_FILE, rows.sparkSession.sparkContext.defaultParallelism))
 
 
 def compacting(keep: Keep, at_most: int) -> Keep:
