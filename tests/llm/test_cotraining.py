@@ -1,8 +1,14 @@
 """The co-trained quality classifier."""
 
-from brokerbook.llm import queries
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import functions as F
+
+from brokerbook.llm import cotraining, queries
 from brokerbook.llm.cotraining import fit_quality, score_quality
 from brokerbook.llm.documents import read_table
+from brokerbook.sources.scratch import materialize
+from tests.llm.plain_cotraining import cotrained_scores
 from tests.llm.support import (
     ODD_TEXTS,
     assert_passed_through,
@@ -31,6 +37,29 @@ def test_the_views_teach_each_other_from_few_labels(spark):
     assert_passed_through(scored, "label", "text_key")
 
 
+def test_scores_equal_plain_cotraining_on_the_same_features(spark):
+    rows = [(n, (prose if n % 2 else junk)(n, 30 + n), "en", "abc"[n % 2 + n % 5 // 4]) for n in range(160)]
+    documents, labels = documents_of(spark, rows), {n: n % 2 for n in range(0, 160, 5)}
+    *inputs, keys = documents.orderBy("doc_id").select(*cotraining._inputs(), F.xxhash64("text")).toArrow().columns
+    columns = cotraining._features(*(column.combine_chunks() for column in inputs))
+    features = pa.table([*columns, keys], names=[*cotraining.FEATURES, "text_key"]).to_pylist()
+    options = {"per_round": 10, "min_confidence": 0.8}
+
+    model = fit_quality(documents, labels_of(spark, labels.items()), rounds=2, **options)
+    scores = by_key(score_quality(documents, model), "doc_id", "text_score", "page_score", "score")
+    found = np.array([scores[n] for n in range(160)])
+    assert np.abs(found - cotrained_scores(features, labels, rounds=2, **options)).max() < 0.005
+    assert np.abs(found - cotrained_scores(features, labels, rounds=0, **options)).max() > 0.02
+
+
+def test_equally_sure_texts_are_chosen_by_their_hash(spark):
+    alike = [f"array(CAST(1 AS {kind})) AS {name}" for name, kind in cotraining.FEATURES.items()]
+    pool = spark.range(0, 60, numPartitions=4).selectExpr("id * 7 % 30 AS text_key", *alike)
+    weights = {"text": np.full(cotraining.MARKS + 1, 2.0), "page": np.full(cotraining.MARKS + 1, -2.0)}
+    votes = cotraining._surest(pool, weights, {1: 3, 0: 2}, 0.9, materialize)
+    assert bag(votes) == {(key, "page", 1): 1 for key in range(3)} | {(key, "text", 0): 1 for key in range(2)}
+
+
 def test_without_both_labels_every_text_with_words_is_kept(spark):
     documents, labels = documents_of(spark, [junk(1), " ", None]), labels_of(spark, [(0, 0)])
     assert fit_quality(documents, labels) is fit_quality(documents.limit(0), labels) is None

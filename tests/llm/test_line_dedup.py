@@ -7,7 +7,9 @@ import pytest
 
 from brokerbook.llm import queries
 from brokerbook.llm.counters import COUNTERS, count_hashes
+from brokerbook.llm.documents import FILTER_KEYS, attach, attach_to_some, identity
 from brokerbook.llm.line_dedup import remove_repeated_lines
+from brokerbook.sources.scratch import materialize
 from tests.llm.brute_force import without_repeated_lines
 from tests.llm.support import assert_passed_through, database_of, documents_of, prose, with_clashing_columns
 from tests.support import MANY_TASKS, assert_equals_sql, bag, by_key, settings
@@ -63,6 +65,23 @@ def test_counters_add_up_alike_with_and_without_teams(spark, tasks_per_team):
     assert np.array_equal(counted, np.bincount(np.arange(6_000) % 700 * 9973 % COUNTERS, minlength=COUNTERS))
 
 
+@pytest.mark.parametrize(("filter_keys", "joined"), [(FILTER_KEYS, 20), (19, 2_000)])
+def test_untouched_documents_bypass_the_join_while_the_filter_has_room(spark, monkeypatch, filter_keys, joined):
+    sizes = []
+
+    def counted(rows, *others):
+        sizes.append(rows.count())
+        return attach(rows, *others)
+
+    monkeypatch.setattr("brokerbook.llm.documents.FILTER_KEYS", filter_keys)
+    monkeypatch.setattr("brokerbook.llm.documents.attach", counted)
+    documents = spark.range(2_000).selectExpr("int(nullif(id, 0)) AS doc_id", "string(id) AS text")
+    named = documents.where("int(text) % 100 = 0").selectExpr("bigint(doc_id) AS doc_id", "text")
+    marked, found = attach_to_some(documents, materialize(named.withColumns(identity())), identity())
+    assert by_key(marked, "text", f"{found}.text") == {str(n): None if n % 100 else str(n) for n in range(2_000)}
+    assert sizes == [joined]
+
+
 def test_an_empty_table(spark):
     assert remove_repeated_lines(documents_of(spark, [])).collect() == []
 
