@@ -121,6 +121,8 @@ COMMANDS: dict[str, Callable] = {
     "publish-receipts": receipt_transactions.load_and_publish,
     "correct-receipts": receipt_transactions.correct_receipt_files,
     "audit-brokers": portfolio.audit_brokers,
+    "audit-cover": portfolio.audit_cover,
+    "portfolio-changes": portfolio.compare_with_backup,
     "replay": replays.book_replays,
     "stage-instalments": instalments.stage_instalments,
     "book-corrections": corrections.book_requests,

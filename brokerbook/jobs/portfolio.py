@@ -13,10 +13,12 @@ from brokerbook.codes import CREDIT, PENDING, SENT, SURETY
 from brokerbook.jobs.buckets import fill_buckets, update_buckets
 from brokerbook.jobs.line_counts import REPEATED
 from brokerbook.jobs.loader import Delivery, Load, Loader, Order, together
-from brokerbook.jobs.upkeep import Retention, back_up
+from brokerbook.jobs.upkeep import Retention, back_up, read_backup
 from brokerbook.operators.deliveries import CREDIT_MOVEMENTS, SURETY_MOVEMENTS, Feed, feed_of
 from brokerbook.operators.keyed import without
 from brokerbook.operators.portfolio.broker_changes import broker_changes
+from brokerbook.operators.portfolio.changes import portfolio_changes
+from brokerbook.operators.portfolio.cover_gaps import cover_gaps
 from brokerbook.operators.portfolio.merge import merge_credit, merge_surety
 from brokerbook.operators.portfolio.movements import credit_movements, surety_movements
 from brokerbook.operators.portfolio.transfers import unregistered_transfers
@@ -122,6 +124,21 @@ def audit_brokers(warehouse: Warehouse, inputs: Tables) -> DataFrame:
     return broker_changes(inputs.premium_txns, inputs.commission_credits, current)
 
 
+def audit_cover(warehouse: Warehouse, inputs: Tables) -> DataFrame:
+    """Find the insured days on which the current portfolio has no broker, or shares that miss the whole."""
+    return cover_gaps(with_current_portfolio(warehouse.snapshot(), inputs).portfolio)
+
+
+def compare_with_backup(warehouse: Warehouse, inputs: Tables, run_day: date) -> DataFrame:
+    """List the portfolio rows that have changed since the last copy made on or before the run day.
+
+    A load makes its day's copy first, so that day gives all that the day's files and any later ones have done.
+    """
+    stored = warehouse.snapshot()
+    copy = read_backup(stored, "portfolio", run_day)
+    return portfolio_changes(copy, with_current_portfolio(stored, inputs).portfolio)
+
+
 def with_maintained_portfolio(inputs: Tables) -> Tables:
     """The inputs with only the portfolio rows that policy files maintain. Of those, only bonds have a host bond."""
     line = F.col("business_line")

@@ -6,12 +6,13 @@ from calendar import monthrange
 from dataclasses import dataclass
 from datetime import date, timedelta
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brokerbook.functions.logic import is_true
 from brokerbook.jobs.log_intake import new_log_rows
 from brokerbook.sources.tables import Tables
-from brokerbook.sources.warehouse import Table, Warehouse
+from brokerbook.sources.warehouse import Snapshot, Table, Warehouse
 
 LIVE_LOG = Table("job_log")
 LOG_HISTORY = Table("job_log_history")
@@ -62,6 +63,15 @@ def back_up(warehouse: Warehouse, inputs: Tables, table_name: str, run_day: date
     return [day for day in days if day < retention.oldest_kept(run_day)]
 
 
+def read_backup(stored: Snapshot, table_name: str, day: date) -> DataFrame:
+    """The table as its last copy on or before the day has it. No other copy is opened."""
+    backups = backups_of(table_name)
+    made = [copied for copied in stored.slices(backups) if copied <= day.isoformat()]
+    if not made:
+        raise LookupError(f"there is no copy of {table_name!r} from {day} or earlier")
+    return stored.read(backups, made[-1:]).drop("snapshot_date")
+
+
 def retire_backups(warehouse: Warehouse, table_name: str, days: list[date]) -> None:
     """Take copies out of the backup table, after which their folders are listed as unused."""
     with warehouse.transaction() as run:

@@ -12,6 +12,7 @@ from brokerbook.jobs import portfolio, upkeep
 from brokerbook.jobs.loader import run_steps
 from brokerbook.jobs.portfolio import CREDIT_LINE, SURETY_LINE, BusinessLine
 from brokerbook.operators.portfolio.audit import portfolio_totals, unbalanced_shares
+from brokerbook.operators.portfolio.cover_gaps import cover_gaps
 from brokerbook.operators.portfolio.rules import RATES, RENEWAL
 from brokerbook.operators.portfolio.special_rates import DONOR_KEY, inherited_rates
 from brokerbook.operators.portfolio.transfers import transfer_chains
@@ -92,6 +93,18 @@ def portfolio_share_check(spark: SparkSession, folder: str) -> DataFrame:
     return unbalanced_shares(CREDIT_LINE.merge(inputs.portfolio, movements))
 
 
+def portfolio_cover_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """The stretches of insured days on which a policy or bond has no broker, or shares that miss 100 percent."""
+    return cover_gaps(Tables(spark, folder).portfolio)
+
+
+def portfolio_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Every portfolio row that the policy files have changed, with its values in the day's backup and now."""
+    warehouse, inputs = Warehouse.scratch(spark), Tables(spark, folder)
+    portfolio.load_policy_files(warehouse, inputs, RUN_DAY)
+    return portfolio.compare_with_backup(warehouse, inputs, RUN_DAY)
+
+
 def transfer_policy_registration(spark: SparkSession, folder: str) -> DataFrame:
     """The transferred credit policies that are staged for registration."""
     stored = after_job(spark, folder, run_steps, CREDIT_LINE.feed, portfolio.register_transfers)
