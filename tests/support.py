@@ -1,6 +1,8 @@
 """Building small inputs, reading results and provoking failures."""
 
+import threading
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
@@ -88,13 +90,48 @@ def assert_equals_sql(rows, database, sql):
 @contextmanager
 def settings(spark, values):
     """Run the block under other SQL settings."""
+    before = {key: spark.conf.get(key, None) for key in values}
     for key, value in values.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in values:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+@contextmanager
+def losing_shuffles(spark):
+    """Lose all shuffle output once in each Spark job that runs alone, as the loss of every executor would.
+
+    There are more tasks than cores, so some tasks of a stage read the old output and the others what is made again.
+    """
+    context, done, hit = spark.sparkContext, threading.Event(), set()
+    status, outputs = context.statusTracker(), context._jsc.sc().env().mapOutputTracker()
+
+    def in_last_stage(job):
+        stage = status.getStageInfo(max(status.getJobInfo(job).stageIds, default=-1))
+        return stage and stage.numActiveTasks + stage.numCompletedTasks > 0
+
+    def lose():
+        while not done.wait(0.02):
+            jobs = status.getActiveJobsIds()
+            if len(jobs) == 1 and jobs[0] not in hit and in_last_stage(jobs[0]):
+                hit.add(jobs[0])
+                outputs.removeOutputsOnExecutor("driver")
+
+    tasks = MANY_TASKS | {"spark.sql.shuffle.partitions": str(2 * context.defaultParallelism)}
+    with settings(spark, tasks), ThreadPoolExecutor(1) as thread:
+        losing = thread.submit(lose)
+        try:
+            yield
+        finally:
+            done.set()
+    losing.result()
+    assert hit, "no job ran long enough to lose anything"
 
 
 class Stopped(BaseException):
