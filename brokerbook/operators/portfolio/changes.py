@@ -13,19 +13,19 @@ INSERTED = "INSERTED"
 UPDATED = "UPDATED"
 REMOVED = "REMOVED"
 
-# A broker's part in one year of a policy, or in one bond.
-HOLDING = names("business_line policy_no product_id bond_no host_bond_no policy_year position_name")
+# A broker's part in a policy or bond. Movements can overwrite all else in a row, even its year.
+HOLDING = names("business_line policy_no product_id bond_no host_bond_no position_name")
 
 
 def portfolio_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """One row per row that differs: its holding, its ``change`` and every other column as ``old_`` and ``new_``.
 
     Equal rows cancel first, copy for copy, so only what differs is sorted and paired. A row that is left is UPDATED
-    if the other version has one left for its holding, and ``changed_fields`` then names what differs; several are
-    paired in the order of their columns. Nulls are equal throughout.
+    if the other version has one left for its holding, and ``changed_fields`` then names what differs. Rows of the
+    same year are paired first, and several in the order of their columns. Nulls are equal throughout.
     """
     new, values = new.select(*old.columns), [name for name in old.columns if name not in HOLDING]
-    pairs = pair_rows(old.exceptAll(new), new.exceptAll(old), HOLDING)
+    pairs = pair_rows(old.exceptAll(new), new.exceptAll(old), (*HOLDING, "policy_year"), HOLDING)
     change = first_match([(F.isnull("old"), INSERTED), (F.isnull("new"), REMOVED)], UPDATED)
     differing = F.concat_ws(",", *(F.when(~F.equal_null(f"old.{name}", f"new.{name}"), name) for name in values))
     return pairs.select(

@@ -97,15 +97,18 @@ def test_the_gaps_are_the_days_on_which_an_event_is_not_wholly_attributed(spark)
 
 
 def test_copies_cancel_one_for_one_and_the_rest_is_paired_by_holding(spark):
-    old = table(spark, [*[held("1")] * 3, held("2"), held(None, None), held("4")])
-    amended = held("1", share_pct="40", end_date=None)
-    new = table(spark, [held("1"), amended, held("2", "B"), held(None, None, active=0), held("4")])
+    old = table(spark, [*[held("1")] * 3, held("2"), held(None, None), held("4"), held("5", policy_year=2)])
+    amended = [held("1", share_pct="40", end_date=None), held("4", policy_year=2), held("5", policy_year=2, active=0)]
+    new = table(spark, [held("1"), *amended, held("2", "B"), held(None, None, active=0), held("5", policy_year=1)])
     assert bag(portfolio_changes(old, new), "policy_no", "position_name", "change", "changed_fields") == {
         ("1", "A", "UPDATED", "share_pct,end_date"): 1,
         ("1", "A", "REMOVED", None): 1,
         ("2", "A", "REMOVED", None): 1,
         ("2", "B", "INSERTED", None): 1,
         (None, None, "UPDATED", "active"): 1,
+        ("4", "A", "UPDATED", "policy_year"): 1,
+        ("5", "A", "UPDATED", "active"): 1,
+        ("5", "A", "INSERTED", None): 1,
     }
     assert portfolio_changes(old, old).collect() == []
 
@@ -123,5 +126,5 @@ def test_the_changes_since_a_backup_turn_it_into_the_current_portfolio(spark, wa
         return Counter(tuple(row[name] for name in columns) for row in changes if row["change"] != absent)
 
     before, now = bag(inputs.portfolio), bag(portfolio.with_current_portfolio(warehouse.snapshot(), inputs).portfolio)
-    assert {"INSERTED", "UPDATED"} <= {row["change"] for row in changes}
+    assert {row["change"] for row in changes} == {"INSERTED", "UPDATED"}
     assert (version("old", "INSERTED"), version("new", "REMOVED")) == (before - now, now - before)
