@@ -122,7 +122,7 @@ def group_variants(words: DataFrame, dominance: float = 2, scheme: PartEnum = Pa
         forms = keep(summary.select("word", "n_near", form["word"].alias("form"), form["n"].alias("form_n")))
 
         roots = follow_links(forms.where("form IS NOT NULL").selectExpr("word AS node", "form AS target"))
-        grouped = lookup(lookup(words, forms, ["word"]), roots, {"node": "word"})
+        grouped = lookup(lookup(words, forms.hint("merge"), ["word"]), roots.hint("merge"), {"node": "word"})
         root, n_near = F.coalesce("chain_end", "word"), F.zeroifnull("n_near")
         return materialize(grouped.select("word", "form", root.alias("root"), "n", n_near.alias("n_near"), "form_n"))
 
@@ -149,7 +149,10 @@ def _halved(entries: DataFrame) -> DataFrame:
 
 
 def _verified(entries: DataFrame) -> DataFrame:
-    """The pairs with an equal signature that are one edit apart. Both sides of the join read the same shuffle."""
+    """The pairs with an equal signature that are one edit apart. Both sides of the join read the same shuffle.
+
+    Spark sizes the entries by the compressed words that they come from, and would broadcast hundreds of times that.
+    """
     sides = entries.selectExpr("signature", "word", "n", "shortened", "start + 1 AS first", "end - start AS width")
     a, b = (f"{side}.first, {side}.width + {side}.shortened" for side in "ab")
     near = f"""
@@ -157,5 +160,5 @@ def _verified(entries: DataFrame) -> DataFrame:
         AND levenshtein(substring(a.word, {a}), substring(b.word, {b}), 1) = 1
         AND overlay(a.word, '', {a}) = overlay(b.word, '', {b})
     """
-    pairs = sides.alias("a").join(sides.alias("b"), F.expr(near))
+    pairs = sides.alias("a").join(sides.hint("merge").alias("b"), F.expr(near))
     return pairs.selectExpr("struct(a.word, a.n) AS a", "struct(b.word, b.n) AS b").distinct()

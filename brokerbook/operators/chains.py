@@ -33,7 +33,8 @@ def follow_links(links: DataFrame) -> DataFrame:
 
 
 def _extend(walks: DataFrame) -> DataFrame:
-    onward = walks.selectExpr("node", "struct(target, hops, ended) AS onward")
+    # The walks are many times larger in memory than stored, and a broadcast in every pass would fill the driver.
+    onward = walks.selectExpr("node", "struct(target, hops, ended) AS onward").hint("merge")
     return lookup(walks.where("NOT ended"), onward, {"node": "target"}).selectExpr(
         "node",
         "coalesce(onward.target, target) AS target",

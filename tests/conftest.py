@@ -2,11 +2,13 @@
 
 import inspect
 import os
+import re
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from brokerbook.session import build_session
 from brokerbook.sources.filesystem import FileSystem
@@ -54,6 +56,23 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def exchanges(monkeypatch, capsys):
+    """Gives the columns of every exchange of one kind in the plans that were written or explained since."""
+    start = DataFrameWriter.__init__
+
+    def explain_and_start(writer, rows):
+        rows.explain("formatted")
+        start(writer, rows)
+
+    def columns_of(kind="Exchange"):
+        inputs = re.findall(rf"\) {kind}\nInput .*", capsys.readouterr().out)
+        return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", explain_and_start)
+    return columns_of
+
+
 @pytest.hookimpl(tryfirst=True)
 def pytest_pyfunc_call(pyfuncitem):
     """Run a module's ``side_by_side`` tests together when the first is due, as one small job leaves most cores idle."""

@@ -81,3 +81,9 @@ def test_repeated_words_add_up_and_unusable_ones_are_left_out(spark):
 def test_the_query_equals_its_sql(spark, corpus_dir):
     grouped = queries.spelling_variants(spark, corpus_dir)
     assert_equals_sql(grouped, database_of(corpus_dir), queries.sql_for("spelling_variants"))
+
+
+def test_no_table_of_words_is_broadcast(spark, exchanges):
+    counts = {"colour": 3, "color": 6, "colors": 12, "other": 99}
+    assert by_key(group_variants(words_of(spark, counts.items())), "word", *RESULT) == variant_groups(counts)
+    assert exchanges("BroadcastExchange") == []
