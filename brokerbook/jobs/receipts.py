@@ -14,7 +14,8 @@ from brokerbook.jobs.key_ranges import KeyRanges
 from brokerbook.jobs.line_counts import REPEATED
 from brokerbook.jobs.loader import Delivery, Load, Loader, together
 from brokerbook.operators.deliveries import RECEIPTS
-from brokerbook.operators.keyed import lookup, matching, without
+from brokerbook.operators.key_filter import KeyFilter
+from brokerbook.operators.keyed import matching, without
 from brokerbook.operators.receipts import events, history, state
 from brokerbook.operators.receipts.history import MOVEMENT_KEY
 from brokerbook.operators.rows import stack
@@ -132,17 +133,17 @@ def _store_movements(load: Load, accepted: DataFrame, later: list[str], unchange
     """Sort the accepted lines, and again those of the ``later`` files, into first sightings and resent movements."""
     run = load.run
     revisited = [run.read(table, later) for table in (HISTORY, RESENT) if later]
-    sightings = stack(rows.select("batch", *MOVEMENT_KEY) for rows in (accepted, *revisited))
-    if unchanged:
-        stored = run.read(HISTORY, unchanged).select("batch", *MOVEMENT_KEY)
-        sightings = sightings.union(matching(stored, sightings, MOVEMENT_KEY))
-    repeated = materialize(history.repeated_keys(sightings))
-
-    # Only the few lines with a repeated key are shuffled to be compared in all their fields.
-    compared = history.distinct_movements(lookup(accepted, repeated, MOVEMENT_KEY, "left_semi", match_nulls=True))
-    flagged = history.flag_seen(stack([compared.drop("copies"), *revisited]), repeated)
+    stored = [*revisited, run.read(HISTORY, unchanged)] if unchanged else revisited
+    keys = stack(rows.select(*MOVEMENT_KEY) for rows in (accepted, *stored))
+    shared = KeyFilter(keys, MOVEMENT_KEY, at_least=2)
+
+    # Only the few lines whose key may be repeated are shuffled to be compared in all their fields.
+    suspects, lone = shared.split(accepted)
+    compared = materialize(history.distinct_movements(suspects).drop("copies"))
+    sightings = stack([compared, *(shared.split(rows)[0] for rows in stored)])
+    flagged = history.flag_seen(stack([compared, *revisited]), materialize(history.repeated_keys(sightings)))
     first, again = (flagged.where(F.col("already_seen") == seen).drop("already_seen") for seen in (False, True))
-    new = history.lone_movements(accepted, repeated).unionByName(first)
+    new = history.lone_movements(lone).unionByName(first)
     run.replace(HISTORY, load.counts.watch(new, written="true"), [*load.batches, *later])
     run.replace(RESENT, load.counts.watch(again, already_seen="true"), [*load.batches, *later])
     load.counts.remaining_lines_are(REPEATED)

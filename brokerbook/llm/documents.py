@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brokerbook.llm.batches import tuned
+from brokerbook.operators.key_filter import FILTER_WORDS, filter_place
 from brokerbook.operators.keyed import lookup
 from brokerbook.sources.scratch import Keep
 
@@ -18,9 +19,7 @@ SCHEMAS = {
     "pages": "page_id long, url string, html string",
 }
 
-# The most 64-bit words of a Bloom filter. Only those with a bit set are stored and broadcast.
-FILTER_WORDS = 1 << 18
-# With more keys than this, such a filter lets over a seventh of all other rows through.
+# With more keys than this, a Bloom filter lets over a seventh of all other rows through.
 FILTER_KEYS = 16 * FILTER_WORDS
 ROWS_PER_FILE = 500_000
 
@@ -85,16 +84,8 @@ def compacting(keep: Keep, at_most: int) -> Keep:
 def _bloom_filter(rows: DataFrame, table: DataFrame, on: Mapping[str, Column]) -> tuple[DataFrame, list[Column]]:
     """The table's keys as a broadcast filter, and the condition under which a row joins it."""
     fields = rows.select(*on.values()).schema
-    word, bits = _filter_place(*(F.col(key).try_cast(field.dataType) for key, field in zip(on, fields)))
+    word, bits = filter_place(F.xxhash64(*(F.col(key).try_cast(field.dataType) for key, field in zip(on, fields))))
     names = [f"filter_{uuid.uuid4().hex}" for _ in range(2)]
     bloom = table.groupBy(word).agg(F.bit_or(bits)).toDF(*names)
-    word, bits = _filter_place(*on.values())
+    word, bits = filter_place(F.xxhash64(*on.values()))
     return F.broadcast(bloom), [word == F.col(names[0]), F.col(names[1]).bitwiseAND(bits) == bits]
-
-
-def _filter_place(*keys: Column) -> tuple[Column, Column]:
-    """A key's word of the filter, and its three bits there."""
-    hashed, one = F.xxhash64(*keys), F.lit(1).cast("long")
-    places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
-    first, second, third = (F.call_function("shiftleft", one, place) for place in places)
-    return F.pmod(F.shiftright(hashed, 18), FILTER_WORDS), first.bitwiseOR(second).bitwiseOR(third)
