@@ -13,7 +13,7 @@ from brokerbook.functions.text import zero_pad
 from brokerbook.operators.brokers import with_broker_by_name
 from brokerbook.operators.classifiers import with_currency
 from brokerbook.operators.keyed import last_per_key, lookup
-from brokerbook.operators.numbering import number_rows
+from brokerbook.operators.numbering import number_groups
 from brokerbook.operators.portfolio.rules import ACTIVE, RATES
 from brokerbook.operators.receipts.state import with_receipt_product
 from brokerbook.operators.rows import stack
@@ -112,7 +112,7 @@ def describe_events(events: DataFrame, classifiers: DataFrame) -> DataFrame:
 
 def number_events(described: DataFrame, staged: DataFrame | None = None) -> DataFrame:
     """Add ``ordinal``, which goes by arrival and continues after those of the ``staged`` transactions."""
-    numbered = number_rows(described, SUBLINE_GROUP, ["batch", "movement_no", "row_id"], "ordinal")
+    numbered = number_groups(described, SUBLINE_GROUP, ["batch", "movement_no", "row_id"], "ordinal")
     if staged is None:
         return numbered
     used = staged.groupBy(*SUBLINE_GROUP).agg(F.max("ordinal").alias("used"))
