@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from brokerbook.sources.filesystem import FileSystem
 from brokerbook.sources.schemas import SCHEMAS
+from brokerbook.sources.scratch import SPLITTABLE
 
 
 @dataclass(frozen=True)
@@ -22,7 +23,7 @@ class Arrivals:
     def deliver(self, lines: DataFrame) -> None:
         """Add whole deliveries. Many tasks write them to a hidden folder, which one rename then reveals."""
         name = uuid.uuid4().hex
-        lines.write.parquet(f"{self.folder}/_{name}")
+        lines.write.options(**SPLITTABLE).parquet(f"{self.folder}/_{name}")
         FileSystem(self.spark, self.folder).publish(f"{self.folder}/_{name}", f"{self.folder}/{name}")
 
     def stream(self) -> DataFrame:
