@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -53,8 +53,17 @@ class Dialect:
         return split.withColumn("well_formed", F.isnotnull("raw_line") & fits).withColumns(fields).drop("_record")
 
     def record(self, fields: Sequence[Column]) -> Column:
-        """The line for these fields. Unless the dialect is lossless, each line break becomes a space."""
-        return F.concat_ws(self.delimiter, *(F.coalesce(self._written(field), F.lit("")) for field in fields))
+        """The line for these fields. Unless the dialect is lossless, each line break becomes a space.
+
+        Most records have nothing to quote or escape, which one search over all their fields shows.
+        """
+        texts = [field.cast("string") for field in fields]
+        special = re.escape("".join([self.delimiter, self.quote or "", *_ESCAPES]))
+        awkward = F.concat_ws("", *texts).rlike(f"[{special}]") | F.array_contains(F.array(*texts), "")
+        return F.when(awkward, self._joined(map(self._written, texts))).otherwise(self._joined(texts))
+
+    def _joined(self, texts: Iterable[Column]) -> Column:
+        return F.concat_ws(self.delimiter, *(F.coalesce(text, F.lit("")) for text in texts))
 
     def _split(self, count: int) -> Column:
         """A struct of the fields ``_0``, ``_1``, ... as text, and ``_corrupt`` unless there are just that many."""
@@ -88,8 +97,7 @@ class Dialect:
             field = F.replace(field, F.lit(escape), F.lit(character))
         return field
 
-    def _written(self, field: Column) -> Column:
-        text = field.cast("string")
+    def _written(self, text: Column) -> Column:
         for character, written in (_ESCAPES if self.lossless else dict.fromkeys("\r\n", " ")).items():
             text = F.replace(text, F.lit(character), F.lit(written))
         if self.quote is None:

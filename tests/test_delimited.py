@@ -86,3 +86,10 @@ def test_landing_a_file_again_replaces_its_rows_and_no_others(warehouse, tmp_pat
     assert land(inbox / "second.txt") == ["second.txt"]
     for table in (tables.rows, tables.corrupt):
         assert bag(warehouse.read(table), "batch") == {("first+1.txt",): 1}
+
+
+def test_a_plain_record_is_not_escaped_field_by_field(spark, monkeypatch):
+    monkeypatch.setattr(Dialect, "_written", lambda dialect, text: F.raise_error(text).cast("string"))
+    rows = literal_table(spark, [("1,5", None, "é b")], FIELDS)
+    record = Dialect(quote='"', lossless=True).record([F.col(name) for name in rows.columns])
+    assert bag(rows.select(record)) == {("1,5;;é b",): 1}
