@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brokerbook.operators.numbering import number_rows
+from brokerbook.operators.numbering import may_have_busy_key, number_rows
 from brokerbook.operators.rows import stack
 from brokerbook.sources.scratch import materialize
 
@@ -32,13 +32,18 @@ def pair_rows(old: DataFrame, new: DataFrame, *keys: Sequence[str], first_is_uni
 
 
 def _join(old: DataFrame, new: DataFrame, key: Sequence[str], ranked: bool) -> DataFrame:
-    old, new = (
-        rows.select(F.struct(*key).alias("key"), F.lit(1).alias("copy"), F.struct("*").alias(side))
-        for side, rows in zip(SIDES, (old, new))
-    )
-    if ranked:
+    versions = zip(SIDES, (old, new))
+    both = stack(rows.select(F.struct(*key).alias("key"), F.struct("*").alias(side)) for side, rows in versions)
+    # A leading number decides nearly every comparison of a sort, which a struct would leave to its fields.
+    both = both.withColumn("digest", F.xxhash64("key"))
+    if not ranked:
+        numbered = both.withColumn("copy", F.lit(1))
+    elif may_have_busy_key(both, ["digest"]):
         # The partition that a row comes from tells even exact copies apart well enough to spread them.
-        both = stack([old, new]).withColumns({"is_new": F.isnull("old"), "origin": F.spark_partition_id()})
-        numbered = number_rows(materialize(both), ["key", "is_new"], [*SIDES, "origin"], "copy")
-        old, new = (numbered.where(F.isnotnull(side)).select("key", "copy", side) for side in SIDES)
-    return old.join(new, ["key", "copy"], "full").select(*SIDES)
+        both = both.withColumns({"is_new": F.isnull("old"), "origin": F.spark_partition_id()})
+        numbered = number_rows(materialize(both), ["digest", "key", "is_new"], [*SIDES, "origin"], "copy")
+    else:
+        in_order = (F.sort_array(F.collect_list(side)).alias(side) for side in SIDES)
+        return both.groupBy("digest", "key").agg(*in_order).select(F.inline(F.arrays_zip(*SIDES)))
+    old, new = (numbered.where(F.isnotnull(side)).select("digest", "key", "copy", side) for side in SIDES)
+    return old.join(new, ["digest", "key", "copy"], "full").select(*SIDES)

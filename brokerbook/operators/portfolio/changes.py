@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from brokerbook.functions.logic import first_match
 from brokerbook.operators.pairing import SIDES, pair_rows
 from brokerbook.sources.schemas import names
+from brokerbook.sources.scratch import materialize
 
 INSERTED = "INSERTED"
 UPDATED = "UPDATED"
@@ -25,7 +26,7 @@ def portfolio_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     same year are paired first, and several in the order of their columns. Nulls are equal throughout.
     """
     new, values = new.select(*old.columns), [name for name in old.columns if name not in HOLDING]
-    pairs = pair_rows(old.exceptAll(new), new.exceptAll(old), (*HOLDING, "policy_year"), HOLDING)
+    pairs = pair_rows(*_uncancelled(old, new), (*HOLDING, "policy_year"), HOLDING)
     change = first_match([(F.isnull("old"), INSERTED), (F.isnull("new"), REMOVED)], UPDATED)
     differing = F.concat_ws(",", *(F.when(~F.equal_null(f"old.{name}", f"new.{name}"), name) for name in values))
     return pairs.select(
@@ -34,3 +35,11 @@ def portfolio_changes(old: DataFrame, new: DataFrame) -> DataFrame:
         F.when(change == UPDATED, differing).alias("changed_fields"),
         *(F.col(f"{side}.{name}").alias(f"{side}_{name}") for name in values for side in SIDES),
     )
+
+
+def _uncancelled(old: DataFrame, new: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each version without the rows of the other, as ``exceptAll`` both ways gives them, from one shuffle."""
+    signed = old.withColumn("_surplus", F.lit(1)).union(new.withColumn("_surplus", F.lit(-1)))
+    net = materialize(signed.groupBy(*old.columns).agg(F.sum("_surplus").alias("_surplus")).where("_surplus != 0"))
+    copies = net.withColumn("_copy", F.expr("explode(sequence(1, abs(_surplus)))"))
+    return copies.where("_surplus > 0").select(*old.columns), copies.where("_surplus < 0").select(*old.columns)

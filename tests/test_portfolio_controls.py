@@ -128,3 +128,14 @@ def test_the_changes_since_a_backup_turn_it_into_the_current_portfolio(spark, wa
     before, now = bag(inputs.portfolio), bag(portfolio.with_current_portfolio(warehouse.snapshot(), inputs).portfolio)
     assert {row["change"] for row in changes} == {"INSERTED", "UPDATED"}
     assert (version("old", "INSERTED"), version("new", "REMOVED")) == (before - now, now - before)
+
+
+@pytest.mark.alone
+def test_versions_are_shuffled_once_to_cancel_and_once_to_pair(spark, exchanges):
+    old, new = (
+        make_tables(spark, portfolio=[{"policy_no": "1", "premium": premium} for premium in premiums]).portfolio
+        for premiums in ([1, 1, 1, 2, None], [1, 2, 5, 4, 4])
+    )
+    changes = bag(portfolio_changes(old, new), "old_premium", "new_premium")
+    assert changes == {(None, 4): 1, (1, 4): 1, (1, 5): 1}
+    assert len([columns for columns in exchanges() if columns & {"premium", "key"}]) == 2

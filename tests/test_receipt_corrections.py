@@ -182,3 +182,13 @@ def test_pairing_takes_the_closest_key_first_and_uses_every_row_once(spark):
     alike = Counter(first[0] for first, second in pairs if first and second and first[0] == second[0])
     assert alike == Counter(a for a, _ in old) & Counter(a for a, _ in new)
     assert alike.total() == sum(map(all, pairs))
+
+
+@pytest.mark.alone
+def test_busy_keys_are_paired_as_small_ones_are(spark, monkeypatch):
+    chance = random.Random(2)
+    old, new = ([(chance.choice([1, 2, None]), chance.choice([None, *range(30)])) for _ in range(n)] for n in (90, 70))
+    versions = [literal_table(spark, rows, "a int, b int") for rows in (old, new)]
+    small = bag(pair_rows(*versions, ["a", "b"], ["a"]))
+    monkeypatch.setattr("brokerbook.operators.numbering.MAX_GROUP_ROWS", 0)
+    assert bag(pair_rows(*versions, ["a", "b"], ["a"])) == small
