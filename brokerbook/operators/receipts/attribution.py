@@ -50,11 +50,13 @@ ASSIGNMENT_COLUMNS = names("""
 SUBLINE_GROUP = ("order_id", "line_no", "risk_code", "movement_type")
 
 
-def attribute_events(events: DataFrame, portfolio: DataFrame) -> DataFrame:
+def attribute_events(events: DataFrame, portfolio: DataFrame, brokers: DataFrame | None = None) -> DataFrame:
     """One row per event and broker who held its policy or bond on the event's day.
 
     Adds ``position_name``, its place ``set_no``, ``share_pct``, the special rates, ``broker_premium`` and
     ``outcome``. An event without a broker keeps one row. The events are read twice, so pass stored ones.
+    Given the ``brokers``, it also adds each one's ``position_id``, ``channel`` and ``territory``. They are joined to
+    the holders, which are fewer and narrower than the events.
     """
     dated = events.withColumns(
         {
@@ -63,7 +65,10 @@ def attribute_events(events: DataFrame, portfolio: DataFrame) -> DataFrame:
             "day": F.coalesce("policy_year_date", "movement_date"),
         }
     )
-    attributed = lookup(dated, _holders(dated.select(*COVER_DAY).distinct(), portfolio), COVER_DAY)
+    holders = _holders(dated.select(*COVER_DAY).distinct(), portfolio)
+    if brokers is not None:
+        holders = with_broker_by_name(holders, brokers, "position_id", "channel", "territory")
+    attributed = lookup(dated, holders, COVER_DAY)
     outcome = first_match([(F.isnotnull("position_name"), ASSIGNED), (F.col("covered"), NO_BROKER)], NO_PORTFOLIO)
     added = {"outcome": outcome, "broker_premium": broker_premium("risk_amount")}
     return attributed.withColumns(added).drop("bond", "day", "covered")
@@ -127,8 +132,7 @@ def event_transactions(numbered: DataFrame, portfolio: DataFrame, brokers: DataF
     line and subline. An assignment has the broker's special rate for a first or a later year, if there is one.
     A transaction without a broker is held back under its attribution outcome, for a correction request to pick up.
     """
-    attributed = attribute_events(numbered.withColumn("risk_amount", F.col("amount")), portfolio)
-    rows = with_broker_by_name(attributed, brokers, "position_id", "channel", "territory")
+    rows = attribute_events(numbered.withColumn("risk_amount", F.col("amount")), portfolio, brokers)
     suffix = [zero_pad(F.col(name).cast("string"), 3) for name in ("movement_type", "ordinal")]
     first_year = F.col("event_type") == FIRST_YEAR
     special_rate = F.when(first_year, F.col("special_issue_rate")).otherwise(F.col("special_renewal_rate"))

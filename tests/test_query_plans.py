@@ -73,3 +73,9 @@ def test_row_by_row_enrichment_shuffles_no_input_row(plan_of):
     for name, key in (("product_resolution", "row_id"), ("txn_enrichment", "txn_id"), ("period_assignment", "txn_id")):
         exchanged = re.findall(r"\) Exchange\nInput .*", plan_of(name))
         assert exchanged and not any(key in columns for columns in exchanged)
+
+
+def test_events_are_not_shuffled_again_to_meet_the_broker_directory(spark, plan_of):
+    with settings(spark, NOTHING_IS_SMALL):
+        exchanged = re.findall(r"\) Exchange\nInput .*", plan_of("receipt_transaction_generation"))
+    assert exchanged and not any("row_id" in columns and "position_name" in columns for columns in exchanged)
