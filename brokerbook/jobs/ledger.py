@@ -44,7 +44,8 @@ def post_runs(warehouse: Warehouse, inputs: Tables, period: str | None = None, r
     in_scope = all_of(F.col(name) == value for name, value in chosen.items() if value is not None)
     credits = in_period(inputs.commission_credits, period)
     with warehouse.transaction() as run:
-        coded = code_postings(credits, inputs.premium_txns, inputs.brokers, inputs.classifiers).where(in_scope)
+        coded = code_postings(credits, inputs.premium_txns, inputs.brokers, inputs.classifiers, bypass=True)
+        coded = coded.where(in_scope)
         if run.has(POSTINGS):
             coded = coded.join(run.read(POSTINGS).where(in_scope), "credit_id", "left_anti")
         new = materialize(coded.withColumn("missing", missing_values()))

@@ -45,7 +45,7 @@ def write_returns(
             facts = facts.where(F.col("period_code").isin(periods))
 
         run.replace(RETURN_DIGESTS, _digests(facts), periods)
-        rows = number_records(add_contra_rows(allocate_principal(facts)))
+        rows = number_records(add_contra_rows(allocate_principal(facts, bypass=True)))
         run.replace(RETURN_ROWS, rows, periods)
         run.replace(RETURN_FILES, _file_lines(format_records(rows)), [OUTPUT_PREFIX + code for code in periods])
         if left_out := oversized_records(run, periods).count():

@@ -13,6 +13,7 @@ from brokerbook.functions.keys import assignment_of, policy_year_key
 from brokerbook.functions.logic import ColumnOrName, decode, sum_or_zero
 from brokerbook.functions.measures import SIDES, signed
 from brokerbook.operators.brokers import with_broker_by_id
+from brokerbook.operators.key_filter import lookup_some
 from brokerbook.operators.keyed import lookup
 from brokerbook.operators.transactions import with_transaction
 from brokerbook.sources.schemas import names
@@ -65,8 +66,9 @@ def signed_facts(credits: DataFrame, txns: DataFrame, brokers: DataFrame) -> Dat
         }
     )
     copied = [*MOVEMENT_IN_PERIOD, "compensation_date", "currency_code"]
-    rows = reportable_credits(credits, movements, *copied, "event_code", "txn_amount", "fx_rate", "assignments")
-    rows = with_broker_by_id(rows, brokers, "position_name", *BROKER_COLUMNS)
+    # The credits meet the directory while they are still narrow.
+    rows = with_broker_by_id(credits, brokers, "position_name", *BROKER_COLUMNS)
+    rows = reportable_credits(rows, movements, *copied, "event_code", "txn_amount", "fx_rate", "assignments")
 
     # Every factor keeps its own narrow type, so the products are exact until the final half-up cast.
     share = F.coalesce(assignment_of("position_name")["broker_share"], F.lit(1).cast("decimal(7,4)"))
@@ -87,13 +89,14 @@ def cobroker_stats(facts: DataFrame) -> DataFrame:
     return movements.agg(F.count_distinct("broker_key").alias("broker_count"), *_ranges())
 
 
-def allocate_principal(facts: DataFrame, *, single_winner: bool = False) -> DataFrame:
+def allocate_principal(facts: DataFrame, *, single_winner: bool = False, bypass: bool = False) -> DataFrame:
     """Add ``keeps_premium`` and zero the premiums of every co-broker who is not the principal.
 
     The principal has the highest rate, else the highest channel, else the lowest key. Brokers who tie for
     the top while a third differs all keep the premium, unless ``single_winner`` leaves it to the lowest key.
     A movement that lacks any part of its key but the issue month cannot be identified and is left alone.
-    The facts are read twice, so pass stored ones.
+    The facts are read twice, so pass stored ones. With ``bypass``, the shared movements are stored at once, and
+    the facts of all others skip the join to them.
     """
     keyed = _with_broker_key(facts)
     identified = keyed.dropna(subset=[name for name in PREMIUM_MOVEMENT if name != "issue_month"])
@@ -106,7 +109,8 @@ def allocate_principal(facts: DataFrame, *, single_winner: bool = False) -> Data
              ELSE (channel = max_channel) IS TRUE
         END
     """)
-    judged = lookup(keyed, shared, PREMIUM_MOVEMENT, match_nulls=True).withColumn("keeps_premium", keeps)
+    join = lookup_some if bypass else lookup
+    judged = join(keyed, shared, PREMIUM_MOVEMENT, match_nulls=True).withColumn("keeps_premium", keeps)
     if single_winner:
         judged = _break_ties(judged)
     allocated = {name: F.expr(f"if(keeps_premium, {name}, 0)") for name in PREMIUMS if name in facts.columns}

@@ -11,6 +11,7 @@ from brokerbook.functions.text import empty_to_null, zero_pad
 from brokerbook.operators.brokers import with_broker_by_id
 from brokerbook.operators.classifiers import with_country, with_ledger_entity
 from brokerbook.operators.commissions.facts import premium_commissions
+from brokerbook.operators.key_filter import lookup_some
 from brokerbook.operators.keyed import lookup
 from brokerbook.operators.transactions import with_transaction
 from brokerbook.sources.schemas import names
@@ -42,8 +43,13 @@ def eligible_credits(credits: DataFrame, txns: DataFrame, *txn_columns: str) ->
     return with_transaction(commissions.select(*own), postable, *txn_columns)
 
 
-def code_postings(credits: DataFrame, txns: DataFrame, brokers: DataFrame, classifiers: DataFrame) -> DataFrame:
-    """One posting per commission, except on transaction lines that an earlier run of the period has posted."""
+def code_postings(
+    credits: DataFrame, txns: DataFrame, brokers: DataFrame, classifiers: DataFrame, *, bypass: bool = False
+) -> DataFrame:
+    """One posting per commission, except on transaction lines that an earlier run of the period has posted.
+
+    With ``bypass``, the lines of several runs are stored at once, and the credits of all others skip the join to them.
+    """
     details = names("""
         compensation_date movement_type status_code risk_code policy_no real_receipt_no company_code country_code
     """)
@@ -51,7 +57,8 @@ def code_postings(credits: DataFrame, txns: DataFrame, brokers: DataFrame, class
 
     line = ["period_code", *TXN_LINE]
     runs = eligible.groupBy(*line).agg(F.min("run_no").alias("first_run"), F.max("run_no").alias("last_run"))
-    rows = lookup(eligible, runs.where("first_run < last_run"), line).where("(run_no > first_run) IS NOT TRUE")
+    join = lookup_some if bypass else lookup
+    rows = join(eligible, runs.where("first_run < last_run"), line).where("(run_no > first_run) IS NOT TRUE")
 
     rows = with_broker_by_id(rows, brokers, "person_type", "broker_type", "host_id", "tax_id")
     rows = with_ledger_entity(with_country(rows, classifiers), classifiers)

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from brokerbook.operators.keyed import lookup
+from brokerbook.operators.rows import stack
 from brokerbook.sources.scratch import materialize
 
 # The most 64-bit words of a Bloom filter. Only those with a bit set are stored and broadcast.
@@ -35,6 +37,16 @@ class KeyFilter:
         return tuple(marked.where(side).drop("_digest", "_word", "_bits") for side in (passes, ~passes))
 
 
+def lookup_some(rows: DataFrame, table: DataFrame, on: Sequence[str], *, match_nulls: bool = False) -> DataFrame:
+    """As a left :func:`lookup`, for a table that names only some of the rows, by keys of the same types.
+
+    The rows are read twice, so pass stored ones. Those that a filter of the table's keys rules out are not shuffled.
+    """
+    table = materialize(table)
+    candidates, others = KeyFilter(table, on).split(rows)
+    return stack([lookup(candidates, table, on, match_nulls=match_nulls), others])
+
+
 def filter_place(hashed: Column) -> tuple[Column, Column]:
     """A hashed key's word of the filter, and its three bits there."""
     one = F.lit(1).cast("long")

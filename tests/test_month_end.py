@@ -4,10 +4,12 @@ import csv
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
 from brokerbook.jobs import invoicing, ledger, month_end, returns
+from brokerbook.operators import key_filter
 from brokerbook.operators.commissions.facts import allocate_principal, signed_facts
 from brokerbook.operators.commissions.return_file import format_records
 from brokerbook.sources.tables import Tables
@@ -223,3 +225,15 @@ def test_a_restarted_close_finishes_the_missing_outputs_and_repeats_none(spark,
         assert stored.outputs(table) == finished.outputs(table)
     topped_up = book(spark, [credit(), credit(run_no=2)])
     assert returns.write_returns(warehouse, topped_up, skip_unchanged=True) == ["202401"]
+
+
+@pytest.mark.alone
+def test_a_close_joins_only_the_credits_of_shared_movements_and_repeated_lines(spark, warehouse):
+    txns = [txn(order_id=f"10000000001{n:06d}", real_receipt_no=str(n)) for n in range(1, 41)]
+    credits = [*(credit(txn_id=n) for n in range(1, 41)), credit(position_id=2, run_no=2, rate="0.05")]
+    with patch.object(key_filter, "lookup", wraps=key_filter.lookup) as join:
+        month_end.close_periods(warehouse, book(spark, credits, txns, [broker(1), broker(2)]), TODAY)
+    assert [bag(call.args[0], "credit_id") for call in join.call_args_list] == [{(1,): 1, (41,): 1}] * 2
+    returned = warehouse.read(returns.RETURN_ROWS).where("NOT is_contra")
+    assert by_key(returned, "credit_id", "keeps_premium") == {n: n != 41 for n in range(1, 42)}
+    assert bag(warehouse.read(ledger.POSTINGS), "credit_id") == {(n,): 1 for n in range(1, 41)}
