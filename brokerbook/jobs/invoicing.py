@@ -14,10 +14,10 @@ from brokerbook.operators.keyed import upsert, without
 from brokerbook.operators.transactions import in_period
 from brokerbook.sources.scratch import materialize
 from brokerbook.sources.tables import Tables
-from brokerbook.sources.warehouse import Table, Transaction, Warehouse
+from brokerbook.sources.warehouse import COMPACT, Table, Transaction, Warehouse
 
 RECEIPTS = Table("payment_receipts")
-RECEIPT_LINES = Table("payment_receipt_lines")
+RECEIPT_LINES = Table("payment_receipt_lines", options=COMPACT)
 INVOICES = Table("invoices")
 INVOICE_LINES = Table("invoice_lines")
 COUNTERS = Table("invoice_counters")

@@ -13,7 +13,7 @@ from brokerbook.operators.commissions.postings import FILE_FIELDS, code_postings
 from brokerbook.operators.transactions import in_period
 from brokerbook.sources.scratch import materialize
 from brokerbook.sources.tables import Tables
-from brokerbook.sources.warehouse import Snapshot, Table, Warehouse
+from brokerbook.sources.warehouse import COMPACT, Snapshot, Table, Warehouse
 
 # Standard CSV quoting, with every value kept exactly as it is.
 CSV_OPTIONS = {
@@ -25,7 +25,7 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-POSTINGS = Table("ledger_postings", slice_by="state")
+POSTINGS = Table("ledger_postings", slice_by="state", options=COMPACT)
 SET_ASIDE = Table("incomplete_postings")
 LEDGER_FILES = Table("ledger_files", slice_by="output", folder_per_slice=True, file_format="csv", options=CSV_OPTIONS)
 

@@ -12,11 +12,11 @@ from brokerbook.operators.commissions.return_file import format_records, number_
 from brokerbook.operators.transactions import in_period
 from brokerbook.sources.scratch import materialize
 from brokerbook.sources.tables import Tables
-from brokerbook.sources.warehouse import Snapshot, Table, Warehouse
+from brokerbook.sources.warehouse import COMPACT, Snapshot, Table, Warehouse
 
 log = logging.getLogger(__name__)
 
-RETURN_ROWS = Table("return_rows", slice_by="period_code", folder_per_slice=True)
+RETURN_ROWS = Table("return_rows", slice_by="period_code", folder_per_slice=True, options=COMPACT)
 RETURN_DIGESTS = Table("return_digests", slice_by="period_code")
 RETURN_FILES = Table("return_files", slice_by="output", folder_per_slice=True, file_format="text")
 

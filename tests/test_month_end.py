@@ -237,3 +237,9 @@ def test_a_close_joins_only_the_credits_of_shared_movements_and_repeated_lines(s
     returned = warehouse.read(returns.RETURN_ROWS).where("NOT is_contra")
     assert by_key(returned, "credit_id", "keeps_premium") == {n: n != 41 for n in range(1, 42)}
     assert bag(warehouse.read(ledger.POSTINGS), "credit_id") == {(n,): 1 for n in range(1, 41)}
+
+
+def test_the_tables_with_a_row_per_credit_are_stored_compactly(spark, warehouse):
+    month_end.close_periods(warehouse, book(spark, [credit(measurement_id=14)], payments=[payment_chain(10)]), TODAY)
+    for table in (returns.RETURN_ROWS, ledger.POSTINGS, invoicing.RECEIPT_LINES):
+        assert {file.split(".")[-2] for file in warehouse.read(table).inputFiles()} == {"zstd"}
