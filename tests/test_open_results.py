@@ -21,6 +21,7 @@ def run(spark, data_dir):
 
 @pytest.fixture(scope="module")
 def database(data_dir):
+    """The tests run in threads, so each takes a cursor of its own."""
     return open_database(data_dir / "sf0.01")
 
 
@@ -29,14 +30,14 @@ def exact(database, name):
 
 
 def test_distinct_estimates_are_within_five_percent(run, database):
-    counts = exact(database, "exact_commissioned_policies")
+    counts = exact(database.cursor(), "exact_commissioned_policies")
     for estimate, truth in zip(sorted(run("approx_commissioned_policies").collect()), sorted(counts), strict=True):
         assert estimate[:3] == truth[:3]
         assert estimate[3:] == pytest.approx(truth[3:], rel=0.05)
 
 
 def test_delay_quantiles_have_about_the_right_rank(run, database):
-    groups = exact(database, "collection_delay_lists")
+    groups = exact(database.cursor(), "collection_delay_lists")
     delays = {(modality, form): days for modality, form, days in groups}
     for modality, form, count, *quantiles in run("collection_delay_quantiles").collect():
         days = delays.pop((modality, form))
@@ -79,7 +80,7 @@ def test_the_risk_model_copes_with_poor_training_data_and_unseen_categories(spar
 
 def test_every_issued_receipt_is_scored_and_the_risks_are_calibrated(run, database):
     scored = run("receipt_cancellation_risk")
-    assert_equals_sql(scored.drop("risk"), database, sql_for("issued_receipts"))
+    assert_equals_sql(scored.drop("risk"), database.cursor(), sql_for("issued_receipts"))
     assert len(bag(scored, *FEATURES, "risk")) == len(bag(scored, *FEATURES))
     training = scored.where("is_training").collect()
     assert abs(sum(row.risk - row.cancelled for row in training)) < 0.005 * len(training)
@@ -89,7 +90,7 @@ def test_every_issued_receipt_is_scored_and_the_risks_are_calibrated(run, databa
 
 def test_generated_transactions_cover_every_event_under_a_key_of_its_own(run, database):
     rows = run("receipt_transaction_generation").collect()
-    attributed = exact(database, "receipt_broker_attribution")
+    attributed = exact(database.cursor(), "receipt_broker_attribution")
     assert Counter((r.row_id, r.position_name, r.event_code, r.broker_premium) for r in rows) == Counter(
         (*row[:3], row[-1]) for row in attributed
     )
@@ -98,7 +99,7 @@ def test_generated_transactions_cover_every_event_under_a_key_of_its_own(run, da
 
 def test_replays_restate_the_generated_transactions_for_the_brokers_of_the_loaded_portfolio(run, database):
     replayed = run("replay_transaction_booking").collect()
-    requested = {(row[1], row[-1]) for row in exact(database, "replay_movements")}
+    requested = {(row[1], row[-1]) for row in exact(database.cursor(), "replay_movements")}
     assert {(row.row_id, row.request_count) for row in replayed} == requested
     same = ("row_id", "order_id", "line_no", "subline", "event_type", "amount")
     made = {tuple(row[name] for name in same) for row in replayed if row.order_id}
@@ -117,10 +118,11 @@ def test_invoice_lines_are_numbered_and_add_up_to_their_invoice(run, database):
     for line in run("invoice_detail_lines").collect():
         invoices[line.payment_id, line.invoice_ref, line.vendor_code].append(line)
     totals = {(*invoice, sum(line.amount for line in lines)) for invoice, lines in invoices.items()}
-    issued = database.sql(sql_for("invoice_run")).select("payment_id", "invoice_ref", "vendor_code", "amount")
+    connection = database.cursor()
+    issued = connection.sql(sql_for("invoice_run")).select("payment_id", "invoice_ref", "vendor_code", "amount")
     assert totals == {(*invoice, amount or 0) for *invoice, amount in issued.fetchall()}
     assert all(sorted(line.line_no for line in lines) == list(range(1, len(lines) + 1)) for lines in invoices.values())
 
 
 def test_the_bulk_landing_holds_the_usable_lines_of_the_latest_deliveries(run, database):
-    assert_equals_sql(run("bulk_policy_landing").drop("loaded_by"), database, sql_for("landed_bulk_lines"))
+    assert_equals_sql(run("bulk_policy_landing").drop("loaded_by"), database.cursor(), sql_for("landed_bulk_lines"))
