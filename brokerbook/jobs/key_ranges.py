@@ -39,7 +39,9 @@ class KeyRanges:
         spans = keys.groupBy("key_group", "batch").agg(F.expr(span)).drop("batch")
         if (earlier := stored_rows(run, self.table, keys)) is not None:
             spans = spans.union(earlier.select("key_group", F.explode("spans")))
-        newest_first = spans.groupBy("key_group").agg(F.sort_array(F.collect_set("span"), asc=False).alias("spans"))
+        # A group has about one span per file, so collecting them before the shuffle as well would shrink nothing.
+        groups = spans.repartition("key_group").groupBy("key_group")
+        newest_first = groups.agg(F.sort_array(F.collect_set("span"), asc=False).alias("spans"))
         split = newest_first.withColumn("older", F.slice("spans", self.recent + 1, F.size("spans")))
         bounded = f"""
             if(size(older) = 0, spans, array_append(slice(spans, 1, {self.recent}), struct(

@@ -23,7 +23,6 @@ from brokerbook.operators.portfolio.merge import merge_credit, merge_surety
 from brokerbook.operators.portfolio.movements import credit_movements, surety_movements
 from brokerbook.operators.portfolio.transfers import unregistered_transfers
 from brokerbook.operators.rows import stack
-from brokerbook.sources.scratch import materialize
 from brokerbook.sources.tables import Tables
 from brokerbook.sources.warehouse import Snapshot, Table, Transaction, Warehouse, bucketed
 
@@ -56,9 +55,10 @@ class BusinessLine:
 
     def apply_files(self, load: Load) -> None:
         """Merge the files' movements into the portfolio and store them, the applied ones marked as sent."""
-        movements = materialize(self.type_movements(load.lines, load.inputs.classifiers))
+        movements = self.type_movements(load.lines, load.inputs.classifiers)
         self._replace_history(load, movements.replace(PENDING, SENT, ["state"]))
-        self.apply_movements(load.run, load.inputs, movements)
+        stored = load.run.read(self.history, load.batches)
+        self.apply_movements(load.run, load.inputs, stored.replace(SENT, PENDING, ["state"]))
 
     def apply_movements(self, run: Transaction, inputs: Tables, movements: DataFrame) -> None:
         """Merge typed movements into the stored portfolio. They are read several times."""

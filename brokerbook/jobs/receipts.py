@@ -143,7 +143,9 @@ def _store_movements(load: Load, accepted: DataFrame, later: list[str], unchange
     sightings = stack([compared, *(shared.split(rows)[0] for rows in stored)])
     flagged = history.flag_seen(stack([compared, *revisited]), materialize(history.repeated_keys(sightings)))
     first, again = (flagged.where(F.col("already_seen") == seen).drop("already_seen") for seen in (False, True))
-    new = history.lone_movements(lone).unionByName(first)
+    # Ungathered, every task would leave a tiny file in every batch's folder. Spark weighs each file as megabytes
+    # when it plans a scan, so those would take up most of the tasks and leave all the large files to a few.
+    new = history.lone_movements(lone).unionByName(first.hint("rebalance", "batch"))
     run.replace(HISTORY, load.counts.watch(new, written="true"), [*load.batches, *later])
     run.replace(RESENT, load.counts.watch(again, already_seen="true"), [*load.batches, *later])
     load.counts.remaining_lines_are(REPEATED)

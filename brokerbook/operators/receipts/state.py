@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brokerbook.functions.keys import modality_of, order_id, policy_of
 from brokerbook.operators.classifiers import with_currency
-from brokerbook.operators.keyed import last_per_key, matching
+from brokerbook.operators.keyed import matching
 from brokerbook.operators.products import with_product
 from brokerbook.operators.transactions import with_order_states
 from brokerbook.sources.schemas import names
@@ -31,11 +31,16 @@ def latest_states(history: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     A movement arrives as one line per risk and levy. They collapse to the lowest real receipt number and
     the highest value of every other field, so the result can be fed back in together with newer lines.
     """
-    key = [*per, *RECEIPT_KEY]
-    movements = history.groupBy(*key, "movement_no").agg(
-        F.min("real_receipt_no").alias("real_receipt_no"), *(F.max(name).alias(name) for name in STATE_FIELDS)
+
+    def highest_of_last_movement(value: Column) -> Column:
+        return F.max(F.struct("movement_no", value.alias("value")))["value"]
+
+    # Nulls rank lowest in a struct, and inverting a number's bits reverses its order. So one shuffle settles all.
+    latest = history.groupBy(*per, *RECEIPT_KEY).agg(
+        F.max("movement_no").alias("movement_no"),
+        F.bitwise_not(highest_of_last_movement(F.bitwise_not("real_receipt_no"))).alias("real_receipt_no"),
+        *(highest_of_last_movement(F.col(name)).alias(name) for name in STATE_FIELDS),
     )
-    latest = last_per_key(movements, key, ["movement_no"], ["movement_no", "real_receipt_no", *STATE_FIELDS])
     return latest.withColumn("order_id", order_id("operation_code", "receipt_no"))
 
 
